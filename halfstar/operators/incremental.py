@@ -59,10 +59,13 @@ class DeliveredTallies:
         self._events = AppendTable(store.spark, store.path("counted_events"), _EVENT_SCHEMA)
         self._movies = movies
 
+    def is_started(self) -> bool:
+        """Whether some run has counted the history."""
+        return self._tallies.table.has(0)
+
     def start(self, history: DataFrame) -> None:
-        """Count the history, unless an earlier run has."""
-        if not self._tallies.table.has(0):
-            self._tallies.add(0, history, self._movies)
+        """Count the history, on which the deliveries build."""
+        self._tallies.add(0, history, self._movies)
 
     def deliver(self, events: DataFrame) -> None:
         """Count those of the valid ``events`` that no earlier delivery had."""

@@ -11,7 +11,7 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # monotonically_increasing_id keeps the partition above this bit and the row's index below it.
-_PARTITION_BIT = 33
+PARTITION_BIT = 33
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -28,11 +28,11 @@ def with_position(
     stamp = F.monotonically_increasing_id().alias("_stamp")
     stamped = materialize(ordered.select(*rows.columns, stamp))
 
-    partition = F.shiftright("_stamp", _PARTITION_BIT).cast("int")
+    partition = F.shiftright("_stamp", PARTITION_BIT).cast("int")
     sizes = dict(stamped.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     start = F.lit(list(starts)).cast("array<long>")[partition]
-    return stamped.withColumn(name, start + F.col("_stamp") % (1 << _PARTITION_BIT)).drop("_stamp")
+    return stamped.withColumn(name, start + F.col("_stamp") % (1 << PARTITION_BIT)).drop("_stamp")
 
 
 def with_position_in_group(
@@ -55,7 +55,7 @@ def repeat_rows(rows: DataFrame, times: Column, name: str = "position") -> DataF
 
     The copies are made in chunks that are shuffled first, so one row may ask for billions.
     """
-    wanted = rows.withColumn("_last", times.cast("long")).where(F.col("_last") > 0)
+    wanted = rows.withColumn("_last", F.when(times > 0, times).cast("long"))
     firsts = F.sequence(F.lit(1), F.col("_last"), F.lit(_COPIES_PER_CHUNK))
     chunks = wanted.withColumn("_first", F.explode(firsts))
     # A fixed partition count keeps adaptive execution from merging what is about to grow.

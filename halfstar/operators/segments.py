@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.films import MAIN_GENRES
 from halfstar.operators.joins import lookup
+from halfstar.operators.ordering import with_position
 from halfstar.sources.workspace import materialize
 
 
@@ -30,11 +31,12 @@ def with_segment(users: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFr
     """
     users = materialize(users)
     profiles = materialize(users.groupBy("counts").count())
-    if profiles.isEmpty():
-        return users.withColumn("segment", F.lit(0))
+    if profiles.count() <= n_segments:
+        segment = (F.col("position") - 1).cast("int").alias("segment")
+        return lookup(users, with_position(profiles, ["counts"]).select("counts", segment), "counts")
     features = array_to_vector(F.transform("counts", lambda count: F.log1p(count)))
-    k_means = KMeans(
-        k=n_segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01
-    )
+    # Each seeding step finds at least one centre, and KMeans fails if it ends with fewer than k.
+    k_means = KMeans(k=n_segments, initSteps=n_segments, maxIter=50, tol=0.01, seed=seed)
+    k_means.setWeightCol("count").setPredictionCol("segment")
     model = k_means.fit(profiles.withColumn("features", features))
     return model.transform(users.withColumn("features", features)).drop("features")

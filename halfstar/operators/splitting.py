@@ -19,6 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.scale import SCALE
 from halfstar.operators.joins import Skew, lookup
 from halfstar.operators.ordering import with_position_in_group
 from halfstar.session import concurrently
@@ -185,10 +186,7 @@ def _plan_draw(
 
 
 def _by_rating(values: Mapping[float, int]) -> Column:
-    chosen = F.when(F.col("rating").isNull(), F.lit(None).cast("long"))
-    for rating, value in values.items():
-        chosen = chosen.when(F.col("rating") == rating, value)
-    return chosen
+    return F.lit([values.get(rating, 0) for rating in SCALE])[(F.col("rating") * 2).cast("int") - 1]
 
 
 def _train_or_test(drawn: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None
     items = parse_items(data.table("movie_lines"))
     store.quarantine("movie_lines", items.where("item_id IS NULL").select("line_id", "raw_line"))
     target = store.table("catalogue")
-    stored = target.read() if target.exists() else target.write(data.movies)
+    stored = target.read_or_start(lambda: data.movies)
     return target.write(merge_catalogue(stored, last_listings(items, ["line_id"])))
 
 
@@ -32,8 +32,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     events = data.table("rating_events")
     store.quarantine("rating_events", events.where(~is_valid_rating()))
     target = store.table("current_ratings")
-    history = data.history.withColumn("event_id", F.lit(None).cast("long"))
-    stored = target.read() if target.exists() else target.write(history)
+    no_event = F.lit(None).cast("long")
+    stored = target.read_or_start(lambda: data.history.withColumn("event_id", no_event))
     return target.write(merge_ratings(stored, events.where(is_valid_rating())))
 
 
@@ -47,7 +47,8 @@ def refresh_feature_stats(
     """
     data = Dataset(spark, data_dir)
     tallies = DeliveredTallies(Store(spark, output_dir), data.movies)
-    tallies.start(data.history)
+    if not tallies.is_started():
+        tallies.start(data.history)
     events = data.table("rating_events").where(is_valid_rating())
     for delivery in arrival_windows(events, n_deliveries):
         tallies.deliver(delivery)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.functions.films import release_year
 from halfstar.functions.scale import is_valid_rating
@@ -33,6 +34,10 @@ class Dataset:
         """A table exactly as delivered, bad rows included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that the folder does not have yet."""
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -9,7 +9,7 @@ deleted here; they are left to the storage's own retention rules. A table has on
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,10 @@ class Table(_Versioned):
         self._complete(version, rows.schema.jsonValue())
         return self._scan(version, rows.schema.jsonValue())
 
+    def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The current rows; only if the table does not exist are its first rows made and stored."""
+        return self.read() if self.exists() else self.write(first_rows())
+
 
 class TableSet(_Versioned):
     """Tables that make sense only together, such as the two sides of a split."""

@@ -80,7 +80,8 @@ def stream_online_scoring(
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     predictor = OnlinePredictor(store, data.films)
-    predictor.start(data.history)
+    if not predictor.is_started():
+        predictor.start(data.history)
 
     def score_and_learn(number: int, events: DataFrame) -> None:
         for step, window in enumerate(arrival_windows(events, STEPS_PER_BATCH)):
@@ -104,10 +105,12 @@ class OnlinePredictor:
         self._tallies = StoredTallies(Store(store.spark, store.path("online")))
         self._spark, self._films = store.spark, films
 
+    def is_started(self) -> bool:
+        """Whether some run has learned version 0."""
+        return self._models.has(0)
+
     def start(self, history: DataFrame) -> None:
-        """Learn version 0 from the history, unless an earlier run has."""
-        if self._models.has(0):
-            return
+        """Learn version 0 from the history."""
         moments, _ = concurrently(
             self._spark,
             lambda: feature_moments(FeatureMeans.learn(history, self._films).apply(history)),

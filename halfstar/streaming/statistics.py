@@ -25,8 +25,7 @@ def stream_item_means(
 ) -> DataFrame:
     """Keep the count and mean of every film with events current, starting from its history."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    baseline = store.table("item_history")
-    history = baseline.read() if baseline.exists() else baseline.write(tally(data.history, "item_id"))
+    history = store.table("item_history").read_or_start(lambda: tally(data.history, "item_id"))
     means = UpsertTable(spark, store.path("item_means"), _ITEM_MEANS, ["item_id"])
 
     def upsert(number: int, changed: DataFrame) -> None:

@@ -4,7 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.sources.dataset import SCHEMAS
 
@@ -72,6 +73,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task handles, with no small partitions merged."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        partitions = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
+    return partitions.to_pandas().value_counts(normalize=True).max()
+
+
 def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both have the same rows, in any order; floats may differ by the tolerance."""
     left, right = (sorted(_rows(rows), key=_sort_key) for rows in (actual, expected))
