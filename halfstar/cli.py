@@ -31,7 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser("halfstar", description="Analyse and predict film ratings.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    _add_command(commands, import_files).add_argument("data_dir", help="the folder to create them in")
+    importer = _add_command(commands, import_files)
+    importer.add_argument("data_dir", help="the folder to create the tables in")
     for job in find_jobs().values():
         command = _add_command(commands, job)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -66,8 +67,8 @@ def _add_command(commands, job: Callable) -> argparse.ArgumentParser:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{parameter.name.replace('_', '-')}"
-            parsing = _parsing(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+            options = _parsing(parameter.annotation) | {"help": "default: %(default)s"}
+            command.add_argument(flag, default=parameter.default, **options)
     return command
 
 

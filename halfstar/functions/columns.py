@@ -1,11 +1,22 @@
 """General expressions that several operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_of(numbers: Sequence[int] | Sequence[float]) -> Column:
+    """A literal array of finite numbers, made in one call to the JVM however long it is."""
+    literals = (f"{number}{'L' if isinstance(number, int) else 'D'}" for number in numbers)
+    return sql_array(literals)
+
+
+def sql_array(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions, such as one aggregate per entry of a vector."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """The ceiling of a non-negative integer over a positive one, without floating point."""
     return F.call_function("div", numerator + denominator - 1, F.lit(denominator))

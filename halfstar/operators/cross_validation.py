@@ -55,7 +55,9 @@ def _with_means_per_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     """The rows that have a year, with arrays of the means outside each fold."""
     outside = [F.when(F.col("fold") != number, F.col("rating")) for number in folds]
     means = F.array(*map(F.avg, outside))
-    supported = F.array(*[F.when(F.count(r) >= MIN_GROUP_SIZE, F.sum(r) / F.count(r)) for r in outside])
+    supported = F.array(
+        *[F.when(F.count(r) >= MIN_GROUP_SIZE, F.sum(r) / F.count(r)) for r in outside]
+    )
     tables = (
         rows.groupBy("item_id").agg(means.alias("item_means")),
         rows.groupBy("genres").agg(means.alias("genre_means")),

@@ -91,5 +91,4 @@ def top_shares(rows: DataFrame, value: Column, percents: Sequence[int]) -> DataF
             F.min(chosen).alias("cutoff"),
         )
 
-    ordered = with_position(values, [F.desc("value")])
-    return ordered.agg(F.array(*map(top, percents)).alias("tops")).select(F.inline("tops"))
+    return with_position(values, [F.desc("value")]).agg(F.inline(F.array(*map(top, percents))))

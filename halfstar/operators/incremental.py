@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.features import FeatureMeans
+from halfstar.operators.features import FeatureMeans, genre_key
 from halfstar.operators.tallies import film_tallies, roll_up, tally, user_genre_tallies
 from halfstar.sources.batches import AppendTable, TotalsTable
 from halfstar.sources.tables import Store
@@ -42,9 +42,9 @@ class StoredTallies:
         def merged(rows: DataFrame, grain: str) -> DataFrame:
             return self.table.merge(rows.where(F.col("grain") == grain))
 
-        return FeatureMeans.from_tallies(
-            merged(changes, "item"), merged(theirs, "user"), merged(theirs, "user_genres"), films
-        )
+        by_item, by_user = merged(changes, "item"), merged(theirs, "user")
+        by_user_genre = merged(theirs, "user_genres").withColumn("genre_key", genre_key())
+        return FeatureMeans.from_tallies(by_item, by_user, by_user_genre, films)
 
 
 class DeliveredTallies:

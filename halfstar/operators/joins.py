@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 _SALT = "_salt"
 # Enough to recognise any key large enough to slow a task down.
@@ -24,30 +24,46 @@ class Skew:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        self._keys = rows.select(*keys)
+        self._rows, self._keys = rows, keys
+
+    @property
+    def salt_keys(self) -> list[str]:
+        """The join keys that salting adds: none if no value is hot."""
+        return [_SALT] if self._hot_shares else []
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row with a hot value one of many salts."""
+        if not self._hot_shares:
+            return rows
+        # The input partition separates even exact copies. Unlike a random number or a row
+        # number, it and the ids are the same when a lost task runs again.
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *ids), self._n_salts())
+        return rows.withColumn(_SALT, salt)
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Copy each row with a hot value once for every salt."""
+        if not self._hot_shares:
+            return table
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
 
     @cached_property
-    def hot_shares(self) -> dict[int, float]:
+    def _hot_shares(self) -> dict[int, float]:
         """The share of the rows that each hot value holds, by the value's hash."""
-        most = 2 * shuffle_partitions(self._keys.sparkSession)
-        hashes = self._keys.sample(_INSPECTED_SHARE, seed=0).select(self._hash().alias("key"))
+        most = 2 * shuffle_partitions(self._rows.sparkSession)
+        hashes = self._rows.sample(_INSPECTED_SHARE, seed=0).select(self._hash().alias("key"))
         counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
         total = counts.pop(None, 0)
         return {key: count / total for key, count in counts.items() if count * most >= total}
 
-    def spread(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give hot ``rows`` one of several salts, and copy their matches in ``table`` to each."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        n_salts = math.ceil(4 * partitions * max(self.hot_shares.values()))
-        is_hot = self._hash().isin(list(self.hot_shares))
-        # The input partition, unlike a hash of the row, also separates exact copies; and unlike
-        # a random number it is the same when a lost task runs again.
-        salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-        return rows.withColumn(_SALT, salt), table.withColumn(_SALT, F.explode(salts))
+    def _n_salts(self) -> Column:
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        if_hot = math.ceil(8 * partitions * max(self._hot_shares.values()))
+        return F.when(self._hash().isin(list(self._hot_shares)), if_hot).otherwise(1)
 
     def _hash(self) -> Column:
-        return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in self._keys.schema])
+        schema = self._rows.schema
+        return F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in self._keys])
 
 
 def lookup(
@@ -57,38 +73,60 @@ def lookup(
     how: str = "left",
     *,
     skew: Skew | None = None,
-    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, keeping the column order.
 
     The table is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, with hot keys split over many tasks.
+    Otherwise both sides are shuffled, with hot keys split over many tasks. ``skew`` says where to
+    look for those, if that is cheaper than in ``rows`` or has been done before.
 
     A missing title or genre string is a group like any other, so text keys match null to null.
     A missing id matches nothing.
-
-    Args:
-        skew: where to look for hot keys, if cheaper there than in ``rows`` or already known.
-        table_bytes: the table's size, if the caller knows it better than the planner does.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table, table_bytes):
+    table_bytes = estimated_bytes(table)
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
     skew = skew or Skew(rows, *keys)
-    if not skew.hot_shares:
-        return _join(rows, table, keys, how)
-    return _join(*skew.spread(rows, table), [*keys, _SALT], how).drop(_SALT)
+    replicated = _hashed_if_small(skew.replicate(table), table_bytes)
+    return _join(skew.scatter(rows), replicated, keys + skew.salt_keys, how)
 
 
-def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
-    """Whether the table is within the session's broadcast limit.
+class RepeatedLookup:
+    """Inner joins of the same rows to one table after another, as iterative solvers need them.
 
-    The planner knows the size of stored and local tables, and overestimates that of joins.
+    If the tables are too large to broadcast, the rows are salted, shuffled and cached once, and
+    each join then shuffles only its table. ``release`` frees that cache.
     """
-    if table_bytes is None:
-        table_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return table_bytes <= settings.autoBroadcastJoinThreshold()
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key, self._skew = rows, key, Skew(rows, key)
+        self._partitioned: DataFrame | None = None
+
+    def join(self, table: DataFrame, table_bytes: int) -> DataFrame:
+        """Join to a table of the given size that has at most one row per key."""
+        spark = self._rows.sparkSession
+        if table_bytes <= broadcast_limit(spark):
+            return _join(self._rows, F.broadcast(table), [self._key], "inner")
+        keys = [self._key, *self._skew.salt_keys]
+        if self._partitioned is None:
+            scattered = self._skew.scatter(self._rows)
+            self._partitioned = scattered.repartition(shuffle_partitions(spark), *keys).persist()
+        replicated = _hashed_if_small(self._skew.replicate(table), table_bytes)
+        return _join(self._partitioned, replicated, keys, "inner")
+
+    def release(self) -> None:
+        """Free the cached rows, if any. Earlier joins stay valid."""
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
+            self._partitioned = None
+
+
+def _hashed_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
+    """Spare the rows their sort if each task's part of the table is as small as a broadcast."""
+    spark = table.sparkSession
+    fits = table_bytes <= broadcast_limit(spark) * shuffle_partitions(spark)
+    return table.hint("shuffle_hash") if fits else table
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -99,4 +137,5 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
         else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
     ]
-    return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), conditions, how)
+    return joined.drop(_SALT, *aliases.values())

@@ -16,7 +16,9 @@ def with_known_flags(rows: DataFrame, known: DataFrame) -> DataFrame:
         return materialize(known.select(key).distinct()).withColumn(flag, F.lit(True))
 
     users, items = concurrently(
-        rows.sparkSession, lambda: ids("user_id", "known_user"), lambda: ids("item_id", "known_item")
+        rows.sparkSession,
+        lambda: ids("user_id", "known_user"),
+        lambda: ids("item_id", "known_item"),
     )
     flagged = lookup(lookup(rows, users, "user_id"), items, "item_id", skew=Skew(rows, "item_id"))
     return flagged.fillna(False, ["known_user", "known_item"])

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.columns import array_of
 from halfstar.operators.joins import lookup
 from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
@@ -31,7 +32,7 @@ def with_position(
     partition = F.shiftright("_stamp", PARTITION_BIT).cast("int")
     sizes = dict(stamped.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<long>")[partition]
+    start = array_of(list(starts))[partition]
     return stamped.withColumn(name, start + F.col("_stamp") % (1 << PARTITION_BIT)).drop("_stamp")
 
 

@@ -16,6 +16,7 @@ from halfstar.sources.workspace import small_table
 ORIGINS = dict.fromkeys(("rating", *FEATURES), 3.5) | {"release_year": 2000.0}
 
 _MEAN_TABLES = ("items", "genres", "users", "user_genres")
+_COEFFICIENTS = "term STRING, estimate DOUBLE"
 _SETTINGS = "overall_mean DOUBLE, min_group_size INT, features ARRAY<STRING>"
 
 
@@ -65,7 +66,7 @@ class RatingPredictor:
         tables.write(
             {name: getattr(self.means, name) for name in _MEAN_TABLES}
             | {
-                "coefficients": small_table(tables.spark, estimates, "term STRING, estimate DOUBLE"),
+                "coefficients": small_table(tables.spark, estimates, _COEFFICIENTS),
                 "settings": small_table(tables.spark, settings, _SETTINGS),
             }
         )

@@ -55,7 +55,7 @@ class CountRanks:
         return _among(self.counts[self._n_more < k])
 
     def in_bottom(self, k: int) -> Column:
-        """True for the ``k`` entities with fewest ratings and all that tie with the last of them."""
+        """True for the ``k`` entities with fewest ratings and all that tie with the last."""
         return _among(self.counts[self._n_fewer < k])
 
     def above_share_of_largest(self, share: float) -> Column:
@@ -88,7 +88,8 @@ def with_average_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Rank rows by any non-null value, ascending from 1; ties share the mean of their positions."""
     numbered = with_position(rows, [value], "_position")
     middle = (F.min("_position") + F.max("_position")) / 2
-    return lookup(numbered.drop("_position"), numbered.groupBy(value).agg(middle.alias(name)), value)
+    ranks = numbered.groupBy(value).agg(middle.alias(name))
+    return lookup(numbered.drop("_position"), ranks, value)
 
 
 def _among(consecutive_counts: np.ndarray) -> Column:

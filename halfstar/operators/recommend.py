@@ -4,19 +4,23 @@ The predictor's value is a part that depends on the user plus a part that depend
 films can be put in order once for everybody. There are two cases.
 
 * In a genre string where the user has a mean of their own (a taste), the user's part is the same
-  for all its films. Their best k unrated films are among its first k + (number they rated).
-* In all other strings the user's part is one and the same, so a single order serves. There the
+  for all its films. The user reads down that string's list, skipping the films they rated.
+* In all other strings the user's part is one and the same, so a single list serves. There the
   user has rated fewer than ``min_group_size`` films per string, so only the first
-  ``k + min_group_size - 1`` of each string can matter: the shortlist. The user needs its first k,
-  plus one for every entry that a rating or a taste of theirs could rule out.
+  ``k + min_group_size - 1`` of each string can matter: the shortlist. The user reads down it,
+  skipping the films they rated and those of their tastes.
 
-The candidates thus grow with the number of users and ratings, not with the catalogue.
+Each list is read until it has given k films. The work thus grows with the number of users and
+ratings, not with users times films.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import repeat_rows, with_position, with_position_in_group
 from halfstar.operators.predictor import RatingPredictor
 from halfstar.session import concurrently
@@ -32,69 +36,114 @@ def recommend(
     predictor's means must have been learned from ``history``.
     """
     films = materialize(_film_parts(predictor, min_item_ratings))
-    by_taste, elsewhere = concurrently(
+    rated = history.select("user_id", "item_id")
+    tastes, shortlist = concurrently(
         history.sparkSession,
-        lambda: _candidates_by_taste(predictor, films, k),
-        lambda: _candidates_elsewhere(predictor, films, k),
+        lambda: _taste_lists(predictor, films, rated, k),
+        lambda: _shortlist(predictor, films, rated, k),
     )
-    rated = history.select("user_id", "item_id").distinct()
-    unrated = by_taste.union(elsewhere).join(rated, ["user_id", "item_id"], "left_anti")
-    best = _first_per_group(unrated, "user_id", "score", k)
-    return best.select("user_id", "place", "item_id", "score")
+    # Most users have no taste and skip nothing. They get the head of the shortlist as it stands.
+    is_plain = (F.col("n_tastes") == 0) & (F.col("n_skipped") == 0)
+    plain = shortlist.head(k, is_plain).withColumn("place", F.col("position").cast("int"))
+    candidates = shortlist.read_down(k, ~is_plain).union(tastes.read_down(k, F.lit(True)))
+    best = _first_per_group(candidates, "user_id", "score", k)
+    return plain.union(best).select("user_id", "place", "item_id", "score")
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Ordered lists of films, told apart by ``keys``, and the users who read them.
+
+    Attributes:
+        entries: ``*keys, position, item_id, film_part``.
+        readers: ``user_id, *keys, user_part, n_skipped``.
+        skipped: ``user_id, *keys, position`` of the entries that a reader must pass over.
+    """
+
+    keys: list[str]
+    entries: DataFrame
+    readers: DataFrame
+    skipped: DataFrame
+
+    @classmethod
+    def of(
+        cls, keys: list[str], entries: DataFrame, readers: DataFrame, ruled_out: DataFrame
+    ) -> Self:
+        """Keep what is ``ruled_out`` only within ``reach``, the furthest that a reader can get."""
+        reader = ["user_id", *keys]
+        readers = materialize(readers)
+        met = lookup(ruled_out, readers, reader, "inner").where("position <= reach")
+        skipped = materialize(met.select(*reader, "position").distinct())
+        counts = skipped.groupBy(*reader).agg(F.count("*").alias("n_skipped"))
+        counted = readers.join(counts, reader, "left").fillna(0, "n_skipped")
+        return cls(keys, entries, counted, skipped)
+
+    def head(self, k: int, who: Column) -> DataFrame:
+        """The first ``k`` entries, scored for some of the readers."""
+        return self._scored(self._positions(F.lit(k), who))
+
+    def read_down(self, k: int, who: Column) -> DataFrame:
+        """At least the first ``k`` entries that are not skipped, for some of the readers."""
+        positions = self._positions(F.col("n_skipped") + k, who)
+        return self._scored(lookup(positions, self.skipped, self.skipped.columns, "left_anti"))
+
+    def _positions(self, depth: Column, who: Column) -> DataFrame:
+        readers = self.readers.where(who).select("user_id", *self.keys, "user_part", "n_skipped")
+        return repeat_rows(readers, depth)
+
+    def _scored(self, positions: DataFrame) -> DataFrame:
+        found = lookup(positions, self.entries, [*self.keys, "position"], "inner")
+        score = (F.col("user_part") + F.col("film_part")).alias("score")
+        return found.select("user_id", "position", "item_id", score)
 
 
 def _film_parts(predictor: RatingPredictor, min_item_ratings: int) -> DataFrame:
-    """Each qualifying film's part of the score, for users with and without a taste for it."""
+    """Each qualifying film's part of the score, for a user with a taste for its genre string."""
     means, weights = predictor.means, predictor.model.weights
     qualifies = F.col("release_year").isNotNull() & (F.col("item_ratings") >= min_item_ratings)
-    own = sum(F.col(name) * weights[name] for name in ("item_mean", "genre_mean", "release_year"))
-    fallback = F.col("item_mean") * (weights["user_genre_mean"] / 2)
-    return lookup(means.items.where(qualifies), means.genres, "genres").select(
-        "item_id", "genres", own.alias("with_taste"), (own + fallback).alias("without_taste")
-    )
+    films = lookup(means.items.where(qualifies), means.genres, "genre_key")
+    part = sum(F.col(name) * weights[name] for name in ("item_mean", "genre_mean", "release_year"))
+    return films.select("item_id", "genre_key", "item_mean", part.alias("film_part"))
 
 
-def _candidates_by_taste(predictor: RatingPredictor, films: DataFrame, k: int) -> DataFrame:
+def _taste_lists(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k: int) -> _Lists:
     means, model = predictor.means, predictor.model
-    ordered = with_position_in_group(films, "genres", [F.desc("with_taste"), "item_id"])
-    ordered = materialize(ordered.select("genres", "position", "item_id", "with_taste"))
-
-    user_part = (
-        F.col("user_mean") * model.weights["user_mean"]
-        + F.col("user_genre_mean") * model.weights["user_genre_mean"]
-        + model.intercept
-    )
-    tastes = lookup(means.user_genres, means.users, "user_id").select(
-        "user_id", "genres", "user_genre_ratings", user_part.alias("user_part")
+    ordered = with_position_in_group(films, "genre_key", [F.desc("film_part"), "item_id"])
+    entries = materialize(ordered.drop("group_size"))
+    part = sum(F.col(name) * model.weights[name] for name in ("user_mean", "user_genre_mean"))
+    readers = lookup(means.user_genres, means.users, "user_id").select(
+        "user_id",
+        "genre_key",
+        (part + model.intercept).alias("user_part"),
+        (F.col("user_genre_ratings") + k).alias("reach"),
     )
-    wanted = repeat_rows(tastes, F.col("user_genre_ratings") + k)
-    found = lookup(wanted, ordered, ["genres", "position"], "inner")
-    return found.select("user_id", "item_id", F.expr("user_part + with_taste").alias("score"))
+    return _Lists.of(["genre_key"], entries, readers, lookup(rated, entries, "item_id", "inner"))
 
 
-def _candidates_elsewhere(predictor: RatingPredictor, films: DataFrame, k: int) -> DataFrame:
+def _shortlist(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k: int) -> _Lists:
     means, model = predictor.means, predictor.model
     per_genre = k + means.min_group_size - 1
-    leading = _first_per_group(films, "genres", "without_taste", per_genre)
-    shortlist = with_position(
-        leading.select("item_id", "genres", "without_taste"), [F.desc("without_taste"), "item_id"]
-    )
-
-    # A taste rules out up to per_genre entries, in place of the ratings that it is made of.
-    extra = F.sum(per_genre - F.col("user_genre_ratings")).alias("extra")
-    users = means.users.join(means.user_genres.groupBy("user_id").agg(extra), "user_id", "left")
-    depth = k + F.col("user_ratings") + F.coalesce("extra", F.lit(0))
-    user_weight = model.weights["user_mean"] + model.weights["user_genre_mean"] / 2
-    users = users.select(
+    # Without a taste, the user-genre feature is half the film's mean plus half the user's.
+    half_weight = model.weights["user_genre_mean"] / 2
+    films = films.withColumn("film_part", F.col("film_part") + F.col("item_mean") * half_weight)
+    leading = _first_per_group(films, "genre_key", "film_part", per_genre)
+    entries = with_position(leading, [F.desc("film_part"), "item_id"])
+
+    tastes = means.user_genres.select("user_id", "genre_key")
+    n_tastes = tastes.groupBy("user_id").agg(F.count("*").alias("n_tastes"))
+    users = means.users.join(n_tastes, "user_id", "left").fillna(0, "n_tastes")
+    part = F.col("user_mean") * (model.weights["user_mean"] + half_weight)
+    readers = users.select(
         "user_id",
-        (F.col("user_mean") * user_weight + model.intercept).alias("user_part"),
-        F.least(depth, F.lit(shortlist.count())).alias("depth"),
+        "n_tastes",
+        (part + model.intercept).alias("user_part"),
+        (F.col("user_ratings") + F.col("n_tastes") * per_genre + k).alias("reach"),
     )
-    wanted = repeat_rows(users, F.col("depth"))
-    found = lookup(wanted, shortlist, "position", "inner")
-    tastes = means.user_genres.select("user_id", "genres")
-    found = lookup(found, tastes, tastes.columns, "left_anti", skew=Skew(wanted, "user_id"))
-    return found.select("user_id", "item_id", F.expr("user_part + without_taste").alias("score"))
+
+    places = repeat_rows(tastes, F.lit(per_genre), "place")
+    by_taste = lookup(places, entries, ["genre_key", "place"], "inner")
+    by_rating = lookup(rated, entries, "item_id", "inner")
+    return _Lists.of([], entries, readers, by_taste.unionByName(by_rating))
 
 
 def _first_per_group(rows: DataFrame, group: str, score: str, k: int) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from halfstar.functions.columns import sql_array
 from halfstar.functions.student import two_sided_p
 
 log = logging.getLogger(__name__)
@@ -125,7 +126,9 @@ class Moments:
         (aa, ab), (_, bb) = self._block([a, b], [a, b])
         return float(np.clip(ab / math.sqrt(aa * bb), -1, 1)) if aa > 0 and bb > 0 else None
 
-    def fit(self, features: Sequence[str], label: str = "rating", strict: bool = True) -> LinearModel:
+    def fit(
+        self, features: Sequence[str], label: str = "rating", strict: bool = True
+    ) -> LinearModel:
         """Least squares with an intercept.
 
         A redundant feature raises ``CollinearFeaturesError``. With ``strict`` off it gets weight
@@ -147,7 +150,7 @@ class Moments:
         intercept = self.mean(label) - sum(weights[name] * self.mean(name) for name in used)
         return LinearModel(intercept, weights)
 
-    def covariance_of_fit(self, features: Sequence[str], label: str = "rating") -> np.ndarray | None:
+    def covariance_of_fit(self, features: Sequence[str], label: str) -> np.ndarray | None:
         """The covariance of the intercept and the weights; None without degrees of freedom."""
         dof = self.n_rows - len(features) - 1
         if dof < 1:
@@ -195,5 +198,5 @@ def _sums(columns: Mapping[str, float]) -> list[Column]:
         "ranges": [f"max({name}) - min({name})" for name in names],
         "products": [f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2)],
     }
-    sums = [F.expr(f"array({', '.join(parts)})").alias(name) for name, parts in arrays.items()]
+    sums = [sql_array(parts).alias(name) for name, parts in arrays.items()]
     return [F.count("*").alias("n_rows"), *sums]

@@ -33,7 +33,8 @@ def with_segment(users: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFr
     profiles = materialize(users.groupBy("counts").count())
     if profiles.count() <= n_segments:
         segment = (F.col("position") - 1).cast("int").alias("segment")
-        return lookup(users, with_position(profiles, ["counts"]).select("counts", segment), "counts")
+        numbered = with_position(profiles, ["counts"]).select("counts", segment)
+        return lookup(users, numbered, "counts")
     features = array_to_vector(F.transform("counts", lambda count: F.log1p(count)))
     # Each seeding step finds at least one centre, and KMeans fails if it ends with fewer than k.
     k_means = KMeans(k=n_segments, initSteps=n_segments, maxIter=50, tol=0.01, seed=seed)

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from halfstar.functions.columns import array_of, sql_array
 from halfstar.functions.splines import (
     PENALTIES,
     POLYNOMIALS,
@@ -105,7 +106,7 @@ def loess(
     if not n_points:
         return []
     grid = _grid(lo, hi, size)
-    offsets = points.select("*", F.posexplode(F.lit(grid)).alias("point", "centre")).select(
+    offsets = points.select("*", F.posexplode(array_of(grid)).alias("point", "centre")).select(
         "point", (F.col("x") - F.col("centre")).alias("offset"), "y"
     )
 
@@ -114,7 +115,7 @@ def loess(
     n_nearest = min(max(math.floor(span * n_points), 1), n_points)
     is_edge = F.col("position") == F.col("point").cast("long") * n_points + n_nearest
     edges = dict(ordered.where(is_edge).select("point", F.abs("offset")).collect())
-    reach = F.lit([edges[point] for point in range(size)])[F.col("point")]
+    reach = array_of([edges[point] for point in range(size)])[F.col("point")]
 
     near = ordered.where(F.abs("offset") < reach).withColumn("t", F.try_divide("offset", reach))
     weighted = near.withColumn("w", (1 - F.abs("t") ** 3) ** 3)
@@ -126,7 +127,8 @@ def loess(
         F.expr("sum(w * y * y)").alias("squares"),
     )
     critical = critical_t(max(n_nearest - 3, 1))
-    fits = {sums.point: _local_fit(sums, critical) for sums in local.where("n_distinct > 2").collect()}
+    determined = local.where(F.col("n_distinct") >= 3).collect()
+    fits = {sums.point: _local_fit(sums, critical) for sums in determined}
     return [CurvePoint(i + 1, at, *fits.get(i, (None, None, None))) for i, at in enumerate(grid)]
 
 
@@ -153,7 +155,7 @@ def _grid(lo: float, hi: float, size: int) -> list[float]:
 
 def _power_sums(factor: str, count: int) -> Column:
     """Aggregate: the sums of ``factor * t ** k`` for k from 0 to ``count - 1``."""
-    return F.expr(f"array({', '.join(f'sum({factor} * power(t, {k}))' for k in range(count))})")
+    return sql_array(f"sum({factor} * power(t, {k}))" for k in range(count))
 
 
 def _hankel(power_sums: Sequence[float]) -> np.ndarray:

@@ -19,6 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.columns import array_of
 from halfstar.functions.scale import SCALE
 from halfstar.operators.joins import Skew, lookup
 from halfstar.operators.ordering import with_position_in_group
@@ -64,7 +65,9 @@ def hold_out(
     return _repair(stratified_draw(ratings, share, seed))
 
 
-def split_off_test(dev: DataFrame, share: float = HOLDOUT_SHARE, seed: int = TEST_SEED) -> DataFrame:
+def split_off_test(
+    dev: DataFrame, share: float = HOLDOUT_SHARE, seed: int = TEST_SEED
+) -> DataFrame:
     """Add ``split``, 'train' or 'test', by one draw without repair."""
     return _train_or_test(stratified_draw(dev, share, seed))
 
@@ -82,11 +85,12 @@ def split_three_ways(
     outer = _repair(_draw(bucketed, share, validation_seed))
     inner = _train_or_test(_draw(outer.where(F.col("split") == "dev"), share, test_seed))
     validation = outer.where(F.col("split") == "validation")
-    return inner.select(*ratings.columns, "split").union(validation.select(*ratings.columns, "split"))
+    columns = [*ratings.columns, "split"]
+    return inner.select(columns).union(validation.select(columns))
 
 
 def is_held_by_hash(share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -> Column:
-    """A draw that needs no counting: holds each pair of user and film with probability ``share``."""
+    """A draw without counting: holds each pair of user and film with probability ``share``."""
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id", "item_id"), 11) / (1 << 53)
     return uniform < share
 
@@ -186,7 +190,8 @@ def _plan_draw(
 
 
 def _by_rating(values: Mapping[float, int]) -> Column:
-    return F.lit([values.get(rating, 0) for rating in SCALE])[(F.col("rating") * 2).cast("int") - 1]
+    place_on_scale = (F.col("rating") * 2).cast("int") - 1
+    return array_of([values.get(rating, 0) for rating in SCALE])[place_on_scale]
 
 
 def _train_or_test(drawn: DataFrame) -> DataFrame:
@@ -201,7 +206,8 @@ def _ids_only_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
 
 def _repair(drawn: DataFrame) -> DataFrame:
     """Turn ``held`` into ``split`` and ``returned``. Only the held rows take part in a join."""
-    held, kept = (drawn.where(F.col("held") == side).drop("stratum", "held") for side in (True, False))
+    held = drawn.where(F.col("held")).drop("stratum", "held")
+    kept = drawn.where(~F.col("held")).drop("stratum", "held")
 
     def orphans(key: str) -> DataFrame:
         ids = materialize(_ids_only_where(drawn, key, F.col("held")))

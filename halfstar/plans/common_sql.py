@@ -21,7 +21,9 @@ def valid(table: str) -> str:
 
 def with_film(rows: str) -> str:
     """Add ``title``, ``genres`` and ``release_year``."""
-    return f"(SELECT *, {RELEASE_YEAR} AS release_year FROM {rows} LEFT JOIN movies USING (item_id))"
+    return f"""(
+        SELECT *, {RELEASE_YEAR} AS release_year FROM {rows} LEFT JOIN movies USING (item_id)
+    )"""
 
 
 def average_rank(value: str) -> str:

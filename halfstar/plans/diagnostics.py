@@ -40,7 +40,7 @@ def approx_prediction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the pull towards the mean: the predictions per true rating, with a spline through them."""
+    """Show the pull towards the mean: predictions per true rating, and a spline through them."""
     pooled = pool_points(_scored_probe(spark, data_dir), F.col("rating"), F.col("prediction"))
     spline = SmoothingSpline.fit(pooled)
     # Through one or two distinct ratings the best curve runs through their means.
@@ -64,7 +64,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(with_average_rank(means.genres, "genre_mean", "genre_rank")),
     )
     scored = user_ranks.attach(_scored(predictor, data.probe).withColumnsRenamed(as_count))
-    scored = lookup(scored, genre_ranks.select("genres", "genre_rank"), "genres")
+    scored = lookup(scored, genre_ranks.select("genre_key", "genre_rank"), "genre_key")
     segments = {name: F.col(name) for name in ("item_mean", "user_mean", "genre_rank")}
     errors = scored.select(
         stacked(segments | {"user_rank": F.col("avg_rank")}, "segment", "segment_value"),

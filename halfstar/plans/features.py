@@ -75,4 +75,5 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = feature_moments(FeatureMeans.learn(data.history, data.films).apply(data.history))
     pairs = combinations(sorted(moments.columns), 2)
     rows = [(a, b, moments.n_rows, moments.correlation(a, b)) for a, b in pairs]
-    return small_table(spark, rows, "name_a STRING, name_b STRING, n_rows BIGINT, correlation DOUBLE")
+    schema = "name_a STRING, name_b STRING, n_rows BIGINT, correlation DOUBLE"
+    return small_table(spark, rows, schema)

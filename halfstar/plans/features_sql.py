@@ -2,7 +2,15 @@
 
 from itertools import combinations
 
-from halfstar.plans.common_sql import FEATURES, HISTORY, PROBE, RATING, RELEASE_YEAR, featured, union
+from halfstar.plans.common_sql import (
+    FEATURES,
+    HISTORY,
+    PROBE,
+    RATING,
+    RELEASE_YEAR,
+    featured,
+    union,
+)
 
 RELEASE_YEAR_FEATURE = f"SELECT item_id, title, {RELEASE_YEAR} AS release_year FROM movies"
 

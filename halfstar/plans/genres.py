@@ -35,7 +35,7 @@ def genre_combo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_tag_stats(
     spark: SparkSession, data_dir: str, *, tags: Sequence[str] = MAIN_GENRES
 ) -> DataFrame:
-    """Give count, mean and spread for each named genre; a rating counts for all that it mentions."""
+    """Give count, mean and spread per named genre; a rating counts for each that it mentions."""
     data = Dataset(spark, data_dir)
 
     def tally_of(tag: str) -> Column:
@@ -43,8 +43,8 @@ def genre_tag_stats(
         sums = [F.zeroifnull(F.sum(F.when(mentioned, F.col(c)))).alias(c) for c in TALLY_COLUMNS]
         return F.struct(F.lit(tag).alias("tag"), *sums)
 
-    by_tag = film_tallies(data.history, data.movies).agg(F.array(*map(tally_of, tags)).alias("tags"))
-    return with_mean_and_sd(by_tag.select(F.inline("tags")))
+    films = film_tallies(data.history, data.movies)
+    return with_mean_and_sd(films.agg(F.inline(F.array(*map(tally_of, tags)))))
 
 
 def genre_tag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +64,13 @@ def genre_tag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_tag.join(years, "rating_year").select(*by_tag.columns, share)
 
 
-def ratings_matching_genre(spark: SparkSession, data_dir: str, *, pattern: str = "Drama") -> DataFrame:
-    """Extract the ratings, with title and genres, whose genre string matches a regular expression."""
+def ratings_matching_genre(
+    spark: SparkSession, data_dir: str, *, pattern: str = "Drama"
+) -> DataFrame:
+    """Extract the ratings, with title and genres, whose genres match a regular expression."""
     data = Dataset(spark, data_dir)
-    return lookup(data.history, data.movies.where(F.col("genres").rlike(pattern)), "item_id", "inner")
+    matching = data.movies.where(F.col("genres").rlike(pattern))
+    return lookup(data.history, matching, "item_id", "inner")
 
 
 def user_profile(

@@ -32,7 +32,9 @@ REJECTED_RATING_LINES = f"""
 """
 
 READ_ITEMS = f"""
-    WITH pieces AS (SELECT line_id, string_split(coalesce(raw_line, ''), '::') AS f FROM movie_lines)
+    WITH pieces AS (
+        SELECT line_id, string_split(coalesce(raw_line, ''), '::') AS f FROM movie_lines
+    )
     SELECT line_id,
            if(regexp_full_match(id, '[0-9]{{1,18}}'), id, NULL)::BIGINT AS item_id,
            coalesce(f[2], '') AS title,

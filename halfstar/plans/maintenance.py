@@ -16,7 +16,9 @@ from halfstar.sources.lines import parse_items
 from halfstar.sources.tables import Store
 
 
-def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_catalogue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge delivered catalogue lines into the stored catalogue; a film's last line wins."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     items = parse_items(data.table("movie_lines"))

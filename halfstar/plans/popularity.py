@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import stacked
 from halfstar.operators.ordering import with_position
 from halfstar.operators.ranking import CountRanks
-from halfstar.operators.tallies import film_tallies, tally, title_means, user_means, with_mean_and_sd
+from halfstar.operators.tallies import (
+    film_tallies,
+    tally,
+    title_means,
+    user_means,
+    with_mean_and_sd,
+)
 from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.workspace import materialize, small_table
@@ -20,7 +26,8 @@ from halfstar.sources.workspace import materialize, small_table
 
 def title_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every title's count and mean, with its ``place`` from the most rated down."""
-    return with_position(_titles(spark, data_dir), [F.desc("n_ratings"), F.asc_nulls_last("title")], "place")
+    order = [F.desc("n_ratings"), F.asc_nulls_last("title")]
+    return with_position(_titles(spark, data_dir), order, "place")
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,9 @@ def title_head_tail(
     return _head_and_tail(_titles(spark, data_dir), heads, "n_titles")
 
 
-def user_head_tail(spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (1000,)) -> DataFrame:
+def user_head_tail(
+    spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (1000,)
+) -> DataFrame:
     """Compare the mean ratings of the most active users with those of the others."""
     return _head_and_tail(_users(spark, data_dir), heads, "n_users")
 
@@ -88,13 +97,15 @@ def rating_concentration(
     return needed.withColumn("entity_share", F.col("n_needed") / F.col("n_entities"))
 
 
-def approx_heavy_titles(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
+def approx_heavy_titles(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.002
+) -> DataFrame:
     """Find the titles that draw at least ``min_share`` of the ratings of titled films.
 
     Callers may treat the counts as estimates, but they are exact: counting per film first is
     cheaper than giving every rating its title in order to feed a sketch.
     """
-    titles = materialize(_titles(spark, data_dir).dropna(subset="title").select("title", "n_ratings"))
+    titles = materialize(_titles(spark, data_dir).select("title", "n_ratings").dropna())
     totalled = titles.withColumn("n_total", titles.agg(F.sum("n_ratings")).scalar())
     return totalled.where(F.col("n_ratings") / F.col("n_total") >= min_share)
 
@@ -137,4 +148,4 @@ def _head_and_tail(entities: DataFrame, heads: Sequence[int], size_name: str) ->
             F.stddev(mean).alias("sd_of_means"),
         )
 
-    return stored.agg(F.array(*map(describe, cohorts)).alias("cohorts")).select(F.inline("cohorts"))
+    return stored.agg(F.inline(F.array(*map(describe, cohorts))))

@@ -8,7 +8,8 @@ _TITLES = f"""(
     FROM {FACTS} GROUP BY title
 )"""
 _USERS = f"""(
-    SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {HISTORY} GROUP BY user_id
+    SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating
+    FROM {HISTORY} GROUP BY user_id
 )"""
 _COHORTS = {
     "all": "TRUE",
@@ -34,7 +35,9 @@ TITLE_STATS = f"""
     SELECT *, row_number() OVER (ORDER BY n_ratings DESC, title NULLS LAST) AS place FROM {_TITLES}
 """
 
-USER_STATS = f"SELECT *, row_number() OVER (ORDER BY n_ratings DESC, user_id) AS place FROM {_USERS}"
+USER_STATS = f"""
+    SELECT *, row_number() OVER (ORDER BY n_ratings DESC, user_id) AS place FROM {_USERS}
+"""
 
 ITEM_STATS = f"""
     SELECT item_id, title, genres, count(*) AS n_ratings, avg(rating) AS mean_rating,
@@ -55,7 +58,7 @@ TOP_TITLES_WITH_TIES = union(
 
 TITLE_HEAD_TAIL = union([_cohort(_TITLES, cohort, "n_titles") for cohort in _COHORTS])
 
-USER_HEAD_TAIL = union([_cohort(_USERS, cohort, "n_users") for cohort in ("all", "top_1000", "rest")])
+USER_HEAD_TAIL = union([_cohort(_USERS, name, "n_users") for name in ("all", "top_1000", "rest")])
 
 TITLE_POPULARITY_CURVE = f"""
     SELECT *, log10(nullif(from_top, 0)) AS log_from_top FROM (

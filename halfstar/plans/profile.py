@@ -109,6 +109,22 @@ def preview_rows(spark: SparkSession, data_dir: str, *, n_rows: int = PREVIEW_RO
     return lookup(first, data.movies, "item_id").orderBy(*RATING_COLUMNS)
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the type and the missing values of each column of all ratings joined to their films."""
+    data = Dataset(spark, data_dir)
+    facts = lookup(data.table("ratings"), data.movies, "item_id")
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(name).isNull()).alias("n_missing"),
+        )
+        for name, data_type in facts.dtypes
+    ]
+    return facts.agg(F.inline(F.array(*columns)))
+
+
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the history's size, its exact numbers of users, films and pairs, its mean and spread."""
     history = Dataset(spark, data_dir).history

@@ -7,6 +7,14 @@ _PERIODS = {
     "month": f"month({RATED_AT})",
     "weekday": f"dayofweek({RATED_AT}) + 1",
 }
+_FACT_TYPES = {
+    "user_id": "bigint",
+    "item_id": "bigint",
+    "rating": "double",
+    "ts": "bigint",
+    "title": "string",
+    "genres": "string",
+}
 _SECTIONS = {
     "overall": "'all'",
     "rating": "printf('%.1f', rating)",
@@ -56,6 +64,17 @@ PREVIEW_ROWS = f"""
     ORDER BY user_id, item_id, rating, ts NULLS FIRST LIMIT 6
 """
 
+TABLE_SHAPE = union(
+    [
+        f"""
+        SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS n_rows,
+               count(*) - count({name}) AS n_missing
+        FROM ratings LEFT JOIN movies USING (item_id)
+        """
+        for name, data_type in _FACT_TYPES.items()
+    ]
+)
+
 RATING_SUMMARY = f"""
     SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
            count(DISTINCT item_id) AS n_items, count(DISTINCT (user_id, item_id)) AS n_pairs,
@@ -71,7 +90,8 @@ RATING_FREQUENCIES = f"""
 
 RATING_HISTOGRAM = f"""
     WITH extent AS (
-        SELECT min(rating) AS lowest, max(rating) AS highest, highest - lowest AS span FROM {HISTORY}
+        SELECT min(rating) AS lowest, max(rating) AS highest, highest - lowest AS span
+        FROM {HISTORY}
     ), bins AS (
         SELECT (2 * k - 1) * span AS lo_58, (2 * k + 1) * span AS hi_58
         FROM extent, range(300) multiples(k)

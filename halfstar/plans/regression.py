@@ -30,7 +30,7 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every probe rating's prediction, its residual, and the prediction clamped to the scale."""
+    """Give every probe rating's prediction, its residual, and the prediction clamped."""
     data = Dataset(spark, data_dir)
     scored = pooled_predictor(data, strict=True).score(data.probe)
     residual = (F.col("rating") - F.col("prediction")).alias("residual")
@@ -79,7 +79,9 @@ def ols_by_genre_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shared_against_own(history, probe, features)
 
 
-def ols_by_film_standing(spark: SparkSession, data_dir: str, *, low_below: float = 3.0) -> DataFrame:
+def ols_by_film_standing(
+    spark: SparkSession, data_dir: str, *, low_below: float = 3.0
+) -> DataFrame:
     """Compare one shared regression with separate ones for 'low' rated films and the 'other's."""
     segment = F.when(F.col("item_mean") < low_below, "low").otherwise("other")
     history, probe = (
@@ -153,6 +155,6 @@ def _shared_against_own(history: DataFrame, probe: DataFrame, features: dict) ->
         for kind, model in (("shared", shared), ("own", own)):
             predictions[segment, kind] = F.when(F.col("segment") == segment, clamp(model.predict()))
     scores = evaluate(probe, predictions)
-    rows = [(segment, *scores[segment, "shared"], scores[segment, "own"].rmse) for segment in features]
+    rows = [(name, *scores[name, "shared"], scores[name, "own"].rmse) for name in features]
     schema = "segment STRING, n_scored BIGINT, shared_rmse DOUBLE, own_rmse DOUBLE"
     return small_table(history.sparkSession, rows, schema)

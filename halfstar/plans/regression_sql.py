@@ -20,7 +20,8 @@ from halfstar.plans.common_sql import (
 def _contribution(term: str, value: str) -> str:
     return f"""
         SELECT *, estimate * feature_mean AS contribution FROM (
-            SELECT '{term}' AS term, (SELECT b_{term} FROM model) AS estimate, {value} AS feature_mean
+            SELECT '{term}' AS term, (SELECT b_{term} FROM model) AS estimate,
+                   {value} AS feature_mean
             FROM probed WHERE release_year NOT NULL GROUP BY ()
         )
     """

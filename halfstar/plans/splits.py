@@ -92,7 +92,9 @@ def obtain_holdout_tables(
     return describe("dev").union(describe("validation"))
 
 
-def reuse_or_build(store: Store, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+def reuse_or_build(
+    store: Store, name: str, build: Callable[[], DataFrame]
+) -> tuple[DataFrame, str]:
     """A table from the session, else from the store, else built and saved; and which it was."""
     view, table = session_view(store, name), store.table(name)
     if store.spark.catalog.tableExists(view):
@@ -110,7 +112,8 @@ def session_view(store: Store, name: str) -> str:
 def _holdout_tables(ratings: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
     splits = hold_out(ratings)
     require_known_ids(splits)
+    sides = {name: splits.where(F.col("split") == name) for name in HOLDOUT_SPLITS}
     return {
-        split: lookup(splits.where(F.col("split") == split).select(*ratings.columns), catalogue, "item_id")
-        for split in HOLDOUT_SPLITS
+        name: lookup(rows.select(*ratings.columns), catalogue, "item_id")
+        for name, rows in sides.items()
     }

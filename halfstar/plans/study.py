@@ -41,12 +41,14 @@ LEADERBOARD = {
 _RESULTS = "scored_on STRING, method STRING, n_scored BIGINT, rmse DOUBLE"
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the history, fit seven predictors on train and store their errors on test."""
     data = Dataset(spark, data_dir)
     dev = _rows_of(split_three_ways(data.history), "train", "test")
-    rows = [("test", title, *score) for title, score in Study.fit(dev, data.films).on_test().items()]
-    results = small_table(spark, rows, _RESULTS).drop("scored_on")
+    rows = [(title, *score) for title, score in Study.fit(dev, data.films).on_test().items()]
+    results = small_table(spark, rows, "method STRING, n_scored BIGINT, rmse DOUBLE")
     return Store(spark, output_dir).table("leaderboard").write(results)
 
 
@@ -77,9 +79,10 @@ def train_and_validate(
         prepare_holdout_tables(spark, data_dir, store.folder)
     saved = store.table_set(HOLDOUT_TABLES).read()
     # Every validation film occurs in dev, so dev's films are all the catalogue that is needed.
+    movies = saved["dev"].select("item_id", "title", "genres").distinct()
     films, dev = concurrently(
         spark,
-        lambda: materialize(film_attributes(saved["dev"].select("item_id", "title", "genres").distinct())),
+        lambda: materialize(film_attributes(movies)),
         lambda: split_off_test(saved["dev"].select(*RATING_COLUMNS)),
     )
     study, validation = concurrently(
@@ -110,7 +113,9 @@ def train_only_leaderboard(
         featured = predictor.means.apply(_rows_of(splits, split))
         return _score_methods(featured, predictor.means.overall, predictor.model)
 
-    test, validation = concurrently(spark, lambda: scores_on("test"), lambda: scores_on("validation"))
+    test, validation = concurrently(
+        spark, lambda: scores_on("test"), lambda: scores_on("validation")
+    )
     rows = [
         (split, method, *scores[best_blend(test) if method == "blend" else method])
         for split, scores in (("test", test), ("validation", validation))
@@ -134,7 +139,9 @@ class Study:
         """Learn the means from all of ``dev`` and fit on its rows whose ``split`` is 'train'."""
         train = _rows_of(dev, "train")
         means, (train_mean,) = concurrently(
-            dev.sparkSession, lambda: FeatureMeans.learn(dev, films), train.agg(F.avg("rating")).first
+            dev.sparkSession,
+            lambda: FeatureMeans.learn(dev, films),
+            train.agg(F.avg("rating")).first,
         )
         moments = feature_moments(means.apply(train))
         return cls(train_mean, moments, moments.fit(FEATURES), means.apply(_rows_of(dev, "test")))

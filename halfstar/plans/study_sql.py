@@ -1,6 +1,14 @@
 """The leaderboards and the final validation, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import HISTORY, featured, predicted, score, three_ways, union, without
+from halfstar.plans.common_sql import (
+    HISTORY,
+    featured,
+    predicted,
+    score,
+    three_ways,
+    union,
+    without,
+)
 
 _SPLITS = f"""
     splits AS MATERIALIZED {three_ways(HISTORY)},
@@ -36,7 +44,8 @@ def _scored(basis: str) -> str:
         everything AS MATERIALIZED {featured("splits", basis)},
         best AS (
             SELECT beta FROM everything, (SELECT range / 100 AS beta FROM range(10, 101, 5))
-            WHERE split = 'test' GROUP BY beta ORDER BY avg((rating - ({_BLEND})) ** 2), beta LIMIT 1
+            WHERE split = 'test' GROUP BY beta
+            ORDER BY avg((rating - ({_BLEND})) ** 2), beta LIMIT 1
         ),
         scored AS MATERIALIZED (
             SELECT *, (FROM best) AS beta, (SELECT avg(rating) FROM train) AS train_mean

@@ -11,8 +11,9 @@ from halfstar.operators.cohort import MAX_MEAN, MIN_RANK_SHARE, Cohort
 from halfstar.operators.evaluation import evaluate
 from halfstar.operators.features import FEATURES, FeatureMeans
 from halfstar.operators.joins import lookup
+from halfstar.operators.matrices import SparseMatrix
 from halfstar.operators.ordering import repeat_rows, with_position
-from halfstar.operators.pca import Components, principal_components
+from halfstar.operators.pca import Components, all_variances
 from halfstar.operators.predictor import ORIGINS
 from halfstar.operators.regression import Moments
 from halfstar.operators.splitting import stratified_draw
@@ -83,21 +84,21 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_genre_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the cohort's genre taste each principal component explains."""
-    variances = _genre_components(spark, data_dir).variances()
-    return small_table(spark, variances, _VARIANCES).where(F.col("variance_share") > MIN_VARIANCE_SHARE)
+    variances = small_table(spark, all_variances(_genre_matrix(spark, data_dir)), _VARIANCES)
+    return variances.where(F.col("variance_share") > MIN_VARIANCE_SHARE)
 
 
 def pca_user_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_FACTORS
 ) -> DataFrame:
     """Store each cohort member's scores on the first ``k`` components of genre taste."""
-    scores = _genre_components(spark, data_dir, k).scores(k)
+    scores = Components.of(_genre_matrix(spark, data_dir), k).scores()
     return Store(spark, output_dir).table(FACTOR_TABLE).write(scores)
 
 
 def pca_genre_loadings(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
     """Place every genre string that the cohort rated on the first ``k`` components."""
-    return _genre_components(spark, data_dir, k).loadings(k)
+    return Components.of(_genre_matrix(spark, data_dir), k).loadings()
 
 
 def pca_extreme_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +117,20 @@ def pca_extreme_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_item_variance(spark: SparkSession, data_dir: str, *, k: int = N_FACTORS) -> DataFrame:
     """Show, to within 1%, how much variance the film matrix's first ``k`` components explain."""
-    components = _item_components(spark, data_dir, k, tolerance=0.01)
+    components = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.01)
     return small_table(spark, components.variances(), _VARIANCES)
 
 
 def pca_item_loadings(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
     """Place every film that the cohort rated on the film matrix's first ``k`` components."""
-    loadings = _item_components(spark, data_dir, k, tolerance=0.001).loadings(k)
+    loadings = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.001).loadings()
     titles = Dataset(spark, data_dir).movies.select("item_id", "title")
-    return loadings.join(titles, "item_id", "left").select("item_id", "title", *loadings.columns[1:])
+    return titles.join(loadings, "item_id", "right")
+
+
+def pca_item_scores(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
+    """Give each cohort member's scores on the film matrix's first ``k`` components."""
+    return Components.of(_item_matrix(spark, data_dir), k, tolerance=0.001).scores()
 
 
 def ols_with_factors(
@@ -151,16 +157,16 @@ def ols_with_factors(
     )
 
     def featured(held: bool) -> DataFrame:
-        rows = lookup(drawn.where(F.col("held") == held), factors.select("user_id", *names), "user_id")
+        rows = lookup(drawn.where(F.col("held") == held), factors, "user_id")
         return means.apply(rows.fillna(0.0, names))
 
     moments = Moments.of(featured(held=False), ORIGINS | dict.fromkeys(names, 0.0))
     methods = {"Linear regression": FEATURES, "LM+PCA": (*FEATURES, *names)}
-    predictions = {title: moments.fit(used, strict=False).predict() for title, used in methods.items()}
-    scores = evaluate(featured(held=True), predictions)
+    models = {title: moments.fit(features, strict=False) for title, features in methods.items()}
+    scores = evaluate(featured(held=True), {title: m.predict() for title, m in models.items()})
     rows = [(title, moments.n_rows, *score) for title, score in scores.items()]
-    results = small_table(spark, rows, "method STRING, n_train BIGINT, n_scored BIGINT, rmse DOUBLE")
-    return store.table("factor_results").write(results)
+    schema = "method STRING, n_train BIGINT, n_scored BIGINT, rmse DOUBLE"
+    return store.table("factor_results").write(small_table(spark, rows, schema))
 
 
 def _numbered(cells: DataFrame, column: str) -> tuple[DataFrame, DataFrame, int]:
@@ -176,12 +182,12 @@ def _row_mean(cohort: Cohort, n_columns: int) -> Column:
     return (excess + cohort.overall_mean).alias("row_mean")
 
 
-def _genre_components(spark: SparkSession, data_dir: str, k: int | None = None) -> Components:
+def _genre_matrix(spark: SparkSession, data_dir: str) -> SparseMatrix:
     data = Dataset(spark, data_dir)
     cohort = Cohort.select(data.history)
-    return principal_components(cohort.filled_matrix(cohort.genre_cells(data.movies), "genres"), k)
+    return cohort.filled_matrix(cohort.genre_cells(data.movies), "genres")
 
 
-def _item_components(spark: SparkSession, data_dir: str, k: int, tolerance: float) -> Components:
+def _item_matrix(spark: SparkSession, data_dir: str) -> SparseMatrix:
     cohort = Cohort.select(Dataset(spark, data_dir).history)
-    return principal_components(cohort.filled_matrix(cohort.item_cells(), "item_id"), k, tolerance)
+    return cohort.filled_matrix(cohort.item_cells(), "item_id")

@@ -5,18 +5,20 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These tune speed only; no result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a join on user and genre reuse the shuffle of the join on user before it.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A rating takes about seven bytes in Parquet, so a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
 }
 
 
-def build_session(app_name: str = "halfstar", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, plus ``SQL_DEFAULTS`` wherever nothing else is set."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=settings or {}).getOrCreate()
@@ -33,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size: measured for stored and local tables, too high for joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

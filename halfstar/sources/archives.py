@@ -93,7 +93,8 @@ def unpack(
 
     columns = archives.select("archive_id", "file_name", "zip_bytes")
     blocks = columns.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
-    return UnpackedArchives(materialize(blocks.repartition("archive_id", "member", "first_line_no")))
+    spread = blocks.repartition("archive_id", "member", "first_line_no")
+    return UnpackedArchives(materialize(spread))
 
 
 def _archive_blocks(content: bytes | None, member_names: Collection[str]) -> Iterator[dict]:

@@ -40,7 +40,7 @@ def accepted_ratings(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
-    """The lines that ``accepted_ratings`` leaves out, with the first rule they break as ``reason``."""
+    """The lines that ``accepted_ratings`` leaves out; ``reason`` is the first rule they break."""
     reason = (
         F.when(_trimmed(F.coalesce("raw_line", F.lit(""))) == "", "blank")
         .when(F.size("fields") != 4, "field_count")

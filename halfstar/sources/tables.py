@@ -43,8 +43,10 @@ class _Versioned:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
     def _current(self) -> str | None:
-        complete = (v for v in reversed(self._begun()) if self._folder.contains(f"{v}/{SCHEMA_FILE}"))
-        return next(complete, None)
+        for version in reversed(self._begun()):
+            if self._folder.contains(f"{version}/{SCHEMA_FILE}"):
+                return version
+        return None
 
     def _next(self) -> str:
         return f"v{max((int(version[1:]) for version in self._begun()), default=0) + 1:08d}"

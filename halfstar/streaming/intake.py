@@ -57,10 +57,10 @@ def stream_enrich_ratings(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each valid event once to a fact table with its film's title, genres and release year."""
+    """Append each valid event once to a fact table, with its film's title, genres and year."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     facts = AppendTable(spark, store.path("event_facts"), _FACTS)
-    quarantine = AppendTable(spark, store.path("quarantine/streamed_events"), SCHEMAS["rating_events"])
+    quarantine = AppendTable(spark, store.path("quarantine/events"), SCHEMAS["rating_events"])
     films = film_attributes(data.movies, "title")
 
     def enrich(number: int, events: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """What the streaming jobs share: a feed without repeats, and running it from a checkpoint."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -23,6 +24,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Starting a query changes the session for a moment, so threads take turns at it.
+_starting = threading.Lock()
 
 
 def once_per_event(events: DataFrame) -> DataFrame:
@@ -57,10 +60,9 @@ def catch_up(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, number: handle(number, batch))
     )
-    with _state_defaults(stream.sparkSession):
-        query = writer.start()
+    with _starting, _state_defaults(stream.sparkSession):
+        query = writer.foreachBatch(lambda batch, number: handle(number, batch)).start()
     try:
         query.awaitTermination()
     finally:

@@ -98,7 +98,7 @@ def stream_latest_ratings(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each user's current rating of each film: the one with the greatest time, then event id."""
+    """Keep each user's current rating of each film: the greatest time wins, then event id."""
     store, pair = Store(spark, output_dir), ["user_id", "item_id"]
     by_pair = valid_events(Dataset(spark, data_dir), files_per_batch).groupBy(*pair)
     latest = F.max(F.struct("ts", "event_id", "rating")).alias("latest")

@@ -66,7 +66,8 @@ def b_splines(x: np.ndarray, lo: float, hi: float) -> np.ndarray:
 def smoothing_spline(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The penalised spline on the grid of 80 points, and its cross-validation score."""
     basis, differences = b_splines(x, x.min(), x.max()), np.diff(np.eye(10), 2, axis=0)
-    solver = np.linalg.solve(basis.T @ basis + len(x) * penalty * differences.T @ differences, basis.T)
+    system = basis.T @ basis + len(x) * penalty * differences.T @ differences
+    solver = np.linalg.solve(system, basis.T)
     coefficients = solver @ y
     score = np.sum((y - basis @ coefficients) ** 2) / (len(x) - np.trace(solver @ basis)) ** 2
     return b_splines(np.linspace(x.min(), x.max(), 80), x.min(), x.max()) @ coefficients, score
@@ -108,11 +109,12 @@ def components(matrix: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
 
 def exact_effects(rows: pd.DataFrame, penalty: float = 5.0) -> list[tuple]:
     """``entity, entity_id, n_ratings, raw_mean, adjusted_mean`` from the full normal equations."""
-    indicators = np.hstack([pd.get_dummies(rows[key], dtype=float) for key in ("user_id", "item_id")])
+    mean, ids = rows.rating.mean(), rows[["user_id", "item_id"]].astype("category")
+    indicators = pd.get_dummies(ids).to_numpy(float)
     system = indicators.T @ indicators + penalty * np.eye(indicators.shape[1])
-    effects = iter(np.linalg.solve(system, indicators.T @ (rows.rating - rows.rating.mean())))
+    effects = iter(np.linalg.solve(system, indicators.T @ (rows.rating - mean)))
     return [
-        (entity, int(key), len(group), float(group.mean()), float(rows.rating.mean() + next(effects)))
+        (entity, int(key), len(group), float(group.mean()), float(mean + next(effects)))
         for entity in ("user", "item")
         for key, group in rows.groupby(f"{entity}_id").rating
     ]
@@ -126,7 +128,7 @@ def least_scatter(points: np.ndarray, k: int, restarts: int = 30) -> float:
         for _ in range(30):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
+            centres = np.array([points[nearest == at].mean(axis=0) for at in set(nearest)])
         found.append(distances.min(axis=1).sum())
     return min(found)
 
@@ -141,6 +143,6 @@ def archive_lines(data_dir: str) -> list[tuple]:
             continue
         for member in archive.namelist():
             if re.fullmatch(r"(.*/)?(ratings|movies)\.dat", member):
-                numbered = enumerate(archive.read(member).splitlines(), start=1)
-                lines += [(archive_id, member, n, raw.decode(errors="replace")) for n, raw in numbered]
+                texts = (raw.decode(errors="replace") for raw in archive.read(member).splitlines())
+                lines += [(archive_id, member, *line) for line in enumerate(texts, start=1)]
     return sorted(lines)

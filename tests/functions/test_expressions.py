@@ -41,7 +41,8 @@ def test_clamp_lets_missing_values_through(spark):
 
 
 def test_validity_is_never_null(spark):
-    rows = [(0, -1, 0.5), (None, 1, 3.0), (1, None, 3.0), (1, 1, None), (1, 1, math.nan), (1, 1, 3.3)]
+    rows = [(0, -1, 0.5), (None, 1, 3.0), (1, None, 3.0)]
+    rows += [(1, 1, rating) for rating in (None, math.nan, 3.3)]
     table = small_table(spark, rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
     assert_rows(table.select(is_valid_rating()), [(True,)] + [(False,)] * 5)
 

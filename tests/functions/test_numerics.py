@@ -29,7 +29,8 @@ def test_critical_values(dof, tabulated):
 
 def test_spline_values_equal_differences_of_truncated_cubes():
     x = np.linspace(-2, 5, 50)
-    np.testing.assert_allclose(SplineBasis(-2, 5).values(x), brute_force.b_splines(x, -2, 5), atol=1e-12)
+    expected = brute_force.b_splines(x, -2, 5)
+    np.testing.assert_allclose(SplineBasis(-2, 5).values(x), expected, atol=1e-12)
 
 
 def test_a_curve_is_the_same_in_spark_and_level_outside_its_range(spark):

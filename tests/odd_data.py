@@ -93,7 +93,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for n, line in enumerate(world.rating_lines(200) + ["1\n::2::3::4", "1::2::3\n::4"])
         ],
         "movie_lines": list(enumerate(world.movie_lines())),
-        "rating_archives": [(n, f"upload_{n}.zip", zip_) for n, zip_ in enumerate(world.archives())],
+        "rating_archives": [(n, f"{n}.zip", content) for n, content in enumerate(world.archives())],
     }
 
 
@@ -119,7 +119,8 @@ class _World:
     def ratings(self, n_rows: int, strangers: int = 0) -> list[tuple]:
         rows = [self._rating() for _ in range(n_rows)]
         for n in range(strangers):
-            rows[n] = (9000 + n, *rows[n][1:]) if n % 2 else (rows[n][0], 7000 + n % 3, *rows[n][2:])
+            user, item, *rest = rows[n]
+            rows[n] = (9000 + n, item, *rest) if n % 2 else (user, 7000 + n % 3, *rest)
         dirt = [(0, None), (1, None), (3, None), (3, 0), (3, -1), (3, 4102444799), (3, 4102444800)]
         dirt += [(2, value) for value in (None, 0.0, -1.0, 3.3, 5.5, 99.0, float("nan"))]
         for n, (column, value) in enumerate(dirt * 3, start=strangers):
@@ -142,9 +143,8 @@ class _World:
         return good + good[:5] + UNUSUAL_RATING_LINES + BAD_RATING_LINES
 
     def movie_lines(self) -> list[str | None]:
-        relisted = [f"{item}::{title or ''}::{genres or ''}" for item, title, genres in self.movies()]
         return [
-            *relisted,
+            *(f"{item}::{title or ''}::{genres or ''}" for item, title, genres in self.movies()),
             None,
             "",
             "id::title::genres",
@@ -162,12 +162,12 @@ class _World:
         def text(lines: list[str | None], ending: str) -> bytes:
             return ending.join(line or "" for line in lines).encode()
 
-        listings = self.movie_lines()
+        listings, not_utf8 = self.movie_lines(), b"\n25::Caf\xe9 (1977)::\n"
         good = [
             zipped(
                 [
                     (f"{folder}ratings.dat", text(self.rating_lines(700), ending)),
-                    (f"{folder}movies.dat", text(listings[n::3], ending) + b"\n25::Caf\xe9 (1977)::\n"),
+                    (f"{folder}movies.dat", text(listings[n::3], ending) + not_utf8),
                     ("old_ratings.dat", "1::1::1::1"),
                 ]
             )
@@ -181,4 +181,5 @@ class _World:
         (user_offset, *taste), (item_offset, *style) = self.users[user], self.items[item]
         stars = self.rng.normal(3.1 + user_offset + item_offset + np.dot(taste, style), 0.5)
         rating = float(np.clip(np.rint(2 * stars) / 2, 0.5, 5))
-        return self.user_ids[user], self.item_ids[item], rating, int(self.rng.integers(1.3e9, 1.7e9))
+        ts = int(self.rng.integers(1.3e9, 1.7e9))
+        return self.user_ids[user], self.item_ids[item], rating, ts

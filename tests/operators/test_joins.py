@@ -1,9 +1,8 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.operators.matching import rows_absent_from
 from halfstar.sources.workspace import materialize, small_table
 from tests.support import assert_rows, largest_partition_share, plan_of, setting
@@ -41,6 +40,15 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, table):
         assert "Broadcast" not in plan_of(lookup(skewed, table, "key"))
 
 
+def test_repeated_lookups_stay_right_and_balanced_after_release(skewed, table, no_broadcast):
+    repeated = RepeatedLookup(skewed, "key")
+    found, plain = repeated.join(table, table_bytes=1), skewed.join(table, "key")
+    assert "InMemoryTableScan" in plan_of(found)
+    assert largest_partition_share(found) < 0.3 < 0.6 < largest_partition_share(plain)
+    repeated.release()
+    assert_rows(found.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
+
+
 def test_missing_text_matches_but_a_missing_id_does_not(spark):
     rows = small_table(spark, [(1, None), (1, ""), (None, "a")], "id BIGINT, text STRING")
     table = small_table(spark, [(1, None, 1), (None, "a", 2)], "id BIGINT, text STRING, n INT")

@@ -51,7 +51,9 @@ def test_ties_share_their_average_rank(rows):
 
 def test_copies_of_one_row_are_numbered_and_spread(spark):
     copies = repeat_rows(spark.range(3), F.lit([0, 2, 400_001])[F.col("id")])
-    figures = copies.groupBy("id").agg(F.count("*"), F.count_distinct("position"), F.max("position"))
+    figures = copies.groupBy("id").agg(
+        F.count("*"), F.count_distinct("position"), F.max("position")
+    )
     assert_rows(figures, [(1, 2, 2, 2), (2, 400_001, 400_001, 400_001)])
     assert largest_partition_share(copies) < 0.3
 

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import pca
+from halfstar.operators import eigen, pca
 from halfstar.operators.matrices import SparseMatrix
 from halfstar.sources.workspace import small_table
 from tests import brute_force
@@ -32,20 +32,21 @@ def test_components_equal_the_dense_ones(spark, shape, max_direct_size):
     loadings = loadings.reindex(columns=range(4), fill_value=0.0)
     scores = brute_force.centred(pd.DataFrame(dense)) @ loadings
 
-    found = pca.principal_components(sparse(spark, dense), 4, max_direct_size=max_direct_size)
-    np.testing.assert_allclose(found.eigenvalues / found.total, (variances / variances.sum())[:4])
-    assert_rows(found.loadings(4), loadings.reset_index(), tolerance=1e-6)
-    assert_rows(found.scores(4), scores.reset_index(), tolerance=1e-6)
+    found = pca.Components.of(sparse(spark, dense), 4, max_direct_size=max_direct_size)
+    shares = [component.variance_share for component in found.variances()]
+    np.testing.assert_allclose(shares, (variances / variances.sum())[:4])
+    assert_rows(found.loadings(), loadings.reset_index(), tolerance=1e-6)
+    assert_rows(found.scores(), scores.reset_index(), tolerance=1e-6)
 
 
 @pytest.mark.parametrize("steps_per_restart", [12, 4])
 def test_lanczos_meets_its_tolerance_on_a_flat_spectrum(spark, monkeypatch, steps_per_restart):
-    monkeypatch.setattr(pca, "_STEPS_PER_RESTART", steps_per_restart)
+    monkeypatch.setattr(eigen, "_STEPS_PER_RESTART", steps_per_restart)
     dense = random_matrix(500, 700)
     variances, _ = brute_force.components(pd.DataFrame(dense))
-    found = pca.principal_components(sparse(spark, dense), 5, tolerance=0.01, max_direct_size=0)
+    found = pca.Components.of(sparse(spark, dense), 5, tolerance=0.01, max_direct_size=0)
     np.testing.assert_allclose(found.eigenvalues / 499, variances[:5], rtol=0.01)
-    loadings = found.loadings(5).drop("item_id").toPandas().to_numpy()
+    loadings = found.loadings().drop("item_id").toPandas().to_numpy()
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(5), atol=1e-8)
 
 
@@ -55,6 +56,6 @@ def test_no_components_beyond_the_rank(spark, no_broadcast, rank, max_direct_siz
     rng = np.random.default_rng(2)
     offsets = np.add.outer(rng.normal(size=50), rng.normal(size=60))
     dense = offsets + rng.normal(size=(50, rank)) @ rng.normal(size=(rank, 60))
-    found = pca.principal_components(sparse(spark, dense), 3, max_direct_size=max_direct_size)
+    found = pca.Components.of(sparse(spark, dense), 3, max_direct_size=max_direct_size)
     assert len(found.variances()) == rank
-    assert_rows(found.scores(3).groupBy("pc3").count(), [(0.0, 50)])
+    assert_rows(found.scores().groupBy("pc3").count(), [(0.0, 50)])

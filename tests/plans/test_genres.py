@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 def test_segments_group_similar_profiles(spark, data_dir, sample_dir):
     counts = ", ".join(f"count(*) FILTER (contains(genres, '{genre}'))" for genre in MAIN_GENRES)
-    users = frame(data_dir, f"SELECT user_id, count(*), {counts} FROM {FACTS} GROUP BY 1 ORDER BY 1")
+    sql = f"SELECT user_id, count(*), {counts} FROM {FACTS} GROUP BY 1 ORDER BY 1"
+    users = frame(data_dir, sql)
     result = genres.user_genre_segments(spark, data_dir).orderBy("user_id").toPandas()
     assert_rows(result[["user_id", "n_ratings"]], users.iloc[:, :2])
     assert set(result.segment) == set(range(8))

@@ -8,7 +8,9 @@ from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, assert_rows, job_name, write_tables
 
 
-@pytest.mark.parametrize("job", [maintenance.upsert_catalogue, maintenance.upsert_ratings], ids=job_name)
+@pytest.mark.parametrize(
+    "job", [maintenance.upsert_catalogue, maintenance.upsert_ratings], ids=job_name
+)
 def test_merging_the_same_delivery_again_keeps_everything(spark, odd_dir, tmp_path, job):
     first, second = job(spark, odd_dir, tmp_path), job(spark, odd_dir, tmp_path)
     assert_rows(second.drop("outcome"), first.drop("outcome"))
@@ -44,8 +46,8 @@ def test_statistics_count_each_event_once_across_deliveries_and_a_stop(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTallies, "add", stop_at_the_last_delivery)
         maintenance.refresh_feature_stats(spark, first, tmp_path / "output")
-    statistics = maintenance.refresh_feature_stats(spark, second, tmp_path / "output", n_deliveries=1)
-    assert_matches_sql(statistics, odd_dir, maintenance_sql.REFRESH_FEATURE_STATS)
+    stored = maintenance.refresh_feature_stats(spark, second, tmp_path / "output", n_deliveries=1)
+    assert_matches_sql(stored, odd_dir, maintenance_sql.REFRESH_FEATURE_STATS)
 
 
 @pytest.mark.parametrize(

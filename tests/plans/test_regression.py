@@ -19,7 +19,8 @@ def one_genre_dir(tmp_path_factory) -> str:
 
 def test_coefficients_have_classical_errors_and_p_values(spark, data_dir):
     rows = brute_force.history_features(data_dir).dropna(subset="release_year")
-    design, estimates, dof = brute_force.design(rows), brute_force.least_squares(rows), len(rows) - 6
+    design, estimates = brute_force.design(rows), brute_force.least_squares(rows)
+    dof = len(rows) - 6
     variance = np.sum((rows.rating - design @ estimates) ** 2) / dof
     errors = np.sqrt(variance * np.sum(np.linalg.pinv(design) ** 2, axis=1))
     expected = [

@@ -33,7 +33,7 @@ def test_users_get_all_their_candidates_if_there_are_fewer_than_k(spark, odd_dir
     assert_rows(serving.top_recommendations(spark, odd_dir, k=500), best_unrated(odd_dir, 500))
 
 
-def test_requests_are_scored_with_the_saved_predictor_until_it_is_refitted(spark, odd_dir, tmp_path):
+def test_the_saved_predictor_is_used_until_it_is_refitted(spark, odd_dir, tmp_path):
     output = tmp_path / "output"
     first = serving.score_requested_pairs(spark, odd_dir, output).collect()
     tables = odd_tables() | {"ratings": odd_tables(seed=8)["ratings"]}

@@ -17,8 +17,8 @@ def variance_rows(variances: np.ndarray) -> list[tuple]:
     return [(number, *row) for number, row in enumerate(figures, start=1)]
 
 
-def user_scores(data_dir: str, k: int) -> pd.DataFrame:
-    matrix = cohort_matrix(data_dir, "genres")
+def user_scores(data_dir: str, k: int, column: str = "genres") -> pd.DataFrame:
+    matrix = cohort_matrix(data_dir, column)
     scores = (centred(matrix) @ components(matrix)[1]).reindex(columns=range(k), fill_value=0.0)
     return scores.rename(columns=lambda index: f"pc{index + 1}").reset_index()
 
@@ -59,6 +59,10 @@ def test_item_loadings_carry_titles(spark, data_dir):
     assert_rows(taste.pca_item_loadings(spark, data_dir), expected)
 
 
+def test_item_scores(spark, data_dir):
+    assert_rows(taste.pca_item_scores(spark, data_dir), user_scores(data_dir, 2, "item_id"))
+
+
 def test_regression_with_factors(spark, data_dir):
     rows = frame(data_dir, f"FROM {featured(drawn(HISTORY, seed=3, one_in=5), HISTORY)}")
     factors = ["pc1", "pc2", "pc3", "pc4"]

@@ -32,8 +32,9 @@ def test_two_years_give_no_trend(spark, tmp_path):
         movies=[(1, "A (1990)", None), (2, "B (2000)", None)],
         ratings=[(1, 1, 2.0, 0), (1, 2, 4.0, 0), (1, 3, 5.0, 0)],
     )
-    expected = [(1990, 1, 2.0), (2000, 1, 4.0), (None, 1, 5.0)]
-    assert_rows(trends.release_year_trend(spark, data_dir), [(*r, None, None, None) for r in expected])
+    years = [(1990, 1, 2.0), (2000, 1, 4.0), (None, 1, 5.0)]
+    expected = [(*year, None, None, None) for year in years]
+    assert_rows(trends.release_year_trend(spark, data_dir), expected)
 
 
 def test_genre_rank_loess(spark, data_dir):

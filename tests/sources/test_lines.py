@@ -43,4 +43,5 @@ def test_each_rating_line_is_either_accepted_or_rejected(spark):
 
 
 def test_catalogue_lines_have_exactly_three_fields(spark):
-    assert_rows(parse_items(lines(spark, ITEMS)), [(line, *fields) for line, fields in ITEMS.items()])
+    expected = [(line, *fields) for line, fields in ITEMS.items()]
+    assert_rows(parse_items(lines(spark, ITEMS)), expected)

@@ -71,7 +71,7 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, monkeypatch, job, sql):
 def test_invalid_events_are_quarantined_once_and_an_idle_run_adds_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         facts = intake.stream_enrich_ratings(spark, odd_dir, tmp_path)
-    path = Store(spark, tmp_path).path("quarantine/streamed_events")
+    path = Store(spark, tmp_path).path("quarantine/events")
     invalid = AppendTable(spark, path, SCHEMAS["rating_events"]).read()
     all_ids = duck(odd_dir).sql("SELECT DISTINCT event_id FROM rating_events").fetchall()
     assert_rows(facts.select("event_id").union(invalid.select("event_id")), all_ids)

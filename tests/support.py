@@ -3,7 +3,8 @@
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -53,7 +54,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
@@ -73,6 +75,23 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def run_side_by_side(
+    spark: SparkSession, jobs: Iterable[Callable], data_dir: str, settings: Mapping[str, str]
+) -> dict[Callable, Future[pa.Table]]:
+    """Run many jobs, each in a session of its own with the settings, and wait for them all.
+
+    On tiny tables a job mostly waits for its own scheduling, so this is several times quicker.
+    """
+
+    def run(job: Callable, session: SparkSession) -> pa.Table:
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return job(session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job, spark.newSession()) for job in jobs}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -95,12 +114,12 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _same(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows of the DuckDB statement."""
     connection = duck(data_dir)
     expected = connection.sql(sql)
-    actual = result.toArrow()
-    assert result.columns == expected.columns
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    assert actual.column_names == expected.columns
     assert connection.from_arrow(actual).types == expected.types
     assert_rows([row.values() for row in actual.to_pylist()], expected.fetchall())
 

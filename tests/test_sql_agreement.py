@@ -40,7 +40,10 @@ from halfstar.streaming import (
     statistics,
     statistics_sql,
 )
-from tests.support import assert_matches_sql, job_name
+from tests.support import assert_matches_sql, job_name, run_side_by_side
+
+# The odd, skewed tables take the paths that tables too large to broadcast take.
+SETTINGS = {"sample": {}, "odd": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
 STATED_IN_SQL = [
     (ingest.read_ratings, ingest_sql.READ_RATINGS),
@@ -58,6 +61,7 @@ STATED_IN_SQL = [
     (profile.quick_facts, profile_sql.QUICK_FACTS),
     (profile.exploration_report, profile_sql.EXPLORATION_REPORT),
     (profile.preview_rows, profile_sql.PREVIEW_ROWS),
+    (profile.table_shape, profile_sql.TABLE_SHAPE),
     (profile.rating_summary, profile_sql.RATING_SUMMARY),
     (profile.rating_frequencies, profile_sql.RATING_FREQUENCIES),
     (profile.rating_histogram, profile_sql.RATING_HISTOGRAM),
@@ -116,6 +120,14 @@ STATED_IN_SQL = [
 ]
 
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def finished(request, spark) -> tuple[str, dict]:
+    """A data folder and every job's outcome on it."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    return data_dir, run_side_by_side(spark, dict(STATED_IN_SQL), data_dir, SETTINGS[request.param])
+
+
 @pytest.mark.parametrize(("job", "sql"), STATED_IN_SQL, ids=job_name)
-def test_job_agrees_with_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+def test_job_agrees_with_its_sql(finished, job, sql):
+    data_dir, outcomes = finished
+    assert_matches_sql(outcomes[job].result(), data_dir, sql)
