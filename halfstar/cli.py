@@ -16,6 +16,9 @@ from halfstar.sources.tables import Store
 
 Job = Callable[..., DataFrame]
 
+# Spark's own 1 GB is too little for a local run. Under spark-submit this has no effect.
+_LOCAL_SETTINGS = {"spark.driver.memory": "6g"}
+
 
 def find_jobs() -> dict[str, Job]:
     """The jobs by name: all public functions that start with ``(spark, data_dir)``."""
@@ -44,14 +47,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show its first rows. A job that stores nothing itself is stored by its name."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir = options.pop("job"), options.pop("data_dir")
-    spark = build_session(f"halfstar {job.__name__}")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(f"halfstar {job.__name__}", _LOCAL_SETTINGS | settings)
     if job is import_files:
         import_files(spark, data_dir, **options)
     elif "output_dir" in inspect.signature(job).parameters:
-        job(spark, data_dir, **options).show()
+        job(spark, data_dir, **options).show(truncate=40)
     else:
         table = Store(spark, options.pop("output_dir")).table(job.__name__)
-        table.write(job(spark, data_dir, **options)).show()
+        table.write(job(spark, data_dir, **options)).show(truncate=40)
 
 
 def _is_job(function: Callable) -> bool:
@@ -64,6 +68,9 @@ def _add_command(commands, job: Callable) -> argparse.ArgumentParser:
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(job.__name__, help=summary, description=description)
     command.set_defaults(job=job)
+    command.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{parameter.name.replace('_', '-')}"

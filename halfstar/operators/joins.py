@@ -1,7 +1,7 @@
 """Joins that stay balanced when one film, user or title holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from halfstar.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from halfstar.sources.workspace import small_table
 
 _SALT = "_salt"
 # Enough to recognise any key large enough to slow a task down.
 _INSPECTED_SHARE = 0.01
+# Salts land on partitions at random, so it takes several per partition for them to even out.
+_SALTS_PER_PARTITION = 8
 
 
 class Skew:
@@ -29,37 +32,34 @@ class Skew:
     @property
     def salt_keys(self) -> list[str]:
         """The join keys that salting adds: none if no value is hot."""
-        return [_SALT] if self._hot_shares else []
+        return [] if self._hot_values is None else [_SALT]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row with a hot value one of many salts."""
-        if not self._hot_shares:
-            return rows
+        """Give each row with a hot value one of that value's salts."""
         # The input partition separates even exact copies. Unlike a random number or a row
         # number, it and the ids are the same when a lost task runs again.
         ids = [name for name in rows.columns if name.endswith("_id")]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *ids), self._n_salts())
-        return rows.withColumn(_SALT, salt)
+        return self._salted(rows, lambda n: F.pmod(F.hash(F.spark_partition_id(), *ids), n))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Copy each row with a hot value once for every salt."""
-        if not self._hot_shares:
-            return table
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+        """Copy each row with a hot value once for every salt of that value."""
+        return self._salted(table, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._hot_values is None:
+            return rows
+        marked = rows.join(F.broadcast(self._hot_values), self._hash() == F.col("_hot"), "left")
+        return marked.select(*rows.columns, salt(F.coalesce("_n_salts", F.lit(1))).alias(_SALT))
 
     @cached_property
-    def _hot_shares(self) -> dict[int, float]:
-        """The share of the rows that each hot value holds, by the value's hash."""
-        most = 2 * shuffle_partitions(self._rows.sparkSession)
-        hashes = self._rows.sample(_INSPECTED_SHARE, seed=0).select(self._hash().alias("key"))
-        counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-        total = counts.pop(None, 0)
-        return {key: count / total for key, count in counts.items() if count * most >= total}
-
-    def _n_salts(self) -> Column:
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        if_hot = math.ceil(8 * partitions * max(self._hot_shares.values()))
-        return F.when(self._hash().isin(list(self._hot_shares)), if_hot).otherwise(1)
+    def _hot_values(self) -> DataFrame | None:
+        """The hash of each hot value, and a number of salts in proportion to its rows."""
+        spark = self._rows.sparkSession
+        counts = self._rows.sample(_INSPECTED_SHARE, seed=0).groupBy(self._hash()).count()
+        fills = F.col("count") * shuffle_partitions(spark) / counts.agg(F.sum("count")).scalar()
+        hot = counts.withColumn("filled", fills).where(F.col("filled") >= 0.5).collect()
+        salts = [(value, math.ceil(_SALTS_PER_PARTITION * filled)) for value, _, filled in hot]
+        return small_table(spark, salts, "_hot BIGINT, _n_salts INT") if salts else None
 
     def _hash(self) -> Column:
         schema = self._rows.schema

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.sources.workspace import materialize
+
 
 def last_listings(items: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """A catalogue made of each film's last line; lines without an id are skipped."""
@@ -48,3 +50,15 @@ def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
     return merged.select(
         "user_id", "item_id", "won.rating", "won.ts", "won.event_id", outcome.alias("outcome")
     )
+
+
+def merge_into_latest(latest: DataFrame, events: DataFrame) -> DataFrame:
+    """``merge_ratings`` for a table that already has one row per pair of user and film.
+
+    Only the pairs that the events name are merged. If those can be broadcast, the rest of the
+    table is passed through without a shuffle.
+    """
+    named = materialize(events.select("user_id", "item_id").distinct())
+    merged = merge_ratings(latest.join(named, named.columns, "left_semi"), events)
+    untouched = latest.join(named, named.columns, "left_anti").withColumn("outcome", F.lit("kept"))
+    return merged.unionByName(untouched)

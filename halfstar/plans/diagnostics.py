@@ -25,13 +25,21 @@ _QUANTILE_ACCURACY = 1000
 
 
 def prediction_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact box-plot figures of the unclamped predictions for each true rating."""
+    """Give exact box-plot figures of the unclamped predictions for each true rating.
+
+    The overlap of the boxes shows how well the model tells ratings apart. Whiskers end at the last
+    predictions within 1.5 interquartile ranges of the box; the others count as outliers.
+    """
     boxes = box_plot(_scored_probe(spark, data_dir), "rating", "prediction")
     return boxes.withColumnRenamed("n_rows", "n_scored")
 
 
 def approx_prediction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of the fitted values for each true rating, over the whole history."""
+    """Estimate the quartiles of the fitted values for each true rating, over the whole history.
+
+    A cheaper view than ``prediction_boxplot``, from mergeable sketches instead of a sort. Features
+    and model come from the history itself.
+    """
     data = Dataset(spark, data_dir)
     fitted = _scored(RatingPredictor.fit(data.history, data.films, strict=False), data.history)
     quartiles = F.percentile_approx("prediction", list(QUARTILES.values()), _QUANTILE_ACCURACY)
@@ -40,7 +48,11 @@ def approx_prediction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the pull towards the mean: predictions per true rating, and a spline through them."""
+    """Show the pull towards the mean: predictions per true rating, and a spline through them.
+
+    A perfect model would have ``mean_prediction`` equal to ``rating``; this one overestimates low
+    ratings and underestimates high ones. Predictions are not clamped.
+    """
     pooled = pool_points(_scored_probe(spark, data_dir), F.col("rating"), F.col("prediction"))
     spline = SmoothingSpline.fit(pooled)
     # Through one or two distinct ratings the best curve runs through their means.
@@ -80,7 +92,11 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_concentration(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 5, 10, 20, 50)
 ) -> DataFrame:
-    """Say how much of the clamped squared error comes from the worst few percent of the rows."""
+    """Say how much of the clamped squared error comes from the worst few percent of the rows.
+
+    If few rows hold most of it, they are where a better model should start. One row per ``pct``,
+    with those rows' number, their ``error_share`` and the smallest squared error among them.
+    """
     shares = top_shares(_scored_probe(spark, data_dir), squared_error(F.col("clamped")), percents)
     return shares.withColumnRenamed("share", "error_share")
 

@@ -16,7 +16,10 @@ from halfstar.sources.workspace import materialize, small_table
 
 
 def release_year_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each film's release year: the first four digits in parentheses in its title."""
+    """Extract each film's release year: the first four digits in parentheses in its title.
+
+    One row per film. The year is null if the title has none, and is not checked for plausibility.
+    """
     movies = Dataset(spark, data_dir).movies
     return movies.select("item_id", "title", release_year().alias("release_year"))
 
@@ -24,7 +27,11 @@ def release_year_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_features(
     spark: SparkSession, data_dir: str, *, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Add title, genres and the five features to every rating; its own value is in its means."""
+    """Add title, genres and the five features to every rating; its own value is in its means.
+
+    This is the table that the regression is fitted on. Only ``release_year`` can be null among the
+    features.
+    """
     data = Dataset(spark, data_dir)
     means = FeatureMeans.learn(data.history, film_attributes(data.movies, "title"), min_group_size)
     return means.apply(data.history).select(*RATING_COLUMNS, "title", "genres", *FEATURES)
@@ -33,7 +40,11 @@ def rating_features(
 def train_only_features(
     spark: SparkSession, data_dir: str, *, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Add features learned from the history alone to the probe ratings, so no label leaks."""
+    """Add features learned from the history alone to the probe ratings, so no label leaks.
+
+    This is how a deployed model sees new ratings. Users, films and genre strings that the history
+    lacks take its overall mean.
+    """
     data = Dataset(spark, data_dir)
     means = FeatureMeans.learn(data.history, data.films, min_group_size)
     return means.apply(data.probe).select(*RATING_COLUMNS, *FEATURES)
@@ -70,7 +81,11 @@ def user_genre_feature_first(
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the rating and the five features pairwise, over the ratings that have a year."""
+    """Correlate the rating and the five features pairwise, over the ratings that have a year.
+
+    Strongly correlated features explain coefficients of surprising size or sign. One row per pair,
+    named in alphabetical order; ``correlation`` is null if either column is constant.
+    """
     data = Dataset(spark, data_dir)
     moments = feature_moments(FeatureMeans.learn(data.history, data.films).apply(data.history))
     pairs = combinations(sorted(moments.columns), 2)

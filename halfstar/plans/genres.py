@@ -27,7 +27,11 @@ from halfstar.sources.dataset import Dataset
 
 
 def genre_combo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each whole genre string's count, mean and spread, and the rank of its mean."""
+    """Give each whole genre string's count, mean and spread, and the rank of its mean.
+
+    This shows how far the genre string alone moves a rating. ``mean_rank`` ascends from 1, and
+    equal means share the average of their positions.
+    """
     data = Dataset(spark, data_dir)
     return with_average_rank(genre_means(data.history, data.movies), "mean_rating", "mean_rank")
 
@@ -35,7 +39,11 @@ def genre_combo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_tag_stats(
     spark: SparkSession, data_dir: str, *, tags: Sequence[str] = MAIN_GENRES
 ) -> DataFrame:
-    """Give count, mean and spread per named genre; a rating counts for each that it mentions."""
+    """Give count, mean and spread per named genre; a rating counts for each that it mentions.
+
+    A mention is the name anywhere in the genre string, in the same case, so 'Dark Comedy' counts as
+    'Comedy'. Every name gets a row, even without ratings.
+    """
     data = Dataset(spark, data_dir)
 
     def tally_of(tag: str) -> Column:
@@ -48,7 +56,12 @@ def genre_tag_stats(
 
 
 def genre_tag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each genre tag's ratings, audience and mean over the UTC years of rating."""
+    """Follow each genre tag's ratings, audience and mean over the UTC years of rating.
+
+    Tags are the pieces of the genre string, and a rating counts once for each distinct one.
+    ``year_share`` is the tag's part of all that year's ratings, so a year's shares can exceed 1 in
+    sum. Ratings with a missing or implausible time are left out.
+    """
     data = Dataset(spark, data_dir)
     dated = data.history.where(is_plausible_ts()).withColumn("rating_year", F.year(rating_day()))
     films = data.movies.select("item_id", genre_tags().alias("tags"))
@@ -76,7 +89,11 @@ def ratings_matching_genre(
 def user_profile(
     spark: SparkSession, data_dir: str, *, user_id: int = 11129, genres: str = "Horror"
 ) -> DataFrame:
-    """List one user's ratings in one genre string beside their overall count and mean."""
+    """List one user's ratings in one genre string beside their overall count and mean.
+
+    A spot check of whether a user's taste for a genre departs from their usual level. The filter on
+    the user reaches the scan.
+    """
     data = Dataset(spark, data_dir)
     theirs = data.history.where(F.col("user_id") == user_id)
     films = data.movies.where(F.col("genres") == genres).select("item_id", "title")
@@ -87,7 +104,10 @@ def user_profile(
 
 
 def user_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user's count and mean in every genre string that they rated."""
+    """Give every user's count and mean in every genre string that they rated.
+
+    There is no minimum count; this is the raw material of the user-genre feature.
+    """
     data = Dataset(spark, data_dir)
     return with_mean(user_genre_tallies(data.history, data.movies))
 
@@ -95,7 +115,11 @@ def user_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_extremes(
     spark: SparkSession, data_dir: str, *, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Name each user's least and most liked genre string, among those they rated often enough."""
+    """Name each user's least and most liked genre string, among those they rated often enough.
+
+    One row per user with at least two such strings, beside the user's overall mean. Strings with
+    equal means are ordered by their text.
+    """
     data = Dataset(spark, data_dir)
     groups = user_genre_stats(spark, data_dir)
     qualifying = groups.where(F.col("genres").isNotNull() & (F.col("n_ratings") >= min_group_size))
@@ -116,6 +140,10 @@ def user_genre_extremes(
 
 
 def user_genre_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 8) -> DataFrame:
-    """Group users by how much they rate in each main genre, to model light and heavy ones apart."""
+    """Group users by how much they rate in each main genre, to model light and heavy ones apart.
+
+    One row of ``user_id, n_ratings, segment`` per user. The segments are k-means clusters of the
+    logarithms of a user's counts in the ``MAIN_GENRES``; their numbers carry no meaning.
+    """
     data = Dataset(spark, data_dir)
     return with_segment(genre_counts(data.history, data.movies), n_segments).drop("counts")

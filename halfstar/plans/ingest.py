@@ -24,7 +24,12 @@ def read_zip_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse rating lines into a stored, typed table, and quarantine those that do not parse."""
+    """Parse rating lines into a stored, typed table, and quarantine those that do not parse.
+
+    One row of ``user_id, item_id, rating, ts`` per accepted line, repeats included. A bad line is
+    never read as a row of nulls, so accepted and quarantined lines add up to the input. A line with
+    an unreadable time is accepted with a null ``ts``.
+    """
     lines, store = Dataset(spark, data_dir).table("rating_lines"), Store(spark, output_dir)
     ratings, _ = concurrently(
         spark,
@@ -37,18 +42,29 @@ def read_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def rejected_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the malformed rating lines, each with its origin and the first rule it breaks."""
+    """Quarantine the malformed rating lines, each with its origin and the first rule it breaks.
+
+    This is what a supplier needs to repair a file. ``reason`` is 'blank', 'field_count',
+    'bad_user', 'bad_item', 'bad_rating' or 'off_scale'.
+    """
     lines = Dataset(spark, data_dir).table("rating_lines")
     return Store(spark, output_dir).quarantine("rating_lines", rejected_ratings(lines))
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every catalogue line into id, title and genres; a line with a bad id stays."""
+    """Cut every catalogue line into id, title and genres; a line with a bad id stays.
+
+    One row of ``line_id, item_id, title, genres`` per line. Films that are listed again keep all
+    their rows, so that a later step can decide which one counts.
+    """
     return parse_items(Dataset(spark, data_dir).table("movie_lines")).drop("raw_line")
 
 
 def join_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the fact table of valid ratings with title and genres, and quarantine the rest."""
+    """Store the fact table of valid ratings with title and genres, and quarantine the rest.
+
+    One row per valid rating. A rating of an unlisted film stays, with null title and genres.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     facts, _ = concurrently(
         spark,

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_valid_rating
 from halfstar.operators.incremental import DeliveredTallies, arrival_windows
-from halfstar.operators.merging import last_listings, merge_catalogue, merge_ratings
+from halfstar.operators.merging import (
+    last_listings,
+    merge_catalogue,
+    merge_into_latest,
+    merge_ratings,
+)
 from halfstar.operators.tallies import with_mean
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.lines import parse_items
@@ -19,7 +24,11 @@ from halfstar.sources.tables import Store
 def upsert_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered catalogue lines into the stored catalogue; a film's last line wins."""
+    """Merge delivered catalogue lines into the stored catalogue; a film's last line wins.
+
+    One row per film, with ``outcome`` 'inserted', 'updated' or 'kept'. Nothing is deleted, and
+    lines without a usable id are quarantined.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     items = parse_items(data.table("movie_lines"))
     store.quarantine("movie_lines", items.where("item_id IS NULL").select("line_id", "raw_line"))
@@ -29,14 +38,22 @@ def upsert_catalogue(
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge rating events into the stored history, keeping each user's latest rating of a film."""
+    """Merge rating events into the stored history, keeping each user's latest rating of a film.
+
+    One row per pair, with the winning ``event_id`` (null for a rating from the history) and
+    ``outcome`` 'inserted', 'updated' or 'kept'. Latest means by ``ts``, so a late, older event
+    changes nothing. Invalid events are quarantined.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     events = data.table("rating_events")
     store.quarantine("rating_events", events.where(~is_valid_rating()))
-    target = store.table("current_ratings")
+    target, valid = store.table("current_ratings"), events.where(is_valid_rating())
+    if target.exists() and "outcome" in target.read().columns:
+        return target.write(merge_into_latest(target.read(), valid))
+    # Until its first merge the stored history may still have several ratings of a pair.
     no_event = F.lit(None).cast("long")
-    stored = target.read_or_start(lambda: data.history.withColumn("event_id", no_event))
-    return target.write(merge_ratings(stored, events.where(is_valid_rating())))
+    history = target.read_or_start(lambda: data.history.withColumn("event_id", no_event))
+    return target.write(merge_ratings(history, valid))
 
 
 def refresh_feature_stats(

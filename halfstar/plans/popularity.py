@@ -25,7 +25,10 @@ from halfstar.sources.workspace import materialize, small_table
 
 
 def title_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every title's count and mean, with its ``place`` from the most rated down."""
+    """List every title's count and mean, with its ``place`` from the most rated down.
+
+    ``n_items`` says how many rated films share the title. Equal counts are ordered by title.
+    """
     order = [F.desc("n_ratings"), F.asc_nulls_last("title")]
     return with_position(_titles(spark, data_dir), order, "place")
 
@@ -44,7 +47,11 @@ def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_titles_with_ties(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
-    """Select the ``k`` most and the ``k`` least rated titles, and all that tie with them."""
+    """Select the ``k`` most and the ``k`` least rated titles, and all that tie with them.
+
+    One row per ``side``, 'top' or 'bottom', and title. ``min_rank`` is one more than the number of
+    titles that are strictly ahead on that side.
+    """
     titles, ranks = _ranked(_titles(spark, data_dir))
     chosen = ranks.attach(titles.where(ranks.in_top(k) | ranks.in_bottom(k)))
     sides = stacked({"top": F.col("top_rank"), "bottom": F.col("bottom_rank")}, "side", "min_rank")
@@ -55,32 +62,52 @@ def top_titles_with_ties(spark: SparkSession, data_dir: str, *, k: int = 100) ->
 def title_head_tail(
     spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (100, 1000)
 ) -> DataFrame:
-    """Compare the mean ratings of the most rated titles with those of the long tail."""
+    """Compare the mean ratings of the most rated titles with those of the long tail.
+
+    This shows whether popular titles are also the better liked. One row per ``cohort``: 'all',
+    'top_K' for each of the ``heads``, and the 'rest' beyond the largest. Each title's mean weighs
+    the same, and ties are kept, so cohorts can overlap.
+    """
     return _head_and_tail(_titles(spark, data_dir), heads, "n_titles")
 
 
 def user_head_tail(
     spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (1000,)
 ) -> DataFrame:
-    """Compare the mean ratings of the most active users with those of the others."""
+    """Compare the mean ratings of the most active users with those of the others.
+
+    This shows whether heavy raters are more critical. The cohorts are formed as in
+    ``title_head_tail``.
+    """
     return _head_and_tail(_users(spark, data_dir), heads, "n_users")
 
 
 def title_popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each title's count against its distance in rank from the top, also on a log scale."""
+    """Give each title's count against its distance in rank from the top, also on a log scale.
+
+    This is the long-tail curve. ``avg_rank`` ascends with the count and averages ties. ``from_top``
+    is 0 for an untied leader, whose ``log_from_top`` is null.
+    """
     curve = _rank_curve(_titles(spark, data_dir).select("title", "n_ratings"))
     return curve.withColumn("log_from_top", F.when(F.col("from_top") > 0, F.log10("from_top")))
 
 
 def user_activity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all users by activity, beside their count and mean."""
+    """Rank all users by activity, beside their count and mean.
+
+    ``avg_rank`` and ``from_top`` are defined as in ``title_popularity_curve``.
+    """
     return _rank_curve(_users(spark, data_dir))
 
 
 def rating_concentration(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 80, 90, 99)
 ) -> DataFrame:
-    """Say how few films, and how few users, hold given percentages of all ratings."""
+    """Say how few films, and how few users, hold given percentages of all ratings.
+
+    One row per ``entity``, 'item' or 'user', and ``pct``: the ``n_needed`` most rated of the
+    ``n_entities`` suffice. It also tells how skewed a join on that key will be.
+    """
     history = Dataset(spark, data_dir).history
     items, users = concurrently(
         spark,

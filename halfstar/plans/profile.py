@@ -33,7 +33,11 @@ _SKETCH_MERGERS = 64
 
 
 def quick_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the standing questions about the rating table, bad rows included, in one row."""
+    """Answer the standing questions about the rating table, bad rows included, in one row.
+
+    It gives the table's size, its zeros and threes, its distinct films and users, the ratings in
+    each of ``COUNTED_GENRES``, the most rated title and the five most given values.
+    """
     data = Dataset(spark, data_dir)
     ratings, rating = data.table("ratings"), F.col("rating")
     films = ratings.groupBy("item_id").count().join(data.movies, "item_id")
@@ -126,7 +130,10 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the history's size, its exact numbers of users, films and pairs, its mean and spread."""
+    """Give the history's size, its exact numbers of users, films and pairs, its mean and spread.
+
+    ``density`` is the share of all possible pairs of these users and films that have a rating.
+    """
     history = Dataset(spark, data_dir).history
     summary = tally(history).select(
         "n_ratings",
@@ -177,7 +184,12 @@ def rating_histogram(spark: SparkSession, data_dir: str, *, n_bins: int = 30) ->
 
 
 def calendar_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean rating per UTC year, month and weekday, and its lift over the overall mean."""
+    """Give the mean rating per UTC year, month and weekday, and its lift over the overall mean.
+
+    This shows whether the time of rating would be worth a feature. One row per ``unit`` and
+    ``period``; months are pooled over years, and Sunday is weekday 1. Ratings with a missing or
+    implausible time are left out.
+    """
     dated = Dataset(spark, data_dir).history.where(is_plausible_ts())
     days = tally(dated, rating_day().alias("day"))
     periods = days.select(stacked(calendar_periods("day"), "unit", "period"), *TALLY_COLUMNS)

@@ -13,7 +13,12 @@ from halfstar.sources.workspace import materialize
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, over all rows of the history, those with each of nine problems."""
+    """Count, over all rows of the history, those with each of nine problems.
+
+    Other jobs drop or tolerate such rows silently; this one shows how many there are. One row of
+    ``problem, n_rows, share`` each for a null in any column, a rating off the scale, a time outside
+    1970 to 2099, an unlisted film, and surplus copies of a row or of a pair.
+    """
     data = Dataset(spark, data_dir)
     ratings = data.table("ratings")
     has_pair = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
@@ -43,7 +48,11 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the films that share a title, with their own and their title's count and mean."""
+    """List the films that share a title, with their own and their title's count and mean.
+
+    These are the films for which figures by title and by id disagree. Unrated ones are included,
+    with a count of 0.
+    """
     data = Dataset(spark, data_dir)
     titled = data.movies.where(F.col("title").isNotNull()).select("item_id", "title")
     films = materialize(titled.join(tally(data.history, "item_id"), "item_id", "left"))
@@ -59,7 +68,12 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the probe's rating values with the history's, and count its unknown ids."""
+    """Compare the probe's rating values with the history's, and count its unknown ids.
+
+    Errors on the probe say little if it is distributed differently. One row per rating value, with
+    both tables' counts and shares, and how many of its probe rows have a new user, a new film, or a
+    pair that the history has already seen.
+    """
     data = Dataset(spark, data_dir)
     pair = ["user_id", "item_id"]
     seen = data.history.select(*pair).distinct().withColumn("seen_pair", F.lit(True))
@@ -89,12 +103,19 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semi_join_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the probe ratings whose user and whose film both have ratings in the history."""
+    """Keep the probe ratings whose user and whose film both have ratings in the history.
+
+    These are the rows that a model can score without falling back on the overall mean.
+    """
     data = Dataset(spark, data_dir)
     return keep_known(data.probe, data.history)
 
 
 def anti_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from the probe every row, valid or not, that also stands in the history."""
+    """Remove from the probe every row, valid or not, that also stands in the history.
+
+    Such rows would test a model on what it was trained on. Rows match if all four columns do, null
+    matching null.
+    """
     data = Dataset(spark, data_dir)
     return rows_absent_from(data.table("probe_ratings"), data.table("ratings"))

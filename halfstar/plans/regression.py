@@ -23,14 +23,22 @@ MIN_P_VALUE = 1e-12
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the regression on the history alone and test each of its coefficients."""
+    """Fit the regression on the history alone and test each of its coefficients.
+
+    One row per ``term``, with its estimate on the unscaled feature, classical standard error, t
+    value and two-sided p value. Fails if a feature is collinear.
+    """
     data = Dataset(spark, data_dir)
     featured = FeatureMeans.learn(data.history, data.films).apply(data.history)
     return coefficient_table(spark, feature_moments(featured))
 
 
 def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every probe rating's prediction, its residual, and the prediction clamped."""
+    """Give every probe rating's prediction, its residual, and the prediction clamped.
+
+    The residual is that of the unclamped prediction. All three are null for a film without a year.
+    Fails if a feature is collinear.
+    """
     data = Dataset(spark, data_dir)
     scored = pooled_predictor(data, strict=True).score(data.probe)
     residual = (F.col("rating") - F.col("prediction")).alias("residual")
@@ -38,7 +46,11 @@ def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the mean prediction on the probe ratings into what each term adds to it."""
+    """Split the mean prediction on the probe ratings into what each term adds to it.
+
+    Coefficients alone mislead when features differ in scale, as the year does. A term's
+    ``contribution`` is its estimate times its feature's mean. Fails if a feature is collinear.
+    """
     history, probe = pooled_features(Dataset(spark, data_dir))
     fitted, scored = concurrently(
         spark, lambda: feature_moments(history), lambda: feature_moments(probe)
@@ -52,7 +64,11 @@ def ols_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_ablation_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit without each feature in turn and compare the errors, all on the same rows."""
+    """Refit without each feature in turn and compare the errors, all on the same rows.
+
+    One row per ``dropped`` feature, and 'none' for the full model. The further ``rmse_ratio`` lies
+    above 1, the more the feature is worth. Predictions are not clamped.
+    """
     history, probe = pooled_features(Dataset(spark, data_dir))
     moments = feature_moments(history)
     predictions = {
@@ -82,7 +98,11 @@ def ols_by_genre_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_by_film_standing(
     spark: SparkSession, data_dir: str, *, low_below: float = 3.0
 ) -> DataFrame:
-    """Compare one shared regression with separate ones for 'low' rated films and the 'other's."""
+    """Compare one shared regression with separate ones for 'low' rated films and the 'other's.
+
+    The regression tends to overestimate poor films, and this shows whether a model of their own
+    would help. A film is low rated if its mean lies below ``low_below``.
+    """
     segment = F.when(F.col("item_mean") < low_below, "low").otherwise("other")
     history, probe = (
         rows.withColumn("segment", segment) for rows in pooled_features(Dataset(spark, data_dir))
@@ -91,7 +111,11 @@ def ols_by_film_standing(
 
 
 def cross_validated_rmse(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
-    """Estimate the clamped regression's error on unseen ratings of the history, fold by fold."""
+    """Estimate the clamped regression's error on unseen ratings of the history, fold by fold.
+
+    Both the features and the model are learned without the fold that they are scored on. The spread
+    of the folds' errors shows how small a difference between models is only noise.
+    """
     data = Dataset(spark, data_dir)
     scores = cross_validate(data.history, data.films, n_folds)
     return small_table(spark, scores, "fold INT, n_train BIGINT, n_scored BIGINT, rmse DOUBLE")

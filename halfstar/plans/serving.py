@@ -31,7 +31,11 @@ def score_requested_pairs(
 def top_recommendations(
     spark: SparkSession, data_dir: str, *, k: int = 10, min_item_ratings: int = 4
 ) -> DataFrame:
-    """Recommend to every user the ``k`` films they have not rated with the highest prediction."""
+    """Recommend to every user the ``k`` films they have not rated with the highest prediction.
+
+    One row of ``user_id, place, item_id, score`` per recommendation. Scores are not clamped, so
+    that the best films do not tie at five stars. A film needs a year and ``min_item_ratings``.
+    """
     data = Dataset(spark, data_dir)
     predictor = RatingPredictor.fit(data.history, data.films, strict=False)
     return recommend(predictor, data.history, k, min_item_ratings)

@@ -29,26 +29,42 @@ HOLDOUT_TABLES = "holdout"
 def stratified_split(
     spark: SparkSession, data_dir: str, *, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED
 ) -> DataFrame:
-    """Mark an exact, reproducible share of each quartile stratum of the ratings as held."""
+    """Mark an exact, reproducible share of each quartile stratum of the ratings as held.
+
+    Stratifying makes the held rows' ratings look like the rest. One row per rating, with its
+    ``stratum`` and ``held``; the same ratings and seed always give the same draw.
+    """
     return stratified_draw(Dataset(spark, data_dir).history, share, seed)
 
 
 def approx_stratified_split(
     spark: SparkSession, data_dir: str, *, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED
 ) -> DataFrame:
-    """Mark about a share of every rating value as held, in one pass without a shuffle."""
+    """Mark about a share of every rating value as held, in one pass without a shuffle.
+
+    Use it where exact sizes do not matter. All ratings of a pair of user and film fall on the same
+    side, and a rating keeps its side as the history grows.
+    """
     return Dataset(spark, data_dir).history.withColumn("held", is_held_by_hash(share, seed))
 
 
 def holdout_with_repair(
     spark: SparkSession, data_dir: str, *, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED
 ) -> DataFrame:
-    """Split off a validation set whose users and films all occur in the development set."""
+    """Split off a validation set whose users and films all occur in the development set.
+
+    A model built on dev can then score every validation row. One row per rating, with ``split``
+    and, for drawn rows that had to go back to dev, ``returned``.
+    """
     return hold_out(Dataset(spark, data_dir).history, share, seed)
 
 
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assign every rating to train, test or validation, and store each as its own partition."""
+    """Assign every rating to train, test or validation, and store each as its own partition.
+
+    Validation is split off as in ``holdout_with_repair`` and kept for the final score. A tenth of
+    the rest becomes test, for choosing between models.
+    """
     splits = split_three_ways(Dataset(spark, data_dir).history)
     return Store(spark, output_dir).table("splits").write(splits, partition_by="split")
 

@@ -44,16 +44,25 @@ _RESULTS = "scored_on STRING, method STRING, n_scored BIGINT, rmse DOUBLE"
 def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the history, fit seven predictors on train and store their errors on test."""
+    """Split the history, fit seven predictors on train and store their errors on test.
+
+    One row of ``method, n_scored, rmse`` for each title in ``LEADERBOARD``. The blend takes the
+    weight that is best on test. Fails if a feature is collinear.
+    """
     data = Dataset(spark, data_dir)
     dev = _rows_of(split_three_ways(data.history), "train", "test")
     rows = [(title, *score) for title, score in Study.fit(dev, data.films).on_test().items()]
     results = small_table(spark, rows, "method STRING, n_scored BIGINT, rmse DOUBLE")
-    return Store(spark, output_dir).table("leaderboard").write(results)
+    return Store(spark, output_dir).table("leaderboard").write_figures(results)
 
 
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the clamped regression, and a refit without the user-genre feature, on validation."""
+    """Score the clamped regression, and a refit without the user-genre feature, on validation.
+
+    Both are fitted on train, and the refit is not clamped. It shows how much of the score rests on
+    the feature that leaks most. Fails if a feature is collinear, or if validation has a user or
+    film that the other splits lack.
+    """
     data = Dataset(spark, data_dir)
     splits = split_three_ways(data.history)
     _, study, validation = concurrently(
@@ -94,17 +103,21 @@ def train_and_validate(
         spark,
         study.on_test,
         lambda: study.on_validation(validation),
-        lambda: store.table("coefficients").write(coefficient_table(spark, study.moments)),
+        lambda: store.table("coefficients").write_figures(coefficient_table(spark, study.moments)),
     )
     rows = [("test", title, *score) for title, score in tested.items()]
     rows += [("validation", title, *score) for title, score in validated.items()]
-    return store.table("results").write(small_table(spark, rows, _RESULTS))
+    return store.table("results").write_figures(small_table(spark, rows, _RESULTS))
 
 
 def train_only_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare the predictors on test and validation with all features learned from train alone."""
+    """Compare the predictors on test and validation with all features learned from train alone.
+
+    One row per split and each of the ``METHODS``. The blend's weight is chosen on test and kept for
+    validation. Fails if a feature is collinear.
+    """
     data = Dataset(spark, data_dir)
     splits = split_three_ways(data.history)
     predictor = RatingPredictor.fit(_rows_of(splits, "train"), data.films)
@@ -122,7 +135,7 @@ def train_only_leaderboard(
         for method in METHODS
     ]
     results = small_table(spark, rows, _RESULTS)
-    return Store(spark, output_dir).table("train_only_leaderboard").write(results)
+    return Store(spark, output_dir).table("train_only_leaderboard").write_figures(results)
 
 
 @dataclass(frozen=True)

@@ -39,12 +39,20 @@ def critical_user_cohort(
     max_mean: float = MAX_MEAN,
     min_rank_share: float = MIN_RANK_SHARE,
 ) -> DataFrame:
-    """Select the ratings of the very active users who rate low, with each one's mean and rank."""
+    """Select the ratings of the very active users who rate low, with each one's mean and rank.
+
+    The regression's errors are largest for these users. Their mean lies below ``max_mean``, and
+    their rank by number of ratings above ``min_rank_share`` of the largest rank.
+    """
     return Cohort.select(Dataset(spark, data_dir).history, max_mean, min_rank_share).ratings
 
 
 def user_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out every cell of the cohort's genre matrix, filled and centred on its row's mean."""
+    """Write out every cell of the cohort's genre matrix, filled and centred on its row's mean.
+
+    This is the dense input of the genre components, for inspection or for other tools: one row per
+    member and genre string that any member rated. ``observed`` tells real cells from filled ones.
+    """
     data = Dataset(spark, data_dir)
     cohort = Cohort.select(data.history)
     cells, columns, n_columns = _numbered(cohort.genre_cells(data.movies), "genres")
@@ -83,7 +91,11 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_genre_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the cohort's genre taste each principal component explains."""
+    """Show how much of the cohort's genre taste each principal component explains.
+
+    If the first few explain little, a handful of factors cannot describe a user. One row per
+    ``component``, with its scores' standard deviation, its share and the running share.
+    """
     variances = small_table(spark, all_variances(_genre_matrix(spark, data_dir)), _VARIANCES)
     return variances.where(F.col("variance_share") > MIN_VARIANCE_SHARE)
 
@@ -91,18 +103,28 @@ def pca_genre_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_user_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_FACTORS
 ) -> DataFrame:
-    """Store each cohort member's scores on the first ``k`` components of genre taste."""
+    """Store each cohort member's scores on the first ``k`` components of genre taste.
+
+    One row per member, with ``pc1`` to ``pc{k}``. ``ols_with_factors`` uses them as features.
+    """
     scores = Components.of(_genre_matrix(spark, data_dir), k).scores()
     return Store(spark, output_dir).table(FACTOR_TABLE).write(scores)
 
 
 def pca_genre_loadings(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
-    """Place every genre string that the cohort rated on the first ``k`` components."""
+    """Place every genre string that the cohort rated on the first ``k`` components.
+
+    Strings that lie close together are liked by the same members.
+    """
     return Components.of(_genre_matrix(spark, data_dir), k).loadings()
 
 
 def pca_extreme_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the genre strings that define the first two components."""
+    """Name the genre strings that define the first two components.
+
+    Reading them tells what each component is about. One row per ``component`` and genre string
+    whose loading lies outside ``ORDINARY_LOADINGS``.
+    """
     entries = [
         F.struct(
             F.lit(number).alias("component"),
@@ -116,13 +138,20 @@ def pca_extreme_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_item_variance(spark: SparkSession, data_dir: str, *, k: int = N_FACTORS) -> DataFrame:
-    """Show, to within 1%, how much variance the film matrix's first ``k`` components explain."""
+    """Show, to within 1%, how much variance the film matrix's first ``k`` components explain.
+
+    The columns are those of ``pca_genre_variance``. Shares are of the whole matrix's variance, over
+    all films however many.
+    """
     components = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.01)
     return small_table(spark, components.variances(), _VARIANCES)
 
 
 def pca_item_loadings(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
-    """Place every film that the cohort rated on the film matrix's first ``k`` components."""
+    """Place every film that the cohort rated on the film matrix's first ``k`` components.
+
+    Films that lie close together are liked by the same members. One row per film, with its title.
+    """
     loadings = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.001).loadings()
     titles = Dataset(spark, data_dir).movies.select("item_id", "title")
     return titles.join(loadings, "item_id", "right")
@@ -166,7 +195,7 @@ def ols_with_factors(
     scores = evaluate(featured(held=True), {title: m.predict() for title, m in models.items()})
     rows = [(title, moments.n_rows, *score) for title, score in scores.items()]
     schema = "method STRING, n_train BIGINT, n_scored BIGINT, rmse DOUBLE"
-    return store.table("factor_results").write(small_table(spark, rows, schema))
+    return store.table("factor_results").write_figures(small_table(spark, rows, schema))
 
 
 def _numbered(cells: DataFrame, column: str) -> tuple[DataFrame, DataFrame, int]:

@@ -17,20 +17,33 @@ _CURVE = "point INT, x DOUBLE, fit DOUBLE, lo DOUBLE, hi DOUBLE"
 
 
 def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count and mean per release year, with a straight line in which all years weigh alike."""
+    """Give count and mean per release year, with a straight line in which all years weigh alike.
+
+    This shows whether older films are rated higher. ``fit`` is the line and ``lo, hi`` its 95%
+    confidence band. Films without a year form one null group, which is not part of the line.
+    """
     data = Dataset(spark, data_dir)
     years = with_mean(roll_up(film_tallies(data.history, data.films), "release_year"))
     return with_trend_line(years, "release_year", "mean_rating")
 
 
 def genre_rank_loess(spark: SparkSession, data_dir: str, *, span: float = 0.75) -> DataFrame:
-    """Smooth the genre strings' means against their rank by local quadratic regression."""
+    """Smooth the genre strings' means against their rank by local quadratic regression.
+
+    The curve shows that most strings lie close together and a few stand out at either end. It is
+    given at 80 evenly spaced ranks ``x``, as ``fit`` with a 95% band ``lo, hi``.
+    """
     curve = loess(genre_combo_stats(spark, data_dir), "mean_rank", "mean_rating", span)
     return small_table(spark, curve, _CURVE)
 
 
 def popularity_spline(spark: SparkSession, data_dir: str, *, penalty: float = 0.0001) -> DataFrame:
-    """Smooth the titles' means against the base-10 logarithm of their counts."""
+    """Smooth the titles' means against the base-10 logarithm of their counts.
+
+    The curve shows how liking changes with popularity; every title weighs the same. It is given at
+    80 evenly spaced ``x``, as ``fit`` with a 95% band ``lo, hi``. With fewer than three distinct
+    counts there are no rows.
+    """
     data = Dataset(spark, data_dir)
     titles = title_means(data.history, data.movies)
     pooled = pool_points(titles, F.log10("n_ratings"), F.col("mean_rating"))
@@ -40,7 +53,11 @@ def popularity_spline(spark: SparkSession, data_dir: str, *, penalty: float = 0.
 def activity_spline(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = PENALTIES
 ) -> DataFrame:
-    """Smooth the users' means against their activity rank, choosing the penalty from the data."""
+    """Smooth the users' means against their activity rank, choosing the penalty from the data.
+
+    The curve shows whether heavy raters are more critical. It has the form of
+    ``popularity_spline``, plus the ``penalty`` that generalised cross-validation chose.
+    """
     users = user_activity_curve(spark, data_dir)
     return _spline_table(pool_points(users, F.col("avg_rank"), F.col("mean_rating")), penalties)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,11 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -49,8 +55,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 
     One job's last tasks then overlap with another's first. Every action inherits the caller's
-    job group and tags, so cancelling the caller cancels them all.
+    context variables and job group, so cancelling the caller cancels them all.
     """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

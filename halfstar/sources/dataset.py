@@ -1,5 +1,6 @@
 """The input tables of a rating service, read with declared schemas."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.functions.films import release_year
 from halfstar.functions.scale import is_valid_rating
+from halfstar.sources.files import Folder
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 RATING_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
@@ -35,8 +37,12 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def create(self, name: str, rows: DataFrame) -> None:
-        """Write a table that the folder does not have yet."""
-        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{self.folder}/{name}.parquet")
+        """Write a table that the folder does not have yet; it appears only once it is whole."""
+        folder, draft = Folder(self.spark, self.folder), f"_draft-{uuid.uuid4().hex}"
+        if folder.contains(f"{name}.parquet"):
+            raise FileExistsError(f"{self.folder} already has the table {name}")
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{self.folder}/{draft}")
+        folder.publish(draft, f"{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""

@@ -1,5 +1,7 @@
 """File operations on whatever file system Spark reaches: local, HDFS or an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,22 +34,31 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears under its name only once it is whole."""
-        draft = self._at(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        stream = self._fs.create(self._at(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._at(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+        self.publish(f"{name}.draft", name)
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends; return its path."""
-        if self.contains(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        if self.contains(name) or not self._fs.rename(self._at(draft), self._at(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
 
     def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A newly made folder inside ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/halfstar-scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at("."))
+        self._fs.deleteOnExit(self._at("."))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._at("."), True)
+        self._fs.cancelDeleteOnExit(self._at("."))

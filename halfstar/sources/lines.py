@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = "::"
-PADDING = " \t\r"
 
+# What may stand around a number. Casts ignore it.
+_PADDING = r"[ \t\r]*+"
 # Eighteen digits always fit a BIGINT.
 _INTEGER = "[0-9]{1,18}"
 _DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
@@ -19,34 +20,34 @@ _HALF_STARS = r"0*(?:[1-5](?:\.0+)?|[0-4]\.50*)"
 
 def is_rating_line() -> Column:
     """Whether ``raw_line`` is ``user::item::rating::ts`` with two ids and a rating on the scale."""
-    fields = "".join(
-        f"[{PADDING}]*+{field}[{PADDING}]*+{SEPARATOR}"
-        for field in (_INTEGER, _INTEGER, _HALF_STARS)
-    )
+    fields = "".join(_padded(field) + SEPARATOR for field in (_INTEGER, _INTEGER, _HALF_STARS))
     line = F.col("raw_line")
     return line.isNotNull() & line.rlike(rf"(?s)\A{fields}(?!.*{SEPARATOR})")
 
 
 def accepted_ratings(lines: DataFrame, *keep: str) -> DataFrame:
     """One typed rating per good line, after the columns to ``keep``. An unreadable time is null."""
-    fields = lines.where(is_rating_line()).withColumn("fields", F.split("raw_line", SEPARATOR))
-    return fields.select(
+    # A good line's first three fields have no colon. Splitting at single ones, which leaves an
+    # empty piece inside each separator, spares every line a regular expression.
+    pieces = lines.where(is_rating_line()).withColumn("pieces", F.split("raw_line", ":", 7))
+    user, item, rating, ts = (F.get("pieces", index) for index in (0, 2, 4, 6))
+    return pieces.select(
         *keep,
-        _trimmed_field(0).try_cast("long").alias("user_id"),
-        _trimmed_field(1).try_cast("long").alias("item_id"),
-        _trimmed_field(2).try_cast("double").alias("rating"),
-        _integer(_trimmed_field(3)).alias("ts"),
+        user.try_cast("long").alias("user_id"),
+        item.try_cast("long").alias("item_id"),
+        rating.try_cast("double").alias("rating"),
+        _integer(ts).alias("ts"),
     )
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
     """The lines that ``accepted_ratings`` leaves out; ``reason`` is the first rule they break."""
     reason = (
-        F.when(_trimmed(F.coalesce("raw_line", F.lit(""))) == "", "blank")
+        F.when(_matches(F.coalesce("raw_line", F.lit("")), ""), "blank")
         .when(F.size("fields") != 4, "field_count")
-        .when(~_matches(_trimmed_field(0), _INTEGER), "bad_user")
-        .when(~_matches(_trimmed_field(1), _INTEGER), "bad_item")
-        .when(~_matches(_trimmed_field(2), _DECIMAL), "bad_rating")
+        .when(~_matches(F.get("fields", 0), _INTEGER), "bad_user")
+        .when(~_matches(F.get("fields", 1), _INTEGER), "bad_item")
+        .when(~_matches(F.get("fields", 2), _DECIMAL), "bad_rating")
         .otherwise("off_scale")
     )
     fields = lines.where(~is_rating_line()).withColumn("fields", F.split("raw_line", SEPARATOR))
@@ -61,22 +62,18 @@ def parse_items(lines: DataFrame) -> DataFrame:
     """
     return lines.withColumn("fields", F.split("raw_line", SEPARATOR, 3)).select(
         *lines.columns,
-        _integer(_trimmed_field(0)).alias("item_id"),
+        _integer(F.get("fields", 0)).alias("item_id"),
         F.coalesce(F.get("fields", 1), F.lit("")).alias("title"),
         F.coalesce(F.get("fields", 2), F.lit("")).alias("genres"),
     )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(PADDING))
-
-
-def _trimmed_field(index: int) -> Column:
-    return _trimmed(F.get("fields", index))
+def _padded(pattern: str) -> str:
+    return f"{_PADDING}{pattern}{_PADDING}"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+    return text.rlike(rf"\A{_padded(pattern)}\z")
 
 
 def _integer(text: Column) -> Column:

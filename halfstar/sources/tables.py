@@ -80,6 +80,10 @@ class Table(_Versioned):
         self._complete(version, rows.schema.jsonValue())
         return self._scan(version, rows.schema.jsonValue())
 
+    def write_figures(self, figures: DataFrame) -> DataFrame:
+        """Replace the table by a handful of computed rows, such as scores, kept in their order."""
+        return self.write(figures.coalesce(1))
+
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The current rows; only if the table does not exist are its first rows made and stored."""
         return self.read() if self.exists() else self.write(first_rows())

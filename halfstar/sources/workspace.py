@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.sources.files import Folder
+from halfstar.session import is_local
+from halfstar.sources.files import ScratchFolder
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_scratch: dict[tuple[str, str], ScratchFolder] = {}
+_scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
@@ -37,11 +41,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     back in ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, for sessions that live long.
+
+    Store or collect every result that you need before leaving the block.
+    """
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -56,9 +75,10 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
-    if key not in _scratch_folders:
-        name = f"halfstar-scratch-{uuid.uuid4().hex}"
-        _scratch_folders[key] = Folder(spark, key[1]).make_temporary(name)
-    return _scratch_folders[key]
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _application_scratch:
+        _application_scratch[application, parent] = ScratchFolder(spark, parent)
+    return _application_scratch[application, parent]

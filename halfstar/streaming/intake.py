@@ -25,7 +25,11 @@ def stream_ingest_lines(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Parse arriving rating lines, store the good ones, quarantine the rest and tally each file."""
+    """Parse arriving rating lines, store the good ones, quarantine the rest and tally each file.
+
+    Returns one row of ``file_name, n_accepted, n_rejected, rating_sum`` per file, to be checked
+    against what the supplier sent.
+    """
     store = Store(spark, output_dir)
     ratings = AppendTable(spark, store.path("ingested_ratings"), _ACCEPTED)
     quarantine = AppendTable(spark, store.path("quarantine/ingested_lines"), _REJECTED)
@@ -57,7 +61,11 @@ def stream_enrich_ratings(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each valid event once to a fact table, with its film's title, genres and year."""
+    """Append each valid event once to a fact table, with its film's title, genres and year.
+
+    Returns that table. Resent copies are dropped and invalid events quarantined; different events
+    for the same user and film all stay.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     facts = AppendTable(spark, store.path("event_facts"), _FACTS)
     quarantine = AppendTable(spark, store.path("quarantine/events"), SCHEMAS["rating_events"])

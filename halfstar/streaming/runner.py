@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.scale import is_valid_rating
+from halfstar.session import is_local
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[int, DataFrame], object]
 
@@ -73,17 +74,27 @@ def staged(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
     """Let ``handle`` work on a stored copy of each batch, in ``spark``.
 
     It may then read the batch as often as it likes, and its joins get adaptive execution, which
-    the stream's own session turns off.
+    the stream's own session turns off. The copy and the handler's intermediate tables are removed
+    after each batch.
     """
-    return lambda number, batch: handle(number, materialize(batch, spark))
+
+    def handle_copy(number: int, batch: DataFrame) -> None:
+        with scratch_scope(spark):
+            handle(number, materialize(batch, spark))
+
+    return handle_copy
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session does not set itself; a starting query copies them."""
-    unset = STATE_DEFAULTS.keys() - spark.conf.getAll.keys()
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Nothing merges small state partitions, and one machine gains nothing from Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = defaults.keys() - spark.conf.getAll.keys()
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -23,7 +23,11 @@ def stream_item_means(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the count and mean of every film with events current, starting from its history."""
+    """Keep the count and mean of every film with events current, starting from its history.
+
+    ``n_ratings`` and ``item_mean`` cover history and events together, and ``old_mean`` the history
+    alone, so a shift in opinion shows. The history is read on the first run only.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     history = store.table("item_history").read_or_start(lambda: tally(data.history, "item_id"))
     means = UpsertTable(spark, store.path("item_means"), _ITEM_MEANS, ["item_id"])
@@ -78,7 +82,11 @@ def stream_daily_ratings(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep count and mean per UTC day of rating; a late event corrects its day, however old."""
+    """Keep count and mean per UTC day of rating; a late event corrects its day, however old.
+
+    ``n_late`` counts a day's events that arrived on a later day. Events with a missing or
+    implausible time are left out.
+    """
     store = Store(spark, output_dir)
     events = valid_events(Dataset(spark, data_dir), files_per_batch).where(is_plausible_ts())
     totals = events.groupBy(rating_day().alias("rating_day")).agg(
@@ -98,7 +106,11 @@ def stream_latest_ratings(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each user's current rating of each film: the greatest time wins, then event id."""
+    """Keep each user's current rating of each film: the greatest time wins, then event id.
+
+    So an older event that arrives late never replaces a newer one. One row per pair, with its
+    number of distinct events.
+    """
     store, pair = Store(spark, output_dir), ["user_id", "item_id"]
     by_pair = valid_events(Dataset(spark, data_dir), files_per_batch).groupBy(*pair)
     latest = F.max(F.struct("ts", "event_id", "rating")).alias("latest")

@@ -1,9 +1,11 @@
 import math
+import re
 
 import pytest
 
 from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.operators.matching import rows_absent_from
+from halfstar.session import estimated_bytes
 from halfstar.sources.workspace import materialize, small_table
 from tests.support import assert_rows, largest_partition_share, plan_of, setting
 
@@ -33,11 +35,15 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed, table, no_broadcast):
 
 
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, table):
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, "key"))
-    of_unknown_size = table.join(skewed.hint("merge"), "key")
-    assert "Broadcast" not in plan_of(lookup(skewed, of_unknown_size, "key"))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
-        assert "Broadcast" not in plan_of(lookup(skewed, table, "key"))
+    def strategy(looked_up, limit: int) -> str:
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(limit)):
+            return re.search(r"\w+Join", plan_of(lookup(skewed, looked_up, "key")))[0]
+
+    size = estimated_bytes(table)
+    assert strategy(table, size) == "BroadcastHashJoin"
+    assert strategy(table, size - 1) == "ShuffledHashJoin"
+    assert strategy(table, size // 100) == "SortMergeJoin"
+    assert strategy(table.join(skewed, "key"), size) == "SortMergeJoin"
 
 
 def test_repeated_lookups_stay_right_and_balanced_after_release(skewed, table, no_broadcast):

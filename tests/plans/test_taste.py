@@ -25,7 +25,8 @@ def user_scores(data_dir: str, k: int, column: str = "genres") -> pd.DataFrame:
 
 def test_genre_variances(spark, data_dir):
     variances, _ = components(cohort_matrix(data_dir, "genres"))
-    assert_rows(taste.pca_genre_variance(spark, data_dir), variance_rows(variances))
+    expected = variance_rows(variances)[: np.sum(variances > variances.sum() / 1e6)]
+    assert_rows(taste.pca_genre_variance(spark, data_dir), expected)
 
 
 def test_item_variances(spark, data_dir):

@@ -1,11 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.session import concurrently
 from halfstar.sources.batches import AppendTable, TotalsTable, UpsertTable
 from halfstar.sources.tables import Store
-from halfstar.sources.workspace import materialize, shared_folder, small_table
+from halfstar.sources.workspace import materialize, scratch_scope, shared_folder, small_table
 from tests.support import assert_rows
 
 SCHEMA = "key STRING, n BIGINT"
@@ -84,6 +87,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_nothing_else(spark, store):
+    earlier = materialize(spark.range(2))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(earlier))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        stored = store.table("kept").write(inside)
+    assert files and not any(file.exists() for file in files)
+    assert earlier.count() == stored.count() == 2
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

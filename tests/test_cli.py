@@ -36,6 +36,16 @@ def test_zip_files_become_input_tables(spark, tmp_path):
     assert_rows(data.movies, [(2, "New (1991)", "Drama")])
 
 
+def test_a_stopped_import_leaves_no_table_and_a_finished_one_is_not_replaced(spark, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    lines = spark.range(3).selectExpr("id AS line_id", "'1::A::B' AS raw_line")
+    with pytest.raises(Exception, match="stopped"):
+        data.create("movie_lines", lines.where("assert_true(line_id < 2, 'stopped') IS NULL"))
+    data.create("movie_lines", lines)
+    with pytest.raises(FileExistsError):
+        data.create("movie_lines", lines)
+
+
 def test_text_files_keep_their_reading_order_across_blocks(spark, tmp_path):
     lines = [f"{number}::Film::Drama" for number in range(900)]
     (tmp_path / "a.dat").write_text("\n".join(lines[:100]))
