@@ -50,6 +50,14 @@ def test_lanczos_meets_its_tolerance_on_a_flat_spectrum(spark, monkeypatch, step
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(5), atol=1e-8)
 
 
+def test_lanczos_finds_the_components_beside_an_overwhelming_one(spark):
+    dense = random_matrix(120, 200)
+    dense[0] *= 10_000
+    variances, _ = brute_force.components(pd.DataFrame(dense))
+    found = pca.Components.of(sparse(spark, dense), 3, tolerance=0.01, max_direct_size=0)
+    np.testing.assert_allclose(found.eigenvalues / 119, variances[:3], rtol=0.01)
+
+
 @pytest.mark.parametrize("max_direct_size", [pca.MAX_DIRECT_SIZE, 0], ids=["direct", "lanczos"])
 @pytest.mark.parametrize("rank", [0, 2])
 def test_no_components_beyond_the_rank(spark, no_broadcast, rank, max_direct_size):
