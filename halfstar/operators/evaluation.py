@@ -1,5 +1,6 @@
 """Scoring many predictors on the same rows in one pass, and describing their errors."""
 
+import math
 from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -27,17 +28,28 @@ class Score(NamedTuple):
 
 def evaluate(rows: DataFrame, predictions: Mapping[Hashable, Column]) -> dict[Hashable, Score]:
     """Score each prediction against ``rating``, over the rows where it is not null."""
-    names = [f"prediction_{index}" for index in range(len(predictions))]
-    predicted = rows.withColumns(dict(zip(names, predictions.values(), strict=True)))
-    scores = predicted.agg(*[F.struct(F.count(name), rmse(F.col(name))) for name in names]).first()
+    scores = rows.agg(*[F.struct(F.count(p), rmse(p)) for p in predictions.values()]).first()
     return {key: Score(*score) for key, score in zip(predictions, scores, strict=True)}
 
 
-def blends() -> dict[int, Column]:
-    """The weighted means of ``item_mean`` and ``user_mean``, by the former's weight in percent."""
-    # In this form all blends are exactly equal where the two means are, so ties stay ties.
-    gap = F.col("item_mean") - F.col("user_mean")
-    return {pct: F.col("user_mean") + gap * (pct / 100) for pct in BLEND_PERCENTS}
+def evaluate_with_blends(
+    rows: DataFrame, predictions: Mapping[Hashable, Column]
+) -> dict[Hashable, Score]:
+    """Also score 'user_mean', 'item_mean', and their blends under the latter's percentage.
+
+    A blend's mean squared error is a parabola in its weight, so three points give all of them.
+    """
+    user, item = F.col("user_mean"), F.col("item_mean")
+    anchors = {"user_mean": user, 50: (user + item) / 2, "item_mean": item}
+    scores = evaluate(rows, {**predictions, **anchors})
+    start, middle, end = ((scores[key].rmse or 0.0) ** 2 for key in anchors)
+    n_scored, sag = scores[50].n_scored, 2 * (start + end - 2 * middle)
+
+    def blend(weight: float) -> Score:
+        squared = start + weight * (end - start) - weight * (1 - weight) * sag
+        return Score(n_scored, math.sqrt(max(squared, 0.0)) if n_scored else None)
+
+    return scores | {pct: blend(pct / 100) for pct in BLEND_PERCENTS}
 
 
 def best_blend(scores: Mapping[Hashable, Score]) -> int:

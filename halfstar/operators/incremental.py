@@ -32,7 +32,8 @@ class StoredTallies:
             "user_genres": user_genre_tallies(ratings, movies),
         }
         labelled = (tallies.withColumn("grain", F.lit(grain)) for grain, tallies in grains.items())
-        self.table.write(number, reduce(lambda a, b: a.unionByName(b, True), labelled))
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+        self.table.write(number, stacked)
 
     def means_for(self, pairs: DataFrame, films: DataFrame, before: int) -> FeatureMeans:
         """The means as they stood before a batch, merged only for the users in ``pairs``."""
@@ -69,8 +70,11 @@ class DeliveredTallies:
 
     def deliver(self, events: DataFrame) -> None:
         """Count those of the valid ``events`` that no earlier delivery had."""
+        # Ids mostly rise with time, so this range lets the scan skip nearly all older deliveries.
+        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+        counted = self._events.read().where(F.col("event_id").between(lowest, highest))
         distinct = events.select(*self._events.schema.names).distinct()
-        fresh = distinct.join(self._events.read(), "event_id", "left_anti")
+        fresh = distinct.join(counted, "event_id", "left_anti")
         self._events.write(max(self._events.numbers(), default=0) + 1, fresh)
         for number in sorted({*self._events.numbers()} - {*self._tallies.table.numbers()}):
             self._tallies.add(number, self._events.batch(number), self._movies)

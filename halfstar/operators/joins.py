@@ -34,6 +34,13 @@ class Skew:
         """The join keys that salting adds: none if no value is hot."""
         return [] if self._hot_values is None else [_SALT]
 
+    def relevant(self, table: DataFrame) -> DataFrame:
+        """If the rows are few, such as a stream's batch, only the part of ``table`` they name."""
+        values = self._rows.select(*self._keys)
+        if estimated_bytes(values) > broadcast_limit(table.sparkSession):
+            return table
+        return _join(table, F.broadcast(values.distinct()), self._keys, "left_semi")
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot value one of that value's salts."""
         # The input partition separates even exact copies. Unlike a random number or a row
@@ -88,7 +95,7 @@ def lookup(
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
     skew = skew or Skew(rows, *keys)
-    replicated = _hashed_if_small(skew.replicate(table), table_bytes)
+    replicated = _hashed_if_small(skew.replicate(skew.relevant(table)), table_bytes)
     return _join(skew.scatter(rows), replicated, keys + skew.salt_keys, how)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import clamp
-from halfstar.operators.evaluation import Score, best_blend, blends, evaluate
+from halfstar.operators.evaluation import Score, best_blend, evaluate, evaluate_with_blends
 from halfstar.operators.features import FEATURES, FeatureMeans, features_without
 from halfstar.operators.predictor import RatingPredictor, feature_moments
 from halfstar.operators.regression import LinearModel, Moments
@@ -189,9 +189,7 @@ def _score_methods(
     """Score every method, and every blend under its percentage, in one pass."""
     predictions = {
         "global_mean": F.lit(train_mean).cast("double"),
-        "user_mean": F.col("user_mean"),
-        "item_mean": F.col("item_mean"),
         "regression": model.predict(),
         "clamped": clamp(model.predict()),
     }
-    return evaluate(featured, predictions | blends())
+    return evaluate_with_blends(featured, predictions)

@@ -8,7 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These tune speed only; no result depends on them.
+# These settings tune speed only; no result depends on them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One study generates some 200 classes, and iterative solvers use theirs again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each expression was built takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -21,7 +28,7 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, plus ``SQL_DEFAULTS`` wherever nothing else is set."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     spark = builder.config(map=settings or {}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

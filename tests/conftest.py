@@ -23,9 +23,7 @@ def spark() -> SparkSession:
         # The tables are tiny, so the time goes into starting jobs rather than running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = build_session("halfstar-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -46,6 +46,14 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, table):
     assert strategy(table.join(skewed, "key"), size) == "SortMergeJoin"
 
 
+def test_a_few_rows_do_not_make_a_large_table_shuffle_whole(spark, table):
+    rows = small_table(spark, [(7,), (7,), (900,), (None,)], "key BIGINT")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "200"):
+        found = lookup(rows, table, "key")
+        assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(found))
+        assert_rows(found, [(7, -7), (7, -7), (900, None), (None, None)])
+
+
 def test_repeated_lookups_stay_right_and_balanced_after_release(skewed, table, no_broadcast):
     repeated = RepeatedLookup(skewed, "key")
     found, plain = repeated.join(table, table_bytes=1), skewed.join(table, "key")
