@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import rmse
 from halfstar.functions.scale import clamp
 from halfstar.operators.features import FEATURES, MIN_GROUP_SIZE, user_genre_fallback
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.predictor import ORIGINS
 from halfstar.operators.regression import Moments
 from halfstar.operators.splitting import draw_hash
@@ -71,11 +71,11 @@ def _with_means_per_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     )
 
     dated = rows.where(F.col("release_year").isNotNull())
-    hot_users = Skew(dated, "user_id")
+    user_keys = KeyProfile(dated, "user_id")
     joined = lookup(dated, items, "item_id")
-    joined = lookup(joined, users, "user_id", skew=hot_users)
-    joined = lookup(joined, user_genres, ["user_id", "genres"], skew=hot_users)
-    joined = lookup(joined, genres, "genres", skew=Skew(dated, "genres"))
+    joined = lookup(joined, users, "user_id", profile=user_keys)
+    joined = lookup(joined, user_genres, ["user_id", "genres"], profile=user_keys)
+    joined = lookup(joined, genres, "genres", profile=KeyProfile(dated, "genres"))
     return joined.withColumn("overall_means", F.lit(overall).cast("array<double>"))
 
 

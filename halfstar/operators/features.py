@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.tallies import mean_rating, tally
 from halfstar.session import concurrently
 from halfstar.sources.workspace import materialize
@@ -102,10 +102,10 @@ class FeatureMeans:
         Also added are the film's catalogue columns, ``item_ratings`` and ``user_ratings`` (0 if
         unseen), and ``user_genre_ratings`` (null where the fallback is used).
         """
-        hot_users = Skew(pairs, "user_id")
+        user_keys = KeyProfile(pairs, "user_id")
         rows = lookup(_with_film(pairs, self.items), self.genres, "genre_key")
-        rows = lookup(rows, self.users, "user_id", skew=hot_users)
-        rows = lookup(rows, self.user_genres, ["user_id", "genre_key"], skew=hot_users)
+        rows = lookup(rows, self.users, "user_id", profile=user_keys)
+        rows = lookup(rows, self.user_genres, ["user_id", "genre_key"], profile=user_keys)
         unseen = dict.fromkeys(("item_mean", "user_mean", "genre_mean"), self.overall)
         unseen |= dict.fromkeys(("item_ratings", "user_ratings"), 0)
         rows = rows.withColumns({name: F.coalesce(name, F.lit(v)) for name, v in unseen.items()})

@@ -18,12 +18,12 @@ _INSPECTED_SHARE = 0.01
 _SALTS_PER_PARTITION = 8
 
 
-class Skew:
-    """The hot values of some key columns in ``rows``, looked for only once a join needs them.
+class KeyProfile:
+    """What a shuffled join needs to know of some key columns in ``rows``, found out on demand.
 
     A value is hot if it would fill half a shuffle partition by itself, so there are at most twice
-    as many as partitions. They are estimated from a sample. That decides only which task joins a
-    row; every row is joined either way.
+    as many hot values as partitions. They are estimated from a sample. That decides only which
+    task joins a row; every row is joined either way.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -79,13 +79,14 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    skew: Skew | None = None,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, keeping the column order.
 
     The table is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, with hot keys split over many tasks. ``skew`` says where to
-    look for those, if that is cheaper than in ``rows`` or has been done before.
+    Otherwise both sides are shuffled, with hot keys split over many tasks. In a chain of joins,
+    pass the ``profile`` of the rows that the chain starts from, so that looking for hot keys does
+    not run the earlier joins. It must cover every key value that ``rows`` has.
 
     A missing title or genre string is a group like any other, so text keys match null to null.
     A missing id matches nothing.
@@ -94,9 +95,15 @@ def lookup(
     table_bytes = estimated_bytes(table)
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
-    skew = skew or Skew(rows, *keys)
-    replicated = _hashed_if_small(skew.replicate(skew.relevant(table)), table_bytes)
-    return _join(skew.scatter(rows), replicated, keys + skew.salt_keys, how)
+    profile = profile or KeyProfile(rows, *keys)
+    replicated = _hashed_if_small(profile.replicate(profile.relevant(table)), table_bytes)
+    return _join(profile.scatter(rows), replicated, keys + profile.salt_keys, how)
+
+
+def lookup_user_and_item(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the columns of a table by ``user_id`` and of one by ``item_id``."""
+    with_user = lookup(pairs, users, "user_id")
+    return lookup(with_user, items, "item_id", profile=KeyProfile(pairs, "item_id"))
 
 
 class RepeatedLookup:
@@ -107,7 +114,7 @@ class RepeatedLookup:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._rows, self._key, self._skew = rows, key, Skew(rows, key)
+        self._rows, self._key, self._profile = rows, key, KeyProfile(rows, key)
         self._partitioned: DataFrame | None = None
 
     def join(self, table: DataFrame, table_bytes: int) -> DataFrame:
@@ -115,11 +122,11 @@ class RepeatedLookup:
         spark = self._rows.sparkSession
         if table_bytes <= broadcast_limit(spark):
             return _join(self._rows, F.broadcast(table), [self._key], "inner")
-        keys = [self._key, *self._skew.salt_keys]
+        keys = [self._key, *self._profile.salt_keys]
         if self._partitioned is None:
-            scattered = self._skew.scatter(self._rows)
+            scattered = self._profile.scatter(self._rows)
             self._partitioned = scattered.repartition(shuffle_partitions(spark), *keys).persist()
-        replicated = _hashed_if_small(self._skew.replicate(table), table_bytes)
+        replicated = _hashed_if_small(self._profile.replicate(table), table_bytes)
         return _join(self._partitioned, replicated, keys, "inner")
 
     def release(self) -> None:

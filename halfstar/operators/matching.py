@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import lookup_user_and_item
 from halfstar.operators.ordering import repeat_rows
 from halfstar.session import concurrently
 from halfstar.sources.workspace import materialize
@@ -20,8 +20,7 @@ def with_known_flags(rows: DataFrame, known: DataFrame) -> DataFrame:
         lambda: ids("user_id", "known_user"),
         lambda: ids("item_id", "known_item"),
     )
-    flagged = lookup(lookup(rows, users, "user_id"), items, "item_id", skew=Skew(rows, "item_id"))
-    return flagged.fillna(False, ["known_user", "known_item"])
+    return lookup_user_and_item(rows, users, items).fillna(False, ["known_user", "known_item"])
 
 
 def keep_known(rows: DataFrame, known: DataFrame) -> DataFrame:

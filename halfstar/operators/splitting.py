@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import array_of
 from halfstar.functions.scale import SCALE
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import lookup_user_and_item
 from halfstar.operators.ordering import with_position_in_group
 from halfstar.session import concurrently
 from halfstar.sources.workspace import materialize
@@ -216,9 +216,9 @@ def _repair(drawn: DataFrame) -> DataFrame:
     users, items = concurrently(
         drawn.sparkSession, lambda: orphans("user_id"), lambda: orphans("item_id")
     )
-    flagged = lookup(lookup(held, users, "user_id"), items, "item_id", skew=Skew(held, "item_id"))
+    flagged = lookup_user_and_item(held, users, items)
     returned = F.coalesce("_orphan_user_id", "_orphan_item_id", F.lit(False))
     split = F.when(returned, "dev").otherwise("validation")
-    judged = flagged.select(*held.columns, split.alias("split"), returned.alias("returned"))
+    checked = flagged.select(*held.columns, split.alias("split"), returned.alias("returned"))
     dev = kept.withColumns({"split": F.lit("dev"), "returned": F.lit(False)})
-    return dev.union(materialize(judged))
+    return dev.union(materialize(checked))

@@ -51,14 +51,14 @@ def drawn(rows: str, seed: int, one_in: int = 10) -> str:
 def held_out(rows: str) -> str:
     """Add ``split``, 'dev' or 'validation', and ``returned``."""
     return f"""(
-        WITH draw AS MATERIALIZED {drawn(rows, seed=1)}, judged AS (
+        WITH draw AS MATERIALIZED {drawn(rows, seed=1)}, checked AS (
             SELECT *, user_id IN (SELECT user_id FROM draw WHERE NOT held)
                   AND item_id IN (SELECT item_id FROM draw WHERE NOT held) AS known
             FROM draw
         )
         SELECT {RATING}, if(held AND known, 'validation', 'dev') AS split,
                held AND NOT known AS returned
-        FROM judged
+        FROM checked
     )"""
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.films import release_year
 from halfstar.operators.features import FEATURES, MIN_GROUP_SIZE, FeatureMeans, user_genre_fallback
-from halfstar.operators.joins import Skew, lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.predictor import feature_moments
 from halfstar.operators.tallies import film_tallies, mean_rating
 from halfstar.session import concurrently
@@ -72,9 +72,9 @@ def user_genre_feature_first(
         F.avg("rating").alias("group_mean"),
         F.min_by("item_mean", "item_id").alias("item_mean"),
     )
-    hot_users = Skew(data.history, "user_id")
-    rows = lookup(rows.drop("item_mean"), groups, key, skew=hot_users)
-    rows = lookup(rows, users, "user_id", skew=hot_users)
+    user_keys = KeyProfile(data.history, "user_id")
+    rows = lookup(rows.drop("item_mean"), groups, key, profile=user_keys)
+    rows = lookup(rows, users, "user_id", profile=user_keys)
     supported = F.when(F.col("group_size") >= min_group_size, F.col("group_mean"))
     feature = supported.otherwise(user_genre_fallback()).alias("user_genre_mean")
     return rows.select(*RATING_COLUMNS, "group_size", feature)

@@ -4,7 +4,7 @@ from halfstar.plans.common_sql import FACTS, RATING, SCALE
 
 _PADDING = "' ' || chr(9) || chr(13)"
 
-JUDGED_LINES = rf"""(
+CHECKED_LINES = rf"""(
     SELECT *, CASE
         WHEN trim(coalesce(raw_line, ''), {_PADDING}) = '' THEN 'blank'
         WHEN len(fields) <> 4 THEN 'field_count'
@@ -24,11 +24,11 @@ READ_RATINGS = f"""
            try_cast(fields[2] AS BIGINT) AS item_id,
            try_cast(fields[3] AS DOUBLE) AS rating,
            if(regexp_full_match(fields[4], '[0-9]{{1,18}}'), fields[4], NULL)::BIGINT AS ts
-    FROM {JUDGED_LINES} WHERE reason IS NULL
+    FROM {CHECKED_LINES} WHERE reason IS NULL
 """
 
 REJECTED_RATING_LINES = f"""
-    SELECT line_id, file_name, raw_line, reason FROM {JUDGED_LINES} WHERE reason NOT NULL
+    SELECT line_id, file_name, raw_line, reason FROM {CHECKED_LINES} WHERE reason NOT NULL
 """
 
 READ_ITEMS = f"""

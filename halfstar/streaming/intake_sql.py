@@ -1,12 +1,12 @@
 """What the intake streams have stored once they have caught up, stated in DuckDB SQL."""
 
 from halfstar.plans.common_sql import EVENTS, RATING, with_film
-from halfstar.plans.ingest_sql import JUDGED_LINES
+from halfstar.plans.ingest_sql import CHECKED_LINES
 
 STREAM_INGEST_LINES = f"""
     SELECT file_name, count(*) - count(reason) AS n_accepted, count(reason) AS n_rejected,
            sum(if(reason IS NULL, try_cast(fields[3] AS DOUBLE), 0)) AS rating_sum
-    FROM {JUDGED_LINES} GROUP BY file_name
+    FROM {CHECKED_LINES} GROUP BY file_name
 """
 
 STREAM_ENRICH_RATINGS = f"""

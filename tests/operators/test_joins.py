@@ -1,9 +1,10 @@
 import math
 import re
+from itertools import islice
 
 import pytest
 
-from halfstar.operators.joins import RepeatedLookup, lookup
+from halfstar.operators.joins import RepeatedLookup, lookup, lookup_user_and_item
 from halfstar.operators.matching import rows_absent_from
 from halfstar.session import estimated_bytes
 from halfstar.sources.workspace import materialize, small_table
@@ -63,6 +64,19 @@ def test_repeated_lookups_stay_right_and_balanced_after_release(skewed, table, n
     assert_rows(found.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
 
 
+def test_salted_joins_survive_the_loss_of_their_shuffle_files(spark, table, no_broadcast):
+    pairs = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id", "IF(id % 3 = 0, 7, id % 400) AS user_id", "IF(id % 2 = 0, 9, id % 300) AS item_id"
+    )
+    joined = lookup_user_and_item(pairs, table.toDF("user_id", "a"), table.toDF("item_id", "b"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = joined.toLocalIterator()
+        before_the_loss = list(islice(rows, 10_000))
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert_rows([*before_the_loss, *rows], pairs.selectExpr("*", "-user_id", "-item_id"))
+
+
 def test_missing_text_matches_but_a_missing_id_does_not(spark):
     rows = small_table(spark, [(1, None), (1, ""), (None, "a")], "id BIGINT, text STRING")
     table = small_table(spark, [(1, None, 1), (None, "a", 2)], "id BIGINT, text STRING, n INT")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from halfstar.streaming import intake, intake_sql, scoring, scoring_sql, statist
 from halfstar.streaming.runner import STATE_DEFAULTS
 from tests import brute_force
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, assert_rows, duck, job_name, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, job_name, write_tables
 
 
 def deliver(folder, part: int) -> str:
@@ -73,11 +74,15 @@ def test_invalid_events_are_quarantined_once_and_an_idle_run_adds_nothing(spark,
         facts = intake.stream_enrich_ratings(spark, odd_dir, tmp_path)
     path = Store(spark, tmp_path).path("quarantine/events")
     invalid = AppendTable(spark, path, SCHEMAS["rating_events"]).read()
-    all_ids = duck(odd_dir).sql("SELECT DISTINCT event_id FROM rating_events").fetchall()
+    all_ids = frame(odd_dir, "SELECT DISTINCT event_id FROM rating_events")
     assert_rows(facts.select("event_id").union(invalid.select("event_id")), all_ids)
     assert not STATE_DEFAULTS.keys() & spark.conf.getAll.keys()
 
 
+def events_in(predictions: pd.DataFrame) -> str:
+    return f"(FROM {EVENTS} WHERE list_contains({predictions.event_id.tolist()}, event_id))"
+
+
 def test_online_predictions_use_exactly_what_arrived_before_them(spark, tmp_path, monkeypatch):
     output = tmp_path / "output"
     data_dir = deliver(tmp_path, 0)
@@ -86,17 +91,15 @@ def test_online_predictions_use_exactly_what_arrived_before_them(spark, tmp_path
     deliver(tmp_path, 1)
     result = scoring.stream_online_scoring(spark, data_dir, output).toArrow().to_pandas()
 
-    connection = duck(data_dir)
-    connection.register("predictions", result)
-    assert_rows(result[["event_id"]], connection.sql(f"SELECT event_id FROM {EVENTS}").fetchall())
+    assert_rows(result[["event_id"]], frame(data_dir, f"SELECT event_id FROM {EVENTS}"))
     assert result.model_version.nunique() == 2 * scoring.STEPS_PER_BATCH
 
     fitted = brute_force.history_features(data_dir).dropna(subset="release_year")
     design, labels = brute_force.design(fitted), fitted.rating.to_numpy()
     for version, rows in result.groupby("model_version"):
-        pairs = "SELECT event_id, user_id, item_id, rating FROM predictions WHERE model_version"
-        known = f"(FROM {HISTORY} UNION ALL BY NAME {pairs} < {version})"
-        expected = connection.execute(f"FROM {featured(f'({pairs} = {version})', known)}").df()
+        earlier = events_in(result[result.model_version < version])
+        known = f"(FROM {HISTORY} UNION ALL BY NAME {earlier})"
+        expected = frame(data_dir, f"FROM {featured(events_in(rows), known)}")
         assert_rows(rows[["event_id", *FEATURES[:4]]], expected[["event_id", *FEATURES[:4]]])
 
         dated, undated = rows[rows.release_year.notna()], rows[rows.release_year.isna()]
