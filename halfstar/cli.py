@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
@@ -46,6 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show its first rows. A job that stores nothing itself is stored by its name."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
     job, data_dir = options.pop("job"), options.pop("data_dir")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = build_session(f"halfstar {job.__name__}", _LOCAL_SETTINGS | settings)

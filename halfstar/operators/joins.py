@@ -110,7 +110,7 @@ class RepeatedLookup:
     """Inner joins of the same rows to one table after another, as iterative solvers need them.
 
     If the tables are too large to broadcast, the rows are salted, shuffled and cached once, and
-    each join then shuffles only its table. ``release`` frees that cache.
+    each join then shuffles only its table. ``close`` frees that cache.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -129,8 +129,8 @@ class RepeatedLookup:
         replicated = _hashed_if_small(self._profile.replicate(table), table_bytes)
         return _join(self._partitioned, replicated, keys, "inner")
 
-    def release(self) -> None:
-        """Free the cached rows, if any. Earlier joins stay valid."""
+    def close(self) -> None:
+        """Free the cached rows, if any. Earlier joins stay valid, and later ones cache anew."""
         if self._partitioned is not None:
             self._partitioned.unpersist()
             self._partitioned = None

@@ -7,6 +7,7 @@ deleted here; they are left to the storage's own retention rules. A table has on
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -19,6 +20,8 @@ from halfstar.session import concurrently
 from halfstar.sources.files import Folder
 from halfstar.sources.workspace import shared_folder
 
+log = logging.getLogger(__name__)
+
 SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"v[0-9]{8}")
 
@@ -53,6 +56,7 @@ class _Versioned:
 
     def _complete(self, version: str, record: dict) -> None:
         self._folder.write_text(f"{version}/{SCHEMA_FILE}", json.dumps(record))
+        log.info("stored %s/%s", self._folder.path, version)
 
     def _open(self) -> tuple[str, dict]:
         version = self._current()

@@ -55,12 +55,12 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle_whole(spark, table):
         assert_rows(found, [(7, -7), (7, -7), (900, None), (None, None)])
 
 
-def test_repeated_lookups_stay_right_and_balanced_after_release(skewed, table, no_broadcast):
+def test_repeated_lookups_are_balanced_and_outlive_their_cache(skewed, table, no_broadcast):
     repeated = RepeatedLookup(skewed, "key")
     found, plain = repeated.join(table, table_bytes=1), skewed.join(table, "key")
     assert "InMemoryTableScan" in plan_of(found)
     assert largest_partition_share(found) < 0.3 < 0.6 < largest_partition_share(plain)
-    repeated.release()
+    repeated.close()
     assert_rows(found.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
 
 
