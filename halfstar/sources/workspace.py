@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -41,11 +41,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     back in ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, removed together with the materialized tables."""
+    return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, for sessions that live long.
@@ -61,6 +66,55 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove the tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Steps:
+    """The tables of an iteration, of which only those of the latest step are kept.
+
+    A step may read the tables of the step before it. They are removed once it is complete.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, _scratch_folder(spark).path
+        self._latest: ScratchFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Take what is materialized inside the block as the next step."""
+        folder = ScratchFolder(self._spark, self._parent)
+        token = _scoped_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as soon as that query ends.
+
+    This suits a chain of materialized steps, none of which reads another's shuffle. Otherwise the
+    files of all steps stay on the executors' disks until they happen to be garbage-collected.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
