@@ -143,6 +143,7 @@ def _encode_segments(
     befores = np.where(places[starts] > 0, starts - 1, len(points))
 
     best, costs = np.full(len(points) + 1, _NO_PIECE), np.zeros(len(points) + 1)
+    longest = np.zeros(len(points), np.int64)
     for start, stop in pairwise(ragged.offsets_of(np.bincount(steps))):
         step = edges[start:stop]
         piece, before, last = pieces[step], befores[step], lasts[step]
@@ -151,7 +152,10 @@ def _encode_segments(
         else:
             totals, costs[last] = costs[before] + model.costs[piece], np.inf
             np.minimum.at(costs, last, totals)
-            wins = totals == costs[last]
+            # Of paths that cost the same, the one with the longest last piece wins.
+            spans = np.where(totals == costs[last], lengths[piece], 0)
+            np.maximum.at(longest, last, spans)
+            wins = spans == longest[last]
         best[last[wins]] = piece[wins]
     return _path_ids(model, segments, best[:-1], offsets)
 
