@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
 
@@ -39,10 +40,23 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# Some sites wrap the whole page in a form, or its main part in an element named for a sidebar.
+_MERE_WRAPPERS = {"article": {"form"}, "main": {"form", *_FURNITURE_WORDS}}
+_READERS_COMMENT = re.compile(r"(?<!\S)comment\b")
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A comment, an element of raw text, a tag, or a declaration. As in a browser, one that is never
+# closed runs to the end, so matching takes linear time even on broken pages.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
+           | (script|style|textarea|title)(?=[\s>]) .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (/?) ([a-z][^\s/>]*+) ((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+) >?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 
 
 class Block(NamedTuple):
@@ -58,7 +72,7 @@ class _Element(NamedTuple):
     block_tag: str
     slot: int
     visible: bool = True
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     in_main: bool = False
     in_article: bool = False
 
@@ -68,11 +82,8 @@ def parse_blocks(html: str | None) -> list[Block]:
 
     If the page declares an article, or else a main part, all text outside of it is furniture.
     """
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    content = [place for place, _ in parser.blocks if not place.furniture]
+    blocks = _Outline().read(html or "")
+    content = [place for place, _ in blocks if not place.furniture]
     has_article = any(place.in_article for place in content)
     has_main = has_article or any(place.in_main for place in content)
 
@@ -83,62 +94,76 @@ def parse_blocks(html: str | None) -> list[Block]:
             return FURNITURE
         return (HEADLINE if headline else ARTICLE) if has_main else UNDECLARED
 
-    return [Block(place.slot, role(place), text) for place, text in parser.blocks]
+    return [Block(place.slot, role(place), text) for place, text in blocks]
+
 
+class _Outline:
+    """The elements that are open at one point of a page, and the blocks that came before it."""
 
-class _BlockParser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[tuple[_Element, str]] = []
+        self._blocks: list[tuple[_Element, str]] = []
         self._open, self._n_open = [_Element("", "", 0)], Counter()
         self._parts: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[tuple[_Element, str]]:
+        """Each block's innermost element and its text."""
+        first, *rest = _MARKUP.split(html)
+        self._parts.append(_decode(first))
+        for _, slash, tag, attributes, text in batched(rest, _MARKUP.groups + 1):
+            if tag:
+                self._tag(tag.lower(), bool(slash), attributes)
+            if text and self._open[-1].visible:
+                self._parts.append(_decode(text))
+        self._end_block()
+        return self._blocks
+
+    def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag in _BLOCK and self._open[-1].visible:
-            self.end_block()
+            self._end_block()
+        if is_end:
+            if self._n_open[tag]:
+                self._close(tag)
+            return
+        if tag in _BLOCK and tag != "br":
             while (inner := self._open[-1].block_tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self._close(inner)
-        if tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+        if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
+            pairs = _ATTRIBUTE.findall(attributes)
+            attrs = {name.lower(): value.strip("\"'") for name, value in pairs}
+            self._open.append(_child(self._open[-1], tag, attrs))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK and self._open[-1].visible:
-            self.end_block()
-        if self._n_open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].visible:
-            self._parts.append(data)
-
-    def end_block(self) -> None:
-        """Take the text gathered so far as a block."""
+    def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append((self._open[-1], text))
+            self._blocks.append((self._open[-1], text))
         self._parts.clear()
 
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
             if self._open[-1].visible and self._open[-1].tag in _BLOCK:
-                self.end_block()
+                self._end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
 
 
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-    names = " ".join(attrs[key] for key in ("class", "id", "role") if attrs.get(key))
-    if tag in ("html", "body", "main", "article") and not re.search(r"(?<!\S)comment\b", names):
-        # These carry the classes of the whole page or post, unless they are a reader's comment.
+def _decode(text: str) -> str:
+    # Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
+
+
+def _child(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
+    kind = attrs["role"] if attrs.get("role") in ("main", "article") else tag
+    names = " ".join(attrs[key] for key in ("class", "id", "role") if key in attrs)
+    if kind in ("html", "body", "main", "article") and not _READERS_COMMENT.search(names):
+        # These carry the classes of the whole page or post.
         names = ""
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    if parent.in_article:
+    if parent.in_article or parent.in_main:
         # An article's own header holds its headline.
         signs.discard("header")
-    style = attrs.get("style") or ""
-    hidden = tag in _INVISIBLE or "hidden" in attrs or _NOT_DISPLAYED.search(style)
+    hidden = tag in _INVISIBLE or "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style", ""))
     if tag not in _BLOCK:
         return parent._replace(tag=tag, visible=parent.visible and not (hidden or signs))
     return _Element(
@@ -146,7 +171,7 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         tag,
         crc32(" ".join([tag, *sorted(words)]).encode(), parent.slot),
         parent.visible and not hidden,
-        parent.furniture or bool(signs),
-        parent.in_main or tag == "main" or attrs.get("role") == "main",
-        parent.in_article or tag == "article" or attrs.get("role") == "article",
+        parent.furniture.difference(_MERE_WRAPPERS.get(kind, ())) | signs,
+        parent.in_main or kind == "main",
+        parent.in_article or kind == "article",
     )
