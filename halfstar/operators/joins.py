@@ -6,28 +6,34 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, TimestampType
 
-from halfstar.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from halfstar.operators.sizes import measure_together, measured_bytes
+from halfstar.session import broadcast_limit, shuffle_partitions
 from halfstar.sources.workspace import small_table
 
 _SALT = "_salt"
 # Enough to recognise any key large enough to slow a task down.
 _INSPECTED_SHARE = 0.01
+# A sample says little about fewer rows than this.
+_SAMPLING_ERROR = 1_000
 # Salts land on partitions at random, so it takes several per partition for them to even out.
 _SALTS_PER_PARTITION = 8
+# The types that salts are made from. A floating-point sum could differ when a task runs again.
+_EXACT_TYPES = (IntegralType, BooleanType, DateType, TimestampType)
 
 
 class KeyProfile:
     """What a shuffled join needs to know of some key columns in ``rows``, found out on demand.
 
     A value is hot if it would fill half a shuffle partition by itself, so there are at most twice
-    as many hot values as partitions. They are estimated from a sample. That decides only which
-    task joins a row; every row is joined either way.
+    as many hot values as partitions. They are estimated from a sample, unless ``rows`` is a tally
+    whose column ``count`` already says how often each value occurs. That decides only which task
+    joins a row; every row is joined either way.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
-        self._rows, self._keys = rows, keys
+    def __init__(self, rows: DataFrame, *keys: str, count: str | None = None):
+        self._rows, self._keys, self._count = rows, keys, count
 
     @property
     def salt_keys(self) -> list[str]:
@@ -36,17 +42,20 @@ class KeyProfile:
 
     def relevant(self, table: DataFrame) -> DataFrame:
         """If the rows are few, such as a stream's batch, only the part of ``table`` they name."""
+        limit, (n_rows, _) = broadcast_limit(table.sparkSession), self._inspection
         values = self._rows.select(*self._keys)
-        if estimated_bytes(values) > broadcast_limit(table.sparkSession):
+        clearly_many = limit < 0 or n_rows > max(limit / 8, _SAMPLING_ERROR)
+        if self._count or clearly_many or measured_bytes(values) > limit:
             return table
         return _join(table, F.broadcast(values.distinct()), self._keys, "left_semi")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot value one of that value's salts."""
-        # The input partition separates even exact copies. Unlike a random number or a row
-        # number, it and the ids are the same when a lost task runs again.
-        ids = [name for name in rows.columns if name.endswith("_id")]
-        return self._salted(rows, lambda n: F.pmod(F.hash(F.spark_partition_id(), *ids), n))
+        # The input partition deals out even exact copies in turn. Unlike a random number or a row
+        # number, it and the row's values are the same when a lost task runs again.
+        exact = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _EXACT_TYPES)]
+        spread = F.hash(F.lit(0), *exact).cast("long") + F.spark_partition_id()
+        return self._salted(rows, lambda n: F.pmod(spread, n).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row with a hot value once for every salt of that value."""
@@ -61,13 +70,24 @@ class KeyProfile:
     @cached_property
     def _hot_values(self) -> DataFrame | None:
         """The hash of each hot value, and a number of salts in proportion to its rows."""
-        spark = self._rows.sparkSession
-        counts = self._rows.sample(_INSPECTED_SHARE, seed=0).groupBy(self._hash()).count()
-        fills = F.col("count") * shuffle_partitions(spark) / counts.agg(F.sum("count")).scalar()
-        hot = counts.withColumn("filled", fills).where(F.col("filled") >= 0.5).collect()
-        salts = [(value, math.ceil(_SALTS_PER_PARTITION * filled)) for value, _, filled in hot]
+        spark, (n_rows, hot) = self._rows.sparkSession, self._inspection
+        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+        salts = [(value, math.ceil(n_salts * n / n_rows)) for value, n in hot.items()]
         return small_table(spark, salts, "_hot BIGINT, _n_salts INT") if salts else None
 
+    @cached_property
+    def _inspection(self) -> tuple[float, dict[int, float]]:
+        """The number of rows, and that of each hot value by its hash."""
+        if self._count:
+            counts = self._rows.select(self._hash(), F.col(self._count).alias("n"))
+        else:
+            sample = self._rows.sample(_INSPECTED_SHARE, seed=0).groupBy(self._hash())
+            counts = sample.agg((F.count("*") / _INSPECTED_SHARE).alias("n"))
+        total, n_partitions = counts.agg(F.sum("n")), shuffle_partitions(counts.sparkSession)
+        hot = counts.where(2 * n_partitions * F.col("n") >= total.scalar())
+        found = dict(hot.union(total.select(F.lit(None), "*")).collect())
+        return found.pop(None) or 0, found
+
     def _hash(self) -> Column:
         schema = self._rows.schema
         return F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in self._keys])
@@ -83,16 +103,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, keeping the column order.
 
-    The table is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, with hot keys split over many tasks. In a chain of joins,
-    pass the ``profile`` of the rows that the chain starts from, so that looking for hot keys does
-    not run the earlier joins. It must cover every key value that ``rows`` has.
+    The table is measured first, so materialize one that is costly to compute. It is broadcast only
+    if its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both
+    sides are shuffled, with hot keys split over many tasks. In a chain of joins, pass the
+    ``profile`` of the rows that the chain starts from, so that looking for hot keys does not run
+    the earlier joins. It must cover every key value that ``rows`` has.
 
     A missing title or genre string is a group like any other, so text keys match null to null.
     A missing id matches nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table_bytes = estimated_bytes(table)
+    table_bytes = measured_bytes(table)
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
     profile = profile or KeyProfile(rows, *keys)
@@ -100,8 +121,14 @@ def lookup(
     return _join(profile.scatter(rows), replicated, keys + profile.salt_keys, how)
 
 
+def with_catalogue(by_film: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
+    """Join a table with one row per film to the catalogue, whose text is never broadcast."""
+    return by_film.join(movies.hint("merge"), "item_id", how)
+
+
 def lookup_user_and_item(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add the columns of a table by ``user_id`` and of one by ``item_id``."""
+    measure_together(users, items)
     with_user = lookup(pairs, users, "user_id")
     return lookup(with_user, items, "item_id", profile=KeyProfile(pairs, "item_id"))
 
@@ -137,10 +164,13 @@ class RepeatedLookup:
 
 
 def _hashed_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
-    """Spare the rows their sort if each task's part of the table is as small as a broadcast."""
+    """Spare the rows their sort if each task's part of the table is as small as a broadcast.
+
+    Either hint also keeps the planner from broadcasting the table on its compressed size.
+    """
     spark = table.sparkSession
     fits = table_bytes <= broadcast_limit(spark) * shuffle_partitions(spark)
-    return table.hint("shuffle_hash") if fits else table
+    return table.hint("shuffle_hash" if fits else "merge")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ranks over all titles, users or genre strings, with ties handled exactly."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position
-from halfstar.sources.workspace import small_table
+from halfstar.sources.workspace import materialize, small_table
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,11 @@ class CountRanks:
         """True for the ``k`` entities with fewest ratings and all that tie with the last."""
         return _among(self.counts[self._n_fewer < k])
 
+    def cohorts(self, heads: Sequence[int]) -> dict[str, Column]:
+        """Tests for 'all', for 'top_K' of each head, and for the 'rest' beyond the largest head."""
+        tops = {f"top_{k}": self.in_top(k) for k in heads}
+        return {"all": F.lit(True), **tops, "rest": self.in_bottom(self.n_entities - max(heads))}
+
     def above_share_of_largest(self, share: float) -> Column:
         """True where ``avg_rank`` exceeds ``share`` times the largest, in exact arithmetic."""
         bound = Fraction(str(share)) * Fraction(self._avg_ranks.max(initial=0))
@@ -88,7 +94,7 @@ def with_average_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Rank rows by any non-null value, ascending from 1; ties share the mean of their positions."""
     numbered = with_position(rows, [value], "_position")
     middle = (F.min("_position") + F.max("_position")) / 2
-    ranks = numbered.groupBy(value).agg(middle.alias(name))
+    ranks = materialize(numbered.groupBy(value).agg(middle.alias(name)))
     return lookup(numbered.drop("_position"), ranks, value)
 
 

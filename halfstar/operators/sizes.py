@@ -1,0 +1,49 @@
+"""How large a table is in memory, which is what decides whether it may be broadcast.
+
+The planner's own estimate for Parquet is the compressed size, and repetitive text can be hundreds
+of times as large as that.
+"""
+
+from functools import partial
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from halfstar.session import concurrently
+
+# Every value takes a slot of this size, and one of variable length its content besides.
+_SLOT_BYTES = 8
+
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of all rows. The first call for a DataFrame reads it once."""
+    if table not in _measured:
+        cells = (_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+        _measured[table] = table.agg(F.sum(F.lit(sum(cells, _SLOT_BYTES)))).first()[0] or 0
+    return _measured[table]
+
+
+def measure_together(*tables: DataFrame) -> None:
+    """Measure several tables at once, so that a chain of joins need not wait for each in turn."""
+    concurrently(tables[0].sparkSession, *[partial(measured_bytes, table) for table in tables])
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value).cast("long")
+        case ArrayType():
+            zero = F.lit(0).cast("long")
+            content = F.aggregate(value, zero, lambda n, item: n + _bytes(item, kind.elementType))
+        case MapType():
+            keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), _SLOT_BYTES)
+        case _:
+            return _SLOT_BYTES
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES

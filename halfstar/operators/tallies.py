@@ -9,7 +9,7 @@ and the ratings themselves never meet the catalogue.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, with_catalogue
 
 TALLY_COLUMNS = ("n_ratings", "rating_sum", "rating_squares")
 
@@ -58,7 +58,7 @@ def with_mean_and_sd(tallies: DataFrame) -> DataFrame:
 
 def film_tallies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rated film's tally beside its catalogue columns, which are null if it is unlisted."""
-    return tally(ratings, "item_id").join(movies, "item_id", "left")
+    return with_catalogue(tally(ratings, "item_id"), movies)
 
 
 def title_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from halfstar.operators.tallies import (
 from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.workspace import materialize, small_table
+# How many of the most rated titles, and of the most active users, are compared with the rest.
+TITLE_HEADS = (100, 1000)
+USER_HEADS = (1000,)
 
 
 def title_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def top_titles_with_ties(spark: SparkSession, data_dir: str, *, k: int = 100) ->
 
 
 def title_head_tail(
-    spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (100, 1000)
+    spark: SparkSession, data_dir: str, *, heads: Sequence[int] = TITLE_HEADS
 ) -> DataFrame:
     """Compare the mean ratings of the most rated titles with those of the long tail.
 
@@ -72,7 +75,7 @@ def title_head_tail(
 
 
 def user_head_tail(
-    spark: SparkSession, data_dir: str, *, heads: Sequence[int] = (1000,)
+    spark: SparkSession, data_dir: str, *, heads: Sequence[int] = USER_HEADS
 ) -> DataFrame:
     """Compare the mean ratings of the most active users with those of the others.
 
@@ -163,8 +166,7 @@ def _head_and_tail(entities: DataFrame, heads: Sequence[int], size_name: str) ->
     Every cohort keeps its ties, so a head and the rest can overlap.
     """
     stored, ranks = _ranked(entities.select("n_ratings", "mean_rating"))
-    cohorts = {"all": F.lit(True)} | {f"top_{k}": ranks.in_top(k) for k in heads}
-    cohorts["rest"] = ranks.in_bottom(ranks.n_entities - max(heads))
+    cohorts = ranks.cohorts(heads)
 
     def describe(cohort: str) -> Column:
         mean = F.when(cohorts[cohort], F.col("mean_rating"))

@@ -10,6 +10,7 @@ from halfstar.operators.tallies import mean_rating, tally, user_genre_tallies
 from halfstar.sources.batches import TotalsTable, UpsertTable
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
+from halfstar.sources.workspace import materialize
 from halfstar.streaming.runner import catch_up, staged, valid_events
 
 _ITEM_MEANS = "item_id BIGINT, n_events BIGINT, n_ratings BIGINT, item_mean DOUBLE, old_mean DOUBLE"
@@ -65,7 +66,7 @@ def stream_user_genre_feature(
 
     catch_up(valid_events(data, files_per_batch), store, "user_genres", staged(spark, add))
     user_mean = (F.sum("rating_sum") / F.sum("n_ratings")).alias("user_mean")
-    users = tallies.changes().groupBy("user_id").agg(user_mean)
+    users = materialize(tallies.changes().groupBy("user_id").agg(user_mean))
     return lookup(tallies.read(), users, "user_id").select(
         "user_id",
         "genres",

@@ -4,11 +4,14 @@ from itertools import islice
 
 import pytest
 
-from halfstar.operators.joins import RepeatedLookup, lookup, lookup_user_and_item
+from halfstar.operators.joins import KeyProfile, RepeatedLookup, lookup, lookup_user_and_item
 from halfstar.operators.matching import rows_absent_from
-from halfstar.session import estimated_bytes
+from halfstar.operators.sizes import measured_bytes
+from halfstar.operators.tallies import title_means
+from halfstar.plans.ingest import join_items
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.workspace import materialize, small_table
-from tests.support import assert_rows, largest_partition_share, plan_of, setting
+from tests.support import assert_rows, largest_partition_share, plan_of, setting, write_tables
 
 
 @pytest.fixture
@@ -35,12 +38,48 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed, table, no_broadcast):
         assert largest_partition_share(lookup(skewed, table, "key")) < 0.1
 
 
+def test_one_hot_pair_is_spread_even_from_a_single_input_partition(spark, table, no_broadcast):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "IF(id % 10 < 7, 7, id % 500) AS key", "IF(id % 10 < 7, 1, id) AS user_id", "id AS ts"
+    )
+    assert largest_partition_share(rows.repartition("key")) > 0.7
+    assert largest_partition_share(lookup(rows, table, "key")) < 0.3
+
+
+def test_a_tally_gives_the_hot_keys_without_a_look_at_the_rows(skewed, table, no_broadcast):
+    profile = KeyProfile(materialize(skewed.groupBy("key").count()), "key", count="count")
+    assert largest_partition_share(lookup(skewed, table, "key", profile=profile)) < 0.3
+
+
+def test_sizes_count_what_strings_and_collections_hold(spark):
+    rows = [(1, "éé", [1.0, 2.0], {"k": "v"}), (None, None, None, None)]
+    table = small_table(spark, rows, "a INT, b STRING, c ARRAY<DOUBLE>, d MAP<STRING, STRING>")
+    assert measured_bytes(table.select("a")) == 2 * 16
+    assert measured_bytes(table.drop("d")) == 2 * 32 + 4 + 16
+    assert measured_bytes(table) > measured_bytes(table.drop("d")) + 2 * 8
+
+
+def test_a_catalogue_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    movies = [(item, "la " * 10_000, "Drama") for item in range(100)]
+    ratings = [(user, user % 101, 3.0, 0) for user in range(202)]
+    data = Dataset(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
+    assert (tmp_path / "movies.parquet" / "part-0.parquet").stat().st_size < 100_000
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        assert "BroadcastHashJoin" in plan_of(lookup(data.history, data.films, "item_id"))
+        titled = lookup(data.history, data.movies, "item_id")
+        for rows in (titled, title_means(data.history, data.movies)):
+            assert not re.search(r"BroadcastHashJoin \[item_id.*LeftOuter", plan_of(rows))
+        facts = join_items(spark, data.folder)
+    labels = {item: rest for item, *rest in movies}
+    assert_rows(facts, [(*row, *labels.get(row[1], (None, None))) for row in ratings])
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, table):
     def strategy(looked_up, limit: int) -> str:
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(limit)):
             return re.search(r"\w+Join", plan_of(lookup(skewed, looked_up, "key")))[0]
 
-    size = estimated_bytes(table)
+    size = measured_bytes(table)
     assert strategy(table, size) == "BroadcastHashJoin"
     assert strategy(table, size - 1) == "ShuffledHashJoin"
     assert strategy(table, size // 100) == "SortMergeJoin"
