@@ -4,18 +4,21 @@ A draw cuts the ratings into strata at their quartiles and holds out the same sh
 the order of a seeded hash of user and film. The outcome depends on the rows alone, never on their
 order or partitioning.
 
-No stratum is sorted. Rows are counted by the first byte of their hash, which settles every bucket
-but the one in which a stratum's quota runs out, and only that bucket is put in order.
+No stratum is sorted and the input is not copied. Rows are counted by the first digits of their
+hash, which settles every bucket but the one in which a stratum's quota runs out. Only that bucket
+is put in order, and only the held rows are stored. The input is read several times, so materialize
+one that is costly to compute.
 """
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,6 @@ from halfstar.functions.columns import array_of
 from halfstar.functions.scale import SCALE
 from halfstar.operators.joins import lookup_user_and_item
 from halfstar.operators.ordering import with_position_in_group
-from halfstar.session import concurrently
 from halfstar.sources.workspace import materialize
 
 HOLDOUT_SHARE = 0.1
@@ -34,6 +36,10 @@ TEST_SEED = 2
 # A last bucket up to this size is ordered by one task, a larger one by a distributed sort.
 MAX_WINDOW_ROWS = 200_000
 
+_BUCKET_DIGITS = 3
+_N_BUCKETS = 16**_BUCKET_DIGITS
+_ID_COLUMNS = ("user_id", "item_id")
+
 
 class UnknownIdsError(ValueError):
     """The validation set names users or films that no other split has."""
@@ -48,11 +54,76 @@ class _Cutoff:
     n_rows: int
 
 
+@dataclass(frozen=True)
+class _Draw:
+    """Each rating's stratum and each stratum's cutoff, under one seed."""
+
+    seed: int
+    strata: Mapping[float, int]
+    cutoffs: Mapping[int, _Cutoff]
+
+    @classmethod
+    def plan(cls, counts: np.ndarray, share: float, seed: int) -> Self:
+        """From the number of rows for each rating of the scale and each bucket."""
+        if not 0 <= share <= 1:
+            raise ValueError(f"share must lie between 0 and 1, not {share}")
+        by_rating = {rating: row for rating, row in zip(SCALE, counts, strict=True) if row.any()}
+        strata = quartile_strata({rating: int(row.sum()) for rating, row in by_rating.items()})
+        cutoffs = {}
+        for stratum in set(strata.values()):
+            sizes = sum(row for rating, row in by_rating.items() if strata[rating] == stratum)
+            quota = math.ceil(int(sizes.sum()) * Fraction(str(share)))
+            last = int(np.searchsorted(sizes.cumsum(), quota))
+            cutoffs[stratum] = _Cutoff(last, quota - int(sizes[:last].sum()), int(sizes[last]))
+        return cls(seed, strata, cutoffs)
+
+    @property
+    def stratum(self) -> Column:
+        """A row's stratum."""
+        return _by_rating(self.strata).cast("int")
+
+    @property
+    def side(self) -> Column:
+        """-1 if a row's whole bucket is held, 1 if none of it is, and 0 for the last bucket."""
+        last = _by_rating({rating: self.cutoffs[s].bucket for rating, s in self.strata.items()})
+        return F.signum(_bucket(self.seed) - last).cast("int")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``stratum`` and ``held`` to the rows that were counted."""
+        reached = rows.withColumn("_side", self.side).where("_side <= 0")
+        reached = materialize(reached, partition_by="_side")
+        held = reached.where("_side < 0").drop("_side").withColumn("held", F.lit(True))
+        kept = rows.where(self.side > 0).withColumn("held", F.lit(False))
+        drawn = kept.union(held).union(self.decide(reached.where("_side = 0").drop("_side")))
+        return drawn.select(*rows.columns, self.stratum.alias("stratum"), "held")
+
+    def store_train_and_test(self, rows: DataFrame) -> DataFrame:
+        """Add ``split`` and store the rows by it, so that either side can be read alone."""
+        split = F.lit(["test", "undecided", "train"])[self.side + 1]
+        stored = materialize(rows.withColumn("split", split), partition_by="split")
+        decided = self.decide(stored.where("split = 'undecided'"))
+        decided = decided.withColumn("split", F.when(F.col("held"), "test").otherwise("train"))
+        return stored.where("split != 'undecided'").union(decided.drop("held"))
+
+    def decide(self, undecided: DataFrame) -> DataFrame:
+        """Add ``held`` to the rows of the last buckets, by putting them in order."""
+        keyed = undecided.withColumns({"_stratum": self.stratum, "_hash": draw_hash(self.seed)})
+        order = ["_hash", F.asc_nulls_first("ts"), "rating"]
+        if all(cutoff.n_rows <= MAX_WINDOW_ROWS for cutoff in self.cutoffs.values()):
+            position = F.row_number().over(Window.partitionBy("_stratum").orderBy(*order))
+            ordered = materialize(keyed.withColumn("position", position))
+        else:
+            ordered = with_position_in_group(keyed, "_stratum", order)
+        n_held = _by_rating({rating: self.cutoffs[s].n_held for rating, s in self.strata.items()})
+        return ordered.select(*undecided.columns, (F.col("position") <= n_held).alias("held"))
+
+
 def stratified_draw(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED
 ) -> DataFrame:
     """Add ``stratum`` and ``held``, holding exactly ``ceil(n * share)`` of a stratum's n rows."""
-    return _draw(_with_buckets(ratings, seed), share, seed)
+    (counts,) = _count_buckets(ratings, seed)
+    return _Draw.plan(counts, share, seed).apply(ratings)
 
 
 def hold_out(
@@ -69,7 +140,8 @@ def split_off_test(
     dev: DataFrame, share: float = HOLDOUT_SHARE, seed: int = TEST_SEED
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test', by one draw without repair."""
-    return _train_or_test(stratified_draw(dev, share, seed))
+    (counts,) = _count_buckets(dev, seed)
+    return _Draw.plan(counts, share, seed).store_train_and_test(dev)
 
 
 def split_three_ways(
@@ -81,12 +153,13 @@ def split_three_ways(
     """Add ``split``: 'validation' as in ``hold_out``, and 'train' or 'test' for the rest."""
     if validation_seed == test_seed:
         raise ValueError("the two draws need different seeds")
-    bucketed = _with_buckets(ratings, validation_seed, test_seed)
-    outer = _repair(_draw(bucketed, share, validation_seed))
-    inner = _train_or_test(_draw(outer.where(F.col("split") == "dev"), share, test_seed))
-    validation = outer.where(F.col("split") == "validation")
-    columns = [*ratings.columns, "split"]
-    return inner.select(columns).union(validation.select(columns))
+    outer_counts, inner_counts = _count_buckets(ratings, validation_seed, test_seed)
+    outer = _repair(_Draw.plan(outer_counts, share, validation_seed).apply(ratings))
+    validation = outer.where("split = 'validation'").drop("returned")
+    (taken,) = _count_buckets(validation, test_seed)
+    dev = outer.where("split = 'dev'").select(*ratings.columns)
+    inner = _Draw.plan(inner_counts - taken, share, test_seed)
+    return inner.store_train_and_test(dev).union(validation)
 
 
 def is_held_by_hash(share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -> Column:
@@ -97,13 +170,9 @@ def is_held_by_hash(share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -
 
 def require_known_ids(splits: DataFrame) -> None:
     """Raise ``UnknownIdsError`` unless every validation user and film occurs in another split."""
-    is_validation = F.col("split") == "validation"
-    n_users, n_items = concurrently(
-        splits.sparkSession,
-        _ids_only_where(splits, "user_id", is_validation).count,
-        _ids_only_where(splits, "item_id", is_validation).count,
-    )
-    if n_users or n_items:
+    unknown = _ids_only_where(splits, F.col("split") == "validation")
+    if counts := dict(unknown.groupBy("key").count().collect()):
+        n_users, n_items = (counts.get(number, 0) for number in range(len(_ID_COLUMNS)))
         raise UnknownIdsError(f"{n_users} users and {n_items} films occur in validation only")
 
 
@@ -133,88 +202,45 @@ def draw_hash(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id"))
 
 
-def _bucket_column(seed: int) -> str:
-    return f"_bucket_{seed}"
-
-
-def _with_buckets(ratings: DataFrame, *seeds: int) -> DataFrame:
-    """Store the rows with the first byte of each seed's hash, so that they are hashed only once."""
-    buckets = {
-        _bucket_column(seed): F.conv(draw_hash(seed).substr(1, 2), 16, 10).cast("int")
-        for seed in seeds
-    }
-    return materialize(ratings.withColumns(buckets))
-
-
-def _draw(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
-    bucket = F.col(_bucket_column(seed))
-    strata, cutoffs = _plan_draw(rows, bucket, Fraction(str(share)))
-    last_bucket = _by_rating({rating: cutoffs[s].bucket for rating, s in strata.items()})
-    n_held = _by_rating({rating: cutoffs[s].n_held for rating, s in strata.items()})
-
-    rows = rows.withColumn("stratum", _by_rating(strata).cast("int"))
-    settled = rows.where(bucket != last_bucket).withColumn("held", bucket < last_bucket)
-
-    undecided = rows.where(bucket == last_bucket).withColumn("_hash", draw_hash(seed))
-    order = ["_hash", F.asc_nulls_first("ts"), "rating"]
-    if all(cutoff.n_rows <= MAX_WINDOW_ROWS for cutoff in cutoffs.values()):
-        position = F.row_number().over(Window.partitionBy("stratum").orderBy(*order))
-        ordered = materialize(undecided.withColumn("position", position))
-    else:
-        ordered = with_position_in_group(undecided, "stratum", order)
-    decided = ordered.select(*rows.columns, (F.col("position") <= n_held).alias("held"))
-    return settled.union(decided).drop(_bucket_column(seed))
-
-
-def _plan_draw(
-    rows: DataFrame, bucket: Column, share: Fraction
-) -> tuple[dict[float, int], dict[int, _Cutoff]]:
-    """Each rating's stratum and each stratum's cutoff, from at most ten times 256 counts."""
-    histogram = rows.groupBy("rating", bucket).count().collect()
-    by_rating = Counter()
-    for rating, _, count in histogram:
-        by_rating[rating] += count
-    strata = quartile_strata(by_rating)
-
-    by_stratum = defaultdict(lambda: [0] * 256)
-    for rating, number, count in histogram:
-        by_stratum[strata[rating]][number] += count
-    cutoffs = {}
-    for stratum, sizes in by_stratum.items():
-        quota = math.ceil(sum(sizes) * share)
-        last = bisect_left(list(accumulate(sizes)), quota)
-        cutoffs[stratum] = _Cutoff(last, quota - sum(sizes[:last]), sizes[last])
-    return strata, cutoffs
+def _bucket(seed: int) -> Column:
+    return F.conv(draw_hash(seed).substr(1, _BUCKET_DIGITS), 16, 10).cast("int")
 
 
-def _by_rating(values: Mapping[float, int]) -> Column:
-    place_on_scale = (F.col("rating") * 2).cast("int") - 1
-    return array_of([values.get(rating, 0) for rating in SCALE])[place_on_scale]
+def _count_buckets(rows: DataFrame, *seeds: int) -> np.ndarray:
+    """The number of rows by seed, rating and bucket, from one pass."""
+    cells = [
+        (number * len(SCALE) + _place_on_scale()) * _N_BUCKETS + _bucket(seed)
+        for number, seed in enumerate(seeds)
+    ]
+    found = rows.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count().toArrow()
+    counts = np.zeros((len(seeds), len(SCALE), _N_BUCKETS), np.int64)
+    counts.flat[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return counts
 
 
-def _train_or_test(drawn: DataFrame) -> DataFrame:
-    split = F.when(F.col("held"), "test").otherwise("train")
-    return drawn.withColumn("split", split).drop("stratum", "held")
+def _place_on_scale() -> Column:
+    return (F.col("rating") * 2).cast("int") - 1
 
 
-def _ids_only_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
-    """The ids all of whose rows meet the condition."""
-    return rows.groupBy(key).agg(F.every(condition).alias("_all")).where("_all").select(key)
+def _by_rating(values: Mapping[float, int]) -> Column:
+    return array_of([values.get(rating, 0) for rating in SCALE])[_place_on_scale()]
+
+
+def _ids_only_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """The ``id`` of each user (``key`` 0) and film (1) all of whose rows meet the condition."""
+    both = F.posexplode(F.array(*_ID_COLUMNS)).alias("key", "id")
+    ids = rows.select(both, condition.alias("met"))
+    return ids.groupBy("key", "id").agg(F.every("met").alias("met")).where("met").drop("met")
 
 
 def _repair(drawn: DataFrame) -> DataFrame:
     """Turn ``held`` into ``split`` and ``returned``. Only the held rows take part in a join."""
     held = drawn.where(F.col("held")).drop("stratum", "held")
     kept = drawn.where(~F.col("held")).drop("stratum", "held")
-
-    def orphans(key: str) -> DataFrame:
-        ids = materialize(_ids_only_where(drawn, key, F.col("held")))
-        return ids.withColumn(f"_orphan_{key}", F.lit(True))
-
-    users, items = concurrently(
-        drawn.sparkSession, lambda: orphans("user_id"), lambda: orphans("item_id")
+    orphans = materialize(_ids_only_where(drawn, F.col("held")))
+    users, items = (
+        orphans.where(F.col("key") == number).select("id", F.lit(True)).toDF(key, f"_orphan_{key}")
+        for number, key in enumerate(_ID_COLUMNS)
     )
     flagged = lookup_user_and_item(held, users, items)
     returned = F.coalesce("_orphan_user_id", "_orphan_item_id", F.lit(False))

@@ -8,7 +8,7 @@ from halfstar.operators.merging import last_listings
 from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.lines import accepted_ratings, parse_items, rejected_ratings
+from halfstar.sources.lines import accepted_ratings, classify_ratings, parse_items, rejected_ratings
 from halfstar.sources.tables import Store
 from halfstar.sources.workspace import materialize
 
@@ -81,11 +81,18 @@ def parse_archives(archives: DataFrame, store: Store) -> tuple[DataFrame, DataFr
     """
     unpacked = unpack(archives)
     lines, items = unpacked.lines(RATINGS_MEMBER), parse_items(unpacked.lines(MOVIES_MEMBER))
-    catalogue, *_ = concurrently(
+
+    def sort_out_ratings() -> DataFrame:
+        classified = materialize(classify_ratings(lines))
+        bad_lines = classified.where("rejected IS NOT NULL").select("rejected.*")
+        store.quarantine("archive_rating_lines", rejected_ratings(bad_lines))
+        return classified.where("rating IS NOT NULL").drop("rejected")
+
+    ratings, catalogue, *_ = concurrently(
         store.spark,
+        sort_out_ratings,
         lambda: materialize(last_listings(items, ["archive_id", "member", "line_no"])),
         lambda: store.quarantine("archives", unpacked.unreadable()),
-        lambda: store.quarantine("archive_rating_lines", rejected_ratings(lines)),
         lambda: store.quarantine("archive_movie_lines", items.where("item_id IS NULL")),
     )
-    return accepted_ratings(lines), catalogue
+    return ratings, catalogue

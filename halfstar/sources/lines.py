@@ -27,17 +27,15 @@ def is_rating_line() -> Column:
 
 def accepted_ratings(lines: DataFrame, *keep: str) -> DataFrame:
     """One typed rating per good line, after the columns to ``keep``. An unreadable time is null."""
-    # A good line's first three fields have no colon. Splitting at single ones, which leaves an
-    # empty piece inside each separator, spares every line a regular expression.
-    pieces = lines.where(is_rating_line()).withColumn("pieces", F.split("raw_line", ":", 7))
-    user, item, rating, ts = (F.get("pieces", index) for index in (0, 2, 4, 6))
-    return pieces.select(
-        *keep,
-        user.try_cast("long").alias("user_id"),
-        item.try_cast("long").alias("item_id"),
-        rating.try_cast("double").alias("rating"),
-        _integer(ts).alias("ts"),
-    )
+    pieces = lines.where(is_rating_line()).withColumn("pieces", _pieces())
+    return pieces.select(*keep, *_rating_fields())
+
+
+def classify_ratings(lines: DataFrame) -> DataFrame:
+    """For every line either its typed rating, or its own columns as the struct ``rejected``."""
+    pieces = lines.withColumn("pieces", F.when(is_rating_line(), _pieces()))
+    rejected = F.when(F.col("pieces").isNull(), F.struct(*lines.columns))
+    return pieces.select(*_rating_fields(), rejected.alias("rejected"))
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
@@ -68,6 +66,22 @@ def parse_items(lines: DataFrame) -> DataFrame:
     )
 
 
+def _pieces() -> Column:
+    # A good line's first three fields have no colon. Splitting at single ones, which leaves an
+    # empty piece inside each separator, spares every line a regular expression.
+    return F.split("raw_line", ":", 7)
+
+
+def _rating_fields() -> list[Column]:
+    user, item, rating, ts = (F.get("pieces", index) for index in (0, 2, 4, 6))
+    return [
+        user.try_cast("long").alias("user_id"),
+        item.try_cast("long").alias("item_id"),
+        rating.try_cast("double").alias("rating"),
+        _integer(ts).alias("ts"),
+    ]
+
+
 def _padded(pattern: str) -> str:
     return f"{_PADDING}{pattern}{_PADDING}"
 

@@ -33,16 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
 
-    Besides cutting the lineage, this gives the planner the table's true size, on which
-    broadcasts are decided, and lets later scans read only the columns they need. The table is read
-    back in ``spark``, by default the session of ``rows``.
+    Besides cutting the lineage, this lets later scans read only the columns they need, and only the
+    values of ``partition_by``, which becomes the last column. The table is read back in ``spark``,
+    by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
