@@ -11,12 +11,14 @@ were learned from leaks each row's rating into its own features, which flatters
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.operators.sizes import measure_together
 from halfstar.operators.tallies import mean_rating, tally
 from halfstar.session import concurrently
 from halfstar.sources.workspace import materialize
@@ -53,7 +55,7 @@ class FeatureMeans:
         overall: the mean of all ratings, None without any.
         min_group_size: the fewest ratings that a user needs in a genre string for a mean there.
         items: ``item_id, genres, genre_key, release_year, item_ratings, item_mean`` of every film
-            that is listed or rated, with any further columns of the catalogue.
+            that is listed or rated.
         genres: ``genre_key, genre_mean``.
         users: ``user_id, user_ratings, user_mean``.
         user_genres: ``user_id, genre_key, user_genre_ratings, user_genre_mean`` of the groups
@@ -96,14 +98,21 @@ class FeatureMeans:
         )
         return cls(overall, min_group_size, items, genres, users, user_genres)
 
-    def apply(self, pairs: DataFrame) -> DataFrame:
+    def apply(self, pairs: DataFrame, learned: bool = False) -> DataFrame:
         """Add the features to rows that have ``user_id`` and ``item_id``; their ratings are unused.
 
-        Also added are the film's catalogue columns, ``item_ratings`` and ``user_ratings`` (0 if
-        unseen), and ``user_genre_ratings`` (null where the fallback is used).
+        Also added are ``genre_key``, ``item_ratings`` and ``user_ratings`` (0 if unseen), and
+        ``user_genre_ratings`` (null where the fallback is used). No text rides through the joins.
+        If the means were ``learned`` from these very rows, their counts give away the hot users and
+        films, which spares the joins a search for them.
         """
-        user_keys = KeyProfile(pairs, "user_id")
-        rows = lookup(_with_film(pairs, self.items), self.genres, "genre_key")
+        if learned:
+            item_keys = KeyProfile(self.items, "item_id", count="item_ratings")
+            user_keys = KeyProfile(self.users, "user_id", count="user_ratings")
+        else:
+            item_keys, user_keys = KeyProfile(pairs, "item_id"), KeyProfile(pairs, "user_id")
+        measure_together(self._film_numbers, self.genres, self.users, self.user_genres)
+        rows = lookup(_with_film(pairs, self._film_numbers, item_keys), self.genres, "genre_key")
         rows = lookup(rows, self.users, "user_id", profile=user_keys)
         rows = lookup(rows, self.user_genres, ["user_id", "genre_key"], profile=user_keys)
         unseen = dict.fromkeys(("item_mean", "user_mean", "genre_mean"), self.overall)
@@ -112,11 +121,35 @@ class FeatureMeans:
         user_genre_mean = F.coalesce("user_genre_mean", user_genre_fallback())
         return rows.withColumn("user_genre_mean", user_genre_mean)
 
+    @cached_property
+    def _film_numbers(self) -> DataFrame:
+        names = ("item_id", "genre_key", "release_year", "item_ratings", "item_mean")
+        return self.items.select(*names)
 
-def _with_film(rows: DataFrame, films: DataFrame) -> DataFrame:
+
+def with_own_features(
+    ratings: DataFrame, films: DataFrame, min_group_size: int = MIN_GROUP_SIZE
+) -> DataFrame:
+    """Add the features to valid ratings, with the means learned from those same ratings."""
+    return FeatureMeans.learn(ratings, films, min_group_size).apply(ratings, learned=True)
+
+
+def with_first_fallback(featured: DataFrame, name: str = "user_genre_mean") -> DataFrame:
+    """Add the user-genre feature with one value per group to the result of ``with_own_features``.
+
+    All rows of a group that is too small share the fallback of its first film, by lowest id.
+    """
+    # A large group has one value already, so it is left in as many parts as it comes in.
+    part = F.when(F.col("user_genre_ratings").isNotNull(), F.spark_partition_id())
+    group = Window.partitionBy("user_id", "genre_key", "_part")
+    first = F.min_by("user_genre_mean", "item_id").over(group)
+    return featured.withColumn("_part", part).withColumn(name, first).drop("_part")
+
+
+def _with_film(rows: DataFrame, films: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     """Add the films' columns; an unlisted film belongs with those that have no genre string."""
     key = F.coalesce("genre_key", genre_key(F.lit(None)))
-    return lookup(rows, films, "item_id").withColumn("genre_key", key)
+    return lookup(rows, films, "item_id", profile=profile).withColumn("genre_key", key)
 
 
 def _means(tallies: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -49,7 +49,8 @@ class RatingPredictor:
             strict: whether collinear features are an error, or are left out with a warning.
         """
         means = FeatureMeans.learn(ratings if means_from is None else means_from, films)
-        return cls(means, feature_moments(means.apply(ratings)).fit(FEATURES, strict=strict))
+        featured = means.apply(ratings, learned=means_from is None)
+        return cls(means, feature_moments(featured).fit(FEATURES, strict=strict))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the features, the ``prediction``, and that ``clamped`` to the rating scale.
@@ -59,8 +60,8 @@ class RatingPredictor:
         scored = self.means.apply(pairs).withColumn("prediction", self.model.predict())
         return scored.withColumn("clamped", clamp(F.col("prediction")))
 
-    def save(self, tables: TableSet) -> None:
-        """Store the coefficients together with the mean tables that they belong to."""
+    def save(self, tables: TableSet, **others: DataFrame) -> None:
+        """Store the coefficients together with the mean tables, and others, that they belong to."""
         estimates = self.model.estimates().items()
         settings = [(self.means.overall, self.means.min_group_size, list(self.model.weights))]
         tables.write(
@@ -69,12 +70,13 @@ class RatingPredictor:
                 "coefficients": small_table(tables.spark, estimates, _COEFFICIENTS),
                 "settings": small_table(tables.spark, settings, _SETTINGS),
             }
+            | others
         )
 
     @classmethod
     def load(cls, tables: TableSet) -> Self:
         """The predictor that was saved there last."""
-        saved = tables.read()
+        saved = tables.read(*_MEAN_TABLES, "coefficients", "settings")
         estimates = dict(saved.pop("coefficients").collect())
         overall, min_group_size, features = saved.pop("settings").first()
         model = LinearModel(estimates[INTERCEPT], {name: estimates[name] for name in features})

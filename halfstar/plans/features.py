@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.films import release_year
-from halfstar.operators.features import FEATURES, MIN_GROUP_SIZE, FeatureMeans, user_genre_fallback
+from halfstar.operators.features import (
+    FEATURES,
+    MIN_GROUP_SIZE,
+    FeatureMeans,
+    user_genre_fallback,
+    with_own_features,
+)
 from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.predictor import feature_moments
 from halfstar.operators.tallies import film_tallies, mean_rating
 from halfstar.session import concurrently
-from halfstar.sources.dataset import RATING_COLUMNS, Dataset, film_attributes
+from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.workspace import materialize, small_table
 
 
@@ -33,8 +39,11 @@ def rating_features(
     features.
     """
     data = Dataset(spark, data_dir)
-    means = FeatureMeans.learn(data.history, film_attributes(data.movies, "title"), min_group_size)
-    return means.apply(data.history).select(*RATING_COLUMNS, "title", "genres", *FEATURES)
+    means = FeatureMeans.learn(data.history, data.films, min_group_size)
+    featured = means.apply(data.history, learned=True)
+    item_keys = KeyProfile(means.items, "item_id", count="item_ratings")
+    titled = lookup(featured, data.movies, "item_id", profile=item_keys)
+    return titled.select(*RATING_COLUMNS, "title", "genres", *FEATURES)
 
 
 def train_only_features(
@@ -73,7 +82,7 @@ def user_genre_feature_first(
         F.min_by("item_mean", "item_id").alias("item_mean"),
     )
     user_keys = KeyProfile(data.history, "user_id")
-    rows = lookup(rows.drop("item_mean"), groups, key, profile=user_keys)
+    rows = lookup(rows.drop("item_mean"), materialize(groups), key, profile=user_keys)
     rows = lookup(rows, users, "user_id", profile=user_keys)
     supported = F.when(F.col("group_size") >= min_group_size, F.col("group_mean"))
     feature = supported.otherwise(user_genre_fallback()).alias("user_genre_mean")
@@ -87,7 +96,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     named in alphabetical order; ``correlation`` is null if either column is constant.
     """
     data = Dataset(spark, data_dir)
-    moments = feature_moments(FeatureMeans.learn(data.history, data.films).apply(data.history))
+    moments = feature_moments(with_own_features(data.history, data.films))
     pairs = combinations(sorted(moments.columns), 2)
     rows = [(a, b, moments.n_rows, moments.correlation(a, b)) for a, b in pairs]
     schema = "name_a STRING, name_b STRING, n_rows BIGINT, correlation DOUBLE"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import ceil_div, stacked
 from halfstar.functions.films import release_year
 from halfstar.functions.times import calendar_periods, is_plausible_ts, rating_day
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, with_catalogue
 from halfstar.operators.tallies import (
     TALLY_COLUMNS,
     distinct_count,
@@ -22,6 +22,7 @@ from halfstar.operators.tallies import (
 from halfstar.session import concurrently
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.tables import Store
+from halfstar.sources.workspace import small_table
 
 # The genres whose ratings the standing questions count.
 COUNTED_GENRES = ("Drama", "Comedy", "Thriller", "Romance")
@@ -40,7 +41,7 @@ def quick_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     ratings, rating = data.table("ratings"), F.col("rating")
-    films = ratings.groupBy("item_id").count().join(data.movies, "item_id")
+    films = with_catalogue(ratings.groupBy("item_id").count(), data.movies, "inner")
 
     def rows_in(genre: str) -> Column:
         counted = F.when(F.col("genres").contains(genre), F.col("count"))
@@ -109,24 +110,31 @@ def exploration_report(
 def preview_rows(spark: SparkSession, data_dir: str, *, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the first ratings, by user and film, with their titles and genres."""
     data = Dataset(spark, data_dir)
-    first = data.history.orderBy(*RATING_COLUMNS).limit(n_rows)
-    return lookup(first, data.movies, "item_id").orderBy(*RATING_COLUMNS)
+    first = data.history.orderBy(*RATING_COLUMNS).take(n_rows)
+    films = data.movies.where(F.col("item_id").isin([row.item_id for row in first]))
+    ratings = small_table(spark, first, data.history.schema)
+    return lookup(ratings, films, "item_id").orderBy(*RATING_COLUMNS)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the type and the missing values of each column of all ratings joined to their films."""
     data = Dataset(spark, data_dir)
-    facts = lookup(data.table("ratings"), data.movies, "item_id")
-    columns = [
-        F.struct(
+    ratings, n_rows = data.table("ratings"), F.col("n_rows")
+    own = [name for name in ratings.columns if name != "item_id"]
+    counts = [F.count(name).alias(name) for name in own]
+    by_film = ratings.groupBy("item_id").agg(F.count("*").alias("n_rows"), *counts)
+
+    def describe(name: str, data_type: str) -> Column:
+        n_present = F.col(name) if name in own else F.col(name).isNotNull().cast("int") * n_rows
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(name).isNull()).alias("n_missing"),
+            F.zeroifnull(F.sum(n_rows)).alias("n_rows"),
+            F.zeroifnull(F.sum(n_rows - n_present)).alias("n_missing"),
         )
-        for name, data_type in facts.dtypes
-    ]
-    return facts.agg(F.inline(F.array(*columns)))
+
+    columns = [describe(*column) for column in dict(ratings.dtypes + data.movies.dtypes).items()]
+    return with_catalogue(by_film, data.movies).agg(F.inline(F.array(*columns)))
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

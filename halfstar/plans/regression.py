@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scale import clamp
 from halfstar.operators.cross_validation import cross_validate
 from halfstar.operators.evaluation import evaluate
-from halfstar.operators.features import FEATURES, FeatureMeans, features_without
+from halfstar.operators.features import FEATURES, FeatureMeans, features_without, with_own_features
 from halfstar.operators.predictor import ORIGINS, RatingPredictor, feature_moments
 from halfstar.operators.regression import INTERCEPT, Moments
 from halfstar.session import concurrently
@@ -29,8 +29,7 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     value and two-sided p value. Fails if a feature is collinear.
     """
     data = Dataset(spark, data_dir)
-    featured = FeatureMeans.learn(data.history, data.films).apply(data.history)
-    return coefficient_table(spark, feature_moments(featured))
+    return coefficient_table(spark, feature_moments(with_own_features(data.history, data.films)))
 
 
 def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_features(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """The history and the probe ratings, each with features from the means over both."""
     means = FeatureMeans.learn(data.history.union(data.probe), data.films)
-    return means.apply(data.history), means.apply(data.probe)
+    return means.apply(data.history, learned=True), means.apply(data.probe)
 
 
 def pooled_predictor(data: Dataset, strict: bool = False) -> RatingPredictor:

@@ -96,10 +96,10 @@ class Table(_Versioned):
 class TableSet(_Versioned):
     """Tables that make sense only together, such as the two sides of a split."""
 
-    def read(self) -> dict[str, DataFrame]:
-        """The current tables by name, all from the same write."""
+    def read(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, by default all, each from the same latest write."""
         version, schemas = self._open()
-        return {name: self._scan(f"{version}/{name}", schema) for name, schema in schemas.items()}
+        return {name: self._scan(f"{version}/{name}", schemas[name]) for name in names or schemas}
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace all the tables and read them back."""

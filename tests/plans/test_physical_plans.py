@@ -1,6 +1,7 @@
 """The plans read and shuffle no more than they need to."""
 
 import re
+from itertools import dropwhile, takewhile
 
 import pytest
 
@@ -51,3 +52,20 @@ def test_both_user_lookups_share_one_shuffle_of_the_ratings(spark, sample_dir, n
     pairs = spark.range(100_000).selectExpr("id AS user_id", "id AS item_id")
     plan = plan_of(FeatureMeans.learn(data.history, data.films).apply(pairs))
     assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
+
+
+def test_titles_join_the_features_only_after_the_shuffle_by_user(spark, sample_dir, no_broadcast):
+    plan = plan_of(features.rating_features(spark, sample_dir))
+    shuffle, *rest = dropwhile(lambda line: "partitioning(user_id" not in line, plan.splitlines())
+    below = takewhile(lambda line: line.index("-") > shuffle.index("-"), rest)
+    assert "title" in plan and not re.search("title|genres", "".join(below))
+
+
+def test_the_shape_is_counted_per_film_before_any_shuffle(spark, sample_dir, no_broadcast):
+    up_to_the_scan = plan_of(profile.table_shape(spark, sample_dir)).split("/ratings.parquet")[0]
+    assert up_to_the_scan.rindex("Exchange") < up_to_the_scan.rindex("partial_count")
+
+
+def test_the_preview_is_fixed_before_it_meets_the_catalogue(spark, sample_dir, no_broadcast):
+    plan = plan_of(profile.preview_rows(spark, sample_dir))
+    assert not rating_scans(plan) and "In(item_id" in plan
