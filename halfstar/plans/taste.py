@@ -4,16 +4,18 @@ Both matrices have one row per cohort member. A cell is the member's mean rating
 mean of all ratings if they gave none. Row means and then column means are subtracted.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cohort import MAX_MEAN, MIN_RANK_SHARE, Cohort
 from halfstar.operators.evaluation import evaluate
 from halfstar.operators.features import FEATURES, FeatureMeans
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyProfile, lookup, lookup_user_and_item, with_catalogue
 from halfstar.operators.matrices import SparseMatrix
 from halfstar.operators.ordering import repeat_rows, with_position
-from halfstar.operators.pca import Components, all_variances
+from halfstar.operators.pca import Components, variances_above
 from halfstar.operators.predictor import ORIGINS
 from halfstar.operators.regression import Moments
 from halfstar.operators.splitting import stratified_draw
@@ -29,6 +31,7 @@ ORDINARY_LOADINGS = {1: (-0.05, 0.075), 2: (-0.075, 0.05)}
 # Components with no more than this share of the variance are not listed.
 MIN_VARIANCE_SHARE = 1e-6
 
+_COLUMNS_PER_TILE = 256
 _VARIANCES = "component INT, sdev DOUBLE, variance_share DOUBLE, cumulative_share DOUBLE"
 
 
@@ -56,10 +59,19 @@ def user_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     cohort = Cohort.select(data.history)
     cells, columns, n_columns = _numbered(cohort.genre_cells(data.movies), "genres")
+    tile = F.ceil(F.col("position") / _COLUMNS_PER_TILE).alias("tile")
+    labels = columns.groupBy(tile).agg(F.collect_list(F.struct(*columns.columns)).alias("columns"))
+    rated = lookup(cells, columns, "genres").groupBy("user_id", tile)
+    rated = rated.agg(F.map_from_entries(F.collect_list(F.struct("position", "cell"))).alias("own"))
+
+    # Rows are shuffled as tiles that hold only the rated cells, and are filled in at the very end.
     users = cells.groupBy("user_id").agg(_row_mean(cohort, n_columns))
-    grid = lookup(repeat_rows(users, F.lit(n_columns)), columns, "position")
+    tiles = repeat_rows(users, F.lit(math.ceil(n_columns / _COLUMNS_PER_TILE)), "tile")
+    sparse = tiles.join(rated, ["user_id", "tile"], "left")
+    labelled = lookup(sparse, materialize(labels), "tile", profile=KeyProfile(tiles, "tile"))
+    grid = labelled.select("*", F.inline("columns"))
     cell = F.coalesce("cell", F.lit(cohort.overall_mean))
-    return lookup(grid, cells, ["user_id", "genres"]).select(
+    return grid.withColumn("cell", F.try_element_at("own", "position")).select(
         "user_id",
         "genres",
         F.col("cell").isNotNull().alias("observed"),
@@ -71,12 +83,13 @@ def user_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cohort's film matrix as one sparse row per member, with the films' titles.
 
-    Columns are numbered from 0 by ascending film id. ``row_mean`` includes the filled cells.
+    Columns are numbered from 0 by ascending film id. ``row_mean`` includes the filled cells. A
+    member's whole row is built in one task; ``user_item_cells`` has no such limit.
     """
     data = Dataset(spark, data_dir)
     cohort = Cohort.select(data.history)
     cells, columns, n_columns = _numbered(cohort.item_cells(), "item_id")
-    labels = materialize(columns.join(data.movies.select("item_id", "title"), "item_id", "left"))
+    labels = materialize(with_catalogue(columns, data.movies.select("item_id", "title")))
     entry = F.struct((F.col("position") - 1).alias("position"), "cell", "title")
     rows = lookup(cells, labels, "item_id").groupBy("user_id")
     entries = F.sort_array(F.collect_list(entry)).alias("entries")
@@ -90,14 +103,29 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_item_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cohort's film matrix as one row per rated cell, however many one member has.
+
+    It holds what ``user_item_matrix`` does: ``user_id, position, item_id, title, cell, row_mean``.
+    """
+    data = Dataset(spark, data_dir)
+    cohort = Cohort.select(data.history)
+    cells, columns, n_columns = _numbered(cohort.item_cells(), "item_id")
+    users = materialize(cells.groupBy("user_id").agg(_row_mean(cohort, n_columns)))
+    labels = materialize(with_catalogue(columns, data.movies.select("item_id", "title")))
+    position = (F.col("position") - 1).alias("position")
+    labelled = lookup_user_and_item(cells, users, labels)
+    return labelled.select("user_id", position, "item_id", "title", "cell", "row_mean")
+
+
 def pca_genre_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the cohort's genre taste each principal component explains.
 
     If the first few explain little, a handful of factors cannot describe a user. One row per
     ``component``, with its scores' standard deviation, its share and the running share.
     """
-    variances = small_table(spark, all_variances(_genre_matrix(spark, data_dir)), _VARIANCES)
-    return variances.where(F.col("variance_share") > MIN_VARIANCE_SHARE)
+    variances = variances_above(_genre_matrix(spark, data_dir), MIN_VARIANCE_SHARE)
+    return small_table(spark, variances, _VARIANCES)
 
 
 def pca_user_factors(
@@ -138,12 +166,12 @@ def pca_extreme_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_item_variance(spark: SparkSession, data_dir: str, *, k: int = N_FACTORS) -> DataFrame:
-    """Show, to within 1%, how much variance the film matrix's first ``k`` components explain.
+    """Show how much variance the film matrix's first ``k`` components explain.
 
     The columns are those of ``pca_genre_variance``. Shares are of the whole matrix's variance, over
     all films however many.
     """
-    components = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.01)
+    components = Components.of(_item_matrix(spark, data_dir), k)
     return small_table(spark, components.variances(), _VARIANCES)
 
 
@@ -152,14 +180,14 @@ def pca_item_loadings(spark: SparkSession, data_dir: str, *, k: int = 2) -> Data
 
     Films that lie close together are liked by the same members. One row per film, with its title.
     """
-    loadings = Components.of(_item_matrix(spark, data_dir), k, tolerance=0.001).loadings()
+    loadings = Components.of(_item_matrix(spark, data_dir), k).loadings()
     titles = Dataset(spark, data_dir).movies.select("item_id", "title")
-    return titles.join(loadings, "item_id", "right")
+    return with_catalogue(loadings, titles).select(*titles.columns, *loadings.columns[1:])
 
 
 def pca_item_scores(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
     """Give each cohort member's scores on the film matrix's first ``k`` components."""
-    return Components.of(_item_matrix(spark, data_dir), k, tolerance=0.001).scores()
+    return Components.of(_item_matrix(spark, data_dir), k).scores()
 
 
 def ols_with_factors(
@@ -173,14 +201,20 @@ def ols_with_factors(
 ) -> DataFrame:
     """Test on a fresh hold-out whether the users' genre factors improve the regression.
 
-    Factors that ``output_dir`` already has are reused; users outside the cohort have factors of 0.
-    Features and factors are computed before the split.
+    Factors that ``output_dir`` already has are reused if there are enough of them. Users outside
+    the cohort have factors of 0. Features and factors are computed before the split.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     saved, names = store.table(FACTOR_TABLE), [f"pc{i + 1}" for i in range(n_factors)]
+
+    def obtain_factors() -> DataFrame:
+        if not (saved.exists() and set(names) <= set(saved.read().columns)):
+            pca_user_factors(spark, data_dir, store.folder, k=max(n_factors, N_FACTORS))
+        return saved.read().select("user_id", *names)
+
     factors, means, drawn = concurrently(
         spark,
-        lambda: saved.read() if saved.exists() else pca_user_factors(spark, data_dir, store.folder),
+        obtain_factors,
         lambda: FeatureMeans.learn(data.history, data.films),
         lambda: stratified_draw(data.history, share, seed),
     )

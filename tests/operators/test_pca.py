@@ -24,46 +24,60 @@ def random_matrix(n_rows: int, n_columns: int) -> np.ndarray:
     return rng.normal(-0.5, 1, filled.shape) * filled
 
 
-@pytest.mark.parametrize("max_direct_size", [pca.MAX_DIRECT_SIZE, 0], ids=["direct", "lanczos"])
-@pytest.mark.parametrize("shape", [(40, 90), (90, 25), (3, 30)])
-def test_components_equal_the_dense_ones(spark, shape, max_direct_size):
-    dense = random_matrix(*shape)
+def assert_dense_components(spark, dense: np.ndarray, k: int) -> None:
     variances, loadings = brute_force.components(pd.DataFrame(dense))
-    loadings = loadings.reindex(columns=range(4), fill_value=0.0)
+    loadings = loadings.reindex(columns=range(k), fill_value=0.0)
     scores = brute_force.centred(pd.DataFrame(dense)) @ loadings
 
-    found = pca.Components.of(sparse(spark, dense), 4, max_direct_size=max_direct_size)
+    found = pca.Components.of(sparse(spark, dense), k)
     shares = [component.variance_share for component in found.variances()]
-    np.testing.assert_allclose(shares, (variances / variances.sum())[:4])
-    assert_rows(found.loadings(), loadings.reset_index(), tolerance=1e-6)
-    assert_rows(found.scores(), scores.reset_index(), tolerance=1e-6)
+    np.testing.assert_allclose(shares, (variances / variances.sum())[:k])
+    assert_rows(found.loadings(), loadings.reset_index(), tolerance=1e-7)
+    assert_rows(found.scores(), scores.reset_index(), tolerance=1e-7)
 
 
-@pytest.mark.parametrize("steps_per_restart", [12, 4])
-def test_lanczos_meets_its_tolerance_on_a_flat_spectrum(spark, monkeypatch, steps_per_restart):
-    monkeypatch.setattr(eigen, "_STEPS_PER_RESTART", steps_per_restart)
-    dense = random_matrix(500, 700)
-    variances, _ = brute_force.components(pd.DataFrame(dense))
-    found = pca.Components.of(sparse(spark, dense), 5, tolerance=0.01, max_direct_size=0)
-    np.testing.assert_allclose(found.eigenvalues / 499, variances[:5], rtol=0.01)
-    loadings = found.loadings().drop("item_id").toPandas().to_numpy()
-    np.testing.assert_allclose(loadings.T @ loadings, np.eye(5), atol=1e-8)
+@pytest.mark.parametrize("shape", [(40, 90), (90, 25), (3, 30)])
+def test_components_equal_the_dense_ones(spark, shape, eigensolver):
+    assert_dense_components(spark, random_matrix(*shape), 4)
 
 
-def test_lanczos_finds_the_components_beside_an_overwhelming_one(spark):
+def test_lanczos_is_as_exact_across_restarts_on_a_flat_spectrum(spark, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    monkeypatch.setattr(eigen, "_MAX_BLOCKS", 8)
+    assert_dense_components(spark, random_matrix(500, 700), 5)
+
+
+def test_lanczos_finds_the_variances_beside_an_overwhelming_one(spark, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
     dense = random_matrix(120, 200)
     dense[0] *= 10_000
     variances, _ = brute_force.components(pd.DataFrame(dense))
-    found = pca.Components.of(sparse(spark, dense), 3, tolerance=0.01, max_direct_size=0)
-    np.testing.assert_allclose(found.eigenvalues / 119, variances[:3], rtol=0.01)
+    found = pca.Components.of(sparse(spark, dense), 3)
+    np.testing.assert_allclose(found.eigenvalues / 119, variances[:3], rtol=1e-6)
+
+
+def test_lanczos_is_as_exact_at_a_variance_ratio_of_a_million(spark, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    dense = random_matrix(120, 200)
+    dense[0] *= 2_000
+    variances, _ = brute_force.components(pd.DataFrame(dense))
+    assert variances[0] > 1e6 * variances[1]
+    assert_dense_components(spark, dense, 3)
+
+
+def test_all_variances_are_found_block_by_block_even_if_many_tie(spark, monkeypatch, eigensolver):
+    monkeypatch.setattr(pca, "COMPONENTS_PER_BLOCK", 20)
+    dense = np.diag([5.0, 4.0] + [1.0] * 45 + [0.001] * 8)
+    variances, _ = brute_force.components(pd.DataFrame(dense))
+    found = pca.variances_above(sparse(spark, dense), 1e-6)
+    np.testing.assert_allclose([component.sdev**2 for component in found], variances[:47])
 
 
-@pytest.mark.parametrize("max_direct_size", [pca.MAX_DIRECT_SIZE, 0], ids=["direct", "lanczos"])
 @pytest.mark.parametrize("rank", [0, 2])
-def test_no_components_beyond_the_rank(spark, no_broadcast, rank, max_direct_size):
+def test_no_components_beyond_the_rank(spark, no_broadcast, rank, eigensolver):
     rng = np.random.default_rng(2)
     offsets = np.add.outer(rng.normal(size=50), rng.normal(size=60))
     dense = offsets + rng.normal(size=(50, rank)) @ rng.normal(size=(rank, 60))
-    found = pca.Components.of(sparse(spark, dense), 3, max_direct_size=max_direct_size)
+    found = pca.Components.of(sparse(spark, dense), 3)
     assert len(found.variances()) == rank
     assert_rows(found.scores().groupBy("pc3").count(), [(0.0, 50)])

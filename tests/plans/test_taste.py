@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import taste
 from halfstar.plans.common_sql import FEATURES, HISTORY, drawn, featured
+from halfstar.plans.taste_sql import USER_GENRE_MATRIX, USER_ITEM_MATRIX
 from halfstar.sources.tables import Store
 from tests import brute_force
 from tests.brute_force import NO_GENRES, centred, cohort_matrix, components
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
 
 
 def variance_rows(variances: np.ndarray) -> list[tuple]:
@@ -23,48 +24,48 @@ def user_scores(data_dir: str, k: int, column: str = "genres") -> pd.DataFrame:
     return scores.rename(columns=lambda index: f"pc{index + 1}").reset_index()
 
 
-def test_genre_variances(spark, data_dir):
+def test_genre_variances(spark, data_dir, eigensolver):
     variances, _ = components(cohort_matrix(data_dir, "genres"))
     expected = variance_rows(variances)[: np.sum(variances > variances.sum() / 1e6)]
     assert_rows(taste.pca_genre_variance(spark, data_dir), expected)
 
 
-def test_item_variances(spark, data_dir):
+def test_item_variances(spark, data_dir, eigensolver):
     variances, _ = components(cohort_matrix(data_dir, "item_id"))
     assert_rows(taste.pca_item_variance(spark, data_dir), variance_rows(variances)[:13])
 
 
-def test_user_factors_are_saved_projections(spark, data_dir, tmp_path):
+def test_user_factors_are_saved_projections(spark, data_dir, tmp_path, eigensolver):
     expected = user_scores(data_dir, 13)
     assert_rows(taste.pca_user_factors(spark, data_dir, tmp_path), expected)
     assert_rows(Store(spark, tmp_path).table("user_factors").read(), expected)
 
 
-def test_genre_loadings(spark, data_dir):
+def test_genre_loadings(spark, data_dir, eigensolver):
     _, loadings = components(cohort_matrix(data_dir, "genres"))
     result = taste.pca_genre_loadings(spark, data_dir).fillna(NO_GENRES)
     assert_rows(result, loadings[[0, 1]].reset_index())
 
 
-def test_extreme_loadings(spark, data_dir):
+def test_extreme_loadings(spark, data_dir, eigensolver):
     _, loadings = components(cohort_matrix(data_dir, "genres"))
     expected = [(1, genres, x) for genres, x in loadings[0].items() if x < -0.05 or x > 0.075]
     expected += [(2, genres, x) for genres, x in loadings[1].items() if x < -0.075 or x > 0.05]
     assert_rows(taste.pca_extreme_loadings(spark, data_dir).fillna(NO_GENRES), expected)
 
 
-def test_item_loadings_carry_titles(spark, data_dir):
+def test_item_loadings_carry_titles(spark, data_dir, eigensolver):
     _, loadings = components(cohort_matrix(data_dir, "item_id"))
     titles = frame(data_dir, "FROM movies").set_index("item_id").title
     expected = loadings.assign(title=titles)[["title", 0, 1]].reset_index()
     assert_rows(taste.pca_item_loadings(spark, data_dir), expected)
 
 
-def test_item_scores(spark, data_dir):
+def test_item_scores(spark, data_dir, eigensolver):
     assert_rows(taste.pca_item_scores(spark, data_dir), user_scores(data_dir, 2, "item_id"))
 
 
-def test_regression_with_factors(spark, data_dir):
+def test_regression_with_factors(spark, data_dir, eigensolver):
     rows = frame(data_dir, f"FROM {featured(drawn(HISTORY, seed=3, one_in=5), HISTORY)}")
     factors = ["pc1", "pc2", "pc3", "pc4"]
     rows = rows[rows.release_year.notna()].merge(user_scores(data_dir, 4), "left", "user_id")
@@ -89,3 +90,29 @@ def test_saved_factors_are_reused_and_zero_ones_left_out(spark, sample_dir, tmp_
     taste.ols_with_factors(spark, sample_dir, tmp_path)
     plain, with_factors = (row.rmse for row in store.table("factor_results").read().collect())
     assert with_factors == pytest.approx(plain, rel=1e-12)
+
+
+def test_too_few_saved_factors_are_made_anew(spark, sample_dir, tmp_path):
+    taste.pca_user_factors(spark, sample_dir, tmp_path, k=2)
+    assert taste.ols_with_factors(spark, sample_dir, tmp_path).count() == 2
+    assert_rows(Store(spark, tmp_path).table("user_factors").read(), user_scores(sample_dir, 13))
+
+
+def test_the_matrices_of_a_cohort_in_which_one_member_has_a_third_of_the_cells(
+    spark, tmp_path, no_broadcast
+):
+    sizes = {0: 600} | dict.fromkeys(range(1, 7), 200) | dict.fromkeys(range(10, 110), 1)
+    ratings = [
+        (user, (user * 50 + i) % 600, 0.5 + i % 3, 0) for user, n in sizes.items() for i in range(n)
+    ]
+    movies = [(item, f"Film {item}", f"Genre {item}") for item in range(590)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
+
+    dense = taste.user_genre_matrix(spark, data_dir)
+    assert_matches_sql(dense, data_dir, USER_GENRE_MATRIX)
+    assert plan_of(dense).index("Generate inline") < plan_of(dense).index("Exchange")
+
+    cells = taste.user_item_cells(spark, data_dir).drop("item_id")
+    columns = "user_id, unnest(positions), unnest(titles), unnest(cells), row_mean"
+    assert_rows(cells, frame(data_dir, f"SELECT {columns} FROM ({USER_ITEM_MATRIX})"))
+    assert cells.count() == 1_800
