@@ -1,15 +1,29 @@
 """The tallies behind the four mean features, kept current as ratings are delivered."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.features import FeatureMeans, genre_key
-from halfstar.operators.tallies import film_tallies, roll_up, tally, user_genre_tallies
+from halfstar.operators.features import MIN_GROUP_SIZE, user_genre_fallback
+from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.operators.tallies import film_tallies, mean_rating, roll_up, tally, user_genre_tallies
+from halfstar.session import concurrently
 from halfstar.sources.batches import AppendTable, TotalsTable
 from halfstar.sources.tables import Store
-
+from halfstar.sources.workspace import materialize
+
+# A period that comes before all others.
+THE_PAST = -(1 << 62)
+
+# Each mean's keys, the stored grain that it is summed from, and the fewest ratings that it needs.
+_MEANS = {
+    "overall_mean": ((), "genres", 1),
+    "genre_mean": (("genres",), "genres", 1),
+    "item_mean": (("item_id",), "item", 1),
+    "user_mean": (("user_id",), "user", 1),
+    "user_genre_mean": (("user_id", "genres"), "user_genres", MIN_GROUP_SIZE),
+}
 _KEYS = ("grain", "user_id", "item_id", "genres")
 _TALLY_SCHEMA = """
     grain STRING, user_id BIGINT, item_id BIGINT, genres STRING, n_ratings BIGINT, rating_sum DOUBLE
@@ -35,17 +49,44 @@ class StoredTallies:
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
         self.table.write(number, stacked)
 
-    def means_for(self, pairs: DataFrame, films: DataFrame, before: int) -> FeatureMeans:
-        """The means as they stood before a batch, merged only for the users in ``pairs``."""
-        changes = self.table.changes(before)
-        theirs = changes.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
-
-        def merged(rows: DataFrame, grain: str) -> DataFrame:
-            return self.table.merge(rows.where(F.col("grain") == grain))
-
-        by_item, by_user = merged(changes, "item"), merged(theirs, "user")
-        by_user_genre = merged(theirs, "user_genres").withColumn("genre_key", genre_key())
-        return FeatureMeans.from_tallies(by_item, by_user, by_user_genre, films)
+    def features_as_of(self, events: DataFrame, recent: DataFrame, before: int) -> DataFrame:
+        """Add the four mean features to events, as they stood when each one's ``period`` began.
+
+        The ``events`` have ``genres``, and are not yet counted in the batches ``before`` a number.
+        ``recent`` are the counted events from the first of their periods onwards. All periods are
+        done in one pass, and only the events' own keys are merged.
+        """
+        stored = self.table.changes(before).withColumn("period", F.lit(THE_PAST))
+
+        def means(name: str) -> DataFrame:
+            keys, grain, least = _MEANS[name]
+            past = stored.where(F.col("grain") == grain)
+            if keys:
+                past = lookup(past, events.select(*keys).distinct(), keys, "left_semi")
+            changes = [
+                past.select(*keys, "period", "n_ratings", "rating_sum"),
+                recent.select(*keys, F.lit(THE_PAST), F.lit(-1), -F.col("rating")),
+                *(rows.select(*keys, "period", F.lit(1), "rating") for rows in (recent, events)),
+            ]
+            sums = {column: F.sum(column) for column in ("n_ratings", "rating_sum")}
+            by_period = reduce(DataFrame.union, changes).groupBy(*keys, "period")
+            earlier = Window.partitionBy(*keys).orderBy("period")
+            earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+            return materialize(
+                by_period.agg(*[total.alias(column) for column, total in sums.items()])
+                .withColumns({column: total.over(earlier) for column, total in sums.items()})
+                .where(F.col("n_ratings") >= least)
+                .select(*keys, "period", mean_rating().alias(name))
+            )
+
+        rows = events
+        for table in concurrently(events.sparkSession, *[partial(means, name) for name in _MEANS]):
+            keys = table.columns[:-1]
+            rows = lookup(rows, table, keys, profile=KeyProfile(events, *keys))
+        plain = ("item_mean", "user_mean", "genre_mean")
+        rows = rows.withColumns({name: F.coalesce(name, "overall_mean") for name in plain})
+        user_genre_mean = F.coalesce("user_genre_mean", user_genre_fallback())
+        return rows.withColumn("user_genre_mean", user_genre_mean).drop("overall_mean")
 
 
 class DeliveredTallies:

@@ -42,9 +42,9 @@ class AppendTable:
         """The rows of one batch."""
         return self._part("batches", number).read().drop(BATCH)
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._scan(list(self._locations("batches").values())).drop(BATCH)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows; with ``before``, as they were before that batch."""
+        return self._scan(list(self._locations("batches", before=before).values())).drop(BATCH)
 
     def _part(self, kind: str, number: int) -> Table:
         return Table(self.spark, f"{self.path}/{kind}/{number:012d}")

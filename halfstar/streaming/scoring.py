@@ -1,33 +1,32 @@
 """Predicting ratings as they arrive, with a fixed model or with one that keeps learning."""
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import squared_error
+from halfstar.functions.scale import clamp
 from halfstar.functions.times import received_day
-from halfstar.operators.features import FEATURES, FeatureMeans
-from halfstar.operators.incremental import StoredTallies, arrival_windows
-from halfstar.operators.predictor import ORIGINS, RatingPredictor, feature_moments
+from halfstar.operators.features import FEATURES, with_own_features
+from halfstar.operators.incremental import THE_PAST, StoredTallies
+from halfstar.operators.joins import lookup
+from halfstar.operators.predictor import ORIGINS, feature_moments
 from halfstar.operators.regression import Moments
 from halfstar.plans.serving import saved_predictor
 from halfstar.session import concurrently
 from halfstar.sources.batches import AppendTable, TotalsTable
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
-from halfstar.sources.workspace import small_table
+from halfstar.sources.workspace import materialize, small_table
 from halfstar.streaming.runner import catch_up, staged, valid_events
 
-# A batch may be a long backlog, so the online model learns between this many spans of it.
-STEPS_PER_BATCH = 3
-
 _DAILY_ERROR = "received_day DATE, n_scored BIGINT, prediction_sum DOUBLE, error_sum DOUBLE"
-_MODELS = """
-    model_version BIGINT, n_rows BIGINT, means ARRAY<DOUBLE>, scatter ARRAY<ARRAY<DOUBLE>>
-"""
+_MOMENTS = "period BIGINT, n_rows BIGINT, means ARRAY<DOUBLE>, scatter ARRAY<ARRAY<DOUBLE>>"
 _PREDICTIONS = """
     event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, received_at TIMESTAMP,
-    item_mean DOUBLE, user_mean DOUBLE, genre_mean DOUBLE, user_genre_mean DOUBLE,
+    genres STRING, item_mean DOUBLE, user_mean DOUBLE, genre_mean DOUBLE, user_genre_mean DOUBLE,
     release_year INT, model_version BIGINT, prediction DOUBLE
 """
 
@@ -71,73 +70,97 @@ def stream_online_scoring(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    period_seconds: int = 86_400,
 ) -> DataFrame:
     """Predict each arriving rating first, then let it update the means and the regression.
 
+    The model is renewed once per period of arrival time, by default each UTC day. An event is
+    predicted from the history and from the events of earlier periods, so its error is honest. As
+    long as files come in order of arrival, it does not matter how they are batched.
+
     Gives one row per valid event, with the features it was predicted from and the
-    ``model_version``. Version 0 knows the history only. No prediction has seen its own rating, so
-    their errors are honest; which version an event meets depends on how the events were batched.
+    ``model_version``, which is the start of its period in Unix seconds.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     predictor = OnlinePredictor(store, data.films)
     if not predictor.is_started():
         predictor.start(data.history)
 
-    def score_and_learn(number: int, events: DataFrame) -> None:
-        for step, window in enumerate(arrival_windows(events, STEPS_PER_BATCH)):
-            predictor.advance(number * STEPS_PER_BATCH + step, window)
-
+    arrival = F.unix_seconds("received_at")
     events = valid_events(data, files_per_batch)
-    catch_up(events, store, "online_scoring", staged(spark, score_and_learn))
+    events = events.withColumn("period", arrival - F.pmod(arrival, F.lit(period_seconds)))
+    catch_up(events, store, "online_scoring", staged(spark, predictor.advance))
     return predictor.predictions.read()
 
 
 class OnlinePredictor:
-    """A predictor whose every version is stored, so that any step can be repeated after a stop.
+    """A predictor whose state is stored after every batch, so that any batch can be repeated.
 
-    The regression is refitted from accumulated moments, in which each rating counts with the
-    features it had when it arrived. A step therefore never reads earlier ratings again.
+    The regression is refitted from each period's moments, in which a rating counts with the
+    features it had when it arrived. So a period that has ended is never read again.
     """
 
     def __init__(self, store: Store, films: DataFrame):
         self.predictions = AppendTable(store.spark, store.path("online/predictions"), _PREDICTIONS)
-        self._models = AppendTable(store.spark, store.path("online/models"), _MODELS)
+        self._moments = AppendTable(store.spark, store.path("online/moments"), _MOMENTS)
         self._tallies = StoredTallies(Store(store.spark, store.path("online")))
         self._spark, self._films = store.spark, films
 
     def is_started(self) -> bool:
-        """Whether some run has learned version 0."""
-        return self._models.has(0)
+        """Whether some run has learned from the history."""
+        return self._moments.has(0)
 
     def start(self, history: DataFrame) -> None:
-        """Learn version 0 from the history."""
+        """Learn from the history."""
         moments, _ = concurrently(
             self._spark,
-            lambda: feature_moments(FeatureMeans.learn(history, self._films).apply(history)),
+            lambda: feature_moments(with_own_features(history, self._films)),
             lambda: self._tallies.add(0, history, self._films),
         )
-        self._save(0, moments)
-
-    def advance(self, version: int, events: DataFrame) -> None:
-        """Predict valid ``events`` with one version, and learn the next version from them."""
-        moments = self.moments(version)
-        means = self._tallies.means_for(events, self._films, before=version + 1)
-        scored = RatingPredictor(means, moments.fit(FEATURES, strict=False)).score(events)
-        # The regression needs a release year; without one, its strongest feature stands in.
-        prediction = F.coalesce("clamped", "user_genre_mean")
-        labels = {"model_version": F.lit(version).cast("long"), "prediction": prediction}
-        predicted = self.predictions.write(version, scored.withColumns(labels))
+        self._save(0, {THE_PAST: moments})
+
+    def advance(self, number: int, events: DataFrame) -> None:
+        """Predict a batch of valid events that have a ``period``, and learn from them."""
+        periods = events.agg(F.collect_set("period")).first()[0]
+        recent = self.predictions.read(before=number).withColumnRenamed("model_version", "period")
+        recent = recent.where(F.col("period") >= min(periods, default=None))
+        rows = materialize(lookup(events, self._films, "item_id"))
+        featured = materialize(self._tallies.features_as_of(rows, recent, before=number + 1))
+
+        nothing = Moments.empty(list(ORIGINS))
+        moments = dict.fromkeys(periods, nothing) | self._load(number)
+        for period, added in Moments.by_group(featured, "period", ORIGINS).items():
+            moments[period] += added
+        in_order = sorted(moments)
+        known = dict(zip(in_order, accumulate(map(moments.get, in_order), initial=nothing)))
+        predicted = self._predict(featured, {period: known[period] for period in periods})
         concurrently(
             self._spark,
-            lambda: self._save(version + 1, moments + feature_moments(predicted)),
-            lambda: self._tallies.add(version + 1, events, self._films),
+            lambda: self.predictions.write(number, predicted),
+            lambda: self._save(number + 1, moments),
+            lambda: self._tallies.add(number + 1, events, self._films),
         )
 
-    def moments(self, version: int) -> Moments:
-        """What a version's regression is fitted from."""
-        saved = self._models.batch(version).first()
-        return Moments(tuple(ORIGINS), saved.n_rows, np.array(saved.means), np.array(saved.scatter))
-
-    def _save(self, version: int, moments: Moments) -> None:
-        row = (version, moments.n_rows, moments.means.tolist(), moments.scatter.tolist())
-        self._models.write(version, small_table(self._spark, [row], _MODELS))
+    def _predict(self, featured: DataFrame, known: dict[int, Moments]) -> DataFrame:
+        """Apply to each row the regression on what was known when its period began."""
+        models = [
+            (period, list(moments.fit(FEATURES, strict=False).estimates().values()))
+            for period, moments in known.items()
+        ]
+        models = small_table(self._spark, models, "period BIGINT, estimates ARRAY<DOUBLE>")
+        estimates = F.col("estimates")
+        fitted = sum((estimates[i] * F.col(x) for i, x in enumerate(FEATURES, 1)), estimates[0])
+        # The regression needs a release year; without one, its strongest feature stands in.
+        prediction = F.coalesce(clamp(fitted), "user_genre_mean")
+        labels = {"model_version": F.col("period"), "prediction": prediction}
+        return lookup(featured, models, "period").withColumns(labels)
+
+    def _load(self, number: int) -> dict[int, Moments]:
+        return {
+            period: Moments(tuple(ORIGINS), n_rows, np.array(means), np.array(scatter))
+            for period, n_rows, means, scatter in self._moments.batch(number).collect()
+        }
+
+    def _save(self, number: int, moments: dict[int, Moments]) -> None:
+        rows = [(key, m.n_rows, m.means.tolist(), m.scatter.tolist()) for key, m in moments.items()]
+        self._moments.write(number, small_table(self._spark, rows, _MOMENTS).coalesce(1))

@@ -83,23 +83,18 @@ def events_in(predictions: pd.DataFrame) -> str:
     return f"(FROM {EVENTS} WHERE list_contains({predictions.event_id.tolist()}, event_id))"
 
 
-def test_online_predictions_use_exactly_what_arrived_before_them(spark, tmp_path, monkeypatch):
-    output = tmp_path / "output"
-    data_dir = deliver(tmp_path, 0)
-    with crash_after_writing(monkeypatch, batch=2):
-        scoring.stream_online_scoring(spark, data_dir, output)
-    deliver(tmp_path, 1)
-    result = scoring.stream_online_scoring(spark, data_dir, output).toArrow().to_pandas()
-
-    assert_rows(result[["event_id"]], frame(data_dir, f"SELECT event_id FROM {EVENTS}"))
-    assert result.model_version.nunique() == 2 * scoring.STEPS_PER_BATCH
+def test_online_predictions_use_exactly_the_earlier_periods(spark, odd_dir, no_broadcast):
+    result = scoring.stream_online_scoring(spark, odd_dir).toArrow().to_pandas()
+    days = f"SELECT event_id, epoch(received_at)::BIGINT // 86400 * 86400 FROM {EVENTS}"
+    assert_rows(result[["event_id", "model_version"]], frame(odd_dir, days))
+    assert result.model_version.nunique() > 2
 
-    fitted = brute_force.history_features(data_dir).dropna(subset="release_year")
+    fitted = brute_force.history_features(odd_dir).dropna(subset="release_year")
     design, labels = brute_force.design(fitted), fitted.rating.to_numpy()
     for version, rows in result.groupby("model_version"):
         earlier = events_in(result[result.model_version < version])
         known = f"(FROM {HISTORY} UNION ALL BY NAME {earlier})"
-        expected = frame(data_dir, f"FROM {featured(events_in(rows), known)}")
+        expected = frame(odd_dir, f"FROM {featured(events_in(rows), known)}")
         assert_rows(rows[["event_id", *FEATURES[:4]]], expected[["event_id", *FEATURES[:4]]])
 
         dated, undated = rows[rows.release_year.notna()], rows[rows.release_year.isna()]
@@ -108,3 +103,16 @@ def test_online_predictions_use_exactly_what_arrived_before_them(spark, tmp_path
         np.testing.assert_allclose(dated.prediction, predictions)
         np.testing.assert_allclose(undated.prediction, undated.user_genre_mean)
         design, labels = np.vstack([design, brute_force.design(dated)]), np.r_[labels, dated.rating]
+
+
+def test_online_predictions_ignore_batching_and_crashes(spark, odd_dir, tmp_path, monkeypatch):
+    tables, output = odd_tables(), tmp_path / "output"
+    events = sorted(tables.pop("rating_events"), key=lambda event: event[-1])
+    third = len(events) // 3
+    write_tables(tmp_path, rating_events=events[:third], **tables)
+    data_dir = write_tables(tmp_path, rating_events=events[third : third + 3])
+    with crash_after_writing(monkeypatch, batch=2):
+        scoring.stream_online_scoring(spark, data_dir, output, files_per_batch=1)
+    write_tables(tmp_path, rating_events=events[third + 3 :])
+    in_batches = scoring.stream_online_scoring(spark, data_dir, output, files_per_batch=1)
+    assert_rows(in_batches, scoring.stream_online_scoring(spark, odd_dir))
