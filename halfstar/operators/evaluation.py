@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import rmse
+from halfstar.functions.columns import array_of, rmse
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position, with_position_in_group
+from halfstar.operators.tallies import distinct_count
 from halfstar.sources.workspace import materialize
 
 # The weights of the film's mean, in percent, that a blend is tried with.
@@ -46,7 +48,7 @@ def evaluate_with_blends(
     n_scored, sag = scores[50].n_scored, 2 * (start + end - 2 * middle)
 
     def blend(weight: float) -> Score:
-        squared = start + weight * (end - start) - weight * (1 - weight) * sag
+        squared = (1 - weight) * start + weight * end - weight * (1 - weight) * sag
         return Score(n_scored, math.sqrt(max(squared, 0.0)) if n_scored else None)
 
     return scores | {pct: blend(pct / 100) for pct in BLEND_PERCENTS}
@@ -57,6 +59,28 @@ def best_blend(scores: Mapping[Hashable, Score]) -> int:
     return min(BLEND_PERCENTS, key=lambda pct: scores[pct].rmse or 0.0)
 
 
+def ranking_quality(lists: DataFrame, liked: DataFrame, k: int) -> DataFrame:
+    """How well ``lists (user_id, place, item_id)`` of ``k`` find distinct ``liked`` pairs.
+
+    One row: the users who like something, their hits, their mean precision, recall and normalised
+    discounted gain, and the number of distinct films in anyone's list.
+    """
+    best_gains = array_of(list(accumulate(1 / math.log2(place + 2) for place in range(k))))
+    users = liked.join(lists, ["user_id", "item_id"], "left").groupBy("user_id")
+    users = users.agg(
+        F.count("*").alias("n_liked"),
+        F.count("place").alias("n_hits"),
+        F.zeroifnull(F.sum(1 / F.log2(F.col("place") + 1))).alias("gain"),
+    )
+    return users.agg(
+        F.count("*").alias("n_users"),
+        F.zeroifnull(F.sum("n_hits")).alias("n_hits"),
+        F.avg(F.col("n_hits") / k).alias("mean_precision"),
+        F.avg(F.col("n_hits") / F.col("n_liked")).alias("mean_recall"),
+        F.avg(F.col("gain") / best_gains[F.least("n_liked", F.lit(k)) - 1]).alias("mean_ndcg"),
+    ).withColumn("n_items", distinct_count(lists, "item_id"))
+
+
 def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Exact box-plot figures of a non-null ``value`` per group, however large a group is.
 

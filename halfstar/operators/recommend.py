@@ -20,6 +20,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.features import FeatureMeans
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import repeat_rows, with_position, with_position_in_group
 from halfstar.operators.predictor import RatingPredictor
@@ -50,6 +51,21 @@ def recommend(
     return plain.union(best).select("user_id", "place", "item_id", "score")
 
 
+def recommend_popular(
+    means: FeatureMeans, history: DataFrame, k: int = 10, min_item_ratings: int = 4
+) -> DataFrame:
+    """Like ``recommend``, but a film's score is simply its number of ratings."""
+    popularity = F.col("item_ratings").alias("film_part")
+    films = means.items.where(_qualifies(min_item_ratings)).select("item_id", popularity)
+    entries = with_position(films, [F.desc("film_part"), "item_id"])
+    reach = (F.col("user_ratings") + k).alias("reach")
+    readers = means.users.select("user_id", F.lit(0.0).alias("user_part"), reach)
+    rated = lookup(history.select("user_id", "item_id"), entries, "item_id", "inner")
+    candidates = _Lists.of([], entries, readers, rated).read_down(k, F.lit(True))
+    best = _first_per_group(candidates, "user_id", "score", k)
+    return best.select("user_id", "place", "item_id", "score")
+
+
 @dataclass(frozen=True)
 class _Lists:
     """Ordered lists of films, told apart by ``keys``, and the users who read them.
@@ -97,11 +113,14 @@ class _Lists:
         return found.select("user_id", "position", "item_id", score)
 
 
+def _qualifies(min_item_ratings: int) -> Column:
+    return F.col("release_year").isNotNull() & (F.col("item_ratings") >= min_item_ratings)
+
+
 def _film_parts(predictor: RatingPredictor, min_item_ratings: int) -> DataFrame:
     """Each qualifying film's part of the score, for a user with a taste for its genre string."""
     means, weights = predictor.means, predictor.model.weights
-    qualifies = F.col("release_year").isNotNull() & (F.col("item_ratings") >= min_item_ratings)
-    films = lookup(means.items.where(qualifies), means.genres, "genre_key")
+    films = lookup(means.items.where(_qualifies(min_item_ratings)), means.genres, "genre_key")
     part = sum(F.col(name) * weights[name] for name in ("item_mean", "genre_mean", "release_year"))
     return films.select("item_id", "genre_key", "item_mean", part.alias("film_part"))
 

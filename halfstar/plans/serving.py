@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.evaluation import ranking_quality
 from halfstar.operators.predictor import RatingPredictor
-from halfstar.operators.recommend import recommend
+from halfstar.operators.recommend import recommend, recommend_popular
+from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
+from halfstar.sources.workspace import materialize
 
 
 def score_requested_pairs(
@@ -41,6 +44,32 @@ def top_recommendations(
     return recommend(predictor, data.history, k, min_item_ratings)
 
 
+def evaluate_recommendations(
+    spark: SparkSession, data_dir: str, *, k: int = 10, min_liked_rating: float = 4.0
+) -> DataFrame:
+    """Test on the probe ratings whether users like what is recommended, against the most rated.
+
+    A user likes a film that they rate highly in the probe and never rated in the history. One row
+    for 'regression', the lists of ``top_recommendations``, and one for 'popular', with the figures
+    of ``ranking_quality`` over the known users who like some film.
+    """
+    data, pair = Dataset(spark, data_dir), ["user_id", "item_id"]
+    predictor = RatingPredictor.fit(data.history, data.films, strict=False)
+    praised = data.probe.where(F.col("rating") >= min_liked_rating).select(pair).distinct()
+    unseen = praised.join(data.history.select(pair).distinct(), pair, "left_anti")
+    liked, fitted, popular = concurrently(
+        spark,
+        lambda: materialize(unseen.join(predictor.means.users, "user_id", "left_semi")),
+        lambda: materialize(recommend(predictor, data.history, k)),
+        lambda: materialize(recommend_popular(predictor.means, data.history, k)),
+    )
+
+    def judge(method: str, lists: DataFrame) -> DataFrame:
+        return ranking_quality(lists, liked, k).select(F.lit(method).alias("method"), "*")
+
+    return judge("regression", fitted).union(judge("popular", popular))
+
+
 def saved_predictor(data: Dataset, store: Store, refit: bool = False) -> RatingPredictor:
     """Load the store's predictor, after fitting and saving one if it has none or on ``refit``."""
     tables = store.table_set("predictor")

@@ -20,7 +20,7 @@ from halfstar.operators.splitting import (
 from halfstar.operators.tallies import distinct_count
 from halfstar.plans.ingest import parse_archives
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.tables import Store
+from halfstar.sources.tables import Store, TableSet
 
 HOLDOUT_SPLITS = ("dev", "validation")
 HOLDOUT_TABLES = "holdout"
@@ -83,6 +83,14 @@ def prepare_holdout_tables(
     return dev.union(validation)
 
 
+def saved_holdout(data: Dataset, store: Store) -> TableSet:
+    """The store's dev and validation tables, prepared from the archives only if it has none."""
+    tables = store.table_set(HOLDOUT_TABLES)
+    if not tables.exists():
+        prepare_holdout_tables(data.spark, data.folder, store.folder)
+    return tables
+
+
 def obtain_holdout_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ features, so these errors are optimistic. ``train_only_leaderboard`` gives the h
 
 from collections.abc import Hashable
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,21 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import clamp
 from halfstar.operators.evaluation import Score, best_blend, evaluate, evaluate_with_blends
-from halfstar.operators.features import FEATURES, FeatureMeans, features_without
-from halfstar.operators.predictor import RatingPredictor, feature_moments
+from halfstar.operators.features import (
+    FEATURES,
+    FeatureMeans,
+    features_without,
+    with_first_fallback,
+    with_own_features,
+)
+from halfstar.operators.predictor import ORIGINS, RatingPredictor, feature_moments
 from halfstar.operators.regression import LinearModel, Moments
 from halfstar.operators.splitting import require_known_ids, split_off_test, split_three_ways
 from halfstar.plans.regression import coefficient_table
-from halfstar.plans.splits import HOLDOUT_TABLES, prepare_holdout_tables
+from halfstar.plans.splits import saved_holdout
 from halfstar.session import concurrently
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset, film_attributes
-from halfstar.sources.tables import Store
+from halfstar.sources.tables import Store, TableSet
 from halfstar.sources.workspace import materialize, small_table
 
 METHODS = ("global_mean", "user_mean", "item_mean", "blend", "regression", "clamped")
@@ -37,8 +44,14 @@ LEADERBOARD = {
     "Linear regression limited": "clamped",
     "GAM": "regression",
 }
+# Whose fallback the rows of a small user-genre group take, and the column that holds the outcome.
+FALLBACKS = {"own": "user_genre_mean", "first": "first_user_genre_mean"}
 
 _RESULTS = "scored_on STRING, method STRING, n_scored BIGINT, rmse DOUBLE"
+_FALLBACK_RESULTS = """
+    fallback STRING, scored_on STRING, n_train BIGINT, n_scored BIGINT,
+    user_genre_estimate DOUBLE, rmse DOUBLE, clamped_rmse DOUBLE
+"""
 
 
 def model_leaderboard(
@@ -69,7 +82,7 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: require_known_ids(splits),
         lambda: Study.fit(_rows_of(splits, "train", "test"), data.films),
-        lambda: _with_own_features(_rows_of(splits, "validation"), data.films),
+        lambda: with_own_features(_rows_of(splits, "validation"), data.films),
     )
     scores = study.on_validation(validation)
     rows = [(title, study.moments.n_rows, *score) for title, score in scores.items()]
@@ -82,34 +95,75 @@ def train_and_validate(
     """Run the whole study, from zip archives to stored coefficients and test and validation errors.
 
     If ``output_dir`` already has complete dev and validation tables, the archives are not read.
+    The fitted predictor and the test rows are saved for ``diagnose_study_model``.
     """
     store = Store(spark, output_dir)
-    if not store.table_set(HOLDOUT_TABLES).exists():
-        prepare_holdout_tables(spark, data_dir, store.folder)
-    saved = store.table_set(HOLDOUT_TABLES).read()
-    # Every validation film occurs in dev, so dev's films are all the catalogue that is needed.
-    movies = saved["dev"].select("item_id", "title", "genres").distinct()
-    films, dev = concurrently(
-        spark,
-        lambda: materialize(film_attributes(movies)),
-        lambda: split_off_test(saved["dev"].select(*RATING_COLUMNS)),
-    )
+    holdout = saved_holdout(Dataset(spark, data_dir), store)
+    saved = holdout.read()
+    dev, films = _split_with_films(saved["dev"])
     study, validation = concurrently(
         spark,
         lambda: Study.fit(dev, films),
-        lambda: _with_own_features(saved["validation"].select(*RATING_COLUMNS), films),
+        lambda: with_own_features(saved["validation"].select(*RATING_COLUMNS), films),
     )
-    tested, validated, _ = concurrently(
+    tested, validated, *_ = concurrently(
         spark,
         study.on_test,
         lambda: study.on_validation(validation),
         lambda: store.table("coefficients").write_figures(coefficient_table(spark, study.moments)),
+        lambda: study.save(_study_tables(store, holdout)),
     )
     rows = [("test", title, *score) for title, score in tested.items()]
     rows += [("validation", title, *score) for title, score in validated.items()]
     return store.table("results").write_figures(small_table(spark, rows, _RESULTS))
 
 
+def saved_study(data: Dataset, store: Store) -> TableSet:
+    """The predictor fitted on the store's dev table, with its ``terms`` and its ``test`` rows.
+
+    Whatever the store lacks is made first, from the archives if need be.
+    """
+    holdout = saved_holdout(data, store)
+    tables = _study_tables(store, holdout)
+    if not tables.exists():
+        Study.fit(*_split_with_films(holdout.read("dev")["dev"])).save(tables)
+    return tables
+
+
+def literal_feature_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show what changes if a small user-genre group shares the fallback of its first film.
+
+    The regression is fitted once with each of the ``FALLBACKS`` and scored on test and validation,
+    unclamped and clamped. Both sets of coefficients are stored. Fails if a feature is collinear.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    splits = split_three_ways(data.history)
+
+    def featured(*names: str) -> DataFrame:
+        rows = with_own_features(_rows_of(splits, *names), data.films)
+        rows = with_first_fallback(rows, FALLBACKS["first"])
+        return materialize(rows.select(*ORIGINS, FALLBACKS["first"], "split"), partition_by="split")
+
+    parts = [partial(featured, "train", "test"), partial(featured, "validation")]
+    both = reduce(DataFrame.union, concurrently(spark, *parts))
+    coefficients, results = [], []
+    for fallback, column in FALLBACKS.items():
+        rows = both.withColumn("user_genre_mean", F.col(column))
+        moments = feature_moments(_rows_of(rows, "train"))
+        model, terms = moments.fit(FEATURES), coefficient_table(spark, moments)
+        coefficients.append(terms.select(F.lit(fallback).alias("fallback"), "*"))
+        weight = model.weights["user_genre_mean"] if moments.n_rows else None
+        predictions = {"plain": model.predict(), "clamped": clamp(model.predict())}
+        for split in ("test", "validation"):
+            (n_scored, error), clamped = evaluate(_rows_of(rows, split), predictions).values()
+            results.append((fallback, split, moments.n_rows, n_scored, weight, error, clamped.rmse))
+    store.table("fallback_coefficients").write_figures(reduce(DataFrame.union, coefficients))
+    figures = small_table(spark, results, _FALLBACK_RESULTS)
+    return store.table("fallback_results").write_figures(figures)
+
+
 def train_only_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -140,28 +194,35 @@ def train_only_leaderboard(
 
 @dataclass(frozen=True)
 class Study:
-    """What the classic protocol learns from train, and the featured test rows."""
+    """What the classic protocol learns from train, and the test rows."""
 
     train_mean: float | None
     moments: Moments
-    model: LinearModel
+    predictor: RatingPredictor
     test: DataFrame
 
     @classmethod
     def fit(cls, dev: DataFrame, films: DataFrame) -> Self:
         """Learn the means from all of ``dev`` and fit on its rows whose ``split`` is 'train'."""
-        train = _rows_of(dev, "train")
-        means, (train_mean,) = concurrently(
-            dev.sparkSession,
-            lambda: FeatureMeans.learn(dev, films),
-            train.agg(F.avg("rating")).first,
-        )
-        moments = feature_moments(means.apply(train))
-        return cls(train_mean, moments, moments.fit(FEATURES), means.apply(_rows_of(dev, "test")))
+        means = FeatureMeans.learn(dev, films)
+        # Rows without a year are not fitted, but the same pass counts them for the train mean.
+        train = means.apply(_rows_of(dev, "train"), learned=True)
+        train = train.withColumn("dated", F.isnotnull("release_year")).fillna(0, "release_year")
+        groups, nothing = Moments.by_group(train, "dated", ORIGINS), Moments.empty(list(ORIGINS))
+        moments = groups.get(True, nothing)
+        train_mean = (moments + groups.get(False, nothing)).mean("rating")
+        predictor = RatingPredictor(means, moments.fit(FEATURES))
+        return cls(train_mean, moments, predictor, _rows_of(dev, "test").drop("split"))
+
+    def save(self, tables: TableSet) -> None:
+        """Store the predictor, the tests of its ``terms`` and the ``test`` rows together."""
+        terms = coefficient_table(tables.spark, self.moments)
+        self.predictor.save(tables, terms=terms, test=self.test)
 
     def on_test(self) -> dict[str, Score]:
         """The leaderboard's scores by row title."""
-        scores = _score_methods(self.test, self.train_mean, self.model)
+        featured = self.predictor.means.apply(self.test, learned=True)
+        scores = _score_methods(featured, self.train_mean, self.predictor.model)
         scores["blend"] = scores[best_blend(scores)]
         return {title: scores[method] for title, method in LEADERBOARD.items()}
 
@@ -169,18 +230,29 @@ class Study:
         """The scores of the chosen model, and of one without the feature that leaks most."""
         reduced = self.moments.fit(features_without("user_genre_mean"))
         predictions = {
-            "Linear regression limited": clamp(self.model.predict()),
+            "Linear regression limited": clamp(self.predictor.model.predict()),
             "Without user genre mean": reduced.predict(),
         }
         return evaluate(featured, predictions)
 
 
-def _rows_of(splits: DataFrame, *names: str) -> DataFrame:
-    return splits.where(F.col("split").isin(*names))
+def _study_tables(store: Store, holdout: TableSet) -> TableSet:
+    """Each version of the splits has its own study, so that none is ever used with other rows."""
+    return store.table_set(f"study/{holdout.location().rpartition('/')[2]}")
 
 
-def _with_own_features(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    return FeatureMeans.learn(ratings, films).apply(ratings)
+def _split_with_films(dev: DataFrame) -> list[DataFrame]:
+    """A saved dev table as train and test rows, and its films, which include validation's."""
+    movies = dev.select("item_id", "title", "genres").distinct()
+    return concurrently(
+        dev.sparkSession,
+        lambda: split_off_test(dev.select(*RATING_COLUMNS)),
+        lambda: materialize(film_attributes(movies)),
+    )
+
+
+def _rows_of(splits: DataFrame, *names: str) -> DataFrame:
+    return splits.where(F.col("split").isin(*names))
 
 
 def _score_methods(

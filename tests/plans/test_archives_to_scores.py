@@ -1,14 +1,18 @@
 """The jobs that start from zip archives agree with the SQL for the tables inside the archives."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from halfstar.plans import ingest, splits, study
-from halfstar.plans.common_sql import RATING, held_out, with_film
+from halfstar.functions.films import MAIN_GENRES
+from halfstar.plans import development, ingest, splits, study
+from halfstar.plans.common_sql import FEATURES, RATING, featured, held_out, three_ways, with_film
 from halfstar.plans.ingest_sql import READ_ITEMS, READ_RATINGS
 from halfstar.plans.study_sql import FINAL_VALIDATION, MODEL_LEADERBOARD
 from halfstar.sources.tables import Store
+from tests import brute_force
 from tests.brute_force import archive_lines
-from tests.support import assert_matches_sql, assert_rows, duck, write_tables, zipped
+from tests.support import assert_matches_sql, assert_rows, duck, frame, write_tables, zipped
 
 
 @pytest.fixture
@@ -67,3 +71,62 @@ def test_a_resumed_study_does_without_the_archives(spark, odd_dir, tmp_path):
     first = study.train_and_validate(spark, odd_dir, output).collect()
     assert_rows(study.train_and_validate(spark, str(tmp_path / "nothing_here"), output), first)
     assert Store(spark, output).table("coefficients").read().count() == 6
+
+
+def test_the_dev_split_is_explored(spark, data_dir, unpacked_dir, monkeypatch):
+    monkeypatch.setattr(development, "USER_HEADS", (5,))
+    dev = frame(unpacked_dir, f"FROM {with_film(held_out('ratings'))} WHERE split = 'dev'")
+    time = pd.to_datetime(dev.ts.where(dev.ts.between(0, 4102444799)), unit="s").dt
+    numbers = {"user": dev.user_id, "release_year": dev.release_year, "rating_year": time.year}
+    numbers |= {"rating_month": time.month, "rating_weekday": (time.dayofweek + 1) % 7 + 1}
+    labels = {section: values.astype("Int64") for section, values in numbers.items()}
+    labels |= {section: dev[section] for section in ("rating", "title", "genres")}
+
+    groups = [("overall", "all", dev, dev.rating)]
+    for section, values in labels.items():
+        for label, rows in dev.groupby(values.astype("string"), dropna=False):
+            groups.append((section, None if label is pd.NA else label, rows, rows.rating))
+    for tag in MAIN_GENRES:
+        rows = dev[dev.genres.str.contains(tag, na=False)]
+        groups.append(("tag", tag, rows, rows.rating))
+    for kind, column, heads in (("title", "title", (100, 1000)), ("user", "user_id", (5,))):
+        key = dev[column].fillna("<null>")
+        sizes, means = dev.groupby(key).size(), dev.groupby(key).rating.mean()
+        cohorts = {f"top_{k}": sizes.rank(method="min", ascending=False) <= k for k in heads}
+        cohorts |= {"all": sizes > 0, "rest": sizes.rank(method="min") <= len(sizes) - heads[-1]}
+        groups += [(f"{kind}_cohort", c, dev[key.map(m)], means[m]) for c, m in cohorts.items()]
+    expected = pd.DataFrame(
+        (section, label, len(rows), *rows[["user_id", "item_id"]].nunique(), x.mean(), x.std())
+        for section, label, rows, x in groups
+        if len(rows)
+    )
+    assert_rows(development.explore_dev_split(spark, data_dir), expected)
+
+
+def test_the_saved_model_is_diagnosed_without_refitting(
+    spark, data_dir, unpacked_dir, tmp_path, monkeypatch
+):
+    output = tmp_path / "output"
+    study.train_and_validate(spark, data_dir, output)
+    monkeypatch.delattr(study.Study, "fit")
+    result = development.diagnose_study_model(spark, str(tmp_path / "nothing_here"), output)
+    found = {row[:3]: row.value for row in result.collect()}
+
+    dev = f"(FROM {three_ways('ratings')} WHERE split <> 'validation')"
+    rows = frame(unpacked_dir, f"FROM {featured(dev, dev)}")
+    test, dated = rows[rows.split == "test"], rows.dropna(subset="release_year")
+    estimates = brute_force.least_squares(dated[dated.split == "train"])
+    scored = dated[dated.split == "test"].assign(fit=lambda x: brute_force.design(x) @ estimates)
+    blend = 0.35 * test.item_mean + 0.65 * test.user_mean
+    expected = {("blend", "35", "rmse"): brute_force.rmse(test, blend)}
+    contributions = estimates * brute_force.design(scored).mean(axis=0)
+    for term, estimate, part in zip(["intercept", *FEATURES], estimates, contributions):
+        expected |= {("term", term, "estimate"): estimate, ("term", term, "contribution"): part}
+    for rating, fits in scored.groupby("rating").fit:
+        figures = {"n_scored": len(fits), "q3": fits.quantile(0.75)}
+        figures |= {"mean_residual": rating - fits.mean()}
+        expected |= {("rating", str(rating), name): value for name, value in figures.items()}
+
+    assert {key: found[key] for key in expected} == pytest.approx(expected)
+    assert len(found) == 19 + 6 * 5 + 9 * scored.rating.nunique()
+    assert Store(spark, output).table("test_predictions").read().count() == len(scored)

@@ -1,15 +1,16 @@
+import numpy as np
 import pandas as pd
 import pytest
 
 from halfstar.plans import serving
-from halfstar.plans.common_sql import HISTORY, featured
+from halfstar.plans.common_sql import HISTORY, PROBE, featured
 from halfstar.sources.tables import Store
 from tests import brute_force
 from tests.odd_data import odd_tables
 from tests.support import assert_rows, frame, write_tables
 
 
-def best_unrated(data_dir: str, k: int) -> pd.DataFrame:
+def best_unrated(data_dir: str, k: int, by: str = "score") -> pd.DataFrame:
     """Score every unrated pair of user and qualifying film, and keep each user's best."""
     pairs = f"""(
         FROM (SELECT DISTINCT user_id FROM {HISTORY}),
@@ -19,7 +20,7 @@ def best_unrated(data_dir: str, k: int) -> pd.DataFrame:
     rows = frame(data_dir, f"FROM {featured(pairs, HISTORY)} WHERE release_year NOT NULL")
     coefficients = brute_force.least_squares(brute_force.history_features(data_dir))
     rows["score"] = (brute_force.design(rows) * coefficients).sum(axis=1)
-    rows = rows.sort_values(["score", "item_id"], ascending=[False, True])
+    rows = rows.sort_values([by, "item_id"], ascending=[False, True])
     rows["place"] = rows.groupby("user_id").cumcount() + 1
     return rows[rows.place <= k][["user_id", "place", "item_id", "score"]]
 
@@ -33,6 +34,28 @@ def test_users_get_all_their_candidates_if_there_are_fewer_than_k(spark, odd_dir
     assert_rows(serving.top_recommendations(spark, odd_dir, k=500), best_unrated(odd_dir, 500))
 
 
+def test_recommendations_are_judged_against_the_most_rated_films(spark, data_dir):
+    sql = f"""
+        SELECT user_id, item_id FROM {PROBE} SEMI JOIN {HISTORY} USING (user_id) WHERE rating >= 4
+        EXCEPT SELECT user_id, item_id FROM {HISTORY}
+    """
+    liked = frame(data_dir, sql).groupby("user_id").item_id.agg(set)
+
+    def judge(lists: pd.DataFrame) -> tuple:
+        by_user, figures = lists.groupby("user_id").item_id.agg(list), []
+        gains = 1 / np.log2(np.arange(2, 12))
+        for user, items in liked.items():
+            hits = [place for place, item in enumerate(by_user.get(user, [])) if item in items]
+            ndcg = gains[hits].sum() / gains[: len(items)].sum()
+            figures.append((len(hits), len(hits) / 10, len(hits) / len(items), ndcg))
+        n_hits, means = sum(row[0] for row in figures), np.mean(figures, axis=0)[1:].tolist()
+        return len(liked), n_hits, *means, lists.item_id.nunique()
+
+    orders = {"regression": "score", "popular": "item_ratings"}
+    expected = [(method, *judge(best_unrated(data_dir, 10, by))) for method, by in orders.items()]
+    assert_rows(serving.evaluate_recommendations(spark, data_dir), expected)
+
+
 def test_the_saved_predictor_is_used_until_it_is_refitted(spark, odd_dir, tmp_path):
     output = tmp_path / "output"
     first = serving.score_requested_pairs(spark, odd_dir, output).collect()
