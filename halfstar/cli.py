@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -31,22 +31,26 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its keyword-only parameters."""
-    parser = argparse.ArgumentParser("halfstar", description="Analyse and predict film ratings.")
+def build_parser(jobs: Iterable[Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of its keyword-only parameters.
+
+    By default the jobs are those on ratings, and the import of their files.
+    """
+    parser = argparse.ArgumentParser("halfstar", description="Run one of the library's jobs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    importer = _add_command(commands, import_files)
-    importer.add_argument("data_dir", help="the folder to create the tables in")
-    for job in find_jobs().values():
+    if jobs is None:
+        importer = _add_command(commands, import_files)
+        importer.add_argument("data_dir", help="the folder to create the tables in")
+    for job in jobs or find_jobs().values():
         command = _add_command(commands, job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder for the job's tables")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> None:
     """Run a job and show its first rows. A job that stores nothing itself is stored by its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     job, data_dir = options.pop("job"), options.pop("data_dir")
