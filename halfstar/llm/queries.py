@@ -32,7 +32,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def token_ids(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, and check that decoding gives its text back."""
     model = read_model(model_path)
     docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
@@ -73,11 +73,12 @@ def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(
-    spark: SparkSession, data_dir: str, path: str | None = None, n_shards: int = 8
+    spark: SparkSession, data_dir: str, *, path: str | None = None, n_shards: int = 8
 ) -> DataFrame:
     """Write the documents as shards that can be pruned by source, language and length.
 
-    The result describes the rows as they are read back from the files.
+    ``path`` must be new; without one, the files last only as long as the application. The result
+    describes the rows as they are read back from the files.
     """
     docs = Corpus(spark, data_dir).documents
     dimensions, tie_break = ["source", "lang", "n_chars"], [F.xxhash64("text"), "doc_id"]
@@ -137,3 +138,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
     counts = ("n_repeated_blocks", "n_marked_blocks")
     return extracted.select("page_id", "url", "text", n_chars, *counts)
+
+
+JOBS = (
+    near_duplicate_groups,
+    benchmark_overlap,
+    quality_verdicts,
+    site_quality_scores,
+    toxicity_scores,
+    personal_data,
+    hilbert_shards,
+    languages,
+    token_ids,
+    main_texts,
+)
