@@ -38,14 +38,16 @@ class PiiDetector:
     ) -> "PiiDetector":
         """Learn from ``examples (text, spans)``, such as ``pii_examples.invented_examples``.
 
-        A candidate is right if it equals one of its text's spans. At most ``max_candidates`` are
-        used, chosen by hash. Each kind gets the lowest threshold that reaches ``precision`` on the
-        examples kept back; a kind that reaches it nowhere adds nothing to the base spans.
+        A candidate is right if it equals one of its text's spans, and wrong unless it lies inside
+        one. At most ``max_candidates`` are used, chosen by hash. Each kind gets the lowest
+        threshold that reaches ``precision`` on the examples kept back, or else adds no spans.
         """
         found = examples.withColumn("match", F.explode(candidates(F.col("text"))))
         right = F.array_contains(F.transform("spans", span_of), span_of(F.col("match")))
+        inside = F.expr("exists(spans, s -> s.start <= match.start AND match.end <= s.end) IS TRUE")
         rows = (
-            found.select(
+            found.where(right | ~inside)
+            .select(
                 F.xxhash64("text").alias("draw"),
                 "match.kind",
                 "match.features",

@@ -35,7 +35,8 @@ _DISTINCTIVE = {
     ),
     "phone": (
         "(###) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!# #### ####",
-        "0!# ########", "0!##/#######", "(0!#) #### ####", "!## ### ####",
+        "0!# ########", "0!##/#######", "(0!#) #### ####", "!## ### ####", "+! (###) ###-####",
+        "+!# ### ########", "+!# (0)## #### ####", "+!# # ## ## ## ##", "+!-###-###-####",
     ),
 }
 # Ways of writing it that are personal data only after a word that says so.
@@ -52,11 +53,12 @@ _LOOK_ALIKES = (
     "!####", "!######", "! ### ###", "!#.###.###", "978-#-###-#####-#", "!.##.####", "$!######",
     "0.################", "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^", "~~################~",
     "^^^^^^^^-####-####-####-^^^^^^^^^^^^", "!#################### bytes", "~~~~@!.#",
-    "/~~~~/################/", "!##.###.###.###.###", "!############### bytes",
+    "/~~~~/################/", "!##.###.###.###.###", "!############### bytes", "+!#", "+!##.##",
+    "+!### ###",
 )
-_FILLERS = ("", "and so ", "It was the ", "see below.\n", "de la ", "und mit ", "yes, ", "| ", '"')
+_FILLERS = ("", "and so ", "It was the ", "see below.\n", "de la ", "yes, ", "| ", '"', "55-0142 ")
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " = ")
-_ENDINGS = ("", ".", ", and", " for now", "\nNext", "!! ", ") ", " | ", "*** ", '"')
+_ENDINGS = ("", ".", ", and", " for now", "\nNext", "!! ", ") ", " | ", "*** ", '"', " 1.2.3.4")
 
 
 def invented_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:

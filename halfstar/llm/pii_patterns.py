@@ -108,7 +108,8 @@ CERTAIN: dict[Generator, Callable[[Column], Column]] = {
 }
 
 # Loose patterns, whose matches overlap and are often something else. In order: addresses in any
-# script, addresses in disguise, IPv6, defanged IPv4, card numbers, and national phone numbers.
+# script, addresses in disguise, IPv6, defanged IPv4, card numbers, national phone numbers, and
+# international ones. Unlike the strict patterns, they do not run on into the next number.
 LOOSE = (
     Generator("email", rf"(?<!{_NAME}){_NAME}++@{_LABEL}(?:\.{_LABEL})*+", ("@",)),
     Generator(
@@ -128,19 +129,25 @@ LOOSE = (
         r"[(0-9](?<![0-9+].)[0-9]{0,14}+\)?+(?:[ ./-]?[0-9]{2,8}+(?![0-9])){0,5}+(?<=[0-9]{2})",
         _DIGITS,
     ),
+    Generator(
+        "phone",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\) ?)?[0-9]{1,14}+"
+        r"(?:([ .-])[0-9]{2,8}+(?![0-9])(?:\1[0-9]{2,4}+(?![0-9])){0,3})?",
+        ("+",),
+    ),
 )
 
 # Regular expressions whose matches in a candidate are counted: digits, letters, groups of digits,
 # each separator, and the shapes of a date, a time, an amount and a domain's ending.
 _FORMAT_COUNTS = (
-    "[0-9]", r"\p{L}", "[0-9]+", r"\.", "-", " ", ":", "::", "/", r"[\[({]", "^0",
+    "[0-9]", r"\p{L}", "[0-9]+", r"\.", "-", " ", ":", "::", "/", r"[\[({]", "^0", r"\+",
     r"^(?:19|20)[0-9]{2}[./-]|[./-](?:19|20)[0-9]{2}$",
     r"^(?:\p{XDigit}{1,2}:)++\p{XDigit}{2}$",
     r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
     r"\P{L}\p{L}{2,6}$",
 )
 # Signs that a candidate is only part of something longer, or a quantity.
-_GLUED_BEFORE = r"(?:[\p{L}\p{N}_$€£#/]|[0-9][ .,:-])\z"
+_GLUED_BEFORE = r"(?:[\p{L}\p{N}_$€£#/]|[0-9][.,:-])\z"
 _GLUED_AFTER = r"^(?:[\p{L}\p{N}_/]|[.,:-][0-9])"
 _UNIT_AFTER = r"^ ?(?:[€£]|(?:EUR|USD|bytes|ms|km|kg)\b)"
 

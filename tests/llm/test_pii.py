@@ -23,6 +23,8 @@ REDACTIONS = {
     "seen at 2001:db8::8a2e:370:7334 twice": "seen at <IP> twice",
     "a mistyped 4111111111111112 here": "a mistyped <CARD> here",
     "ring (202) 555-0142 now": "ring <PHONE> now",
+    "+1 (202) 555-0142 4111111111111111 10.20.30.40": "<PHONE> <CARD> <IP>",
+    "10.20.30.41 4111111111111111": "<IP> <CARD>",
     "Phone: 2025550142": "Phone: <PHONE>",
     "\ufeffa@b.cd\ufeff+4915112345678": "\ufeff<EMAIL>\ufeff<PHONE>",
     "4111111111111111@1.2.3.4 x": "<EMAIL> x",
