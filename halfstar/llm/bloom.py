@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter takes between 1 MB and 32 MB.
@@ -37,3 +38,19 @@ class BloomFilter:
         for shift in _BIT_SHIFTS:
             found = found[(words[found] >> ((hashes[found] >> shift) & 63)) & 1 == 1]
         return found
+
+
+def may_be_among(value: Column, listed: DataFrame, column: str) -> Column:
+    """A test that every value of a column passes, and few others do.
+
+    Applied before a join on that value, it keeps most rows without a partner out of the shuffle.
+    """
+    bloom = BloomFilter.of(listed.select(F.xxhash64(column).alias("hash")), "hash")
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[bloom.matches(hashes.to_numpy())] = True
+        return pa.array(passed)
+
+    return passes(F.xxhash64(value))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
 from halfstar.llm.batches import Columns, unused_name, with_text_columns
+from halfstar.llm.bloom import may_be_among
 from halfstar.llm.components import component_roots
 from halfstar.llm.corpus import row_identity
 from halfstar.llm.words import NOT_SPACE, Words, mix
@@ -94,9 +95,13 @@ class JaccardJoin:
         Of rows that are equal in both id and text, blank ones too, a single one stays.
         """
         key = unused_name(docs, "identity")
-        firsts = self.groups(docs).members.where("is_first").select(F.col("identity").alias(key))
-        distinct = docs.withColumn(key, row_identity()).dropDuplicates([key])
-        return distinct.join(firsts.distinct(), key, "left_semi").drop(key)
+        members = self.groups(docs).members.groupBy(F.col("identity").alias(key))
+        fates = members.agg(F.bool_or("is_first").alias("is_first"), F.count("*").alias("n_rows"))
+        affected = materialize(fates.where("n_rows > 1 OR NOT is_first"))
+        doubtful = may_be_among(row_identity(), affected, key)
+        distinct = docs.where(doubtful).withColumn(key, row_identity()).dropDuplicates([key])
+        cleared = distinct.join(affected.where("NOT is_first"), key, "left_anti")
+        return docs.where(~doubtful).union(cleared.drop(key))
 
     def _summarise(self, texts: DataFrame) -> DataFrame:
         """Each row's set as its size, its fingerprint and its tokens in the probed slice."""
@@ -138,7 +143,8 @@ class JaccardJoin:
             return {"tokens": ragged.to_lists(tokens.view(np.int64), sizes)}
 
         linkable = materialize(self._linkable(rows, sets).select("identity", "key", "size"))
-        wanted = texts.join(linkable, "identity").select("key", "text").dropDuplicates(["key"])
+        likely = texts.where(may_be_among(F.col("identity"), linkable, "identity"))
+        wanted = likely.join(linkable, "identity").select("key", "text").dropDuplicates(["key"])
         shingled = with_text_columns(wanted, shingle, "tokens ARRAY<BIGINT>").drop("text")
         cells = materialize(shingled).select("key", F.explode("tokens").alias("token"))
         shared = materialize(cells.groupBy("token").count().where("count > 1"))
