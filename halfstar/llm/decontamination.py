@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
 from halfstar.llm.batches import Columns, map_texts, unused_name, with_text_columns
-from halfstar.llm.bloom import BloomFilter
+from halfstar.llm.bloom import BloomFilter, may_be_among
 from halfstar.llm.corpus import row_identity
 from halfstar.llm.spans import merge_overlaps
 from halfstar.llm.words import NOT_ASCII_PUNCTUATION, Words, window_hashes
@@ -83,8 +83,10 @@ class Decontaminator:
         """The rows in which no window occurs, with their columns unchanged."""
         key = unused_name(docs, "identity")
         hit = self.find(docs, benchmark).where("n_hit > 0").select(F.col("identity").alias(key))
-        keyed = docs.withColumn(key, row_identity())
-        return keyed.join(materialize(hit.distinct()), key, "left_anti").drop(key)
+        hit = materialize(hit.distinct())
+        doubtful = may_be_among(row_identity(), hit, key)
+        cleared = docs.where(doubtful).withColumn(key, row_identity()).join(hit, key, "left_anti")
+        return docs.where(~doubtful).union(cleared.drop(key))
 
     def _windows(self, benchmark: DataFrame) -> DataFrame:
         window_words, shingle_words = self.window_words, self.shingle_words
