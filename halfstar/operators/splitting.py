@@ -99,11 +99,11 @@ class _Draw:
 
     def store_train_and_test(self, rows: DataFrame) -> DataFrame:
         """Add ``split`` and store the rows by it, so that either side can be read alone."""
-        split = F.lit(["test", "undecided", "train"])[self.side + 1]
-        stored = materialize(rows.withColumn("split", split), partition_by="split")
-        decided = self.decide(stored.where("split = 'undecided'"))
-        decided = decided.withColumn("split", F.when(F.col("held"), "test").otherwise("train"))
-        return stored.where("split != 'undecided'").union(decided.drop("held"))
+        stored = materialize(rows.withColumn("_side", self.side), partition_by="_side")
+        settled = stored.where("_side != 0").withColumn("held", F.col("_side") < 0)
+        drawn = settled.union(self.decide(stored.where("_side = 0")))
+        split = F.when(F.col("held"), "test").otherwise("train")
+        return drawn.select(*rows.columns, split.alias("split"))
 
     def decide(self, undecided: DataFrame) -> DataFrame:
         """Add ``held`` to the rows of the last buckets, by putting them in order."""
