@@ -32,13 +32,19 @@ from halfstar.llm.bloom import may_be_among
 from halfstar.llm.components import component_roots
 from halfstar.llm.corpus import row_identity
 from halfstar.llm.words import NOT_SPACE, Words, mix
-from halfstar.sources.workspace import materialize, materialize_only, short_lived_shuffles
+from halfstar.sources.workspace import (
+    materialize,
+    materialize_only,
+    short_lived_shuffles,
+    small_table,
+)
 
 # Step 2 counts a slice of the hash space that is this many times as wide as a prefix.
 _PROBE_MARGIN = 1.6
 # Step 4 cuts the sets that share a token into tiles with about this many sets on a side.
 _TILE_SIDE = 4096
 _PARITY_WORDS = 8
+_PAIRS = "a BIGINT, b BIGINT"
 
 
 @dataclass(frozen=True)
@@ -46,9 +52,10 @@ class JaccardGroups:
     """The outcome of a join.
 
     ``members`` has a row for each input row: ``doc_id``, its ``row_identity`` as ``identity``,
-    ``n_shingles``, ``component_id`` (the group's smallest id), ``group_size`` and ``is_first``
-    (true for one identity in each group). ``links`` has ``doc_id_a, doc_id_b, similarity`` for
-    verified pairs of different sets, enough of them to connect every group.
+    ``n_shingles``, ``representative_id`` (the smallest id with the same set), ``component_id`` (the
+    group's smallest id), ``group_size`` and ``is_first`` (true for one identity in each group).
+    ``links`` has ``doc_id_a, doc_id_b, similarity`` for verified pairs of representatives, at least
+    enough of them to connect every group.
     """
 
     members: DataFrame
@@ -73,8 +80,12 @@ class JaccardJoin:
         if not (0 < self.threshold <= 1 and self.shingle_words >= 1 and self.n_orders >= 2):
             raise ValueError("need 0 < threshold <= 1, a word per shingle and two or more orders")
 
-    def groups(self, docs: DataFrame) -> JaccardGroups:
-        """Group ``docs (doc_id, text)`` by chains of links."""
+    def groups(self, docs: DataFrame, all_links: bool = False) -> JaccardGroups:
+        """Group ``docs (doc_id, text)`` by chains of links.
+
+        With ``all_links``, step 3 is left out, so that every link between different sets is listed.
+        The groups are the same, but a family of near copies can have very many links.
+        """
         spark = docs.sparkSession
         texts = docs.select(row_identity().alias("identity"), "text")
         with short_lived_shuffles(spark):
@@ -82,7 +93,8 @@ class JaccardJoin:
             sets = materialize(_distinct_sets(rows))
             records = materialize_only(spark, lambda: self._records(texts, rows, sets))
             entries = self._prefix_entries(records)
-            links = materialize(self._verify(_hub_pairs(entries), records))
+            hub_pairs = small_table(spark, [], _PAIRS) if all_links else _hub_pairs(entries)
+            links = materialize(self._verify(hub_pairs, records))
             roots = component_roots(links)
             rest = materialize(self._verify(self._other_pairs(entries, records, roots), records))
             if not rest.isEmpty():
@@ -310,11 +322,13 @@ def _members(rows: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     sets = _with_group(sets, roots)
     groups = materialize(sets.groupBy("group").agg(_first(), F.sum("n_rows").alias("group_size")))
     fingerprint = ["high", "low", "size"]
-    placed = sets.select(*fingerprint, "group").join(groups, "group")
+    representative = F.col("identity.doc_id").alias("representative_id")
+    placed = sets.select(*fingerprint, representative, "group").join(groups, "group")
     return rows.join(placed, fingerprint).select(
         "identity.doc_id",
         "identity",
         F.col("size").alias("n_shingles"),
+        "representative_id",
         F.col("first.identity.doc_id").alias("component_id"),
         "group_size",
         (F.col("identity") == F.col("first.identity")).alias("is_first"),

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -43,6 +43,20 @@ def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width, threshold)
         assert similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows = list(enumerate(drifting_copies(1, 60, 100) + drifting_copies(2, 30, 100)))
+    sets = [frozenset(brute_force.shingle_set(text, 5)) for _, text in rows]
+    groups = JaccardJoin().groups(documents(spark, rows), all_links=True)
+    firsts = enumerate(map(sets.index, sets))
+    assert_rows(groups.members.select("doc_id", "representative_id"), firsts)
+    expected = [
+        sorted((sets.index(a), sets.index(b)))
+        for a, b in combinations(set(sets), 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    assert_rows([sorted(link[:2]) for link in groups.links.collect()], expected)
+
+
 def test_the_threshold_is_inclusive_and_a_large_family_needs_few_links(spark, no_broadcast):
     def counting(prefix: str, n_shingles: int) -> str:
         return " ".join(f"{prefix}{i}" for i in range(n_shingles + 3))
