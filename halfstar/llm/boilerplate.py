@@ -25,12 +25,14 @@ from halfstar.llm.batches import Columns, map_texts, to_batch, valid_text
 from halfstar.llm.html_blocks import ARTICLE, FURNITURE, HEADLINE, parse_blocks
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.llm.words import NOT_SPACE, Words, mix, text_hashes, window_starts
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.sources.workspace import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = "blocks ARRAY<STRUCT<slot: BIGINT, role: TINYINT, text: STRING>>"
 _RESULT = "text STRING, n_repeated_blocks BIGINT, n_marked_blocks BIGINT"
+# What a page takes besides its html, so that even empty pages fill a group.
+_ROW_BYTES = 100
 # The shares of a block's words, and of all the words in its slot, that repeats have to cover.
 _REPEATED_BLOCK = 0.8
 _TEMPLATE_SLOT = 0.5
@@ -51,13 +53,14 @@ def extract_main_text(
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(
-        "page_id", valid_text("url").alias("url"), F.col("html").alias("text"), host.alias("host")
+        "page_id",
+        valid_text("url").alias("url"),
+        F.col("html").alias("text"),
+        F.xxhash64(host).alias("host"),
     )
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.octet_length("host") + 1
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     sizes = hosted.groupBy("host").agg(F.ceil(F.sum(size) / group_bytes).alias("n_groups"))
-    sized = lookup(hosted, materialize(sizes.where("n_groups > 1")), "host")
-    group = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("n_groups", F.lit(1)))
-    grouped = sized.select("page_id", "url", "text", F.xxhash64("host", group).alias("group"))
+    large_hosts = materialize(sizes.where("n_groups > 1"))
 
     identity = f"page_id {hosted.dtypes[0][1]}, url STRING, copies INT"
     result = StructType.fromDDL(f"{identity}, {_RESULT}")
@@ -68,8 +71,10 @@ def extract_main_text(
         cleaned = _clean(pages["blocks"], min_words, min_pages)
         return pa.Table.from_batches([to_batch(pages | cleaned, arrow_schema)])
 
-    parsed = map_texts(grouped, _parse, f"{identity}, group BIGINT, {_BLOCKS}")
-    cleaned = parsed.groupBy("group").applyInArrow(clean, result)
+    parsed = map_texts(hosted, _parse, f"{identity}, host BIGINT, {_BLOCKS}")
+    sized = lookup(parsed, large_hosts, "host", profile=KeyProfile(hosted, "host"))
+    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_groups", F.lit(1)))
+    cleaned = sized.withColumn("part", part).groupBy("host", "part").applyInArrow(clean, result)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 

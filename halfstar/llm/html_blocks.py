@@ -75,12 +75,14 @@ class _Element(NamedTuple):
     furniture: frozenset[str] = frozenset()
     in_main: bool = False
     in_article: bool = False
+    in_link: bool = False
 
 
 def parse_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    If the page declares an article, or else a main part, all text outside of it is furniture.
+    If the page declares an article, or else a main part, all text outside of it is furniture. If it
+    declares neither, blocks that consist of links alone are.
     """
     blocks = _Outline().read(html or "")
     content = [place for place, _ in blocks if not place.furniture]
@@ -90,7 +92,7 @@ def parse_blocks(html: str | None) -> list[Block]:
     def role(place: _Element) -> int:
         headline = place.block_tag == "h1"
         declared = place.in_article or place.in_main and (headline or not has_article)
-        if place.furniture or has_main and not declared:
+        if place.furniture or (not declared if has_main else place.in_link and not headline):
             return FURNITURE
         return (HEADLINE if headline else ARTICLE) if has_main else UNDECLARED
 
@@ -104,16 +106,17 @@ class _Outline:
         self._blocks: list[tuple[_Element, str]] = []
         self._open, self._n_open = [_Element("", "", 0)], Counter()
         self._parts: list[str] = []
+        self._only_links = True
 
     def read(self, html: str) -> list[tuple[_Element, str]]:
         """Each block's innermost element and its text."""
         first, *rest = _MARKUP.split(html)
-        self._parts.append(_decode(first))
+        self._text(first)
         for _, slash, tag, attributes, text in batched(rest, _MARKUP.groups + 1):
             if tag:
                 self._tag(tag.lower(), bool(slash), attributes)
             if text and self._open[-1].visible:
-                self._parts.append(_decode(text))
+                self._text(text)
         self._end_block()
         return self._blocks
 
@@ -133,10 +136,15 @@ class _Outline:
             self._open.append(_child(self._open[-1], tag, attrs))
             self._n_open[tag] += 1
 
+    def _text(self, text: str) -> None:
+        self._parts.append(_decode(text))
+        if not self._open[-1].in_link and re.search(r"\w", self._parts[-1]):
+            self._only_links = False
+
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self._blocks.append((self._open[-1], text))
-        self._parts.clear()
+            self._blocks.append((self._open[-1]._replace(in_link=self._only_links), text))
+        self._parts, self._only_links = [], True
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -165,7 +173,8 @@ def _child(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
         signs.discard("header")
     hidden = tag in _INVISIBLE or "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style", ""))
     if tag not in _BLOCK:
-        return parent._replace(tag=tag, visible=parent.visible and not (hidden or signs))
+        visible, in_link = parent.visible and not (hidden or signs), "href" in attrs
+        return parent._replace(tag=tag, visible=visible, in_link=parent.in_link or in_link)
     return _Element(
         tag,
         tag,

@@ -41,14 +41,14 @@ def unmarked_page(article: list[str]) -> str:
             ["The head\xadline", "Fish &amp; chips! and more", "unclosed", "line", "first"]
             + ["second", "inner", "a", "b", "tail"],
         ),
-        ("plain 1 < 2 text", ["plain 1 < 2 text"]),
+        ("<p><a href=a>A</a> | <a href=b>B</a><p>1 < 2 <a href=c>says C</a>", ["1 < 2 says C"]),
         ("</p></div><p>a</b><![bogus[x]]></p>b<p class=", ["a", "b"]),
         ("<form><div class=sidebar>x</div><article>in a form</article></form>", ["in a form"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("&#" + "9" * 9_000 + ";&#0065;" + "<a " * 200_000, ["\ufffdA"]),
         (None, []),
     ],
-    ids=["marked up", "no markup", "broken", "in a form", "deeply nested", "hostile", "null"],
+    ids=["marked up", "links", "broken", "in a form", "deeply nested", "hostile", "null"],
 )
 def test_what_the_markup_leaves(html, lines):
     assert [block.text for block in parse_blocks(html) if block.role != FURNITURE] == lines
