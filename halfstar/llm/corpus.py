@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.workspace import materialize
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
@@ -54,14 +56,16 @@ def labelled_sample(
     with the smallest value in ``column`` stands for it.
     """
     value = F.col(label).cast("int")
-    chosen = (
+    usable = materialize(
         labels.where(value.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(value).alias("label"), F.max(value).alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
+    # About twice the limit get as far as the one task that picks the lowest hashes.
+    draw = F.xxhash64("doc_id")
+    likely = usable.where((draw / 2.0**64 + 0.5) * usable.count() <= 2 * limit + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(limit)
     found = docs.select("doc_id", column).join(F.broadcast(chosen), "doc_id")
     return found.groupBy("doc_id", "label").agg(F.min(column).alias(column))

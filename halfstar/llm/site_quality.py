@@ -5,7 +5,6 @@ of its site give it a prior: the corpus informs each host, and each host informs
 it. How far a sparse site is drawn to its parent is estimated from how much sites really differ.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
