@@ -1,6 +1,5 @@
 """The jobs that start from zip archives agree with the SQL for the tables inside the archives."""
 
-import numpy as np
 import pandas as pd
 import pytest
 
