@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import Columns, map_texts, with_text_columns
+from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
 from halfstar.llm.block_max import BlockMaxIndex
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.logistic import Logistic, fit_logistic
@@ -157,7 +157,7 @@ def fit_toxicity(
     that those folds alone select. Without labels, every score is 0.5.
     """
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_thinned(labelled_sample(docs, labels, "toxic", max_examples)))
+        sample = _thinned(materialize(labelled_sample(docs, labels, "toxic", max_examples)))
         vocabulary, selected = _select_terms(sample, max_terms)
         table, counts = _collect_counts(sample, vocabulary)
     ids, toxic, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
@@ -186,7 +186,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _thinned(sample: DataFrame) -> DataFrame:
-    """One example per label and MinHash, with a ``fold``.
+    """One example of a bounded sample per label and MinHash, with a ``fold``.
 
     Otherwise every word of a much-copied toxic text would look telling.
     """
@@ -198,12 +198,10 @@ def _thinned(sample: DataFrame) -> DataFrame:
         np.minimum.at(lowest, words.owners[firsts], hashes)
         return {"family": lowest.view(np.int64)}
 
-    return (
-        with_text_columns(sample, min_hash, "family BIGINT")
-        .groupBy("family", "label")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
-        .select("doc_id", "label", "text", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))
-    )
+    families = with_text_columns(sample, min_hash, "family BIGINT").groupBy("family", "label")
+    firsts = families.agg(F.min("doc_id").alias("doc_id"))
+    folds = materialize(firsts.select("doc_id", F.pmod("family", F.lit(_N_FOLDS)).alias("fold")))
+    return sample.join(F.broadcast(folds), "doc_id")
 
 
 def _select_terms(sample: DataFrame, max_terms: int) -> tuple[Vocabulary, np.ndarray]:
@@ -220,7 +218,7 @@ def _select_terms(sample: DataFrame, max_terms: int) -> tuple[Vocabulary, np.nda
         return {"term": distinct, **dict(zip(names, np.split(counts, len(cells)), strict=True))}
 
     schema = ", ".join(f"{name} BIGINT" for name in ["term", *names])
-    counted = map_texts(sample, count_examples, schema, chunk_bytes=4 << 20).groupBy("term")
+    counted = map_texts(sample, count_examples, schema, BATCH_BYTES).groupBy("term")
     sizes = dict(sample.groupBy(F.struct("fold", "label")).count().collect())
 
     def strength(left_out: int) -> Column:
