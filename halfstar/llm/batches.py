@@ -1,4 +1,7 @@
-"""Running vectorised code over the texts of a DataFrame, a bounded number of bytes at a time."""
+"""Running vectorised code over the texts of a DataFrame, a bounded number of bytes at a time.
+
+A session that sets no limit of its own on the bytes of an Arrow batch is given ``BATCH_BYTES``.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -6,15 +9,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.llm import ragged
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+# Spark's own batches take up to 64 MB, several times over and outside the executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_text_columns(
@@ -28,12 +36,14 @@ def with_text_columns(
     Only the text goes to Python. What ``compute`` refers to is broadcast with it, so it must be
     of bounded size.
     """
+    _limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def derive(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[rows]) for rows in chunks(pc.binary_length(texts), chunk_bytes)]
-        return pa.concat_arrays([to_batch(part, arrow_schema).to_struct_array() for part in parts])
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in _working_chunks(texts, chunk_bytes):
+                yield to_batch(compute(texts[rows]), arrow_schema).to_struct_array()
 
     # Without this mark, a filter on one of the results would run the function a second time.
     derived = F.arrow_udf(derive, fields).asNondeterministic()(valid_text())
@@ -47,12 +57,13 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace each chunk of rows, which have a ``text``, by the rows that ``compute`` gives."""
+    _limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(pc.binary_length(batch["text"]), chunk_bytes):
+            for rows in _working_chunks(batch["text"], chunk_bytes):
                 yield to_batch(compute(batch[rows]), arrow_schema)
 
     return docs.withColumn("text", valid_text()).mapInArrow(convert, fields)
@@ -80,7 +91,7 @@ def valid_text(name: str = "text") -> Column:
 
 def chunks(sizes: pa.Array, limit: int) -> list[slice]:
     """Runs of rows whose sizes add up to at most ``limit`` plus one row. No row is ever cut."""
-    numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
+    numbers = ragged.offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(sizes)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
@@ -93,3 +104,17 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         for values in [columns[field.name]]
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _working_chunks(texts: pa.Array, limit: int) -> Iterator[slice]:
+    # Workers outlive their tasks. With one allocator for Arrow and NumPy, each can use what the
+    # other has freed, and all of it can be handed back.
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    yield from chunks(pc.binary_length(texts), limit)
+    pool.release_unused()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import Columns, map_texts, with_text_columns
+from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
 from halfstar.llm.words import (
     Words,
     code_points,
@@ -33,8 +33,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 8_000
 
 _WORD_ORDER = 0
-# Chunks are large, because the work is done once per distinct word of a chunk.
-_CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ class LanguageModel:
         language in sort order.
         """
         # A chunk needs a score for each word in each language, so many languages take smaller ones.
-        chunk_bytes = min(_CHUNK_BYTES, 16 * _CHUNK_BYTES // len(self.languages))
+        chunk_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.languages))
         return with_text_columns(docs, self._predict, "lang_pred STRING, score DOUBLE", chunk_bytes)
 
     def _predict(self, texts: pa.Array) -> Columns:
@@ -167,7 +165,7 @@ def _feature_counts(labelled: DataFrame, languages: list[str], max_order: int) -
             parts.append([np.full(len(codes), order), distinct[codes], *counted])
         return dict(zip(("order", "feature", "language", "n"), np.hstack(parts), strict=True))
 
-    words = map_texts(labelled, count_words, "text STRING, language SHORT, n BIGINT", _CHUNK_BYTES)
+    words = map_texts(labelled, count_words, "text STRING, language SHORT, n BIGINT", BATCH_BYTES)
     words = words.groupBy("text", "language").agg(F.sum("n").alias("n"))
     schema = "language SHORT, order BYTE, feature BIGINT, n BIGINT"
     features = map_texts(words, count_features, schema)

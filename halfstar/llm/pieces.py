@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import CHUNK_BYTES, Columns, chunks, with_text_columns
+from halfstar.llm.batches import BATCH_BYTES, Columns, chunks, with_text_columns
 from halfstar.llm.piece_model import SPACE_MARK, Merges, PieceModel
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.llm.words import code_points, from_utf8, mix, surround, utf8
 
-# Chunks are large, because the lattice covers only a chunk's distinct segments.
-_ENCODE_BYTES = 8 << 20
-_LATTICE_BYTES = 1 << 19
-_MEMO_SLOTS = 1 << 20
+# These bound the working arrays, which take some hundred bytes per character and fifty per id.
+_LATTICE_BYTES = 1 << 17
+_DECODED_IDS = 1 << 17
+_MEMO_SLOTS = 1 << 18
 _NO_PIECE = -1
 
 
@@ -47,7 +47,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
         return columns
 
     schema = "token_ids ARRAY<INT>, n_tokens BIGINT" + (", round_trip BOOLEAN" if verify else "")
-    return with_text_columns(docs, compute, schema, _ENCODE_BYTES)
+    # Batches are taken whole, because the lattice covers only their distinct segments.
+    return with_text_columns(docs, compute, schema, BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -85,7 +86,7 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
 
 def decode_ids(model: PieceModel, lists: pa.Array) -> pa.Array:
     """The text of each list of ids."""
-    parts = chunks(pc.list_value_length(lists), CHUNK_BYTES)
+    parts = chunks(pc.list_value_length(lists), _DECODED_IDS)
     return pa.concat_arrays([_decode(model, lists[rows]) for rows in parts])
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import chunks, with_text_columns
+from halfstar.llm.batches import BATCH_BYTES, chunks, with_text_columns
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.llm.words import NOT_SPACE, Words, letters, text_hashes
 from tests.llm import brute_force
@@ -40,7 +40,7 @@ def test_every_byte_and_its_place_count_in_a_hash():
 
 
 def test_chunks_hold_every_row_once_and_whole():
-    assert chunks(pa.array([4, None, 5, 90, 3, 3]), 10) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    assert chunks(pa.array([4, None, 5, 90, 3, 3]), 10) == [slice(0, 4), slice(4, 5), slice(5, 6)]
 
 
 @unhurried
@@ -60,3 +60,9 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     corrupt = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     seen = with_text_columns(corrupt, lambda texts: {"seen": texts}, "seen STRING")
     assert seen.select("seen").first().seen == "a\ufffdb"
+
+
+def test_python_gets_long_texts_a_few_at_a_time(spark):
+    docs = spark.range(0, 40, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    sizes = with_text_columns(docs, lambda rows: {"n": [len(rows)] * len(rows)}, "n INT", 1 << 30)
+    assert sizes.agg(F.count("*"), F.max("n")).first() == (40, BATCH_BYTES >> 20)
