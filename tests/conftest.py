@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.operators import pca
 from halfstar.session import build_session
 from tests.odd_data import odd_tables
 from tests.support import setting, write_tables
@@ -38,13 +37,6 @@ def no_broadcast(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["direct", "lanczos"])
-def eigensolver(request, monkeypatch) -> None:
-    """Find principal components as for a small matrix, then as for a large one."""
-    if request.param == "lanczos":
-        monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

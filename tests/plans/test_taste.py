@@ -1,15 +1,45 @@
+from collections.abc import Callable
+from itertools import product
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators import pca
 from halfstar.plans import taste
 from halfstar.plans.common_sql import FEATURES, HISTORY, drawn, featured
 from halfstar.plans.taste_sql import USER_GENRE_MATRIX, USER_ITEM_MATRIX
 from halfstar.sources.tables import Store
 from tests import brute_force
 from tests.brute_force import NO_GENRES, centred, cohort_matrix, components
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plan_of,
+    run_side_by_side,
+    write_tables,
+)
+
+SOLVERS = {"direct": pca.MAX_DIRECT_SIZE, "lanczos": 0}
+COMPONENT_JOBS = [
+    taste.ols_with_factors,
+    taste.pca_user_factors,
+    taste.pca_item_scores,
+    taste.pca_item_loadings,
+    taste.pca_genre_loadings,
+    taste.pca_extreme_loadings,
+    taste.pca_item_variance,
+    taste.pca_genre_variance,
+]
+
+
+class Run(NamedTuple):
+    data_dir: str
+    rows_of: Callable[[Callable], DataFrame]
 
 
 def variance_rows(variances: np.ndarray) -> list[tuple]:
@@ -24,51 +54,66 @@ def user_scores(data_dir: str, k: int, column: str = "genres") -> pd.DataFrame:
     return scores.rename(columns=lambda index: f"pc{index + 1}").reset_index()
 
 
-def test_genre_variances(spark, data_dir, eigensolver):
-    variances, _ = components(cohort_matrix(data_dir, "genres"))
+@pytest.fixture(scope="module", params=product(["sample", "odd"], SOLVERS), ids="-".join)
+def run(request, spark) -> Run:
+    """The results of all component jobs, on each data set and with each eigensolver."""
+    data, solver = request.param
+    data_dir = request.getfixturevalue(f"{data}_dir")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if data == "odd" else {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pca, "MAX_DIRECT_SIZE", SOLVERS[solver])
+        futures = run_side_by_side(spark, COMPONENT_JOBS, data_dir, settings)
+    return Run(data_dir, lambda job: spark.createDataFrame(futures[job].result()))
+
+
+def test_genre_variances(run):
+    variances, _ = components(cohort_matrix(run.data_dir, "genres"))
     expected = variance_rows(variances)[: np.sum(variances > variances.sum() / 1e6)]
-    assert_rows(taste.pca_genre_variance(spark, data_dir), expected)
+    assert_rows(run.rows_of(taste.pca_genre_variance), expected)
+
+
+def test_item_variances(run):
+    variances, _ = components(cohort_matrix(run.data_dir, "item_id"))
+    assert_rows(run.rows_of(taste.pca_item_variance), variance_rows(variances)[:13])
 
 
-def test_item_variances(spark, data_dir, eigensolver):
-    variances, _ = components(cohort_matrix(data_dir, "item_id"))
-    assert_rows(taste.pca_item_variance(spark, data_dir), variance_rows(variances)[:13])
+def test_user_factors_are_projections(run):
+    assert_rows(run.rows_of(taste.pca_user_factors), user_scores(run.data_dir, 13))
 
 
-def test_user_factors_are_saved_projections(spark, data_dir, tmp_path, eigensolver):
-    expected = user_scores(data_dir, 13)
-    assert_rows(taste.pca_user_factors(spark, data_dir, tmp_path), expected)
-    assert_rows(Store(spark, tmp_path).table("user_factors").read(), expected)
+def test_user_factors_are_saved(spark, odd_dir, tmp_path):
+    taste.pca_user_factors(spark, odd_dir, tmp_path)
+    assert_rows(Store(spark, tmp_path).table("user_factors").read(), user_scores(odd_dir, 13))
 
 
-def test_genre_loadings(spark, data_dir, eigensolver):
-    _, loadings = components(cohort_matrix(data_dir, "genres"))
-    result = taste.pca_genre_loadings(spark, data_dir).fillna(NO_GENRES)
+def test_genre_loadings(run):
+    _, loadings = components(cohort_matrix(run.data_dir, "genres"))
+    result = run.rows_of(taste.pca_genre_loadings).fillna(NO_GENRES)
     assert_rows(result, loadings[[0, 1]].reset_index())
 
 
-def test_extreme_loadings(spark, data_dir, eigensolver):
-    _, loadings = components(cohort_matrix(data_dir, "genres"))
+def test_extreme_loadings(run):
+    _, loadings = components(cohort_matrix(run.data_dir, "genres"))
     expected = [(1, genres, x) for genres, x in loadings[0].items() if x < -0.05 or x > 0.075]
     expected += [(2, genres, x) for genres, x in loadings[1].items() if x < -0.075 or x > 0.05]
-    assert_rows(taste.pca_extreme_loadings(spark, data_dir).fillna(NO_GENRES), expected)
+    assert_rows(run.rows_of(taste.pca_extreme_loadings).fillna(NO_GENRES), expected)
 
 
-def test_item_loadings_carry_titles(spark, data_dir, eigensolver):
-    _, loadings = components(cohort_matrix(data_dir, "item_id"))
-    titles = frame(data_dir, "FROM movies").set_index("item_id").title
+def test_item_loadings_carry_titles(run):
+    _, loadings = components(cohort_matrix(run.data_dir, "item_id"))
+    titles = frame(run.data_dir, "FROM movies").set_index("item_id").title
     expected = loadings.assign(title=titles)[["title", 0, 1]].reset_index()
-    assert_rows(taste.pca_item_loadings(spark, data_dir), expected)
+    assert_rows(run.rows_of(taste.pca_item_loadings), expected)
 
 
-def test_item_scores(spark, data_dir, eigensolver):
-    assert_rows(taste.pca_item_scores(spark, data_dir), user_scores(data_dir, 2, "item_id"))
+def test_item_scores(run):
+    assert_rows(run.rows_of(taste.pca_item_scores), user_scores(run.data_dir, 2, "item_id"))
 
 
-def test_regression_with_factors(spark, data_dir, eigensolver):
-    rows = frame(data_dir, f"FROM {featured(drawn(HISTORY, seed=3, one_in=5), HISTORY)}")
+def test_regression_with_factors(run):
+    rows = frame(run.data_dir, f"FROM {featured(drawn(HISTORY, seed=3, one_in=5), HISTORY)}")
     factors = ["pc1", "pc2", "pc3", "pc4"]
-    rows = rows[rows.release_year.notna()].merge(user_scores(data_dir, 4), "left", "user_id")
+    rows = rows[rows.release_year.notna()].merge(user_scores(run.data_dir, 4), "left", "user_id")
     rows = rows.fillna(dict.fromkeys(factors, 0.0))
     train, test = rows[~rows.held], rows[rows.held]
 
@@ -80,7 +125,7 @@ def test_regression_with_factors(spark, data_dir, eigensolver):
         ("Linear regression", len(train), len(test), error(FEATURES)),
         ("LM+PCA", len(train), len(test), error([*FEATURES, *factors])),
     ]
-    assert_rows(taste.ols_with_factors(spark, data_dir), expected)
+    assert_rows(run.rows_of(taste.ols_with_factors), expected)
 
 
 def test_saved_factors_are_reused_and_zero_ones_left_out(spark, sample_dir, tmp_path):
