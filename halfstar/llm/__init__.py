@@ -1,6 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-Nothing else in the library depends on this package. Unless an operator says otherwise, it returns
-one row for each input row, repeated rows included, and an output column replaces any input column
-of the same name.
+Nothing else in the library depends on this package. Unless an operator says otherwise:
+
+* it returns one row for each input row, repeated rows included, and no rows for an empty table;
+* it reads every text to its end, however long;
+* a null id is carried along, and columns that it does not name may hold anything;
+* an output column replaces any input column of the same name.
 """

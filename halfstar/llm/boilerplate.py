@@ -45,6 +45,7 @@ def extract_main_text(
 
     ``text`` has the kept blocks in page order, one per line; it is empty for null or empty html.
     The counts are of the blocks removed as repeats, and of those removed by their markup alone.
+    Repeated rows all stay, and further input columns are ignored.
 
     A repeat has ``min_words`` words, or is a whole shorter block, and is on ``min_pages`` pages of
     one host; copies of a page count once. Pages without a host are treated as one host. A host with

@@ -48,7 +48,9 @@ class Decontaminator:
 
         For each row: ``doc_id``, its ``row_identity`` as ``identity``, ``n_words``, ``hit_spans``
         (word positions from 0, end exclusive), ``n_hit`` (the words in them) and the sorted
-        ``item_ids``. An item without an id marks words but is not listed.
+        ``item_ids``. An item without an id marks words but is not listed, items that share an id
+        are listed once, and an empty benchmark hits nothing. Repeated rows all stay, and further
+        input columns are ignored.
         """
         windows = materialize(self._windows(benchmark))
         shingles = materialize(

@@ -69,7 +69,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer than
     ``shingle_words`` words has all of them as its one shingle. A null or blank text has no
     shingles and is linked with nothing. Rows that share a ``doc_id`` are separate documents, and
-    a group in which every id is null has a null ``component_id``.
+    a group in which every id is null has a null ``component_id``. A pair exactly at the threshold
+    is linked. Further input columns are ignored, and no rows give no groups.
     """
 
     shingle_words: int = 5

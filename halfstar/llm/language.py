@@ -54,7 +54,7 @@ class LanguageModel:
 
         A null text, or one without a letter, is ``und`` with score 0, as is every text if nothing
         was learnt. A text with no known n-gram gets the commonest language. Ties go to the first
-        language in sort order.
+        language in sort order. Every row stays, and input columns with these names are replaced.
         """
         # A chunk needs a score for each word in each language, so many languages take smaller ones.
         chunk_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.languages))

@@ -36,7 +36,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     An empty text has no ids; a null text has null ids and 0 tokens. With ``verify``, the ids are
     decoded again, and ``round_trip`` tells whether that gave back the text. It does unless the text
-    holds U+2581, which SentencePiece reads as a space.
+    holds U+2581, which SentencePiece reads as a space. Ties go the way they do in SentencePiece.
+    Every row stays, and input columns with these names are replaced.
     """
 
     def compute(texts: pa.Array) -> Columns:

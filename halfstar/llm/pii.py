@@ -82,6 +82,7 @@ class PiiDetector:
 
         Each has ``kind``, ``start``, ``end``, ``probability`` and ``is_base``, in order of start.
         Base spans always stay. An accepted candidate is added unless it lies inside another span.
+        Every row stays, and an input column called ``spans`` is replaced.
         """
         return docs.withColumn("spans", self.spans(F.col("text")))
 

@@ -48,7 +48,8 @@ class QualityFilter:
 
         A text fails the base rules if it has under ten words, as a null text has, or if over a
         fifth of them are in repeated windows. Any other text is kept if its probability of being
-        good, ``quality``, reaches ``threshold``.
+        good, ``quality``, reaches ``threshold``. Every row stays, and input columns with these
+        names are replaced.
         """
         schema = ", ".join([*(f"{name} BIGINT" for name in STATISTICS), "quality DOUBLE"])
         n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")

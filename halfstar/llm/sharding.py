@@ -37,6 +37,8 @@ def assign_shards(
     such as a size in bytes, each shard's total is instead within one row's weight of the mean; a
     weight that is null or below 1 counts as 1. Rows in the same cell are ordered by ``tie_break``.
     They may span tasks and shards, so a value that fills much of the table unbalances nothing.
+    Every row stays, repeated ones too. With fewer rows than shards, some shards are empty. Input
+    columns with the three names are replaced.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= 10 and n_shards >= 1):
         raise ValueError(f"need 1 to {MAX_DIMENSIONS} dimensions, 1 to 10 bits and a shard")

@@ -128,7 +128,8 @@ class ToxicityModel:
         """Add ``score``, the probability that ``text`` is toxic, and ``evidence``, the voters.
 
         Whole texts are scored, in one pass without a shuffle. A null or empty text scores like
-        any other text that has no telling term.
+        any other text that has no telling term. Equal texts get equal scores, every row stays, and
+        input columns with these two names are replaced.
         """
         return with_text_columns(docs, self._score, SCORE_SCHEMA)
 
