@@ -28,6 +28,8 @@ from halfstar.sources.workspace import materialize
 
 # How many evenly spaced points a curve is reported at.
 GRID_SIZE = 80
+# The sum of the squared y behind one row of ``pool_points``.
+_POOLED_SQUARES = "n_points * mean_y * mean_y + (n_points - 1) * coalesce(sd_y * sd_y, 0)"
 
 
 class CurvePoint(NamedTuple):
@@ -61,12 +63,11 @@ class SmoothingSpline:
             return None
         basis = SplineBasis(lo, hi)
         interval, t = basis.locate(F.col("x"))
-        squares = "n_points * mean_y * mean_y + (n_points - 1) * coalesce(sd_y * sd_y, 0)"
         by_interval = pooled.withColumn("t", t).groupBy(interval.alias("interval"))
         intervals = by_interval.agg(
             _power_sums("n_points", 7).alias("powers"),
             _power_sums("n_points * mean_y", 4).alias("moments"),
-            F.expr(f"sum({squares})").alias("squares"),
+            F.expr(f"sum({_POOLED_SQUARES})").alias("squares"),
         ).collect()
 
         products = np.zeros((basis.size + 1,) * 2)
@@ -106,25 +107,21 @@ def loess(
     if not n_points:
         return []
     grid = _grid(lo, hi, size)
-    offsets = points.select("*", F.posexplode(array_of(grid)).alias("point", "centre")).select(
-        "point", (F.col("x") - F.col("centre")).alias("offset"), "y"
-    )
-
-    # Every grid point has all n points, so its q-th nearest stands at position point * n + q.
-    ordered = with_position(offsets, ["point", F.abs("offset")])
     n_nearest = min(max(math.floor(span * n_points), 1), n_points)
-    is_edge = F.col("position") == F.col("point").cast("long") * n_points + n_nearest
-    edges = dict(ordered.where(is_edge).select("point", F.abs("offset")).collect())
-    reach = array_of([edges[point] for point in range(size)])[F.col("point")]
+    reach = array_of(_reaches(points, grid, n_nearest))[F.col("point")]
 
-    near = ordered.where(F.abs("offset") < reach).withColumn("t", F.try_divide("offset", reach))
+    # The copies for the grid points are summed in the task that makes them.
+    pooled = pool_points(points, F.col("x"), F.col("y"))
+    centred = pooled.select("*", F.posexplode(array_of(grid)).alias("point", "centre"))
+    offset = F.col("x") - F.col("centre")
+    near = centred.where(F.abs(offset) < reach).withColumn("t", F.try_divide(offset, reach))
     weighted = near.withColumn("w", (1 - F.abs("t") ** 3) ** 3)
     local = weighted.groupBy("point").agg(
-        F.count_distinct("offset").alias("n_distinct"),
-        _power_sums("w", 5).alias("powers"),
-        _power_sums("w * w", 5).alias("squared_weights"),
-        _power_sums("w * y", 3).alias("moments"),
-        F.expr("sum(w * y * y)").alias("squares"),
+        F.count("*").alias("n_distinct"),
+        _power_sums("w * n_points", 5).alias("powers"),
+        _power_sums("w * w * n_points", 5).alias("squared_weights"),
+        _power_sums("w * n_points * mean_y", 3).alias("moments"),
+        F.expr(f"sum(w * ({_POOLED_SQUARES}))").alias("squares"),
     )
     critical = critical_t(max(n_nearest - 3, 1))
     determined = local.where(F.col("n_distinct") >= 3).collect()
@@ -153,6 +150,18 @@ def _grid(lo: float, hi: float, size: int) -> list[float]:
     return [lo + (hi - lo) * index / (size - 1) for index in range(size)]
 
 
+def _reaches(points: DataFrame, grid: Sequence[float], n_nearest: int) -> list[float]:
+    """The distance from each grid point to its ``n_nearest``-th nearest point.
+
+    The nearest points are a run in order of ``x``: the one whose farther end is closest.
+    """
+    firsts = with_position(points.select("x"), ["x"])
+    lasts = firsts.select(F.col("x"), F.col("position") - n_nearest + 1).toDF("last_x", "position")
+    runs = firsts.join(lasts.where("position > 0"), "position")
+    farther = (f"greatest(abs(x - ({at}D)), abs(last_x - ({at}D)))" for at in grid)
+    return runs.agg(sql_array(f"min({distance})" for distance in farther)).first()[0]
+
+
 def _power_sums(factor: str, count: int) -> Column:
     """Aggregate: the sums of ``factor * t ** k`` for k from 0 to ``count - 1``."""
     return sql_array(f"sum({factor} * power(t, {k}))" for k in range(count))
