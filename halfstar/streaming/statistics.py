@@ -7,7 +7,7 @@ from halfstar.functions.times import is_plausible_ts, rating_day, received_day
 from halfstar.operators.features import MIN_GROUP_SIZE
 from halfstar.operators.joins import lookup
 from halfstar.operators.tallies import mean_rating, tally, user_genre_tallies
-from halfstar.sources.batches import TotalsTable, UpsertTable
+from halfstar.sources.batches import KeyedTable, TotalsTable, UpsertTable
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
 from halfstar.sources.workspace import materialize
@@ -15,6 +15,9 @@ from halfstar.streaming.runner import catch_up, staged, valid_events
 
 _ITEM_MEANS = "item_id BIGINT, n_events BIGINT, n_ratings BIGINT, item_mean DOUBLE, old_mean DOUBLE"
 _USER_GENRES = "user_id BIGINT, genres STRING, n_ratings BIGINT, rating_sum DOUBLE"
+_LATEST_RATINGS = (
+    "user_id BIGINT, item_id BIGINT, event_id BIGINT, rating DOUBLE, ts BIGINT, n_events BIGINT"
+)
 
 
 def stream_item_means(
@@ -110,14 +113,23 @@ def stream_latest_ratings(
     """Keep each user's current rating of each film: the greatest time wins, then event id.
 
     So an older event that arrives late never replaces a newer one. One row per pair, with its
-    number of distinct events.
+    number of distinct events. The pairs are kept in the stored table only, not in stream state.
     """
-    store, pair = Store(spark, output_dir), ["user_id", "item_id"]
-    by_pair = valid_events(Dataset(spark, data_dir), files_per_batch).groupBy(*pair)
-    latest = F.max(F.struct("ts", "event_id", "rating")).alias("latest")
-    current = by_pair.agg(latest, F.count("*").alias("n_events")).select(
-        *pair, "latest.event_id", "latest.rating", "latest.ts", "n_events"
-    )
-    pairs = UpsertTable(spark, store.path("latest_ratings"), current.schema, pair)
-    catch_up(current, store, "latest_ratings", pairs.write, "update")
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    path = store.path("latest_ratings")
+    pairs = _LatestRatings(spark, path, _LATEST_RATINGS, ["user_id", "item_id"])
+
+    def upsert(number: int, events: DataFrame) -> None:
+        pairs.write(number, pairs.merge(events.withColumn("n_events", F.lit(1))))
+
+    catch_up(valid_events(data, files_per_batch), store, "latest_ratings", upsert)
     return pairs.read()
+
+
+class _LatestRatings(KeyedTable):
+    """A pair's row has its latest event of any batch, and the sum of all batches' counts."""
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("ts", "event_id", "rating")).alias("latest")
+        merged = changes.groupBy(*self.keys).agg(latest, F.sum("n_events").alias("n_events"))
+        return merged.select(*self.keys, "latest.*", "n_events")
