@@ -2,7 +2,7 @@
 
 Python only inflates: it hands blocks of whole lines to Spark, which spreads them over the cluster
 and splits them. So an archive much larger than the others holds up one task for no longer than
-it takes to inflate, and no member is ever held in memory whole.
+it takes to inflate, and no large member is ever held in memory whole.
 """
 
 import io
@@ -25,6 +25,8 @@ RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
 BLOCK_CHARACTERS = 1 << 18
+# Up to this much of an archive's text waits in memory until its checksums are known to be right.
+HELD_BYTES = 16 << 20
 _BLOCKS_PER_BATCH = 64
 _BLOCK_SCHEMA = pa.schema(
     [
@@ -92,35 +94,39 @@ def unpack(
         yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
     columns = archives.select("archive_id", "file_name", "zip_bytes")
+    n_cores = archives.sparkSession.sparkContext.defaultParallelism
+    if len(archives.inputFiles()) < n_cores:
+        columns = columns.repartition(n_cores, "archive_id")
     blocks = columns.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
     spread = blocks.repartition("archive_id", "member", "first_line_no")
     return UnpackedArchives(materialize(spread))
 
 
-def _archive_blocks(content: bytes | None, member_names: Collection[str]) -> Iterator[dict]:
-    if problem := _find_damage(content):
-        yield {"problem": problem}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        # Opening by path gives the last of the members that share it.
-        for path in dict.fromkeys(archive.namelist()):
-            if path.rpartition("/")[2] in member_names:
-                yield from _member_blocks(archive, path)
-
-
-def _find_damage(content: bytes | None) -> str | None:
-    """Say what is wrong with an archive, checking the checksum of every member."""
+def _archive_blocks(content: bytes | None, member_names: Collection[str]) -> Iterable[dict]:
+    """The blocks of the wanted members, or else one that says what is wrong with the archive."""
     if content is None:
-        return "no content"
+        return [{"problem": "no content"}]
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as member:
-                    while member.read(BLOCK_CHARACTERS):
-                        pass
+        return _checked_blocks(zipfile.ZipFile(io.BytesIO(content)), member_names)
     except _DAMAGE as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+        return [{"problem": f"{type(error).__name__}: {error}"}]
+
+
+def _checked_blocks(archive: zipfile.ZipFile, member_names: Collection[str]) -> Iterable[dict]:
+    """Check every member's checksum. Only text too large to hold has to be inflated again."""
+    # Of the members that share a path, the last counts.
+    by_path = {entry.filename: entry for entry in archive.infolist()}
+    wanted = [entry for path, entry in by_path.items() if path.rpartition("/")[2] in member_names]
+    blocks = (block for entry in wanted for block in _member_blocks(archive, entry.filename))
+    checked = set()
+    if sum(entry.file_size for entry in wanted) <= HELD_BYTES:
+        blocks, checked = list(blocks), set(wanted)
+    for entry in archive.infolist():
+        if entry not in checked:
+            with archive.open(entry) as member:
+                while member.read(BLOCK_CHARACTERS):
+                    pass
+    return blocks
 
 
 def _member_blocks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:

@@ -2,7 +2,7 @@ import zipfile
 
 import pytest
 
-from halfstar.sources.archives import BLOCK_CHARACTERS, unpack
+from halfstar.sources.archives import BLOCK_CHARACTERS, HELD_BYTES, unpack
 from halfstar.sources.dataset import SCHEMAS
 from halfstar.sources.workspace import small_table
 from tests.support import assert_rows, zipped
@@ -44,6 +44,15 @@ def test_damage_anywhere_puts_the_whole_archive_aside(spark):
     assert archives.unreadable().count() == len(damaged)
 
 
+def test_text_too_large_to_hold_is_read_and_checked_alike(spark):
+    n_lines = HELD_BYTES // 1000 + 1
+    good = zipped([("ratings.dat", ("x" * 999 + "\n") * n_lines + "last")], zipfile.ZIP_STORED)
+    # The second archive is damaged on purpose, at its very end.
+    archives = unpacked(spark, good, good.replace(b"last", b"lost"))
+    assert_rows(archives.lines().groupBy("archive_id").count(), [(0, n_lines + 1)])
+    assert_rows(archives.unreadable().select("archive_id"), [(1,)])
+
+
 def test_no_flipped_byte_fails_the_job_or_changes_a_line(spark):
     good = zipped([("ratings.dat", "1::2::3::4\n" * 9)])
     # Each archive has one byte inverted on purpose.
