@@ -34,17 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    partition_by: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
 
     Besides cutting the lineage, this lets later scans read only the columns they need, and only the
     values of ``partition_by``, which becomes the last column. The table is read back in ``spark``,
-    by default the session of ``rows``.
+    by default the session of ``rows``. ``compression`` names a codec other than the session's.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
