@@ -1,138 +1,164 @@
 """The main text of web pages, found by removing what a host repeats from page to page.
 
-The words of a host's pages are written end to end and sorted into a suffix array. Runs of equal
-suffixes are the long substrings that several pages share, and a block that they mostly cover is
-repeated. A repeated block is boilerplate if its place in the markup holds mostly repeated text
-throughout the host. So a licence line or a quotation among an article's own paragraphs stays.
+A slot is a place in a host's markup. One that holds mostly unique runs of words is prose, and all
+of it stays, even a licence line or a quotation among an article's own paragraphs. The text of all
+other slots goes into the host's suffix array, which finds the long substrings that several pages
+share. A block is boilerplate if they cover most of it, and half of its slot throughout the host.
 
 Repetition cannot expose what occurs once, such as a reader's comment or the menu of a host with a
 single page. Blocks that the markup itself declares to be furniture therefore go as well.
 """
 
-from collections import Counter
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import Columns, map_texts, to_batch, valid_text
-from halfstar.llm.html_blocks import ARTICLE, FURNITURE, HEADLINE, parse_blocks
-from halfstar.llm.suffix_array import SuffixArray
-from halfstar.llm.words import NOT_SPACE, Words, mix, text_hashes, window_starts
-from halfstar.operators.joins import KeyProfile, lookup
-from halfstar.sources.workspace import materialize
+from halfstar.llm.batches import Columns, map_texts, valid_text, with_text_columns
+from halfstar.llm.bloom import may_be_among
+from halfstar.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, parse_blocks
+from halfstar.llm.repeats import covered_words
+from halfstar.llm.words import NOT_SPACE, Words, window_hashes
+from halfstar.operators.joins import lookup
+from halfstar.sources.workspace import materialize, materialize_only, short_lived_shuffles
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = "blocks ARRAY<STRUCT<slot: BIGINT, role: TINYINT, text: STRING>>"
-_RESULT = "text STRING, n_repeated_blocks BIGINT, n_marked_blocks BIGINT"
-# What a page takes besides its html, so that even empty pages fill a group.
-_ROW_BYTES = 100
+# To tell prose, blocks are cut into runs of this many words. What is left over is not unique.
+_RUN_WORDS = 12
 # The shares of a block's words, and of all the words in its slot, that repeats have to cover.
 _REPEATED_BLOCK = 0.8
 _TEMPLATE_SLOT = 0.5
 
 
 def extract_main_text(
-    pages: DataFrame, min_words: int = 6, min_pages: int = 3, group_bytes: int = 4 << 20
+    pages: DataFrame, min_words: int = 6, min_pages: int = 3, group_bytes: int = 2 << 20
 ) -> DataFrame:
     """``page_id, url, text, n_repeated_blocks, n_marked_blocks`` from ``page_id, url, html``.
 
     ``text`` has the kept blocks in page order, one per line; it is empty for null or empty html.
-    The counts are of the blocks removed as repeats, and of those removed by their markup alone.
-    Repeated rows all stay, and further input columns are ignored.
+    The counts are of the blocks that only repetition exposes, and of those that the markup
+    declares to be furniture. Repeated rows all stay, further input columns are ignored, and no
+    rows give no rows.
 
     A repeat has ``min_words`` words, or is a whole shorter block, and is on ``min_pages`` pages of
-    one host; copies of a page count once. Pages without a host are treated as one host. A host with
-    more than ``group_bytes`` of html is dealt by hash into groups of that size, each with its own
-    suffix array, so no task has to hold a large host. A template is on pages of every group.
+    one host; copies of a page count once. Pages without a host are treated as one host. A task
+    indexes about ``group_bytes`` of text at most, however large a host is, and the result does not
+    depend on that setting.
     """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
-    hosted = pages.select(
-        "page_id",
-        valid_text("url").alias("url"),
-        F.col("html").alias("text"),
-        F.xxhash64(host).alias("host"),
-    )
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(size) / group_bytes).alias("n_groups"))
-    large_hosts = materialize(sizes.where("n_groups > 1"))
+    if min(min_words, min_pages, group_bytes) < 1:
+        raise ValueError("min_words, min_pages and group_bytes must be positive")
+    parsed = materialize(_parse(pages), compression="zstd")
+
+    def find_boilerplate() -> DataFrame:
+        blocks = _blocks(parsed)
+        slots = materialize(_slots(blocks))
+        doubtful = materialize(slots.where("2 * n_unique <= n_words").select("slot"))
+        likely = blocks.where(may_be_among(F.col("slot"), doubtful, "slot"))
+        suspects = materialize(lookup(likely, doubtful, "slot", "inner"))
+        covered = covered_words(suspects, min_words, min_pages, group_bytes)
+        templates = materialize(_template_blocks(suspects, covered, slots))
+        found = lookup(suspects.drop("text"), templates, ["slot", "block"], "inner")
+        return found.groupBy("key").agg(F.collect_list("position").alias("repeated"))
 
-    identity = f"page_id {hosted.dtypes[0][1]}, url STRING, copies INT"
-    result = StructType.fromDDL(f"{identity}, {_RESULT}")
-    arrow_schema = to_arrow_schema(result)
+    with short_lived_shuffles(pages.sparkSession):
+        return _without(parsed, materialize_only(pages.sparkSession, find_boilerplate))
 
-    def clean(table: pa.Table) -> pa.Table:
-        pages = {name: table[name].combine_chunks() for name in table.column_names}
-        cleaned = _clean(pages["blocks"], min_words, min_pages)
-        return pa.Table.from_batches([to_batch(pages | cleaned, arrow_schema)])
 
-    parsed = map_texts(hosted, _parse, f"{identity}, host BIGINT, {_BLOCKS}")
-    sized = lookup(parsed, large_hosts, "host", profile=KeyProfile(hosted, "host"))
-    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_groups", F.lit(1)))
-    cleaned = sized.withColumn("part", part).groupBy("host", "part").applyInArrow(clean, result)
-    return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+def _parse(pages: DataFrame) -> DataFrame:
+    """Each row's ``blocks``, its ``host``, a ``key`` of its own and a hash of its content."""
 
+    def parse(texts: pa.Array) -> Columns:
+        return {"blocks": [parse_blocks(html) for html in texts.to_pylist()]}
+
+    html = pages.select("page_id", valid_text("url").alias("url"), F.col("html").alias("text"))
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
+    # Pages with the same content are one page, even if their adverts differ.
+    content = F.filter("blocks", lambda block: block["role"] != FURNITURE)["text"]
+    return with_text_columns(html, parse, _BLOCKS).select(
+        "page_id",
+        "url",
+        "blocks",
+        F.xxhash64(host).alias("host"),
+        F.xxhash64(content).alias("page"),
+        F.monotonically_increasing_id().alias("key"),
+    )
 
-def _parse(batch: pa.RecordBatch) -> Columns:
-    """Drop the markup before the shuffle, and send rows that are equal only once."""
-    copies = Counter(zip(*batch.to_pydict().values(), strict=True))
-    columns = {name: [row[i] for row in copies] for i, name in enumerate(batch.column_names)}
-    blocks = [parse_blocks(html) for html in columns["text"]]
-    return columns | {"copies": list(copies.values()), "blocks": blocks}
 
+def _blocks(parsed: DataFrame) -> DataFrame:
+    """One row per block of each page. No two hosts have a ``slot`` or a ``block`` in common."""
+    return parsed.select("*", F.posexplode("blocks").alias("position", "entry")).select(
+        "key",
+        "host",
+        "page",
+        "position",
+        "entry.role",
+        "entry.text",
+        F.xxhash64("host", "entry.slot", "entry.role").alias("slot"),
+        F.xxhash64("host", "entry.text").alias("block"),
+    )
 
-def _clean(pages: pa.ListArray, min_words: int, min_pages: int) -> Columns:
-    """The result columns for the pages of one group, each given as its list of blocks."""
-    n_blocks, blocks = pc.list_value_length(pages).to_numpy(), pages.flatten()
-    offsets, texts = ragged.offsets_of(n_blocks), blocks.field("text")
-    roles, slots = blocks.field("role").to_numpy(), pd.factorize(blocks.field("slot").to_numpy())[0]
-    marked = roles == FURNITURE
 
-    # Pages with the same content are one page, even if their adverts differ.
-    contents = ragged.sums(mix(text_hashes(texts)) * ~marked, offsets, np.uint64)
-    originals = np.repeat(pd.factorize(contents)[0], n_blocks)
-    words = Words.split(texts, NOT_SPACE)
-    n_covered = _covered_words(words, originals, min_words, min_pages)
-
-    n_unique = np.bincount(slots, words.counts - n_covered)
-    templates = n_unique <= (1 - _TEMPLATE_SLOT) * np.bincount(slots, words.counts)
-    repeated = (n_covered >= _REPEATED_BLOCK * words.counts) & templates[slots]
-    repeated &= roles != HEADLINE
+def _slots(blocks: DataFrame) -> DataFrame:
+    """Each slot's ``n_words``, and as ``n_unique`` those in runs that only one page has there."""
+    place = ["host", "slot", "role"]
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        words = Words.split(batch["text"], NOT_SPACE)
+        n_runs = -(-words.counts // _RUN_WORDS)
+        owners, skipped = ragged.owners_of(n_runs), _RUN_WORDS * ragged.ranges(0, n_runs)
+        lengths = np.minimum(words.counts[owners] - skipped, _RUN_WORDS)
+        runs = window_hashes(words.hashes, _RUN_WORDS)[words.offsets[owners] + skipped]
+        whole = pa.array(runs.view(np.int64), mask=lengths < _RUN_WORDS)
+        copied = {name: batch[name].take(owners) for name in [*place, "page"]}
+        return copied | {"run": whole, "n_words": lengths}
+
+    schema = "host BIGINT, slot BIGINT, role TINYINT, page BIGINT, run BIGINT, n_words INT"
+    runs = map_texts(blocks.select(*place, "page", "text"), cut, schema).groupBy(*place, "run")
+    n_words = F.sum("n_words").alias("n_words")
+    counted = runs.agg(n_words, (F.min("page") == F.max("page")).alias("on_one_page"))
+    unique = F.when(F.col("run").isNotNull() & F.col("on_one_page"), F.col("n_words"))
+    return counted.groupBy(*place).agg(n_words, F.sum(unique.otherwise(0)).alias("n_unique"))
+
+
+def _template_blocks(suspects: DataFrame, covered: DataFrame, slots: DataFrame) -> DataFrame:
+    """``slot, block`` of the boilerplate that the markup does not declare."""
+    n_words = F.size(F.split("text", " ")).alias("n_words")
+    tallies = suspects.groupBy("slot", "block", n_words).agg(F.count("*").alias("n_copies"))
+    tallies = materialize(tallies.join(covered.hint("merge"), "block"))
+    coverage = tallies.groupBy("slot").agg(F.expr("sum(n_copies * n_covered) AS n_covered"))
+
+    is_body = F.col("role").isin(UNDECLARED, ARTICLE)
+    n_own = F.coalesce(F.col("n_words") - F.col("n_covered"), "n_unique")
+    is_template = F.zeroifnull("n_covered") >= _TEMPLATE_SLOT * F.col("n_words")
+    judged = slots.where(is_body).join(coverage, "slot", "left")
+    judged = materialize(judged.withColumns({"n_own": n_own, "is_template": is_template}))
     # If even the slot with the most words of its own is mostly repeats, the articles are near
     # copies of each other, and what they share is no template.
-    own = np.bincount(slots, (words.counts - n_covered) * (~marked & (roles != HEADLINE)), 1)
-    if not own.any() or templates[own.argmax()]:
-        repeated &= marked | (roles != ARTICLE) & (own[slots] == 0)
-
-    kept = ~(repeated | marked)
-    lines = ragged.to_lists(texts.filter(kept), ragged.sums(kept, offsets))
-    return {
-        "text": pc.binary_join(lines, "\n"),
-        "n_repeated_blocks": ragged.sums(repeated, offsets),
-        "n_marked_blocks": ragged.sums(marked & ~repeated, offsets),
-    }
-
-
-def _covered_words(words: Words, pages: np.ndarray, min_words: int, min_pages: int) -> np.ndarray:
-    """For each block, how many of its words lie in a substring that enough pages share."""
-    # A short block is padded with separators, so that it can repeat only as a whole.
-    lengths = np.maximum(words.counts, min_words)
-    offsets = ragged.offsets_of(lengths)
-    stream = np.zeros(offsets[-1], np.int32)
-    stream[ragged.ranges(offsets[:-1], words.counts)] = pd.factorize(words.hashes)[0] + 1
-    index = SuffixArray.build(stream, min_words)
-
-    within_block = np.zeros(len(stream), bool)
-    within_block[window_starts(offsets, min_words)] = True
-    frequent = within_block[index.order] & (np.bincount(index.classes)[index.classes] >= min_pages)
-    starts, classes = index.order[frequent], index.classes[frequent]
-    sightings = pd.unique((classes << 32) | np.repeat(pages, lengths)[starts])
-    shared = np.bincount(sightings >> 32)[classes] >= min_pages
-    covered = ragged.covered(starts[shared], min_words, len(stream))
-    return ragged.sums(covered & (stream > 0), offsets)
+    near_copies = F.max(F.struct("n_own", "is_template"))["is_template"].alias("near_copies")
+    hosts = materialize(judged.groupBy("host").agg(near_copies))
+    beyond_doubt = (F.col("role") == UNDECLARED) & (F.col("n_own") == 0)
+    templates = lookup(judged.where("is_template"), hosts, "host")
+    templates = templates.where(~F.col("near_copies") | beyond_doubt)
+    repeated = tallies.where(F.col("n_covered") >= _REPEATED_BLOCK * F.col("n_words"))
+    return repeated.join(templates, "slot", "left_semi").select("slot", "block")
+
+
+def _without(parsed: DataFrame, found: DataFrame) -> DataFrame:
+    """The pages less their furniture and the blocks ``found``. Untouched ones need no shuffle."""
+    touched = may_be_among(F.col("key"), found, "key")
+    joined = parsed.where(touched).join(found, "key", "left")
+    pages = joined.unionByName(parsed.where(~touched), allowMissingColumns=True)
+    blocks, repeated = F.col("blocks"), F.coalesce("repeated", F.array())
+    positions = F.array_except(F.transform(blocks, lambda _, position: position), repeated)
+    left = F.transform(positions, lambda position: blocks[position])
+    kept = F.filter(left, lambda block: block["role"] != FURNITURE)
+    marked = F.filter(blocks["role"], lambda role: role == FURNITURE)
+    return pages.select(
+        "page_id",
+        "url",
+        F.array_join(kept["text"], "\n").alias("text"),
+        F.size(repeated).cast("long").alias("n_repeated_blocks"),
+        F.size(marked).cast("long").alias("n_marked_blocks"),
+    )

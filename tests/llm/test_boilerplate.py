@@ -1,10 +1,15 @@
 """All pages in this file are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm.boilerplate import extract_main_text
 from halfstar.llm.corpus import SCHEMAS
 from halfstar.llm.html_blocks import FURNITURE, parse_blocks
+from halfstar.llm.repeats import covered_words
 from halfstar.sources.workspace import small_table
 from tests.llm.support import sentence, with_clashing_columns
 from tests.support import assert_rows
@@ -54,7 +59,7 @@ def test_what_the_markup_leaves(html, lines):
     assert [block.text for block in parse_blocks(html) if block.role != FURNITURE] == lines
 
 
-@pytest.mark.parametrize("group_bytes", [4 << 20, 20_000], ids=["whole hosts", "split hosts"])
+@pytest.mark.parametrize("group_bytes", [4 << 20, 100], ids=["whole hosts", "split hosts"])
 def test_repeats_expose_the_template_but_a_shared_quotation_stays(spark, group_bytes):
     articles = {i: [sentence(i, 60), sentence(1000 + i, 3 + i % 20)] for i in range(120)}
     for i in range(0, 120, 3):
@@ -67,6 +72,43 @@ def test_repeats_expose_the_template_but_a_shared_quotation_stays(spark, group_b
     assert_rows(found.select("page_id", "text", "n_repeated_blocks"), expected)
 
 
+@pytest.mark.parametrize("group_bytes", [4 << 20, 200], ids=["whole hosts", "split hosts"])
+def test_covered_words_match_brute_force(spark, group_bytes):
+    rng, width = random.Random(0), 4
+    texts = [" ".join(rng.choices("abcde", k=rng.randint(1, 14))) for _ in range(150)]
+    rows = [(rng.randrange(2), rng.randrange(12), rng.randrange(150)) for _ in range(260)]
+
+    def substrings(number: int) -> list[tuple]:
+        words = texts[number].split()
+        return [tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))]
+
+    seen_on = defaultdict(set)
+    for host, page, number in rows:
+        for substring in substrings(number):
+            seen_on[host, substring].add(page)
+
+    def n_covered(host: int, number: int) -> int:
+        shared = [(i, s) for i, s in enumerate(substrings(number)) if len(seen_on[host, s]) >= 3]
+        return len({i + step for i, substring in shared for step in range(len(substring))})
+
+    schema = "host BIGINT, page BIGINT, number BIGINT, text STRING"
+    blocks = small_table(spark, [(*row, texts[row[2]]) for row in rows], schema)
+    blocks = blocks.withColumn("block", F.expr("1000 * host + number"))
+    expected = {(1000 * host + number, n_covered(host, number)) for host, _, number in rows}
+    assert_rows(covered_words(blocks, width, 3, group_bytes), expected)
+
+
+def test_a_notice_on_three_pages_of_a_split_host_goes_and_one_on_two_stays(spark, no_broadcast):
+    notices = [f"{sentence(700 + i // 3, 20)} {i}" for i in range(5)] + [""] * 55
+    rows = [
+        (i, "//a.example", f"<p>{sentence(i, 50)}</p><div>{notice}</div>")
+        for i, notice in enumerate(notices)
+    ]
+    expected = [(i, sentence(i, 50) + f"\n{notices[i]}" * (i in (3, 4))) for i in range(60)]
+    found = extract_main_text(pages(spark, rows), group_bytes=10)
+    assert_rows(found.select("page_id", "text"), expected)
+
+
 def test_a_template_inside_articles_goes_but_copies_of_an_article_stay_whole(spark):
     def page(*texts: str, extra: str = "") -> str:
         return f"<article><h1>News</h1><p>{'<p>'.join(texts)}</p>{extra}</article>"
