@@ -148,7 +148,8 @@ def _template_blocks(suspects: DataFrame, covered: DataFrame, slots: DataFrame)
 def _without(parsed: DataFrame, found: DataFrame) -> DataFrame:
     """The pages less their furniture and the blocks ``found``. Untouched ones need no shuffle."""
     touched = may_be_among(F.col("key"), found, "key")
-    joined = parsed.where(touched).join(found, "key", "left")
+    # Lists of positions can be far larger than their files, so they are not broadcast.
+    joined = parsed.where(touched).join(found.hint("merge"), "key", "left")
     pages = joined.unionByName(parsed.where(~touched), allowMissingColumns=True)
     blocks, repeated = F.col("blocks"), F.coalesce("repeated", F.array())
     positions = F.array_except(F.transform(blocks, lambda _, position: position), repeated)
