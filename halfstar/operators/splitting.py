@@ -133,7 +133,7 @@ def hold_out(
 
     Drawn rows whose user or film has no undrawn row go back to dev, marked as ``returned``.
     """
-    return _repair(stratified_draw(ratings, share, seed))
+    return _repair(ratings, stratified_draw(ratings, share, seed))
 
 
 def split_off_test(
@@ -154,7 +154,7 @@ def split_three_ways(
     if validation_seed == test_seed:
         raise ValueError("the two draws need different seeds")
     outer_counts, inner_counts = _count_buckets(ratings, validation_seed, test_seed)
-    outer = _repair(_Draw.plan(outer_counts, share, validation_seed).apply(ratings))
+    outer = _repair(ratings, _Draw.plan(outer_counts, share, validation_seed).apply(ratings))
     validation = outer.where("split = 'validation'").drop("returned")
     (taken,) = _count_buckets(validation, test_seed)
     dev = outer.where("split = 'dev'").select(*ratings.columns)
@@ -170,7 +170,7 @@ def is_held_by_hash(share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -
 
 def require_known_ids(splits: DataFrame) -> None:
     """Raise ``UnknownIdsError`` unless every validation user and film occurs in another split."""
-    unknown = _ids_only_where(splits, F.col("split") == "validation")
+    unknown = _unsupported_ids(splits, (F.col("split") != "validation").cast("int"))
     if counts := dict(unknown.groupBy("key").count().collect()):
         n_users, n_items = (counts.get(number, 0) for number in range(len(_ID_COLUMNS)))
         raise UnknownIdsError(f"{n_users} users and {n_items} films occur in validation only")
@@ -226,18 +226,21 @@ def _by_rating(values: Mapping[float, int]) -> Column:
     return array_of([values.get(rating, 0) for rating in SCALE])[_place_on_scale()]
 
 
-def _ids_only_where(rows: DataFrame, condition: Column) -> DataFrame:
-    """The ``id`` of each user (``key`` 0) and film (1) all of whose rows meet the condition."""
+def _unsupported_ids(rows: DataFrame, support: Column) -> DataFrame:
+    """The ``id`` of each user (``key`` 0) and film (1) whose rows' ``support`` adds up to 0."""
     both = F.posexplode(F.array(*_ID_COLUMNS)).alias("key", "id")
-    ids = rows.select(both, condition.alias("met"))
-    return ids.groupBy("key", "id").agg(F.every("met").alias("met")).where("met").drop("met")
+    ids = rows.select(both, support.alias("n"))
+    return ids.groupBy("key", "id").agg(F.sum("n").alias("n")).where("n = 0").drop("n")
 
 
-def _repair(drawn: DataFrame) -> DataFrame:
+def _repair(ratings: DataFrame, drawn: DataFrame) -> DataFrame:
     """Turn ``held`` into ``split`` and ``returned``. Only the held rows take part in a join."""
     held = drawn.where(F.col("held")).drop("stratum", "held")
     kept = drawn.where(~F.col("held")).drop("stratum", "held")
-    orphans = materialize(_ids_only_where(drawn, F.col("held")))
+    # The kept rows are counted as all less the held ones, which spares this pass their hashes.
+    signed = ratings.select(*_ID_COLUMNS, F.lit(1).alias("sign"))
+    signed = signed.union(held.select(*_ID_COLUMNS, F.lit(-1)))
+    orphans = materialize(_unsupported_ids(signed, F.col("sign")))
     users, items = (
         orphans.where(F.col("key") == number).select("id", F.lit(True)).toDF(key, f"_orphan_{key}")
         for number, key in enumerate(_ID_COLUMNS)
