@@ -1,32 +1,26 @@
 """The main text of web pages, found by removing what a host repeats from page to page.
 
-A slot is a place in a host's markup. One that holds mostly unique runs of words is prose, and all
-of it stays, even a licence line or a quotation among an article's own paragraphs. The text of all
-other slots goes into the host's suffix array, which finds the long substrings that several pages
-share. A block is boilerplate if they cover most of it, and half of its slot throughout the host.
+The host's suffix array finds the long substrings that several pages share. A slot is a place in the
+host's markup. A block is boilerplate if those substrings cover most of it, and half of its slot
+throughout the host. So a licence line or a quotation among an article's own paragraphs stays.
 
 Repetition cannot expose what occurs once, such as a reader's comment or the menu of a host with a
 single page. Blocks that the markup itself declares to be furniture therefore go as well.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import ragged
-from halfstar.llm.batches import Columns, map_texts, valid_text, with_text_columns
+from halfstar.llm.batches import Columns, valid_text, with_text_columns
 from halfstar.llm.bloom import may_be_among
 from halfstar.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, parse_blocks
-from halfstar.llm.repeats import covered_words
-from halfstar.llm.words import NOT_SPACE, Words, window_hashes
+from halfstar.llm.repeats import covered_words, likely_repeats
 from halfstar.operators.joins import lookup
 from halfstar.sources.workspace import materialize, materialize_only, short_lived_shuffles
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = "blocks ARRAY<STRUCT<slot: BIGINT, role: TINYINT, text: STRING>>"
-# To tell prose, blocks are cut into runs of this many words. What is left over is not unique.
-_RUN_WORDS = 12
 # The shares of a block's words, and of all the words in its slot, that repeats have to cover.
 _REPEATED_BLOCK = 0.8
 _TEMPLATE_SLOT = 0.5
@@ -54,13 +48,15 @@ def extract_main_text(
     def find_boilerplate() -> DataFrame:
         blocks = _blocks(parsed)
         slots = materialize(_slots(blocks))
-        doubtful = materialize(slots.where("2 * n_unique <= n_words").select("slot"))
-        likely = blocks.where(may_be_among(F.col("slot"), doubtful, "slot"))
-        suspects = materialize(lookup(likely, doubtful, "slot", "inner"))
-        covered = covered_words(suspects, min_words, min_pages, group_bytes)
+        n_words = slots.agg(F.sum("n_words")).first()[0] or 0
+        suspects = likely_repeats(blocks, n_words, min_words, min_pages)
+        suspects = materialize(suspects.withColumn("passage", F.xxhash64("host", "text")))
+        passages = suspects.select("host", "page", "text", F.col("passage").alias("block"))
+        covered = covered_words(passages, min_words, min_pages, group_bytes)
+        covered = covered.withColumnRenamed("block", "passage")
         templates = materialize(_template_blocks(suspects, covered, slots))
         found = lookup(suspects.drop("text"), templates, ["slot", "block"], "inner")
-        return found.groupBy("key").agg(F.collect_list("position").alias("repeated"))
+        return found.groupBy("key").agg(F.collect_set("position").alias("repeated"))
 
     with short_lived_shuffles(pages.sparkSession):
         return _without(parsed, materialize_only(pages.sparkSession, find_boilerplate))
@@ -88,6 +84,7 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 def _blocks(parsed: DataFrame) -> DataFrame:
     """One row per block of each page. No two hosts have a ``slot`` or a ``block`` in common."""
+    unspaced = F.replace("entry.text", F.lit(" "))
     return parsed.select("*", F.posexplode("blocks").alias("position", "entry")).select(
         "key",
         "host",
@@ -95,42 +92,27 @@ def _blocks(parsed: DataFrame) -> DataFrame:
         "position",
         "entry.role",
         "entry.text",
+        (F.octet_length("entry.text") - F.octet_length(unspaced) + 1).alias("n_words"),
         F.xxhash64("host", "entry.slot", "entry.role").alias("slot"),
         F.xxhash64("host", "entry.text").alias("block"),
     )
 
 
 def _slots(blocks: DataFrame) -> DataFrame:
-    """Each slot's ``n_words``, and as ``n_unique`` those in runs that only one page has there."""
-    place = ["host", "slot", "role"]
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        words = Words.split(batch["text"], NOT_SPACE)
-        n_runs = -(-words.counts // _RUN_WORDS)
-        owners, skipped = ragged.owners_of(n_runs), _RUN_WORDS * ragged.ranges(0, n_runs)
-        lengths = np.minimum(words.counts[owners] - skipped, _RUN_WORDS)
-        runs = window_hashes(words.hashes, _RUN_WORDS)[words.offsets[owners] + skipped]
-        whole = pa.array(runs.view(np.int64), mask=lengths < _RUN_WORDS)
-        copied = {name: batch[name].take(owners) for name in [*place, "page"]}
-        return copied | {"run": whole, "n_words": lengths}
-
-    schema = "host BIGINT, slot BIGINT, role TINYINT, page BIGINT, run BIGINT, n_words INT"
-    runs = map_texts(blocks.select(*place, "page", "text"), cut, schema).groupBy(*place, "run")
-    n_words = F.sum("n_words").alias("n_words")
-    counted = runs.agg(n_words, (F.min("page") == F.max("page")).alias("on_one_page"))
-    unique = F.when(F.col("run").isNotNull() & F.col("on_one_page"), F.col("n_words"))
-    return counted.groupBy(*place).agg(n_words, F.sum(unique.otherwise(0)).alias("n_unique"))
+    """Each slot's ``n_words`` on all pages together."""
+    return blocks.groupBy("host", "slot", "role").agg(F.sum("n_words").alias("n_words"))
 
 
 def _template_blocks(suspects: DataFrame, covered: DataFrame, slots: DataFrame) -> DataFrame:
     """``slot, block`` of the boilerplate that the markup does not declare."""
-    n_words = F.size(F.split("text", " ")).alias("n_words")
-    tallies = suspects.groupBy("slot", "block", n_words).agg(F.count("*").alias("n_copies"))
-    tallies = materialize(tallies.join(covered.hint("merge"), "block"))
+    block = ["slot", "block", "n_words"]
+    tallies = suspects.groupBy(*block, "start", "passage").agg(F.count("*").alias("n_copies"))
+    tallies = tallies.join(covered.hint("merge"), "passage").groupBy(*block, "n_copies")
+    tallies = materialize(tallies.agg(F.sum("n_covered").alias("n_covered")))
     coverage = tallies.groupBy("slot").agg(F.expr("sum(n_copies * n_covered) AS n_covered"))
 
     is_body = F.col("role").isin(UNDECLARED, ARTICLE)
-    n_own = F.coalesce(F.col("n_words") - F.col("n_covered"), "n_unique")
+    n_own = F.col("n_words") - F.zeroifnull("n_covered")
     is_template = F.zeroifnull("n_covered") >= _TEMPLATE_SLOT * F.col("n_words")
     judged = slots.where(is_body).join(coverage, "slot", "left")
     judged = materialize(judged.withColumns({"n_own": n_own, "is_template": is_template}))

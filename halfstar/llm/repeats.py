@@ -6,6 +6,8 @@ groups with an array each. Their runs are merged by a 64-bit fingerprint, so a s
 even if no two of its pages are in the same group.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,14 +15,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
+from halfstar.llm.batches import Columns, map_texts
+from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.suffix_array import SuffixArray
-from halfstar.llm.words import NOT_SPACE, Words, window_hashes, window_starts
+from halfstar.llm.words import NOT_SPACE, Words, from_utf8, mix, window_hashes, window_starts
 from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # What a block takes besides its text, so that even tiny blocks fill a group.
 _ROW_BYTES = 50
 _GROUP = ["host", "part"]
+# About the most windows that a task counts at once, at four bytes each.
+_BUCKET_WINDOWS = 1 << 22
+# The buckets are counted in this many passes, so that only a part of them is on disk at a time.
+_N_PASSES = 2
+
+
+def likely_repeats(blocks: DataFrame, n_words: int, min_words: int, min_pages: int) -> DataFrame:
+    """The passages of ``blocks`` that may be repeats. Each sighting of a repeat lies within one.
+
+    Every sliding window of ``min_words`` words is counted within its ``host``, and a passage is a
+    longest stretch covered by windows that occur ``min_pages`` times. Further sightings on the same
+    page and colliding hashes can only add to the passages. Each has its block's row, with its own
+    ``text`` and the number of its first word as ``start``. ``n_words``, about the number of words
+    in all blocks, only sizes the tasks.
+    """
+    n_tasks = _N_PASSES * shuffle_partitions(blocks.sparkSession)
+    n_buckets = max(n_tasks, -(-n_words // _BUCKET_WINDOWS))
+
+    def deal(turn: int, batch: pa.RecordBatch) -> Columns:
+        keys = _Windows(batch, min_words, n_buckets).keys
+        keys = np.sort(keys[(keys >> 32) % _N_PASSES == turn])
+        needed = np.ones(len(keys), bool)
+        needed[min_pages:] = keys[min_pages:] != keys[:-min_pages]
+        keys = keys[needed]
+        buckets, lengths = np.unique(keys >> 32, return_counts=True)
+        return {"bucket": buckets, "windows": ragged.to_lists(keys.astype(np.int32), lengths)}
+
+    def count(bucket: tuple, table: pa.Table) -> pa.Table:
+        windows, counts = np.unique(ragged.from_lists(table["windows"])[0], return_counts=True)
+        frequent = windows[counts >= min_pages].view(np.uint32).astype(np.int64)
+        return pa.table({"hash": mix(bucket[0].as_py() << 32 | frequent).view(np.int64)})
+
+    def counted(turn: int) -> DataFrame:
+        schema = "bucket BIGINT, windows ARRAY<INT>"
+        dealt = map_texts(blocks.select("host", "text"), partial(deal, turn), schema)
+        return materialize(dealt.groupBy("bucket").applyInArrow(count, "hash BIGINT"))
+
+    bloom = BloomFilter.of(reduce(DataFrame.union, map(counted, range(_N_PASSES))), "hash")
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        windows = _Windows(batch, min_words, n_buckets)
+        owners, starts, texts = windows.passages(bloom.matches(mix(windows.keys).view(np.int64)))
+        copied = {name: batch[name].take(owners) for name in batch.column_names if name != "text"}
+        return copied | {"text": texts, "start": starts}
+
+    return map_texts(blocks, cut, f"{blocks.schema.toNullable().toDDL()}, start INT")
 
 
 def covered_words(blocks: DataFrame, min_words: int, min_pages: int, group_bytes: int) -> DataFrame:
@@ -69,6 +120,38 @@ def _dealt(blocks: DataFrame, group_bytes: int) -> DataFrame:
     return lookup(blocks, large_hosts, "host").withColumn("part", part)
 
 
+class _Windows:
+    """The sliding windows of some blocks; a block of fewer than ``width`` words is one window.
+
+    Each of the ``keys`` is a bucket, followed by 32 more bits of the hash of host and words.
+    """
+
+    def __init__(self, blocks: pa.RecordBatch, width: int, n_buckets: int):
+        words = Words.split(blocks["text"], NOT_SPACE)
+        lengths = np.maximum(words.counts, width)
+        self._words, self._width, self._offsets = words, width, ragged.offsets_of(lengths)
+        self._starts = window_starts(self._offsets, width)
+        self._owners = ragged.owners_of(lengths - width + 1)
+        padded = np.zeros(self._offsets[-1], np.uint64)
+        padded[ragged.ranges(self._offsets[:-1], words.counts)] = words.hashes
+        hashes = window_hashes(padded, width)[self._starts].view(np.int64)
+        self.keys = (hashes ^ blocks["host"].to_numpy()[self._owners]) % (n_buckets << 32)
+
+    def passages(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The block, first word and text of each stretch that the ``chosen`` windows cover."""
+        words = self._words
+        chosen = chosen[words.counts[self._owners[chosen]] > 0]
+        owners = self._owners[chosen]
+        starts = self._starts[chosen] - self._offsets[owners]
+        opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(starts, prepend=0) > self._width)
+        owners, firsts = owners[opens], starts[opens]
+        lasts = np.minimum(starts[np.roll(opens, -1)] + self._width, words.counts[owners]) - 1
+        begins = words.starts[words.offsets[owners] + firsts]
+        sizes = words.ends[words.offsets[owners] + lasts] - begins
+        data = words.data[ragged.ranges(begins, sizes)]
+        return owners, firsts, from_utf8(data, ragged.offsets_of(sizes))
+
+
 class _Group:
     """The suffix array of some blocks, and the pages on which each of its runs occurs."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.boilerplate import extract_main_text
 from halfstar.llm.corpus import SCHEMAS
 from halfstar.llm.html_blocks import FURNITURE, parse_blocks
-from halfstar.llm.repeats import covered_words
+from halfstar.llm.repeats import covered_words, likely_repeats
 from halfstar.sources.workspace import small_table
 from tests.llm.support import sentence, with_clashing_columns
 from tests.support import assert_rows
@@ -97,6 +97,13 @@ def test_covered_words_match_brute_force(spark, group_bytes):
     expected = {(1000 * host + number, n_covered(host, number)) for host, _, number in rows}
     assert_rows(covered_words(blocks, width, 3, group_bytes), expected)
 
+    passages = likely_repeats(blocks.withColumnRenamed("block", "whole"), 2_000, width, 3)
+    passages = passages.withColumn("block", F.xxhash64("host", "text"))
+    covered = covered_words(passages, width, 3, group_bytes)
+    found = passages.select("whole", "start", "block").distinct().join(covered, "block")
+    sums = dict(found.groupBy("whole").sum("n_covered").collect())
+    assert {(block, sums.get(block, 0)) for block, _ in expected} == expected
+
 
 def test_a_notice_on_three_pages_of_a_split_host_goes_and_one_on_two_stays(spark, no_broadcast):
     notices = [f"{sentence(700 + i // 3, 20)} {i}" for i in range(5)] + [""] * 55
@@ -109,6 +116,29 @@ def test_a_notice_on_three_pages_of_a_split_host_goes_and_one_on_two_stays(spark
     assert_rows(found.select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("group_bytes", [4 << 20, 200], ids=["whole hosts", "split hosts"])
+def test_a_notice_goes_although_a_word_in_its_middle_changes(spark, group_bytes):
+    notices = [f"{sentence(800, 6)} 12:{i:02} {sentence(801, 13)}" for i in range(20)]
+    rows = [
+        (i, "//a.example", f"<p>{sentence(i, 50)}</p><div>{notice}</div>")
+        for i, notice in enumerate(notices)
+    ]
+    found = extract_main_text(pages(spark, rows), group_bytes=group_bytes)
+    expected = [(i, sentence(i, 50), 1) for i in range(20)]
+    assert_rows(found.select("page_id", "text", "n_repeated_blocks"), expected)
+
+
+def test_sightings_within_prose_count_towards_a_repeat(spark):
+    notice = sentence(800, 10)
+    texts = [sentence(0, 50), *(f"{sentence(i, 50 + i)} {notice}" for i in (1, 2))]
+    rows = [
+        (i, "//a.example", f"<p>{text}</p>" + f"<div>{notice}</div>" * (i == 0))
+        for i, text in enumerate(texts)
+    ]
+    found = extract_main_text(pages(spark, rows))
+    assert_rows(found.select("page_id", "text"), list(enumerate(texts)))
+
+
 def test_a_template_inside_articles_goes_but_copies_of_an_article_stay_whole(spark):
     def page(*texts: str, extra: str = "") -> str:
         return f"<article><h1>News</h1><p>{'<p>'.join(texts)}</p>{extra}</article>"
