@@ -14,17 +14,20 @@ class BlockMaxIndex:
     """Posting lists of non-negative vectors, cut into blocks that know their largest weight.
 
     A block holds ``BLOCK_SIZE`` consecutive rows, so bounds are tightest if like rows are adjacent.
+    It stores only the terms that its rows have.
     """
 
     def __init__(self, rows: SparseRows, n_terms: int):
         self.n_blocks = -(-len(rows) // BLOCK_SIZE)
         blocks, places = np.divmod(rows.owners, BLOCK_SIZE)
-        lists = rows.terms * self.n_blocks + blocks
+        lists = blocks * n_terms + rows.terms
         order = np.argsort(lists, kind="stable")
-        lengths = np.bincount(lists, minlength=n_terms * self.n_blocks)
+        self._n_terms = n_terms
+        self._lists, lengths = np.unique(lists, return_counts=True)
         self._postings = SparseRows(ragged.offsets_of(lengths), places[order], rows.values[order])
-        self._maxima = np.zeros((self.n_blocks, n_terms))
-        np.maximum.at(self._maxima, (blocks, rows.terms), rows.values)
+        maxima = np.maximum.reduceat(self._postings.values, self._postings.offsets[:-1])
+        offsets = np.searchsorted(self._lists, np.arange(self.n_blocks + 1) * n_terms)
+        self._maxima = SparseRows(offsets, self._lists % n_terms, maxima)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the ``k`` best rows and their products, best first.
@@ -40,10 +43,14 @@ class BlockMaxIndex:
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query opens blocks by falling bound, until none can beat its ``k``-th best."""
         bounds, owners = np.zeros((len(queries), self.n_blocks)), queries.owners
-        for block, maxima in enumerate(self._maxima):
+        maxima = np.zeros(self._n_terms)
+        for block in range(self.n_blocks):
+            cells = slice(*self._maxima.offsets[block : block + 2])
+            maxima[self._maxima.terms[cells]] = self._maxima.values[cells]
             bounds[:, block] = np.bincount(
                 owners, queries.values * maxima[queries.terms], len(queries)
             )
+            maxima[self._maxima.terms[cells]] = 0
         best_rows, best = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         active = np.arange(len(queries))
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
@@ -61,8 +68,10 @@ class BlockMaxIndex:
     def _products(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The product of each query with every row of its block."""
         owners = queries.owners
-        postings = self._postings.take(queries.terms * self.n_blocks + blocks[owners])
-        cells = postings.owners
+        lists = ragged.find(self._lists, blocks[owners] * self._n_terms + queries.terms)
+        listed = np.flatnonzero(lists >= 0)
+        postings = self._postings.take(lists[listed])
+        cells = listed[postings.owners]
         slots = owners[cells] * BLOCK_SIZE + postings.terms
         products = queries.values[cells] * postings.values
         return np.bincount(slots, products, len(queries) * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)

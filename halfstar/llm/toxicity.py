@@ -148,18 +148,17 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 5,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    The model holds at most ``max_examples`` labelled documents and ``max_terms`` telling terms,
-    which bounds what is collected and broadcast. Document frequencies come from all ``docs``.
+    The model holds at most ``max_examples`` labelled documents, which bounds what is collected and
+    broadcast, and every term that is telling in them. Document frequencies come from all ``docs``.
     The calibration is cross-fitted: each example is voted on by the other folds, over the terms
     that those folds alone select. Without labels, every score is 0.5.
     """
     with scratch_scope(docs.sparkSession):
         sample = _thinned(materialize(labelled_sample(docs, labels, "toxic", max_examples)))
-        vocabulary, selected = _select_terms(sample, max_terms)
+        vocabulary, selected = _select_terms(sample)
         table, counts = _collect_counts(sample, vocabulary)
     ids, toxic, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
     idf = _inverse_document_frequencies(docs, vocabulary)
@@ -205,8 +204,8 @@ def _thinned(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(folds), "doc_id")
 
 
-def _select_terms(sample: DataFrame, max_terms: int) -> tuple[Vocabulary, np.ndarray]:
-    """The most telling terms, and which axes are selected without each fold and, last, with all."""
+def _select_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """All telling terms, and which axes are selected without each fold and, last, with all."""
     cells = [(fold, label) for fold in range(_N_FOLDS) for label in (0, 1)]
     names = [f"n_{fold}_{label}" for fold, label in cells]
 
@@ -232,12 +231,13 @@ def _select_terms(sample: DataFrame, max_terms: int) -> tuple[Vocabulary, np.nda
         counted.agg(*[F.sum(name).alias(name) for name in names])
         .select("term", F.array(*map(strength, range(_N_FOLDS + 1))).alias("strengths"))
         .where(F.array_max("strengths") > 0)
-        .orderBy(F.array_max("strengths").desc(), "term")
-        .limit(max_terms)
-        .collect()
+        .withColumn("strongest", F.array_max("strengths"))
+        .toArrow()
+        .sort_by([("strongest", "descending"), ("term", "ascending")])
     )
-    strengths = np.array([[1.0] * (_N_FOLDS + 1), *(row.strengths for row in chosen)])
-    return Vocabulary(np.array([row.term for row in chosen], np.int64)), strengths.T > 0
+    strengths = ragged.from_lists(chosen["strengths"])[0].reshape(-1, _N_FOLDS + 1)
+    selected = np.insert(strengths > 0, _COMMON_AXIS, True, axis=0)
+    return Vocabulary(chosen["term"].to_numpy()), selected.T
 
 
 def _strength(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:

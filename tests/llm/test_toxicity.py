@@ -10,7 +10,7 @@ from halfstar.llm import ragged
 from halfstar.llm.block_max import BlockMaxIndex
 from halfstar.llm.toxicity import THRESHOLD, fit_toxicity
 from halfstar.llm.words import text_hashes
-from tests.llm.support import ODD_TEXTS, documents, labels, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, labels, prose, sentence, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
 # Insults made up for the test.
@@ -79,6 +79,20 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
     assert all(voter.similarity == pytest.approx(cosines[voter.example_id]) for voter in evidence)
 
 
+def test_the_weakest_of_over_a_thousand_telling_terms_still_count(spark):
+    # Insults made up for the test: twelve common sets of a hundred, and a rarer one.
+    rng = random.Random(0)
+    insults = [["".join(rng.choices("jqvwxyz", k=5)) for _ in range(100)] for _ in range(12)]
+    rare = ["".join(rng.choices("jqvwxyz", k=4)) for _ in range(100)]
+    toxic = [" ".join(rng.sample(words, 100)) for words in 14 * insults + 9 * [rare]]
+    texts = toxic + [sentence(i, 100) for i in range(900)]
+    known = [(i, int(i < len(toxic))) for i in range(len(texts))]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, "toxic", known))
+    docs = documents(spark, [(1, toxic[0]), (2, toxic[-1]), (3, sentence(5000, 100)), (4, "")])
+    assert_rows(model.drop_toxic(docs).select("doc_id"), [(3,), (4,)])
+    assert len(model.vocabulary.hashes) == len(set(rare).union(*insults)) > 1_000
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     clean = [(None, text) for text in 2 * ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, [*clean, (1, text_of(7000, True))]))
