@@ -5,17 +5,17 @@ other word is scored by the mean over its longest n-grams that the model knows.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
+from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, unused_name, with_text_columns
 from halfstar.llm.words import (
     Words,
     code_points,
@@ -26,76 +26,189 @@ from halfstar.llm.words import (
     window_hashes,
     window_starts,
 )
-from halfstar.sources.workspace import materialize, scratch_scope
+from halfstar.sources.workspace import materialize, materialize_only, short_lived_shuffles
 
 UNDETERMINED = "und"
 # More distinct labels than there are languages mean that the wrong column was given.
 MAX_LANGUAGES = 8_000
 
 _WORD_ORDER = 0
+_VERDICT = "lang_pred STRING, score DOUBLE"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class Gains:
     """Log frequencies of words (order 0) and of n-grams (orders from 1) in each language.
 
-    Row ``i`` of ``gains`` belongs to the sorted hash ``features[i]``. It says by how much the
+    Row ``i`` of ``rows`` belongs to the sorted hash ``features[i]``. It says by how much the
     feature's log frequency exceeds that of an unseen one, for the languages that have it.
     """
 
+    features: np.ndarray
+    rows: ragged.SparseRows
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> "Gains":
+        """The table of some entries, which may come in any order and more than once."""
+        order = np.lexsort((languages, hashes))
+        distinct = np.ones(len(order), bool)
+        distinct[1:] = (np.diff(hashes[order]) != 0) | (np.diff(languages[order]) != 0)
+        order = order[distinct]
+        features, lengths = np.unique(hashes[order], return_counts=True)
+        offsets = ragged.offsets_of(lengths)
+        return cls(features, ragged.SparseRows(offsets, languages[order], gains[order]))
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """The part of a model that a task holds. No feature is in two of the ``tables``."""
+
     languages: list[str]
     log_priors: np.ndarray
-    features: np.ndarray
-    gains: ragged.SparseRows
+    tables: tuple[Gains, ...]
     max_order: int
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score``, its posterior probability, from the whole ``text``.
+    def predict(self, texts: pa.Array) -> Columns:
+        """The verdicts, if the whole model is held."""
+        words, codes, vocabulary = _distinct_words(texts)
+        return self._verdicts(self._totals(vocabulary, codes, words.offsets), _has_letter(texts))
 
-        A null text, or one without a letter, is ``und`` with score 0, as is every text if nothing
-        was learnt. A text with no known n-gram gets the commonest language. Ties go to the first
-        language in sort order. Every row stays, and input columns with these names are replaced.
-        """
-        # A chunk needs a score for each word in each language, so many languages take smaller ones.
-        chunk_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.languages))
-        return with_text_columns(docs, self._predict, "lang_pred STRING, score DOUBLE", chunk_bytes)
+    def begin(self, batch: pa.RecordBatch) -> Columns:
+        """Each text's ``totals`` over the words that are held, and the others as ``text``."""
+        words, codes, vocabulary = _distinct_words(batch["text"])
+        held = self._holds(_features(vocabulary, _WORD_ORDER)[1])
+        done = held[codes]
+        n_done = ragged.sums(done, words.offsets)
+        numbers = (np.cumsum(held) - 1)[codes[done]]
+        totals = self._totals(vocabulary.filter(held), numbers, ragged.offsets_of(n_done))
+        left = ragged.to_lists(vocabulary.take(codes[~done]), words.counts - n_done)
+        return {
+            "digest": batch["digest"],
+            "has_letter": _has_letter(batch["text"]),
+            "totals": ragged.to_lists(totals.ravel(), np.full(len(batch), len(self.languages))),
+            "text": pc.binary_join(left, " "),
+        }
 
-    def _predict(self, texts: pa.Array) -> Columns:
-        words, codes, vocabulary = _distinct_words(texts)
-        totals = [ragged.sums(row[codes], words.offsets, float) for row in self._scores(vocabulary)]
-        log_odds = np.column_stack(totals) + self.log_priors
+    def wanted(self, batch: pa.RecordBatch) -> Columns:
+        """For each ``row``, the features that are not held and may bear on one of its words."""
+        words, codes, vocabulary = _distinct_words(batch["text"])
+        unscored, parts = np.arange(len(vocabulary)), []
+        for order in self._orders:
+            owners, hashes = _features(vocabulary.take(unscored), order)
+            held = self._holds(hashes)
+            parts.append([unscored[owners[~held]], hashes[~held]])
+            unscored = np.delete(unscored, owners[held])
+        owners, hashes = np.hstack(parts)
+        numbers, features = pd.factorize(hashes[np.argsort(owners, kind="stable")])
+        lengths = np.bincount(owners, minlength=len(vocabulary))
+        numbers = numbers[ragged.ranges(ragged.offsets_of(lengths)[codes], lengths[codes])]
+        pairs = pd.unique(numbers * len(batch) + np.repeat(words.owners, lengths[codes]))
+        numbers, rows = np.divmod(pairs, len(batch))
+        return {"row": batch["row"].take(rows), "feature": features[numbers]}
+
+    def finish(self, batch: pa.RecordBatch) -> Columns:
+        """The verdicts, from what ``begin`` left and the ``entries`` of the wanted features."""
+        entries = pc.list_flatten(batch["entries"]).flatten()
+        fetched = Gains.of(*(column.to_numpy() for column in entries))
+        whole = replace(self, tables=(*self.tables, fetched))
+        words, codes, vocabulary = _distinct_words(batch["text"])
+        totals = whole._totals(vocabulary, codes, words.offsets)
+        totals += ragged.from_lists(batch["totals"])[0].reshape(totals.shape)
+        return {"digest": batch["digest"], **self._verdicts(totals, batch["has_letter"])}
+
+    @property
+    def _orders(self) -> tuple[int, ...]:
+        return _WORD_ORDER, *range(self.max_order, 0, -1)
+
+    def _holds(self, hashes: np.ndarray) -> np.ndarray:
+        codes, distinct = pd.factorize(hashes)
+        found = [ragged.find(table.features, distinct) >= 0 for table in self.tables]
+        return np.any(found, axis=0)[codes]
+
+    def _verdicts(self, totals: np.ndarray, has_letter: pa.Array) -> Columns:
+        log_odds = totals + self.log_priors
         posterior = 1 / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self.languages).take(log_odds.argmax(axis=1))
-        decided = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        decided = pc.and_(decided, self.languages != [UNDETERMINED])
+        decided = pc.and_(has_letter, self.languages != [UNDETERMINED])
         return {
             "lang_pred": pc.if_else(decided, best, UNDETERMINED),
             "score": pc.if_else(decided, posterior, 0.0),
         }
 
+    def _totals(self, vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A row for each text and a column for each language."""
+        scores = self._scores(vocabulary)
+        return np.column_stack([ragged.sums(row[codes], offsets, float) for row in scores])
+
     def _scores(self, vocabulary: pa.Array) -> np.ndarray:
         """A row for each language and a column for each word."""
         scores = np.zeros((len(self.languages), len(vocabulary)))
         unscored = np.arange(len(vocabulary))
-        for order in (_WORD_ORDER, *range(self.max_order, 0, -1)):
+        for order in self._orders:
             owners, hashes = _features(vocabulary.take(unscored), order)
-            rows = ragged.find(self.features, hashes)
-            owners, gains = owners[rows >= 0], self.gains.take(rows[rows >= 0])
-            n_known = np.bincount(owners, minlength=len(unscored))
-            owners = owners[gains.owners]
-            np.add.at(scores, (gains.terms, unscored[owners]), gains.values / n_known[owners])
+            n_known = np.zeros(len(unscored), np.int64)
+            for table in self.tables:
+                rows = ragged.find(table.features, hashes)
+                known, gains = owners[rows >= 0], table.rows.take(rows[rows >= 0])
+                n_known += np.bincount(known, minlength=len(unscored))
+                np.add.at(scores, (gains.terms, unscored[known[gains.owners]]), gains.values)
+            scores[:, unscored] /= np.maximum(n_known, 1)
             unscored = unscored[n_known == 0]
         return scores
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent features, which are broadcast, and a table of the ``rare`` ones, if any."""
+
+    scorer: Scorer
+    rare: DataFrame | None
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """Add ``lang_pred`` and ``score``, its posterior probability, from the whole ``text``.
+
+        A null text, or one without a letter, is ``und`` with score 0, as is every text if nothing
+        was learnt. A text with no known n-gram gets the commonest language. Ties go to the first
+        language in sort order. Every row stays, and input columns with these names are replaced.
+
+        With rare features, ``docs`` is read twice and has to give the same texts both times.
+        """
+        scorer, spark = self.scorer, docs.sparkSession
+        # A chunk needs a score for each word in each language, so many languages take smaller ones.
+        chunk_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(scorer.languages))
+        if self.rare is None:
+            return with_text_columns(docs, scorer.predict, _VERDICT, chunk_bytes)
+
+        def judge() -> DataFrame:
+            texts = docs.select("text", _digest().alias("digest"))
+            schema = "digest BINARY, has_letter BOOLEAN, totals ARRAY<DOUBLE>, text STRING"
+            begun = map_texts(texts, scorer.begin, schema, chunk_bytes).dropDuplicates(["digest"])
+            begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+            schema = "row BIGINT, feature BIGINT"
+            wanted = map_texts(begun.select("row", "text"), scorer.wanted, schema)
+            entries = F.collect_list(F.struct("feature", "language", "gain")).alias("entries")
+            found = wanted.join(self.rare.hint("merge"), "feature").groupBy("row").agg(entries)
+            ready = begun.join(found.hint("merge"), "row", "left")
+            return map_texts(ready, scorer.finish, f"digest BINARY, {_VERDICT}", chunk_bytes // 4)
+
+        with short_lived_shuffles(spark):
+            verdicts = materialize_only(spark, judge)
+        key, holder = unused_name(docs, "digest"), unused_name(docs, "verdict")
+        fields = {name: F.col(holder)[name] for name in ("lang_pred", "score")}
+        verdicts = verdicts.select(F.col("digest").alias(key), F.struct(*fields).alias(holder))
+        joined = docs.withColumn(key, _digest()).join(verdicts.hint("merge"), key, "left")
+        return joined.withColumns(fields).drop(key, holder)
+
+
 def fit_languages(
     docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_000
 ) -> LanguageModel:
     """Count all words of all ``docs (text, lang)`` whose ``lang`` is not null.
 
-    Each language and order has an equal share of ``max_entries``, which bounds the model. It
-    keeps the features whose relative frequency is at least one over that share. Rarer words
-    are scored by their n-grams, as unseen ones are.
+    Every word and n-gram is kept. ``max_entries`` only bounds the part that is broadcast, and the
+    result does not depend on it. Each language and order has an equal share. A feature whose mean
+    relative frequency, in the languages that have it, is below one over that share stays in a
+    table, from which texts fetch it by a join.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("text", "lang")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
@@ -104,25 +217,37 @@ def fit_languages(
     sizes = sizes or {UNDETERMINED: 1}
     floor = len(sizes) * (max_order + 1) / max_entries
 
-    with scratch_scope(docs.sparkSession):
+    def weigh() -> DataFrame:
         counts = materialize(_feature_counts(labelled, list(sizes), max_order))
         totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
-        table = (
-            counts.join(F.broadcast(totals), ["language", "order"])
-            .select("feature", "language", "order", F.expr("n / total").alias("frequency"))
-            .where(F.col("frequency") >= floor)
-            .toArrow()
-            .sort_by([("feature", "ascending"), ("language", "ascending")])
+        counts = counts.join(F.broadcast(totals), ["language", "order"])
+        frequency = F.col("n") / F.col("total")
+        # An unseen feature is taken to be half as frequent as the rarest one of its order.
+        unseen = counts.groupBy("order").agg((F.min(frequency) / 2).alias("unseen"))
+        return counts.join(F.broadcast(unseen), "order").select(
+            "feature",
+            "language",
+            F.log(frequency / F.col("unseen")).cast("float").alias("gain"),
+            (F.avg(frequency).over(Window.partitionBy("feature")) >= floor).alias("frequent"),
         )
-    hashes, languages, orders, frequencies = (column.to_numpy() for column in table.columns)
-    # An unseen feature is taken to be half as frequent as the rarest one kept of its order.
-    unseen = np.ones(max_order + 1)
-    np.minimum.at(unseen, orders, frequencies / 2)
-    features, lengths = np.unique(hashes, return_counts=True)
-    gains = np.log(frequencies / unseen[orders]).astype(np.float32)
+
+    with short_lived_shuffles(docs.sparkSession):
+        entries = materialize_only(docs.sparkSession, weigh)
+    frequent = entries.where("frequent").drop("frequent").toArrow()
+    rare = entries.where("NOT frequent").drop("frequent")
+    gains = Gains.of(*(column.to_numpy() for column in frequent.columns))
     log_priors = np.log(list(sizes.values())) - math.log(sum(sizes.values()))
-    rows = ragged.SparseRows(ragged.offsets_of(lengths), languages, gains)
-    return LanguageModel(list(sizes), log_priors, features, rows, max_order)
+    scorer = Scorer(list(sizes), log_priors, (gains,), max_order)
+    return LanguageModel(scorer, None if rare.isEmpty() else rare)
+
+
+def _digest() -> Column:
+    """A key that only equal texts share. Null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
 
 
 def _distinct_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:

@@ -50,6 +50,21 @@ def test_texts_without_letters_are_undetermined_and_unknown_letters_take_the_pri
     assert found[-2:] == ["und", "xb"]
 
 
+@pytest.mark.parametrize("max_entries", [1, 3_000])
+def test_rare_features_count_however_little_is_broadcast(spark, max_entries):
+    rows = [(sentence(i, 100, LETTERS[lang]), lang) for lang in LETTERS for i in range(20)]
+    training = labelled(spark, [*rows, ("gourd both", "xa"), ("both " * 90, "xb")])
+    texts = ["gourd", "gourd", "both", "gdurob", "qqiqq", sentence(99, 9, LETTERS["xb"])]
+    docs = with_clashing_columns(documents(spark, enumerate([*texts, *ODD_TEXTS])))
+    split = fit_languages(training, max_entries=max_entries).predict(docs)
+    whole = fit_languages(training).predict(docs)
+    assert split.columns == whole.columns
+    found, expected = (table.orderBy("doc_id").collect() for table in (split, whole))
+    assert found[0].lang_pred == "xa"
+    assert [row.lang_pred for row in found] == [row.lang_pred for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = fit_languages(labelled(spark, [("same", "xb"), ("same", "xa")]))
     assert_rows(model.predict(documents(spark, [(1, "same")])), [(1, "same", "xa", 0.5)])
