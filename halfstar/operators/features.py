@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import KeyProfile, lookup
-from halfstar.operators.sizes import measure_together
 from halfstar.operators.tallies import mean_rating, tally
 from halfstar.session import concurrently
+from halfstar.sources.sizes import measure_together
 from halfstar.sources.workspace import materialize
 
 FEATURES = ("item_mean", "user_mean", "genre_mean", "user_genre_mean", "release_year")

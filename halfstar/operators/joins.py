@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, TimestampType
 
-from halfstar.operators.sizes import measure_together, measured_bytes
 from halfstar.session import broadcast_limit, shuffle_partitions
+from halfstar.sources.sizes import measure_together, measured_bytes
 from halfstar.sources.workspace import small_table
 
 _SALT = "_salt"

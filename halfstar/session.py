@@ -1,8 +1,10 @@
 """Spark sessions, and running independent jobs side by side on one."""
 
 import re
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -25,6 +27,10 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# For each session and setting that is held: the number of holders, and the value to go back to.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``, plus ``SQL_DEFAULTS`` wherever nothing else is set."""
@@ -55,6 +61,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Of blocks that overlap, the last to end restores it."""
+    with _held_lock:
+        n_holders, before = _held.get((spark, key)) or (0, spark.conf.get(key, None))
+        _held[spark, key] = n_holders + 1, before
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            n_holders, before = _held.pop((spark, key))
+            if n_holders > 1:
+                _held[spark, key] = n_holders - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

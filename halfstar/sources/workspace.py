@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.session import is_local
+from halfstar.session import held_setting, is_local
 from halfstar.sources.files import ScratchFolder
+from halfstar.sources.sizes import TableSize, with_size, write_measured
 
 _application_scratch: dict[tuple[str, str], ScratchFolder] = {}
 _scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scoped_scratch", default=None)
@@ -37,18 +38,22 @@ def materialize(
     rows: DataFrame,
     spark: SparkSession | None = None,
     partition_by: str | None = None,
-    compression: str | None = None,
+    **options: str | int,
 ) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
 
     Besides cutting the lineage, this lets later scans read only the columns they need, and only the
-    values of ``partition_by``, which becomes the last column. The table is read back in ``spark``,
-    by default the session of ``rows``. ``compression`` names a codec other than the session's.
+    values of ``partition_by``, which becomes the last column. The table's size is known from the
+    write. It is read back in ``spark``, by default the session of ``rows``. ``options`` go to the
+    Parquet writer.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def write(observed: DataFrame) -> None:
+        observed.write.options(**options).parquet(path, partitionBy=partition_by)
+
+    return _read_back(spark, path, rows.schema, write_measured(rows, write))
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -76,8 +81,8 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     path = scratch_path(spark)
     with scratch_scope(spark):
         rows = build()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        size = write_measured(rows, lambda observed: observed.write.parquet(path))
+    return _read_back(spark, path, rows.schema, size)
 
 
 class Steps:
@@ -104,20 +109,13 @@ class Steps:
         self._latest = folder
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete each query's shuffle files as soon as that query ends.
 
     This suits a chain of materialized steps, none of which reads another's shuffle. Otherwise the
     files of all steps stay on the executors' disks until they happen to be garbage-collected.
     """
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return held_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def small_table(
@@ -134,6 +132,10 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _read_back(spark: SparkSession, path: str, schema: StructType, size: TableSize) -> DataFrame:
+    return with_size(spark.read.schema(schema).parquet(path), size)
+
+
 def _scratch_folder(spark: SparkSession) -> ScratchFolder:
     if scoped := _scoped_scratch.get():
         return scoped

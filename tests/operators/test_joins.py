@@ -6,10 +6,10 @@ import pytest
 
 from halfstar.operators.joins import KeyProfile, RepeatedLookup, lookup, lookup_user_and_item
 from halfstar.operators.matching import rows_absent_from
-from halfstar.operators.sizes import measured_bytes
 from halfstar.operators.tallies import title_means
 from halfstar.plans.ingest import join_items
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.sizes import measured_bytes
 from halfstar.sources.workspace import materialize, small_table
 from tests.support import assert_rows, largest_partition_share, plan_of, setting, write_tables
 
