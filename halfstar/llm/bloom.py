@@ -39,6 +39,17 @@ class BloomFilter:
             found = found[(words[found] >> ((hashes[found] >> shift) & 63)) & 1 == 1]
         return found
 
+    def may_contain(self, hashes: Column) -> Column:
+        """The same test as ``matches``, for a column of hashes."""
+
+        @F.arrow_udf("boolean")
+        def passes(values: pa.Array) -> pa.Array:
+            passed = np.zeros(len(values), bool)
+            passed[self.matches(values.to_numpy())] = True
+            return pa.array(passed)
+
+        return passes(hashes)
+
 
 def may_be_among(value: Column, listed: DataFrame, column: str) -> Column:
     """A test that every value of a column passes, and few others do.
@@ -46,11 +57,4 @@ def may_be_among(value: Column, listed: DataFrame, column: str) -> Column:
     Applied before a join on that value, it keeps most rows without a partner out of the shuffle.
     """
     bloom = BloomFilter.of(listed.select(F.xxhash64(column).alias("hash")), "hash")
-
-    @F.arrow_udf("boolean")
-    def passes(hashes: pa.Array) -> pa.Array:
-        passed = np.zeros(len(hashes), bool)
-        passed[bloom.matches(hashes.to_numpy())] = True
-        return pa.array(passed)
-
-    return passes(F.xxhash64(value))
+    return bloom.may_contain(F.xxhash64(value))

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import pieces, sharding, toxicity
 from halfstar.llm.boilerplate import extract_main_text
+from halfstar.llm.collocations import CollocationMiner
 from halfstar.llm.corpus import Corpus, is_held_out
 from halfstar.llm.decontamination import Decontaminator
+from halfstar.llm.filter_audit import audit_standard_filters
 from halfstar.llm.jaccard import JaccardJoin
 from halfstar.llm.language import fit_languages
+from halfstar.llm.lsh_forest import LshForest
 from halfstar.llm.piece_model import read_model
 from halfstar.llm.pii import PiiDetector
 from halfstar.llm.pii_examples import invented_examples
@@ -140,8 +143,29 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, *counts)
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are 0.85 or more alike, and keep one of each."""
+    groups = LshForest(shingle_words=5, threshold=0.85).groups(Corpus(spark, data_dir).documents)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.members.select("doc_id", "n_shingles", "component_id", kept, "group_size")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per source, what each of five filters removes under each of their 120 orders."""
+    corpus = Corpus(spark, data_dir)
+    return audit_standard_filters(corpus.documents, corpus.table("labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most strongly bound phrases of two to five words."""
+    return CollocationMiner().mine(Corpus(spark, data_dir).documents)
+
+
 JOBS = (
+    minhash_duplicates,
     near_duplicate_groups,
+    phrase_collocations,
+    filter_interactions,
     benchmark_overlap,
     quality_verdicts,
     site_quality_scores,
