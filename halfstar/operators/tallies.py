@@ -6,24 +6,88 @@ means. Anything that depends on the film alone is therefore rolled up from the p
 and the ratings themselves never meet the catalogue.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.id_sets import bit_of, cardinality, word_of
 from halfstar.operators.joins import lookup, with_catalogue
+from halfstar.sources.workspace import materialize
 
 TALLY_COLUMNS = ("n_ratings", "rating_sum", "rating_squares")
 
+_WORD = "STRUCT<is_film: BOOLEAN, word: BIGINT, bits: BIGINT>"
+
 
 def tally(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """The tally of each group of ratings."""
-    rating = F.col("rating")
-    return ratings.groupBy(*keys).agg(
-        F.count("*").alias("n_ratings"),
-        F.sum(rating).alias("rating_sum"),
-        F.sum(rating * rating).alias("rating_squares"),
+    return ratings.groupBy(*keys).agg(*_tallied_ratings())
+
+
+def tally_with_cardinalities(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Each group's tally with its exact ``n_users``, ``n_items`` and ``n_pairs``, from one scan.
+
+    The ratings, which must have both ids, are shuffled once, as each user's set of films. The sets
+    of all films and of all users are then merged from those, word by word. A word is the unit at
+    every step, so no task gets all of one user, one film or one group.
+    """
+    own_films = ratings.groupBy(*keys, "user_id", word_of("item_id").alias("item_word"))
+    own_films = own_films.agg(F.bit_or(bit_of("item_id")).alias("item_bits"), *_tallied_ratings())
+    words = F.array(
+        F.struct(F.lit(True), F.col("item_word"), F.col("item_bits")).cast(_WORD),
+        F.struct(F.lit(False), word_of("user_id"), bit_of("user_id")).cast(_WORD),
+    )
+    is_film, sums = F.col("is_film"), (*TALLY_COLUMNS, "n_pairs")
+    both = own_films.select("*", F.bit_count("item_bits").alias("n_pairs"), F.inline(words))
+    merged = both.groupBy(*keys, is_film, "word").agg(
+        F.bit_or("bits").alias("bits"),
+        *[F.sum(F.when(is_film, F.col(name))).alias(name) for name in sums],
+    )
+    return merged.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"),
+        cardinality(F.when(~is_film, F.col("bits"))).alias("n_users"),
+        cardinality(F.when(is_film, F.col("bits"))).alias("n_items"),
+        F.zeroifnull(F.sum("n_pairs")).alias("n_pairs"),
+        *summed_tallies()[1:],
     )
 
 
+@dataclass(frozen=True)
+class Margins:
+    """A rating table counted along each of its columns. Missing values are groups too.
+
+    Attributes:
+        films: ``item_id, n_rows``.
+        values: ``rating, n_rows``.
+        users: the set of the users, as ``word, bits``.
+    """
+
+    films: DataFrame
+    values: DataFrame
+    users: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> Self:
+        """Take all margins in one scan, by grouping sets, and store each for reading alone."""
+        keys = ("item_id", "rating", "word")
+        rows = ratings.withColumns({"word": word_of("user_id"), "bit": bit_of("user_id")})
+        margin = F.when(F.grouping("item_id") == 0, 0).when(F.grouping("rating") == 0, 1)
+        grouped = rows.groupingSets([[key] for key in keys], *keys).agg(
+            F.count("*").alias("n_rows"),
+            F.bit_or("bit").alias("bits"),
+            margin.otherwise(2).alias("margin"),
+        )
+        stored = materialize(grouped, partition_by="margin")
+        films, values, users = (stored.where(F.col("margin") == number) for number in range(3))
+        return cls(
+            films.select("item_id", "n_rows"),
+            values.select("rating", "n_rows"),
+            users.select("word", "bits"),
+        )
+
+
 def summed_tallies() -> list[Column]:
     """Aggregates that add tallies up."""
     return [F.sum(name).alias(name) for name in TALLY_COLUMNS]
@@ -94,3 +158,12 @@ def distinct_count(rows: DataFrame, *columns: str) -> Column:
     aggregation would each copy every row before the shuffle.
     """
     return rows.select(*columns).distinct().agg(F.count("*")).scalar()
+
+
+def _tallied_ratings() -> list[Column]:
+    rating = F.col("rating")
+    return [
+        F.count("*").alias("n_ratings"),
+        F.sum(rating).alias("rating_sum"),
+        F.sum(rating * rating).alias("rating_squares"),
+    ]

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import ceil_div, stacked
 from halfstar.functions.films import release_year
 from halfstar.functions.times import calendar_periods, is_plausible_ts, rating_day
+from halfstar.operators.id_sets import cardinality
 from halfstar.operators.joins import lookup, with_catalogue
 from halfstar.operators.tallies import (
     TALLY_COLUMNS,
-    distinct_count,
+    Margins,
     film_tallies,
     mean_rating,
     roll_up,
     sd_rating,
     tally,
+    tally_with_cardinalities,
     with_genres,
     with_mean,
     with_mean_and_sd,
@@ -37,40 +39,45 @@ def quick_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the standing questions about the rating table, bad rows included, in one row.
 
     It gives the table's size, its zeros and threes, its distinct films and users, the ratings in
-    each of ``COUNTED_GENRES``, the most rated title and the five most given values.
+    each of ``COUNTED_GENRES``, the most rated title and the five most given values. The ratings
+    are read once.
     """
-    data = Dataset(spark, data_dir)
-    ratings, rating = data.table("ratings"), F.col("rating")
-    films = with_catalogue(ratings.groupBy("item_id").count(), data.movies, "inner")
-
-    def rows_in(genre: str) -> Column:
-        counted = F.when(F.col("genres").contains(genre), F.col("count"))
-        return F.zeroifnull(F.sum(counted)).alias(f"n_{genre.lower()}")
-
-    titles = films.dropna(subset="title").groupBy("title").agg(F.sum("count").alias("count"))
-    top_title = titles.orderBy(F.desc("count"), "title").limit(1)
-    values = ratings.dropna(subset="rating").groupBy("rating").agg((-F.count("*")).alias("order"))
-    commonest = values.orderBy("order", "rating").limit(5)
-    answers = ratings.agg(
-        F.count("*").alias("n_rows"),
+    data, rating, n_rows = Dataset(spark, data_dir), F.col("rating"), F.col("n_rows")
+    ratings = data.table("ratings")
+    margins = Margins.of(ratings)
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, n_rows)))
+
+    genres = {f"n_{genre.lower()}": F.col("genres").contains(genre) for genre in COUNTED_GENRES}
+    titles = with_catalogue(margins.films, data.movies, "inner").groupBy("title")
+    titles = titles.agg(
+        F.sum(n_rows).alias("n_rows"), *[rows_where(genres[name]).alias(name) for name in genres]
+    )
+    by_title = titles.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in genres],
+        F.min(F.when(F.col("title").isNotNull(), F.struct(-n_rows, "title", n_rows))).alias("top"),
+    )
+    commonest = margins.values.dropna(subset="rating").orderBy(F.desc("n_rows"), rating).limit(5)
+    commonest = commonest.agg(F.sort_array(F.collect_list(F.struct(-n_rows, rating)))["rating"])
+    answers = margins.values.agg(
+        rows_where(F.lit(True)).alias("n_rows"),
         F.lit(len({*ratings.columns, *data.movies.columns})).alias("n_columns"),
-        F.count_if(rating == 0).alias("n_zeros"),
-        F.count_if(rating == 3).alias("n_threes"),
+        rows_where(rating == 0).alias("n_zeros"),
+        rows_where(rating == 3).alias("n_threes"),
     ).withColumns(
         {
-            "n_items": distinct_count(ratings.dropna(subset="item_id"), "item_id"),
-            "n_users": distinct_count(ratings.dropna(subset="user_id"), "user_id"),
-            "genres": films.agg(F.struct(*map(rows_in, COUNTED_GENRES))).scalar(),
-            "top": top_title.select(F.struct("title", "count")).scalar(),
-            "values": commonest.agg(F.collect_list(F.struct("order", "rating"))).scalar(),
+            "n_items": margins.films.agg(F.count("item_id")).scalar(),
+            "n_users": margins.users.agg(cardinality("bits")).scalar(),
+            "titles": by_title.select(F.struct("*")).scalar(),
         }
     )
     return answers.select(
-        *answers.drop("genres", "top", "values").columns,
-        "genres.*",
-        F.col("top.title").alias("top_title"),
-        F.col("top.count").alias("top_title_rows"),
-        F.sort_array("values")["rating"].alias("top_ratings"),
+        *answers.drop("titles").columns,
+        *[f"titles.{name}" for name in genres],
+        F.col("titles.top.title").alias("top_title"),
+        F.col("titles.top.n_rows").alias("top_title_rows"),
+        commonest.scalar().alias("top_ratings"),
     )
 
 
@@ -140,21 +147,26 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the history's size, its exact numbers of users, films and pairs, its mean and spread.
 
-    ``density`` is the share of all possible pairs of these users and films that have a rating.
+    ``density`` is the share of all possible pairs of these users and films that have a rating. The
+    ratings are read once.
     """
-    history = Dataset(spark, data_dir).history
-    summary = tally(history).select(
-        "n_ratings",
-        distinct_count(history, "user_id").alias("n_users"),
-        distinct_count(history, "item_id").alias("n_items"),
-        distinct_count(history, "user_id", "item_id").alias("n_pairs"),
-        mean_rating().alias("mean_rating"),
-        sd_rating().alias("sd_rating"),
+    counts = ("n_ratings", "n_users", "n_items", "n_pairs")
+    summary = tally_with_cardinalities(Dataset(spark, data_dir).history).select(
+        *counts, mean_rating().alias("mean_rating"), sd_rating().alias("sd_rating")
     )
     n_cells = F.col("n_users").cast("double") * F.col("n_items")
     return summary.withColumn("density", F.try_divide("n_pairs", n_cells))
 
 
+def genre_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each genre string's exact numbers of ratings, users, films and pairs, and its mean.
+
+    This is the exact counterpart of ``approx_cardinalities``, from one pass over the ratings.
+    """
+    data = Dataset(spark, data_dir)
+    return with_mean(tally_with_cardinalities(with_genres(data.history, data.movies), "genres"))
+
+
 def rating_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rating value with its count and share, the most given first."""
     values = Dataset(spark, data_dir).history.groupBy("rating").agg(F.count("*").alias("n_ratings"))

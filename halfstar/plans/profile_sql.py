@@ -114,3 +114,11 @@ CALENDAR_MEANS = union(
         for unit, period in _PERIODS.items()
     ]
 )
+
+GENRE_CARDINALITIES = f"""
+    SELECT genres, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+           count(DISTINCT item_id) AS n_items, count(DISTINCT (user_id, item_id)) AS n_pairs,
+           avg(rating) AS mean_rating
+    FROM {FACTS}
+    GROUP BY genres
+"""
