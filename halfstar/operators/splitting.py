@@ -4,10 +4,10 @@ A draw cuts the ratings into strata at their quartiles and holds out the same sh
 the order of a seeded hash of user and film. The outcome depends on the rows alone, never on their
 order or partitioning.
 
-No stratum is sorted and the input is not copied. Rows are counted by the first digits of their
-hash, which settles every bucket but the one in which a stratum's quota runs out. Only that bucket
-is put in order, and only the held rows are stored. The input is read several times, so materialize
-one that is costly to compute.
+Nothing is sorted and the input is not copied. Rows are counted by the first digits of their hash,
+which settles every bucket but the one in which a stratum's quota runs out. From that bucket the
+last held row is selected. Whether a row is held is then a comparison with that row, except for
+exact copies of it. The input is read several times, so materialize one that is costly to compute.
 """
 
 import math
@@ -19,13 +19,15 @@ from itertools import accumulate
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import array_of
 from halfstar.functions.scale import SCALE
 from halfstar.operators.joins import lookup_user_and_item
 from halfstar.operators.ordering import with_position_in_group
+from halfstar.operators.selection import Selected, select_keys
+from halfstar.sources.sizes import part_of
 from halfstar.sources.workspace import materialize
 
 HOLDOUT_SHARE = 0.1
@@ -33,9 +35,6 @@ HOLDOUT_SHARE = 0.1
 VALIDATION_SEED = 1
 TEST_SEED = 2
 
-# A last bucket up to this size is ordered by one task, a larger one by a distributed sort.
-MAX_WINDOW_ROWS = 200_000
-
 _BUCKET_DIGITS = 3
 _N_BUCKETS = 16**_BUCKET_DIGITS
 _ID_COLUMNS = ("user_id", "item_id")
@@ -89,33 +88,38 @@ class _Draw:
         return F.signum(_bucket(self.seed) - last).cast("int")
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``stratum`` and ``held`` to the rows that were counted."""
+        """Add ``stratum`` and ``held`` to the rows that were counted, and store the held ones."""
         reached = rows.withColumn("_side", self.side).where("_side <= 0")
         reached = materialize(reached, partition_by="_side")
         held = reached.where("_side < 0").drop("_side").withColumn("held", F.lit(True))
         kept = rows.where(self.side > 0).withColumn("held", F.lit(False))
-        drawn = kept.union(held).union(self.decide(reached.where("_side = 0").drop("_side")))
+        undecided = reached.where("_side = 0").drop("_side")
+        drawn = kept.union(held).union(self._with_held(undecided, undecided))
         return drawn.select(*rows.columns, self.stratum.alias("stratum"), "held")
 
-    def store_train_and_test(self, rows: DataFrame) -> DataFrame:
-        """Add ``split`` and store the rows by it, so that either side can be read alone."""
-        stored = materialize(rows.withColumn("_side", self.side), partition_by="_side")
-        settled = stored.where("_side != 0").withColumn("held", F.col("_side") < 0)
-        drawn = settled.union(self.decide(stored.where("_side = 0")))
+    def with_train_and_test(self, rows: DataFrame) -> DataFrame:
+        """Add ``split`` to the rows that were counted. Only the last buckets are stored."""
+        drawn = self._with_held(rows, materialize(rows.where(self.side == 0)))
         split = F.when(F.col("held"), "test").otherwise("train")
         return drawn.select(*rows.columns, split.alias("split"))
 
-    def decide(self, undecided: DataFrame) -> DataFrame:
-        """Add ``held`` to the rows of the last buckets, by putting them in order."""
-        keyed = undecided.withColumns({"_stratum": self.stratum, "_hash": draw_hash(self.seed)})
-        order = ["_hash", F.asc_nulls_first("ts"), "rating"]
-        if all(cutoff.n_rows <= MAX_WINDOW_ROWS for cutoff in self.cutoffs.values()):
-            position = F.row_number().over(Window.partitionBy("_stratum").orderBy(*order))
-            ordered = materialize(keyed.withColumn("position", position))
-        else:
-            ordered = with_position_in_group(keyed, "_stratum", order)
-        n_held = _by_rating({rating: self.cutoffs[s].n_held for rating, s in self.strata.items()})
-        return ordered.select(*undecided.columns, (F.col("position") <= n_held).alias("held"))
+    def _with_held(self, rows: DataFrame, undecided: DataFrame) -> DataFrame:
+        """Add ``held`` to rows that include the ``undecided`` ones, those of the last buckets."""
+        key = _draw_key(self.seed)
+        keyed = undecided.withColumns({"_stratum": self.stratum, "_key": key})
+        ranks = {stratum: (cut.n_held, cut.n_rows) for stratum, cut in self.cutoffs.items()}
+        lasts = select_keys(keyed, "_stratum", "_key", ranks)
+        by_rating = [lasts.get(self.strata.get(rating), Selected("", 0, 0)) for rating in SCALE]
+        last_key = F.array(*[F.lit(last.key) for last in by_rating])[_place_on_scale()]
+        drawn = rows.withColumn("held", key <= last_key)
+        parted = [last.key for last in lasts.values() if last.n_within < last.n_rows]
+        if not parted:
+            return drawn
+        # The quota runs out among identical rows, which only a numbering can tell apart.
+        copies = with_position_in_group(keyed.where(F.col("_key").isin(parted)), "_stratum", [])
+        n_held = array_of([last.n_within for last in by_rating])[_place_on_scale()]
+        copies = copies.select(*rows.columns, (F.col("position") <= n_held).alias("held"))
+        return drawn.where(~key.isin(parted)).union(copies)
 
 
 def stratified_draw(
@@ -139,18 +143,22 @@ def hold_out(
 def split_off_test(
     dev: DataFrame, share: float = HOLDOUT_SHARE, seed: int = TEST_SEED
 ) -> DataFrame:
-    """Add ``split``, 'train' or 'test', by one draw without repair."""
+    """Add ``split``, 'train' or 'test', by one draw without repair, and store the rows by it."""
     (counts,) = _count_buckets(dev, seed)
-    return _Draw.plan(counts, share, seed).store_train_and_test(dev)
+    splits = _Draw.plan(counts, share, seed).with_train_and_test(dev)
+    return materialize(splits, partition_by="split")
 
 
-def split_three_ways(
+def assign_three_ways(
     ratings: DataFrame,
     share: float = HOLDOUT_SHARE,
     validation_seed: int = VALIDATION_SEED,
     test_seed: int = TEST_SEED,
 ) -> DataFrame:
-    """Add ``split``: 'validation' as in ``hold_out``, and 'train' or 'test' for the rest."""
+    """Add ``split``: 'validation' as in ``hold_out``, and 'train' or 'test' for the rest.
+
+    The rest is not stored, so writing the result is the only copy that is made of it.
+    """
     if validation_seed == test_seed:
         raise ValueError("the two draws need different seeds")
     outer_counts, inner_counts = _count_buckets(ratings, validation_seed, test_seed)
@@ -159,7 +167,13 @@ def split_three_ways(
     (taken,) = _count_buckets(validation, test_seed)
     dev = outer.where("split = 'dev'").select(*ratings.columns)
     inner = _Draw.plan(inner_counts - taken, share, test_seed)
-    return inner.store_train_and_test(dev).union(validation)
+    return inner.with_train_and_test(dev).union(validation)
+
+
+def split_three_ways(ratings: DataFrame, *settings: float, **named_settings: float) -> DataFrame:
+    """``assign_three_ways``, stored by ``split`` for jobs that read the splits again and again."""
+    splits = assign_three_ways(ratings, *settings, **named_settings)
+    return materialize(splits, partition_by="split")
 
 
 def is_held_by_hash(share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -> Column:
@@ -202,6 +216,13 @@ def draw_hash(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(seed), "user_id", "item_id"))
 
 
+def _draw_key(seed: int) -> Column:
+    """Hex digits that sort as rows are drawn: by hash, then time with null first, then rating."""
+    unsigned = F.lpad(F.hex(F.col("ts").cast("long").bitwiseXOR(-(1 << 63))), 16, "0")
+    time = F.coalesce(F.concat(F.lit("1"), unsigned), F.lit("0" * 17))
+    return F.concat(draw_hash(seed), time, F.hex(_place_on_scale()))
+
+
 def _bucket(seed: int) -> Column:
     return F.conv(draw_hash(seed).substr(1, _BUCKET_DIGITS), 16, 10).cast("int")
 
@@ -245,7 +266,7 @@ def _repair(ratings: DataFrame, drawn: DataFrame) -> DataFrame:
         orphans.where(F.col("key") == number).select("id", F.lit(True)).toDF(key, f"_orphan_{key}")
         for number, key in enumerate(_ID_COLUMNS)
     )
-    flagged = lookup_user_and_item(held, users, items)
+    flagged = lookup_user_and_item(held, part_of(orphans, users), part_of(orphans, items))
     returned = F.coalesce("_orphan_user_id", "_orphan_item_id", F.lit(False))
     split = F.when(returned, "dev").otherwise("validation")
     checked = flagged.select(*held.columns, split.alias("split"), returned.alias("returned"))

@@ -7,11 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import SCALE
-from halfstar.operators import splitting
+from halfstar.operators import selection, splitting
+from halfstar.plans.splits import three_way_split
 from halfstar.plans.splits_sql import STRATIFIED_SPLIT, THREE_WAY_SPLIT
+from halfstar.sources import tables, workspace
 from halfstar.sources.dataset import RATING_SCHEMA, Dataset
+from halfstar.sources.sizes import write_measured
 from halfstar.sources.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
 @given(st.lists(st.sampled_from(SCALE), min_size=1))
@@ -27,12 +30,12 @@ def test_the_split_ignores_order_and_partitioning(spark, odd_dir):
 
 
 def test_a_large_last_bucket_gives_the_same_draw(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(splitting, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(selection, "MAX_COLLECTED_KEYS", 0)
     drawn = splitting.stratified_draw(Dataset(spark, odd_dir).history)
     assert_matches_sql(drawn, odd_dir, STRATIFIED_SPLIT)
 
 
-@pytest.mark.parametrize("n_copies", [30, splitting.MAX_WINDOW_ROWS + 10])
+@pytest.mark.parametrize("n_copies", [30, 200_010])
 def test_identical_rows_are_separated_to_meet_the_quota(spark, n_copies):
     copies = spark.range(n_copies).selectExpr("1L user_id", "2L item_id", "3D rating", "4L ts")
     counts = splitting.stratified_draw(copies).groupBy("stratum", "held").count()
@@ -66,3 +69,40 @@ def test_the_hash_draw_holds_a_tenth_of_any_kind_of_pair(spark):
         assert all(abs(n_held - n / 10) <= 1.5 * n**0.5 + 1 for _, n, n_held in counts)
     in_both = drawn.where(F.col("held") & splitting.is_held_by_hash(seed=2)).count()
     assert in_both == pytest.approx(2000, rel=0.1)
+
+
+@pytest.mark.parametrize("max_collected", [0, 4096])
+def test_selection_finds_the_key_at_each_rank(spark, monkeypatch, max_collected):
+    monkeypatch.setattr(selection, "MAX_COLLECTED_KEYS", max_collected)
+    keys = sorted([f"{n * n % 70_001:08x}" for n in range(300)] + ["0000abcd"] * 50)
+    ranks = dict(enumerate([0, 1, 57, keys.index("0000abcd") + 20, len(keys)]))
+    rows = small_table(spark, [(g, key) for g in ranks for key in keys], "g INT, key STRING")
+    found = selection.select_keys(rows, "g", "key", {g: (n, len(keys)) for g, n in ranks.items()})
+    assert found == {
+        group: (keys[n - 1], keys[:n].count(keys[n - 1]), keys.count(keys[n - 1]))
+        for group, n in ranks.items()
+        if n
+    }
+    with pytest.raises(ValueError, match="did the input change"):
+        selection.select_keys(rows, "g", "key", {0: (400, 400)})
+
+
+def test_one_pair_with_many_ratings_is_cut_by_time(spark, tmp_path):
+    times = [None, -(2**63), 2**63 - 1, *range(-900, 9_000)]
+    rows = [(1, 2, 3.0, ts) for ts in times] + [(1, 2, 3.5, 100), (1, 2, 3.0, None)] * 700
+    data_dir = write_tables(tmp_path, ratings=rows)
+    assert_matches_sql(three_way_split(spark, data_dir), data_dir, THREE_WAY_SPLIT)
+
+
+def test_the_three_way_split_writes_the_ratings_once(spark, sample_dir, monkeypatch):
+    written = []
+
+    def record(*arguments):
+        written.append(write_measured(*arguments))
+        return written[-1]
+
+    for module in (tables, workspace):
+        monkeypatch.setattr(module, "write_measured", record)
+    n_rows = three_way_split(spark, sample_dir).count()
+    assert written[-1].n_rows == n_rows
+    assert sum(size.n_rows for size in written[:-1]) < 0.25 * n_rows
