@@ -11,7 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from halfstar import plans, streaming
-from halfstar.plans.raw_files import import_files
+from halfstar.plans.raw_files import import_archive, import_files
 from halfstar.session import build_session
 from halfstar.sources.tables import Store
 
@@ -41,6 +41,9 @@ def build_parser(jobs: Iterable[Job] | None = None) -> argparse.ArgumentParser:
     if jobs is None:
         importer = _add_command(commands, import_files)
         importer.add_argument("data_dir", help="the folder to create the tables in")
+        importer = _add_command(commands, import_archive)
+        importer.add_argument("data_dir", metavar="archive_path", help="the zip file")
+        importer.add_argument("output_dir", help="the folder for the job's tables")
     for job in jobs or find_jobs().values():
         command = _add_command(commands, job)
         command.add_argument("data_dir", help="the folder of the input tables")

@@ -6,9 +6,10 @@ from halfstar.functions.scale import is_valid_rating
 from halfstar.operators.joins import lookup
 from halfstar.operators.merging import last_listings
 from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, UnpackedArchives
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.lines import accepted_ratings, classify_ratings, parse_items, rejected_ratings
+from halfstar.sources.sizes import part_of
 from halfstar.sources.tables import Store
 from halfstar.sources.workspace import materialize
 
@@ -18,7 +19,7 @@ def read_zip_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Missing and damaged archives give no lines and are listed in the quarantine.
     """
-    archives = unpack(Dataset(spark, data_dir).table("rating_archives"))
+    archives = Dataset(spark, data_dir).archives()
     Store(spark, output_dir).quarantine("archives", archives.unreadable())
     return archives.lines()
 
@@ -74,19 +75,21 @@ def join_items(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return facts
 
 
-def parse_archives(archives: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+def parse_archives(
+    unpacked: UnpackedArchives, store: Store, *keep: str
+) -> tuple[DataFrame, DataFrame]:
     """The ratings and the catalogue that the archives hold; what is unusable is quarantined.
 
-    A film that is listed more than once keeps its last line in order of delivery.
+    A film that is listed more than once keeps its last line in order of delivery. The ratings
+    begin with the columns of their lines that ``keep`` names.
     """
-    unpacked = unpack(archives)
     lines, items = unpacked.lines(RATINGS_MEMBER), parse_items(unpacked.lines(MOVIES_MEMBER))
 
     def sort_out_ratings() -> DataFrame:
-        classified = materialize(classify_ratings(lines))
+        classified = materialize(classify_ratings(lines, *keep))
         bad_lines = classified.where("rejected IS NOT NULL").select("rejected.*")
         store.quarantine("archive_rating_lines", rejected_ratings(bad_lines))
-        return classified.where("rating IS NOT NULL").drop("rejected")
+        return part_of(classified, classified.where("rating IS NOT NULL").drop("rejected"))
 
     ratings, catalogue, *_ = concurrently(
         store.spark,

@@ -19,14 +19,15 @@ CHECKED_LINES = rf"""(
     )
 )"""
 
-READ_RATINGS = f"""
-    SELECT try_cast(fields[1] AS BIGINT) AS user_id,
-           try_cast(fields[2] AS BIGINT) AS item_id,
-           try_cast(fields[3] AS DOUBLE) AS rating,
-           if(regexp_full_match(fields[4], '[0-9]{{1,18}}'), fields[4], NULL)::BIGINT AS ts
-    FROM {CHECKED_LINES} WHERE reason IS NULL
+RATING_FIELDS = """
+    try_cast(fields[1] AS BIGINT) AS user_id,
+    try_cast(fields[2] AS BIGINT) AS item_id,
+    try_cast(fields[3] AS DOUBLE) AS rating,
+    if(regexp_full_match(fields[4], '[0-9]{1,18}'), fields[4], NULL)::BIGINT AS ts
 """
 
+READ_RATINGS = f"SELECT {RATING_FIELDS} FROM {CHECKED_LINES} WHERE reason IS NULL"
+
 REJECTED_RATING_LINES = f"""
     SELECT line_id, file_name, raw_line, reason FROM {CHECKED_LINES} WHERE reason NOT NULL
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import PARTITION_BIT, with_position
 from halfstar.plans.ingest import parse_archives
+from halfstar.sources.archives import unpack_files
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
 
@@ -20,13 +21,15 @@ def import_files(
 ) -> None:
     """Create input tables from raw files, each source being a path or a glob pattern.
 
-    Archives become ``rating_archives``, and their contents ``ratings`` and ``movies``. Text files
-    become ``rating_lines`` and ``movie_lines``. A table that already exists is an error.
+    The text of archives becomes ``archive_blocks``, and what it says ``ratings`` and ``movies``.
+    Text files become ``rating_lines`` and ``movie_lines``. Files may have any size, and are not
+    needed afterwards. A table that already exists is an error.
     """
     data = Dataset(spark, target_dir)
     if archives:
-        data.create("rating_archives", archive_files(spark, archives))
-        ratings, movies = parse_archives(data.table("rating_archives"), Store(spark, target_dir))
+        unpacked = unpack_files(spark, archives)
+        data.create("archive_blocks", unpacked.blocks)
+        ratings, movies = parse_archives(unpacked, Store(spark, target_dir))
         data.create("ratings", ratings)
         data.create("movies", movies)
     if rating_lines:
@@ -35,13 +38,20 @@ def import_files(
         data.create("movie_lines", text_files(spark, movie_lines))
 
 
-def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """``archive_id, file_name, zip_bytes`` of files of up to 2 GB, numbered in order of path."""
-    files = spark.read.format("binaryFile").load(path)
-    numbers = with_position(files.select("path"), ["path"], "archive_id")
-    return files.join(numbers, "path").select(
-        "archive_id", F.col("path").alias("file_name"), F.col("content").alias("zip_bytes")
-    )
+def import_archive(
+    spark: SparkSession, archive_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ratings of one zip file, however large, with their films' titles and genres.
+
+    One row per accepted rating line, beginning with its ``line_no`` among all lines of its member.
+    The other lines are quarantined with their member and number. A rerun replaces the table. A
+    damaged archive is an error, so that it cannot replace a good import by an empty one.
+    """
+    store, unpacked = Store(spark, output_dir), unpack_files(spark, archive_path)
+    if damage := unpacked.unreadable().first():
+        raise ValueError(f"{damage.file_name} is damaged: {damage.problem}")
+    ratings, catalogue = parse_archives(unpacked, store, "line_no")
+    return store.table("imported_ratings").write(lookup(ratings, catalogue, "item_id"))
 
 
 def text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Text members of zip archives, as numbered lines.
 
 Python only inflates: it hands blocks of whole lines to Spark, which spreads them over the cluster
-and splits them. So an archive much larger than the others holds up one task for no longer than
-it takes to inflate, and no large member is ever held in memory whole.
+and splits them. So a member much larger than the others holds up one task for no longer than it
+takes to inflate, and is never held in memory whole.
+
+``unpack_files`` reads archives of any size where they lie in storage. ``unpack`` is for small ones
+that were delivered as the cells of a table. Both give the same lines and set the same ones aside.
 """
 
 import io
@@ -10,24 +13,37 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.sources.workspace import materialize
+from halfstar.operators.joins import lookup
+from halfstar.operators.ordering import with_position
+from halfstar.sources.sizes import size_of
+from halfstar.sources.storage import open_seekable
+from halfstar.sources.workspace import materialize, small_table
 
 # The names of the members that hold rating lines and catalogue lines.
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
+MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 
 BLOCK_CHARACTERS = 1 << 18
 # Up to this much of an archive's text waits in memory until its checksums are known to be right.
 HELD_BYTES = 16 << 20
-_BLOCKS_PER_BATCH = 64
+# A member of this size is inflated by a task of its own; smaller ones share one up to this size.
+TASK_BYTES = 64 << 20
+
+# Small row groups let many tasks parse what one task has inflated.
+_ROW_GROUP_BYTES = 8 << 20
+_BLOCKS_PER_BATCH = 32
 _BLOCK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -38,6 +54,17 @@ _BLOCK_SCHEMA = pa.schema(
         ("text", pa.string()),
     ]
 )
+# A task's share of an archive is the entries of its directory from ``start`` up to ``stop``.
+_SHARE_SCHEMA = pa.schema(
+    [
+        ("archive_id", pa.int64()),
+        ("file_name", pa.string()),
+        ("problem", pa.string()),
+        ("start", pa.int64()),
+        ("stop", pa.int64()),
+        ("n_bytes", pa.float64()),
+    ]
+)
 # What the zipfile module raises on bytes that it cannot read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -73,62 +100,126 @@ class UnpackedArchives:
         return damaged.select("archive_id", "file_name", "problem")
 
 
-def unpack(
-    archives: DataFrame, member_names: Collection[str] = (RATINGS_MEMBER, MOVIES_MEMBER)
-) -> UnpackedArchives:
+def unpack(archives: DataFrame, member_names: Collection[str] = MEMBERS) -> UnpackedArchives:
     """Inflate the members with the given names, in any folder, of every archive.
 
     ``archives`` has ``archive_id, file_name, zip_bytes``. An archive with damage anywhere gives
     no lines at all. Text is read as UTF-8 with bad bytes replaced; LF, CRLF and CR end a line.
     """
-
-    def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for archive in batch.to_pylist():
-                for block in _archive_blocks(archive.pop("zip_bytes"), member_names):
-                    pending.append(archive | block)
-                    if len(pending) == _BLOCKS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-                        pending = []
-        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-
     columns = archives.select("archive_id", "file_name", "zip_bytes")
     n_cores = archives.sparkSession.sparkContext.defaultParallelism
     if len(archives.inputFiles()) < n_cores:
         columns = columns.repartition(n_cores, "archive_id")
-    blocks = columns.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
+    blocks = _expand(columns, partial(_cell_blocks, member_names), _BLOCK_SCHEMA)
     spread = blocks.repartition("archive_id", "member", "first_line_no")
     return UnpackedArchives(materialize(spread))
 
 
-def _archive_blocks(content: bytes | None, member_names: Collection[str]) -> Iterable[dict]:
-    """The blocks of the wanted members, or else one that says what is wrong with the archive."""
-    if content is None:
-        return [{"problem": "no content"}]
-    try:
-        return _checked_blocks(zipfile.ZipFile(io.BytesIO(content)), member_names)
-    except _DAMAGE as error:
-        return [{"problem": f"{type(error).__name__}: {error}"}]
-
+def unpack_files(
+    spark: SparkSession, path: str, member_names: Collection[str] = MEMBERS
+) -> UnpackedArchives:
+    """``unpack`` for the files at a path or glob pattern, numbered from 1 in order of their paths.
 
-def _checked_blocks(archive: zipfile.ZipFile, member_names: Collection[str]) -> Iterable[dict]:
-    """Check every member's checksum. Only text too large to hold has to be inflated again."""
-    # Of the members that share a path, the last counts.
-    by_path = {entry.filename: entry for entry in archive.infolist()}
-    wanted = [entry for path, entry in by_path.items() if path.rpartition("/")[2] in member_names]
+    One job reads the archives' directories, and a second one inflates their members side by side,
+    the largest first. A task seeks to its members and streams them into the shared folder, so
+    neither its memory nor its local disk limits their size. A checksum is known only at a member's
+    end, which is why the blocks of damaged archives are set aside afterwards.
+    """
+    # Spark's listing has the empty files too, which a scan would pass over.
+    names = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+    n_cores = spark.sparkContext.defaultParallelism
+    files = small_table(spark, enumerate(names, start=1), "archive_id BIGINT, file_name STRING")
+    shares = materialize(_expand(files, partial(_shares, TASK_BYTES), _SHARE_SCHEMA))
+    # Counting no share as larger than a task also disarms the sizes in a forged directory.
+    n_full = shares.agg(F.sum(F.least(F.col("n_bytes") / TASK_BYTES, F.lit(1.0)))).first()[0]
+    n_tasks = max(min(size_of(shares).n_rows, n_cores + int(n_full or 0)), 1)
+    turn = (F.col("position") - 1) % n_tasks
+    dealt = with_position(shares, [F.desc("n_bytes")]).repartitionById(n_tasks, turn.cast("int"))
+    blocks = _expand(dealt, partial(_share_blocks, member_names), _BLOCK_SCHEMA)
+    blocks = materialize(blocks, **{"parquet.block.size": _ROW_GROUP_BYTES})
+
+    problems = blocks.where(F.col("problem").isNotNull()).groupBy("archive_id", "file_name")
+    damaged = materialize(problems.agg(F.min("problem").alias("problem")))
+    if not size_of(damaged).n_rows:
+        return UnpackedArchives(blocks)
+    sound = lookup(blocks, damaged, "archive_id", "left_anti")
+    return UnpackedArchives(sound.unionByName(damaged, allowMissingColumns=True))
+
+
+def _expand(
+    rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Replace each row about an archive by records, the last of which may report its damage."""
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            origin = {"archive_id": row["archive_id"], "file_name": row["file_name"]}
+            try:
+                yield from (origin | record for record in expand(row))
+            except _DAMAGE as error:
+                yield origin | {"problem": f"{type(error).__name__}: {error}"}
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(records(batches), _BLOCKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+
+def _cell_blocks(member_names: Collection[str], row: dict) -> Iterable[dict]:
+    """Check every member's checksum first. Only text too large to hold has to be inflated again."""
+    if row["zip_bytes"] is None:
+        return [{"problem": "no content"}]
+    archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
+    wanted, checked = _wanted_entries(archive, member_names), set()
     blocks = (block for entry in wanted for block in _member_blocks(archive, entry.filename))
-    checked = set()
     if sum(entry.file_size for entry in wanted) <= HELD_BYTES:
         blocks, checked = list(blocks), set(wanted)
     for entry in archive.infolist():
         if entry not in checked:
-            with archive.open(entry) as member:
-                while member.read(BLOCK_CHARACTERS):
-                    pass
+            _check(archive, entry)
     return blocks
 
 
+def _shares(task_bytes: int, row: dict) -> Iterator[dict]:
+    """Cut an archive's directory into large members and runs of small ones."""
+    with open_seekable(row["file_name"]) as file:
+        sizes = [entry.file_size for entry in zipfile.ZipFile(file).infolist()]
+    start, n_bytes = 0, 0.0
+    for number, size in enumerate(sizes):
+        if number > start and n_bytes + size > task_bytes:
+            yield {"start": start, "stop": number, "n_bytes": n_bytes}
+            start, n_bytes = number, 0.0
+        n_bytes += size
+    yield {"start": start, "stop": len(sizes), "n_bytes": n_bytes}
+
+
+def _share_blocks(member_names: Collection[str], share: dict) -> Iterator[dict]:
+    if share["problem"] is not None:
+        yield {"problem": share["problem"]}
+        return
+    with open_seekable(share["file_name"]) as file:
+        archive = zipfile.ZipFile(file)
+        wanted = set(_wanted_entries(archive, member_names))
+        for entry in archive.infolist()[share["start"] : share["stop"]]:
+            if entry in wanted:
+                yield from _member_blocks(archive, entry.filename)
+            else:
+                _check(archive, entry)
+
+
+def _wanted_entries(archive: zipfile.ZipFile, names: Collection[str]) -> list[zipfile.ZipInfo]:
+    """The members with one of the names. Of those that share a path, the last counts."""
+    by_path = {entry.filename: entry for entry in archive.infolist()}
+    return [entry for path, entry in by_path.items() if path.rpartition("/")[2] in names]
+
+
+def _check(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    with archive.open(entry) as member:
+        while member.read(BLOCK_CHARACTERS):
+            pass
+
+
 def _member_blocks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:
     with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace") as member:
         line_no = 1

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.functions.films import release_year
 from halfstar.functions.scale import is_valid_rating
+from halfstar.sources.archives import UnpackedArchives, unpack
 from halfstar.sources.files import Folder
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
@@ -22,6 +23,10 @@ SCHEMAS = {
     "rating_lines": "line_id BIGINT, file_name STRING, raw_line STRING",
     "movie_lines": "line_id BIGINT, raw_line STRING",
     "rating_archives": "archive_id BIGINT, file_name STRING, zip_bytes BINARY",
+    "archive_blocks": (
+        "archive_id BIGINT, file_name STRING, problem STRING, "
+        "member STRING, first_line_no BIGINT, text STRING"
+    ),
 }
 
 
@@ -52,6 +57,12 @@ class Dataset:
         # A file stream refuses the plain path of a single file, but takes a pattern for it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def archives(self) -> UnpackedArchives:
+        """The text of ``rating_archives``, or else of the archives that were imported as files."""
+        if Folder(self.spark, self.folder).contains("rating_archives.parquet"):
+            return unpack(self.table("rating_archives"))
+        return UnpackedArchives(self.table("archive_blocks"))
+
     @property
     def history(self) -> DataFrame:
         """The valid rows of ``ratings``; repeated rows all count."""

@@ -31,11 +31,14 @@ def accepted_ratings(lines: DataFrame, *keep: str) -> DataFrame:
     return pieces.select(*keep, *_rating_fields())
 
 
-def classify_ratings(lines: DataFrame) -> DataFrame:
-    """For every line either its typed rating, or its own columns as the struct ``rejected``."""
+def classify_ratings(lines: DataFrame, *keep: str) -> DataFrame:
+    """For every line either its typed rating, or its own columns as the struct ``rejected``.
+
+    The columns to ``keep`` come first.
+    """
     pieces = lines.withColumn("pieces", F.when(is_rating_line(), _pieces()))
     rejected = F.when(F.col("pieces").isNull(), F.struct(*lines.columns))
-    return pieces.select(*_rating_fields(), rejected.alias("rejected"))
+    return pieces.select(*keep, *_rating_fields(), rejected.alias("rejected"))
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:

@@ -1,33 +1,48 @@
+import io
+import tracemalloc
 import zipfile
 
+import numpy as np
 import pytest
 
-from halfstar.sources.archives import BLOCK_CHARACTERS, HELD_BYTES, unpack
+from halfstar.sources import archives, storage
+from halfstar.sources.archives import BLOCK_CHARACTERS, HELD_BYTES, unpack, unpack_files
 from halfstar.sources.dataset import SCHEMAS
 from halfstar.sources.workspace import small_table
 from tests.support import assert_rows, zipped
 
 
-def unpacked(spark, *contents):
-    rows = [(number, "upload.zip", content) for number, content in enumerate(contents)]
-    return unpack(small_table(spark, rows, SCHEMAS["rating_archives"]))
+@pytest.fixture(params=["cells", "files"])
+def unpacked(request, tmp_path):
+    """Unpack archives, numbered from 1, as the cells of a table and then as files."""
 
+    def from_cells(spark, *contents):
+        rows = [(number, "upload.zip", content) for number, content in enumerate(contents, 1)]
+        return unpack(small_table(spark, rows, SCHEMAS["rating_archives"]))
 
-def test_only_lf_crlf_and_cr_end_a_line(spark):
+    def from_files(spark, *contents):
+        for number, content in enumerate(contents):
+            (tmp_path / f"100% of upload {number:04}.zip").write_bytes(content or b"")
+        return unpack_files(spark, str(tmp_path))
+
+    return from_cells if request.param == "cells" else from_files
+
+
+def test_only_lf_crlf_and_cr_end_a_line(spark, unpacked):
     text = "﻿a\r\n\rb \x0b c\n\n".encode() + b"caf\xe9\r"
     lines = unpacked(spark, zipped([("x/movies.dat", text), ("ratings.dat", "")])).lines()
     expected = ["﻿a", "", "b \x0b c", "", "caf�"]
-    assert_rows(lines, [(0, "x/movies.dat", n, line) for n, line in enumerate(expected, start=1)])
+    assert_rows(lines, [(1, "x/movies.dat", n, line) for n, line in enumerate(expected, start=1)])
 
 
-def test_the_last_member_with_a_path_counts_and_other_names_do_not(spark):
+def test_the_last_member_with_a_path_counts_and_other_names_do_not(spark, unpacked):
     members = [("ratings.dat", "old"), ("ratings.dat", "new"), ("old_ratings.dat", "x")]
     with pytest.warns(UserWarning, match="Duplicate name"):
         archive = zipped([*members, ("RATINGS.DAT", "x"), ("ratings.dat/note", "x")])
-    assert_rows(unpacked(spark, archive).lines(), [(0, "ratings.dat", 1, "new")])
+    assert_rows(unpacked(spark, archive).lines(), [(1, "ratings.dat", 1, "new")])
 
 
-def test_line_numbers_run_on_through_many_blocks(spark):
+def test_line_numbers_run_on_through_many_blocks(spark, unpacked):
     lines = ["" if number % 7 == 0 else str(number) for number in range(1, 150_000)]
     lines[1000] = "x" * 3 * BLOCK_CHARACTERS
     read = unpacked(spark, zipped([("ratings.dat", "\r\n".join(lines))])).lines().toArrow()
@@ -35,27 +50,78 @@ def test_line_numbers_run_on_through_many_blocks(spark):
     assert sorted(read["line_no"].to_pylist()) == list(range(1, 150_000))
 
 
-def test_damage_anywhere_puts_the_whole_archive_aside(spark):
+def test_damage_anywhere_puts_the_whole_archive_aside(spark, unpacked):
     good = zipped([("ratings.dat", "1::2::3::4"), ("README.txt", "hello")], zipfile.ZIP_STORED)
     # These archives are damaged on purpose.
     damaged = [None, b"", good.replace(b"hello", b"jello"), *(good[:n] for n in range(len(good)))]
-    archives = unpacked(spark, good, *damaged)
-    assert_rows(archives.lines(), [(0, "ratings.dat", 1, "1::2::3::4")])
-    assert archives.unreadable().count() == len(damaged)
+    found = unpacked(spark, good, *damaged)
+    assert_rows(found.lines(), [(1, "ratings.dat", 1, "1::2::3::4")])
+    assert found.unreadable().count() == len(damaged)
 
 
-def test_text_too_large_to_hold_is_read_and_checked_alike(spark):
+def test_text_too_large_to_hold_is_read_and_checked_alike(spark, unpacked):
     n_lines = HELD_BYTES // 1000 + 1
     good = zipped([("ratings.dat", ("x" * 999 + "\n") * n_lines + "last")], zipfile.ZIP_STORED)
     # The second archive is damaged on purpose, at its very end.
-    archives = unpacked(spark, good, good.replace(b"last", b"lost"))
-    assert_rows(archives.lines().groupBy("archive_id").count(), [(0, n_lines + 1)])
-    assert_rows(archives.unreadable().select("archive_id"), [(1,)])
+    found = unpacked(spark, good, good.replace(b"last", b"lost"))
+    assert_rows(found.lines().groupBy("archive_id").count(), [(1, n_lines + 1)])
+    assert_rows(found.unreadable().select("archive_id"), [(2,)])
 
 
-def test_no_flipped_byte_fails_the_job_or_changes_a_line(spark):
+def test_no_flipped_byte_fails_the_job_or_changes_a_line(spark, unpacked):
     good = zipped([("ratings.dat", "1::2::3::4\n" * 9)])
     # Each archive has one byte inverted on purpose.
     flipped = [good[:n] + bytes([good[n] ^ 0xFF]) + good[n + 1 :] for n in range(len(good))]
     lines = unpacked(spark, *flipped).lines().groupBy("archive_id", "raw_line").count()
     assert_rows(lines.drop("archive_id").distinct(), [("1::2::3::4", 9)])
+
+
+def test_large_members_are_inflated_by_tasks_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_BYTES", 1000)
+    members = [(f"{year}/ratings.dat", f"{year}\n" * 400) for year in range(2001, 2006)]
+    content = zipped([*members, ("README.txt", "hello" * 400)], zipfile.ZIP_STORED)
+    (tmp_path / "a.zip").write_bytes(content)
+    # This copy is damaged on purpose, in a member that another task checks.
+    (tmp_path / "b.zip").write_bytes(content.replace(b"hello", b"jello", 1))
+    found = unpack_files(spark, f"{tmp_path}/*.zip")
+    expected = [(1, name, 400) for name, _ in members]
+    assert_rows(found.lines().groupBy("archive_id", "member").count(), expected)
+    assert_rows(found.unreadable().select("archive_id"), [(2,)])
+    alone = unpack_files(spark, f"{tmp_path}/a.zip").blocks
+    assert alone.selectExpr("input_file_name()").distinct().count() == len(members)
+
+
+def test_members_are_found_beyond_four_gigabytes(spark, tmp_path):
+    with open(tmp_path / "a.zip", "wb") as file, zipfile.ZipFile(file, "w") as archive:
+        archive.writestr("movies.dat", "near")
+        # A hole in the file, which takes no space, stands for members that are never read.
+        archive.start_dir = file.seek(5 << 30)
+        archive.writestr("ratings.dat", "far")
+    lines = unpack_files(spark, f"{tmp_path}/a.zip").lines()
+    assert_rows(lines, [(1, "movies.dat", 1, "near"), (1, "ratings.dat", 1, "far")])
+
+
+def test_a_task_holds_neither_the_archive_nor_the_member(tmp_path):
+    text = np.random.default_rng(0).bytes(24 << 20).hex("\n", 20)
+    (tmp_path / "a.zip").write_bytes(zipped([("ratings.dat", text)], zipfile.ZIP_STORED))
+    share = {"file_name": f"file:{tmp_path}/a.zip", "problem": None, "start": 0, "stop": 1}
+    tracemalloc.start()
+    n_read = sum(len(block["text"]) + 1 for block in archives._share_blocks(["ratings.dat"], share))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_read == len(text) + 1 and peak < len(text) / 4
+
+
+def test_a_failure_of_storage_is_not_taken_for_damage(tmp_path):
+    class Unreachable(io.BytesIO):
+        def size(self) -> int:
+            return 100
+
+        def read_at(self, n_bytes: int, offset: int) -> bytes:
+            raise OSError("timed out")
+
+    with pytest.raises(storage.StorageError, match="timed out"):
+        zipfile.ZipFile(io.BufferedReader(storage._RangeReader(Unreachable())))
+    with pytest.raises(storage.StorageError, match="cannot open"):
+        storage.open_seekable(f"file:{tmp_path}/gone.zip")
+    assert not issubclass(storage.StorageError, archives._DAMAGE)

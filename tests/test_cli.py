@@ -31,11 +31,30 @@ def test_zip_files_become_input_tables(spark, tmp_path):
     cli.main(["import_files", f"{tmp_path}/data", "--archives", f"{tmp_path}/*.zip"])
 
     data = Dataset(spark, f"{tmp_path}/data")
-    assert data.table("rating_archives").count() == 2
+    assert_rows(data.archives().lines().groupBy("archive_id").count(), [(1, 3), (2, 1)])
     assert_rows(data.history, [(1, 2, 3.0, 4)])
     assert_rows(data.movies, [(2, "New (1991)", "Drama")])
 
 
+def test_an_archive_is_imported_by_its_path_and_only_a_sound_one_replaces_it(spark, tmp_path):
+    def run(ratings: str, n_cut: int = 0) -> None:
+        content = zipped([("x/ratings.dat", ratings), ("x/movies.dat", "2::Old::A\n2::New::B")])
+        (tmp_path / "a.zip").write_bytes(content[: len(content) - n_cut])
+        cli.main(["import_archive", f"{tmp_path}/a.zip", f"{tmp_path}/out"])
+
+    store = Store(spark, f"{tmp_path}/out")
+    run("9::9::1::9")
+    run("bad\n1::2::3::4\r1::2::3::4\n\n5::6::0.5::\n")
+    with pytest.raises(ValueError, match="is damaged"):
+        run("9::9::1::9", n_cut=5)
+    repeated = [(line_no, 1, 2, 3.0, 4, "New", "B") for line_no in (2, 3)]
+    unlisted = (5, 5, 6, 0.5, None, None, None)
+    assert_rows(store.table("imported_ratings").read(), [*repeated, unlisted])
+    rejected = store.table("quarantine/archive_rating_lines").read()
+    expected = [("x/ratings.dat", 1, "field_count"), ("x/ratings.dat", 4, "blank")]
+    assert_rows(rejected.select("member", "line_no", "reason"), expected)
+
+
 def test_a_stopped_import_leaves_no_table_and_a_finished_one_is_not_replaced(spark, tmp_path):
     data = Dataset(spark, str(tmp_path))
     lines = spark.range(3).selectExpr("id AS line_id", "'1::A::B' AS raw_line")
