@@ -17,6 +17,11 @@ def sql_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def quoted(*names: str) -> str:
+    """Column names as SQL, so that dots and spaces in them mean nothing."""
+    return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
+
+
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """The ceiling of a non-negative integer over a positive one, without floating point."""
     return F.call_function("div", numerator + denominator - 1, F.lit(denominator))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.tallies import mean_rating, tally
 from halfstar.session import concurrently
-from halfstar.sources.sizes import measure_together
+from halfstar.sources.sizes import measure_together, part_of
 from halfstar.sources.workspace import materialize
 
 FEATURES = ("item_mean", "user_mean", "genre_mean", "user_genre_mean", "release_year")
@@ -74,7 +74,8 @@ class FeatureMeans:
         cls, ratings: DataFrame, films: DataFrame, min_group_size: int = MIN_GROUP_SIZE
     ) -> Self:
         """Learn the means of valid ``ratings``; ``films`` has ``item_id, genres, release_year``."""
-        keyed = _with_film(ratings, films.select("item_id", genre_key().alias("genre_key")))
+        genre_keys = part_of(films, films.select("item_id", genre_key().alias("genre_key")))
+        keyed = _with_film(ratings, genre_keys)
         by_item, by_user = tally(ratings, "item_id"), tally(ratings, "user_id")
         by_user_genre = tally(keyed, "user_id", "genre_key")
         return cls.from_tallies(by_item, by_user, by_user_genre, films, min_group_size)
@@ -124,7 +125,7 @@ class FeatureMeans:
     @cached_property
     def _film_numbers(self) -> DataFrame:
         names = ("item_id", "genre_key", "release_year", "item_ratings", "item_mean")
-        return self.items.select(*names)
+        return part_of(self.items, self.items.select(*names))
 
 
 def with_own_features(
@@ -170,4 +171,5 @@ def _film_means(by_item: DataFrame, films: DataFrame) -> tuple[float | None, Dat
         raise ValueError("two different genre strings have the same 64-bit key")
     rated = genres.where(F.col("n_ratings") > 0)
     genre_means = rated.select("genre_key", mean_rating().alias("genre_mean"))
-    return overall, _means(items, [*films.columns, "genre_key"], "item"), genre_means
+    item_means = _means(items, [*films.columns, "genre_key"], "item")
+    return overall, part_of(items, item_means), part_of(genres, genre_means)

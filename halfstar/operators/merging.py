@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.sources.workspace import materialize
-
 
 def last_listings(items: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """A catalogue made of each film's last line; lines without an id are skipped."""
@@ -52,13 +50,16 @@ def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_latest(latest: DataFrame, events: DataFrame) -> DataFrame:
-    """``merge_ratings`` for a table that already has one row per pair of user and film.
+def merge_in_place(latest: DataFrame, events: DataFrame, n_buckets: int) -> DataFrame:
+    """``merge_ratings`` for a table with one row per pair of user and film, bucketed by both.
 
-    Only the pairs that the events name are merged. If those can be broadcast, the rest of the
-    table is passed through without a shuffle.
+    However many events there are, only they are shuffled, and the result is arranged as the table.
     """
-    named = materialize(events.select("user_id", "item_id").distinct())
-    merged = merge_ratings(latest.join(named, named.columns, "left_semi"), events)
-    untouched = latest.join(named, named.columns, "left_anti").withColumn("outcome", F.lit("kept"))
-    return merged.unionByName(untouched)
+    pair, fields = ["user_id", "item_id"], F.struct("ts", "event_id", "rating")
+    old, new = F.col("old"), F.col("new")
+    # With any other number of partitions, the planner might shuffle the table to match them.
+    newest = events.groupBy(pair).agg(F.max(fields).alias("new")).repartition(n_buckets, *pair)
+    both = latest.select(*pair, fields.alias("old")).join(newest, pair, "full")
+    outcome = F.when(old.isNull(), "inserted").when(new > old, "updated").otherwise("kept")
+    merged = both.withColumns({"won": F.greatest(old, new), "outcome": outcome})
+    return merged.select(*pair, "won.rating", "won.ts", "won.event_id", "outcome")

@@ -21,6 +21,7 @@ from halfstar.plans.profile import PREVIEW_ROWS
 from halfstar.plans.splits import saved_holdout
 from halfstar.plans.study import saved_study
 from halfstar.session import concurrently
+from halfstar.sources.buckets import per_key
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.tables import Store
 from halfstar.sources.workspace import materialize, small_table
@@ -39,11 +40,12 @@ def explore_dev_split(
     cohort's mean and spread are those of its members' means. Each section is stored as a partition.
     """
     store = Store(spark, output_dir)
-    dev = saved_holdout(Dataset(spark, data_dir), store).read("dev")["dev"]
+    parts = saved_holdout(Dataset(spark, data_dir), store).parts("dev")
+    dev, by_user = reduce(DataFrame.union, parts), per_key(parts, lambda p: tally(p, "user_id"))
     titles, users, _ = concurrently(
         spark,
-        lambda: _cohort_members(dev, "title", "title_cohort", TITLE_HEADS),
-        lambda: _cohort_members(dev, "user_id", "user_cohort", USER_HEADS),
+        lambda: _cohort_members(tally(dev, "title"), "title", "title_cohort", TITLE_HEADS),
+        lambda: _cohort_members(by_user, "user_id", "user_cohort", USER_HEADS),
         lambda: store.table("dev_preview").write(dev.orderBy(*RATING_COLUMNS).limit(PREVIEW_ROWS)),
     )
     rows = lookup(dev, titles.select("title", F.col("cohorts").alias("of_title")), "title")
@@ -112,9 +114,9 @@ def diagnose_study_model(
     return store.table("diagnostics").write(figures)
 
 
-def _cohort_members(dev: DataFrame, key: str, section: str, heads: Sequence[int]) -> DataFrame:
+def _cohort_members(tallies: DataFrame, key: str, section: str, heads: Sequence[int]) -> DataFrame:
     """Each title's or user's ``mean_rating``, and the labels of the ``cohorts`` that it is in."""
-    members = materialize(with_mean(tally(dev, key)))
+    members = materialize(with_mean(tallies))
     cohorts = _labels_where(section, CountRanks.of(members).cohorts(heads))
     return members.select(key, "mean_rating", cohorts.alias("cohorts"))
 

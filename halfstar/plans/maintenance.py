@@ -12,12 +12,14 @@ from halfstar.operators.incremental import DeliveredTallies, arrival_windows
 from halfstar.operators.merging import (
     last_listings,
     merge_catalogue,
-    merge_into_latest,
+    merge_in_place,
     merge_ratings,
 )
 from halfstar.operators.tallies import with_mean
+from halfstar.sources.buckets import Buckets
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.lines import parse_items
+from halfstar.sources.sizes import size_of
 from halfstar.sources.tables import Store
 
 
@@ -43,17 +45,22 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per pair, with the winning ``event_id`` (null for a rating from the history) and
     ``outcome`` 'inserted', 'updated' or 'kept'. Latest means by ``ts``, so a late, older event
     changes nothing. Invalid events are quarantined.
+
+    The table is bucketed by pair. Later merges shuffle it only when it has outgrown its buckets.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     events = data.table("rating_events")
     store.quarantine("rating_events", events.where(~is_valid_rating()))
     target, valid = store.table("current_ratings"), events.where(is_valid_rating())
-    if target.exists() and "outcome" in target.read().columns:
-        return target.write(merge_into_latest(target.read(), valid))
-    # Until its first merge the stored history may still have several ratings of a pair.
     no_event = F.lit(None).cast("long")
-    history = target.read_or_start(lambda: data.history.withColumn("event_id", no_event))
-    return target.write(merge_ratings(history, valid))
+    stored = target.read_or_start(lambda: data.history.withColumn("event_id", no_event))
+    wanted = Buckets.for_unique_keys(spark, ["user_id", "item_id"], size_of(stored).n_rows)
+    current = target.buckets()
+    if current and current.n_buckets >= wanted.n_buckets:
+        merged = merge_in_place(stored, valid, current.n_buckets)
+        return target.write(merged, buckets=current, is_arranged=True)
+    # Until its first merge the stored history may still have several ratings of a pair.
+    return target.write(merge_ratings(stored, valid), buckets=wanted)
 
 
 def refresh_feature_stats(

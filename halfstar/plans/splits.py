@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,17 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.splitting import (
     HOLDOUT_SHARE,
     VALIDATION_SEED,
+    assign_three_ways,
     hold_out,
     is_held_by_hash,
     require_known_ids,
-    split_three_ways,
     stratified_draw,
 )
-from halfstar.operators.tallies import distinct_count
+from halfstar.operators.tallies import distinct_count, summed_tallies, tally, with_mean_and_sd
 from halfstar.plans.ingest import parse_archives
+from halfstar.sources.buckets import Buckets, per_key
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.tables import Store, TableSet
+from halfstar.sources.tables import Store, Table, TableSet
 
 HOLDOUT_SPLITS = ("dev", "validation")
 HOLDOUT_TABLES = "holdout"
@@ -65,7 +66,7 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     Validation is split off as in ``holdout_with_repair`` and kept for the final score. A tenth of
     the rest becomes test, for choosing between models.
     """
-    splits = split_three_ways(Dataset(spark, data_dir).history)
+    splits = assign_three_ways(Dataset(spark, data_dir).history)
     return Store(spark, output_dir).table("splits").write(splits, partition_by="split")
 
 
@@ -74,11 +75,13 @@ def prepare_holdout_tables(
 ) -> DataFrame:
     """Turn zip archives into stored dev and validation tables with title and genres.
 
-    Unreadable archives and lines are quarantined. A rerun replaces both tables together.
+    Unreadable archives and lines are quarantined. A rerun replaces both tables together. They are
+    bucketed by user, so that later jobs need not shuffle them for figures per user.
     """
     store = Store(spark, output_dir)
-    ratings, catalogue = parse_archives(Dataset(spark, data_dir).table("rating_archives"), store)
-    saved = store.table_set(HOLDOUT_TABLES).write(_holdout_tables(ratings, catalogue))
+    ratings, catalogue = parse_archives(Dataset(spark, data_dir).archives(), store)
+    tables = _holdout_tables(ratings, catalogue)
+    saved = store.table_set(HOLDOUT_TABLES).write(tables, _by_user(ratings))
     dev, validation = (saved[split].withColumn("split", F.lit(split)) for split in HOLDOUT_SPLITS)
     return dev.union(validation)
 
@@ -100,10 +103,10 @@ def obtain_holdout_tables(
     to be 'built'. Afterwards both are temporary views, named by ``session_view``.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    build = cache(lambda: _holdout_tables(data.history, data.movies))
+    save = _history_split_saver(data)
 
     def describe(split: str) -> DataFrame:
-        table, origin = reuse_or_build(store, split, lambda: build()[split])
+        table, origin = reuse_or_build(store, split, partial(save, split))
         return table.agg(F.count("*").alias("n_rows"), F.sum("rating").alias("total")).select(
             F.lit(split).alias("split"),
             F.lit(origin).alias("origin"),
@@ -116,14 +119,45 @@ def obtain_holdout_tables(
     return describe("dev").union(describe("validation"))
 
 
+def dev_user_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every user of the history's saved dev table, without shuffling it.
+
+    One row per user: their numbers of ratings, films and genre strings, their mean and spread. The
+    table is built only if ``output_dir`` has none. It is bucketed by user, so that however often
+    this runs, each task finishes its users by itself.
+    """
+
+    def describe(dev: DataFrame) -> DataFrame:
+        films = tally(dev, "user_id", "genres", "item_id").groupBy("user_id", "genres")
+        genres = films.agg(*summed_tallies(), F.count("*").alias("n_items")).groupBy("user_id")
+        counts = F.sum("n_items").alias("n_items"), F.count("*").alias("n_genres")
+        return with_mean_and_sd(genres.agg(*summed_tallies(), *counts))
+
+    return per_key(_saved_dev(spark, data_dir, output_dir).parts(), describe)
+
+
+def dev_user_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, user_id: int | None = None
+) -> DataFrame:
+    """Fetch one user's rows of the history's saved dev table, reading only their bucket.
+
+    Without ``user_id``, it is the user with most rows there, or the lowest id among several.
+    """
+    table = _saved_dev(spark, data_dir, output_dir)
+    if user_id is None:
+        users = per_key(table.parts(), lambda dev: dev.groupBy("user_id").count())
+        user_id, _ = users.orderBy(F.desc("count"), "user_id").first() or (None, 0)
+    return table.read().where(F.col("user_id") == F.lit(user_id))
+
+
 def reuse_or_build(
-    store: Store, name: str, build: Callable[[], DataFrame]
+    store: Store, name: str, build: Callable[[Table], DataFrame]
 ) -> tuple[DataFrame, str]:
-    """A table from the session, else from the store, else built and saved; and which it was."""
+    """A table from the session, else from the store, else written by ``build``; and which."""
     view, table = session_view(store, name), store.table(name)
     if store.spark.catalog.tableExists(view):
         return store.spark.table(view), "session"
-    rows, origin = (table.read(), "saved") if table.exists() else (table.write(build()), "built")
+    rows, origin = (table.read(), "saved") if table.exists() else (build(table), "built")
     rows.createTempView(view)
     return rows, origin
 
@@ -133,6 +167,20 @@ def session_view(store: Store, name: str) -> str:
     return f"{name}_{hashlib.sha256(store.path(name).encode()).hexdigest()[:16]}"
 
 
+def _saved_dev(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
+    table = Store(spark, output_dir).table("dev")
+    if not table.exists():
+        _history_split_saver(Dataset(spark, data_dir))("dev", table)
+    return table
+
+
+def _history_split_saver(data: Dataset) -> Callable[[str, Table], DataFrame]:
+    """A function that writes one side of the history's hold-out, which is drawn at most once."""
+    tables = cache(lambda: _holdout_tables(data.history, data.movies))
+    layout = cache(lambda: _by_user(data.history))
+    return lambda split, table: table.write(tables()[split], buckets=layout())
+
+
 def _holdout_tables(ratings: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
     splits = hold_out(ratings)
     require_known_ids(splits)
@@ -141,3 +189,7 @@ def _holdout_tables(ratings: DataFrame, catalogue: DataFrame) -> dict[str, DataF
         name: lookup(rows.select(*ratings.columns), catalogue, "item_id")
         for name, rows in sides.items()
     }
+
+
+def _by_user(ratings: DataFrame) -> Buckets:
+    return Buckets.for_rows(ratings, ["user_id"], then_by=["item_id"])

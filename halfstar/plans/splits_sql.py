@@ -1,9 +1,27 @@
-"""The exact splits, stated in DuckDB SQL."""
+"""The exact splits and the jobs on the saved dev table, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import HISTORY, drawn, held_out, three_ways
+from halfstar.plans.common_sql import HISTORY, RATING, drawn, held_out, three_ways, with_film
 
 STRATIFIED_SPLIT = f"FROM {drawn(HISTORY, seed=1)}"
 
 HOLDOUT_WITH_REPAIR = f"FROM {held_out(HISTORY)}"
 
 THREE_WAY_SPLIT = f"FROM {three_ways(HISTORY)}"
+
+_DEV = f"(SELECT {RATING}, title, genres FROM {with_film(held_out(HISTORY))} WHERE split = 'dev')"
+
+DEV_USER_STATS = f"""
+    SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items,
+           count(DISTINCT [genres]) AS n_genres, avg(rating) AS mean_rating,
+           stddev_samp(rating) AS sd_rating
+    FROM {_DEV}
+    GROUP BY user_id
+"""
+
+DEV_USER_RATINGS = f"""
+    WITH dev AS MATERIALIZED {_DEV}
+    FROM dev
+    WHERE user_id = (
+        SELECT user_id FROM dev GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+    )
+"""

@@ -20,6 +20,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(".")))
 
+    def qualified(self, name: str) -> str:
+        """An entry's full location, which means the same to Spark's catalogue as to a reader."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._fs.exists(self._at(name))

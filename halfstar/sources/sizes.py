@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from halfstar.functions.columns import quoted
 from halfstar.session import concurrently
 
 # Every row and every value takes a slot of this size, and one of variable length its content too.
@@ -28,6 +29,10 @@ class TableSize:
     n_rows: int
     contents: Mapping[str, int]
 
+    def __add__(self, other: "TableSize") -> "TableSize":
+        contents = {name: n + other.contents[name] for name, n in self.contents.items()}
+        return TableSize(self.n_rows + other.n_rows, contents)
+
 
 _known: WeakKeyDictionary[DataFrame, TableSize] = WeakKeyDictionary()
 
@@ -84,7 +89,7 @@ def _variable_columns(table: DataFrame) -> dict[str, DataType]:
 
 def _metrics(table: DataFrame) -> list[Column]:
     contents = [
-        F.sum(_content(F.col(f"`{name.replace('`', '``')}`"), kind)).alias(f"content_{number}")
+        F.sum(_content(F.col(quoted(name)), kind)).alias(f"content_{number}")
         for number, (name, kind) in enumerate(_variable_columns(table).items())
     ]
     return [F.count(F.lit(1)).alias("n_rows"), *contents]

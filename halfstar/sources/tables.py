@@ -2,8 +2,9 @@
 
 Overwriting a folder in place leaves no table while the write runs, and a job cannot overwrite
 what it is reading. So every write goes to a new numbered subfolder and ends by recording its
-schema there. Readers take the highest number that has this record. Earlier versions are never
-deleted here; they are left to the storage's own retention rules. A table has one writer at a time.
+schema, size and layout there. Readers take the highest number that has this record. Earlier
+versions are never deleted here; they are left to the storage's own retention rules. A table has one
+writer at a time.
 """
 
 import json
@@ -11,13 +12,17 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfstar.functions.columns import quoted
 from halfstar.session import concurrently
+from halfstar.sources.buckets import Buckets
 from halfstar.sources.files import Folder
+from halfstar.sources.sizes import TableSize, with_size, write_measured
 from halfstar.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
@@ -64,10 +69,33 @@ class _Versioned:
             raise FileNotFoundError(f"nothing complete is stored at {self._folder.path}")
         return version, json.loads(self._folder.read_text(f"{version}/{SCHEMA_FILE}"))
 
-    def _scan(self, subfolder: str, schema: dict) -> DataFrame:
-        declared = StructType.fromJson(schema)
-        stored = self.spark.read.schema(declared).parquet(f"{self._folder.path}/{subfolder}")
-        return stored.select(*declared.names)
+    def _store(
+        self,
+        subfolder: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+        is_arranged: bool = False,
+    ) -> dict:
+        """Write the rows, and return what a reader has to know of them."""
+        path, record = self._folder.qualified(subfolder), rows.schema.jsonValue()
+        if buckets is None:
+            size = write_measured(rows, lambda rows: rows.write.parquet(path, None, partition_by))
+            return record | {"size": asdict(size)}
+        if partition_by is not None:
+            raise ValueError("a table is either partitioned or bucketed")
+        size = buckets.write(rows, path, is_arranged)
+        return record | {"size": asdict(size), "buckets": asdict(buckets)}
+
+    def _parts(self, subfolder: str, record: dict) -> list[DataFrame]:
+        path, schema = self._folder.qualified(subfolder), StructType.fromJson(record)
+        if "buckets" in record:
+            return Buckets(**record["buckets"]).read(self.spark, path, schema)
+        return [self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))]
+
+    def _scan(self, subfolder: str, record: dict) -> DataFrame:
+        rows = reduce(DataFrame.union, self._parts(subfolder, record))
+        return with_size(rows, TableSize(**record["size"])) if "size" in record else rows
 
 
 class Table(_Versioned):
@@ -77,12 +105,30 @@ class Table(_Versioned):
         """The current rows, with the columns, order and types they were written with."""
         return self._scan(*self._open())
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table by ``rows``, which may be derived from it, and read them back."""
+    def parts(self) -> list[DataFrame]:
+        """The current rows in parts that share no key of the table's buckets, for ``per_key``."""
+        return self._parts(*self._open())
+
+    def buckets(self) -> Buckets | None:
+        """The current layout by key, if there is one."""
+        layout = self._open()[1].get("buckets")
+        return layout and Buckets(**layout)
+
+    def write(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+        is_arranged: bool = False,
+    ) -> DataFrame:
+        """Replace the table by ``rows``, which may be derived from it, and read them back.
+
+        ``is_arranged`` says that the rows already come one of the ``buckets`` to a task.
+        """
         version = self._next()
-        rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=partition_by)
-        self._complete(version, rows.schema.jsonValue())
-        return self._scan(version, rows.schema.jsonValue())
+        record = self._store(version, rows, partition_by, buckets, is_arranged)
+        self._complete(version, record)
+        return self._scan(version, record)
 
     def write_figures(self, figures: DataFrame) -> DataFrame:
         """Replace the table by a handful of computed rows, such as scores, kept in their order."""
@@ -98,18 +144,24 @@ class TableSet(_Versioned):
 
     def read(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, by default all, each from the same latest write."""
-        version, schemas = self._open()
-        return {name: self._scan(f"{version}/{name}", schemas[name]) for name in names or schemas}
-
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace all the tables and read them back."""
+        version, records = self._open()
+        return {name: self._scan(f"{version}/{name}", records[name]) for name in names or records}
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """One table in parts that share no key of its buckets, for ``per_key``."""
+        version, records = self._open()
+        return self._parts(f"{version}/{name}", records[name])
+
+    def write(
+        self, tables: Mapping[str, DataFrame], buckets: Buckets | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace all the tables and read them back. Those with equal buckets join in place."""
         version = self._next()
         writes = [
-            partial(rows.write.parquet, f"{self._folder.path}/{version}/{name}")
+            partial(self._store, f"{version}/{name}", rows, buckets=buckets)
             for name, rows in tables.items()
         ]
-        concurrently(self.spark, *writes)
-        self._complete(version, {name: rows.schema.jsonValue() for name, rows in tables.items()})
+        self._complete(version, dict(zip(tables, concurrently(self.spark, *writes), strict=True)))
         return self.read()
 
 

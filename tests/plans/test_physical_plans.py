@@ -5,9 +5,11 @@ from itertools import dropwhile, takewhile
 
 import pytest
 
+from halfstar.operators import tallies
 from halfstar.operators.features import FeatureMeans
 from halfstar.plans import features, genres, ingest, popularity, profile, splits
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.workspace import materialize
 from tests.support import job_name, plan_of, setting
 
 
@@ -69,3 +71,28 @@ def test_the_shape_is_counted_per_film_before_any_shuffle(spark, sample_dir, no_
 def test_the_preview_is_fixed_before_it_meets_the_catalogue(spark, sample_dir, no_broadcast):
     plan = plan_of(profile.preview_rows(spark, sample_dir))
     assert not rating_scans(plan) and "In(item_id" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [profile.quick_facts, profile.rating_summary, profile.genre_cardinalities], ids=job_name
+)
+def test_a_profile_reads_the_ratings_once(spark, sample_dir, monkeypatch, job):
+    plans = []
+
+    def record(rows, **options):
+        plans.append(plan_of(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(tallies, "materialize", record)
+    plans.append(plan_of(job(spark, sample_dir)))
+    assert len(rating_scans("\n".join(plans))) == 1
+
+
+def test_saved_dev_rows_are_not_shuffled_by_user_again(spark, sample_dir, tmp_path):
+    assert "Exchange" not in plan_of(splits.dev_user_stats(spark, sample_dir, str(tmp_path)))
+    # Buckets are pruned either way, but the plan says so only if the scan goes by bucket.
+    with setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+        one_user = splits.dev_user_ratings(spark, sample_dir, str(tmp_path), user_id=7)
+        assert "SelectedBucketsCount: 1 out of" in plan_of(one_user)
+    prepared = splits.prepare_holdout_tables(spark, sample_dir).where("split = 'dev'")
+    assert "Exchange" not in plan_of(tallies.tally(prepared, "user_id"))

@@ -2,6 +2,8 @@
 
 import io
 import math
+import time
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -99,6 +101,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+        # Jobs are recorded in order and with a delay, so wait for one more to be recorded.
+        context.setLocalProperty("spark.jobGroup.id", f"after {group}")
+        spark.range(1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    while not context.statusTracker().getJobIdsForGroup(f"after {group}"):
+        time.sleep(0.01)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task handles, with no small partitions merged."""
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
