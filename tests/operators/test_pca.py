@@ -3,7 +3,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import eigen, pca
+from halfstar.functions.bands import eigenvalues_at, empty_band, tridiagonalise
+from halfstar.operators import eigen, pca, spectrum
 from halfstar.operators.matrices import SparseMatrix
 from halfstar.sources.workspace import small_table
 from tests import brute_force
@@ -73,7 +74,7 @@ def test_lanczos_is_as_exact_at_a_variance_ratio_of_a_million(spark, monkeypatch
 
 
 def test_all_variances_are_found_block_by_block_even_if_many_tie(spark, monkeypatch, eigensolver):
-    monkeypatch.setattr(pca, "COMPONENTS_PER_BLOCK", 20)
+    monkeypatch.setattr(spectrum, "MAX_PANEL_WIDTH", 20)
     dense = np.diag([5.0, 4.0] + [1.0] * 45 + [0.001] * 8)
     variances, _ = brute_force.components(pd.DataFrame(dense))
     found = pca.variances_above(sparse(spark, dense), 1e-6)
@@ -88,3 +89,37 @@ def test_no_components_beyond_the_rank(spark, no_broadcast, rank, eigensolver):
     found = pca.Components.of(sparse(spark, dense), 3)
     assert len(found.variances()) == rank
     assert_rows(found.scores().groupBy("pc3").count(), [(0.0, 50)])
+
+
+@pytest.mark.parametrize(("size", "width"), [(1, 1), (2, 3), (9, 1), (40, 7), (41, 8), (30, 64)])
+def test_a_band_keeps_its_eigenvalues_through_both_steps(size, width):
+    rng = np.random.default_rng(size)
+    lower = np.triu(np.tril(rng.normal(size=(size, size))), -width) * (rng.random(size) < 0.8)
+    band, inside = empty_band(size, width), np.nonzero(lower)
+    band[inside] = lower[inside]
+    found = eigenvalues_at(*tridiagonalise(band, width), np.arange(size))
+    np.testing.assert_allclose(found, np.linalg.eigvalsh(lower), atol=1e-12)
+
+
+@pytest.mark.parametrize(("shape", "slab_cells"), [((50, 130), 300), ((70, 33), 10**6)])
+def test_the_reduction_gives_every_variance(spark, monkeypatch, no_broadcast, shape, slab_cells):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    monkeypatch.setattr(spectrum, "MAX_PANEL_WIDTH", 16)
+    monkeypatch.setattr(spectrum, "SLAB_CELLS", slab_cells)
+    dense = random_matrix(*shape)
+    dense[0] *= 100
+    variances, _ = brute_force.components(pd.DataFrame(dense))
+    found = pca.variances_above(sparse(spark, dense), 0)
+    np.testing.assert_allclose([component.sdev**2 for component in found], variances)
+
+
+def test_all_variances_of_a_matrix_that_is_long_on_both_sides(spark):
+    n_rows, n_columns = pca.MAX_DIRECT_SIZE + 150, pca.MAX_DIRECT_SIZE + 20
+    cells = spark.range(n_rows * n_columns).where("pmod(xxhash64(id), 40) = 0")
+    cells = cells.selectExpr(f"id DIV {n_columns} row", f"id % {n_columns} column", "sin(id) cell")
+    dense = cells.toPandas().pivot(index="row", columns="column", values="cell").fillna(0.0)
+    squares = np.linalg.svd(brute_force.centred(dense), compute_uv=False) ** 2
+    shares = squares / squares.sum()
+    found = pca.variances_above(SparseMatrix.of(cells, "row", "column", F.col("cell")), 1e-6)
+    assert len(found) > 2000
+    np.testing.assert_allclose([part.variance_share for part in found], shares[shares > 1e-6])
