@@ -17,7 +17,7 @@ ORIGINS = dict.fromkeys(("rating", *FEATURES), 3.5) | {"release_year": 2000.0}
 
 _MEAN_TABLES = ("items", "genres", "users", "user_genres")
 _COEFFICIENTS = "term STRING, estimate DOUBLE"
-_SETTINGS = "overall_mean DOUBLE, min_group_size INT, features ARRAY<STRING>"
+_SETTINGS = "overall_mean DOUBLE, min_group_size INT, features ARRAY<STRING>, n_train BIGINT"
 
 
 def feature_moments(featured: DataFrame) -> Moments:
@@ -27,10 +27,11 @@ def feature_moments(featured: DataFrame) -> Moments:
 
 @dataclass(frozen=True)
 class RatingPredictor:
-    """Predicts a rating for any pair of user and film."""
+    """Predicts a rating for any pair of user and film, having been fitted on ``n_train`` rows."""
 
     means: FeatureMeans
     model: LinearModel
+    n_train: int | None = None
 
     @classmethod
     def fit(
@@ -49,8 +50,8 @@ class RatingPredictor:
             strict: whether collinear features are an error, or are left out with a warning.
         """
         means = FeatureMeans.learn(ratings if means_from is None else means_from, films)
-        featured = means.apply(ratings, learned=means_from is None)
-        return cls(means, feature_moments(featured).fit(FEATURES, strict=strict))
+        moments = feature_moments(means.apply(ratings, learned=means_from is None))
+        return cls(means, moments.fit(FEATURES, strict=strict), moments.n_rows)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the features, the ``prediction``, and that ``clamped`` to the rating scale.
@@ -62,8 +63,8 @@ class RatingPredictor:
 
     def save(self, tables: TableSet, **others: DataFrame) -> None:
         """Store the coefficients together with the mean tables, and others, that they belong to."""
-        estimates = self.model.estimates().items()
-        settings = [(self.means.overall, self.means.min_group_size, list(self.model.weights))]
+        estimates, features = self.model.estimates().items(), list(self.model.weights)
+        settings = [(self.means.overall, self.means.min_group_size, features, self.n_train)]
         tables.write(
             {name: getattr(self.means, name) for name in _MEAN_TABLES}
             | {
@@ -78,6 +79,6 @@ class RatingPredictor:
         """The predictor that was saved there last."""
         saved = tables.read(*_MEAN_TABLES, "coefficients", "settings")
         estimates = dict(saved.pop("coefficients").collect())
-        overall, min_group_size, features = saved.pop("settings").first()
+        overall, min_group_size, features, *n_train = saved.pop("settings").first()
         model = LinearModel(estimates[INTERCEPT], {name: estimates[name] for name in features})
-        return cls(FeatureMeans(overall, min_group_size, **saved), model)
+        return cls(FeatureMeans(overall, min_group_size, **saved), model, *n_train)

@@ -1,15 +1,24 @@
-"""Putting the fitted predictor to use: requested pairs and recommendations."""
+"""Putting the fitted predictor to use: requested pairs, recommendations and retraining."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.evaluation import ranking_quality
+from halfstar.functions.scale import is_valid_rating
+from halfstar.operators.evaluation import Score, evaluate, ranking_quality
+from halfstar.operators.joins import lookup
+from halfstar.operators.merging import merge_ratings
 from halfstar.operators.predictor import RatingPredictor
 from halfstar.operators.recommend import recommend, recommend_popular
+from halfstar.operators.similarity import nearest_films
 from halfstar.session import concurrently
-from halfstar.sources.dataset import Dataset
-from halfstar.sources.tables import Store
-from halfstar.sources.workspace import materialize
+from halfstar.sources.dataset import RATING_COLUMNS, Dataset
+from halfstar.sources.tables import Store, TableSet
+from halfstar.sources.workspace import materialize, small_table
+
+# The tables that every scoring job loads its predictor from.
+IN_SERVICE = "predictor"
 
 
 def score_requested_pairs(
@@ -70,9 +79,69 @@ def evaluate_recommendations(
     return judge("regression", fitted).union(judge("popular", popular))
 
 
+def similar_films(
+    spark: SparkSession, data_dir: str, *, k: int = 10, min_common: int = 4
+) -> DataFrame:
+    """List for every film the ``k`` films that the same users rate most alike.
+
+    This recommends from a film alone, for a visitor without a history. ``similarity`` is the cosine
+    of the two films' ratings less each user's mean, over all users, and ``n_common`` counts those
+    who rated both. Films with no positive cosine on ``min_common`` users have no rows.
+    """
+    data = Dataset(spark, data_dir)
+    neighbours = materialize(nearest_films(data.history, k, min_common))
+    titles = data.movies.select("item_id", "title").toDF("similar_id", "similar_title")
+    columns = ("item_id", "place", *titles.columns, "n_common", "similarity")
+    return lookup(neighbours, titles, "similar_id").select(*columns)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_gain: float = 1e-9
+) -> DataFrame:
+    """Retrain on the history merged with the events, and serve the result only if it is better.
+
+    The 'current' model is the one in service, fitted on the history if ``output_dir`` has none. The
+    'candidate' learns from each user's latest rating of each film. Both are saved, loaded and
+    scored on the probe ratings of pairs that neither source has. The candidate goes ``in_service``
+    if it lowers the clamped error by more than ``min_gain``.
+
+    The predictor in service is replaced in one step, so a stop or a failed fit leaves a whole one.
+    Fails, naming the feature, if features are collinear.
+    """
+    data, store, pair = Dataset(spark, data_dir), Store(spark, output_dir), ["user_id", "item_id"]
+    serving, trial = store.table_set(IN_SERVICE), store.table_set("candidate_predictor")
+    history = data.history.withColumn("event_id", F.lit(None).cast("long"))
+    events = data.table("rating_events").where(is_valid_rating())
+    merged = materialize(merge_ratings(history, events).select(*RATING_COLUMNS))
+
+    def fitted(tables: TableSet, ratings: DataFrame) -> RatingPredictor:
+        RatingPredictor.fit(ratings, data.films).save(tables)
+        return RatingPredictor.load(tables)
+
+    def error(predictor: RatingPredictor) -> Score:
+        return evaluate(predictor.score(unseen), {"clamped": F.col("clamped")})["clamped"]
+
+    current, candidate, unseen = concurrently(
+        spark,
+        lambda: RatingPredictor.load(serving) if serving.exists() else fitted(serving, history),
+        lambda: fitted(trial, merged),
+        lambda: materialize(lookup(data.probe, merged, pair, "left_anti")),
+    )
+    before, after = concurrently(spark, partial(error, current), partial(error, candidate))
+    promoted = None not in (before.rmse, after.rmse) and before.rmse - after.rmse > min_gain
+    if promoted:
+        candidate.save(serving)
+    rows = [
+        ("current", current.n_train, *before, not promoted),
+        ("candidate", candidate.n_train, *after, promoted),
+    ]
+    schema = "model STRING, n_train BIGINT, n_scored BIGINT, rmse DOUBLE, in_service BOOLEAN"
+    return store.table("promotion").write_figures(small_table(spark, rows, schema))
+
+
 def saved_predictor(data: Dataset, store: Store, refit: bool = False) -> RatingPredictor:
     """Load the store's predictor, after fitting and saving one if it has none or on ``refit``."""
-    tables = store.table_set("predictor")
+    tables = store.table_set(IN_SERVICE)
     if refit or not tables.exists():
         RatingPredictor.fit(data.history, data.films, strict=False).save(tables)
     return RatingPredictor.load(tables)

@@ -1,9 +1,56 @@
-"""The predictions for requested pairs, stated in DuckDB SQL."""
+"""Predictions for requested pairs, similar films and retraining, stated in DuckDB SQL."""
 
-from halfstar.plans.common_sql import HISTORY, featured, predicted
+from halfstar.plans.common_sql import HISTORY, PROBE, RATING, featured, predicted, score
+from halfstar.plans.maintenance_sql import UPSERT_RATINGS
 
 SCORE_REQUESTED_PAIRS = f"""
     SELECT request_id, user_id, item_id, clamped AS prediction,
            user_ratings > 0 AS known_user, item_ratings > 0 AS known_item
     FROM {predicted(featured("score_requests", HISTORY), featured(HISTORY, HISTORY))}
 """
+
+SIMILAR_FILMS = f"""
+    WITH cells AS (
+        SELECT user_id, item_id,
+               avg(rating) - sum(sum(rating)) OVER own / sum(count(*)) OVER own AS value
+        FROM {HISTORY}
+        GROUP BY user_id, item_id
+        WINDOW own AS (PARTITION BY user_id)
+    ), vectors AS (
+        SELECT *, sqrt(sum(value * value) OVER (PARTITION BY item_id)) AS norm FROM cells
+    ), pairs AS (
+        SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_common,
+               sum(a.value * b.value) / any_value(a.norm * b.norm) AS similarity
+        FROM vectors a JOIN vectors b USING (user_id)
+        WHERE a.item_id != b.item_id AND a.norm > 0 AND b.norm > 0
+        GROUP BY ALL
+        HAVING n_common >= 4 AND similarity > 1e-9
+    )
+    SELECT pairs.item_id,
+           (row_number() OVER (
+               PARTITION BY pairs.item_id ORDER BY round(similarity, 11) DESC, similar_id
+           ))::INTEGER AS place,
+           similar_id, title AS similar_title, n_common, similarity
+    FROM pairs LEFT JOIN movies ON movies.item_id = similar_id
+    QUALIFY place <= 10
+"""
+
+
+def _trial(model: str, rows: str) -> str:
+    return f"""
+        SELECT '{model}' AS model,
+               (SELECT count(release_year) FROM {featured(rows, rows)}) AS n_train,
+               {score("clamped")}
+        FROM {predicted(featured("unseen", rows), featured(rows, rows))}
+    """
+
+
+RETRAIN_AND_PROMOTE = f"""
+    WITH merged AS MATERIALIZED (SELECT {RATING} FROM ({UPSERT_RATINGS})),
+         unseen AS MATERIALIZED (FROM {PROBE} ANTI JOIN merged USING (user_id, item_id)),
+         trials AS ({_trial("current", HISTORY)} UNION ALL {_trial("candidate", "merged")})
+    SELECT *, (model = 'candidate')
+              = coalesce(sum(if(model = 'current', rmse, -rmse)) OVER () > 1e-9, false)
+              AS in_service
+    FROM trials
+"""

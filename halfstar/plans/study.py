@@ -211,7 +211,7 @@ class Study:
         groups, nothing = Moments.by_group(train, "dated", ORIGINS), Moments.empty(list(ORIGINS))
         moments = groups.get(True, nothing)
         train_mean = (moments + groups.get(False, nothing)).mean("rating")
-        predictor = RatingPredictor(means, moments.fit(FEATURES))
+        predictor = RatingPredictor(means, moments.fit(FEATURES), moments.n_rows)
         return cls(train_mean, moments, predictor, _rows_of(dev, "test").drop("split"))
 
     def save(self, tables: TableSet) -> None:

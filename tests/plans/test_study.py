@@ -10,7 +10,7 @@ from halfstar.plans.common_sql import FEATURES, HISTORY, RATING, featured, three
 from halfstar.sources.tables import SCHEMA_FILE, Store
 from tests import brute_force
 from tests.plans.test_taste import user_scores
-from tests.support import assert_rows, duck, frame, write_tables
+from tests.support import assert_rows, duck, frame, write_tables, write_tables
 
 
 def split(*names: str) -> str:
@@ -74,6 +74,18 @@ def test_all_models_are_compared_on_the_same_rows(spark, sample_dir, tmp_path):
     assert (found.place == found.rmse.rank(method="min")).all()
 
 
+def test_taste_factors_beat_adjusted_means_where_users_have_tastes(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    liking = 3 + rng.normal(size=(120, 2)) @ rng.normal(0, 0.7, (2, 60))
+    stars = np.clip(np.round(2 * liking) / 2, 0.5, 5).tolist()
+    pairs = np.argwhere(rng.random(liking.shape) < 0.7).tolist()
+    ratings = [(user, film, stars[user][film], 0) for user, film in pairs]
+    movies = [(film, f"Film ({1950 + film})", "ABC"[film % 3]) for film in range(60)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
+    errors = dict(comparison.compare_all_models(spark, data_dir).select("method", "rmse").collect())
+    assert errors["latent"] < 0.9 * errors["effects"]
+
+
 def test_a_half_written_split_is_rebuilt_and_a_whole_one_loaded(spark, odd_dir, tmp_path):
     store = Store(spark, tmp_path)
     built = splits.obtain_holdout_tables(spark, odd_dir, tmp_path).drop("origin").collect()

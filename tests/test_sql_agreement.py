@@ -66,6 +66,7 @@ STATED_IN_SQL = [
     (profile.rating_frequencies, profile_sql.RATING_FREQUENCIES),
     (profile.rating_histogram, profile_sql.RATING_HISTOGRAM),
     (profile.calendar_means, profile_sql.CALENDAR_MEANS),
+    (profile.genre_cardinalities, profile_sql.GENRE_CARDINALITIES),
     (genres.genre_combo_stats, genres_sql.GENRE_COMBO_STATS),
     (genres.genre_tag_stats, genres_sql.GENRE_TAG_STATS),
     (genres.genre_tag_by_year, genres_sql.GENRE_TAG_BY_YEAR),
@@ -86,6 +87,8 @@ STATED_IN_SQL = [
     (splits.stratified_split, splits_sql.STRATIFIED_SPLIT),
     (splits.holdout_with_repair, splits_sql.HOLDOUT_WITH_REPAIR),
     (splits.three_way_split, splits_sql.THREE_WAY_SPLIT),
+    (splits.dev_user_stats, splits_sql.DEV_USER_STATS),
+    (splits.dev_user_ratings, splits_sql.DEV_USER_RATINGS),
     (features.release_year_feature, features_sql.RELEASE_YEAR_FEATURE),
     (features.rating_features, features_sql.RATING_FEATURES),
     (features.train_only_features, features_sql.TRAIN_ONLY_FEATURES),
@@ -107,6 +110,8 @@ STATED_IN_SQL = [
     (study.final_validation, study_sql.FINAL_VALIDATION),
     (study.train_only_leaderboard, study_sql.TRAIN_ONLY_LEADERBOARD),
     (serving.score_requested_pairs, serving_sql.SCORE_REQUESTED_PAIRS),
+    (serving.similar_films, serving_sql.SIMILAR_FILMS),
+    (serving.retrain_and_promote, serving_sql.RETRAIN_AND_PROMOTE),
     (taste.critical_user_cohort, taste_sql.CRITICAL_USER_COHORT),
     (taste.user_genre_matrix, taste_sql.USER_GENRE_MATRIX),
     (taste.user_item_matrix, taste_sql.USER_ITEM_MATRIX),
