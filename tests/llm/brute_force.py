@@ -1,11 +1,14 @@
 """Slow and plain statements of what the exact operators compute."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 from string import ascii_lowercase, ascii_uppercase
 
+import regex
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -98,3 +101,203 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]
+
+
+def filter_audit(docs: list[tuple], labels: list[tuple]) -> list[tuple]:
+    """Apply the five standard filters to ``(doc_id, text, source)`` in every order."""
+
+    def failures(doc_id: int | None, text: str) -> str:
+        words = spaced_words(text)
+        ids = [other for other, same, _ in docs if (same or "") == text and other is not None]
+        tests = {
+            "A": len(words) < 200,
+            "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 2 * len(text),
+            "D": re.search("[#$%&*|]", text),
+            "E": doc_id is not None and min(ids) < doc_id,
+        }
+        return "".join(letter for letter in tests if tests[letter])
+
+    good, toxic = ({row[0] for row in labels if row[at] == 1} - {None} for at in (1, 2))
+    parts, rows, shapley = defaultdict(list), [], Counter()
+    for doc_id, text, source in docs:
+        parts[source or ""].append((doc_id, failures(doc_id, text or "")))
+    for part, members in parts.items():
+        for order in permutations("ABCDE"):
+            kept, gone = members, []
+            for step, letter in enumerate(order, start=1):
+                removed = [doc for doc in kept if letter in doc[1]]
+                kept = [doc for doc in kept if letter not in doc[1]]
+                counts = [len(kept), len(removed), sum(letter in fails for _, fails in gone)]
+                counts.append(sum(fails == letter for _, fails in members))
+                counts += [sum(doc_id in ids for doc_id, _ in removed) for ids in (good, toxic)]
+                rows.append((part, "".join(order), step, *counts, letter))
+                gone += removed
+                shapley[part, letter] += len(removed)
+    return [(*row, shapley[row[0], letter], letter) for *row, letter in rows]
+
+
+def phrase_counts(rows: list[tuple], max_words: int = 5) -> tuple[Counter, Counter]:
+    """The occurrences of each ``(lang, words)`` in ``(lang, text)``, and each language's words."""
+    counts, totals = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang] += len(words)
+            for width in range(1, max_words + 1):
+                counts.update((lang, window) for window in windows(words, width))
+    return counts, totals
+
+
+def collocations(rows: list[tuple], min_count: int, top: int, percent: int) -> list[tuple]:
+    """``(lang, rank, phrase, a, l, r, n, score, cut)`` from counting every n-gram."""
+    counts, totals = phrase_counts(rows)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    dropped = {
+        (lang, inner)
+        for (lang, words), a in candidates.items()
+        for width in range(2, len(words))
+        for inner in windows(words, width)
+        if 100 * a >= percent * counts[lang, inner]
+    }
+    lists = defaultdict(list)
+    for lang, words in candidates.keys() - dropped:
+        a, n = counts[lang, words], totals[lang]
+        cuts = range(1, len(words))
+        sides = {k: (counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts}
+        score, cut = min((1000 * a * n // (head * tail), k) for k, (head, tail) in sides.items())
+        lists[lang].append((" ".join(words), a, *sides[cut], n, score, cut))
+    for found in lists.values():
+        found.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+    return [(lang, at, *row) for lang in lists for at, row in enumerate(lists[lang][:top], start=1)]
+
+
+def letter_words(text: str | None) -> list[str]:
+    return regex.findall(r"[\p{L}\p{M}]+", "".join(letter.lower()[0] for letter in text or ""))
+
+
+def language_verdicts(training: list[tuple], texts: list[str | None]) -> list[tuple[str, float]]:
+    """The language and its probability for each text, by dictionaries from ``(text, lang)``."""
+
+    def features(word: str, order: int) -> list:
+        return [word] if order == 0 else windows(list(f" {word} " if order > 1 else word), order)
+
+    sizes, orders = Counter(lang for _, lang in training), (0, 4, 3, 2, 1)
+    counts = {order: {lang: Counter() for lang in sizes} for order in orders}
+    for text, lang in training:
+        for order in orders:
+            counts[order][lang].update(f for w in letter_words(text) for f in features(w, order))
+    gains = {order: defaultdict(Counter) for order in orders}
+    for order, by_language in counts.items():
+        unseen = min(min(seen.values()) / seen.total() for seen in by_language.values()) / 2
+        for lang, seen in by_language.items():
+            total = seen.total()
+            for feature, n in seen.items():
+                gains[order][feature][lang] = math.log(n / total / unseen)
+
+    def verdict(text: str | None) -> tuple[str, float]:
+        if not regex.search(r"\p{L}", text or ""):
+            return "und", 0.0
+        odds = {lang: math.log(sizes[lang]) for lang in sorted(sizes)}
+        for word, n in Counter(letter_words(text)).items():
+            known = ([gains[o][f] for f in features(word, o) if f in gains[o]] for o in orders)
+            for gain in (longest := next(filter(None, known), [])):
+                for lang in gain:
+                    odds[lang] += n * gain[lang] / len(longest)
+        best = max(odds, key=odds.get)
+        return best, 1 / sum(math.exp(value - odds[best]) for value in odds.values())
+
+    return [verdict(text) for text in texts]
+
+
+def stemmed(text: str) -> Counter:
+    """The counts of the words of an ASCII text, and of their first five and seven letters."""
+    words = letter_words(text)
+    return Counter(words + [word[:n] for word in words for n in (5, 7) if len(word) > n])
+
+
+def example_cosines(texts: dict[int, str], toxic: dict[int, int], telling_weight: float):
+    """A function from a text to its weighted TF-IDF cosine with each of the labelled ``texts``.
+
+    It counts near copies singly, so their words must not be close to telling.
+    """
+    counts = {doc_id: stemmed(text) for doc_id, text in texts.items()}
+    frequencies = Counter(term for terms in counts.values() for term in terms)
+    sizes, having = Counter(toxic.values()), defaultdict(Counter)
+    for doc_id, label in toxic.items():
+        for term in counts[doc_id]:
+            having[term][label] += 1
+
+    def weight(term: str) -> float:
+        if term not in having:
+            return math.log1p(len(texts))
+        n = having[term]
+        ratio = sum(m * math.log(m / n.total() * len(toxic) / sizes[y]) for y, m in n.items())
+        telling = n[1] * sizes[0] > 5 * n[0] * sizes[1] and ratio > math.log(len(toxic))
+        return math.log1p(len(texts) / frequencies[term]) * (telling_weight if telling else 1)
+
+    def vector(terms: Counter) -> Counter:
+        raw = {term: n**0.5 * weight(term) for term, n in terms.items()}
+        return Counter({term: value / math.hypot(*raw.values()) for term, value in raw.items()})
+
+    examples = {doc_id: vector(counts[doc_id]) for doc_id in toxic}
+
+    def cosines(text: str) -> dict[int, float]:
+        query = vector(stemmed(text))
+        return {i: sum(query[term] * x for term, x in own.items()) for i, own in examples.items()}
+
+    return cosines
+
+
+def hilbert_path(bits: int) -> list[tuple[int, int]]:
+    """The cells of a square in order along the curve, from its four quadrants."""
+    if not bits:
+        return [(0, 0)]
+    inner, half = hilbert_path(bits - 1), 1 << bits - 1
+    return [
+        *[(y, x) for x, y in inner],
+        *[(x, y + half) for x, y in inner],
+        *[(x + half, y + half) for x, y in inner],
+        *[(2 * half - 1 - y, half - 1 - x) for x, y in inner],
+    ]
+
+
+def shards(rows: list[tuple], n_shards: int, bits: int) -> list[tuple]:
+    """Add curve index, shard and slot to ``(id, x, y)``, with ties in order of id."""
+
+    def cell(row: tuple, axis: int) -> int:
+        own, *all_ = [(other[axis] is not None, other[axis] or 0) for other in [row, *rows]]
+        middle = sum(value < own for value in all_) + Fraction(all_.count(own), 2)
+        return int(middle * (1 << bits) / len(rows))
+
+    path, members = hilbert_path(bits), defaultdict(list)
+    ordered = sorted((path.index((cell(row, 1), cell(row, 2))), row) for row in rows)
+    for position, (index, row) in enumerate(ordered):
+        members[(2 * position + 1) * n_shards // (2 * len(rows))].append((*row, index))
+    return [(*row, shard, slot) for shard in members for slot, row in enumerate(members[shard])]
+
+
+def site_priors(rows: list[tuple]) -> list[float]:
+    """For each ``(site, text_score)``, the posterior of its site from all other documents."""
+    overall, strengths = sum(score for _, score in rows) / len(rows), []
+
+    def scores(prefix: tuple) -> list[float]:
+        return [score for site, score in rows if site[: len(prefix)] == prefix]
+
+    def posterior(site: tuple, own: list[float]) -> float:
+        if not site:
+            return overall
+        pull, seen = strengths[len(site) - 1], scores(site)
+        good = sum(seen) - sum(own) + pull * posterior(site[:-1], own)
+        return good / (len(seen) - len(own) + pull)
+
+    for depth in range(1, len(rows[0][0]) + 1):
+        excess = room = 0.0
+        for site in {site[:depth] for site, _ in rows}:
+            parent, n = posterior(site[:-1], []), len(scores(site))
+            if n > 1:
+                excess += (sum(scores(site)) / n - parent) ** 2 - parent * (1 - parent) / n
+                room += parent * (1 - parent) * (1 - 1 / n)
+        strengths.append(1 / min(max(excess / room, 1e-9), 0.5) - 1)
+    return [posterior(site, [score]) for site, score in rows]

@@ -5,16 +5,19 @@ import html
 import re
 import zlib
 
+import duckdb
 import pandas as pd
 import pytest
 
 from halfstar import cli
 from halfstar.llm import queries
+from halfstar.llm.collocations_sql import PHRASE_COLLOCATIONS
+from halfstar.llm.filter_audit_sql import FILTER_INTERACTIONS
 from halfstar.llm.pii_patterns import KINDS
 from halfstar.llm.text_statistics import STATISTICS
 from halfstar.sources.tables import Store
 from tests.llm import brute_force
-from tests.support import assert_rows, run_side_by_side
+from tests.support import assert_rows, job_name, run_side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +104,28 @@ def test_near_duplicate_groups(result):
     assert_rows(rows[["doc_id", "n_shingles", "component_id"]], expected)
 
 
+def test_minhash_duplicates(result):
+    rows = result(queries.minhash_duplicates)
+    expected = brute_force.jaccard_groups(rows[["doc_id", "text"]].values, 5, 0.85)
+    assert_rows(rows[["doc_id", "n_shingles", "component_id"]], expected)
+    assert (rows.kept == (rows.doc_id == rows.component_id)).all() and not rows.kept.all()
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.filter_interactions, FILTER_INTERACTIONS),
+        (queries.phrase_collocations, PHRASE_COLLOCATIONS),
+    ],
+    ids=job_name,
+)
+def test_query_agrees_with_its_sql(result, sample_dir, query, sql):
+    connection = duckdb.connect()
+    for name in ("documents", "labels"):
+        connection.read_parquet(f"{sample_dir}/{name}.parquet").to_view(name)
+    assert_rows(result(query), connection.sql(sql).fetchall())
+
+
 def test_languages(result):
     rows = held_out(result(queries.languages), "lang")
     assert (rows.lang_pred == rows.lang).mean() >= 0.98

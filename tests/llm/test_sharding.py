@@ -1,4 +1,5 @@
 import math
+import random
 from itertools import product
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.sharding import assign_shards, file_manifest, hilbert_index, write_shards
 from halfstar.sources.workspace import small_table
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows, setting
 
@@ -32,6 +34,14 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_cells_curve_and_shards_equal_brute_force(spark, many_ranges):
+    rng, names = random.Random(0), [None, "a", "b", "b", "b", "c", "d", "é", "z" * 300_000]
+    rows = [(i, rng.choice([None, *range(-9, 30)]), rng.choice(names)) for i in range(203)]
+    table = small_table(spark, rows, "id INT, x INT, text STRING")
+    sharded = assign_shards(table, ["x", "text"], 7, tie_break=["id"], bits=3)
+    assert_rows(sharded, brute_force.shards(rows, 7, 3))
+
+
 def test_files_can_be_pruned_by_either_dimension(spark, tmp_path, many_ranges):
     grid = spark.range(64 * 64).selectExpr("exp(id % 64) AS x", "lpad(id DIV 64, 2, '0') AS y")
     stored = write_shards(assign_shards(grid, ["x", "y"], 16), str(tmp_path / "shards"))
