@@ -10,28 +10,29 @@ partitioned vertically (Mansour et al. 2011):
    count is the total of the leaves below its node.
 
 So no task holds more than the budget, however common a word or a passage is. A suffix ends before
-a word that is known to be too rare, since no phrase is more frequent than any of its words.
+it takes in a prefix that is known to be too rare, since no phrase is more frequent than its parts.
 
 Hashes and Bloom filters only decide where a suffix goes and what need not be sent. Phrases are
 compared as text, so the counts do not depend on them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
 from halfstar.llm.batches import Columns, map_texts
 from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.words import GOLDEN, Words, byte_class, mix, text_hashes
-from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.session import shuffle_partitions
+from halfstar.sources.sizes import size_of
 from halfstar.sources.workspace import materialize, short_lived_shuffles
 
 MEMORY_BUDGET = 128 << 20
@@ -41,8 +42,11 @@ _ENDS_PIECE = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _IN_WORD = byte_class(rb"[^.,;:!?\x0A-\x0D\x20\x09]")
 # The memory that building a subtree takes for each suffix, and for each byte of its text.
 _BYTES_PER_SUFFIX, _BYTES_PER_BYTE = 128, 4
+# Tasks hold the boundaries of about this many groups at most. More groups take further passes.
+_GROUPS_PER_PASS = 1 << 22
 _CHUNK_BYTES = 2 << 20
 _NODES = "lang STRING, phrase STRING, n BIGINT"
+_PACKED = "group BIGINT, lang STRING, lines STRING, counts ARRAY<INT>, depths ARRAY<TINYINT>"
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,14 @@ class _Suffixes:
     def language(self) -> pa.Array:
         return self.languages.take(self.words.owners[self.firsts])
 
+    def under(self, roots: BloomFilter) -> "_Suffixes":
+        """Those whose prefix may be a frequent root, each ending before it completes a rare one."""
+        kept, ends = roots.matches(self.prefixes), self.firsts + self.depths - 1
+        ends[kept] = len(self.words.starts)
+        room = np.minimum.accumulate(ends[::-1])[::-1] - self.firsts
+        cut = replace(self, lengths=np.minimum(self.lengths, room)).take(kept)
+        return cut.take(cut.depths <= cut.lengths)
+
     def spelled(self, n_words: np.ndarray) -> pa.Array:
         """The first words of each suffix, joined by spaces."""
         chosen = ragged.ranges(self.firsts, n_words)
@@ -84,6 +96,23 @@ class _Suffixes:
         return pc.binary_join(ragged.to_lists(words, n_words), " ")
 
 
+@dataclass(frozen=True)
+class _Routes:
+    """Where suffixes go in one pass. A group is a range of root hashes, from one of ``starts`` on.
+
+    The top bits of a hash name its pile, and each pass serves the piles whose turn it is.
+    """
+
+    roots: BloomFilter
+    starts: np.ndarray
+    pile_shift: int
+    turn: int
+    n_turns: int
+
+    def is_due(self, prefixes: np.ndarray) -> np.ndarray:
+        return (prefixes >> self.pile_shift) % self.n_turns == self.turn
+
+
 @dataclass(frozen=True)
 class _Top:
     """What tasks know of the tree: the words that may be frequent, and what is split at each depth.
@@ -111,20 +140,24 @@ class _Top:
             "memory": memory.astype(np.int64),
         }
 
-    def pack(self, batch: pa.RecordBatch) -> Columns:
-        """One row for each root: its distinct suffixes as lines, and how often each occurs."""
-        suffixes = self._file(batch)
+    def pack(self, routes: _Routes, batch: pa.RecordBatch) -> Columns:
+        """For each group and language: the distinct suffixes as lines, their counts and depths."""
+        suffixes = self._file(batch).under(routes.roots)
+        suffixes = suffixes.take(routes.is_due(suffixes.prefixes))
         texts = suffixes.spelled(suffixes.lengths)
         codes, examples = _distinct(suffixes.language, texts)
         suffixes = suffixes.take(examples)
-        roots, firsts = _distinct(suffixes.language, suffixes.spelled(suffixes.depths))
-        order, sizes = np.argsort(roots, kind="stable"), np.bincount(roots)
+        languages = pc.dictionary_encode(suffixes.language).indices.to_numpy()
+        order = np.lexsort((suffixes.prefixes, languages))
+        groups = np.searchsorted(routes.starts, suffixes.prefixes[order], "right")
+        firsts = np.flatnonzero(np.diff(groups, prepend=-1) | np.diff(languages[order], prepend=-1))
+        sizes = np.diff(firsts, append=len(order))
         return {
-            "prefix": suffixes.prefixes[firsts],
-            "lang": suffixes.take(firsts).language,
-            "depth": suffixes.depths[firsts],
+            "group": groups[firsts],
+            "lang": suffixes.take(order[firsts]).language,
             "lines": pc.binary_join(ragged.to_lists(texts.take(examples[order]), sizes), "\n"),
             "counts": ragged.to_lists(np.bincount(codes)[order], sizes),
+            "depths": ragged.to_lists(suffixes.depths[order], sizes),
         }
 
     def _file(self, batch: pa.RecordBatch) -> _Suffixes:
@@ -162,30 +195,30 @@ def count_phrases(
     if min(max_words, min_count, memory_budget) < 1:
         raise ValueError("max_words, min_count and memory_budget must be positive")
     texts, top = docs.select("lang", "text"), _Top(max_words)
-    is_frequent, tops, roots = F.col("n") >= min_count, [], []
+    is_frequent, found, roots = F.col("n") >= min_count, [], []
+
+    def build(group: pa.Table) -> pa.Table:
+        return _subtree_nodes(group, min_count)
+
     with short_lived_shuffles(docs.sparkSession):
         prefixes = _count_prefixes(texts, top)
         totals = materialize(prefixes.groupBy("lang").agg(F.sum("n").alias("n")))
         top = replace(top, frequent=BloomFilter.of(prefixes.where(is_frequent), "prefix"))
         while len(top.splits) < max_words:
-            prefixes = (_count_prefixes(texts, top) if top.splits else prefixes).where(is_frequent)
-            too_large = prefixes.where(2 * F.col("memory") > memory_budget)
+            prefixes = _count_prefixes(texts, top) if top.splits else prefixes
+            too_large = prefixes.where(is_frequent & (2 * F.col("memory") > memory_budget))
             if too_large.isEmpty():
                 roots.append(prefixes)
                 break
             top = replace(top, splits=(*top.splits, BloomFilter.of(too_large, "prefix")))
             is_split = top.splits[-1].may_contain(F.col("prefix"))
-            tops.append(prefixes.where(is_split).select("lang", "phrase", "n"))
+            found.append(prefixes.where(is_frequent & is_split).select("lang", "phrase", "n"))
             roots.append(prefixes.where(~is_split))
 
-        groups = materialize(_grouped(reduce(DataFrame.union, roots), memory_budget))
-        schema = "prefix BIGINT, lang STRING, depth INT, lines STRING, counts ARRAY<INT>"
-        packed = map_texts(texts, top.pack, schema, _CHUNK_BYTES)
-        profile = KeyProfile(groups, "prefix", count="n")
-        routed = lookup(packed, groups, "prefix", "inner", profile=profile)
-        subtrees = routed.drop("prefix", "n").groupBy("group")
-        nodes = subtrees.applyInArrow(lambda group: _subtree_nodes(group, min_count), _NODES)
-        return PhraseCounts(materialize(reduce(DataFrame.union, [nodes, *tops])), totals)
+        for routes in _routes(reduce(DataFrame.union, roots), is_frequent, memory_budget):
+            groups = map_texts(texts, partial(top.pack, routes), _PACKED, _CHUNK_BYTES)
+            found.append(materialize(groups.groupBy("group").applyInArrow(build, _NODES)))
+        return PhraseCounts(materialize(reduce(DataFrame.union, found)), totals)
 
 
 def _count_prefixes(texts: DataFrame, top: _Top) -> DataFrame:
@@ -203,17 +236,27 @@ def _count_prefixes(texts: DataFrame, top: _Top) -> DataFrame:
     return materialize(prefixes.withColumn("prefix", hashed("lang", "phrase")))
 
 
-def _grouped(roots: DataFrame, memory_budget: int) -> DataFrame:
-    """``prefix, n, group``. The roots are dealt into piles, and each pile is packed by itself.
+def _routes(roots: DataFrame, is_frequent: Column, memory_budget: int) -> Iterator[_Routes]:
+    """The routes of each pass. Rare roots that the filter lets through count towards the budget."""
+    frequent = BloomFilter.of(roots.where(is_frequent), "prefix")
+    pile_shift = 63 - shuffle_partitions(roots.sparkSession).bit_length()
+    sent = roots.where(frequent.may_contain(F.col("prefix")))
+    groups = materialize(_group_starts(sent, pile_shift, memory_budget))
+    n_turns = 1 + size_of(groups).n_rows // _GROUPS_PER_PASS
+    for turn in range(n_turns):
+        starts = groups.where(F.pmod("pile", F.lit(n_turns)) == turn).select("start").toArrow()
+        yield _Routes(frequent, np.sort(starts["start"].to_numpy()), pile_shift, turn, n_turns)
+
+
+def _group_starts(roots: DataFrame, pile_shift: int, memory_budget: int) -> DataFrame:
+    """``pile, start`` of each group. Each pile is packed by itself, in the order of the hashes.
 
     A root takes at most half the budget, and a group is closed once it is half full.
     """
-    sums = [F.sum(name).alias(name) for name in ("n", "memory")]
-    n_piles = 4 * shuffle_partitions(roots.sparkSession)
-    piled = roots.groupBy("prefix").agg(*sums).withColumn("pile", F.pmod("prefix", F.lit(n_piles)))
+    piled = roots.select("prefix", "memory", F.shiftright("prefix", pile_shift).alias("pile"))
     before = F.sum("memory").over(Window.partitionBy("pile").orderBy("prefix")) - F.col("memory")
-    group = F.floor(2 * before / memory_budget) * n_piles + F.col("pile")
-    return piled.select("prefix", "n", group.alias("group"))
+    numbered = piled.withColumn("number", F.floor(2 * before / memory_budget))
+    return numbered.groupBy("pile", "number").agg(F.min("prefix").alias("start")).drop("number")
 
 
 def _subtree_nodes(group: pa.Table, min_count: int) -> pa.Table:
@@ -239,13 +282,13 @@ def _subtree_nodes(group: pa.Table, min_count: int) -> pa.Table:
         levels.append((edges // len(words.dictionary), through, leaves))
         nodes, going = nodes[~ends], going[~ends]
 
-    found, root_depths = [], group["depth"].to_numpy()
+    found, (root_depths, _) = [], ragged.from_lists(group["depths"])
     for depth in range(len(levels), 0, -1):
         parents, through, totals = levels[depth - 1]
         if depth > 1:
             np.add.at(levels[depth - 2][2], parents, totals)
         # A node above its root belongs to the top of the tree, and has leaves in other groups too.
-        listed = (totals >= min_count) & (root_depths[rows[through]] <= depth)
+        listed = (totals >= min_count) & (root_depths[through] <= depth)
         found.append([through[listed], np.full(listed.sum(), depth), totals[listed]])
     through, depths, totals = np.hstack(found)
     spelled = words.dictionary.take(codes[ragged.ranges(offsets[through], depths)])
