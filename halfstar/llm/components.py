@@ -1,8 +1,10 @@
-"""Connected components by alternating large and small stars (Kiveris et al. 2014)."""
+"""Connected components by hooking and shortcutting (Liu and Tarjan 2019)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.sources.sizes import size_of
 from halfstar.sources.workspace import Steps, materialize
 
 
@@ -12,33 +14,37 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves are not listed. The number of steps grows with the logarithm of the longest
     chain. Each step is a written table, and no node's neighbours are ever gathered in one task.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    steps = Steps(links.sparkSession)
-    with steps.next():
-        edges = materialize(edges.where("node != root").distinct())
-    while not _is_forest_of_stars(edges):
+    steps, edges = Steps(links.sparkSession), _edges(links, F.col("a"), F.col("b"))
+    while True:
         with steps.next():
-            edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+            edges = materialize(edges)
+            unsettled = materialize(_unsettled(edges))
+        if not size_of(unsettled).n_rows:
+            return edges
+        edges = _contracted(edges, unsettled)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's smaller end to that end's own smallest neighbour."""
-    lowest = materialize(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("low")))
-    joined = edges.join(lowest, "root", "left")
-    return joined.select("node", F.coalesce("low", "root").alias("root"))
+def _edges(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
+    return rows.select(*ends).where("node != root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and all its smaller neighbours to the smallest of them."""
-    lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("low")))
-    moved = F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(lowest, "node")
-    return joined.select(moved.alias("node"), F.col("low").alias("root")).distinct()
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a smaller neighbour, of which the smallest is its ``parent``, and more."""
+    ends = edges.union(edges.select("root", F.lit(None))).groupBy("node")
+    nodes = ends.agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
+    return nodes.where("parent IS NOT NULL AND degree > 1")
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    children = edges.select("node", F.lit(True).alias("is_child"))
-    ends = children.union(edges.select("root", F.lit(False))).groupBy("node")
-    return ends.agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("on")).where("on").isEmpty()
+def _contracted(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Tie each node to its grandparent, and move every other edge to the parents of its ends."""
+    profile = KeyProfile(unsettled, "node", count="degree")
+
+    def with_parent(rows: DataFrame, name: str) -> DataFrame:
+        found = lookup(rows, unsettled, "node", profile=profile).drop("degree")
+        return found.withColumnsRenamed({"node": name, "parent": f"{name}_parent"})
+
+    rows = with_parent(with_parent(edges, "high").withColumnRenamed("root", "node"), "low")
+    is_further = F.col("high_parent") != F.col("low")
+    high = F.when(is_further, F.col("high_parent")).otherwise(F.col("high"))
+    return _edges(rows, high, F.coalesce("low_parent", "low"))
