@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.products import Entries, row_products
 from halfstar.llm import ragged
+from halfstar.llm.shared_tokens import with_shared_counts
 from halfstar.llm.shingles import as_ratio
 from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.sources.sizes import part_of, size_of
@@ -45,7 +46,9 @@ def undecided_blocks(entries: DataFrame, records: DataFrame, threshold: float) -
     blocks = materialize_only(entries.sparkSession, lambda: _blocks(entries))
     for _ in range(_COUNTING_ROUNDS):
         extents = blocks.groupBy("block").agg(
-            F.count_if("is_outsider").alias("n_outsiders"), F.min("size").alias("smallest")
+            F.count_if("is_outsider").alias("n_outsiders"),
+            F.min("size").alias("smallest"),
+            F.sum("size").alias("n_tokens"),
         )
         crowded = materialize(extents.where(F.col("n_outsiders") > CROWD).drop("n_outsiders"))
         if not size_of(crowded).n_rows:
@@ -108,20 +111,12 @@ def _thinned(
     blocks: DataFrame, crowded: DataFrame, records: DataFrame, threshold: float
 ) -> DataFrame:
     """The blocks without those sets of crowded ones that share too little with other groups."""
-
-    def build() -> DataFrame:
-        marked = lookup(blocks, crowded, "block")
-        members = _with_tokens(marked.where("smallest IS NOT NULL"), blocks, records)
-        cells = members.select("block", "key", "group", F.explode("tokens").alias("token"))
-        cells = cells.withColumn("token", F.xxhash64("block", "token"))
-        spread = cells.groupBy("token").agg((F.min("group") < F.max("group")).alias("is_shared"))
-        shared = materialize(spread.where("is_shared").select("token"))
-        shared = lookup(cells, shared, "token", "inner")
-        counted = marked.join(shared.groupBy("block", "key").count(), ["block", "key"], "left")
-        stays = F.col("smallest").isNull() | _may_link(F.col("count"), threshold)
-        return counted.where(stays).select(*blocks.columns)
-
-    return materialize_only(blocks.sparkSession, build)
+    n_slices = -(-crowded.agg(F.sum("n_tokens")).first()[0] // TILE_TOKENS)
+    marked = lookup(blocks, crowded, "block")
+    members, others = (marked.where(f"smallest IS {test}") for test in ("NOT NULL", "NULL"))
+    counted = with_shared_counts(_with_tokens(members, members, records), n_slices)
+    staying = counted.where(_may_link(F.col("n_shared"), threshold))
+    return materialize(staying.select(*blocks.columns).union(others.select(*blocks.columns)))
 
 
 def _may_link(n_shared: Column, threshold: float) -> Column:
@@ -130,9 +125,9 @@ def _may_link(n_shared: Column, threshold: float) -> Column:
     return n_shared * (above + below) >= (F.col("size") + F.greatest("smallest", n_shared)) * above
 
 
-def _with_tokens(members: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
+def _with_tokens(members: DataFrame, keys: DataFrame, records: DataFrame) -> DataFrame:
     tokens = part_of(records, records.select("key", "tokens"))
-    return lookup(members, tokens, "key", "inner", profile=KeyProfile(blocks, "key"))
+    return lookup(members, tokens, "key", "inner", profile=KeyProfile(keys, "key"))
 
 
 def _tile_links(sets: pa.Table, above: int, below: int) -> pa.Table:
