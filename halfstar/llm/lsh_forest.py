@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import as_lists
 from halfstar.llm import ragged
+from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.components import component_roots
 from halfstar.llm.set_blocks import links_within, undecided_blocks
 from halfstar.llm.shingles import NearDuplicates, ShingleSets, as_ratio, similar_pairs, with_group
@@ -126,8 +127,9 @@ class LshForest:
         labels = F.inline(F.arrays_zip(*halves)).alias("bucket", "path")
         entries = sets.sketches().select("key", "size", labels)
         shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+        likely = entries.where(BloomFilter.of(shared, "bucket").may_contain(F.col("bucket")))
         profile = KeyProfile(shared, "bucket", count="n")
-        return lookup(entries, shared, "bucket", "inner", profile=profile)
+        return lookup(likely, shared, "bucket", "inner", profile=profile)
 
     def _candidates(self, entries: DataFrame) -> DataFrame:
         """At most ``n_neighbours + 1`` pairs ``a, b`` per set."""
