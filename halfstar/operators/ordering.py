@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import array_of
 from halfstar.operators.joins import lookup
 from halfstar.session import shuffle_partitions
+from halfstar.sources.sizes import part_of
 from halfstar.sources.workspace import materialize
 
 # monotonically_increasing_id keeps the partition above this bit and the row's index below it.
@@ -33,7 +34,8 @@ def with_position(
     sizes = dict(stamped.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     start = array_of(list(starts))[partition]
-    return stamped.withColumn(name, start + F.col("_stamp") % (1 << PARTITION_BIT)).drop("_stamp")
+    numbered = stamped.withColumn(name, start + F.col("_stamp") % (1 << PARTITION_BIT))
+    return part_of(stamped, numbered.drop("_stamp"))
 
 
 def with_position_in_group(

@@ -84,7 +84,7 @@ def _unit_vectors(ratings: DataFrame, min_common: int) -> DataFrame:
     norm = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")
     films = cells.groupBy("item_id").agg(norm, F.count("*").alias("n_users"))
     films = materialize(films.where((F.col("norm") > 0) & (F.col("n_users") >= min_common)))
-    numbered = part_of(films, with_position(films, ["item_id"]))
+    numbered = with_position(films, ["item_id"])
     profile = KeyProfile(films, "item_id", count="n_users")
     placed = lookup(cells, numbered, "item_id", "inner", profile=profile)
     return placed.withColumn("value", F.col("value") / F.col("norm"))

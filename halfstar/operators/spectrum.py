@@ -25,7 +25,7 @@ from halfstar.functions.products import Entries, row_products
 from halfstar.operators.joins import lookup
 from halfstar.operators.matrices import SparseMatrix
 from halfstar.operators.ordering import with_position
-from halfstar.sources.sizes import size_of
+from halfstar.sources.sizes import part_of, size_of
 from halfstar.sources.workspace import Steps, materialize
 
 MAX_PANEL_WIDTH = 256
@@ -112,7 +112,7 @@ def _centred_scatter(matrix: SparseMatrix) -> _Symmetric:
     size, key = matrix.rows.size, matrix.rows.key
     totals = materialize(matrix.cells.groupBy(key).agg(F.sum("value").alias("total")))
     places = with_position(totals, [key]).withColumn("place", F.col("position") - 1)
-    placed = lookup(matrix.cells, places.select(key, "place"), key)
+    placed = lookup(matrix.cells, part_of(totals, places.select(key, "place")), key)
     raw = _Symmetric.stored(_scatter_rows(matrix, placed), size, Steps(placed.sparkSession))
 
     sums = places.select("place", "total").toArrow().sort_by("place")["total"].to_numpy()

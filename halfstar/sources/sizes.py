@@ -8,6 +8,8 @@ it is written, which takes no job of its own. Any other table is read once, when
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from queue import Empty, SimpleQueue
+from threading import Thread
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,6 +21,8 @@ from halfstar.session import concurrently
 
 # Every row and every value takes a slot of this size, and one of variable length its content too.
 _SLOT_BYTES = 8
+# Metrics arrive as an event, which Spark may drop under load. So the wait for them has an end.
+_WAIT_SECONDS = 120
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -61,9 +65,13 @@ def write_measured(rows: DataFrame, write: Callable[[DataFrame], None]) -> Table
 
     The metrics are taken in the tasks that write, so a task that runs again counts once.
     """
-    observation = Observation()
+    observation, arrived = Observation(), SimpleQueue()
     write(rows.observe(observation, *_metrics(rows)))
-    return _size_from(rows, observation.get)
+    Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return _size_from(rows, arrived.get(timeout=_WAIT_SECONDS))
+    except Empty:
+        return size_of(rows)
 
 
 def with_size(table: DataFrame, size: TableSize) -> DataFrame:

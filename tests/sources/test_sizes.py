@@ -1,10 +1,14 @@
+import time
+
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import FeatureMeans
 from halfstar.operators.joins import lookup
 from halfstar.operators.predictor import RatingPredictor
 from halfstar.session import held_setting
+from halfstar.sources import sizes
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.sizes import measured_bytes, part_of, size_of
 from halfstar.sources.tables import Store
@@ -39,6 +43,12 @@ def test_a_written_table_is_measured_without_a_job(spark, rows, tmp_path, condit
     assert [size_of(table) for table in tables] == [size_of(chosen)] * len(tables)
 
 
+def test_a_table_is_measured_afterwards_if_its_metrics_never_arrive(rows, monkeypatch):
+    monkeypatch.setattr(sizes, "_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    assert size_of(materialize(rows)).n_rows == 1000
+
+
 def test_a_part_is_bounded_by_the_columns_that_it_keeps(spark, rows):
     whole = materialize(rows)
     narrow = whole.select("key", "nested", (F.col("side") / 2).alias("half"))
