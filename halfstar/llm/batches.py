@@ -69,6 +69,19 @@ def map_texts(
     return docs.withColumn("text", valid_text()).mapInArrow(convert, fields)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """``map_texts`` for rows without a text, whose batches need no further cutting."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_batch(compute(batch), arrow_schema) for batch in batches)
+
+    return rows.mapInArrow(convert, fields)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     """Add the named fields of a struct as columns, computing the struct only once."""
     holder = unused_name(rows, "fields")

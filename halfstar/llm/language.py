@@ -6,6 +6,7 @@ other word is scored by the mean over its longest n-grams that the model knows.
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, unused_name, with_text_columns
+from halfstar.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    map_batches,
+    map_texts,
+    unused_name,
+    with_text_columns,
+)
 from halfstar.llm.words import (
     Words,
     code_points,
@@ -26,6 +34,8 @@ from halfstar.llm.words import (
     window_hashes,
     window_starts,
 )
+from halfstar.operators.joins import lookup
+from halfstar.sources.sizes import part_of
 from halfstar.sources.workspace import materialize, materialize_only, short_lived_shuffles
 
 UNDETERMINED = "und"
@@ -34,6 +44,8 @@ MAX_LANGUAGES = 8_000
 
 _WORD_ORDER = 0
 _VERDICT = "lang_pred STRING, score DOUBLE"
+# The words that tasks do not hold are joined in this many turns, so that less is on disk at a time.
+_N_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -90,30 +102,30 @@ class Scorer:
         }
 
     def wanted(self, batch: pa.RecordBatch) -> Columns:
-        """For each ``row``, the features that are not held and may bear on one of its words."""
-        words, codes, vocabulary = _distinct_words(batch["text"])
-        unscored, parts = np.arange(len(vocabulary)), []
-        for order in self._orders:
-            owners, hashes = _features(vocabulary.take(unscored), order)
+        """For each unseen ``word``, the n-grams that are not held and may bear on its score."""
+        unscored, parts = np.arange(len(batch)), []
+        for order in self._orders[1:]:
+            owners, hashes = _features(batch["text"].take(unscored), order)
             held = self._holds(hashes)
             parts.append([unscored[owners[~held]], hashes[~held]])
             unscored = np.delete(unscored, owners[held])
         owners, hashes = np.hstack(parts)
-        numbers, features = pd.factorize(hashes[np.argsort(owners, kind="stable")])
-        lengths = np.bincount(owners, minlength=len(vocabulary))
-        numbers = numbers[ragged.ranges(ragged.offsets_of(lengths)[codes], lengths[codes])]
-        pairs = pd.unique(numbers * len(batch) + np.repeat(words.owners, lengths[codes]))
-        numbers, rows = np.divmod(pairs, len(batch))
-        return {"row": batch["row"].take(rows), "feature": features[numbers]}
+        return {"word": batch["word"].take(owners), "feature": hashes}
 
-    def finish(self, batch: pa.RecordBatch) -> Columns:
-        """The verdicts, from what ``begin`` left and the ``entries`` of the wanted features."""
+    def back_off(self, batch: pa.RecordBatch) -> Columns:
+        """The gains of unseen words, given the ``entries`` of the n-grams that they wanted."""
         entries = pc.list_flatten(batch["entries"]).flatten()
         fetched = Gains.of(*(column.to_numpy() for column in entries))
-        whole = replace(self, tables=(*self.tables, fetched))
-        words, codes, vocabulary = _distinct_words(batch["text"])
-        totals = whole._totals(vocabulary, codes, words.offsets)
-        totals += ragged.from_lists(batch["totals"])[0].reshape(totals.shape)
+        scores = replace(self, tables=(*self.tables, fetched))._scores(batch["text"])
+        words, languages = np.nonzero(scores.T)
+        gains = scores[languages, words]
+        return {"feature": batch["word"].take(words), "language": languages, "gain": gains}
+
+    def finish(self, batch: pa.RecordBatch) -> Columns:
+        """The verdicts, from the ``totals`` of ``begin`` and the ``gains`` of the other words."""
+        totals = ragged.from_lists(batch["totals"])[0].reshape(len(batch), -1).copy()
+        languages, gains = (column.to_numpy() for column in batch["gains"].flatten().flatten())
+        totals[pc.list_parent_indices(batch["gains"]).to_numpy(), languages] += gains
         return {"digest": batch["digest"], **self._verdicts(totals, batch["has_letter"])}
 
     @property
@@ -173,32 +185,61 @@ class LanguageModel:
 
         With rare features, ``docs`` is read twice and has to give the same texts both times.
         """
-        scorer, spark = self.scorer, docs.sparkSession
-        # A chunk needs a score for each word in each language, so many languages take smaller ones.
-        chunk_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(scorer.languages))
+        scorer, spark, chunk_bytes = self.scorer, docs.sparkSession, self._chunk_bytes
         if self.rare is None:
             return with_text_columns(docs, scorer.predict, _VERDICT, chunk_bytes)
 
+        key, holder = unused_name(docs, "digest"), unused_name(docs, "verdict")
+        fields = {name: F.col(holder)[name] for name in ("lang_pred", "score")}
+
         def judge() -> DataFrame:
             texts = docs.select("text", _digest().alias("digest"))
             schema = "digest BINARY, has_letter BOOLEAN, totals ARRAY<DOUBLE>, text STRING"
             begun = map_texts(texts, scorer.begin, schema, chunk_bytes).dropDuplicates(["digest"])
             begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-            schema = "row BIGINT, feature BIGINT"
-            wanted = map_texts(begun.select("row", "text"), scorer.wanted, schema)
-            entries = F.collect_list(F.struct("feature", "language", "gain")).alias("entries")
-            found = wanted.join(self.rare.hint("merge"), "feature").groupBy("row").agg(entries)
-            ready = begun.join(found.hint("merge"), "row", "left")
-            return map_texts(ready, scorer.finish, f"digest BINARY, {_VERDICT}", chunk_bytes // 4)
+            ready = begun.drop("text").join(self._gains_by_row(begun).hint("merge"), "row", "left")
+            verdicts = map_batches(ready, scorer.finish, f"digest BINARY, {_VERDICT}")
+            return verdicts.select(F.col("digest").alias(key), F.struct(*fields).alias(holder))
 
         with short_lived_shuffles(spark):
             verdicts = materialize_only(spark, judge)
-        key, holder = unused_name(docs, "digest"), unused_name(docs, "verdict")
-        fields = {name: F.col(holder)[name] for name in ("lang_pred", "score")}
-        verdicts = verdicts.select(F.col("digest").alias(key), F.struct(*fields).alias(holder))
-        joined = docs.withColumn(key, _digest()).join(verdicts.hint("merge"), key, "left")
+        joined = lookup(docs.withColumn(key, _digest()), verdicts, key)
         return joined.withColumns(fields).drop(key, holder)
 
+    def _gains_by_row(self, leftovers: DataFrame) -> DataFrame:
+        """For each ``row`` the ``gains`` by language of the words in its ``text``."""
+        spark, texts = leftovers.sparkSession, leftovers.select("row", "text")
+        gains = self.rare.union(materialize_only(spark, lambda: self._unseen_gains(texts)))
+
+        def summed(turn: int) -> DataFrame:
+            schema = "row BIGINT, feature BIGINT, n INT"
+            words = map_texts(texts, partial(_word_cells, turn), schema)
+            table = part_of(gains, gains.where(F.pmod("feature", F.lit(_N_TURNS)) == turn))
+            scored = lookup(words, table, "feature", "inner").groupBy("row", "language")
+            return materialize(scored.agg(F.sum(F.col("n") * F.col("gain")).alias("gain")))
+
+        sums = reduce(DataFrame.union, map(summed, range(_N_TURNS))).groupBy("row", "language")
+        listed = F.collect_list(F.struct("language", "gain")).alias("gains")
+        return sums.agg(F.sum("gain").alias("gain")).groupBy("row").agg(listed)
+
+    def _unseen_gains(self, texts: DataFrame) -> DataFrame:
+        """Entries like those of ``rare`` for the unseen words, each of which backs off once."""
+        scorer, rare = self.scorer, self.rare.hint("merge")
+        words = map_texts(texts.select("text"), _vocabulary, "feature BIGINT, text STRING")
+        unseen = words.dropDuplicates(["feature"]).join(rare, "feature", "left_anti")
+        unseen = materialize(unseen.withColumnRenamed("feature", "word"))
+        wanted = map_texts(unseen, scorer.wanted, "word BIGINT, feature BIGINT")
+        entries = F.collect_set(F.struct("feature", "language", "gain")).alias("entries")
+        found = lookup(wanted, self.rare, "feature", "inner").groupBy("word").agg(entries)
+        ready = unseen.join(found.hint("merge"), "word", "left")
+        schema, chunk_bytes = "feature BIGINT, language SHORT, gain DOUBLE", self._chunk_bytes // 8
+        return map_texts(ready, scorer.back_off, schema, chunk_bytes)
+
+    @property
+    def _chunk_bytes(self) -> int:
+        """A chunk needs a score per word and language, so many languages take smaller ones."""
+        return min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.scorer.languages))
+
 
 def fit_languages(
     docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_000
@@ -234,7 +275,7 @@ def fit_languages(
     with short_lived_shuffles(docs.sparkSession):
         entries = materialize_only(docs.sparkSession, weigh)
     frequent = entries.where("frequent").drop("frequent").toArrow()
-    rare = entries.where("NOT frequent").drop("frequent")
+    rare = part_of(entries, entries.where("NOT frequent").drop("frequent"))
     gains = Gains.of(*(column.to_numpy() for column in frequent.columns))
     log_priors = np.log(list(sizes.values())) - math.log(sum(sizes.values()))
     scorer = Scorer(list(sizes), log_priors, (gains,), max_order)
@@ -257,6 +298,21 @@ def _distinct_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
     return words, encoded.indices.to_numpy(), encoded.dictionary
 
 
+def _vocabulary(batch: pa.RecordBatch) -> Columns:
+    vocabulary = _distinct_words(batch["text"])[2]
+    return {"feature": _features(vocabulary, _WORD_ORDER)[1], "text": vocabulary}
+
+
+def _word_cells(turn: int, batch: pa.RecordBatch) -> Columns:
+    """How often each ``row`` has each of the words whose turn it is."""
+    words, codes, vocabulary = _distinct_words(batch["text"])
+    hashes = _features(vocabulary, _WORD_ORDER)[1]
+    cells = (words.owners * len(hashes) + codes)[hashes[codes] % _N_TURNS == turn]
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, codes = np.divmod(cells, max(len(hashes), 1))
+    return {"row": batch["row"].take(rows), "feature": hashes[codes], "n": counts}
+
+
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of every feature of one order. Spaces mark the ends of a word."""
     if order == _WORD_ORDER:

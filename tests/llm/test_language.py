@@ -2,6 +2,7 @@ import pytest
 
 from halfstar.llm.language import fit_languages
 from halfstar.sources.workspace import small_table
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, sentence, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
@@ -65,9 +66,25 @@ def test_rare_features_count_however_little_is_broadcast(spark, max_entries):
     assert [row.score for row in found] == pytest.approx([row.score for row in expected])
 
 
-def test_a_tie_goes_to_the_first_language(spark):
-    model = fit_languages(labelled(spark, [("same", "xb"), ("same", "xa")]))
+@pytest.mark.parametrize("max_entries", [3_000, 4_000_000], ids=["joined", "broadcast"])
+def test_verdicts_equal_those_of_plain_dictionaries(spark, no_broadcast, max_entries):
+    training = [(sentence(i, 60, LETTERS[lang]), lang) for lang in LETTERS for i in range(9)]
+    texts = [sentence(seed, 1 + seed % 3, "aeiouklmrs") for seed in range(60)] + 2 * ODD_TEXTS
+    texts += [sentence(seed, 2, LETTERS["xa"]) for seed in range(40)] + ["qqiqq qqiqq"]
+    texts.append(sentence(1, 40_000, LETTERS["xa"]) + " " + sentence(1, 90_000, LETTERS["xb"]))
+    model = fit_languages(labelled(spark, training), max_entries=max_entries)
+    assert (model.rare is None) == (max_entries > 3_000)
+    found = model.predict(documents(spark, enumerate(texts))).drop("text")
+    expected = enumerate(brute_force.language_verdicts(training, texts))
+    assert_rows(found, [(doc_id, *verdict) for doc_id, verdict in expected], tolerance=1e-5)
+
+
+@pytest.mark.parametrize("max_entries", [1, 4_000_000], ids=["joined", "broadcast"])
+def test_a_tie_goes_to_the_first_language_and_no_rows_give_none(spark, max_entries):
+    training = labelled(spark, [("same", "xb"), ("same", "xa")])
+    model = fit_languages(training, max_entries=max_entries)
     assert_rows(model.predict(documents(spark, [(1, "same")])), [(1, "same", "xa", 0.5)])
+    assert model.predict(documents(spark, [])).isEmpty()
 
 
 def test_nothing_learnt(spark):
