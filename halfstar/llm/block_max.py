@@ -1,77 +1,120 @@
 """Exact top-k search by dot product over a block-max inverted index (Ding and Suel 2011)."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from halfstar.llm import ragged
 from halfstar.llm.ragged import SparseRows
 
-BLOCK_SIZE = 64
-# The queries of one group, times the index's blocks, stay within this many bounds.
-_BOUNDS_AT_ONCE = 1 << 21
+BLOCK_SIZE = 2048
+# The most queries that are searched together, which bounds the matrices of their products.
+_QUERIES_AT_ONCE = 1024
+# Following one posting costs about as much as this many multiplications in a dense product.
+_DENSE_ADVANTAGE = 500
+_MAX_DENSE_TERMS = 2048
+# So many postings are followed at a time, to stay in the processor's cache.
+_POSTINGS_AT_ONCE = 1 << 15
 
 
 class BlockMaxIndex:
-    """Posting lists of non-negative vectors, cut into blocks that know their largest weight.
+    """Posting lists of non-negative vectors, cut into blocks that know their largest weights.
 
-    A block holds ``BLOCK_SIZE`` consecutive rows, so bounds are tightest if like rows are adjacent.
-    It stores only the terms that its rows have.
+    Rows are numbered through the blocks in turn, and bounds are tightest if like rows share a
+    block. Weights and products have single precision.
     """
 
-    def __init__(self, rows: SparseRows, n_terms: int):
-        self.n_blocks = -(-len(rows) // BLOCK_SIZE)
-        blocks, places = np.divmod(rows.owners, BLOCK_SIZE)
-        lists = blocks * n_terms + rows.terms
-        order = np.argsort(lists, kind="stable")
-        self._n_terms = n_terms
-        self._lists, lengths = np.unique(lists, return_counts=True)
-        self._postings = SparseRows(ragged.offsets_of(lengths), places[order], rows.values[order])
-        maxima = np.maximum.reduceat(self._postings.values, self._postings.offsets[:-1])
-        offsets = np.searchsorted(self._lists, np.arange(self.n_blocks + 1) * n_terms)
-        self._maxima = SparseRows(offsets, self._lists % n_terms, maxima)
+    def __init__(self, blocks: Iterable[SparseRows]):
+        self._blocks = [_Block(rows) for rows in blocks]
+        self._firsts = ragged.offsets_of([block.n_rows for block in self._blocks])
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the ``k`` best rows and their products, best first.
 
-        Places that no row with a positive product fills have row -1. Which of several tied rows
-        is returned depends on the query and the index alone.
+        Places that no row with a positive product fills have row -1.
         """
-        n_groups = 1 + len(queries) * (self.n_blocks + BLOCK_SIZE) // _BOUNDS_AT_ONCE
-        groups = np.array_split(np.arange(len(queries)), n_groups)
+        groups = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
         rows, scores = zip(*(self._search(queries.take(group), k) for group in groups), strict=True)
         return np.concatenate(rows), np.concatenate(scores)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query opens blocks by falling bound, until none can beat its ``k``-th best."""
-        bounds, owners = np.zeros((len(queries), self.n_blocks)), queries.owners
-        maxima = np.zeros(self._n_terms)
-        for block in range(self.n_blocks):
-            cells = slice(*self._maxima.offsets[block : block + 2])
-            maxima[self._maxima.terms[cells]] = self._maxima.values[cells]
-            bounds[:, block] = np.bincount(
-                owners, queries.values * maxima[queries.terms], len(queries)
-            )
-            maxima[self._maxima.terms[cells]] = 0
-        best_rows, best = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        active = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            active = active[bounds[active, blocks[active]] > best[active, -1]]
-            if not len(active):
-                break
-            opened = blocks[active]
-            scores = np.hstack([best[active], self._products(queries.take(active), opened)])
-            members = opened[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            best[active] = np.take_along_axis(scores, top, 1)
-            best_rows[active] = np.take_along_axis(np.hstack([best_rows[active], members]), top, 1)
-        return best_rows, best
-
-    def _products(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """The product of each query with every row of its block."""
-        owners = queries.owners
-        lists = ragged.find(self._lists, blocks[owners] * self._n_terms + queries.terms)
-        listed = np.flatnonzero(lists >= 0)
-        postings = self._postings.take(lists[listed])
-        cells = listed[postings.owners]
-        slots = owners[cells] * BLOCK_SIZE + postings.terms
-        products = queries.values[cells] * postings.values
-        return np.bincount(slots, products, len(queries) * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)
+        """A query opens its most promising block, and then those that could beat its k-th best."""
+        terms, codes = np.unique(queries.terms, return_inverse=True)
+        coded = SparseRows(queries.offsets, codes, queries.values.astype(np.float32))
+        lists = [ragged.find(block.terms, terms.astype(np.int32)) for block in self._blocks]
+        bounds = np.zeros((len(self._blocks) + 1, len(queries)))
+        for number, block in enumerate(self._blocks):
+            highest = coded.values * block.maxima[lists[number]][codes]
+            bounds[number] = ragged.sums(highest, coded.offsets, np.float32)
+
+        best_rows, best = np.full((len(queries), k), -1), np.zeros((len(queries), k), np.float32)
+        promising = bounds.argmax(axis=0)
+        for is_first in (True, False):
+            for number, block in enumerate(self._blocks):
+                due = ((promising == number) == is_first) & (bounds[number] > best[:, -1])
+                if len(opening := np.flatnonzero(due)):
+                    products = block.products(coded.take(opening), lists[number])
+                    _admit(best, best_rows, opening, products, self._firsts[number])
+        return best_rows, best.astype(float)
+
+
+class _Block:
+    """The posting lists of up to 32,767 rows, for only the terms that these have."""
+
+    def __init__(self, rows: SparseRows):
+        order = np.argsort(rows.terms, kind="stable")
+        terms, lengths = np.unique(rows.terms, return_counts=True)
+        self.n_rows, self.terms = len(rows), terms.astype(np.int32)
+        # One more list, which is empty, answers for all other terms.
+        offsets = ragged.offsets_of(np.append(lengths, 0)).astype(np.int32)
+        weights = rows.values[order].astype(np.float32)
+        self._postings = SparseRows(offsets, rows.owners[order].astype(np.int16), weights)
+        self.maxima = np.append(np.maximum.reduceat(weights, offsets[:-2]), np.float32(0))
+
+    def products(self, queries: SparseRows, lists: np.ndarray) -> np.ndarray:
+        """The product of each query with each row; ``lists`` has the list of each query term.
+
+        The lists that many queries would follow are spread out and multiplied as one matrix.
+        """
+        lengths, owners = np.diff(self._postings.offsets)[lists], queries.owners
+        work = np.bincount(queries.terms, minlength=len(lists)) * lengths
+        busy = np.flatnonzero(work * _DENSE_ADVANTAGE > len(queries) * self.n_rows)
+        busy = busy[np.argsort(-work[busy])[:_MAX_DENSE_TERMS]]
+        spread = np.zeros((len(busy), self.n_rows), np.float32)
+        postings = self._postings.take(lists[busy])
+        spread[postings.owners, postings.terms] = postings.values
+        # The queries' other terms all land in one more column, which is not used.
+        columns = np.full(len(lists), len(busy))
+        dense = np.zeros((len(queries), len(busy) + 1), np.float32)
+        columns[busy], lengths[busy] = np.arange(len(busy)), 0
+        dense.reshape(-1)[owners * (len(busy) + 1) + columns[queries.terms]] = queries.values
+        products = dense[:, :-1] @ spread
+
+        cells = np.flatnonzero((lengths > 0)[queries.terms])
+        terms, firsts = queries.terms[cells], owners[cells] * self.n_rows
+        counts, starts = lengths[terms], self._postings.offsets[lists[terms]]
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _POSTINGS_AT_ONCE)) + 1
+        parts = (np.split(array, cuts) for array in (counts, starts, firsts, queries.values[cells]))
+        for n_postings, start, first, value in zip(*parts, strict=True):
+            followed = ragged.ranges(start, n_postings)
+            slots, addends = np.repeat(first, n_postings), np.repeat(value, n_postings)
+            slots += self._postings.terms.take(followed, mode="wrap")
+            addends *= self._postings.values.take(followed, mode="wrap")
+            np.add.at(products.reshape(-1), slots, addends)
+        return products
+
+
+def _admit(
+    best: np.ndarray, best_rows: np.ndarray, queries: np.ndarray, products: np.ndarray, first: int
+) -> None:
+    """Move a block's best rows into the queries' lists, one per query at a time."""
+    while len(queries):
+        places = products.argmax(axis=1)
+        scores = products[np.arange(len(queries)), places]
+        better = scores > best[queries, -1]
+        queries, places, products = queries[better], places[better], products[better]
+        products[np.arange(len(queries)), places] = 0
+        best[queries, -1], best_rows[queries, -1] = scores[better], first + places
+        order = np.argsort(-best[queries], axis=1, kind="stable")
+        for table in (best, best_rows):
+            table[queries] = np.take_along_axis(table[queries], order, 1)

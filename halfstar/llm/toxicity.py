@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples, which also serve as the evidence.
 
-Texts are TF-IDF vectors over lower-cased words and word stems. On all terms, a text's neighbours
-would share its topic rather than its tone. So only terms that the labels tie to toxicity get an
-axis of their own (Yang and Pedersen 1997), and all others count towards one common axis. Term
-frequencies enter by their square root, which makes a text's angle to that axis depend on the
-density of telling terms and not on its length.
+Texts are TF-IDF vectors in which every lower-cased word and word stem has its own axis, and the
+neighbours are exact. On such vectors alone they would share a text's topic rather than its tone. So
+the terms that the labels tie to toxicity weigh ``TELLING_WEIGHT`` times as much as others (Debole
+and Sebastiani 2003). Term frequencies enter by their square root, which makes the share of telling
+terms in a vector depend on their density and not on the length of the text.
 """
 
 import math
@@ -17,16 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.columns import sql_array
 from halfstar.llm import ragged
 from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
-from halfstar.llm.block_max import BlockMaxIndex
+from halfstar.llm.block_max import BLOCK_SIZE, BlockMaxIndex
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.logistic import Logistic, fit_logistic
 from halfstar.llm.ragged import SparseRows
 from halfstar.llm.words import Words, letters, mix, span_hashes
-from halfstar.sources.workspace import materialize, scratch_scope
+from halfstar.sources.workspace import materialize, scratch_scope, short_lived_shuffles
 
 THRESHOLD = 0.7
+TELLING_WEIGHT = 14
 SCORE_SCHEMA = (
     "score DOUBLE, evidence ARRAY<STRUCT<"
     "example_id: BIGINT, similarity: DOUBLE, n_votes: INT, toxic_share: DOUBLE>>"
@@ -34,86 +36,82 @@ SCORE_SCHEMA = (
 
 _STEM_BYTES = (5, 7)
 _N_FOLDS = 5
+_CELLS = [(fold, label) for fold in range(_N_FOLDS) for label in (0, 1)]
+_VOTES_AT_ONCE = 512
 # A vote counts by this power of the cosine, so one at 0.84 weighs half as much as one at 1.
 _VOTE_POWER = 4
+# This much weight always votes clean, so that distant neighbours cannot condemn a text.
+_CLEAN_PRIOR = 0.03
 # A telling term is at least this many times as common among toxic examples as among clean ones.
 _MIN_LIFT = 5
-_COMMON_AXIS = 0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The telling terms, by hash. Term ``i`` has axis ``i + 1``."""
+    """All terms of the examples. A term's axis is the place of its hash in ascending order."""
 
     hashes: np.ndarray
 
-    @property
-    def n_axes(self) -> int:
-        """The length of a vector."""
-        return len(self.hashes) + 1
-
     def count(self, texts: pa.Array) -> SparseRows:
-        """Term frequencies. The common axis starts at 1, so that even an empty text has one."""
+        """Term frequencies. Terms that no example has get further axes, valid for these texts."""
         owners, terms = _terms(texts)
-        axes = pd.Index(self.hashes).get_indexer(terms) + 1
-        telling = axes != _COMMON_AXIS
-        cells = np.concatenate([np.arange(len(texts)), owners[telling]]) * self.n_axes
-        cells[len(texts) :] += axes[telling]
-        cells, counts = np.unique(cells, return_counts=True)
-        offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * self.n_axes)
-        counts[offsets[:-1]] += np.bincount(owners[~telling], minlength=len(texts))
-        return SparseRows(offsets, cells % self.n_axes, counts)
-
-
-def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors from term frequencies. A term of weight 0 counts towards the common axis."""
-    owners, used, values = counts.owners, idf[counts.terms] > 0, counts.values.astype(float)
-    values[counts.offsets[:-1]] += np.bincount(owners[~used], values[~used], len(counts))
-    owners, terms = owners[used], counts.terms[used]
-    weights = np.sqrt(values[used]) * idf[terms]
-    norms = np.sqrt(np.bincount(owners, weights**2, len(counts)))
-    offsets = ragged.offsets_of(np.bincount(owners, minlength=len(counts)))
-    return SparseRows(offsets, terms, weights / norms[owners])
+        codes, distinct = pd.factorize(terms, sort=True)
+        axes, n_axes = ragged.find(self.hashes, distinct), len(self.hashes) + len(distinct)
+        axes = np.where(axes < 0, np.arange(len(self.hashes), n_axes), axes)
+        cells, counts = np.unique(owners * n_axes + axes[codes], return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * n_axes)
+        return SparseRows(offsets, cells % max(n_axes, 1), counts)
+
+
+def tf_idf(counts: SparseRows, weights: np.ndarray) -> SparseRows:
+    """Unit vectors from term frequencies. The last weight serves for all further axes."""
+    values = np.sqrt(counts.values) * weights[np.minimum(counts.terms, len(weights) - 1)]
+    norms = np.sqrt(ragged.sums(values**2, counts.offsets, float))
+    return SparseRows(counts.offsets, counts.terms, values / norms[counts.owners])
+
+
+@dataclass(frozen=True)
+class _Entries:
+    """The distinct vectors of the examples, each with its smallest id.
+
+    ``tallies`` counts each entry's members by fold and label.
+    """
+
+    ids: np.ndarray
+    tallies: np.ndarray
+    counts: SparseRows
 
 
 class Examples:
     """Labelled vectors that vote on their neighbours.
 
-    Examples with equal vectors are one entry of the index. It is named after the smallest id, fills
-    as many of the ``k`` places as it has members, and divides their votes as its labels are
-    divided. So no arbitrary few of many tied examples decide.
+    Examples with equal term counts are one entry of the index. It is named after the smallest id,
+    fills as many of the ``k`` places as it has members, and divides their votes as its labels are
+    divided. So no arbitrary few of many copies decide.
     """
 
-    def __init__(
-        self, ids: np.ndarray, labels: np.ndarray, counts: SparseRows, idf: np.ndarray, k: int
-    ):
-        self._idf, self._k = idf, k
-        vectors = tf_idf(counts, idf)
-        keys = [
-            vectors.terms[start:stop].tobytes() + vectors.values[start:stop].tobytes()
-            for start, stop in zip(vectors.offsets[:-1], vectors.offsets[1:], strict=True)
-        ]
-        # Sorting by key also puts entries with the same terms into the same blocks.
-        _, firsts, entries = np.unique(np.array(keys, object), True, True)
-        self._index = BlockMaxIndex(vectors.take(firsts), len(idf))
+    def __init__(self, entries: _Entries, left_out: int, weights: np.ndarray, k: int):
+        self._weights, self._k = weights, k
+        tallies = entries.tallies[:, np.arange(_N_FOLDS) != left_out].sum(axis=1)
+        rows, sizes = np.flatnonzero(tallies.any(axis=1)), tallies.sum(axis=1)
+        blocks = np.split(rows, range(BLOCK_SIZE, len(rows), BLOCK_SIZE))
+        self._index = BlockMaxIndex(tf_idf(entries.counts.take(some), weights) for some in blocks)
         # One more entry, without members, answers for the places that a search leaves empty.
-        self._sizes = np.bincount(entries, minlength=len(firsts) + 1)
-        self._shares = np.bincount(entries, labels, len(firsts) + 1) / np.maximum(self._sizes, 1)
-        self._ids = np.append(ids[firsts], 0)
-        np.minimum.at(self._ids, entries, ids)
+        self._ids, self._sizes = np.append(entries.ids[rows], 0), np.append(sizes[rows], 0)
+        self._shares = np.append(tallies[rows, 1] / sizes[rows], 0)
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, pa.Array]:
-        """For each text, the weighted votes for toxic and for clean, and who cast them."""
-        entries, cosines = self._index.search(tf_idf(counts, self._idf), self._k)
+        """For each text the toxic share of the weighted votes, as a column, and who cast them."""
+        entries, cosines = self._index.search(tf_idf(counts, self._weights), self._k)
         places = np.diff(np.minimum(self._sizes[entries].cumsum(axis=1), self._k), prepend=0)
         weights, shares = places * cosines**_VOTE_POWER / self._k, self._shares[entries]
-        votes = np.column_stack([(weights * part).sum(axis=1) for part in (shares, 1 - shares)])
+        toxic_share = (weights * shares).sum(axis=1) / (weights.sum(axis=1) + _CLEAN_PRIOR)
         cast = places > 0
         voters = pa.StructArray.from_arrays(
-            [self._ids[entries][cast], cosines[cast], places[cast], shares[cast]],
+            [self._ids[entries][cast], np.minimum(cosines[cast], 1), places[cast], shares[cast]],
             ["example_id", "similarity", "n_votes", "toxic_share"],
         )
-        return votes, ragged.to_lists(voters, cast.sum(axis=1))
+        return toxic_share[:, None], ragged.to_lists(voters, cast.sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -127,16 +125,18 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that ``text`` is toxic, and ``evidence``, the voters.
 
-        Whole texts are scored, in one pass without a shuffle. A null or empty text scores like
-        any other text that has no telling term. Equal texts get equal scores, every row stays, and
-        input columns with these two names are replaced.
+        Whole texts are scored, in one pass without a shuffle. A text that shares no term with an
+        example, such as a null or empty one, has no evidence and the score of no votes. Equal texts
+        get equal scores to single precision, every row stays, and input columns with these two
+        names are replaced.
         """
         return with_text_columns(docs, self._score, SCORE_SCHEMA)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below ``threshold``, with their columns unchanged."""
+        """The rows that score below ``threshold`` or have no evidence, with their columns."""
         scored = self.score(docs.select(F.struct("*").alias("row"), "text"))
-        return scored.where(F.col("score") < threshold).select("row.*")
+        is_toxic = (F.col("score") >= threshold) & (F.size("evidence") > 0)
+        return scored.where(~is_toxic).select("row.*")
 
     def _score(self, texts: pa.Array) -> Columns:
         votes, evidence = self.examples.vote(self.vocabulary.count(texts))
@@ -148,30 +148,37 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 5,
     max_examples: int = 20_000,
+    max_bytes: int = 128 << 20,
 ) -> ToxicityModel:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    The model holds at most ``max_examples`` labelled documents, which bounds what is collected and
-    broadcast, and every term that is telling in them. Document frequencies come from all ``docs``.
-    The calibration is cross-fitted: each example is voted on by the other folds, over the terms
-    that those folds alone select. Without labels, every score is 0.5.
+    The model holds a sample of at most ``max_examples`` labelled documents and ``max_bytes`` of
+    their text, which bounds what is collected and broadcast. It has all of their terms, whose
+    document frequencies come from all ``docs``. Any other term counts as occurring in one document.
+    The calibration is cross-fitted: each example is voted on by the other folds, with the terms
+    that those folds alone find telling. Without labels, every score is 0.5.
     """
-    with scratch_scope(docs.sparkSession):
-        sample = _thinned(materialize(labelled_sample(docs, labels, "toxic", max_examples)))
-        vocabulary, selected = _select_terms(sample)
-        table, counts = _collect_counts(sample, vocabulary)
-    ids, toxic, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
-    idf = _inverse_document_frequencies(docs, vocabulary)
+    with scratch_scope(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
+        sample = materialize(labelled_sample(docs, labels, "toxic", max_examples))
+        sample = _with_folds(sample, max_bytes)
+        vocabulary, telling = _find_terms(sample)
+        idf = _inverse_document_frequencies(docs, vocabulary)
+        entries = _collect_entries(sample, vocabulary)
 
     def without(fold: int) -> Examples:
-        rows = np.flatnonzero(folds != fold)
-        return Examples(ids[rows], toxic[rows], counts.take(rows), idf * selected[fold], k)
+        weights = np.where(telling >> fold & 1, TELLING_WEIGHT * idf, idf).astype(np.float32)
+        return Examples(entries, fold, weights, k)
+
+    def votes_on(fold: int) -> np.ndarray:
+        """A row of vote and label for each example of a fold."""
+        rows, others = np.flatnonzero(entries.tallies[:, fold].any(axis=1)), without(fold)
+        batches = np.array_split(rows, 1 + len(rows) // _VOTES_AT_ONCE)
+        votes = np.concatenate([others.vote(entries.counts.take(some))[0] for some in batches])
+        both = np.column_stack([votes.repeat(2), np.tile([0, 1], len(rows))])
+        return both.repeat(entries.tallies[rows, fold].ravel(), axis=0)
 
-    votes = np.zeros((len(ids), 2))
-    for fold in range(_N_FOLDS):
-        rows = np.flatnonzero(folds == fold)
-        votes[rows], _ = without(fold).vote(counts.take(rows))
-    return ToxicityModel(vocabulary, without(_N_FOLDS), fit_logistic(votes, toxic))
+    voted = np.vstack([votes_on(fold) for fold in range(_N_FOLDS)])
+    return ToxicityModel(vocabulary, without(_N_FOLDS), fit_logistic(voted[:, :1], voted[:, 1]))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,78 +192,76 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
-def _thinned(sample: DataFrame) -> DataFrame:
-    """One example of a bounded sample per label and MinHash, with a ``fold``.
+def _with_folds(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``fold`` and ``weight`` to as many examples of a bounded sample as fit ``max_bytes``.
 
-    Otherwise every word of a much-copied toxic text would look telling.
+    Examples with the same MinHash share a fold, and for each label a weight of 1. Otherwise every
+    word of a much-copied toxic text would look telling.
     """
 
     def min_hash(texts: pa.Array) -> Columns:
-        words = Words.split(texts, letters)
+        words = Words.split(pc.utf8_lower(texts), letters)
         firsts, hashes = words.shingles(4)
         lowest = mix(ragged.sums(words.hashes, words.offsets, np.uint64))
         np.minimum.at(lowest, words.owners[firsts], hashes)
         return {"family": lowest.view(np.int64)}
 
-    families = with_text_columns(sample, min_hash, "family BIGINT").groupBy("family", "label")
-    firsts = families.agg(F.min("doc_id").alias("doc_id"))
-    folds = materialize(firsts.select("doc_id", F.pmod("family", F.lit(_N_FOLDS)).alias("fold")))
-    return sample.join(F.broadcast(folds), "doc_id")
+    sized = sample.withColumns({"draw": F.xxhash64("doc_id"), "n_bytes": F.octet_length("text")})
+    listed = with_text_columns(sized, min_hash, "family BIGINT").drop("text").toArrow().to_pandas()
+    listed = listed.sort_values("draw")
+    listed = listed[listed.n_bytes.fillna(0).cumsum() <= max_bytes]
+    n_alike = listed.groupby(["family", "label"]).doc_id.transform("size")
+    folds = {"doc_id": listed.doc_id, "fold": listed.family % _N_FOLDS, "weight": 1 / n_alike}
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table(folds))), "doc_id")
 
 
-def _select_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """All telling terms, and which axes are selected without each fold and, last, with all."""
-    cells = [(fold, label) for fold in range(_N_FOLDS) for label in (0, 1)]
-    names = [f"n_{fold}_{label}" for fold, label in cells]
+def _find_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """All terms, and by axis a bit for each fold without which it is telling, and one for none."""
+    names = [f"n_{fold}_{label}" for fold, label in _CELLS]
 
     def count_examples(batch: pa.RecordBatch) -> Columns:
         owners, terms = _terms(batch["text"])
         codes, distinct = pd.factorize(terms)
         codes, owners = np.divmod(pd.unique(codes * len(batch) + owners), len(batch))
         cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-        counts = np.bincount(cell[owners] * len(distinct) + codes, None, len(cells) * len(distinct))
-        return {"term": distinct, **dict(zip(names, np.split(counts, len(cells)), strict=True))}
+        weights, size = batch["weight"].to_numpy()[owners], len(_CELLS) * len(distinct)
+        counts = np.bincount(cell[owners] * len(distinct) + codes, weights, size)
+        return {"term": distinct, **dict(zip(names, np.split(counts, len(_CELLS)), strict=True))}
 
-    schema = ", ".join(f"{name} BIGINT" for name in ["term", *names])
-    counted = map_texts(sample, count_examples, schema, BATCH_BYTES).groupBy("term")
-    sizes = dict(sample.groupBy(F.struct("fold", "label")).count().collect())
+    schema = ", ".join(["term BIGINT", *(f"{name} DOUBLE" for name in names)])
+    counted = map_texts(sample, count_examples, schema).groupBy("term")
+    sizes = dict(sample.groupBy(F.struct("fold", "label")).sum("weight").collect())
 
-    def strength(left_out: int) -> Column:
+    def is_telling(left_out: int) -> Column:
         folds = [fold for fold in range(_N_FOLDS) if fold != left_out]
         having = [F.expr("+".join(f"n_{fold}_{label}" for fold in folds)) for label in (0, 1)]
         totals = [sum(sizes.get((fold, label), 0) for fold in folds) for label in (0, 1)]
-        return _strength(*having, *totals)
-
-    chosen = (
-        counted.agg(*[F.sum(name).alias(name) for name in names])
-        .select("term", F.array(*map(strength, range(_N_FOLDS + 1))).alias("strengths"))
-        .where(F.array_max("strengths") > 0)
-        .withColumn("strongest", F.array_max("strengths"))
-        .toArrow()
-        .sort_by([("strongest", "descending"), ("term", "ascending")])
-    )
-    strengths = ragged.from_lists(chosen["strengths"])[0].reshape(-1, _N_FOLDS + 1)
-    selected = np.insert(strengths > 0, _COMMON_AXIS, True, axis=0)
-    return Vocabulary(chosen["term"].to_numpy()), selected.T
+        return _is_telling(*having, *totals)
+
+    bits = sum(F.when(is_telling(fold), 1 << fold).otherwise(0) for fold in range(_N_FOLDS + 1))
+    totals = counted.agg(*[F.sum(name).alias(name) for name in names])
+    terms = totals.select("term", bits.cast("byte").alias("bits")).toArrow().sort_by("term")
+    return Vocabulary(terms["term"].to_numpy()), np.append(terms["bits"].to_numpy(), 0)
 
 
-def _strength(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:
-    """Positive for a telling term: the log-likelihood ratio of its labels, less a price.
+def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) -> Column:
+    """Whether a term's lift is large, and the log-likelihood ratio of its labels beats a price.
 
     The price grows with the sample, as the number of terms that could pass by chance does.
     """
     if not (n_clean and n_toxic):
-        return F.lit(0.0)
+        return F.lit(False)
     n_examples = n_clean + n_toxic
     ratio = sum(
         F.when(count > 0, count * F.log(count / (clean + toxic) * n_examples / size)).otherwise(0.0)
         for count, size in ((clean, n_clean), (toxic, n_toxic))
     )
-    lifted = toxic * n_clean > _MIN_LIFT * clean * n_toxic
-    return F.when(lifted, ratio - math.log(n_examples)).otherwise(0.0)
+    return (toxic * n_clean > _MIN_LIFT * clean * n_toxic) & (ratio > math.log(n_examples))
 
 
-def _collect_counts(sample: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, SparseRows]:
+def _collect_entries(sample: DataFrame, vocabulary: Vocabulary) -> _Entries:
+    """In order of label and commonest term, which brings the texts of a language together."""
+
     def count(texts: pa.Array) -> Columns:
         counts = vocabulary.count(texts)
         lengths = np.diff(counts.offsets)
@@ -266,18 +271,30 @@ def _collect_counts(sample: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table
         }
 
     counted = with_text_columns(sample, count, "axes ARRAY<INT>, counts ARRAY<INT>")
-    table = counted.drop("text").toArrow().sort_by("doc_id")
+    tallies = sql_array(f"count_if(fold = {fold} AND label = {label})" for fold, label in _CELLS)
+    merged = counted.groupBy("axes", "counts").agg(
+        F.min("doc_id").alias("id"), F.max("label").alias("label"), tallies.alias("tallies")
+    )
+    commonest = F.array_max(F.arrays_zip("counts", "axes"))["axes"]
+    table = merged.orderBy("label", commonest, F.size("axes"), "id").toArrow()
     (axes, lengths), (counts, _) = map(ragged.from_lists, (table["axes"], table["counts"]))
-    return table, SparseRows(ragged.offsets_of(lengths), axes.astype(np.int64), counts)
+    by_fold = ragged.from_lists(table["tallies"])[0].reshape(-1, _N_FOLDS, 2)
+    vectors = SparseRows(ragged.offsets_of(lengths), axes, counts)
+    return _Entries(table["id"].to_numpy(), by_fold, vectors)
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """One for each axis of the vocabulary, and a last one for any other term."""
+    last = len(vocabulary.hashes)
+
     def count_documents(batch: pa.RecordBatch) -> Columns:
-        axes, counts = np.unique(vocabulary.count(batch["text"]).terms, return_counts=True)
-        return {"axis": axes, "n": counts}
-
-    counted = map_texts(docs.select("text"), count_documents, "axis INT, n BIGINT")
-    frequencies = np.ones(vocabulary.n_axes)
-    for axis, n in counted.groupBy("axis").sum("n").collect():
-        frequencies[axis] = n
-    return np.log1p(frequencies[_COMMON_AXIS] / frequencies)
+        counts = np.bincount(vocabulary.count(batch["text"]).terms, minlength=last + 1)[: last + 1]
+        counts[last] = len(batch)
+        return {"axis": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    counted = map_texts(docs.select("text"), count_documents, "axis INT, n BIGINT", BATCH_BYTES)
+    axes, counts = counted.groupBy("axis").sum("n").toArrow().columns
+    frequencies = np.ones(last + 1)
+    frequencies[axes.to_numpy()] = counts.to_numpy()
+    n_documents, frequencies[last] = frequencies[last], 1
+    return np.log1p(n_documents / frequencies)

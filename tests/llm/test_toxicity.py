@@ -1,15 +1,12 @@
-import math
 import random
-from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from halfstar.llm import ragged
+from halfstar.llm import ragged, toxicity
 from halfstar.llm.block_max import BlockMaxIndex
-from halfstar.llm.toxicity import THRESHOLD, fit_toxicity
-from halfstar.llm.words import text_hashes
+from halfstar.llm.toxicity import TELLING_WEIGHT, THRESHOLD, fit_toxicity
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, labels, prose, sentence, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
@@ -41,7 +38,8 @@ def sparse(dense: np.ndarray) -> ragged.SparseRows:
 def test_block_max_search_equals_brute_force_even_with_ties(n_rows):
     rng = np.random.default_rng(n_rows)
     rows, queries = (rng.choice(4, (n, 30), p=[0.88, 0.04, 0.04, 0.04]) for n in (n_rows, 90))
-    found, scores = BlockMaxIndex(sparse(rows / 1.0), 30).search(sparse(queries / 1.0), 5)
+    index = BlockMaxIndex(sparse(rows[first : first + 64] / 1.0) for first in range(0, n_rows, 64))
+    found, scores = index.search(sparse(queries / 1.0), 5)
     products = np.pad(queries @ rows.T, ((0, 0), (0, 5)))
     np.testing.assert_array_equal(scores, -np.sort(-products)[:, :5])
     np.testing.assert_array_equal(np.take_along_axis(products, found, 1), scores)
@@ -56,27 +54,33 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     assert [int(score >= THRESHOLD) for _, score in scored] == [toxic for toxic, _ in scored]
 
 
-def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
-    def counts(text: str) -> Counter:
-        words = text.split()
-        terms = words + [word[:n] for word in words for n in (5, 7) if len(word) > n]
-        telling = np.isin(text_hashes(pa.array(terms)).view(np.int64), model.vocabulary.hashes)
-        return Counter(["", *np.where(telling, terms, "")])
+def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_SIZE", 16)
+    queries = {1000 + i: text_of(5000 + i, i % 2, 5 + 20 * i) + " unseen" * i for i in range(12)}
+    near_copies = [(300 + i, f"{TRAINING[1][1]} copy{'x' * i}") for i in range(6)]
+    texts = dict(TRAINING + near_copies) | queries
+    known = {i: int(i % 5 == 0 and i < 300) for i in texts if i not in queries}
+    model = fit_toxicity(documents(spark, texts.items()), labels(spark, "toxic", known.items()))
+    cosines = brute_force.example_cosines(texts, known, TELLING_WEIGHT)
+    for row in model.score(documents(spark, queries.items())).collect():
+        exact = cosines(row.text)
+        places = [voter.similarity for voter in row.evidence for _ in range(voter.n_votes)]
+        assert places == pytest.approx(sorted(exact.values(), reverse=True)[:5])
+        assert places == pytest.approx([exact[voter.example_id] for voter in row.evidence])
 
-    examples = {doc_id: counts(text) for doc_id, text in TRAINING}
-    frequencies = Counter(term for terms in examples.values() for term in terms)
 
-    def vector(terms: Counter) -> Counter:
-        raw = {t: n**0.5 * math.log1p(len(TRAINING) / frequencies[t]) for t, n in terms.items()}
-        return Counter({term: x / math.hypot(*raw.values()) for term, x in raw.items()})
+def test_a_copy_of_any_example_names_that_example_first(spark, model):
+    found = model.score(documents(spark, TRAINING))
+    firsts = found.selectExpr("doc_id", "evidence[0].example_id", "evidence[0].similarity")
+    assert_rows(firsts, [(doc_id, doc_id, 1.0) for doc_id, _ in TRAINING], tolerance=1e-6)
 
-    text = text_of(5000, True, 200)
-    query = vector(counts(text))
-    cosines = {i: sum(query[t] * x for t, x in vector(c).items()) for i, c in examples.items()}
-    evidence = model.score(documents(spark, [(1, text)])).first().evidence
-    places = [voter.similarity for voter in evidence for _ in range(voter.n_votes)]
-    assert places == pytest.approx(sorted(cosines.values(), reverse=True)[:5])
-    assert all(voter.similarity == pytest.approx(cosines[voter.example_id]) for voter in evidence)
+
+def test_copies_vote_together_and_texts_without_evidence_are_never_dropped(spark):
+    docs = documents(spark, [(i, "zqv jqx") for i in range(3, 43)])
+    model = fit_toxicity(docs, labels(spark, "toxic", [(i, int(i > 3)) for i in range(3, 43)]))
+    assert_rows(model.score(docs).first().evidence, [(3, 1.0, 5, 39 / 40)], tolerance=1e-6)
+    blank = documents(spark, [(1, None), (2, "")])
+    assert_rows(model.drop_toxic(docs.union(blank)), blank)
 
 
 def test_the_weakest_of_over_a_thousand_telling_terms_still_count(spark):
@@ -90,7 +94,7 @@ def test_the_weakest_of_over_a_thousand_telling_terms_still_count(spark):
     model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, "toxic", known))
     docs = documents(spark, [(1, toxic[0]), (2, toxic[-1]), (3, sentence(5000, 100)), (4, "")])
     assert_rows(model.drop_toxic(docs).select("doc_id"), [(3,), (4,)])
-    assert len(model.vocabulary.hashes) == len(set(rare).union(*insults)) > 1_000
+    assert len(model.vocabulary.hashes) == len(set().union(*map(brute_force.stemmed, texts)))
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
