@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
 
-# A block is furniture by its markup, undeclared, in a declared article, or that article's headline.
-FURNITURE, UNDECLARED, ARTICLE, HEADLINE = range(4)
+# A block is furniture by its markup, undeclared, in a declared article, that article's headline, or
+# in an element whose name hints at furniture but may mean something else.
+FURNITURE, UNDECLARED, ARTICLE, HEADLINE, SUSPECT = range(5)
 
 # Elements of HTML: those without content, those that start a block, those that a reader does not
 # see as text, and those that surround an article.
@@ -32,7 +34,7 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words that give furniture away in a class, an id or a role.
+# Words that hint at furniture in a class, an id or a role.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
@@ -40,8 +42,17 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
-# Some sites wrap the whole page in a form, or its main part in an element named for a sidebar.
-_MERE_WRAPPERS = {"article": {"form"}, "main": {"form", *_FURNITURE_WORDS}}
+# Those of them that mean nothing else, whatever the rest of the name is.
+_COMMENT_WORDS = {"comment", "comments", "replies", "reply"}
+_ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "sponsored"}
+# Words that only say what shape or place an element has, as in "share-buttons" or "top-nav".
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box buttons container content form global inner item left "
+    "links list main outer page panel posts primary right secondary section signup site slot "
+    "stories top unit wrap wrapper".split()
+)
+# On a page that declares no article, an element needs this much text to be taken for the story.
+_STORY_CHARS = 200
 _READERS_COMMENT = re.compile(r"(?<!\S)comment\b")
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -68,45 +79,96 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``named`` numbers the innermost element that is named as furniture; 0 stands for none."""
+
     tag: str
     block_tag: str
     slot: int
     visible: bool = True
     furniture: frozenset[str] = frozenset()
+    named: int = 0
+    suspect: bool = False
     in_main: bool = False
-    in_article: bool = False
+    article_depth: int = 0
     in_link: bool = False
 
 
 def parse_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    If the page declares an article, or else a main part, all text outside of it is furniture. If it
-    declares neither, blocks that consist of links alone are.
+    The story is in the page's articles, or in its main part if that has more text of its own, and
+    all other text is furniture. An article within the story is a comment or a teaser. If the page
+    declares neither, blocks that consist of links alone are furniture.
+
+    An element that is named as furniture is so, unless it turns out to hold the story.
     """
-    blocks = _Outline().read(html or "")
-    content = [place for place, _ in blocks if not place.furniture]
-    has_article = any(place.in_article for place in content)
-    has_main = has_article or any(place.in_main for place in content)
+    outline = _Outline()
+    blocks = outline.read(html or "")
+    prose = [(place, len(text)) for place, text in blocks if _is_prose(place)]
+    in_story = _story_test(prose, outline.declared)
+    wrappers = _wrappers(outline, [part for part in prose if in_story(part[0])])
 
     def role(place: _Element) -> int:
-        headline = place.block_tag == "h1"
-        declared = place.in_article or place.in_main and (headline or not has_article)
-        if place.furniture or (not declared if has_main else place.in_link and not headline):
+        headline, is_declared = place.block_tag == "h1", bool(outline.declared)
+        belongs = in_story(place) or headline and place.in_main and not place.article_depth
+        if place.furniture or place.named not in wrappers or not belongs:
+            return FURNITURE
+        if headline:
+            return HEADLINE if is_declared else UNDECLARED
+        if place.in_link and (place.suspect or not is_declared):
             return FURNITURE
-        return (HEADLINE if headline else ARTICLE) if has_main else UNDECLARED
+        return SUSPECT if place.suspect else ARTICLE if is_declared else UNDECLARED
 
     return [Block(place.slot, role(place), text) for place, text in blocks]
 
 
+def _is_prose(place: _Element) -> bool:
+    return not (place.furniture or place.in_link or place.block_tag == "h1")
+
+
+def _story_test(prose: list[tuple[_Element, int]], declared: set) -> Callable[[_Element], bool]:
+    own = Counter()
+    for place, size in prose:
+        if place.article_depth or place.in_main and not place.named:
+            own[place.article_depth] += size
+    if not declared:
+        return lambda place: True
+    if "article" not in declared or 2 * own[0] > own.total():
+        return lambda place: place.in_main and not place.article_depth
+    depth = min((depth for depth in own if depth), default=1)
+    return lambda place: 0 < place.article_depth <= depth
+
+
+def _wrappers(outline: "_Outline", story: list[tuple[_Element, int]]) -> set[int]:
+    """The named elements that hold most of the story from outside it, or all of it from within."""
+    sizes = [0] * len(outline.outside_named)
+    for place, size in story:
+        sizes[place.named] += size
+    for number in range(len(sizes) - 1, 0, -1):
+        sizes[outline.outside_named[number].named] += sizes[number]
+    least = max(sizes[0] // 2 + 1, 0 if outline.declared else _STORY_CHARS)
+    return {0} | {
+        number
+        for number, outside in enumerate(outline.outside_named)
+        if sizes[number] >= max(least, sizes[0] if outside.article_depth else 0)
+    }
+
+
 class _Outline:
-    """The elements that are open at one point of a page, and the blocks that came before it."""
+    """The elements that are open at one point of a page, and the blocks that came before it.
+
+    Attributes:
+        declared: which of 'article' and 'main' the page has outside its furniture.
+        outside_named: the parent of each element that is named as furniture.
+    """
 
     def __init__(self) -> None:
         self._blocks: list[tuple[_Element, str]] = []
         self._open, self._n_open = [_Element("", "", 0)], Counter()
         self._parts: list[str] = []
         self._only_links = True
+        self.declared: set[str] = set()
+        self.outside_named = list(self._open)
 
     def read(self, html: str) -> list[tuple[_Element, str]]:
         """Each block's innermost element and its text."""
@@ -133,9 +195,45 @@ class _Outline:
         if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
             pairs = _ATTRIBUTE.findall(attributes)
             attrs = {name.lower(): value.strip("\"'") for name, value in pairs}
-            self._open.append(_child(self._open[-1], tag, attrs))
+            self._open.append(self._child(self._open[-1], tag, attrs))
             self._n_open[tag] += 1
 
+    def _child(self, parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
+        kind = attrs["role"] if attrs.get("role") in ("main", "article") else tag
+        names = " ".join(attrs[key] for key in ("class", "id", "role") if key in attrs)
+        if kind in ("html", "body", "main", "article") and not _READERS_COMMENT.search(names):
+            # These carry the classes of the whole page or post.
+            names = ""
+        words, is_named = _read_names(names)
+        hidden = "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style", ""))
+        visible = parent.visible and not (hidden or tag in _INVISIBLE)
+        if tag not in _BLOCK:
+            visible, in_link = visible and not words & _ADVERT_WORDS, "href" in attrs
+            return parent._replace(tag=tag, visible=visible, in_link=parent.in_link or in_link)
+
+        furniture = parent.furniture | {tag} & _FURNITURE_TAGS | words & _COMMENT_WORDS
+        hints, is_container = words & _FURNITURE_WORDS, kind in ("main", "article")
+        if parent.article_depth or parent.in_main:
+            # An article's own header holds its headline.
+            furniture, hints = parent.furniture | furniture - {"header"}, hints - {"header"}
+        if is_container:
+            # Some sites wrap the whole page in a form.
+            furniture -= {"form"}
+            self.declared.update([] if furniture else [kind])
+        if is_named := is_named and bool(hints):
+            self.outside_named.append(parent)
+        return _Element(
+            tag,
+            tag,
+            crc32(" ".join([tag, *sorted(words)]).encode(), parent.slot),
+            visible,
+            furniture,
+            len(self.outside_named) - 1 if is_named else parent.named,
+            not is_container and (parent.suspect or bool(hints) and not is_named),
+            parent.in_main or kind == "main",
+            parent.article_depth + (kind == "article"),
+        )
+
     def _text(self, text: str) -> None:
         self._parts.append(_decode(text))
         if not self._open[-1].in_link and re.search(r"\w", self._parts[-1]):
@@ -160,27 +258,9 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
-def _child(parent: _Element, tag: str, attrs: dict[str, str]) -> _Element:
-    kind = attrs["role"] if attrs.get("role") in ("main", "article") else tag
-    names = " ".join(attrs[key] for key in ("class", "id", "role") if key in attrs)
-    if kind in ("html", "body", "main", "article") and not _READERS_COMMENT.search(names):
-        # These carry the classes of the whole page or post.
-        names = ""
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
-    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    if parent.in_article or parent.in_main:
-        # An article's own header holds its headline.
-        signs.discard("header")
-    hidden = tag in _INVISIBLE or "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style", ""))
-    if tag not in _BLOCK:
-        visible, in_link = parent.visible and not (hidden or signs), "href" in attrs
-        return parent._replace(tag=tag, visible=visible, in_link=parent.in_link or in_link)
-    return _Element(
-        tag,
-        tag,
-        crc32(" ".join([tag, *sorted(words)]).encode(), parent.slot),
-        parent.visible and not hidden,
-        parent.furniture.difference(_MERE_WRAPPERS.get(kind, ())) | signs,
-        parent.in_main or kind == "main",
-        parent.in_article or kind == "article",
-    )
+def _read_names(names: str) -> tuple[frozenset[str], bool]:
+    """The words in an element's names, and whether one name says furniture and nothing else."""
+    each = [set(map(str.lower, _NAME_WORD.findall(n))) for n in _DESCRIPTIVE.sub("", names).split()]
+    cores = [words - _LAYOUT_WORDS for words in each]
+    is_named = any(core & _ADVERT_WORDS or core and core <= _FURNITURE_WORDS for core in cores)
+    return frozenset().union(*each), is_named

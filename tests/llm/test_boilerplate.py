@@ -59,6 +59,39 @@ def test_what_the_markup_leaves(html, lines):
     assert [block.text for block in parse_blocks(html) if block.role != FURNITURE] == lines
 
 
+STORY = sentence(1, 60)
+MISLEADING = {
+    "named wrapper": f'<div class="layout sidebar-right"><article><p>{STORY}</article></div>',
+    "named wrapper, no article": f'<div class="sidebar-right"><p>{STORY}<div id=menu>Menu</div>',
+    "teaser in a sidebar": f'<div class=sidebar><article>Also</article></div><article>{STORY}',
+    "section named alike": f'<article><section id="related-work"><p>{STORY}</section></article>',
+    "link named alike": f'<article><p>{STORY[:9]}<a class="search-term">{STORY[9:]}</a></article>',
+    "story beside a teaser": f"<main><p>{STORY}</p><article><p>Read on</p></article></main>",
+    "unnamed comment": f"<article><p>{STORY}</p><article><p>{STORY} First!</article></article>",
+    "article in an article": f"<article><article><p>{STORY}</p></article></article>",
+    "long advert": f'<article><div class="share-box">{STORY * 2}</div><p>{STORY}</p></article>',
+    "hinted links": f'<article><p>{STORY}<ul class="related-recipes"><li><a href=a>Pie</a></ul>',
+}
+
+
+@pytest.mark.parametrize("html", MISLEADING.values(), ids=MISLEADING)
+def test_names_and_nesting_do_not_mislead(html):
+    assert [block.text for block in parse_blocks(html) if block.role != FURNITURE] == [STORY]
+
+
+def test_repeats_decide_what_the_markup_only_hints_at_and_come_before_it(spark):
+    def page(number: int) -> str:
+        hinted = f"<p>{sentence(50 + number, 40)}<p>Follow us for more of the same"
+        return (
+            f"<nav>Home</nav><aside>{sentence(90 + number, 9)}</aside>"
+            f'<article><p>{sentence(number, 60)}<div id="related-work">{hinted}</div></article>'
+        )
+
+    found = extract_main_text(pages(spark, [(i, "//a.example", page(i)) for i in range(4)]))
+    expected = [(i, f"{sentence(i, 60)}\n{sentence(50 + i, 40)}", 2, 1) for i in range(4)]
+    assert_rows(found.drop("url"), expected)
+
+
 @pytest.mark.parametrize("group_bytes", [4 << 20, 100], ids=["whole hosts", "split hosts"])
 def test_repeats_expose_the_template_but_a_shared_quotation_stays(spark, group_bytes):
     articles = {i: [sentence(i, 60), sentence(1000 + i, 3 + i % 20)] for i in range(120)}
