@@ -35,7 +35,7 @@ _DISTINCTIVE = {
     ),
     "phone": (
         "(###) ###-####", "!##-###-####", "!##.###.####", "0! ## ## ## ##", "0!# #### ####",
-        "0!# ########", "0!##/#######", "(0!#) #### ####", "!## ### ####", "+! (###) ###-####",
+        "0!# ########", "0!##/#######", "(0!#) #### ####", "+! (###) ###-####",
         "+!# ### ########", "+!# (0)## #### ####", "+!# # ## ## ## ##", "+!-###-###-####",
     ),
 }
@@ -44,7 +44,7 @@ _AMBIGUOUS = {
     "email": ("~~~~~@~~~~~~",),
     "ip": ("::^^^^",),
     "card": ("4############", "3##############", "6##################"),
-    "phone": ("!#########", "!##-####", "!## ### ###", "0##########"),
+    "phone": ("!#########", "!##-####", "!## ### ###", "!## ### ####", "0##########"),
 }
 # Dates, times, amounts, versions and codes, which the loose patterns match as well.
 _LOOK_ALIKES = (
@@ -56,6 +56,11 @@ _LOOK_ALIKES = (
     "/~~~~/################/", "!##.###.###.###.###", "!############### bytes", "+!#", "+!##.##",
     "+!### ###",
 )
+# Rows of a table, and other numbers that merely stand side by side.
+_LISTS = (
+    "!000 !000 !000 !000", "!#00 !#00 !#00 !#00", "!### !000 !#00 !#00", "!### !### !###",
+    "!## !## !###", "!# !## !## !##", "!# !# !# !# !#", "!## !### !###", "!# !# !##", "!#### !####",
+)
 _FILLERS = ("", "and so ", "It was the ", "see below.\n", "de la ", "yes, ", "| ", '"', "55-0142 ")
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " = ")
 _ENDINGS = ("", ".", ", and", " for now", "\nNext", "!! ", ") ", " | ", "*** ", '"', " 1.2.3.4")
@@ -64,6 +69,7 @@ _ENDINGS = ("", ".", ", and", " for now", "\nNext", "!! ", ") ", " | ", "*** ",
 def invented_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:
     """``text, spans``: short sentences that each hold personal data or something like it."""
     cases = [(None, _LOOK_ALIKES, cues) for cues in (None, None, None, None, IMPERSONAL_CUES)]
+    cases += [(None, _LISTS, None)] * 2
     for kind in KINDS:
         distinctive, ambiguous = _DISTINCTIVE[kind], _AMBIGUOUS[kind]
         cases += [(kind, distinctive, None), (kind, distinctive + ambiguous, CUES[kind])]

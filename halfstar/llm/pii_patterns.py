@@ -138,9 +138,10 @@ LOOSE = (
 )
 
 # Regular expressions whose matches in a candidate are counted: digits, letters, groups of digits,
-# each separator, and the shapes of a date, a time, an amount and a domain's ending.
+# each separator, round numbers, and the shapes of a date, a time, an amount and a domain's ending.
 _FORMAT_COUNTS = (
     "[0-9]", r"\p{L}", "[0-9]+", r"\.", "-", " ", ":", "::", "/", r"[\[({]", "^0", r"\+",
+    "00(?![0-9])",
     r"^(?:19|20)[0-9]{2}[./-]|[./-](?:19|20)[0-9]{2}$",
     r"^(?:\p{XDigit}{1,2}:)++\p{XDigit}{2}$",
     r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
@@ -175,6 +176,10 @@ def span_of(match: Column) -> Column:
 def _features(match: Column) -> Column:
     """Small natural numbers that describe a match's format and the text around it."""
     kind, value, before, after = (match[field] for field in ("kind", "value", "before", "after"))
+
+    def by_kind(test: Callable[[tuple[str, ...]], Column]) -> Column:
+        return F.coalesce(*[F.when(kind == name, test(CUES[name])) for name in KINDS])
+
     counts = [
         F.length(value),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
@@ -184,8 +189,8 @@ def _features(match: Column) -> Column:
     flags = [
         *[kind == name for name in KINDS],
         passes_luhn(value),
-        F.coalesce(*[F.when(kind == name, _announces(before, CUES[name])) for name in KINDS]),
-        _announces(before, IMPERSONAL_CUES),
+        by_kind(lambda own: _announces(before, own, IMPERSONAL_CUES)),
+        by_kind(lambda own: _announces(before, IMPERSONAL_CUES, own)),
         before.rlike(_GLUED_BEFORE),
         after.rlike(_GLUED_AFTER),
         after.rlike(_UNIT_AFTER),
@@ -193,6 +198,7 @@ def _features(match: Column) -> Column:
     return F.array(*counts, *[flag.cast("int") for flag in flags])
 
 
-def _announces(before: Column, cues: tuple[str, ...]) -> Column:
-    """Whether a cue is one of the last three words."""
-    return before.rlike(rf"(?iU)\b(?:{'|'.join(cues)})\b(?:\W++\w++){{0,2}}\W*+$")
+def _announces(before: Column, cues: tuple[str, ...], rivals: tuple[str, ...]) -> Column:
+    """Whether a cue is one of the last three words, with none of its rivals after it."""
+    other_word = rf"\W++(?!(?:{'|'.join(rivals)})\b)\w++"
+    return before.rlike(rf"(?iU)\b(?:{'|'.join(cues)})\b(?:{other_word}){{0,2}}\W*+$")

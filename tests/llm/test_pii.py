@@ -25,6 +25,8 @@ REDACTIONS = {
     "ring (202) 555-0142 now": "ring <PHONE> now",
     "+1 (202) 555-0142 4111111111111111 10.20.30.40": "<PHONE> <CARD> <IP>",
     "10.20.30.41 4111111111111111": "<IP> <CARD>",
+    "for your order call 415-555-2671": "for your order call <PHONE>",
+    "call 415 555 2671": "call <PHONE>",
     "Phone: 2025550142": "Phone: <PHONE>",
     "\ufeffa@b.cd\ufeff+4915112345678": "\ufeff<EMAIL>\ufeff<PHONE>",
     "4111111111111111@1.2.3.4 x": "<EMAIL> x",
@@ -34,6 +36,10 @@ HARMLESS = [
     "on 2024-03-17 at 12:30:45, version 1.2.3",
     "it cost 1 250 000 in 1999-2004",
     "999.1.1.1 is no address and pi is 3.1415926535897932",
+    "widths 256 512 1024",
+    "The scores were 120 135 1500",
+    "Table 1000 2000 3000 4001",
+    "call about order 415-555-2671",
     "std::vector and 2025550142 seconds",
 ]
 
@@ -67,6 +73,11 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
     assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
 
 
+def test_repeated_rows_all_stay(spark, detector):
+    docs = documents(spark, [(1, "at 10.0.0.1"), (None, None)] * 3)
+    assert_rows(detector.redact(docs), [(1, "at <IP>"), (None, None)] * 3)
+
+
 def test_very_long_runs_and_very_many_spans(spark, detector):
     n = 20_000
     texts = ["1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 100_000, "é 1.2.3.4 " * n]
