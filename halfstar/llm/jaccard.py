@@ -9,29 +9,33 @@ The result is the connected groups, so no family of copies is ever expanded into
 1. Documents with equal sets count as one set.
 2. A set is put aside once it is known to have too many tokens that no other set has.
 3. The sets that share a prefix token are compared with the most promising one among them.
-4. All remaining candidates are compared too, unless step 3 has already connected them.
-
-Shingles are compared by a 64-bit hash and whole sets by a 128-bit hash.
+4. Where many sets of different groups still meet, those that share too few tokens with the other
+   groups drop out, as ``set_blocks`` describes.
+5. All remaining candidates are compared too, unless step 3 has already connected them.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
-from halfstar.llm.batches import Columns, unused_name, with_text_columns
-from halfstar.llm.bloom import may_be_among
 from halfstar.llm.components import component_roots
-from halfstar.llm.corpus import row_identity
-from halfstar.llm.words import NOT_SPACE, Words, mix
+from halfstar.llm.set_blocks import CROWD, undecided_blocks
+from halfstar.llm.shingles import (
+    NearDuplicates,
+    ShingleSets,
+    as_ratio,
+    similar_pairs,
+    with_both_ends,
+    with_group,
+)
+from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.sources.sizes import part_of, size_of
 from halfstar.sources.workspace import (
     materialize,
     materialize_only,
@@ -41,27 +45,12 @@ from halfstar.sources.workspace import (
 
 # Step 2 counts a slice of the hash space that is this many times as wide as a prefix.
 _PROBE_MARGIN = 1.6
-# Step 4 cuts the sets that share a token into tiles with about this many sets on a side.
+# Step 5 cuts the sets that share a token into tiles with about this many sets on a side.
 _TILE_SIDE = 4096
 _PARITY_WORDS = 8
 _PAIRS = "a BIGINT, b BIGINT"
 
 
-@dataclass(frozen=True)
-class JaccardGroups:
-    """The outcome of a join.
-
-    ``members`` has a row for each input row: ``doc_id``, its ``row_identity`` as ``identity``,
-    ``n_shingles``, ``representative_id`` (the smallest id with the same set), ``component_id`` (the
-    group's smallest id), ``group_size`` and ``is_first`` (true for one identity in each group).
-    ``links`` has ``doc_id_a, doc_id_b, similarity`` for verified pairs of representatives, at least
-    enough of them to connect every group.
-    """
-
-    members: DataFrame
-    links: DataFrame
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -81,93 +70,58 @@ class JaccardJoin:
         if not (0 < self.threshold <= 1 and self.shingle_words >= 1 and self.n_orders >= 2):
             raise ValueError("need 0 < threshold <= 1, a word per shingle and two or more orders")
 
-    def groups(self, docs: DataFrame, all_links: bool = False) -> JaccardGroups:
+    def groups(self, docs: DataFrame, all_links: bool = False) -> NearDuplicates:
         """Group ``docs (doc_id, text)`` by chains of links.
 
         With ``all_links``, step 3 is left out, so that every link between different sets is listed.
         The groups are the same, but a family of near copies can have very many links.
         """
         spark = docs.sparkSession
-        texts = docs.select(row_identity().alias("identity"), "text")
+        probes = partial(_tokens_below, _PROBE_MARGIN * (1 - self.threshold))
         with short_lived_shuffles(spark):
-            rows = materialize(self._summarise(texts))
-            sets = materialize(_distinct_sets(rows))
-            records = materialize_only(spark, lambda: self._records(texts, rows, sets))
+            sets = ShingleSets.of(docs, self.shingle_words, probes)
+            records = materialize_only(spark, lambda: self._records(sets))
             entries = self._prefix_entries(records)
             hub_pairs = small_table(spark, [], _PAIRS) if all_links else _hub_pairs(entries)
-            links = materialize(self._verify(hub_pairs, records))
+            links = self._verify(hub_pairs, records)
             roots = component_roots(links)
-            rest = materialize(self._verify(self._other_pairs(entries, records, roots), records))
-            if not rest.isEmpty():
+            rest = self._verify(self._other_pairs(entries, records, roots), records)
+            if size_of(rest).n_rows:
                 roots = component_roots(rest.select("a", "b").union(roots))
-            return JaccardGroups(_members(rows, sets, roots), _named(links.union(rest), sets))
+            return sets.grouped(roots, links.union(rest))
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the smallest id, with its columns unchanged.
 
         Of rows that are equal in both id and text, blank ones too, a single one stays.
         """
-        key = unused_name(docs, "identity")
-        members = self.groups(docs).members.groupBy(F.col("identity").alias(key))
-        fates = members.agg(F.bool_or("is_first").alias("is_first"), F.count("*").alias("n_rows"))
-        affected = materialize(fates.where("n_rows > 1 OR NOT is_first"))
-        doubtful = may_be_among(row_identity(), affected, key)
-        distinct = docs.where(doubtful).withColumn(key, row_identity()).dropDuplicates([key])
-        cleared = distinct.join(affected.where("NOT is_first"), key, "left_anti")
-        return docs.where(~doubtful).union(cleared.drop(key))
-
-    def _summarise(self, texts: DataFrame) -> DataFrame:
-        """Each row's set as its size, its fingerprint and its tokens in the probed slice."""
-        width = self.shingle_words
-        limit = np.uint64(min(int(_PROBE_MARGIN * (1 - self.threshold) * 2**64), 2**64 - 1))
-
-        def summarise(texts: pa.Array) -> Columns:
-            tokens, sizes = _shingle_sets(texts, width)
-            offsets, probed = ragged.offsets_of(sizes), tokens <= limit
-            probes = ragged.to_lists(tokens[probed].view(np.int64), ragged.sums(probed, offsets))
-            high, low = (ragged.sums(t, offsets, np.uint64) for t in (tokens, mix(tokens)))
-            return {"size": sizes, "high": high.view("i8"), "low": low.view("i8"), "probes": probes}
-
-        schema = "size BIGINT, high BIGINT, low BIGINT, probes ARRAY<BIGINT>"
-        rows = with_text_columns(texts, summarise, schema).drop("text")
-        # An empty set gets a fingerprint of its own, so that it equals no other.
-        low = F.when(F.col("size") == 0, F.col("key")).otherwise(F.col("low"))
-        return rows.withColumn("key", F.monotonically_increasing_id()).withColumn("low", low)
-
-    def _linkable(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
+        return self.groups(docs).keep_firsts(docs)
+
+    def _linkable(self, sets: ShingleSets) -> DataFrame:
         """The sets that are not known to have a whole prefix of tokens to themselves."""
-        firsts = rows.join(sets, "key", "left_semi")
-        probes = firsts.select("key", F.explode("probes").alias("token"))
+        probes = sets.sketches().select("key", F.explode("sketch").alias("token"))
         owned = probes.groupBy("token").agg(F.min("key").alias("key"), F.count("*").alias("n"))
         alone = owned.where("n = 1").groupBy("key").agg(F.count("*").alias("n_alone"))
-        counted = sets.where("size > 0").join(alone, "key", "left")
+        counted = sets.sets.where("size > 0").join(alone, "key", "left")
         return counted.where(F.coalesce("n_alone", F.lit(0)) < self._prefix_length(F.col("size")))
 
-    def _records(self, texts: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    def _records(self, sets: ShingleSets) -> DataFrame:
         """For each linkable set, the ``tokens`` that it shares and its prefix under every order.
 
         Every order begins with the tokens that only one set has. They take up places in a prefix
         but match nothing, so only their number is kept.
         """
-        width = self.shingle_words
-
-        def shingle(texts: pa.Array) -> Columns:
-            tokens, sizes = _shingle_sets(texts, width)
-            return {"tokens": ragged.to_lists(tokens.view(np.int64), sizes)}
-
-        linkable = materialize(self._linkable(rows, sets).select("identity", "key", "size"))
-        likely = texts.where(may_be_among(F.col("identity"), linkable, "identity"))
-        wanted = likely.join(linkable, "identity").select("key", "text").dropDuplicates(["key"])
-        shingled = with_text_columns(wanted, shingle, "tokens ARRAY<BIGINT>").drop("text")
-        cells = materialize(shingled).select("key", F.explode("tokens").alias("token"))
+        linkable = sets.tokens(self._linkable(sets))
+        cells = linkable.select("key", F.explode("tokens").alias("token"))
         shared = materialize(cells.groupBy("token").count().where("count > 1"))
+        profile = KeyProfile(shared, "token", count="count")
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
         records = (
-            cells.join(shared, "token")
+            lookup(cells, shared, "token", "inner", profile=profile)
             .repartition("key")
             .groupBy("key")
             .agg(by_rarity.alias("tokens"), _parity(F.col("token")).alias("parity"))
-            .join(linkable.drop("identity"), "key")
+            .join(linkable.drop("tokens"), "key")
             .withColumn("n_alone", F.col("size") - F.size("tokens"))
         )
         places = (self._prefix_length(F.col("size")) - F.col("n_alone")).cast("int")
@@ -189,7 +143,7 @@ class JaccardJoin:
         ``reach`` is the size of the largest set that could be similar enough, were this token the
         first one in common.
         """
-        above, below = self._fraction
+        above, below = as_ratio(self.threshold)
         entries = records.select("*", F.posexplode("prefix").alias("place", "token"))
         left = F.col("size") - F.col("n_alone") - F.col("place")
         reach = F.floor(left * (above + below) / above) - F.col("size")
@@ -200,25 +154,17 @@ class JaccardJoin:
 
         The join never even visits a pair from a token's largest group.
         """
-        grouped = materialize(_with_group(entries, roots))
-        parts = grouped.groupBy("token", "group").agg(
-            F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
-        )
-        mixed = parts.groupBy("token").agg(
-            F.max_by("group", "n").alias("largest"),
-            F.min("size").alias("min_size"),
-            F.max("reach").alias("max_reach"),
-            F.ceil((F.sum("n") - F.max("n")) / _TILE_SIDE).alias("n_rows"),
-            F.ceil(F.sum("n") / _TILE_SIDE).alias("n_columns"),
-        )
-        undecided = materialize(
-            grouped.join(materialize(mixed.where("n_rows > 0")), "token")
-            .where("reach >= min_size AND size <= max_reach")
-            .join(records.select("key", "n_alone", "parity"), "key")
-        )
+        undecided = _in_mixed_company(materialize(with_group(entries, roots)))
+        is_crowded = F.col("n_outsiders") > CROWD
+        if not (crowds := undecided.where(is_crowded).select(*entries.columns, "group")).isEmpty():
+            buckets = crowds.withColumnRenamed("token", "bucket")
+            keys = undecided_blocks(buckets, records, self.threshold).select("key")
+            thinned = _in_mixed_company(materialize(crowds.join(keys, "key", "left_semi")))
+            undecided = undecided.where(~is_crowded).unionByName(thinned)
+        undecided = undecided.join(records.select("key", "n_alone", "parity"), "key")
         a = _tiled(undecided.where("group != largest"), "row", "column").alias("a")
         b = _tiled(undecided, "column", "row").alias("b")
-        above, below = self._fraction
+        above, below = as_ratio(self.threshold)
         flips = "+".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
         least_difference = F.expr(f"a.n_alone + b.n_alone + {flips}")
         both_sizes = F.col("a.size") + F.col("b.size")
@@ -235,48 +181,41 @@ class JaccardJoin:
             F.arrays_overlap(F.col("a_other_prefixes")[order], F.col("b_other_prefixes")[order])
             for order in range(self.n_orders - 1)
         ]
-        passed = _with_both(pairs, records, "other_prefixes").where(reduce(and_, overlaps))
-        compared = _with_both(passed.select("a", "b"), records, "size", "tokens")
-        common = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
-        union, (above, below) = F.col("a_size") + F.col("b_size") - common, self._fraction
-        linked = compared.where(common * (above + below) >= F.expr("a_size + b_size") * above)
-        return linked.select("a", "b", (common / union).alias("similarity"))
+        if not size_of(pairs := materialize(pairs)).n_rows:
+            return part_of(pairs, pairs.withColumn("similarity", F.lit(1.0)))
+        compared = with_both_ends(pairs, records, "other_prefixes")
+        passed = materialize(compared.where(reduce(and_, overlaps)).select("a", "b"))
+        return materialize(similar_pairs(passed, records, self.threshold))
 
     def _prefix_length(self, size: Column) -> Column:
-        above, below = self._fraction
+        above, below = as_ratio(self.threshold)
         return size - F.ceil(size * above / below) + 1
 
-    @property
-    def _fraction(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens of the texts end to end, and each text's number of them."""
-    words = Words.split(pc.ascii_lower(texts), NOT_SPACE)
-    firsts, tokens = words.shingles(width)
-    owners = words.owners[firsts]
-    distinct = ~pd.Index(tokens + owners.view(np.uint64)).duplicated()
-    sizes = np.bincount(owners[distinct], minlength=len(texts))
 
-    short = np.flatnonzero((sizes == 0) & (words.counts > 0))
-    lengths = words.counts[short]
-    placed = words.hashes[ragged.ranges(words.offsets[short], lengths)]
-    placed = mix(placed + mix(ragged.ranges(0, lengths)))
-    wholes = ragged.sums(placed, ragged.offsets_of(lengths), np.uint64)
-    tokens = np.insert(tokens[distinct], ragged.offsets_of(sizes)[short], wholes)
-    sizes[short] = 1
-    return tokens, sizes
+def _tokens_below(share: float, tokens: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Each set's tokens in the lowest share of the hash space."""
+    probed = tokens <= np.uint64(min(int(share * 2**64), 2**64 - 1))
+    n_probed = ragged.sums(probed, ragged.offsets_of(sizes))
+    return ragged.to_lists(tokens[probed].view(np.int64), n_probed)
 
 
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """One row per set, keyed and identified by its first document."""
-    sets = rows.groupBy("high", "low", "size").agg(_first(), F.count("*").alias("n_rows"))
-    return sets.select("high", "low", "size", "n_rows", "first.identity", "first.key")
-
-
-def _first() -> Column:
-    return F.min(F.struct(F.isnull("identity.doc_id"), "identity", "key")).alias("first")
+def _in_mixed_company(entries: DataFrame) -> DataFrame:
+    """The entries whose token has several groups, with the ``largest`` and the tiles' shape."""
+    parts = entries.groupBy("token", "group").agg(
+        F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    )
+    tokens = parts.groupBy("token").agg(
+        F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("n_outsiders"),
+        F.max_by("group", "n").alias("largest"),
+        F.min("size").alias("min_size"),
+        F.max("reach").alias("max_reach"),
+        F.ceil((F.sum("n") - F.max("n")) / _TILE_SIDE).alias("n_rows"),
+        F.ceil(F.sum("n") / _TILE_SIDE).alias("n_columns"),
+    )
+    mixed = materialize(tokens.where("n_rows > 0"))
+    met = lookup(entries, mixed, "token", "inner", profile=KeyProfile(mixed, "token", count="n"))
+    return materialize(met.where("reach >= min_size AND size <= max_reach"))
 
 
 def _parity(token: Column) -> Column:
@@ -290,8 +229,9 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     """Pair the sets that have a token with the one that has the most room to spare after it."""
     ranked = F.struct(F.expr("reach / size").alias("room"), "key", "size", "reach")
     hubs = entries.groupBy("token").agg(F.max(ranked).alias("hub"), F.count("*").alias("n"))
-    hubs = materialize(hubs.where("n > 1").select("token", "hub.*"))
-    met = entries.alias("a").join(hubs.alias("b"), "token")
+    hubs = materialize(hubs.where("n > 1").withColumnRenamed("hub", "b"))
+    own = entries.select("token", F.struct("key", "size", "reach").alias("a"))
+    met = lookup(own, hubs, "token", "inner", profile=KeyProfile(hubs, "token", count="n"))
     return _pairs(met.where("a.key != b.key AND a.size <= b.reach AND b.size <= a.reach"))
 
 
@@ -304,38 +244,3 @@ def _tiled(entries: DataFrame, own: str, other: str) -> DataFrame:
     """Put each entry into one row or column of its token's tiles, and into all tiles along it."""
     placed = entries.withColumn(own, F.pmod(F.xxhash64("key"), f"n_{own}s"))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-    """Add the columns for both ends of each pair, as ``a_NAME`` and ``b_NAME``."""
-    for end in "ab":
-        named = [F.col(column).alias(f"{end}_{column}") for column in columns]
-        pairs = pairs.join(table.select(F.col("key").alias(end), *named), end)
-    return pairs
-
-
-def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    return joined.withColumn("group", F.coalesce("root", "key")).drop("root")
-
-
-def _members(rows: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    sets = _with_group(sets, roots)
-    groups = materialize(sets.groupBy("group").agg(_first(), F.sum("n_rows").alias("group_size")))
-    fingerprint = ["high", "low", "size"]
-    representative = F.col("identity.doc_id").alias("representative_id")
-    placed = sets.select(*fingerprint, representative, "group").join(groups, "group")
-    return rows.join(placed, fingerprint).select(
-        "identity.doc_id",
-        "identity",
-        F.col("size").alias("n_shingles"),
-        "representative_id",
-        F.col("first.identity.doc_id").alias("component_id"),
-        "group_size",
-        (F.col("identity") == F.col("first.identity")).alias("is_first"),
-    )
-
-
-def _named(links: DataFrame, sets: DataFrame) -> DataFrame:
-    ids = [F.col(f"{end}_identity.doc_id").alias(f"doc_id_{end}") for end in "ab"]
-    return _with_both(links, sets, "identity").select(*ids, "similarity")

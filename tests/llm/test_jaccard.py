@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -6,23 +7,11 @@ import pytest
 from halfstar.llm import jaccard
 from halfstar.llm.components import component_roots
 from halfstar.llm.jaccard import JaccardJoin
-from halfstar.sources.workspace import small_table
+from halfstar.llm.shingles import similar_pairs
+from halfstar.sources.workspace import materialize, small_table
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, sentence, with_clashing_columns
-from tests.support import assert_rows
-
-
-def drifting_copies(seed: int, n_words: int, n_copies: int) -> list[str]:
-    """A family in which each text is a lightly edited copy of an earlier one."""
-    rng, family = random.Random(seed), [prose(seed, n_words)]
-    for _ in range(n_copies):
-        words = list(rng.choice(family))
-        for _ in range(rng.randint(0, 2)):
-            at = rng.choice([0, len(words) - 1, rng.randrange(len(words))])
-            words[at : at + rng.randint(0, 1)] = rng.choices("uvw", k=rng.randint(0, 2))
-        family.append(words)
-    # Leaving some out breaks chains, and takes away the texts that are close to all the others.
-    return [" ".join(words) for words in family if rng.random() < 0.7]
+from tests.llm.support import ODD_TEXTS, documents, drifting_copies, sentence, with_clashing_columns
+from tests.support import assert_rows, plan_of
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (1, 0.7)])
@@ -84,3 +73,37 @@ def test_a_shuffled_chain_is_one_component(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = small_table(spark, [*pairwise(chain), (50, 51), (51, 50), (60, 60)], "a INT, b INT")
     assert_rows(component_roots(links), [(node, 0) for node in range(1, 40)] + [(51, 50)])
+
+
+def test_families_that_nearly_link_take_a_linear_number_of_exact_tests(spark, monkeypatch):
+    n_tested = []
+
+    def record(pairs, *arguments):
+        n_tested.append(pairs.count())
+        return similar_pairs(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "similar_pairs", record)
+    common, ends = " ".join(f"w{i}" for i in range(100)), [sentence(n, 9) for n in (1, 2)]
+    texts = [f"v{i} {common} {end}" for end in ends for i in range(5_000)]
+    # The words that tell the families apart are common elsewhere, so they are in no prefix.
+    texts += [f"{ends[0]} {ends[1]} {ends[0]} u{i}" for i in range(11_000)]
+    groups = JaccardJoin(4, 0.85).groups(documents(spark, enumerate(texts)))
+    sizes = groups.members.groupBy("component_id").count()
+    assert_rows(sizes, [(0, 5_000), (5_000, 5_000), (10_000, 11_000)])
+    assert sum(n_tested) < 2 * len(texts)
+
+
+def test_tokens_that_compress_well_are_not_broadcast(spark):
+    copies = spark.range(2_000).selectExpr("id key", "1000L size", "sequence(1L, 1000L) tokens")
+    pairs = spark.range(10**7).selectExpr("id % 2000 AS a", "id % 3 AS b")
+    plan = plan_of(similar_pairs(pairs, materialize(copies), 0.8))
+    assert len(re.findall(r"(?:ShuffledHash|SortMerge)Join \[key", plan)) == 2
+
+
+def test_components_of_a_random_graph_with_a_hub(spark, no_broadcast):
+    rng, groups = random.Random(1), {node: {node} for node in range(600)}
+    links = [rng.sample(range(600), 2) for _ in range(300)] + [(599, n) for n in range(200, 300)]
+    for a, b in links:
+        groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
+    expected = [(node, min(group)) for node, group in groups.items() if node > min(group)]
+    assert_rows(component_roots(small_table(spark, links, "a BIGINT, b BIGINT")), expected)
