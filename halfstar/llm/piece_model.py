@@ -98,6 +98,8 @@ def read_model(path: str | None = None) -> PieceModel:
 
     The model travels with the tasks, so executors need no copy of the file.
     """
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give a model's path, or set TOKENIZER_DIR to hold {DEFAULT_MODEL}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     return parse_model(file.read_bytes())
 

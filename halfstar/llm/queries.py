@@ -17,7 +17,7 @@ from halfstar.llm.pii import PiiDetector
 from halfstar.llm.pii_examples import invented_examples
 from halfstar.llm.pii_patterns import KINDS
 from halfstar.llm.quality_rules import fit_quality_filter
-from halfstar.llm.site_quality import score_quality
+from halfstar.llm.site_quality import score_quality, url_levels
 from halfstar.llm.text_statistics import STATISTICS
 from halfstar.sources.workspace import scratch_path
 
@@ -66,11 +66,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from its text and from the rest of its site.
 
-    Documents have no URL, so the source stands for the host, and the language for the section
-    below it.
+    A site is the host and first folder of ``url``. Without that column, the source stands for the
+    host and the language for the folder, so a document's prior then moves with its language label.
     """
     corpus = Corpus(spark, data_dir)
-    scored = score_quality(corpus.documents, corpus.training_labels, ["source", "lang"])
+    levels = url_levels(F.col("url")) if "url" in corpus.documents.columns else ["source", "lang"]
+    scored = score_quality(corpus.documents, corpus.training_labels, levels)
     held_out = is_held_out().alias("held_out")
     return scored.select("doc_id", held_out, "score", "kept", "text_score", "site_prior")
 

@@ -50,7 +50,8 @@ def score_quality(
     ``levels`` place a document from the top down, such as ``url_levels``; null is a place like any
     other. The text classifier learns from at most ``max_examples`` rows of ``labels.quality``, and
     gives even odds without any. The sites' statistics cover all documents. A null text is empty.
-    Repeated rows all count and all stay, and further input columns are ignored.
+    Repeated rows all count and all stay, and further input columns are ignored. A document that
+    scores exactly ``threshold`` is kept.
     """
     site = F.array(*[F.struct(level).cast("struct<name: string>")["name"] for level in levels])
     placed = docs.select("doc_id", "text", site.alias("site"))

@@ -22,11 +22,15 @@ def test_every_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     copies = [(300, clean[0][1]), (301, clean[1][1] + " and more"), clean[2]]
     leak = (400, sentence(400, 50) + " " + sentence(9_999, 12))
     private = (500, sentence(500, 50) + " a.b@example.com")
-    texts = [*clean, *toxic, *copies, leak, private]
+    # Very long texts, each with its case at the very end.
+    endings = {600: " a.b@example.com", 601: " zqv jqx" * 500, 602: f" {sentence(9_999, 12)}"}
+    long = [(i, sentence(i, 30_000) + ending) for i, ending in endings.items()]
+    texts = [*clean, *toxic, *copies, leak, private, *long, (603, sentence(600, 30_000)), leak]
     folder = write_corpus(spark, tmp_path, texts, labels, [(1, sentence(9_999, 30))])
 
     result = corpus_pipeline.run(spark, folder)
     expected = [*clean, (500, sentence(500, 50) + " <EMAIL>")]
+    expected.append((600, sentence(600, 30_000) + " <EMAIL>"))
     assert_rows(
         result.select("doc_id", "text", "n_chars", "round_trip", "score"),
         [(i, text, None if text is None else len(text), True, "score") for i, text in expected],

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -47,6 +49,26 @@ def test_the_classifier_is_right_on_unseen_texts(spark, quality_filter):
     assert_rows(judged.select("doc_id", "kept"), [(i, i % 4 > 0) for i, _ in rows])
 
 
+def test_the_score_equals_one_from_counting_n_grams_text_by_text(spark, quality_filter):
+    def quality(text: str | None) -> float:
+        words = Words.split(pa.array([text], pa.string()), NOT_SPACE)
+        counts = Counter(int(value) >> 46 for order in (1, 2) for value in words.shingles(order)[1])
+        padded = f"\n\n\n{text or ''}\n\n\n"
+        for start in range(len(padded)):
+            value = 0
+            for order, character in enumerate(padded[start : start + 4].ljust(4, "\n"), start=1):
+                value = (value ^ value >> 15 ^ ord(character)) * 2654435761 % 2**32
+                counts[value >> 14] += order > 1
+        shares = {bucket: n / counts.total() for bucket, n in counts.items()}
+        margin = sum(quality_filter.weights[bucket] * shares[bucket] ** 0.5 for bucket in shares)
+        slope, offset = quality_filter.calibration.weights[0], quality_filter.calibration.intercept
+        return 1 / (1 + math.exp(-slope * (margin + quality_filter.intercept) - offset))
+
+    rows = list(enumerate([*ODD_TEXTS, *map(text_of, range(300, 310))]))
+    judged = quality_filter.judge(documents(spark, rows).coalesce(1))
+    assert_rows(judged.select("doc_id", "quality"), [(i, quality(text)) for i, text in rows])
+
+
 def test_the_base_rules_at_their_boundaries(spark, quality_filter):
     twice = "a b c d e x a b c d e "
     texts = [sentence(1, 9), sentence(1, 10), twice + sentence(1, 38), twice + sentence(1, 39)]
@@ -71,6 +93,28 @@ def test_without_labels_only_the_base_rules_reject(spark):
     assert_rows(judged.select("doc_id", "quality", "kept"), [(0, 0.5, True), (1, 0.5, False)])
 
 
+def test_pooled_scores_equal_brute_force(spark):
+    rng, places = random.Random(0), [(host, path) for host in range(9) for path in range(4)]
+    sites = rng.choices(places, [1 / (1 + rank) for rank in range(len(places))], k=150)
+    rows = [((str(h), str(p)), 0.05 + h / 20 + p % 2 / 5 + rng.random() / 4) for h, p in sites]
+    overall = sum(score for _, score in rows) / len(rows)
+
+    def combined(score: float, prior: float) -> float:
+        good, bad = score * prior / overall, (1 - score) * (1 - prior) / (1 - overall)
+        return good / (good + bad)
+
+    pooled = pool_by_site(small_table(spark, rows, "site ARRAY<STRING>, text_score DOUBLE"), 2)
+    priors = zip(rows, brute_force.site_priors(rows), strict=True)
+    expected = [(score, prior, combined(score, prior)) for (_, score), prior in priors]
+    assert_rows(pooled.drop("site"), expected)
+
+
+def test_a_very_long_text_right_at_the_threshold_is_kept(spark):
+    docs, unlabelled = documents(spark, [(1, text_of(1, 200_000))]), labels(spark, "quality", [])
+    scored = score_quality(docs, unlabelled, [F.lit("host")])
+    assert_rows(scored.select("score", "kept"), [(0.5, True)])
+
+
 def test_sparse_sites_are_drawn_to_their_parents(spark):
     sites = {("good", "a"): (0.95, 200), ("spam", "a"): (0.05, 200), ("tiny", "a"): (0.05, 2)}
     sites |= {("mixed", "news"): (0.95, 100), ("mixed", None): (0.05, 100)}
