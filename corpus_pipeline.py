@@ -25,29 +25,45 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the corpus's labelled examples vote toxic."""
+    """Remove the documents that the corpus's labelled examples vote toxic.
+
+    A text is scored whole, however long, and goes if it reaches the threshold. Repeated rows share
+    one fate, and a text without a known word stays.
+    """
     corpus = Corpus(spark, sf_dir)
     return fit_toxicity(corpus.documents, corpus.training_labels).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 0.8 or more alike."""
+    """Keep the smallest id of each group whose five-word shingles are 0.8 or more alike.
+
+    All shingles of a long text count. Of repeated rows one stays, and a null id comes last.
+    """
     return JaccardJoin(shingle_words=5, threshold=0.8).drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten words in a row of a benchmark item."""
+    """Remove the documents that hold ten words in a row of a benchmark item.
+
+    The passage may stand anywhere in a text of any length. Repeated rows share one fate.
+    """
     return Decontaminator().drop_contaminated(docs, Corpus(spark, sf_dir).table("benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. Texts are searched to their end, and a null one stays null.
+    """
     redacted = PiiDetector.fit(invented_examples(spark)).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ids, and whether they decode to its text."""
+    """Add each document's SentencePiece ids, and whether they decode to its text.
+
+    Every row stays, repeated ones too, and no text is truncated.
+    """
     return pieces.encode(docs, read_model(), verify=True)
 
 
