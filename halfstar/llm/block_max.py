@@ -1,6 +1,7 @@
 """Exact top-k search by dot product over a block-max inverted index (Ding and Suel 2011)."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 import numpy as np
 
@@ -24,8 +25,8 @@ class BlockMaxIndex:
     block. Weights and products have single precision.
     """
 
-    def __init__(self, blocks: Iterable[SparseRows]):
-        self._blocks = [_Block(rows) for rows in blocks]
+    def __init__(self, blocks: Iterable["Block"]):
+        self._blocks = list(blocks)
         self._firsts = ragged.offsets_of([block.n_rows for block in self._blocks])
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,18 +59,17 @@ class BlockMaxIndex:
         return best_rows, best.astype(float)
 
 
-class _Block:
-    """The posting lists of up to 32,767 rows, for only the terms that these have."""
+class Block:
+    """The posting lists of up to 32,767 rows: list ``i`` has the rows with the sorted ``terms[i]``.
 
-    def __init__(self, rows: SparseRows):
-        order = np.argsort(rows.terms, kind="stable")
-        terms, lengths = np.unique(rows.terms, return_counts=True)
-        self.n_rows, self.terms = len(rows), terms.astype(np.int32)
-        # One more list, which is empty, answers for all other terms.
-        offsets = ragged.offsets_of(np.append(lengths, 0)).astype(np.int32)
-        weights = rows.values[order].astype(np.float32)
-        self._postings = SparseRows(offsets, rows.owners[order].astype(np.int16), weights)
-        self.maxima = np.append(np.maximum.reduceat(weights, offsets[:-2]), np.float32(0))
+    One more list, which is empty, answers for all other terms.
+    """
+
+    def __init__(self, n_rows: int, terms: np.ndarray, postings: SparseRows):
+        self.n_rows, self.terms = n_rows, terms
+        self._postings = replace(postings, values=postings.values.astype(np.float32, copy=False))
+        maxima = np.maximum.reduceat(self._postings.values, postings.offsets[:-2])
+        self.maxima = np.append(maxima, np.float32(0))
 
     def products(self, queries: SparseRows, lists: np.ndarray) -> np.ndarray:
         """The product of each query with each row; ``lists`` has the list of each query term.
@@ -91,19 +91,38 @@ class _Block:
         products = dense[:, :-1] @ spread
 
         cells = np.flatnonzero((lengths > 0)[queries.terms])
-        terms, firsts = queries.terms[cells], owners[cells] * self.n_rows
-        counts, starts = lengths[terms], self._postings.offsets[lists[terms]]
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _POSTINGS_AT_ONCE)) + 1
-        parts = (np.split(array, cuts) for array in (counts, starts, firsts, queries.values[cells]))
-        for n_postings, start, first, value in zip(*parts, strict=True):
-            followed = ragged.ranges(start, n_postings)
-            slots, addends = np.repeat(first, n_postings), np.repeat(value, n_postings)
-            slots += self._postings.terms.take(followed, mode="wrap")
-            addends *= self._postings.values.take(followed, mode="wrap")
-            np.add.at(products.reshape(-1), slots, addends)
+        counts = lengths.astype(np.int16)[queries.terms[cells]]
+        cells, n_cells = cells[np.argsort(counts, kind="stable")], np.bincount(counts)
+        starts, bounds = self._postings.offsets[lists[queries.terms[cells]]], np.cumsum(n_cells)
+        firsts, values = (owners[cells] * self.n_rows)[:, None], queries.values[cells, None]
+        # Lists of one length are followed together, as the rows of a matrix.
+        for length in np.flatnonzero(n_cells).tolist():
+            places, step = _runs(self._postings.terms, length), 1 + _POSTINGS_AT_ONCE // length
+            weights = _runs(self._postings.values, length)
+            for first in range(bounds[length - 1], bounds[length], step):
+                some = slice(first, min(first + step, bounds[length]))
+                slots, addends = places[starts[some]].astype(np.int64), weights[starts[some]]
+                slots += firsts[some]
+                addends *= values[some]
+                np.add.at(products.reshape(-1), slots.reshape(-1), addends.reshape(-1))
         return products
 
 
+def invert(rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
+    """The terms and the posting lists for a ``Block`` of these rows."""
+    order = np.argsort(rows.terms, kind="stable")
+    terms, lengths = np.unique(rows.terms, return_counts=True)
+    offsets = ragged.offsets_of(np.append(lengths, 0)).astype(np.int32)
+    places = rows.owners[order].astype(np.int16)
+    return terms.astype(np.int32), SparseRows(offsets, places, rows.values[order])
+
+
+def _runs(values: np.ndarray, length: int) -> np.ndarray:
+    """A view whose row ``i`` is the run of values from ``i`` on."""
+    shape = (len(values) - length + 1, length)
+    return np.ndarray(shape, values.dtype, values, strides=values.strides * 2)
+
+
 def _admit(
     best: np.ndarray, best_rows: np.ndarray, queries: np.ndarray, products: np.ndarray, first: int
 ) -> None:

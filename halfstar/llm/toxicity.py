@@ -8,23 +8,26 @@ terms in a vector depend on their density and not on the length of the text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import sql_array
 from halfstar.llm import ragged
 from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
-from halfstar.llm.block_max import BLOCK_SIZE, BlockMaxIndex
+from halfstar.llm.block_max import BLOCK_SIZE, Block, BlockMaxIndex, invert
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.logistic import Logistic, fit_logistic
 from halfstar.llm.ragged import SparseRows
 from halfstar.llm.words import Words, letters, mix, span_hashes
+from halfstar.operators.ordering import with_position
 from halfstar.sources.workspace import materialize, scratch_scope, short_lived_shuffles
 
 THRESHOLD = 0.7
@@ -37,13 +40,23 @@ SCORE_SCHEMA = (
 _STEM_BYTES = (5, 7)
 _N_FOLDS = 5
 _CELLS = [(fold, label) for fold in range(_N_FOLDS) for label in (0, 1)]
-_VOTES_AT_ONCE = 512
 # A vote counts by this power of the cosine, so one at 0.84 weighs half as much as one at 1.
 _VOTE_POWER = 4
 # This much weight always votes clean, so that distant neighbours cannot condemn a text.
 _CLEAN_PRIOR = 0.03
 # A telling term is at least this many times as common among toxic examples as among clean ones.
 _MIN_LIFT = 5
+# The arrays of a block: each entry's id and its members by fold and label, the posting lists, and
+# which postings have a count other than 1, with those counts.
+_PACKED = {
+    "ids": np.int64,
+    "tallies": np.int32,
+    "terms": np.int32,
+    "offsets": np.int32,
+    "places": np.int16,
+    "repeated": np.int32,
+    "counts": np.int32,
+}
 
 
 @dataclass(frozen=True)
@@ -70,18 +83,6 @@ def tf_idf(counts: SparseRows, weights: np.ndarray) -> SparseRows:
     return SparseRows(counts.offsets, counts.terms, values / norms[counts.owners])
 
 
-@dataclass(frozen=True)
-class _Entries:
-    """The distinct vectors of the examples, each with its smallest id.
-
-    ``tallies`` counts each entry's members by fold and label.
-    """
-
-    ids: np.ndarray
-    tallies: np.ndarray
-    counts: SparseRows
-
-
 class Examples:
     """Labelled vectors that vote on their neighbours.
 
@@ -90,18 +91,23 @@ class Examples:
     divided. So no arbitrary few of many copies decide.
     """
 
-    def __init__(self, entries: _Entries, left_out: int, weights: np.ndarray, k: int):
+    def __init__(self, packed: list[dict[str, bytes]], left_out: int, weights: np.ndarray, k: int):
+        """Weigh the counts of ``_packed_blocks``, without the members of one fold."""
         self._weights, self._k = weights, k
-        tallies = entries.tallies[:, np.arange(_N_FOLDS) != left_out].sum(axis=1)
-        rows, sizes = np.flatnonzero(tallies.any(axis=1)), tallies.sum(axis=1)
-        blocks = np.split(rows, range(BLOCK_SIZE, len(rows), BLOCK_SIZE))
-        self._index = BlockMaxIndex(tf_idf(entries.counts.take(some), weights) for some in blocks)
+        blocks, ids, tallies = [], [], []
+        for block in packed:
+            arrays = {name: np.frombuffer(block[name], kind) for name, kind in _PACKED.items()}
+            by_fold = arrays["tallies"].reshape(-1, _N_FOLDS, 2)
+            ids.append(arrays["ids"])
+            tallies.append(by_fold[:, np.arange(_N_FOLDS) != left_out].sum(axis=1))
+            blocks.append(_unit_block(arrays, weights, tallies[-1].any(axis=1)))
         # One more entry, without members, answers for the places that a search leaves empty.
-        self._ids, self._sizes = np.append(entries.ids[rows], 0), np.append(sizes[rows], 0)
-        self._shares = np.append(tallies[rows, 1] / sizes[rows], 0)
+        clean, toxic = np.vstack([*tallies, [0, 0]]).T
+        self._index, self._ids = BlockMaxIndex(blocks), np.concatenate([*ids, [0]])
+        self._sizes, self._shares = clean + toxic, toxic / np.maximum(clean + toxic, 1)
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, pa.Array]:
-        """For each text the toxic share of the weighted votes, as a column, and who cast them."""
+        """For each text the toxic share of the weighted votes, and who cast them."""
         entries, cosines = self._index.search(tf_idf(counts, self._weights), self._k)
         places = np.diff(np.minimum(self._sizes[entries].cumsum(axis=1), self._k), prepend=0)
         weights, shares = places * cosines**_VOTE_POWER / self._k, self._shares[entries]
@@ -111,16 +117,25 @@ class Examples:
             [self._ids[entries][cast], np.minimum(cosines[cast], 1), places[cast], shares[cast]],
             ["example_id", "similarity", "n_votes", "toxic_share"],
         )
-        return toxic_share[:, None], ragged.to_lists(voters, cast.sum(axis=1))
+        return toxic_share, ragged.to_lists(voters, cast.sum(axis=1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and the calibration that turns their votes into a probability."""
+    """The indexed examples, and the calibration that turns their votes into a probability.
+
+    Attributes:
+        idf, telling: see ``_inverse_document_frequencies`` and ``_find_terms``.
+        blocks: the posting lists with their raw counts, which each task weighs for itself.
+    """
 
     vocabulary: Vocabulary
-    examples: Examples
-    calibration: Logistic
+    idf: np.ndarray
+    telling: np.ndarray
+    blocks: Broadcast
+    k: int
+    calibration: Logistic | None = None
+    _weighed: dict[int, Examples] = field(default_factory=dict, init=False, repr=False)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that ``text`` is toxic, and ``evidence``, the voters.
@@ -139,8 +154,18 @@ class ToxicityModel:
         return scored.where(~is_toxic).select("row.*")
 
     def _score(self, texts: pa.Array) -> Columns:
-        votes, evidence = self.examples.vote(self.vocabulary.count(texts))
-        return {"score": self.calibration.probability(votes), "evidence": evidence}
+        votes, evidence = self._vote(texts, left_out=_N_FOLDS)
+        return {"score": self.calibration.probability(votes[:, None]), "evidence": evidence}
+
+    def _vote_on_fold(self, examples: pa.RecordBatch) -> Columns:
+        votes, _ = self._vote(examples["text"], left_out=examples["fold"][0].as_py())
+        return {"vote": votes, "label": examples["label"]}
+
+    def _vote(self, texts: pa.Array, left_out: int) -> tuple[np.ndarray, pa.Array]:
+        if left_out not in self._weighed:
+            weights = np.where(self.telling >> left_out & 1, TELLING_WEIGHT * self.idf, self.idf)
+            self._weighed[left_out] = Examples(self.blocks.value, left_out, weights, self.k)
+        return self._weighed[left_out].vote(self.vocabulary.count(texts))
 
 
 def fit_toxicity(
@@ -163,22 +188,12 @@ def fit_toxicity(
         sample = _with_folds(sample, max_bytes)
         vocabulary, telling = _find_terms(sample)
         idf = _inverse_document_frequencies(docs, vocabulary)
-        entries = _collect_entries(sample, vocabulary)
-
-    def without(fold: int) -> Examples:
-        weights = np.where(telling >> fold & 1, TELLING_WEIGHT * idf, idf).astype(np.float32)
-        return Examples(entries, fold, weights, k)
-
-    def votes_on(fold: int) -> np.ndarray:
-        """A row of vote and label for each example of a fold."""
-        rows, others = np.flatnonzero(entries.tallies[:, fold].any(axis=1)), without(fold)
-        batches = np.array_split(rows, 1 + len(rows) // _VOTES_AT_ONCE)
-        votes = np.concatenate([others.vote(entries.counts.take(some))[0] for some in batches])
-        both = np.column_stack([votes.repeat(2), np.tile([0, 1], len(rows))])
-        return both.repeat(entries.tallies[rows, fold].ravel(), axis=0)
-
-    voted = np.vstack([votes_on(fold) for fold in range(_N_FOLDS)])
-    return ToxicityModel(vocabulary, without(_N_FOLDS), fit_logistic(voted[:, :1], voted[:, 1]))
+        blocks = docs.sparkSession.sparkContext.broadcast(_packed_blocks(sample, vocabulary))
+        model = ToxicityModel(vocabulary, idf, telling, blocks, k)
+        by_fold = sample.repartitionById(_N_FOLDS, F.col("fold").cast("int"))
+        voted = map_texts(by_fold, model._vote_on_fold, "vote DOUBLE, label INT").toArrow()
+    votes, toxic = (column.to_numpy() for column in voted.columns)
+    return replace(model, calibration=fit_logistic(votes[:, None], toxic))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +256,7 @@ def _find_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     bits = sum(F.when(is_telling(fold), 1 << fold).otherwise(0) for fold in range(_N_FOLDS + 1))
     totals = counted.agg(*[F.sum(name).alias(name) for name in names])
     terms = totals.select("term", bits.cast("byte").alias("bits")).toArrow().sort_by("term")
-    return Vocabulary(terms["term"].to_numpy()), np.append(terms["bits"].to_numpy(), 0)
+    return Vocabulary(terms["term"].to_numpy()), np.append(terms["bits"].to_numpy(), np.int8(0))
 
 
 def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) -> Column:
@@ -259,8 +274,21 @@ def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) ->
     return (toxic * n_clean > _MIN_LIFT * clean * n_toxic) & (ratio > math.log(n_examples))
 
 
-def _collect_entries(sample: DataFrame, vocabulary: Vocabulary) -> _Entries:
-    """In order of label and commonest term, which brings the texts of a language together."""
+def _packed_blocks(sample: DataFrame, vocabulary: Vocabulary) -> list[dict[str, bytes]]:
+    """The entries' posting lists, as the arrays that ``_PACKED`` names, built block by block.
+
+    Entries are in order of label and commonest term, which brings a language's texts together.
+    """
+
+    def pack(entries: pa.Table) -> pa.Table:
+        entries = entries.sort_by("position")
+        (axes, lengths), (counts, _) = map(ragged.from_lists, (entries["axes"], entries["counts"]))
+        terms, postings = invert(SparseRows(ragged.offsets_of(lengths), axes, counts))
+        repeated = np.flatnonzero(postings.values > 1)
+        arrays = [entries["id"].to_numpy(), ragged.from_lists(entries["tallies"])[0], terms]
+        arrays += [postings.offsets, postings.terms, repeated, postings.values[repeated]]
+        typed = zip(arrays, _PACKED.values(), strict=True)
+        return pa.table([[array.astype(kind).tobytes()] for array, kind in typed], list(_PACKED))
 
     def count(texts: pa.Array) -> Columns:
         counts = vocabulary.count(texts)
@@ -276,11 +304,20 @@ def _collect_entries(sample: DataFrame, vocabulary: Vocabulary) -> _Entries:
         F.min("doc_id").alias("id"), F.max("label").alias("label"), tallies.alias("tallies")
     )
     commonest = F.array_max(F.arrays_zip("counts", "axes"))["axes"]
-    table = merged.orderBy("label", commonest, F.size("axes"), "id").toArrow()
-    (axes, lengths), (counts, _) = map(ragged.from_lists, (table["axes"], table["counts"]))
-    by_fold = ragged.from_lists(table["tallies"])[0].reshape(-1, _N_FOLDS, 2)
-    vectors = SparseRows(ragged.offsets_of(lengths), axes, counts)
-    return _Entries(table["id"].to_numpy(), by_fold, vectors)
+    ordered = with_position(merged, ["label", commonest, F.size("axes"), "id"])
+    blocks = ordered.withColumn("block", F.ceil(F.col("position") / BLOCK_SIZE)).groupBy("block")
+    packed = blocks.applyInArrow(pack, ", ".join(f"{name} BINARY" for name in _PACKED))
+    return sorted((block.asDict() for block in packed.toLocalIterator()), key=itemgetter("ids"))
+
+
+def _unit_block(arrays: dict[str, np.ndarray], weights: np.ndarray, present: np.ndarray) -> Block:
+    """A block of unit TF-IDF vectors, in which those of absent entries are zero."""
+    terms, offsets, places = arrays["terms"], arrays["offsets"], arrays["places"]
+    values = weights[terms].repeat(np.diff(offsets[:-1])).astype(float)
+    values[arrays["repeated"]] *= np.sqrt(arrays["counts"])
+    norms = np.sqrt(np.bincount(places, values**2, len(present)))
+    values *= (present / np.maximum(norms, np.finfo(np.float32).tiny))[places]
+    return Block(len(present), terms, SparseRows(offsets, places, values))
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -297,4 +334,4 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np
     frequencies = np.ones(last + 1)
     frequencies[axes.to_numpy()] = counts.to_numpy()
     n_documents, frequencies[last] = frequencies[last], 1
-    return np.log1p(n_documents / frequencies)
+    return np.log1p(n_documents / frequencies).astype(np.float32)

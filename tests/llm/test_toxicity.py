@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.llm import ragged, toxicity
-from halfstar.llm.block_max import BlockMaxIndex
+from halfstar.llm.block_max import Block, BlockMaxIndex, invert
 from halfstar.llm.toxicity import TELLING_WEIGHT, THRESHOLD, fit_toxicity
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, labels, prose, sentence, with_clashing_columns
@@ -38,7 +38,8 @@ def sparse(dense: np.ndarray) -> ragged.SparseRows:
 def test_block_max_search_equals_brute_force_even_with_ties(n_rows):
     rng = np.random.default_rng(n_rows)
     rows, queries = (rng.choice(4, (n, 30), p=[0.88, 0.04, 0.04, 0.04]) for n in (n_rows, 90))
-    index = BlockMaxIndex(sparse(rows[first : first + 64] / 1.0) for first in range(0, n_rows, 64))
+    parts = [sparse(rows[first : first + 64] / 1.0) for first in range(0, n_rows, 64)]
+    index = BlockMaxIndex(Block(len(part), *invert(part)) for part in parts)
     found, scores = index.search(sparse(queries / 1.0), 5)
     products = np.pad(queries @ rows.T, ((0, 0), (0, 5)))
     np.testing.assert_array_equal(scores, -np.sort(-products)[:, :5])
