@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
 from halfstar.llm.batches import Columns, unused_name, with_text_columns
-from halfstar.llm.bloom import may_be_among
+from halfstar.llm.bloom import BloomFilter, may_be_among
 from halfstar.llm.corpus import row_identity
 from halfstar.llm.words import NOT_SPACE, Words, mix
 from halfstar.operators.joins import KeyProfile, lookup
@@ -98,11 +98,13 @@ class ShingleSets:
         return cls(width, texts, rows, sets)
 
     def sketches(self) -> DataFrame:
-        """``key, size, sketch`` of every set that is not empty."""
-        copied = materialize(self.sets.where("n_rows > 1").select(*_FINGERPRINT, "key"))
-        firsts = part_of(copied, copied.withColumnRenamed("key", "first"))
-        rows = lookup(self.rows.where("size > 0"), firsts, _FINGERPRINT)
-        return rows.where("first IS NULL OR first = key").select("key", "size", "sketch")
+        """``key, size, sketch`` of every set that is not empty. Only likely copies are shuffled."""
+        copied = self.sets.where("n_rows > 1").select(*_FINGERPRINT, F.col("key").alias("first"))
+        copied, rows = materialize(copied), self.rows.where("size > 0")
+        doubtful = BloomFilter.of(copied, "high").may_contain(F.col("high"))
+        firsts = lookup(rows.where(doubtful), copied, _FINGERPRINT)
+        firsts = firsts.where("first IS NULL OR first = key").drop("first")
+        return rows.where(~doubtful).union(firsts).select("key", "size", "sketch")
 
     def tokens(self, keys: DataFrame) -> DataFrame:
         """``key, size, tokens`` of the sets that ``keys`` names, by reading the texts again."""
