@@ -42,12 +42,10 @@ class KeyProfile:
 
     def relevant(self, table: DataFrame) -> DataFrame:
         """If the rows are few, such as a stream's batch, only the part of ``table`` they name."""
-        limit, (n_rows, _) = broadcast_limit(table.sparkSession), self._inspection
-        values = self._rows.select(*self._keys)
-        clearly_many = limit < 0 or n_rows > max(limit / 8, _SAMPLING_ERROR)
-        if self._count or clearly_many or measured_bytes(values) > limit:
+        if not self._are_few:
             return table
-        return _join(table, F.broadcast(values.distinct()), self._keys, "left_semi")
+        values = self._rows.select(*self._keys).distinct()
+        return _join(table, F.broadcast(values), self._keys, "left_semi")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot value one of that value's salts."""
@@ -67,6 +65,13 @@ class KeyProfile:
         marked = rows.join(F.broadcast(self._hot_values), self._hash() == F.col("_hot"), "left")
         return marked.select(*rows.columns, salt(F.coalesce("_n_salts", F.lit(1))).alias(_SALT))
 
+    @cached_property
+    def _are_few(self) -> bool:
+        limit, (n_rows, _) = broadcast_limit(self._rows.sparkSession), self._inspection
+        if self._count or limit < 0 or n_rows > max(limit / 8, _SAMPLING_ERROR):
+            return False
+        return measured_bytes(self._rows.select(*self._keys)) <= limit
+
     @cached_property
     def _hot_values(self) -> DataFrame | None:
         """The hash of each hot value, and a number of salts in proportion to its rows."""
