@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Columns, valid_text, with_text_columns
+from halfstar.llm.bloom import may_be_among
 from halfstar.llm.html_blocks import ARTICLE, FURNITURE, SUSPECT, UNDECLARED, parse_blocks
 from halfstar.llm.repeats import covered_words, likely_repeats
 from halfstar.operators.joins import lookup
@@ -32,7 +33,7 @@ def extract_main_text(
     """``page_id, url, text, n_repeated_blocks, n_marked_blocks`` from ``page_id, url, html``.
 
     ``text`` has the kept blocks in page order, one per line; it is empty for null or empty html.
-    The counts are of the blocks that go as repeats, and of the further ones that the markup
+    The counts are of the blocks that only repetition exposes, and of those that the markup
     declares to be furniture. Repeated rows all stay, further input columns are ignored, and no
     rows give no rows. If a repeated slot ties with another for the most words of its own, the
     host's pages are taken for near copies, and what they share stays.
@@ -105,7 +106,7 @@ def _slots(blocks: DataFrame) -> DataFrame:
 
 
 def _template_blocks(suspects: DataFrame, covered: DataFrame, slots: DataFrame) -> DataFrame:
-    """``slot, block`` of the boilerplate that repeats expose."""
+    """``slot, block`` of the boilerplate that the markup does not declare."""
     block = ["slot", "block", "n_words"]
     tallies = suspects.groupBy(*block, "start", "passage").agg(F.count("*").alias("n_copies"))
     tallies = tallies.join(covered.hint("merge"), "passage").groupBy(*block, "n_copies")
@@ -115,30 +116,30 @@ def _template_blocks(suspects: DataFrame, covered: DataFrame, slots: DataFrame)
     is_body = F.col("role").isin(UNDECLARED, ARTICLE, SUSPECT)
     n_own = F.col("n_words") - F.zeroifnull("n_covered")
     is_template = F.zeroifnull("n_covered") >= _TEMPLATE_SLOT * F.col("n_words")
-    judged = slots.join(coverage, "slot", "left")
+    judged = slots.where(is_body).join(coverage, "slot", "left")
     judged = materialize(judged.withColumns({"n_own": n_own, "is_template": is_template}))
     # If even the slot with the most words of its own is mostly repeats, the articles are near
     # copies of each other, and what they share is no template.
     near_copies = F.max(F.struct("n_own", "is_template"))["is_template"].alias("near_copies")
-    hosts = materialize(judged.where(is_body).groupBy("host").agg(near_copies))
+    hosts = materialize(judged.groupBy("host").agg(near_copies))
     beyond_doubt = (F.col("role") == UNDECLARED) & (F.col("n_own") == 0)
-    is_likely = is_body & F.col("is_template") | (F.col("role") == SUSPECT)
-    templates = lookup(judged, hosts, "host").where(
-        is_likely & (~F.col("near_copies") | beyond_doubt) | (F.col("role") == FURNITURE)
-    )
+    likely = judged.where(F.col("is_template") | (F.col("role") == SUSPECT))
+    templates = lookup(likely, hosts, "host").where(~F.col("near_copies") | beyond_doubt)
     repeated = tallies.where(F.col("n_covered") >= _REPEATED_BLOCK * F.col("n_words"))
     return repeated.join(templates, "slot", "left_semi").select("slot", "block")
 
 
 def _without(parsed: DataFrame, found: DataFrame) -> DataFrame:
-    """The pages less the blocks ``found`` and the remaining furniture."""
+    """The pages less their furniture and the blocks ``found``. Untouched ones need no shuffle."""
+    touched = may_be_among(F.col("key"), found, "key")
     # Lists of positions can be far larger than their files, so they are not broadcast.
-    pages = parsed.join(found.hint("merge"), "key", "left")
+    joined = parsed.where(touched).join(found.hint("merge"), "key", "left")
+    pages = joined.unionByName(parsed.where(~touched), allowMissingColumns=True)
     blocks, repeated = F.col("blocks"), F.coalesce("repeated", F.array())
     positions = F.array_except(F.transform(blocks, lambda _, position: position), repeated)
     left = F.transform(positions, lambda position: blocks[position])
     kept = F.filter(left, lambda block: block["role"] != FURNITURE)
-    marked = F.filter(left["role"], lambda role: role == FURNITURE)
+    marked = F.filter(blocks["role"], lambda role: role == FURNITURE)
     return pages.select(
         "page_id",
         "url",

@@ -79,7 +79,7 @@ def test_names_and_nesting_do_not_mislead(html):
     assert [block.text for block in parse_blocks(html) if block.role != FURNITURE] == [STORY]
 
 
-def test_repeats_decide_what_the_markup_only_hints_at_and_come_before_it(spark):
+def test_repeats_decide_what_the_markup_only_hints_at(spark):
     def page(number: int) -> str:
         hinted = f"<p>{sentence(50 + number, 40)}<p>Follow us for more of the same"
         return (
@@ -88,7 +88,7 @@ def test_repeats_decide_what_the_markup_only_hints_at_and_come_before_it(spark):
         )
 
     found = extract_main_text(pages(spark, [(i, "//a.example", page(i)) for i in range(4)]))
-    expected = [(i, f"{sentence(i, 60)}\n{sentence(50 + i, 40)}", 2, 1) for i in range(4)]
+    expected = [(i, f"{sentence(i, 60)}\n{sentence(50 + i, 40)}", 1, 2) for i in range(4)]
     assert_rows(found.drop("url"), expected)
 
 
