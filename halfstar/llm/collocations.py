@@ -6,19 +6,17 @@ although its first word alone would predict the rest well.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import valid_text
 from halfstar.llm.phrase_tree import MEMORY_BUDGET, PhraseCounts, count_phrases
 from halfstar.operators.joins import KeyProfile, lookup
-from halfstar.sources.sizes import size_of
+from halfstar.operators.ordering import with_position_in_group
 from halfstar.sources.workspace import materialize
 
 NO_LANGUAGE = "und"
 
-# One task of the ranking merges the best phrases of about this many others.
-_FAN_IN = 256
 # The columns for the two parts of a cut, and for their counts.
 _SIDES = (("head", "l"), ("tail", "r"))
 
@@ -66,8 +64,10 @@ class CollocationMiner:
         weakest = F.min(F.struct("score", "cut", "l", "r")).alias("weakest")
         phrases = cuts.groupBy("lang", "phrase", "a", "n").agg(weakest).select("*", "weakest.*")
         standing = phrases.join(subsumed.hint("merge"), ["lang", "phrase"], "left_anti")
-        ranked = _best(standing.drop("weakest"), self.top, size_of(counts.phrases).n_rows)
-        return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut")
+        best_first = [F.desc("score"), F.desc("a"), "phrase"]
+        ranked = with_position_in_group(materialize(standing.drop("weakest")), "lang", best_first)
+        listed = ranked.withColumnRenamed("position", "rank").where(F.col("rank") <= self.top)
+        return listed.select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut")
 
 
 def _scored_cuts(counts: PhraseCounts) -> DataFrame:
@@ -95,15 +95,3 @@ def _scored_cuts(counts: PhraseCounts) -> DataFrame:
 def _exact(count: str) -> Column:
     """A count as a decimal, whose products have room for 38 digits."""
     return F.col(count).cast("decimal(17, 0)")
-
-
-def _best(phrases: DataFrame, top: int, n_phrases: int) -> DataFrame:
-    """Each language's first phrases with their ``rank``, by a tournament among parts of it."""
-    order, n_parts = (F.desc("score"), F.desc("a"), "phrase"), -(-n_phrases // max(top, 1))
-    while True:
-        n_parts = max(-(-n_parts // _FAN_IN), 1)
-        part = F.pmod(F.xxhash64("phrase"), F.lit(n_parts))
-        rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
-        phrases = phrases.withColumn("rank", rank).where(F.col("rank") <= top)
-        if n_parts == 1:
-            return phrases.withColumn("rank", F.col("rank").cast("long"))

@@ -66,7 +66,7 @@ class _Suffixes:
     """
 
     words: Words
-    languages: pa.Array
+    languages: pa.DictionaryArray
     firsts: np.ndarray
     lengths: np.ndarray
     depths: np.ndarray
@@ -77,7 +77,7 @@ class _Suffixes:
         return _Suffixes(self.words, self.languages, *(array[which] for array in arrays))
 
     @property
-    def language(self) -> pa.Array:
+    def language(self) -> pa.DictionaryArray:
         return self.languages.take(self.words.owners[self.firsts])
 
     def under(self, roots: BloomFilter) -> "_Suffixes":
@@ -147,7 +147,7 @@ class _Top:
         texts = suffixes.spelled(suffixes.lengths)
         codes, examples = _distinct(suffixes.language, texts)
         suffixes = suffixes.take(examples)
-        languages = pc.dictionary_encode(suffixes.language).indices.to_numpy()
+        languages = suffixes.language.indices.to_numpy()
         order = np.lexsort((suffixes.prefixes, languages))
         groups = np.searchsorted(routes.starts, suffixes.prefixes[order], "right")
         firsts = np.flatnonzero(np.diff(groups, prepend=-1) | np.diff(languages[order], prepend=-1))
@@ -178,7 +178,8 @@ class _Top:
             depths[going] += 1
             going = going[lengths[going] > depth]
             prefixes[going] = _extended(prefixes[going], words.hashes[firsts[going] + depth])
-        suffixes = _Suffixes(words, batch["lang"], firsts, lengths, depths, prefixes)
+        languages = pc.dictionary_encode(batch["lang"])
+        suffixes = _Suffixes(words, languages, firsts, lengths, depths, prefixes)
         return suffixes.take(depths <= lengths)
 
 
@@ -301,9 +302,9 @@ def _extended(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(prefixes.view(np.uint64) * GOLDEN + words).view(np.int64)
 
 
-def _distinct(languages: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(languages: pa.DictionaryArray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct pairs of language and text, and give a position at which each stands."""
-    first, second = (pc.dictionary_encode(part).indices.to_numpy() for part in (languages, texts))
+    first, second = (part.indices.to_numpy() for part in (languages, pc.dictionary_encode(texts)))
     codes, pairs = pd.factorize(first.astype(np.int64) * len(texts) + second)
     examples = np.empty(len(pairs), np.int64)
     examples[codes] = np.arange(len(codes))

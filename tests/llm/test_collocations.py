@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from halfstar.llm import collocations, phrase_tree
+from halfstar.llm import phrase_tree
 from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.collocations import CollocationMiner
 from halfstar.llm.collocations_sql import PHRASE_COLLOCATIONS
@@ -65,8 +65,7 @@ def test_no_group_exceeds_the_budget(spark):
 
 
 @pytest.mark.parametrize(("min_count", "top", "percent"), [(100, 2000, 100), (3, 40, 60)])
-def test_the_ranking_equals_brute_force(spark, monkeypatch, min_count, top, percent):
-    monkeypatch.setattr(collocations, "_FAN_IN", 8)
+def test_the_ranking_equals_brute_force(spark, min_count, top, percent):
     docs = with_clashing_columns(small_table(spark, corpus(), DOCS))
     found = CollocationMiner(5, min_count, top, percent).mine(docs)
     assert_rows(found, brute_force.collocations(corpus(), min_count, top, percent))
