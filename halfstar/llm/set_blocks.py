@@ -62,9 +62,12 @@ def undecided_blocks(entries: DataFrame, records: DataFrame, threshold: float) -
 def links_within(blocks: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
     """``a, b, similarity``: enough links to join all groups that have similar sets in a block."""
     weight = F.col("size") + _TOKENS_PER_SET
+    outsiders = F.sum(F.when(F.col("is_outsider"), weight))
+    # Few outsiders are cheap to copy, so their tiles can be narrower and more numerous.
+    width = F.least(F.greatest(outsiders, F.lit(TILE_TOKENS // 8)), F.lit(TILE_TOKENS))
     shapes = blocks.groupBy("block").agg(
-        F.ceil(F.sum(F.when(F.col("is_outsider"), weight)) / TILE_TOKENS).alias("n_rows"),
-        F.ceil(F.sum(weight) / TILE_TOKENS).alias("n_columns"),
+        F.ceil(outsiders / TILE_TOKENS).alias("n_rows"),
+        F.ceil(F.sum(weight) / width).alias("n_columns"),
         (F.min("group") < F.max("group")).alias("is_mixed"),
     )
     row, column, n_columns = F.col("row"), F.col("column"), F.col("n_columns")
