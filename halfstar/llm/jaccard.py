@@ -30,11 +30,11 @@ from halfstar.llm.shingles import (
     NearDuplicates,
     ShingleSets,
     as_ratio,
+    profile_of_ends,
     similar_pairs,
     with_both_ends,
     with_group,
 )
-from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.sources.sizes import part_of, size_of
 from halfstar.sources.workspace import (
     materialize,
@@ -99,7 +99,8 @@ class JaccardJoin:
 
     def _linkable(self, sets: ShingleSets) -> DataFrame:
         """The sets that are not known to have a whole prefix of tokens to themselves."""
-        probes = sets.sketches().select("key", F.explode("sketch").alias("token"))
+        firsts = sets.rows.join(sets.sets, "key", "left_semi")
+        probes = firsts.select("key", F.explode("sketch").alias("token"))
         owned = probes.groupBy("token").agg(F.min("key").alias("key"), F.count("*").alias("n"))
         alone = owned.where("n = 1").groupBy("key").agg(F.count("*").alias("n_alone"))
         counted = sets.sets.where("size > 0").join(alone, "key", "left")
@@ -114,10 +115,9 @@ class JaccardJoin:
         linkable = sets.tokens(self._linkable(sets))
         cells = linkable.select("key", F.explode("tokens").alias("token"))
         shared = materialize(cells.groupBy("token").count().where("count > 1"))
-        profile = KeyProfile(shared, "token", count="count")
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
         records = (
-            lookup(cells, shared, "token", "inner", profile=profile)
+            cells.join(shared, "token")
             .repartition("key")
             .groupBy("key")
             .agg(by_rarity.alias("tokens"), _parity(F.col("token")).alias("parity"))
@@ -183,9 +183,10 @@ class JaccardJoin:
         ]
         if not size_of(pairs := materialize(pairs)).n_rows:
             return part_of(pairs, pairs.withColumn("similarity", F.lit(1.0)))
-        compared = with_both_ends(pairs, records, "other_prefixes")
-        passed = materialize(compared.where(reduce(and_, overlaps)).select("a", "b"))
-        return materialize(similar_pairs(passed, records, self.threshold))
+        profile = profile_of_ends(pairs)
+        passed = with_both_ends(pairs, records, profile, "other_prefixes")
+        passed = passed.where(reduce(and_, overlaps))
+        return materialize(similar_pairs(passed, records, self.threshold, profile))
 
     def _prefix_length(self, size: Column) -> Column:
         above, below = as_ratio(self.threshold)
@@ -205,7 +206,6 @@ def _in_mixed_company(entries: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
     tokens = parts.groupBy("token").agg(
-        F.sum("n").alias("n"),
         (F.sum("n") - F.max("n")).alias("n_outsiders"),
         F.max_by("group", "n").alias("largest"),
         F.min("size").alias("min_size"),
@@ -213,8 +213,7 @@ def _in_mixed_company(entries: DataFrame) -> DataFrame:
         F.ceil((F.sum("n") - F.max("n")) / _TILE_SIDE).alias("n_rows"),
         F.ceil(F.sum("n") / _TILE_SIDE).alias("n_columns"),
     )
-    mixed = materialize(tokens.where("n_rows > 0"))
-    met = lookup(entries, mixed, "token", "inner", profile=KeyProfile(mixed, "token", count="n"))
+    met = entries.join(materialize(tokens.where("n_rows > 0")), "token")
     return materialize(met.where("reach >= min_size AND size <= max_reach"))
 
 
@@ -229,9 +228,8 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     """Pair the sets that have a token with the one that has the most room to spare after it."""
     ranked = F.struct(F.expr("reach / size").alias("room"), "key", "size", "reach")
     hubs = entries.groupBy("token").agg(F.max(ranked).alias("hub"), F.count("*").alias("n"))
-    hubs = materialize(hubs.where("n > 1").withColumnRenamed("hub", "b"))
-    own = entries.select("token", F.struct("key", "size", "reach").alias("a"))
-    met = lookup(own, hubs, "token", "inner", profile=KeyProfile(hubs, "token", count="n"))
+    hubs = materialize(hubs.where("n > 1").select("token", "hub.*"))
+    met = entries.alias("a").join(hubs.alias("b"), "token")
     return _pairs(met.where("a.key != b.key AND a.size <= b.reach AND b.size <= a.reach"))
 
 

@@ -103,8 +103,8 @@ class LshForest:
     def regions(self, entries: DataFrame) -> DataFrame:
         """Add each entry's ``region``: its shortest prefix with at most ``region_size`` sets.
 
-        ``entries`` has ``bucket`` (the root), ``n`` (its number of sets), ``path`` and ``key``.
-        More sets than that with one whole label are dealt into regions of about that size.
+        ``entries`` has ``bucket`` (the root), ``n`` (at least its number of sets), ``path`` and
+        ``key``. More sets than that with one label are dealt into regions of about that size.
         """
         entries = entries.withColumn("region", F.col("bucket"))
         is_crowded = F.col("n") > self.region_size
@@ -122,14 +122,22 @@ class LshForest:
         return settled.unionByName(crowded.withColumn("region", F.xxhash64("region", part)))
 
     def _entries_in_company(self, sets: ShingleSets) -> DataFrame:
-        """``key, size, bucket, path, n`` for each set and tree in which it shares its root."""
+        """``key, size, bucket, path, n`` for each set and tree in which it shares its root.
+
+        ``n`` counts the root's documents. Copies are left out last, so that no label is shuffled
+        unless its root is likely to have several sets.
+        """
         halves = (F.slice("sketch", start, self.n_trees) for start in (1, self.n_trees + 1))
         labels = F.inline(F.arrays_zip(*halves)).alias("bucket", "path")
-        entries = sets.sketches().select("key", "size", labels)
-        shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+        entries = sets.rows.where("size > 0").select("key", "size", "high", labels)
+        roots = entries.groupBy("bucket").agg(
+            F.count("*").alias("n"), (F.min("high") < F.max("high")).alias("is_shared")
+        )
+        shared = materialize(roots.where("is_shared").drop("is_shared"))
         likely = entries.where(BloomFilter.of(shared, "bucket").may_contain(F.col("bucket")))
+        firsts = likely.drop("high").join(sets.sets.select("key").distinct(), "key")
         profile = KeyProfile(shared, "bucket", count="n")
-        return lookup(likely, shared, "bucket", "inner", profile=profile)
+        return lookup(firsts, shared, "bucket", "inner", profile=profile)
 
     def _candidates(self, entries: DataFrame) -> DataFrame:
         """At most ``n_neighbours + 1`` pairs ``a, b`` per set."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import ragged
 from halfstar.llm.batches import Columns, unused_name, with_text_columns
-from halfstar.llm.bloom import BloomFilter, may_be_among
+from halfstar.llm.bloom import may_be_among
 from halfstar.llm.corpus import row_identity
 from halfstar.llm.words import NOT_SPACE, Words, mix
 from halfstar.operators.joins import KeyProfile, lookup
@@ -97,15 +97,6 @@ class ShingleSets:
         sets = materialize(sets.select(*_FINGERPRINT, "n_rows", "first.identity", "first.key"))
         return cls(width, texts, rows, sets)
 
-    def sketches(self) -> DataFrame:
-        """``key, size, sketch`` of every set that is not empty. Only likely copies are shuffled."""
-        copied = self.sets.where("n_rows > 1").select(*_FINGERPRINT, F.col("key").alias("first"))
-        copied, rows = materialize(copied), self.rows.where("size > 0")
-        doubtful = BloomFilter.of(copied, "high").may_contain(F.col("high"))
-        firsts = lookup(rows.where(doubtful), copied, _FINGERPRINT)
-        firsts = firsts.where("first IS NULL OR first = key").drop("first")
-        return rows.where(~doubtful).union(firsts).select("key", "size", "sketch")
-
     def tokens(self, keys: DataFrame) -> DataFrame:
         """``key, size, tokens`` of the sets that ``keys`` names, by reading the texts again."""
         width = self.width
@@ -174,23 +165,32 @@ def with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "key")).drop("root")
 
 
-def with_both_ends(pairs: DataFrame, records: DataFrame, *columns: str) -> DataFrame:
+def profile_of_ends(pairs: DataFrame) -> KeyProfile:
+    """The sets that are paired with many others. It also serves for any part of the pairs."""
+    return KeyProfile(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key")
+
+
+def with_both_ends(
+    pairs: DataFrame, records: DataFrame, profile: KeyProfile, *columns: str
+) -> DataFrame:
     """Add columns of the ``records`` of both ends of each pair, as ``a_NAME`` and ``b_NAME``.
 
     The tokens of near copies compress very well, so records are broadcast only on their size in
     memory. Otherwise a set that is paired with many others is spread over many tasks.
     """
-    table, joined = part_of(records, records.select("key", *columns)), pairs
+    table = part_of(records, records.select("key", *columns))
     for end in "ab":
-        profile = KeyProfile(pairs.select(F.col(end).alias("key")), "key")
-        joined = lookup(joined.withColumnRenamed(end, "key"), table, "key", profile=profile)
-        joined = joined.withColumnsRenamed({"key": end} | {c: f"{end}_{c}" for c in columns})
-    return joined
+        pairs = lookup(pairs.withColumnRenamed(end, "key"), table, "key", profile=profile)
+        pairs = pairs.withColumnsRenamed({"key": end} | {c: f"{end}_{c}" for c in columns})
+    return pairs
 
 
-def similar_pairs(pairs: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(
+    pairs: DataFrame, records: DataFrame, threshold: float, profile: KeyProfile | None = None
+) -> DataFrame:
     """``a, b, similarity`` of the pairs that reach the threshold, from ``size`` and ``tokens``."""
-    compared = with_both_ends(pairs.select("a", "b"), records, "size", "tokens")
+    profile = profile or profile_of_ends(pairs)
+    compared = with_both_ends(pairs.select("a", "b"), records, profile, "size", "tokens")
     common = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
     both, (above, below) = F.col("a_size") + F.col("b_size"), as_ratio(threshold)
     linked = compared.where(common * (above + below) >= both * above)
