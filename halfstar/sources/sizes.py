@@ -97,7 +97,7 @@ def _variable_columns(table: DataFrame) -> dict[str, DataType]:
 
 def _metrics(table: DataFrame) -> list[Column]:
     contents = [
-        F.sum(_content(F.col(quoted(name)), kind)).alias(f"content_{number}")
+        F.sum(content_bytes(F.col(quoted(name)), kind)).alias(f"content_{number}")
         for number, (name, kind) in enumerate(_variable_columns(table).items())
     ]
     return [F.count(F.lit(1)).alias("n_rows"), *contents]
@@ -108,7 +108,7 @@ def _size_from(table: DataFrame, metrics: Mapping[str, int | None]) -> TableSize
     return TableSize(metrics["n_rows"], {name: metrics[f"content_{i}"] or 0 for i, name in names})
 
 
-def _content(value: Column, kind: DataType) -> Column:
+def content_bytes(value: Column, kind: DataType) -> Column:
     """The bytes that a value takes beyond its own slot."""
     zero = F.lit(0).cast("long")
     match kind:
@@ -117,12 +117,13 @@ def _content(value: Column, kind: DataType) -> Column:
         case ArrayType(elementType=inner):
             content = F.array_size(value).cast("long") * _SLOT_BYTES
             if isinstance(inner, _VARIABLE_TYPES):
-                content += F.aggregate(value, zero, lambda n, item: n + _content(item, inner))
+                content += F.aggregate(value, zero, lambda n, x: n + content_bytes(x, inner))
         case MapType():
-            keys = _content(F.map_keys(value), ArrayType(kind.keyType))
-            content = keys + _content(F.map_values(value), ArrayType(kind.valueType))
+            keys = content_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + content_bytes(F.map_values(value), ArrayType(kind.valueType))
         case StructType():
-            content = sum((_content(value[f.name], f.dataType) + _SLOT_BYTES for f in kind), zero)
+            fields = (content_bytes(value[f.name], f.dataType) + _SLOT_BYTES for f in kind)
+            content = sum(fields, zero)
         case _:
             return zero
     return F.coalesce(content, zero)
