@@ -4,19 +4,17 @@ Rows that are close in all the columns at once end up in the same files, so that
 one of them can skip files by their minimum and maximum.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, product
+from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from halfstar.functions.columns import array_of
+from halfstar.llm.runs import cut_runs, equal_part, with_sums_before
 from halfstar.llm.spans import let
-from halfstar.operators.ordering import PARTITION_BIT
-from halfstar.sources.workspace import materialize, short_lived_shuffles
+from halfstar.sources.workspace import materialize
 
 # The curve's table has d * 4^d entries, and each further dimension weakens pruning on all others.
 MAX_DIMENSIONS = 6
@@ -29,6 +27,7 @@ def assign_shards(
     weight: Column | None = None,
     tie_break: Sequence[Column | str] = (),
     bits: int = 8,
+    range_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot`` (from 0 within the shard, no gaps).
 
@@ -39,23 +38,21 @@ def assign_shards(
     They may span tasks and shards, so a value that fills much of the table unbalances nothing.
     Every row stays, repeated ones too. With fewer rows than shards, some shards are empty. Input
     columns with the three names are replaced.
+
+    The cuts are found on the keys alone. The rows are then shuffled once, in ranges of about
+    ``range_bytes`` at most. They are read three times and must be the same each time.
     """
     if not (1 <= len(dimensions) <= MAX_DIMENSIONS and 1 <= bits <= 10 and n_shards >= 1):
         raise ValueError(f"need 1 to {MAX_DIMENSIONS} dimensions, 1 to 10 bits and a shard")
-    placed = rows.select(
-        F.struct("*").alias("row"),
+    key = F.struct(
         hilbert_index(_quantise(rows, dimensions, 1 << bits), bits).alias("curve_index"),
         F.struct(*tie_break, F.lit(0)).alias("tie"),
         F.greatest(F.lit(1), F.lit(1) if weight is None else weight).cast("long").alias("weight"),
     )
-    with short_lived_shuffles(rows.sparkSession):
-        ordered, total = _in_order(placed, "curve_index", "tie")
-    cut = ordered.withColumn("shard", _part(F.col("before"), n_shards, total))
-    firsts = cut.groupBy("shard").agg(F.min("position").alias("first"))
-    added = ["curve_index", "shard", "slot"]
+    cut = cut_runs(rows.select(F.struct("*").alias("row"), key.alias("key")), n_shards, range_bytes)
+    added = ("curve_index", "shard", "slot")
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    slotted = cut.join(F.broadcast(firsts), "shard")
-    return slotted.withColumn("slot", F.col("position") - F.col("first")).select(*kept, *added)
+    return cut.select(*kept, "key.curve_index", F.col("run").alias("shard"), "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -124,9 +121,10 @@ def _quantise(rows: DataFrame, dimensions: Sequence[str], n_cells: int) -> list[
     values = [_comparable(rows, name) for name in dimensions]
     pairs = rows.select(F.posexplode(F.array(*values)).alias("axis", "value"))
     counts = materialize(pairs.groupBy("axis", "value").agg(F.count("*").alias("weight")))
-    ordered, total = _in_order(counts, "axis", "value")
+    ordered, (total,) = with_sums_before(counts, ["axis", "value"], ["weight"])
     n_rows = total // len(dimensions)
-    cell = _part(F.col("before") - F.col("axis").cast("long") * n_rows, n_cells, n_rows)
+    before = F.col("weight_before") - F.col("axis").cast("long") * n_rows
+    cell = equal_part(before, F.col("weight"), n_cells, n_rows)
     floors = ordered.groupBy("axis", cell.alias("cell")).agg(F.min("value").alias("floor"))
     steps = floors.groupBy("axis").agg(F.sort_array(F.collect_list(F.struct("cell", "floor"))))
     encoded = dict(steps.select("axis", F.to_json(steps[1])).collect())
@@ -150,39 +148,3 @@ def _cell_of(value: Column, steps: Column, n_cells: int) -> Column:
 
     strides = F.lit([n_cells >> level for level in range(1, n_cells.bit_length())])
     return F.get(steps, F.aggregate(strides, F.lit(0), advance))["cell"]
-
-
-def _part(before: Column, n_parts: int, total: int) -> Column:
-    """Which of ``n_parts`` equal parts of the total holds the middle of a row's ``weight``."""
-    middle = (2 * before + F.col("weight")).cast("decimal(20, 0)")
-    return F.call_function("div", middle * n_parts, F.lit(2 * max(total, 1))).cast("int")
-
-
-def _in_order(rows: DataFrame, *order_by: str) -> tuple[DataFrame, int]:
-    """Sort and store the rows, adding their ``position`` and the ``weight`` ``before`` each.
-
-    Each range of the sort sums its own rows, and only the ranges' totals are collected. The total
-    weight is returned too.
-    """
-
-    @F.arrow_udf("long")
-    def sum_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        carried = 0
-        for weights in batches:
-            totals = np.cumsum(np.append(carried, weights.to_numpy()))
-            carried = totals[-1]
-            yield pa.array(totals[:-1])
-
-    # Breaking ties by input partition lets even equal rows span many ranges.
-    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order_by, "origin")
-    local = {"before": sum_so_far.asNondeterministic()("weight")}
-    stored = materialize(ordered.withColumns(local | {"stamp": F.monotonically_increasing_id()}))
-
-    part = F.shiftright("stamp", PARTITION_BIT).cast("int")
-    totals = stored.groupBy(part).agg(F.count("*"), F.sum("weight")).collect()
-    sizes = {number: (n_rows, weight) for number, n_rows, weight in totals}
-    parts = [sizes.get(p, (0, 0)) for p in range(max(sizes, default=0) + 1)]
-    counts, weights = (list(accumulate(column, initial=0)) for column in zip(*parts, strict=True))
-    position = array_of(counts)[part] + F.col("stamp") % (1 << PARTITION_BIT)
-    before = array_of(weights)[part] + F.col("before")
-    return stored.withColumns({"position": position, "before": before}), weights[-1]

@@ -1,16 +1,18 @@
 import math
 import random
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.sharding import assign_shards, file_manifest, hilbert_index, write_shards
-from halfstar.sources.workspace import small_table
+from halfstar.sources.workspace import scratch_path, scratch_scope, small_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import assert_rows, setting
+from tests.support import assert_rows, largest_partition_share, setting
 
 
 @pytest.fixture
@@ -34,11 +36,12 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_cells_curve_and_shards_equal_brute_force(spark, many_ranges):
+@pytest.mark.parametrize("range_bytes", [128 << 20, 2_000])
+def test_cells_curve_and_shards_equal_brute_force(spark, many_ranges, range_bytes):
     rng, names = random.Random(0), [None, "a", "b", "b", "b", "c", "d", "é", "z" * 300_000]
     rows = [(i, rng.choice([None, *range(-9, 30)]), rng.choice(names)) for i in range(203)]
     table = small_table(spark, rows, "id INT, x INT, text STRING")
-    sharded = assign_shards(table, ["x", "text"], 7, tie_break=["id"], bits=3)
+    sharded = assign_shards(table, ["x", "text"], 7, None, ["id"], 3, range_bytes)
     assert_rows(sharded, brute_force.shards(rows, 7, 3))
 
 
@@ -73,6 +76,31 @@ def test_weights_are_balanced_to_within_one_row(spark, many_ranges):
     assert_gapless(result)
 
 
+def test_texts_are_not_stored_on_the_way_and_tasks_are_bounded_in_bytes(spark):
+    # The long texts, which hardly compress, all lie at one end of the curve.
+    hashes = "transform(sequence(0, if(id < 200, 150, 1)), i -> sha2(id || ':' || i, 256))"
+    docs = spark.range(1_000).selectExpr("id", f"array_join({hashes}, '') AS text")
+    with scratch_scope(spark):
+        sharded = assign_shards(docs, ["id"], 4, tie_break=["id"], range_bytes=100_000)
+        tasks = sharded.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")), F.max("slot"))
+        task_bytes = [n_bytes for _, n_bytes, _ in tasks.collect()]
+        stored = Path(urlparse(scratch_path(spark)).path).parent.rglob("*.parquet")
+        assert 0 < sum(file.stat().st_size for file in stored) < sum(task_bytes) / 20
+    assert max(task_bytes) <= 100_000 + 151 * 64
+
+
+def test_rows_that_no_key_tells_apart_span_tasks_and_shards(spark, many_ranges):
+    x = "CASE id % 3 WHEN 0 THEN 100 WHEN 1 THEN 700 ELSE id END AS x"
+    rows = spark.range(900, numPartitions=8).selectExpr("id", x)
+    sharded = assign_shards(rows, ["x"], 7, weight=1 + F.col("x") % 3, range_bytes=1_000)
+    result = sharded.toArrow().to_pandas().sort_values(["shard", "slot"])
+    assert sorted(result.id) == list(range(900)) and result.curve_index.is_monotonic_increasing
+    weights = 1 + result.x % 3
+    assert (result.shard == (2 * weights.cumsum() - weights) * 7 // (2 * weights.sum())).all()
+    assert_gapless(result)
+    assert largest_partition_share(sharded) < 0.2
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     sharded = assign_shards(documents(spark, []), ["doc_id"], 8)
     assert write_shards(sharded, str(tmp_path / "shards")).isEmpty()
