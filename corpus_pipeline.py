@@ -17,7 +17,7 @@ from halfstar.llm.decontamination import Decontaminator
 from halfstar.llm.jaccard import JaccardJoin
 from halfstar.llm.piece_model import read_model
 from halfstar.llm.pii import PiiDetector
-from halfstar.llm.pii_examples import invented_examples
+from halfstar.llm.pii_examples import planted_examples
 from halfstar.llm.toxicity import fit_toxicity
 from halfstar.sources.workspace import materialize_only
 
@@ -55,7 +55,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, repeated ones too. Texts are searched to their end, and a null one stays null.
     """
-    redacted = PiiDetector.fit(invented_examples(spark)).redact(docs)
+    redacted = PiiDetector.fit(planted_examples(docs)).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -7,6 +7,7 @@ built-in SQL functions, with no shuffle and no Python on the executors.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,34 +15,63 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.boosting import BoostedTrees
 from halfstar.llm.logistic import Logistic, calibrate, sigmoid_column
+from halfstar.llm.pii_examples import N_FOLDS
 from halfstar.llm.pii_patterns import KINDS, candidates, certain_spans, span_of
 from halfstar.llm.spans import let, merge_overlaps, with_covered
 
 # The thresholds to choose from, and the one that no candidate reaches.
 _THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99)
 _UNREACHABLE = 2.0
-# One example in this many is kept from the trees, to calibrate them on.
-_CALIBRATION_EVERY = 4
+# One example in this many is kept from the trees, to choose the thresholds on.
+_KEPT_BACK_EVERY = 4
+
+
+class Accuracy(NamedTuple):
+    """The share of accepted candidates that are right, and of right ones that are accepted."""
+
+    precision: float
+    recall: float
+
+    @classmethod
+    def of(cls, accepted: np.ndarray, labels: np.ndarray) -> Self:
+        """Compare decisions with labels. A share of nothing is 0."""
+        n_found = int(labels[accepted].sum())
+        return cls(n_found / max(int(accepted.sum()), 1), n_found / max(int(labels.sum()), 1))
+
+    @property
+    def f1(self) -> float:
+        """The harmonic mean of the two."""
+        return 2 * self.precision * self.recall / (self.precision + self.recall or 1)
 
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """The trees, their calibration, and the probability that each kind of candidate must reach."""
+    """The trees, their calibration, and the probability that each kind of candidate must reach.
+
+    ``unseen_accuracy`` says how each kind's threshold does on folds that the trees did not see.
+    """
 
     trees: BoostedTrees
     calibration: Logistic
     thresholds: Mapping[str, float]
+    unseen_accuracy: Mapping[str, Accuracy]
 
     @classmethod
     def fit(
         cls, examples: DataFrame, precision: float = 0.97, max_candidates: int = 100_000
-    ) -> "PiiDetector":
-        """Learn from ``examples (text, spans)``, such as ``pii_examples.invented_examples``.
+    ) -> Self:
+        """Learn from ``examples (text, spans)``, such as ``pii_examples.planted_examples``.
 
         A candidate is right if it equals one of its text's spans, and wrong unless it lies inside
-        one. At most ``max_candidates`` are used, chosen by hash. Each kind gets the lowest
-        threshold that reaches ``precision`` on the examples kept back, or else adds no spans.
+        one. At most ``max_candidates`` are used, chosen by hash.
+
+        The calibration is cross-fitted over the examples' ``fold``, by default a hash of the text.
+        If folds share no format, the probabilities allow for formats that no example has. A kind's
+        threshold must reach ``precision`` on examples kept back, or the kind adds no spans. Of
+        those that do, it is the one with the best F1 on these examples and the unseen folds.
         """
+        if "fold" not in examples.columns:
+            examples = examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(N_FOLDS)))
         found = examples.withColumn("match", F.explode(candidates(F.col("text"))))
         right = F.array_contains(F.transform("spans", span_of), span_of(F.col("match")))
         inside = F.expr("exists(spans, s -> s.start <= match.start AND match.end <= s.end) IS TRUE")
@@ -49,33 +79,47 @@ class PiiDetector:
             found.where(right | ~inside)
             .select(
                 F.xxhash64("text").alias("draw"),
+                "fold",
                 "match.kind",
                 "match.features",
                 right.eqNullSafe(True).cast("int").alias("label"),
             )
-            .orderBy("draw", "kind", "features", "label")
+            .orderBy("draw", "fold", "kind", "features", "label")
             .take(max_candidates)
         )
         if not rows:
             raise ValueError("the examples hold no candidate to learn from")
-        draws, kinds, features, labels = map(np.array, zip(*rows, strict=True))
-        unseen = draws % _CALIBRATION_EVERY == 0
-
-        distinct, codes = np.unique(features[~unseen], axis=0, return_inverse=True)
-        trees = BoostedTrees.fit(distinct, np.bincount(codes, labels[~unseen]), np.bincount(codes))
-        log_odds, kinds, labels = trees.predict(features[unseen]), kinds[unseen], labels[unseen]
-        calibration = calibrate(log_odds, labels)
-        probabilities = calibration.probability(log_odds[:, None])
-
-        def is_precise(kind: str, threshold: float) -> bool:
-            taken = labels[(kinds == kind) & (probabilities >= threshold)]
-            return len(taken) > 0 and taken.mean() >= precision
-
-        thresholds = {
-            kind: next((t for t in _THRESHOLDS if is_precise(kind, t)), _UNREACHABLE)
-            for kind in KINDS
+        draws, folds, kinds, features, labels = map(np.array, zip(*rows, strict=True))
+
+        def trees_without(left_out: np.ndarray) -> BoostedTrees:
+            distinct, codes = np.unique(features[~left_out], axis=0, return_inverse=True)
+            n_positive = np.bincount(codes, labels[~left_out])
+            return BoostedTrees.fit(distinct, n_positive, np.bincount(codes))
+
+        crossed = np.zeros(len(labels))
+        for fold in np.unique(folds):
+            crossed[folds == fold] = trees_without(folds == fold).predict(features[folds == fold])
+        kept_back = draws % _KEPT_BACK_EVERY == 0
+        trees, calibration = trees_without(kept_back), calibrate(crossed, labels)
+        familiar, unseen = (
+            calibration.probability(odds[:, None]) for odds in (trees.predict(features), crossed)
+        )
+
+        def choose_threshold(of_kind: np.ndarray) -> float:
+            kept, merits = of_kind & kept_back, {}
+            for threshold in _THRESHOLDS:
+                on_kept = Accuracy.of(familiar[kept] >= threshold, labels[kept])
+                on_unseen = Accuracy.of(unseen[of_kind] >= threshold, labels[of_kind])
+                if on_kept.precision >= precision:
+                    merits[threshold] = on_kept.f1 + on_unseen.f1
+            return max(merits, key=merits.get, default=_UNREACHABLE)
+
+        thresholds = {kind: choose_threshold(kinds == kind) for kind in KINDS}
+        accuracy = {
+            kind: Accuracy.of(unseen[kinds == kind] >= threshold, labels[kinds == kind])
+            for kind, threshold in thresholds.items()
         }
-        return cls(trees, calibration, thresholds)
+        return cls(trees, calibration, thresholds, accuracy)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``, the personal data in the whole ``text``; none in a null or empty text.

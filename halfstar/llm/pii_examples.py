@@ -1,14 +1,18 @@
-"""Annotated sentences to train the span classifier on, where a corpus has no annotations.
+"""Annotated passages to train the span classifier on, where a corpus has no annotations.
 
-All values are invented: Spark fills the templates below with pseudo-random characters.
+All personal data is invented: Spark fills the templates below with pseudo-random characters, and
+plants the values between the corpus's own words. The corpus also supplies hard negatives: its
+hashes, part numbers and other codes, which the loose patterns match as well.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.llm.pii_patterns import CUES, IMPERSONAL_CUES, KINDS
+from halfstar.llm.pii_patterns import CONTEXT_CHARS, CUES, IMPERSONAL_CUES, KINDS
+
+N_FOLDS = 4
 
 # What each placeholder of a template stands for.
 _ALPHABETS = {
@@ -64,12 +68,22 @@ _LISTS = (
 _FILLERS = ("", "and so ", "It was the ", "see below.\n", "de la ", "yes, ", "| ", '"', "55-0142 ")
 _LINKS = (" ", ": ", " is ", " no. ", " number ", " = ")
 _ENDINGS = ("", ".", ", and", " for now", "\nNext", "!! ", ") ", " | ", "*** ", '"', " 1.2.3.4")
+# A word of ASCII letters and digits that goes from digits to letters and back.
+_CODE = r"(?<![\w.@:+-])(?=\w{0,60}[0-9][a-zA-Z]{1,60}+[0-9])\w{3,64}+(?![\w@:]|[.-]\w)"
+
 
+def planted_examples(
+    docs: DataFrame, n_examples: int = 8_000, max_passages: int = 1_000
+) -> DataFrame:
+    """``text, spans, fold``: passages that each hold personal data or something like it.
 
-def invented_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:
-    """``text, spans``: short sentences that each hold personal data or something like it."""
+    At most ``max_passages`` distinct texts of ``docs``, chosen by hash, each give the words around
+    one place. Without any, the values stand alone. No two folds share a format or a passage.
+    """
+    passages = _passages(docs, max_passages)
+    codes = sorted({passage.code for passage in passages if passage.code})
     cases = [(None, _LOOK_ALIKES, cues) for cues in (None, None, None, None, IMPERSONAL_CUES)]
-    cases += [(None, _LISTS, None)] * 2
+    cases += [(None, _LISTS, None)] * 2 + [(None, codes or _LOOK_ALIKES, None)]
     for kind in KINDS:
         distinctive, ambiguous = _DISTINCTIVE[kind], _AMBIGUOUS[kind]
         cases += [(kind, distinctive, None), (kind, distinctive + ambiguous, CUES[kind])]
@@ -84,20 +98,57 @@ def invented_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame
         return F.array(F.lit(kind).cast("string"), lead, _pick(templates, "template"))
 
     case = F.array(*[draw(*case) for case in cases])[F.col("id") % len(cases)]
-    drawn = spark.range(n_examples, numPartitions=4).withColumn("case", case)
+    drawn = docs.sparkSession.range(n_examples, numPartitions=4).withColumn("case", case)
     kind, lead, template = (F.col("case")[i] for i in range(3))
+    fold = F.pmod(F.xxhash64(template), F.lit(N_FOLDS))
+    turn = F.pmod(F.xxhash64("id"), F.lit(max(len(passages) // N_FOLDS, 1)))
+    before, after = (
+        F.get(_listed([passage[side] for passage in passages]), (turn * N_FOLDS + fold).cast("int"))
+        for side in ("before", "after")
+    )
+    lead = F.concat_ws(" ", before, lead)
+    ending = F.concat_ws(" ", _pick(_ENDINGS, "ending"), after)
     filled = drawn.withColumns({"kind": kind, "lead": lead, "value": _fill(template)})
     span = F.expr("struct(kind, length(lead) AS start, length(lead || value) AS end)")
     return filled.select(
-        F.concat("lead", "value", _pick(_ENDINGS, "ending")).alias("text"),
+        F.concat("lead", "value", ending).alias("text"),
         F.filter(F.array(span), lambda span: span["kind"].isNotNull()).alias("spans"),
+        fold.alias("fold"),
     )
 
 
-def _pick(options: Sequence[str], seed: Column | str) -> Column:
+def _passages(docs: DataFrame, limit: int) -> list[Row]:
+    """For some texts, the words ``before`` and ``after`` one place, and the first ``code``.
+
+    The words exclude whatever would need an annotation of its own, or change that of the value.
+    """
+    draw, text = F.xxhash64("text"), F.make_valid_utf8("text")
+    cues = "|".join(cue for cues in (*CUES.values(), IMPERSONAL_CUES) for cue in cues)
+
+    def words_from(start: Column) -> Column:
+        stretch = F.substring(text, start.cast("int"), CONTEXT_CHARS)
+        whole_words = F.regexp_replace(stretch, r"^\S+|\S+\z", "")
+        return F.regexp_replace(whole_words, rf"(?iU)\S*[0-9@:\x00]\S*|\b(?:{cues})\b", "")
+
+    start = 1 + F.pmod(draw, F.greatest(F.length(text) - 2 * CONTEXT_CHARS, F.lit(1)))
+    # About twice the limit get as far as the one task that picks the lowest hashes.
+    is_likely = (draw / 2.0**64 + 0.5) * docs.count() <= 2 * limit
+    passages = docs.where(is_likely & (F.col("text") != "")).select(
+        draw.alias("draw"),
+        words_from(start).alias("before"),
+        words_from(start + CONTEXT_CHARS).alias("after"),
+        F.regexp_substr(text, F.lit(_CODE)).alias("code"),
+    )
+    return passages.distinct().orderBy("draw").take(limit)
+
+
+def _listed(options: Sequence[str]) -> Column:
     # One literal to split is far quicker to build than a literal for each option.
-    listed = F.split(F.lit("\0".join(options)), "\0")
-    return listed[F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(len(options)))]
+    return F.split(F.lit("\0".join(options)), "\0")
+
+
+def _pick(options: Sequence[str], seed: Column | str) -> Column:
+    return _listed(options)[F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(len(options)))]
 
 
 def _fill(template: Column) -> Column:

@@ -27,7 +27,9 @@ IMPERSONAL_CUES = (
     "version", "build", "ticket", "total", "timestamp", "commande", "bestellung", "pedido",
 )
 
-_CONTEXT_CHARS = 24
+# A candidate is judged by this many characters on either side.
+CONTEXT_CHARS = 24
+
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NAME = r"[\p{L}\p{N}._%+'-]"
 _LABEL = r"[\p{L}\p{N}-]++"
@@ -59,8 +61,8 @@ class Generator:
                     (end - F.length(values[i])).alias("start"),
                     end.alias("end"),
                     values[i].alias("value"),
-                    F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                    F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
+                    F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
                 )
 
             strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

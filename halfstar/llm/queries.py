@@ -14,7 +14,7 @@ from halfstar.llm.language import fit_languages
 from halfstar.llm.lsh_forest import LshForest
 from halfstar.llm.piece_model import read_model
 from halfstar.llm.pii import PiiDetector
-from halfstar.llm.pii_examples import invented_examples
+from halfstar.llm.pii_examples import planted_examples
 from halfstar.llm.pii_patterns import KINDS
 from halfstar.llm.quality_rules import fit_quality_filter
 from halfstar.llm.site_quality import score_quality, url_levels
@@ -53,7 +53,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    found = PiiDetector.fit(invented_examples(spark)).find(Corpus(spark, data_dir).documents)
+    docs = Corpus(spark, data_dir).documents
+    found = PiiDetector.fit(planted_examples(docs)).find(docs)
     base = F.filter("spans", lambda span: span["is_base"])
     return found.select(
         "doc_id",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.boosting import BoostedTrees
 from halfstar.llm.pii import PiiDetector
-from halfstar.llm.pii_examples import invented_examples
+from halfstar.llm.pii_examples import N_FOLDS, planted_examples
 from halfstar.sources.workspace import small_table
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, sentence, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
 REDACTIONS = {
@@ -46,7 +46,9 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return PiiDetector.fit(invented_examples(spark))
+    texts = [f"{sentence(i, 40)} {i * 7_919_731}ab{i}" for i in range(200)] + ODD_TEXTS * 2
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    return PiiDetector.fit(planted_examples(docs))
 
 
 def base_of(spans: list) -> list[tuple]:
@@ -73,6 +75,25 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
     assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
 
 
+def test_examples_take_words_and_codes_from_the_corpus_but_no_personal_data(spark):
+    markers = [f"Q{letter}Q" for letter in "ABCDEFGHIJKL"]
+    texts = [f" {marker} ".join(["call", "zz@private.test", "7k7x"] * 30) for marker in markers]
+    examples = planted_examples(documents(spark, enumerate(texts * 2)), 1_500).collect()
+    folds = {marker: {row.fold for row in examples if marker in row.text} for marker in markers}
+    assert all(len(used) == 1 for used in folds.values())
+    assert set.union(*folds.values()) == set(range(N_FOLDS))
+    assert not any(re.search("priv|zz", row.text) for row in examples)
+    with_code = [row for row in examples if "7k7" in row.text]
+    assert with_code and not any(row.spans for row in with_code)
+    values = [(s.kind, row.text[s.start : s.end]) for row in examples for s in row.spans]
+    assert all(re.fullmatch(r"\d[\d .-]+\d", value) for kind, value in values if kind == "card")
+
+
+def test_formats_that_the_trees_never_saw_are_mostly_judged_right(detector):
+    for kind, accuracy in detector.unseen_accuracy.items():
+        assert accuracy.precision >= 0.7 and accuracy.recall >= 0.5, (kind, accuracy)
+
+
 def test_repeated_rows_all_stay(spark, detector):
     docs = documents(spark, [(1, "at 10.0.0.1"), (None, None)] * 3)
     assert_rows(detector.redact(docs), [(1, "at <IP>"), (None, None)] * 3)
