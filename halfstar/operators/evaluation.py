@@ -88,18 +88,9 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     or within the fences as ``whisker_lo`` and ``whisker_hi``, and ``n_outliers`` beyond them.
     """
     ordered = with_position_in_group(materialize(rows.select(group, value)), group, [value])
-
-    def quantile(share: float) -> Column:
-        place = 1 + (F.col("group_size") - 1) * share
-        below = F.max(F.when(F.col("position") == F.floor(place), F.col(value)))
-        above = F.max(F.when(F.col("position") == F.ceil(place), F.col(value)))
-        return below + (above - below) * F.max(place % 1)
-
-    boxes = ordered.groupBy(group).agg(*[quantile(p).alias(name) for name, p in QUARTILES.items()])
-    reach = (F.col("q3") - F.col("q1")) * FENCE_FACTOR
-    inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    inside = F.col(value).between(*_fences())
     return (
-        lookup(ordered, materialize(boxes), group)
+        lookup(ordered, _boxes(ordered, group, value), group)
         .groupBy(group, F.col("group_size").alias("n_rows"), *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_lo"),
@@ -109,6 +100,18 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def outliers(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows that ``box_plot`` counts as outliers, each with the ``fence`` that it lies beyond.
+
+    Only groups and values are sorted; the other columns are not.
+    """
+    rows, (low, high) = materialize(rows), _fences()
+    ordered = with_position_in_group(rows.select(group, value), group, [value])
+    fence = F.when(F.col(value) < low, low).when(F.col(value) > high, high)
+    fenced = lookup(rows, _boxes(ordered, group, value), group)
+    return fenced.where(fence.isNotNull()).select(*rows.columns, fence.alias("fence"))
+
+
 def top_shares(rows: DataFrame, value: Column, percents: Sequence[int]) -> DataFrame:
     """How much of the sum of a non-null ``value`` its largest ``pct`` percent of rows hold.
 
@@ -128,3 +131,21 @@ def top_shares(rows: DataFrame, value: Column, percents: Sequence[int]) -> DataF
         )
 
     return with_position(values, [F.desc("value")]).agg(F.inline(F.array(*map(top, percents))))
+
+
+def _boxes(ordered: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's quartiles, from rows that are numbered within it."""
+
+    def quantile(share: float) -> Column:
+        place = 1 + (F.col("group_size") - 1) * share
+        below = F.max(F.when(F.col("position") == F.floor(place), F.col(value)))
+        above = F.max(F.when(F.col("position") == F.ceil(place), F.col(value)))
+        return below + (above - below) * F.max(place % 1)
+
+    quartiles = [quantile(share).alias(name) for name, share in QUARTILES.items()]
+    return materialize(ordered.groupBy(group).agg(*quartiles))
+
+
+def _fences() -> tuple[Column, Column]:
+    reach = (F.col("q3") - F.col("q1")) * FENCE_FACTOR
+    return F.col("q1") - reach, F.col("q3") + reach

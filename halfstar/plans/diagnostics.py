@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse, squared_error, stacked
-from halfstar.operators.evaluation import QUARTILES, box_plot, top_shares
+from halfstar.operators.evaluation import QUARTILES, box_plot, outliers, top_shares
 from halfstar.operators.joins import lookup
 from halfstar.operators.predictor import RatingPredictor
 from halfstar.operators.ranking import CountRanks, with_average_rank
 from halfstar.operators.smoothing import SmoothingSpline, pool_points
 from halfstar.plans.regression import pooled_predictor
 from halfstar.session import concurrently
-from halfstar.sources.dataset import Dataset
+from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.workspace import materialize
 
 # Approximate quantiles are off by at most one part in this many of the rows.
@@ -34,6 +34,16 @@ def prediction_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.withColumnRenamed("n_rows", "n_scored")
 
 
+def prediction_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ratings whose predictions the box plot counts as outliers.
+
+    One row per such rating, with its unclamped ``prediction`` and the ``fence`` that this lies
+    beyond. These are the cases to look at when asking why a whisker has so much behind it.
+    """
+    scored = _scored_probe(spark, data_dir).select(*RATING_COLUMNS, "prediction")
+    return outliers(scored, "rating", "prediction")
+
+
 def approx_prediction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the fitted values for each true rating, over the whole history.
 

@@ -19,8 +19,8 @@ _SCORED = f"""
     )
 """
 
-PREDICTION_BOXPLOT = f"""
-    WITH {_SCORED}, boxes AS (
+_FENCED = f"""
+    {_SCORED}, boxes AS (
         SELECT rating, quantile_cont(prediction, 0.25) AS q1,
                quantile_cont(prediction, 0.5) AS median, quantile_cont(prediction, 0.75) AS q3
         FROM scored GROUP BY rating
@@ -28,6 +28,17 @@ PREDICTION_BOXPLOT = f"""
         SELECT *, prediction BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
         FROM scored JOIN boxes USING (rating)
     )
+"""
+
+PREDICTION_OUTLIERS = f"""
+    WITH {_FENCED}
+    SELECT user_id, item_id, rating, ts, prediction,
+           if(prediction < q1, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) AS fence
+    FROM fenced WHERE NOT inside
+"""
+
+PREDICTION_BOXPLOT = f"""
+    WITH {_FENCED}
     SELECT rating, count(*) AS n_scored, q1, median, q3,
            min(prediction) FILTER (inside) AS whisker_lo,
            max(prediction) FILTER (inside) AS whisker_hi,

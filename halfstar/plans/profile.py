@@ -42,15 +42,19 @@ def quick_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     each of ``COUNTED_GENRES``, the most rated title and the five most given values. The ratings
     are read once.
     """
-    data, rating, n_rows = Dataset(spark, data_dir), F.col("rating"), F.col("n_rows")
-    ratings = data.table("ratings")
-    margins = Margins.of(ratings)
+    data = Dataset(spark, data_dir)
+    return standing_answers(data.table("ratings"), data.movies)
+
+
+def standing_answers(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The row of ``quick_facts``, for any ratings and their catalogue."""
+    margins, rating, n_rows = Margins.of(ratings), F.col("rating"), F.col("n_rows")
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, n_rows)))
 
     genres = {f"n_{genre.lower()}": F.col("genres").contains(genre) for genre in COUNTED_GENRES}
-    titles = with_catalogue(margins.films, data.movies, "inner").groupBy("title")
+    titles = with_catalogue(margins.films, movies, "inner").groupBy("title")
     titles = titles.agg(
         F.sum(n_rows).alias("n_rows"), *[rows_where(genres[name]).alias(name) for name in genres]
     )
@@ -62,7 +66,7 @@ def quick_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     commonest = commonest.agg(F.sort_array(F.collect_list(F.struct(-n_rows, rating)))["rating"])
     answers = margins.values.agg(
         rows_where(F.lit(True)).alias("n_rows"),
-        F.lit(len({*ratings.columns, *data.movies.columns})).alias("n_columns"),
+        F.lit(len({*ratings.columns, *movies.columns})).alias("n_columns"),
         rows_where(rating == 0).alias("n_zeros"),
         rows_where(rating == 3).alias("n_threes"),
     ).withColumns(

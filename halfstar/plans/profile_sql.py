@@ -24,28 +24,35 @@ _SECTIONS = {
     "release_year": "release_year",
 } | {f"rating_{unit}": period for unit, period in _PERIODS.items()}
 
-QUICK_FACTS = """
-    WITH facts AS (FROM ratings LEFT JOIN movies USING (item_id)), leader AS (
-        SELECT title, count(*) AS n FROM facts WHERE title NOT NULL
-        GROUP BY title ORDER BY n DESC, title LIMIT 1
-    ), commonest AS (
-        SELECT rating, count(*) AS n FROM ratings WHERE NOT isnan(rating)
-        GROUP BY rating ORDER BY n DESC, rating LIMIT 5
-    )
-    SELECT count(*) AS n_rows, 6 AS n_columns,
-           count(*) FILTER (rating = 0) AS n_zeros,
-           count(*) FILTER (rating = 3) AS n_threes,
-           count(DISTINCT item_id) AS n_items,
-           count(DISTINCT user_id) AS n_users,
-           count(*) FILTER (genres LIKE '%Drama%') AS n_drama,
-           count(*) FILTER (genres LIKE '%Comedy%') AS n_comedy,
-           count(*) FILTER (genres LIKE '%Thriller%') AS n_thriller,
-           count(*) FILTER (genres LIKE '%Romance%') AS n_romance,
-           (SELECT title FROM leader) AS top_title,
-           (SELECT n FROM leader) AS top_title_rows,
-           (SELECT coalesce(list(rating ORDER BY n DESC, rating), []) FROM commonest) AS top_ratings
-    FROM facts
-"""
+
+def standing_answers(ratings: str) -> str:
+    """The standing questions, asked of the named table of ratings."""
+    return f"""
+        WITH facts AS (FROM {ratings} LEFT JOIN movies USING (item_id)), leader AS (
+            SELECT title, count(*) AS n FROM facts WHERE title NOT NULL
+            GROUP BY title ORDER BY n DESC, title LIMIT 1
+        ), commonest AS (
+            SELECT rating, count(*) AS n FROM {ratings} WHERE NOT isnan(rating)
+            GROUP BY rating ORDER BY n DESC, rating LIMIT 5
+        )
+        SELECT count(*) AS n_rows, 6 AS n_columns,
+               count(*) FILTER (rating = 0) AS n_zeros,
+               count(*) FILTER (rating = 3) AS n_threes,
+               count(DISTINCT item_id) AS n_items,
+               count(DISTINCT user_id) AS n_users,
+               count(*) FILTER (genres LIKE '%Drama%') AS n_drama,
+               count(*) FILTER (genres LIKE '%Comedy%') AS n_comedy,
+               count(*) FILTER (genres LIKE '%Thriller%') AS n_thriller,
+               count(*) FILTER (genres LIKE '%Romance%') AS n_romance,
+               (SELECT title FROM leader) AS top_title,
+               (SELECT n FROM leader) AS top_title_rows,
+               (SELECT coalesce(list(rating ORDER BY n DESC, rating), []) FROM commonest)
+                       AS top_ratings
+        FROM facts
+    """
+
+
+QUICK_FACTS = standing_answers("ratings")
 
 EXPLORATION_REPORT = union(
     [

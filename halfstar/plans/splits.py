@@ -19,6 +19,7 @@ from halfstar.operators.splitting import (
 )
 from halfstar.operators.tallies import distinct_count, summed_tallies, tally, with_mean_and_sd
 from halfstar.plans.ingest import parse_archives
+from halfstar.plans.profile import standing_answers
 from halfstar.sources.buckets import Buckets, per_key
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store, Table, TableSet
@@ -119,6 +120,16 @@ def obtain_holdout_tables(
     return describe("dev").union(describe("validation"))
 
 
+def dev_quick_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the standing questions about the history's saved dev table, in one row.
+
+    The row is that of ``quick_facts``, with the titles and genres as they were saved. Validation
+    ratings stay unseen. The table is built only if ``output_dir`` has none.
+    """
+    dev = _saved_dev(spark, data_dir, output_dir).read()
+    return standing_answers(dev, dev.select("item_id", "title", "genres").distinct())
+
+
 def dev_user_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every user of the history's saved dev table, without shuffling it.
 

@@ -1,6 +1,7 @@
 """The exact splits and the jobs on the saved dev table, stated in DuckDB SQL."""
 
 from halfstar.plans.common_sql import HISTORY, RATING, drawn, held_out, three_ways, with_film
+from halfstar.plans.profile_sql import standing_answers
 
 STRATIFIED_SPLIT = f"FROM {drawn(HISTORY, seed=1)}"
 
@@ -10,6 +11,11 @@ THREE_WAY_SPLIT = f"FROM {three_ways(HISTORY)}"
 
 _DEV = f"(SELECT {RATING}, title, genres FROM {with_film(held_out(HISTORY))} WHERE split = 'dev')"
 
+DEV_QUICK_FACTS = f"""
+    WITH dev AS MATERIALIZED (SELECT {RATING} FROM {_DEV})
+    FROM ({standing_answers("dev")})
+"""
+
 DEV_USER_STATS = f"""
     SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items,
            count(DISTINCT [genres]) AS n_genres, avg(rating) AS mean_rating,

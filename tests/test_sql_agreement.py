@@ -87,6 +87,7 @@ STATED_IN_SQL = [
     (splits.stratified_split, splits_sql.STRATIFIED_SPLIT),
     (splits.holdout_with_repair, splits_sql.HOLDOUT_WITH_REPAIR),
     (splits.three_way_split, splits_sql.THREE_WAY_SPLIT),
+    (splits.dev_quick_facts, splits_sql.DEV_QUICK_FACTS),
     (splits.dev_user_stats, splits_sql.DEV_USER_STATS),
     (splits.dev_user_ratings, splits_sql.DEV_USER_RATINGS),
     (features.release_year_feature, features_sql.RELEASE_YEAR_FEATURE),
@@ -103,6 +104,7 @@ STATED_IN_SQL = [
     (regression.leakage_comparison, regression_sql.LEAKAGE_COMPARISON),
     (alternatives.blend_sweep, alternatives_sql.BLEND_SWEEP),
     (diagnostics.prediction_boxplot, diagnostics_sql.PREDICTION_BOXPLOT),
+    (diagnostics.prediction_outliers, diagnostics_sql.PREDICTION_OUTLIERS),
     (diagnostics.error_by_segment, diagnostics_sql.ERROR_BY_SEGMENT),
     (diagnostics.error_concentration, diagnostics_sql.ERROR_CONCENTRATION),
     (diagnostics.error_by_user_history, diagnostics_sql.ERROR_BY_USER_HISTORY),
