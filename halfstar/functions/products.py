@@ -1,5 +1,7 @@
 """The product of two sparse blocks, for use inside a task that holds one tile of a large one."""
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,8 @@ _DENSE_ADVANTAGE = 200
 # These bound the working arrays: the dense columns and the listed products that exist at a time.
 _COLUMNS_AT_ONCE = 1024
 _PRODUCTS_AT_ONCE = 1 << 20
+# So many products are sorted at a time, to stay in the processor's cache.
+_SORTED_AT_ONCE = 1 << 17
 
 
 class Entries(NamedTuple):
@@ -58,6 +62,49 @@ def row_products(left: Entries, right: Entries, shape: tuple[int, int]) -> np.nd
     return product
 
 
+def listed_products(
+    left: Entries, right: Entries, min_terms: int = 1
+) -> Iterator[tuple[Entries, np.ndarray]]:
+    """The cells of ``left @ right.T`` that sum ``min_terms`` or more terms, and how many they sum.
+
+    Both sides must be sorted by column. The cells come some whole rows at a time, so the memory
+    needed depends on the two sides and not on the size of the product.
+    """
+    starts = np.searchsorted(right.columns, left.columns)
+    counts = np.searchsorted(right.columns, left.columns, "right") - starts
+    if not len(met := np.flatnonzero(counts)):
+        return
+    rows, order = _sorted_with_order(left.rows[met].astype(np.int64))
+    starts, counts, values = (array[met[order]] for array in (starts, counts, left.values))
+    width, firsts = int(right.rows.max()) + 1, _run_starts(rows)
+    turns = (np.cumsum(counts) - counts)[firsts] // _SORTED_AT_ONCE
+    for first, last in pairwise([*firsts[_run_starts(turns)], len(rows)]):
+        some, n = slice(first, last), counts[first:last]
+        partners = np.repeat(starts[some] - (np.cumsum(n) - n), n)
+        partners += np.arange(len(partners))
+        cells, order = _sorted_with_order(np.repeat(rows[some] * width, n) + right.rows[partners])
+        terms = (np.repeat(values[some], n) * right.values[partners])[order]
+        heads = _run_starts(cells)
+        n_terms = np.diff(heads, append=len(cells))
+        kept = np.flatnonzero(n_terms >= min_terms)
+        sums = np.add.reduceat(terms, heads)[kept]
+        yield Entries(*np.divmod(cells[heads[kept]], width), sums), n_terms[kept]
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable sort of non-negative keys. It is far quicker if their places fit beside them."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
 def _filled(entries: Entries, n_rows: int, first: int, width: int) -> np.ndarray:
     """Some consecutive columns of entries that are sorted by column."""
     inside = entries.take(slice(*np.searchsorted(entries.columns, [first, first + width])))

@@ -1,49 +1,62 @@
 """Each film's most similar films, by the exact adjusted cosine over all users (Sarwar et al. 2001).
 
 Joining the ratings to themselves would give one row for every two films of a user, and all of a
-very active user's rows to one task. Instead the films are cut into blocks, and the matrix of all
-similarities into tiles of two blocks each. A user's ratings in a block travel as one row, and only
-to the tiles in whose other block that user has rated something too. A task multiplies them out,
+very active user's rows to one task. Instead the films are cut into blocks with a bounded number of
+ratings, and the matrix of all similarities into tiles of two blocks each. Every block is stored
+once, as one row. A tile's task reads its two blocks from there, so no rating is copied into a
+shuffle for each of its partners. It multiplies out the ratings of the users that both blocks have,
 and only the best few neighbours per film and tile become rows.
 
-A user has no more than a block's worth of ratings in a tile. A tile with a much-rated film is
-summed in slices of the users, by as many tasks.
+A much-rated film is a block of its own, cut into slices of its users. Its tiles are summed over
+those slices, by as many tasks.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.functions.products import Entries, row_products
+from halfstar.functions.arrays import as_lists
+from halfstar.functions.products import Entries, listed_products
 from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.ordering import with_position
-from halfstar.operators.tallies import mean_rating, roll_up, tally
-from halfstar.session import shuffle_partitions
+from halfstar.operators.tallies import mean_rating, tally
 from halfstar.sources.sizes import part_of
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, short_lived_shuffles
 
-BLOCK_FILMS = 1024
-# A slice of a tile has at most about this many ratings.
-SLICE_RATINGS = 2_000_000
+BLOCK_FILMS = 1 << 17
+# A slice of a tile has at most about this many ratings, half of them from either block.
+SLICE_RATINGS = 4_000_000
 
 # A cosine up to this is taken for zero, and cosines that agree in this many decimals are tied.
 MIN_SIMILARITY = 1e-9
 _DECIMALS = 11
-_SUMS = pa.schema(
-    [
-        ("left", pa.int64()),
-        ("right", pa.int64()),
-        ("films", pa.binary()),
-        ("cells", pa.binary()),
-        ("cosines", pa.binary()),
-        ("counts", pa.binary()),
-    ]
-)
-_NEIGHBOURS = "item_id BIGINT, similar_id BIGINT, n_common BIGINT, similarity DOUBLE"
+# The arrays of a stored block: its films and users in order, how many cells each user has, and the
+# cells' values.
+_PACKED = {"films": np.int64, "users": np.int64, "lengths": np.int32, "values": np.float64}
+_SUMS = "item_id BIGINT, similar_id BIGINT, n_common BIGINT, similarity DOUBLE, is_whole BOOLEAN"
+
+
+class _Pairs(NamedTuple):
+    """Pairs of films, with the number of users that they share and the summed products."""
+
+    item_id: np.ndarray
+    similar_id: np.ndarray
+    n_common: np.ndarray
+    similarity: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Pairs":
+        return _Pairs(*(field[which] for field in self))
+
+    def mirrored(self) -> "_Pairs":
+        return self._replace(item_id=self.similar_id, similar_id=self.item_id)
+
+    def as_batch(self, is_whole: bool) -> pa.RecordBatch:
+        return pa.record_batch(self._asdict() | {"is_whole": np.full(len(self.item_id), is_whole)})
 
 
 def nearest_films(ratings: DataFrame, k: int = 10, min_common: int = 4) -> DataFrame:
@@ -55,109 +68,136 @@ def nearest_films(ratings: DataFrame, k: int = 10, min_common: int = 4) -> DataF
     """
     if min(k, min_common) < 1:
         raise ValueError("k and min_common start at 1")
-    side, spark = BLOCK_FILMS, ratings.sparkSession
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _slice_sums(pa.Table.from_batches(batches), side, min_common)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _tile_neighbours(batches, side, k, min_common)
-
-    # A fixed number of partitions, since a tile takes far more time than its size suggests.
-    keys = ("left", "right", "slice")
-    slices = _dealt_to_tiles(_unit_vectors(ratings, min_common), side)
-    slices = slices.repartition(4 * shuffle_partitions(spark), *keys).groupBy(*keys)
-    sums = slices.applyInArrow(multiply, from_arrow_schema(_SUMS))
-    candidates = sums.groupBy("left", "right").applyInArrow(choose, _NEIGHBOURS)
+        for batch in batches:
+            for tile in batch.to_struct_array():
+                yield from _tile_sums(tile, k, min_common)
+
+    with short_lived_shuffles(ratings.sparkSession):
+        tiles = _dealt_to_tiles(_centred_cells(ratings), BLOCK_FILMS, min_common)
+        sums = materialize(tiles.mapInArrow(multiply, _SUMS))
+    whole, sliced = (sums.where(F.col("is_whole") == it).drop("is_whole") for it in (True, False))
+    candidates = whole.union(_added_up(sliced, min_common))
     best_first = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_id")
     placed = candidates.withColumn("place", F.row_number().over(best_first))
     return placed.where(F.col("place") <= k).select("item_id", "place", *candidates.columns[1:])
 
 
-def _unit_vectors(ratings: DataFrame, min_common: int) -> DataFrame:
-    """``user_id, item_id, position, value`` of the films that can have a candidate at all."""
-    pairs = materialize(tally(ratings, "user_id", "item_id"))
-    users = materialize(roll_up(pairs, "user_id"))
+def _centred_cells(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, value``: the user's mean rating of the film less their overall mean."""
+    users = materialize(tally(ratings, "user_id"))
     means = part_of(users, users.select("user_id", mean_rating().alias("user_mean")))
-    cells = lookup(pairs, means, "user_id", profile=KeyProfile(users, "user_id", count="n_ratings"))
-    cells = cells.select("user_id", "item_id", (mean_rating() - F.col("user_mean")).alias("value"))
-    norm = F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")
-    films = cells.groupBy("item_id").agg(norm, F.count("*").alias("n_users"))
+    profile = KeyProfile(users, "user_id", count="n_ratings")
+    rows = lookup(ratings.select("user_id", "item_id", "rating"), means, "user_id", profile=profile)
+    pairs = tally(rows, "user_id", "item_id", "user_mean")
+    value = (mean_rating() - F.col("user_mean")).alias("value")
+    return materialize(pairs.select("user_id", "item_id", value))
+
+
+def _dealt_to_tiles(cells: DataFrame, side: int, min_common: int = 1) -> DataFrame:
+    """One row for each slice of each tile. Its ``cells`` are the left block's, then the right's."""
+    blocks = _stored_blocks(_unit_vectors(cells, side, min_common))
+    left, right = (F.struct(f"{name}.block", f"{name}.slice") for name in "ab")
+    # With this hint each task reads its own blocks, which are neither shuffled nor broadcast.
+    tiles = blocks.alias("a").join(blocks.hint("shuffle_replicate_nl").alias("b"), left <= right)
+    return tiles.select(
+        F.col("a.block").alias("left"),
+        F.col("b.block").alias("right"),
+        F.array("a.slice", "b.slice").alias("slice"),
+        (F.col("a.is_whole") & F.col("b.is_whole")).alias("is_whole"),
+        F.concat("a.cells", "b.cells").alias("cells"),
+        *[F.col(f"{name}.{array}").alias(f"{name}_{array}") for name in "ab" for array in _PACKED],
+    )
+
+
+def _unit_vectors(cells: DataFrame, side: int, min_common: int) -> DataFrame:
+    """The scaled cells, with ``block`` and ``slice``, of the films that can have a candidate."""
+    norm, capacity = F.sqrt(F.sum(F.col("value") * F.col("value"))), SLICE_RATINGS // 2
+    films = cells.groupBy("item_id").agg(norm.alias("norm"), F.count("*").alias("n_users"))
     films = materialize(films.where((F.col("norm") > 0) & (F.col("n_users") >= min_common)))
-    numbered = with_position(films, ["item_id"])
+    # Each run of ``side`` films is dealt to as many blocks as its ratings fill.
+    run, is_alone = F.floor((F.col("position") - 1) / side), F.col("n_users") > capacity / 4
+    run_load = F.sum(F.when(~is_alone, F.col("n_users"))).over(Window.partitionBy(run))
+    shared = run * side + F.pmod(F.xxhash64("position"), F.ceil(run_load / capacity))
+    homes = with_position(films, ["item_id"]).select(
+        "item_id",
+        "norm",
+        F.when(is_alone, -F.col("position")).otherwise(shared).alias("block"),
+        F.ceil(F.col("n_users") / capacity).alias("n_slices"),
+    )
     profile = KeyProfile(films, "item_id", count="n_users")
-    placed = lookup(cells, numbered, "item_id", "inner", profile=profile)
-    return placed.withColumn("value", F.col("value") / F.col("norm"))
-
-
-def _dealt_to_tiles(cells: DataFrame, side: int) -> DataFrame:
-    """Each user's ``cells`` in each ``block``, once for every tile in which they have partners."""
-    block, place = F.floor((F.col("position") - 1) / side), (F.col("position") - 1) % side
-    segments = cells.groupBy("user_id", block.alias("block"))
-    cell = F.struct(place.alias("place"), "item_id", "value")
-    segments = materialize(segments.agg(F.collect_list(cell).alias("cells")))
-    blocks = materialize(segments.groupBy("block").agg(F.sum(F.size("cells")).alias("load")))
-    segments = lookup(segments, blocks, "block")
-    # This list has one entry per block of the catalogue at most, however active the user is.
-    reached = F.collect_list(F.struct("block", "load")).alias("others")
-    users = materialize(segments.groupBy("user_id").agg(reached, F.count("*").alias("n_blocks")))
-    profile = KeyProfile(users, "user_id", count="n_blocks")
-    met = lookup(segments, users, "user_id", profile=profile)
-    n_slices = F.ceil((F.col("load") + F.col("other.load")) / SLICE_RATINGS)
-    return met.withColumn("other", F.explode("others")).select(
-        F.least("block", "other.block").alias("left"),
-        F.greatest("block", "other.block").alias("right"),
-        F.pmod(F.xxhash64("user_id"), n_slices).alias("slice"),
-        (n_slices == 1).alias("is_whole"),
+    return lookup(cells, part_of(films, homes), "item_id", "inner", profile=profile).select(
         "block",
+        F.pmod(F.xxhash64("user_id"), "n_slices").alias("slice"),
+        (F.col("n_slices") == 1).alias("is_whole"),
         "user_id",
-        "cells",
+        "item_id",
+        (F.col("value") / F.col("norm")).alias("value"),
     )
 
 
-def _slice_sums(segments: pa.Table, side: int, min_common: int) -> pa.RecordBatch:
-    """One row with the tile's cells that these users add to, and the films that they rated."""
-    left, right, is_whole = (segments[name][0].as_py() for name in ("left", "right", "is_whole"))
-    films, sides = np.full((2, side), np.iinfo(np.int64).min), []
-    for ids, block in zip(films, (left, right), strict=True):
-        own = segments.filter(segments["block"].to_numpy() == block)
-        cells = own["cells"].combine_chunks()
-        places, items, values = (field.to_numpy() for field in cells.flatten().flatten())
-        ids[places] = items
-        users = np.repeat(own["user_id"].to_numpy(), cells.value_lengths())
-        sides.append(Entries(places, users, values))
-    ones = [entries._replace(values=np.ones(len(entries.rows), np.float32)) for entries in sides]
-    cosines, counts = (row_products(*pair, (side, side)).ravel() for pair in (sides, ones))
-    kept = np.flatnonzero(counts >= (min_common if is_whole else 1))
-    arrays = [[array.tobytes()] for array in (films, kept, cosines[kept], counts[kept])]
-    return pa.record_batch([[left], [right], *arrays], _SUMS)
-
-
-def _tile_neighbours(
-    batches: Iterator[pa.RecordBatch], side: int, k: int, min_common: int
-) -> Iterator[pa.RecordBatch]:
-    """Add up a tile's slices, and give the best candidates for the films of both its blocks."""
-    films, (cosines, counts) = np.full((2, side), np.iinfo(np.int64).min), np.zeros((2, side, side))
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        np.maximum(films, np.frombuffer(part["films"], np.int64).reshape(films.shape), out=films)
-        cells = np.frombuffer(part["cells"], np.int64)
-        cosines.reshape(-1)[cells] += np.frombuffer(part["cosines"])
-        counts.reshape(-1)[cells] += np.frombuffer(part["counts"])
-    cosines = np.where((counts >= min_common) & (cosines > MIN_SIMILARITY), cosines, 0)
-    cosines = cosines.round(_DECIMALS)
-    if part["left"] == part["right"]:
-        np.fill_diagonal(cosines, 0)
-    else:
-        yield _best_per_row(films[::-1], cosines.T, counts.T, k)
-    yield _best_per_row(films, cosines, counts, k)
-
-
-def _best_per_row(
-    films: np.ndarray, cosines: np.ndarray, counts: np.ndarray, k: int
-) -> pa.RecordBatch:
-    """Films are numbered in order of id, so a stable sort leaves ties to the lower one."""
-    columns = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(np.take_along_axis(cosines, columns, 1))
-    at = rows, columns[rows, places]
-    arrays = [films[0][at[0]], films[1][at[1]], counts[at].astype(np.int64), cosines[at]]
-    return pa.record_batch(arrays, ["item_id", "similar_id", "n_common", "similarity"])
+def _stored_blocks(cells: DataFrame) -> DataFrame:
+    """One row for each slice of each block. Its ``cells`` are places in its films, user by user."""
+    keys = ["block", "slice", "is_whole"]
+
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.take(np.argsort(block["user_id"].to_numpy()))
+        places, films = pd.factorize(block["item_id"].to_numpy(), sort=True)
+        users, lengths = np.unique(block["user_id"].to_numpy(), return_counts=True)
+        arrays = zip(_PACKED, (films, users, lengths, block["value"].to_numpy()), strict=True)
+        return pa.table(
+            {name: block[name][:1] for name in keys}
+            | {"cells": as_lists(places.astype(np.int32)[None])}
+            | {name: [array.astype(_PACKED[name]).tobytes()] for name, array in arrays}
+        )
+
+    schema = "block BIGINT, slice BIGINT, is_whole BOOLEAN, cells ARRAY<INT>, "
+    schema += ", ".join(f"{name} BINARY" for name in _PACKED)
+    return materialize(cells.groupBy(*keys).applyInArrow(pack, schema), maxRecordsPerFile=1)
+
+
+def _tile_sums(tile: pa.StructScalar, k: int, min_common: int) -> Iterator[pa.RecordBatch]:
+    """Of a whole tile the best candidates for the films of both blocks; of a slice all its sums."""
+    films, sides, places = [], [], tile["cells"].values.to_numpy()
+    for name in "ab":
+        ids, users, lengths, values = (
+            np.frombuffer(tile[f"{name}_{array}"].as_buffer(), kind)
+            for array, kind in _PACKED.items()
+        )
+        own, places = np.split(places, [len(values)])
+        films.append(ids)
+        sides.append(Entries(own, np.repeat(users, lengths), values))
+
+    is_whole, is_diagonal = tile["is_whole"].as_py(), tile["left"] == tile["right"]
+    found, limit = [], k * sum(map(len, films))
+    for products, counts in listed_products(*sides, min_common if is_whole else 1):
+        pairs = _Pairs(films[0][products.rows], films[1][products.columns], counts, products.values)
+        if is_diagonal:
+            pairs = pairs.take(pairs.item_id < pairs.similar_id)
+        if not is_whole:
+            yield pairs.as_batch(is_whole)
+            continue
+        pairs = pairs.take(pairs.similarity > MIN_SIMILARITY)
+        pairs = pairs._replace(similarity=pairs.similarity.round(_DECIMALS))
+        found += [pairs, pairs.mirrored()]
+        if sum(len(part.item_id) for part in found) > 2 * limit:
+            found = [_best_per_film(found, k)]
+    if found:
+        yield _best_per_film(found, k).as_batch(is_whole)
+
+
+def _best_per_film(parts: list[_Pairs], k: int) -> _Pairs:
+    pairs = _Pairs(*map(np.concatenate, zip(*parts, strict=True)))
+    pairs = pairs.take(np.lexsort((pairs.similar_id, -pairs.similarity, pairs.item_id)))
+    firsts = np.searchsorted(pairs.item_id, pairs.item_id)
+    return pairs.take(np.arange(len(firsts)) - firsts < k)
+
+
+def _added_up(sliced: DataFrame, min_common: int) -> DataFrame:
+    """The candidates, in both directions, among the pairs that were summed slice by slice."""
+    totals = [F.sum(name).alias(name) for name in ("n_common", "similarity")]
+    pairs = sliced.groupBy("item_id", "similar_id").agg(*totals)
+    pairs = pairs.where((F.col("n_common") >= min_common) & (F.col("similarity") > MIN_SIMILARITY))
+    ends = F.expr("stack(2, item_id, similar_id, similar_id, item_id)")
+    return pairs.select(ends, "n_common", F.bround("similarity", _DECIMALS)).toDF(*sliced.columns)

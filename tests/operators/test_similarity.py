@@ -6,13 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.functions import products
-from halfstar.functions.products import Entries, row_products
+from halfstar.functions.products import Entries, listed_products, row_products
 from halfstar.operators import similarity
 from halfstar.plans.serving import similar_films
 from halfstar.plans.serving_sql import SIMILAR_FILMS
 from halfstar.sources.dataset import RATING_SCHEMA
 from halfstar.sources.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, plan_of, write_tables
 
 
 @settings(deadline=None, max_examples=50)
@@ -62,3 +62,25 @@ def test_no_task_gets_all_of_a_hot_film_or_of_a_hot_user(spark, monkeypatch):
     dealt = similarity._dealt_to_tiles(cells.selectExpr("*", "position item_id", "1D value"), 100)
     loads = dealt.selectExpr("*", "size(cells) AS n").groupBy("left", "right", "slice").sum("n")
     assert max(row[-1] for row in loads.collect()) < 800
+
+
+def test_tiles_read_their_blocks_without_a_shuffle_or_a_broadcast(spark):
+    cells = spark.range(600).selectExpr("id DIV 30 user_id", "id % 30 item_id", "1D value")
+    dealt = similarity._dealt_to_tiles(cells, 10)
+    assert "Exchange" not in plan_of(dealt)
+    assert dealt.count() == 6
+
+
+@pytest.mark.parametrize("spacing", [1, 2**26])
+def test_listed_products_equal_dense_ones(monkeypatch, spacing):
+    monkeypatch.setattr(products, "_SORTED_AT_ONCE", 50)
+    rng = np.random.default_rng(0)
+    a, b = (rng.normal(size=(40, n)) * (rng.random((40, n)) < 0.3) for n in (25, 17))
+    sides = [Entries(np.nonzero(m)[1] * spacing, np.nonzero(m)[0], m[m != 0]) for m in (a, b)]
+    sums, counts = np.zeros((2, 25, 17))
+    for cells, n_terms in listed_products(*sides, min_terms=3):
+        at = cells.rows // spacing, cells.columns // spacing
+        sums[at], counts[at] = cells.values, n_terms
+    shared = (a != 0).T.astype(int) @ (b != 0)
+    np.testing.assert_array_equal(counts, shared * (shared >= 3))
+    np.testing.assert_allclose(sums, a.T @ b * (shared >= 3), atol=1e-12)
