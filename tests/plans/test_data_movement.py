@@ -5,7 +5,8 @@ from threading import Lock
 
 import pytest
 
-from halfstar.plans import alternatives
+from halfstar.operators import pca
+from halfstar.plans import alternatives, taste
 from tests.support import plan_of
 
 
@@ -31,3 +32,10 @@ def count_summed_vectors(plans: list[str]) -> int:
 def test_factors_are_fitted_without_shuffling_sums_per_rating(spark, sample_dir, written):
     alternatives.latent_factor_model(spark, sample_dir, sweeps=1)
     assert written and count_summed_vectors(written) == 0
+
+
+def test_an_iteration_shuffles_neither_cells_nor_basis(spark, sample_dir, written, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    taste.pca_item_variance(spark, sample_dir)
+    assert count_summed_vectors(written) == 0
+    assert any("Bucketed: true" in plan for plan in written)
