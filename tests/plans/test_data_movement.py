@@ -39,3 +39,8 @@ def test_an_iteration_shuffles_neither_cells_nor_basis(spark, sample_dir, writte
     taste.pca_item_variance(spark, sample_dir)
     assert count_summed_vectors(written) == 0
     assert any("Bucketed: true" in plan for plan in written)
+
+
+def test_effects_are_solved_without_shuffling_sums_per_rating(spark, sample_dir, written):
+    alternatives.user_item_effects(spark, sample_dir, penalty=1000)
+    assert written and count_summed_vectors(written) == 0
