@@ -10,6 +10,8 @@ Means are learned from one table and can be applied to any other. Applying them
 were learned from leaks each row's rating into its own features, which flatters every score.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -17,15 +19,20 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.functions.columns import quoted
+from halfstar.operators.joins import KeyProfile, cached, lookup, with_catalogue
 from halfstar.operators.tallies import mean_rating, tally
-from halfstar.session import concurrently
-from halfstar.sources.sizes import measure_together, part_of
+from halfstar.session import broadcast_limit, concurrently
+from halfstar.sources.sizes import measure_together, measured_bytes, part_of, size_of
 from halfstar.sources.workspace import materialize
 
 FEATURES = ("item_mean", "user_mean", "genre_mean", "user_genre_mean", "release_year")
 # The fewest ratings that a user needs in a genre string for their mean there to be used.
 MIN_GROUP_SIZE = 4
+# With up to so many genre strings, searching a user's means costs less than one more shuffle.
+MAX_SEARCHED_GENRES = 2048
+
+_USER_COLUMNS = ("user_ratings", "user_mean", "user_genre_ratings", "user_genre_mean")
 
 
 def features_without(dropped: str) -> list[str]:
@@ -90,14 +97,41 @@ class FeatureMeans:
         min_group_size: int = MIN_GROUP_SIZE,
     ) -> Self:
         """Turn counts and sums into means; those of genre strings are rolled up from the films'."""
-        supported = by_user_genre.where(F.col("n_ratings") >= min_group_size)
-        (overall, items, genres), users, user_genres = concurrently(
+        (overall, items, genres), user_means = concurrently(
             films.sparkSession,
             lambda: _film_means(by_item, films),
-            lambda: materialize(_means(by_user, ["user_id"], "user")),
-            lambda: materialize(_means(supported, ["user_id", "genre_key"], "user_genre")),
+            lambda: _user_means(by_user, by_user_genre, min_group_size),
         )
-        return cls(overall, min_group_size, items, genres, users, user_genres)
+        return cls(overall, min_group_size, items, genres, *user_means)
+
+    @classmethod
+    @contextmanager
+    def learn_and_apply(
+        cls, ratings: DataFrame, films: DataFrame, keep: Sequence[str] = ()
+    ) -> Iterator[tuple[Self, DataFrame]]:
+        """The means of valid ratings, and those ratings with their features for use in the block.
+
+        Of their own columns the rows have ``user_id``, ``rating`` and those to ``keep``. If the
+        films are too many to broadcast, the ratings are shuffled once by film and once by user, and
+        cached there for the users' tallies and for all jobs of the block.
+        """
+        own = ["user_id", "rating", *keep, "genre_key"]
+        columns = [*own, "user_genre_ratings", *FEATURES]
+        numbers = part_of(films, films.select("item_id", genre_key(), "release_year"))
+        if measured_bytes(numbers) <= broadcast_limit(films.sparkSession):
+            means = cls.learn(ratings, films)
+            yield means, means.apply(ratings, learned=True).select(columns)
+            return
+        overall, items, genres = _film_means(tally(ratings, "item_id"), films)
+        item_keys = KeyProfile(items, "item_id", count="item_ratings")
+        user_keys = KeyProfile(ratings, "user_id")
+        rows = _with_film(ratings, _numbers_of(items), item_keys)
+        with cached(user_keys.deal(rows.select(*own, "release_year", "item_mean"))) as rows:
+            tallies = tally(rows, "user_id"), tally(rows, "user_id", "genre_key")
+            user_means = _user_means(*tallies, MIN_GROUP_SIZE)
+            means = cls(overall, MIN_GROUP_SIZE, items, genres, *user_means)
+            featured = means._completed(means._with_user(rows, user_keys), rows)
+            yield means, featured.select(columns)
 
     def apply(self, pairs: DataFrame, learned: bool = False) -> DataFrame:
         """Add the features to rows that have ``user_id`` and ``item_id``; their ratings are unused.
@@ -108,24 +142,50 @@ class FeatureMeans:
         films, which spares the joins a search for them.
         """
         if learned:
-            item_keys = KeyProfile(self.items, "item_id", count="item_ratings")
-            user_keys = KeyProfile(self.users, "user_id", count="user_ratings")
+            item_keys, user_keys = self._learned_keys
         else:
             item_keys, user_keys = KeyProfile(pairs, "item_id"), KeyProfile(pairs, "user_id")
         measure_together(self._film_numbers, self.genres, self.users, self.user_genres)
-        rows = lookup(_with_film(pairs, self._film_numbers, item_keys), self.genres, "genre_key")
-        rows = lookup(rows, self.users, "user_id", profile=user_keys)
-        rows = lookup(rows, self.user_genres, ["user_id", "genre_key"], profile=user_keys)
-        unseen = dict.fromkeys(("item_mean", "user_mean", "genre_mean"), self.overall)
-        unseen |= dict.fromkeys(("item_ratings", "user_ratings"), 0)
-        rows = rows.withColumns({name: F.coalesce(name, F.lit(v)) for name, v in unseen.items()})
+        keyed = _with_film(pairs, self._film_numbers, item_keys)
+        rows = self._completed(self._with_user(keyed, user_keys), keyed)
+        counts = {name: F.zeroifnull(name) for name in ("item_ratings", "user_ratings")}
+        columns = (*keyed.columns, "genre_mean", *_USER_COLUMNS)
+        return rows.withColumns(counts).select(*map(quoted, columns))
+
+    def apply_with_catalogue(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        """Add the features and the catalogue's columns to the ratings that the means come from.
+
+        Of a film only ``genre_key`` rides through the shuffles. The rest arrives with its text.
+        """
+        (item_keys, user_keys), numbers = self._learned_keys, self._film_numbers
+        genre_keys = part_of(numbers, numbers.select("item_id", "genre_key"))
+        keyed = _with_film(ratings, genre_keys, item_keys)
+        rows = self._with_user(keyed, user_keys).drop("genre_key")
+        described = materialize(with_catalogue(numbers, movies))
+        return self._completed(_with_film(rows, described, item_keys), keyed)
+
+    def _with_user(self, keyed: DataFrame, user_keys: KeyProfile) -> DataFrame:
+        rows = lookup(keyed, self.users, "user_id", profile=user_keys)
+        keys = ["user_id", "genre_key"]
+        within = "genre_key" if size_of(self.genres).n_rows <= MAX_SEARCHED_GENRES else None
+        return lookup(rows, self.user_genres, keys, profile=user_keys, within=within)
+
+    def _completed(self, rows: DataFrame, keyed: DataFrame) -> DataFrame:
+        """Add the genre's mean and fill in what is unseen. ``keyed`` has the rows' genre keys."""
+        rows = lookup(rows, self.genres, "genre_key", profile=KeyProfile(keyed, "genre_key"))
+        plain = ("item_mean", "user_mean", "genre_mean")
+        rows = rows.withColumns({name: F.coalesce(name, F.lit(self.overall)) for name in plain})
         user_genre_mean = F.coalesce("user_genre_mean", user_genre_fallback())
         return rows.withColumn("user_genre_mean", user_genre_mean)
 
     @cached_property
     def _film_numbers(self) -> DataFrame:
-        names = ("item_id", "genre_key", "release_year", "item_ratings", "item_mean")
-        return part_of(self.items, self.items.select(*names))
+        return _numbers_of(self.items)
+
+    @cached_property
+    def _learned_keys(self) -> tuple[KeyProfile, KeyProfile]:
+        item_keys = KeyProfile(self.items, "item_id", count="item_ratings")
+        return item_keys, KeyProfile(self.users, "user_id", count="user_ratings")
 
 
 def with_own_features(
@@ -153,6 +213,21 @@ def _with_film(rows: DataFrame, films: DataFrame, profile: KeyProfile | None = N
     return lookup(rows, films, "item_id", profile=profile).withColumn("genre_key", key)
 
 
+def _numbers_of(items: DataFrame) -> DataFrame:
+    names = ("item_id", "genre_key", "release_year", "item_ratings", "item_mean")
+    return part_of(items, items.select(*names))
+
+
+def _user_means(by_user: DataFrame, by_user_genre: DataFrame, least: int) -> list[DataFrame]:
+    """The tables of users, and of their genre strings with at ``least`` so many ratings."""
+    supported = by_user_genre.where(F.col("n_ratings") >= least)
+    return concurrently(
+        by_user.sparkSession,
+        lambda: materialize(_means(by_user, ["user_id"], "user")),
+        lambda: materialize(_means(supported, ["user_id", "genre_key"], "user_genre")),
+    )
+
+
 def _means(tallies: DataFrame, keys: list[str], name: str) -> DataFrame:
     count = F.col("n_ratings").alias(f"{name}_ratings")
     return tallies.select(*keys, count, mean_rating().alias(f"{name}_mean"))

@@ -1,7 +1,9 @@
 """Joins that stay balanced when one film, user or title holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,9 @@ from halfstar.session import broadcast_limit, shuffle_partitions
 from halfstar.sources.sizes import measure_together, measured_bytes
 from halfstar.sources.workspace import small_table
 
+# Rows that are dealt out by a key go to tasks of about this size, at most.
+ROWS_PER_TASK = 1_000_000
+
 _SALT = "_salt"
 # Enough to recognise any key large enough to slow a task down.
 _INSPECTED_SHARE = 0.01
@@ -34,6 +39,7 @@ class KeyProfile:
 
     def __init__(self, rows: DataFrame, *keys: str, count: str | None = None):
         self._rows, self._keys, self._count = rows, keys, count
+        self._dealt_salt = f"_salt_{uuid.uuid4().hex}"
 
     @property
     def salt_keys(self) -> list[str]:
@@ -49,12 +55,33 @@ class KeyProfile:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot value one of that value's salts."""
+        if self._dealt_salt in rows.columns:
+            return rows.withColumn(_SALT, F.col(self._dealt_salt))
         # The input partition deals out even exact copies in turn. Unlike a random number or a row
         # number, it and the row's values are the same when a lost task runs again.
         exact = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _EXACT_TYPES)]
         spread = F.hash(F.lit(0), *exact).cast("long") + F.spark_partition_id()
         return self._salted(rows, lambda n: F.pmod(spread, n).cast("int"))
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows by the keys into tasks of bounded size, spreading the hot values.
+
+        Lookups with this profile then leave the rows where they are. For that they may get one more
+        column, so select the wanted ones afterwards.
+        """
+        spark, (n_rows, _) = rows.sparkSession, self._inspection
+        n_cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), n_cores)
+        salted = self.scatter(rows).withColumnRenamed(_SALT, self._dealt_salt)
+        return salted.repartition(n_tasks, *self._keys, *[self._dealt_salt] * len(self.salt_keys))
+
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows with ordinary values, and then those with hot ones if there are any."""
+        if not (hot := self._inspection[1]):
+            return [rows]
+        is_hot = self._hash().isin(list(hot))
+        return [rows.where(~is_hot), rows.where(is_hot)]
+
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row with a hot value once for every salt of that value."""
         return self._salted(table, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
@@ -105,6 +132,7 @@ def lookup(
     how: str = "left",
     *,
     profile: KeyProfile | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, keeping the column order.
 
@@ -114,6 +142,9 @@ def lookup(
     ``profile`` of the rows that the chain starts from, so that looking for hot keys does not run
     the earlier joins. It must cover every key value that ``rows`` has.
 
+    ``within`` names one of the keys that is a number with few values. The rows are not shuffled by
+    it, so those that are partitioned by the other keys already stay where they are.
+
     A missing title or genre string is a group like any other, so text keys match null to null.
     A missing id matches nothing.
     """
@@ -123,7 +154,18 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how)
     profile = profile or KeyProfile(rows, *keys)
     replicated = _hashed_if_small(profile.replicate(profile.relevant(table)), table_bytes)
-    return _join(profile.scatter(rows), replicated, keys + profile.salt_keys, how)
+    return _join(profile.scatter(rows), replicated, keys + profile.salt_keys, how, within)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in their partitions for a block, so that its jobs need not shuffle them again."""
+    try:
+        # The planner knows how a cache is partitioned only once it is filled.
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def with_catalogue(by_film: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
@@ -178,13 +220,19 @@ def _hashed_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
     return table.hint("shuffle_hash" if fits else "merge")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, within: str | None = None
+) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(alias))
         if isinstance(table.schema[key].dataType, StringType)
         else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
+        if key != within
     ]
+    if within:
+        # The planner would shuffle by any key that is written as an equality.
+        conditions.append(F.col(within).between(F.col(aliases[within]), F.col(aliases[within])))
     joined = rows.join(table.withColumnsRenamed(aliases), conditions, how)
     return joined.drop(_SALT, *aliases.values())

@@ -1,5 +1,7 @@
 """The rating predictor: mean tables plus a regression on the five features."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -49,8 +51,38 @@ class RatingPredictor:
             means_from: the ratings to learn the means from, if not the fitted ones.
             strict: whether collinear features are an error, or are left out with a warning.
         """
-        means = FeatureMeans.learn(ratings if means_from is None else means_from, films)
-        moments = feature_moments(means.apply(ratings, learned=means_from is None))
+        if means_from is None:
+            with cls.fitting(ratings, films, strict=strict) as (predictor, _):
+                return predictor
+        means = FeatureMeans.learn(means_from, films)
+        return cls._fitted_on(means.apply(ratings), means, strict)
+
+    @classmethod
+    @contextmanager
+    def fitting(
+        cls,
+        ratings: DataFrame,
+        films: DataFrame,
+        *,
+        pooled_with: DataFrame | None = None,
+        strict: bool = True,
+    ) -> Iterator[tuple[Self, DataFrame]]:
+        """``fit``, and for use in the block each ``rating`` with its features and ``prediction``.
+
+        Ratings that these are ``pooled_with`` count in the means, but are not fitted.
+        """
+        columns = ("user_id", "item_id", "rating")
+        rows = ratings.select(*columns, F.lit(True).alias("is_fitted"))
+        if pooled_with is not None:
+            rows = rows.union(pooled_with.select(*columns, F.lit(False)))
+        with FeatureMeans.learn_and_apply(rows, films, keep=["is_fitted"]) as (means, featured):
+            fitted = featured.where("is_fitted").select(*ORIGINS)
+            predictor = cls._fitted_on(fitted, means, strict)
+            yield predictor, fitted.withColumn("prediction", predictor.model.predict())
+
+    @classmethod
+    def _fitted_on(cls, featured: DataFrame, means: FeatureMeans, strict: bool) -> Self:
+        moments = feature_moments(featured)
         return cls(means, moments.fit(FEATURES, strict=strict), moments.n_rows)
 
     def score(self, pairs: DataFrame) -> DataFrame:

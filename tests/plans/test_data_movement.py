@@ -6,8 +6,10 @@ from threading import Lock
 import pytest
 
 from halfstar.operators import pca
-from halfstar.plans import alternatives, taste
-from tests.support import plan_of
+from halfstar.operators.features import FeatureMeans
+from halfstar.plans import alternatives, serving, taste
+from halfstar.sources.dataset import Dataset
+from tests.support import plan_of, setting
 
 
 @pytest.fixture
@@ -44,3 +46,22 @@ def test_an_iteration_shuffles_neither_cells_nor_basis(spark, sample_dir, writte
 def test_effects_are_solved_without_shuffling_sums_per_rating(spark, sample_dir, written):
     alternatives.user_item_effects(spark, sample_dir, penalty=1000)
     assert written and count_summed_vectors(written) == 0
+
+
+def test_user_lookups_share_a_shuffle_with_sparks_own_settings(spark, sample_dir, no_broadcast):
+    data = Dataset(spark, sample_dir)
+    pairs = spark.range(100_000).selectExpr("id AS user_id", "id AS item_id")
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "true"):
+        plan = plan_of(FeatureMeans.learn(data.history, data.films).apply(pairs))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
+
+
+def assert_genres_are_tallied_in_place(plans: list[str]) -> None:
+    by_genre = re.compile(r"keys=\[user_id#\w+, genre\w+#\w+\], functions=\[partial_count")
+    tallies = list(filter(by_genre.search, plans))
+    assert tallies and all("InMemoryTableScan" in plan for plan in tallies)
+
+
+def test_retraining_tallies_the_rows_that_it_fits(spark, sample_dir, no_broadcast, written):
+    serving.retrain_and_promote(spark, sample_dir)
+    assert_genres_are_tallied_in_place(written)
