@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import FeatureMeans
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.ordering import repeat_rows, with_position, with_position_in_group
 from halfstar.operators.predictor import RatingPredictor
 from halfstar.session import concurrently
+from halfstar.sources.sizes import part_of
 from halfstar.sources.workspace import materialize
 
+# A reader who cannot get further than this keeps the positions to skip in one array.
+MAX_LISTED_REACH = 10_000
+
 
 def recommend(
     predictor: RatingPredictor, history: DataFrame, k: int = 10, min_item_ratings: int = 4
@@ -43,9 +47,9 @@ def recommend(
         lambda: _taste_lists(predictor, films, rated, k),
         lambda: _shortlist(predictor, films, rated, k),
     )
-    # Most users have no taste and skip nothing. They get the head of the shortlist as it stands.
-    is_plain = (F.col("n_tastes") == 0) & (F.col("n_skipped") == 0)
-    plain = shortlist.head(k, is_plain).withColumn("place", F.col("position").cast("int"))
+    # Most users have no taste. They get the films of the shortlist in the order of reading.
+    is_plain = F.col("n_tastes") == 0
+    plain = shortlist.read_down(k, is_plain)
     candidates = shortlist.read_down(k, ~is_plain).union(tastes.read_down(k, F.lit(True)))
     best = _first_per_group(candidates, "user_id", "score", k)
     return plain.union(best).select("user_id", "place", "item_id", "score")
@@ -60,9 +64,9 @@ def recommend_popular(
     entries = with_position(films, [F.desc("film_part"), "item_id"])
     reach = (F.col("user_ratings") + k).alias("reach")
     readers = means.users.select("user_id", F.lit(0.0).alias("user_part"), reach)
+    entries = materialize(entries.where(F.col("position") <= readers.agg(F.max("reach")).scalar()))
     rated = lookup(history.select("user_id", "item_id"), entries, "item_id", "inner")
-    candidates = _Lists.of([], entries, readers, rated).read_down(k, F.lit(True))
-    best = _first_per_group(candidates, "user_id", "score", k)
+    best = _Lists.of([], entries, readers, rated, _user_keys(means)).read_down(k, F.lit(True))
     return best.select("user_id", "place", "item_id", "score")
 
 
@@ -72,45 +76,65 @@ class _Lists:
 
     Attributes:
         entries: ``*keys, position, item_id, film_part``.
-        readers: ``user_id, *keys, user_part, n_skipped``.
-        skipped: ``user_id, *keys, position`` of the entries that a reader must pass over.
+        readers: ``user_id, *keys, user_part, reach, n_skipped``, and within a short reach the
+            ``listed`` positions that the reader must pass over.
+        skipped: ``user_id, *keys, position`` of those for readers with a long reach, if any has.
     """
 
     keys: list[str]
     entries: DataFrame
     readers: DataFrame
-    skipped: DataFrame
+    skipped: DataFrame | None
 
     @classmethod
     def of(
-        cls, keys: list[str], entries: DataFrame, readers: DataFrame, ruled_out: DataFrame
+        cls,
+        keys: list[str],
+        entries: DataFrame,
+        readers: DataFrame,
+        ruled_out: DataFrame,
+        user_keys: KeyProfile,
     ) -> Self:
         """Keep what is ``ruled_out`` only within ``reach``, the furthest that a reader can get."""
-        reader = ["user_id", *keys]
-        readers = materialize(readers)
-        met = lookup(ruled_out, readers, reader, "inner").where("position <= reach")
-        skipped = materialize(met.select(*reader, "position").distinct())
-        counts = skipped.groupBy(*reader).agg(F.count("*").alias("n_skipped"))
-        counted = readers.join(counts, reader, "left").fillna(0, "n_skipped")
-        return cls(keys, entries, counted, skipped)
-
-    def head(self, k: int, who: Column) -> DataFrame:
-        """The first ``k`` entries, scored for some of the readers."""
-        return self._scored(self._positions(F.lit(k), who))
+        reader, readers = ["user_id", *keys], materialize(readers)
+        furthest = readers.agg(F.max("reach")).first()[0] or 0
+        near = ruled_out.where(F.col("position") <= furthest).select(*reader, "position")
+        met = lookup(near, readers, reader, "inner", profile=user_keys).where("position <= reach")
+        skipped = None
+        if furthest > MAX_LISTED_REACH:
+            met = materialize(met.select(*near.columns, "reach").distinct())
+            skipped = part_of(met, met.where(~_is_listed()).select(*near.columns))
+        listed = F.collect_set(F.when(_is_listed(), F.col("position"))).alias("listed")
+        n_skipped = F.size(listed) + F.count_if(~_is_listed())
+        counts = met.groupBy(*reader).agg(listed, n_skipped.alias("n_skipped"))
+        counted = readers.join(counts.hint("merge"), reader, "left").fillna(0, "n_skipped")
+        return cls(keys, entries, materialize(counted), skipped)
 
     def read_down(self, k: int, who: Column) -> DataFrame:
-        """At least the first ``k`` entries that are not skipped, for some of the readers."""
-        positions = self._positions(F.col("n_skipped") + k, who)
-        return self._scored(lookup(positions, self.skipped, self.skipped.columns, "left_anti"))
-
-    def _positions(self, depth: Column, who: Column) -> DataFrame:
-        readers = self.readers.where(who).select("user_id", *self.keys, "user_part", "n_skipped")
-        return repeat_rows(readers, depth)
-
-    def _scored(self, positions: DataFrame) -> DataFrame:
+        """The first ``k`` entries that are not skipped, with their ``place``, for some readers."""
+        readers, own = self.readers.where(who), ["user_id", *self.keys, "user_part"]
+        depth = F.col("n_skipped") + k
+        free = F.array_except(F.sequence(F.lit(1), depth), F.coalesce("listed", F.array()))
+        firsts = F.posexplode(F.slice(free, 1, k)).alias("place", "position")
+        positions = readers.where(_is_listed()).select(*own, firsts)
+        positions = positions.withColumn("place", F.col("place") + 1)
+        if self.skipped is not None:
+            far = repeat_rows(readers.where(~_is_listed()).select(*own, "n_skipped"), depth)
+            far = lookup(far, self.skipped, self.skipped.columns, "left_anti")
+            order = Window.partitionBy("user_id", *self.keys).orderBy("position")
+            far = far.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+            positions = positions.union(far.select(*positions.columns))
         found = lookup(positions, self.entries, [*self.keys, "position"], "inner")
         score = (F.col("user_part") + F.col("film_part")).alias("score")
-        return found.select("user_id", "position", "item_id", score)
+        return found.select("user_id", "place", "item_id", score)
+
+
+def _is_listed() -> Column:
+    return F.col("reach") <= MAX_LISTED_REACH
+
+
+def _user_keys(means: FeatureMeans) -> KeyProfile:
+    return KeyProfile(means.users, "user_id", count="user_ratings")
 
 
 def _qualifies(min_item_ratings: int) -> Column:
@@ -128,7 +152,10 @@ def _film_parts(predictor: RatingPredictor, min_item_ratings: int) -> DataFrame:
 def _taste_lists(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k: int) -> _Lists:
     means, model = predictor.means, predictor.model
     ordered = with_position_in_group(films, "genre_key", [F.desc("film_part"), "item_id"])
-    entries = materialize(ordered.drop("group_size"))
+    depths = means.user_genres.groupBy("genre_key").agg(F.max("user_genre_ratings").alias("depth"))
+    reached = lookup(ordered, depths, "genre_key", "inner")
+    reached = reached.where(F.col("position") <= F.col("depth") + k)
+    entries = materialize(reached.select("genre_key", "position", "item_id", "film_part"))
     part = sum(F.col(name) * model.weights[name] for name in ("user_mean", "user_genre_mean"))
     readers = lookup(means.user_genres, means.users, "user_id").select(
         "user_id",
@@ -136,7 +163,8 @@ def _taste_lists(predictor: RatingPredictor, films: DataFrame, rated: DataFrame,
         (part + model.intercept).alias("user_part"),
         (F.col("user_genre_ratings") + k).alias("reach"),
     )
-    return _Lists.of(["genre_key"], entries, readers, lookup(rated, entries, "item_id", "inner"))
+    by_rating = lookup(rated, entries, "item_id", "inner")
+    return _Lists.of(["genre_key"], entries, readers, by_rating, _user_keys(means))
 
 
 def _shortlist(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k: int) -> _Lists:
@@ -162,7 +190,8 @@ def _shortlist(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k
     places = repeat_rows(tastes, F.lit(per_genre), "place")
     by_taste = lookup(places, entries, ["genre_key", "place"], "inner")
     by_rating = lookup(rated, entries, "item_id", "inner")
-    return _Lists.of([], entries, readers, by_taste.unionByName(by_rating))
+    entries = part_of(entries, entries.select("position", "item_id", "film_part"))
+    return _Lists.of([], entries, readers, by_taste.unionByName(by_rating), _user_keys(means))
 
 
 def _first_per_group(rows: DataFrame, group: str, score: str, k: int) -> DataFrame:

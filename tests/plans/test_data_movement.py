@@ -5,11 +5,12 @@ from threading import Lock
 
 import pytest
 
-from halfstar.operators import pca
+from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
 from halfstar.plans import alternatives, serving, taste
 from halfstar.sources.dataset import Dataset
-from tests.support import plan_of, setting
+from tests.plans.test_serving import best_unrated
+from tests.support import assert_rows, plan_of, setting
 
 
 @pytest.fixture
@@ -65,3 +66,8 @@ def assert_genres_are_tallied_in_place(plans: list[str]) -> None:
 def test_retraining_tallies_the_rows_that_it_fits(spark, sample_dir, no_broadcast, written):
     serving.retrain_and_promote(spark, sample_dir)
     assert_genres_are_tallied_in_place(written)
+
+
+def test_readers_of_short_and_long_reach_get_their_best_films(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recommend, "MAX_LISTED_REACH", 20)
+    assert_rows(serving.top_recommendations(spark, odd_dir), best_unrated(odd_dir, 10))
