@@ -1,7 +1,8 @@
 """Cross-validation of the clamped regression, with features learned afresh for every fold.
 
 Each mean table holds an array with one mean per left-out fold. So all folds share the same four
-aggregations, the same joins and one pass each for fitting and for scoring.
+aggregations, the same joins and one pass each for fitting and for scoring. The ratings are shuffled
+once by film and once by user, and cached there for the users' means and for both passes.
 """
 
 from functools import partial
@@ -12,12 +13,18 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse
 from halfstar.functions.scale import clamp
-from halfstar.operators.features import FEATURES, MIN_GROUP_SIZE, user_genre_fallback
-from halfstar.operators.joins import KeyProfile, lookup
+from halfstar.operators.features import (
+    FEATURES,
+    MAX_SEARCHED_GENRES,
+    MIN_GROUP_SIZE,
+    user_genre_fallback,
+)
+from halfstar.operators.joins import KeyProfile, cached, lookup, with_catalogue
 from halfstar.operators.predictor import ORIGINS
 from halfstar.operators.regression import Moments
 from halfstar.operators.splitting import draw_hash
 from halfstar.session import concurrently
+from halfstar.sources.sizes import size_of
 from halfstar.sources.workspace import materialize
 
 
@@ -37,8 +44,16 @@ def cross_validate(
     folds = list(range(n_folds))
     fold = F.conv(draw_hash(seed).substr(1, 8), 16, 10).cast("long") % n_folds
     folded = ratings.select("user_id", "item_id", "rating", fold.cast("int").alias("fold"))
-    rows = _with_means_per_fold(materialize(lookup(folded, films, "item_id")), folds)
+    by_film = folded.groupBy("item_id").agg(*_tallies(folds))
+    items = materialize(with_catalogue(by_film, films))
+    numbers = items.select(*films.columns, _means(folds).alias("item_means"))
+    rows = lookup(folded, materialize(numbers), "item_id", profile=KeyProfile(ratings, "item_id"))
+    user_keys = KeyProfile(ratings, "user_id")
+    with cached(user_keys.deal(rows.drop("item_id"))) as rows:
+        return _fold_scores(_with_means_per_fold(rows, items, user_keys, folds), folds)
 
+
+def _fold_scores(rows: DataFrame, folds: list[int]) -> list[FoldScore]:
     others = rows.withColumn("left_out", F.explode(F.lit(folds))).where("left_out != fold")
     found = Moments.by_group(_with_features(others), "left_out", ORIGINS)
     moments = [found.get(number, Moments.empty(list(ORIGINS))) for number in folds]
@@ -51,31 +66,49 @@ def cross_validate(
     return [FoldScore(k, moments[k].n_rows, *scored.get(k, (0, None))) for k in folds]
 
 
-def _with_means_per_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
+def _tallies(folds: list[int]) -> list[Column]:
+    """Aggregates: the count and the sum of the ratings in each fold."""
+    inside = {number: F.when(F.col("fold") == number, F.col("rating")) for number in folds}
+    counts = [F.count(rating).alias(f"n_{number}") for number, rating in inside.items()]
+    return counts + [F.zeroifnull(F.sum(r)).alias(f"sum_{number}") for number, r in inside.items()]
+
+
+def _means(folds: list[int], least: int = 1) -> Column:
+    """From tallies, the mean outside each fold; null with fewer than ``least`` ratings there."""
+
+    def outside(fold: int, name: str) -> Column:
+        return sum((F.col(f"{name}_{other}") for other in folds if other != fold), F.lit(0))
+
+    totals = [(outside(fold, "n"), outside(fold, "sum")) for fold in folds]
+    return F.array(*[F.when(n >= least, F.try_divide(total, n)) for n, total in totals])
+
+
+def _with_means_per_fold(
+    rows: DataFrame, items: DataFrame, user_keys: KeyProfile, folds: list[int]
+) -> DataFrame:
     """The rows that have a year, with arrays of the means outside each fold."""
-    outside = [F.when(F.col("fold") != number, F.col("rating")) for number in folds]
-    means = F.array(*map(F.avg, outside))
-    supported = F.array(
-        *[F.when(F.count(r) >= MIN_GROUP_SIZE, F.sum(r) / F.count(r)) for r in outside]
-    )
+    totals = [F.sum(f"{name}_{k}").alias(f"{name}_{k}") for name in ("n", "sum") for k in folds]
+    means, supported = _means(folds), _means(folds, MIN_GROUP_SIZE).alias("user_genre_means")
+    by_genre = items.groupBy("genres").agg(*totals).select("genres", means.alias("genre_means"))
+    genres = materialize(by_genre.withColumn("genre_number", F.monotonically_increasing_id()))
+    rows, keys = lookup(rows, genres, "genres"), ["user_id", "genre_number"]
     tables = (
-        rows.groupBy("item_id").agg(means.alias("item_means")),
-        rows.groupBy("genres").agg(means.alias("genre_means")),
-        rows.groupBy("user_id").agg(means.alias("user_means")),
-        rows.groupBy("user_id", "genres")
-        .agg(supported.alias("user_genre_means"))
+        rows.groupBy("user_id").agg(*_tallies(folds)).select("user_id", means.alias("user_means")),
+        rows.groupBy(*keys)
+        .agg(*_tallies(folds))
+        .select(*keys, supported)
         .where(F.array_max("user_genre_means").isNotNull()),
     )
-    items, genres, users, user_genres, (overall,) = concurrently(
-        rows.sparkSession, *[partial(materialize, table) for table in tables], rows.agg(means).first
+    users, user_genres, (overall,) = concurrently(
+        rows.sparkSession,
+        *[partial(materialize, table) for table in tables],
+        items.agg(*totals).select(means).first,
     )
 
     dated = rows.where(F.col("release_year").isNotNull())
-    user_keys = KeyProfile(dated, "user_id")
-    joined = lookup(dated, items, "item_id")
-    joined = lookup(joined, users, "user_id", profile=user_keys)
-    joined = lookup(joined, user_genres, ["user_id", "genres"], profile=user_keys)
-    joined = lookup(joined, genres, "genres", profile=KeyProfile(dated, "genres"))
+    joined = lookup(dated, users, "user_id", profile=user_keys)
+    within = "genre_number" if size_of(genres).n_rows <= MAX_SEARCHED_GENRES else None
+    joined = lookup(joined, user_genres, keys, profile=user_keys, within=within)
     return joined.withColumn("overall_means", F.lit(overall).cast("array<double>"))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
-from halfstar.plans import alternatives, serving, taste
+from halfstar.plans import alternatives, regression, serving, taste
 from halfstar.sources.dataset import Dataset
 from tests.plans.test_serving import best_unrated
 from tests.support import assert_rows, plan_of, setting
@@ -71,3 +71,8 @@ def test_retraining_tallies_the_rows_that_it_fits(spark, sample_dir, no_broadcas
 def test_readers_of_short_and_long_reach_get_their_best_films(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(recommend, "MAX_LISTED_REACH", 20)
     assert_rows(serving.top_recommendations(spark, odd_dir), best_unrated(odd_dir, 10))
+
+
+def test_all_folds_use_the_rows_where_they_are_cached(spark, sample_dir, written):
+    regression.cross_validated_rmse(spark, sample_dir)
+    assert_genres_are_tallied_in_place(written)
