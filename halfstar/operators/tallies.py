@@ -23,7 +23,7 @@ _WORD = "STRUCT<is_film: BOOLEAN, word: BIGINT, bits: BIGINT>"
 
 def tally(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """The tally of each group of ratings."""
-    return ratings.groupBy(*keys).agg(*_tallied_ratings())
+    return ratings.groupBy(*keys).agg(*tallied_ratings())
 
 
 def tally_with_cardinalities(ratings: DataFrame, *keys: str) -> DataFrame:
@@ -34,7 +34,7 @@ def tally_with_cardinalities(ratings: DataFrame, *keys: str) -> DataFrame:
     every step, so no task gets all of one user, one film or one group.
     """
     own_films = ratings.groupBy(*keys, "user_id", word_of("item_id").alias("item_word"))
-    own_films = own_films.agg(F.bit_or(bit_of("item_id")).alias("item_bits"), *_tallied_ratings())
+    own_films = own_films.agg(F.bit_or(bit_of("item_id")).alias("item_bits"), *tallied_ratings())
     words = F.array(
         F.struct(F.lit(True), F.col("item_word"), F.col("item_bits")).cast(_WORD),
         F.struct(F.lit(False), word_of("user_id"), bit_of("user_id")).cast(_WORD),
@@ -160,7 +160,8 @@ def distinct_count(rows: DataFrame, *columns: str) -> Column:
     return rows.select(*columns).distinct().agg(F.count("*")).scalar()
 
 
-def _tallied_ratings() -> list[Column]:
+def tallied_ratings() -> list[Column]:
+    """Aggregates that tally ratings."""
     rating = F.col("rating")
     return [
         F.count("*").alias("n_ratings"),

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,13 @@ from halfstar.operators.splitting import (
     require_known_ids,
     stratified_draw,
 )
-from halfstar.operators.tallies import distinct_count, summed_tallies, tally, with_mean_and_sd
+from halfstar.operators.tallies import (
+    distinct_count,
+    summed_tallies,
+    tallied_ratings,
+    tally,
+    with_mean_and_sd,
+)
 from halfstar.plans.ingest import parse_archives
 from halfstar.plans.profile import standing_answers
 from halfstar.sources.buckets import Buckets, per_key
@@ -139,12 +145,21 @@ def dev_user_stats(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
 
     def describe(dev: DataFrame) -> DataFrame:
+        """A task holds its users' sets in turn, and no table of all their films."""
+        n_items = F.size(F.collect_set("item_id")).cast("long")
+        n_genres = F.size(F.collect_set("genres")) + F.max(F.isnull("genres").cast("long"))
+        counts = n_items.alias("n_items"), n_genres.alias("n_genres")
+        return with_mean_and_sd(dev.groupBy("user_id").agg(*tallied_ratings(), *counts))
+
+    def describe_hot(dev: DataFrame) -> DataFrame:
+        """The films of a user who overfills a bucket are counted by many tasks."""
         films = tally(dev, "user_id", "genres", "item_id").groupBy("user_id", "genres")
         genres = films.agg(*summed_tallies(), F.count("*").alias("n_items")).groupBy("user_id")
         counts = F.sum("n_items").alias("n_items"), F.count("*").alias("n_genres")
         return with_mean_and_sd(genres.agg(*summed_tallies(), *counts))
 
-    return per_key(_saved_dev(spark, data_dir, output_dir).parts(), describe)
+    bucketed, *hot = _saved_dev(spark, data_dir, output_dir).parts()
+    return reduce(DataFrame.union, map(describe_hot, hot), describe(bucketed))
 
 
 def dev_user_ratings(

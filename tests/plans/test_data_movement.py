@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
-from halfstar.plans import alternatives, regression, serving, taste
+from halfstar.plans import alternatives, regression, serving, splits, taste
 from halfstar.sources.dataset import Dataset
 from tests.plans.test_serving import best_unrated
 from tests.support import assert_rows, plan_of, setting
@@ -76,3 +76,7 @@ def test_readers_of_short_and_long_reach_get_their_best_films(spark, odd_dir, mo
 def test_all_folds_use_the_rows_where_they_are_cached(spark, sample_dir, written):
     regression.cross_validated_rmse(spark, sample_dir)
     assert_genres_are_tallied_in_place(written)
+
+
+def test_a_bucket_is_described_without_a_table_of_all_its_pairs(spark, sample_dir):
+    assert not re.search(r"keys=\[[^\]]*item_id", plan_of(splits.dev_user_stats(spark, sample_dir)))
