@@ -37,13 +37,24 @@ class StoredTallies:
     def __init__(self, store: Store):
         self.table = TotalsTable(store.spark, store.path("feature_tallies"), _TALLY_SCHEMA, _KEYS)
 
-    def add(self, number: int, ratings: DataFrame, movies: DataFrame) -> None:
-        """Count valid ``ratings`` as batch ``number``, reading nothing that is already stored."""
+    def add(
+        self,
+        number: int,
+        ratings: DataFrame,
+        movies: DataFrame,
+        by_user_genre: DataFrame | None = None,
+    ) -> None:
+        """Count valid ``ratings`` as batch ``number``, reading nothing that is already stored.
+
+        A caller who has their ``user_genre_tallies`` at hand can pass them as ``by_user_genre``.
+        """
+        if by_user_genre is None:
+            by_user_genre = user_genre_tallies(ratings, movies)
         grains = {
             "item": tally(ratings, "item_id"),
             "user": tally(ratings, "user_id"),
             "genres": roll_up(film_tallies(ratings, movies), "genres"),
-            "user_genres": user_genre_tallies(ratings, movies),
+            "user_genres": by_user_genre,
         }
         labelled = (tallies.withColumn("grain", F.lit(grain)) for grain, tallies in grains.items())
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)

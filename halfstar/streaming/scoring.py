@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import squared_error
 from halfstar.functions.scale import clamp
 from halfstar.functions.times import received_day
-from halfstar.operators.features import FEATURES, with_own_features
+from halfstar.operators.features import FEATURES, FeatureMeans
 from halfstar.operators.incremental import THE_PAST, StoredTallies
 from halfstar.operators.joins import lookup
 from halfstar.operators.predictor import ORIGINS, feature_moments
 from halfstar.operators.regression import Moments
+from halfstar.operators.tallies import tally
 from halfstar.plans.serving import saved_predictor
 from halfstar.session import concurrently
 from halfstar.sources.batches import AppendTable, TotalsTable
@@ -112,11 +113,15 @@ class OnlinePredictor:
 
     def start(self, history: DataFrame) -> None:
         """Learn from the history."""
-        moments, _ = concurrently(
-            self._spark,
-            lambda: feature_moments(with_own_features(history, self._films)),
-            lambda: self._tallies.add(0, history, self._films),
-        )
+        with FeatureMeans.learn_and_apply(history, self._films) as (means, featured):
+            strings = materialize(means.items.select("genre_key", "genres").distinct())
+            by_key = tally(featured, "user_id", "genre_key")
+            by_user_genre = lookup(by_key, strings, "genre_key").drop("genre_key")
+            moments, _ = concurrently(
+                self._spark,
+                lambda: feature_moments(featured),
+                lambda: self._tallies.add(0, history, self._films, by_user_genre),
+            )
         self._save(0, {THE_PAST: moments})
 
     def advance(self, number: int, events: DataFrame) -> None:

@@ -9,6 +9,8 @@ from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
 from halfstar.plans import alternatives, regression, serving, splits, taste
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.tables import Store
+from halfstar.streaming.scoring import OnlinePredictor
 from tests.plans.test_serving import best_unrated
 from tests.support import assert_rows, plan_of, setting
 
@@ -80,3 +82,9 @@ def test_all_folds_use_the_rows_where_they_are_cached(spark, sample_dir, written
 
 def test_a_bucket_is_described_without_a_table_of_all_its_pairs(spark, sample_dir):
     assert not re.search(r"keys=\[[^\]]*item_id", plan_of(splits.dev_user_stats(spark, sample_dir)))
+
+
+def test_the_online_start_tallies_the_rows_that_it_fits(spark, sample_dir, no_broadcast, written):
+    data = Dataset(spark, sample_dir)
+    OnlinePredictor(Store(spark), data.films).start(data.history)
+    assert_genres_are_tallied_in_place(written)
