@@ -155,8 +155,11 @@ def pooled_features(data: Dataset) -> tuple[DataFrame, DataFrame]:
 
 def pooled_predictor(data: Dataset, strict: bool = False) -> RatingPredictor:
     """The predictor that is fitted on the history with the means over history and probe."""
-    pooled = data.history.union(data.probe)
-    return RatingPredictor.fit(data.history, data.films, means_from=pooled, strict=strict)
+    fitting = RatingPredictor.fitting(
+        data.history, data.films, pooled_with=data.probe, strict=strict
+    )
+    with fitting as (predictor, _):
+        return predictor
 
 
 def coefficient_table(spark: SparkSession, moments: Moments) -> DataFrame:

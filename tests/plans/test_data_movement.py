@@ -88,3 +88,8 @@ def test_the_online_start_tallies_the_rows_that_it_fits(spark, sample_dir, no_br
     data = Dataset(spark, sample_dir)
     OnlinePredictor(Store(spark), data.films).start(data.history)
     assert_genres_are_tallied_in_place(written)
+
+
+def test_pooled_means_are_tallied_from_the_rows_fitted(spark, sample_dir, no_broadcast, written):
+    regression.pooled_predictor(Dataset(spark, sample_dir))
+    assert_genres_are_tallied_in_place(written)
