@@ -1,8 +1,9 @@
 """The model's features as tables; ``halfstar.operators.features`` defines them."""
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.films import release_year
@@ -15,7 +16,7 @@ from halfstar.operators.features import (
 )
 from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.predictor import feature_moments
-from halfstar.operators.tallies import film_tallies, mean_rating
+from halfstar.operators.tallies import film_tallies, mean_rating, tally
 from halfstar.session import concurrently
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.workspace import materialize, small_table
@@ -69,21 +70,33 @@ def user_genre_feature_first(
     """
     data = Dataset(spark, data_dir)
     by_film = film_tallies(data.history, data.movies).withColumn("item_mean", mean_rating())
-    by_user = data.history.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    by_user = tally(data.history, "user_id").withColumn("user_mean", mean_rating())
     films, users = concurrently(
         spark,
         lambda: materialize(by_film.select("item_id", "genres", "item_mean")),
-        lambda: materialize(by_user),
+        lambda: materialize(by_user.select("user_id", "n_ratings", "user_mean")),
     )
-    rows, key = lookup(data.history, films, "item_id"), ["user_id", "genres"]
-    groups = rows.groupBy(*key).agg(
-        F.count("*").alias("group_size"),
-        F.avg("rating").alias("group_mean"),
-        F.min_by("item_mean", "item_id").alias("item_mean"),
-    )
-    user_keys = KeyProfile(data.history, "user_id")
-    rows = lookup(rows.drop("item_mean"), materialize(groups), key, profile=user_keys)
-    rows = lookup(rows, users, "user_id", profile=user_keys)
+    key, user_keys = ["user_id", "genres"], KeyProfile(users, "user_id", count="n_ratings")
+    figures = {
+        "group_size": F.count("*"),
+        "group_mean": F.avg("rating"),
+        "item_mean": F.min_by("item_mean", "item_id"),
+    }
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        """One shuffle brings an ordinary user's rows together, and with them each group."""
+        group = Window.partitionBy(*key)
+        rows = lookup(rows, users, "user_id", profile=user_keys)
+        return rows.withColumns({name: figure.over(group) for name, figure in figures.items()})
+
+    def spread(rows: DataFrame) -> DataFrame:
+        """A hot user's groups may be too large for a task, so they are tallied and joined back."""
+        groups = rows.groupBy(*key).agg(*[figure.alias(name) for name, figure in figures.items()])
+        rows = lookup(rows.drop("item_mean"), materialize(groups), key, profile=user_keys)
+        return lookup(rows, users, "user_id", profile=user_keys)
+
+    ordinary, *hot = (lookup(part, films, "item_id") for part in user_keys.split(data.history))
+    rows = reduce(DataFrame.unionByName, map(spread, hot), in_place(ordinary))
     supported = F.when(F.col("group_size") >= min_group_size, F.col("group_mean"))
     feature = supported.otherwise(user_genre_fallback()).alias("user_genre_mean")
     return rows.select(*RATING_COLUMNS, "group_size", feature)

@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
-from halfstar.plans import alternatives, regression, serving, splits, taste
+from halfstar.plans import alternatives, features, regression, serving, splits, taste
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
 from halfstar.streaming.scoring import OnlinePredictor
@@ -93,3 +93,7 @@ def test_the_online_start_tallies_the_rows_that_it_fits(spark, sample_dir, no_br
 def test_pooled_means_are_tallied_from_the_rows_fitted(spark, sample_dir, no_broadcast, written):
     regression.pooled_predictor(Dataset(spark, sample_dir))
     assert_genres_are_tallied_in_place(written)
+
+
+def test_ordinary_users_groups_are_not_joined_back(spark, sample_dir):
+    assert "Window" in plan_of(features.user_genre_feature_first(spark, sample_dir))
