@@ -41,9 +41,7 @@ def rating_features(
     """
     data = Dataset(spark, data_dir)
     means = FeatureMeans.learn(data.history, data.films, min_group_size)
-    featured = means.apply(data.history, learned=True)
-    item_keys = KeyProfile(means.items, "item_id", count="item_ratings")
-    titled = lookup(featured, data.movies, "item_id", profile=item_keys)
+    titled = means.apply_with_catalogue(data.history, data.movies)
     return titled.select(*RATING_COLUMNS, "title", "genres", *FEATURES)
 
 

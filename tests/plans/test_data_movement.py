@@ -97,3 +97,9 @@ def test_pooled_means_are_tallied_from_the_rows_fitted(spark, sample_dir, no_bro
 
 def test_ordinary_users_groups_are_not_joined_back(spark, sample_dir):
     assert "Window" in plan_of(features.user_genre_feature_first(spark, sample_dir))
+
+
+def test_a_films_mean_arrives_with_its_title(spark, sample_dir):
+    plan = plan_of(features.rating_features(spark, sample_dir))
+    scans = re.findall(r"FileScan parquet \S+", plan)
+    assert ["title" in scan for scan in scans if "item_mean" in scan] == [True]
