@@ -103,3 +103,7 @@ def test_a_films_mean_arrives_with_its_title(spark, sample_dir):
     plan = plan_of(features.rating_features(spark, sample_dir))
     scans = re.findall(r"FileScan parquet \S+", plan)
     assert ["title" in scan for scan in scans if "item_mean" in scan] == [True]
+
+
+def test_short_lists_are_read_without_a_row_per_skipped_film(spark, sample_dir):
+    assert "LeftAnti" not in plan_of(serving.top_recommendations(spark, sample_dir))
