@@ -142,9 +142,10 @@ def literal_feature_study(
     splits = split_three_ways(data.history)
 
     def featured(*names: str) -> DataFrame:
-        rows = with_own_features(_rows_of(splits, *names), data.films)
-        rows = with_first_fallback(rows, FALLBACKS["first"])
-        return materialize(rows.select(*ORIGINS, FALLBACKS["first"], "split"), partition_by="split")
+        own, first = _rows_of(splits, *names), FALLBACKS["first"]
+        with FeatureMeans.learn_and_apply(own, data.films, ["item_id", "split"]) as (_, rows):
+            rows = with_first_fallback(rows, first).select(*ORIGINS, first, "split")
+            return materialize(rows, partition_by="split")
 
     parts = [partial(featured, "train", "test"), partial(featured, "validation")]
     both = reduce(DataFrame.union, concurrently(spark, *parts))
