@@ -51,10 +51,11 @@ def approx_prediction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
     and model come from the history itself.
     """
     data = Dataset(spark, data_dir)
-    fitted = _scored(RatingPredictor.fit(data.history, data.films, strict=False), data.history)
     quartiles = F.percentile_approx("prediction", list(QUARTILES.values()), _QUANTILE_ACCURACY)
     named = [quartiles[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return fitted.groupBy("rating").agg(F.count("*").alias("n_scored"), *named)
+    with RatingPredictor.fitting(data.history, data.films, strict=False) as (_, fitted):
+        by_rating = fitted.where(F.col("prediction").isNotNull()).groupBy("rating")
+        return materialize(by_rating.agg(F.count("*").alias("n_scored"), *named))
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:

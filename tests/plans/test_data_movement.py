@@ -7,7 +7,16 @@ import pytest
 
 from halfstar.operators import pca, recommend
 from halfstar.operators.features import FeatureMeans
-from halfstar.plans import alternatives, features, regression, serving, splits, study, taste
+from halfstar.plans import (
+    alternatives,
+    diagnostics,
+    features,
+    regression,
+    serving,
+    splits,
+    study,
+    taste,
+)
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
 from halfstar.streaming.scoring import OnlinePredictor
@@ -112,3 +121,8 @@ def test_short_lists_are_read_without_a_row_per_skipped_film(spark, sample_dir):
 def test_the_fallback_study_tallies_the_rows_that_it_fits(spark, sample_dir, no_broadcast, written):
     study.literal_feature_study(spark, sample_dir)
     assert_genres_are_tallied_in_place(written)
+
+
+def test_quartiles_are_taken_from_the_rows_of_the_fit(spark, sample_dir, no_broadcast, written):
+    diagnostics.approx_prediction_quartiles(spark, sample_dir)
+    assert "percentile_approx" in written[-1] and "InMemoryTableScan" in written[-1]
