@@ -126,3 +126,9 @@ def test_the_fallback_study_tallies_the_rows_that_it_fits(spark, sample_dir, no_
 def test_quartiles_are_taken_from_the_rows_of_the_fit(spark, sample_dir, no_broadcast, written):
     diagnostics.approx_prediction_quartiles(spark, sample_dir)
     assert "percentile_approx" in written[-1] and "InMemoryTableScan" in written[-1]
+
+
+def test_scores_join_the_cells_only_to_project(spark, sample_dir, written, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    taste.pca_item_scores(spark, sample_dir)
+    assert count_summed_vectors(written) == 2
