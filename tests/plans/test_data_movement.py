@@ -132,3 +132,9 @@ def test_scores_join_the_cells_only_to_project(spark, sample_dir, written, monke
     monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
     taste.pca_item_scores(spark, sample_dir)
     assert count_summed_vectors(written) == 2
+
+
+def test_loadings_join_the_cells_only_to_project(spark, sample_dir, written, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    taste.pca_item_loadings(spark, sample_dir)
+    assert count_summed_vectors(written) == 1
