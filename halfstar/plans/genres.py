@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.films import MAIN_GENRES, genre_tags
 from halfstar.functions.times import is_plausible_ts, rating_day
 from halfstar.operators.features import MIN_GROUP_SIZE
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.ranking import with_average_rank
 from halfstar.operators.segments import genre_counts, with_segment
 from halfstar.operators.tallies import (
     TALLY_COLUMNS,
     film_tallies,
     genre_means,
+    tally,
     user_genre_tallies,
     with_mean,
     with_mean_and_sd,
@@ -65,11 +66,13 @@ def genre_tag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     dated = data.history.where(is_plausible_ts()).withColumn("rating_year", F.year(rating_day()))
     films = data.movies.select("item_id", genre_tags().alias("tags"))
-    tagged = lookup(dated, films, "item_id", "inner").withColumn("tag", F.explode("tags"))
-    by_tag = tagged.groupBy("tag", "rating_year").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
+    tagged = lookup(dated, films, "item_id", "inner").drop("item_id", "ts")
+    # Users are told apart in tasks of bounded size, before the tags multiply the rows.
+    tagged = KeyProfile(dated, "user_id").deal(tagged).withColumn("tag", F.explode("tags"))
+    by_tag = tally(tagged, "tag", "rating_year", "user_id").groupBy("tag", "rating_year").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.count("*").alias("n_users"),
+        (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
     )
     # Plausible times span 130 years.
     years = F.broadcast(dated.groupBy("rating_year").count())

@@ -5,12 +5,13 @@ from threading import Lock
 
 import pytest
 
-from halfstar.operators import pca, recommend
+from halfstar.operators import joins, pca, recommend
 from halfstar.operators.features import FeatureMeans
 from halfstar.plans import (
     alternatives,
     diagnostics,
     features,
+    genres,
     regression,
     serving,
     splits,
@@ -138,3 +139,10 @@ def test_loadings_join_the_cells_only_to_project(spark, sample_dir, written, mon
     monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
     taste.pca_item_loadings(spark, sample_dir)
     assert count_summed_vectors(written) == 1
+
+
+def test_audiences_are_counted_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    plan = plan_of(genres.genre_tag_by_year(spark, sample_dir))
+    n_tasks = int(re.search(r"hashpartitioning\(user_id.*, ([0-9]+)\), REPARTITION", plan)[1])
+    assert n_tasks > Dataset(spark, sample_dir).history.count() / 200
