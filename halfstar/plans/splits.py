@@ -7,7 +7,7 @@ from functools import cache, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import KeyProfile, lookup
 from halfstar.operators.splitting import (
     HOLDOUT_SHARE,
     VALIDATION_SEED,
@@ -211,8 +211,10 @@ def _holdout_tables(ratings: DataFrame, catalogue: DataFrame) -> dict[str, DataF
     splits = hold_out(ratings)
     require_known_ids(splits)
     sides = {name: splits.where(F.col("split") == name) for name in HOLDOUT_SPLITS}
+    # Looking for hot films in a side would hash every rating once more.
+    item_keys = KeyProfile(ratings, "item_id")
     return {
-        name: lookup(rows.select(*ratings.columns), catalogue, "item_id")
+        name: lookup(rows.select(*ratings.columns), catalogue, "item_id", profile=item_keys)
         for name, rows in sides.items()
     }
 

@@ -146,3 +146,17 @@ def test_audiences_are_counted_in_tasks_of_bounded_size(spark, sample_dir, monke
     plan = plan_of(genres.genre_tag_by_year(spark, sample_dir))
     n_tasks = int(re.search(r"hashpartitioning\(user_id.*, ([0-9]+)\), REPARTITION", plan)[1])
     assert n_tasks > Dataset(spark, sample_dir).history.count() / 200
+
+
+def test_hot_films_are_found_without_drawing_the_split(spark, odd_dir, no_broadcast, monkeypatch):
+    data, sampled, frame = Dataset(spark, odd_dir), [], type(spark.range(0))
+    sample = frame.sample
+
+    def record(rows, *settings, **named):
+        sampled.append(plan_of(rows))
+        return sample(rows, *settings, **named)
+
+    monkeypatch.setattr(frame, "sample", record)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        splits._holdout_tables(data.history, data.movies)
+    assert ["md5" in plan for plan in sampled if "/ratings.parquet" in plan] == [False]
