@@ -145,7 +145,8 @@ class ToxicityModel:
         get equal scores to single precision, every row stays, and input columns with these two
         names are replaced.
         """
-        return with_text_columns(docs, self._score, SCORE_SCHEMA)
+        # A search spreads out each block's common terms once, so it takes a whole batch of texts.
+        return with_text_columns(docs, self._score, SCORE_SCHEMA, BATCH_BYTES)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold`` or have no evidence, with their columns."""
