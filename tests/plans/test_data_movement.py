@@ -5,10 +5,11 @@ from threading import Lock
 
 import pytest
 
-from halfstar.operators import joins, pca, recommend
+from halfstar.operators import blocks, joins, pca, recommend
 from halfstar.operators.features import FeatureMeans
 from halfstar.plans import (
     alternatives,
+    comparison,
     diagnostics,
     features,
     genres,
@@ -160,3 +161,16 @@ def test_hot_films_are_found_without_drawing_the_split(spark, odd_dir, no_broadc
     with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
         splits._holdout_tables(data.history, data.movies)
     assert ["md5" in plan for plan in sampled if "/ratings.parquet" in plan] == [False]
+
+
+def test_compared_models_share_the_ratings_shuffles(spark, sample_dir, written, monkeypatch):
+    layouts, lay_out = [], blocks.CellBlocks.__init__
+
+    def record(dealt, *arguments):
+        layouts.append(dealt)
+        lay_out(dealt, *arguments)
+
+    monkeypatch.setattr(blocks.CellBlocks, "__init__", record)
+    comparison.compare_all_models(spark, sample_dir)
+    assert len(layouts) == 1
+    assert_genres_are_tallied_in_place(written)
