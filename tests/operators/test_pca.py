@@ -123,3 +123,17 @@ def test_all_variances_of_a_matrix_that_is_long_on_both_sides(spark):
     found = pca.variances_above(SparseMatrix.of(cells, "row", "column", F.col("cell")), 1e-6)
     assert len(found) > 2000
     np.testing.assert_allclose([part.variance_share for part in found], shares[shares > 1e-6])
+
+
+def test_lanczos_multiplies_no_extra_vectors_if_they_are_long(spark, monkeypatch):
+    widths, gram_products = [], SparseMatrix.gram_products
+
+    def record(matrix, width):
+        widths.append(width)
+        return gram_products(matrix, width)
+
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    monkeypatch.setattr(eigen, "_EXTRA_NUMBERS", 10, raising=False)
+    monkeypatch.setattr(SparseMatrix, "gram_products", record)
+    assert_dense_components(spark, random_matrix(12, 30), 2)
+    assert widths == [2]
