@@ -137,3 +137,18 @@ def test_lanczos_multiplies_no_extra_vectors_if_they_are_long(spark, monkeypatch
     monkeypatch.setattr(SparseMatrix, "gram_products", record)
     assert_dense_components(spark, random_matrix(12, 30), 2)
     assert widths == [2]
+
+
+def test_lanczos_does_not_write_its_whole_basis_in_every_step(spark, monkeypatch):
+    widths, write = [], eigen.Table.write
+
+    def record(table, *arguments, **named):
+        stored = write(table, *arguments, **named)
+        widths.append(len(stored.first().vector))
+        return stored
+
+    monkeypatch.setattr(pca, "MAX_DIRECT_SIZE", 0)
+    monkeypatch.setattr(eigen.Table, "write", record)
+    assert_dense_components(spark, random_matrix(50, 70), 2)
+    _, first_step, second_step, *_ = widths
+    assert second_step < first_step
