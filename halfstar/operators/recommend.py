@@ -95,15 +95,22 @@ class _Lists:
         ruled_out: DataFrame,
         user_keys: KeyProfile,
     ) -> Self:
-        """Keep what is ``ruled_out`` only within ``reach``, the furthest that a reader can get."""
+        """Keep what is ``ruled_out`` only within ``reach``, the furthest that a reader can get.
+
+        A row rules out its ``position``. It may also have ``positions``, of which that is the
+        first; they are told apart only once they have reached their reader.
+        """
         reader, readers = ["user_id", *keys], materialize(readers)
         furthest = readers.agg(F.max("reach")).first()[0] or 0
-        near = ruled_out.where(F.col("position") <= furthest).select(*reader, "position")
-        met = lookup(near, readers, reader, "inner", profile=user_keys).where("position <= reach")
-        skipped = None
+        near = ruled_out.where(F.col("position") <= furthest)
+        met = lookup(near, readers, reader, "inner", profile=user_keys)
+        if "positions" in met.columns:
+            each = F.explode(F.coalesce("positions", F.array("position")))
+            met = met.select(*reader, each.alias("position"), "reach")
+        met, skipped = met.where("position <= reach"), None
         if furthest > MAX_LISTED_REACH:
-            met = materialize(met.select(*near.columns, "reach").distinct())
-            skipped = part_of(met, met.where(~_is_listed()).select(*near.columns))
+            met = materialize(met.select(*reader, "position", "reach").distinct())
+            skipped = part_of(met, met.where(~_is_listed()).drop("reach"))
         listed = F.collect_set(F.when(_is_listed(), F.col("position"))).alias("listed")
         n_skipped = F.size(listed) + F.count_if(~_is_listed())
         counts = met.groupBy(*reader).agg(listed, n_skipped.alias("n_skipped"))
@@ -187,11 +194,14 @@ def _shortlist(predictor: RatingPredictor, films: DataFrame, rated: DataFrame, k
         (F.col("user_ratings") + F.col("n_tastes") * per_genre + k).alias("reach"),
     )
 
-    places = repeat_rows(tastes, F.lit(per_genre), "place")
-    by_taste = lookup(places, entries, ["genre_key", "place"], "inner")
-    by_rating = lookup(rated, entries, "item_id", "inner")
+    genres = entries.groupBy("genre_key").agg(
+        F.min("position").alias("position"), F.collect_list("position").alias("positions")
+    )
     entries = part_of(entries, entries.select("position", "item_id", "film_part"))
-    return _Lists.of([], entries, readers, by_taste.unionByName(by_rating), _user_keys(means))
+    by_taste = lookup(tastes, materialize(genres), "genre_key", "inner").drop("genre_key")
+    by_rating = lookup(rated, part_of(entries, entries.drop("film_part")), "item_id", "inner")
+    ruled_out = by_taste.unionByName(by_rating.drop("item_id"), allowMissingColumns=True)
+    return _Lists.of([], entries, readers, ruled_out, _user_keys(means))
 
 
 def _first_per_group(rows: DataFrame, group: str, score: str, k: int) -> DataFrame:

@@ -23,7 +23,7 @@ from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Store
 from halfstar.streaming.scoring import OnlinePredictor
 from tests.plans.test_serving import best_unrated
-from tests.support import assert_rows, plan_of, setting
+from tests.support import assert_rows, plan_of, setting, write_tables
 
 
 @pytest.fixture
@@ -174,3 +174,19 @@ def test_compared_models_share_the_ratings_shuffles(spark, sample_dir, written,
     comparison.compare_all_models(spark, sample_dir)
     assert len(layouts) == 1
     assert_genres_are_tallied_in_place(written)
+
+
+def test_a_taste_rules_out_its_films_in_one_row(spark, tmp_path, monkeypatch):
+    pairs = [(user, (user + step) % 20) for user in range(40) for step in range(4)]
+    ratings = [(user, film, 1.0 + (user * film) % 5, 0) for user, film in pairs]
+    movies = [(film, f"Film ({1950 + film})", "Drama") for film in range(20)]
+    ruled_out, lists_of = {}, recommend._Lists.of
+
+    def record(keys, entries, readers, rows, user_keys):
+        ruled_out[tuple(keys)] = rows, readers
+        return lists_of(keys, entries, readers, rows, user_keys)
+
+    monkeypatch.setattr(recommend._Lists, "of", record)
+    serving.top_recommendations(spark, write_tables(tmp_path, ratings=ratings, movies=movies))
+    (on_shortlist, _), (_, tastes) = ruled_out[()], ruled_out[("genre_key",)]
+    assert on_shortlist.count() <= tastes.count() + len(ratings)
