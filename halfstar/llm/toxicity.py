@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +24,16 @@ from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_colu
 from halfstar.llm.block_max import BLOCK_SIZE, Block, BlockMaxIndex, invert
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.logistic import Logistic, fit_logistic
+from halfstar.llm.model_parts import ModelPart, store_for_tasks
 from halfstar.llm.ragged import SparseRows
 from halfstar.llm.words import Words, letters, mix, span_hashes
 from halfstar.operators.ordering import with_position
-from halfstar.sources.workspace import materialize, scratch_scope, short_lived_shuffles
+from halfstar.sources.workspace import (
+    materialize,
+    scratch_path,
+    scratch_scope,
+    short_lived_shuffles,
+)
 
 THRESHOLD = 0.7
 TELLING_WEIGHT = 14
@@ -63,7 +68,12 @@ _PACKED = {
 class Vocabulary:
     """All terms of the examples. A term's axis is the place of its hash in ascending order."""
 
-    hashes: np.ndarray
+    terms: ModelPart[np.ndarray]
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The terms' hashes, by axis."""
+        return self.terms.value
 
     def count(self, texts: pa.Array) -> SparseRows:
         """Term frequencies. Terms that no example has get further axes, valid for these texts."""
@@ -130,9 +140,9 @@ class ToxicityModel:
     """
 
     vocabulary: Vocabulary
-    idf: np.ndarray
-    telling: np.ndarray
-    blocks: Broadcast
+    idf: ModelPart[np.ndarray]
+    telling: ModelPart[np.ndarray]
+    blocks: ModelPart[list[dict[str, bytes]]]
     k: int
     calibration: Logistic | None = None
     _weighed: dict[int, Examples] = field(default_factory=dict, init=False, repr=False)
@@ -164,7 +174,8 @@ class ToxicityModel:
 
     def _vote(self, texts: pa.Array, left_out: int) -> tuple[np.ndarray, pa.Array]:
         if left_out not in self._weighed:
-            weights = np.where(self.telling >> left_out & 1, TELLING_WEIGHT * self.idf, self.idf)
+            idf, is_telling = self.idf.value, self.telling.value >> left_out & 1
+            weights = np.where(is_telling, TELLING_WEIGHT * idf, idf)
             self._weighed[left_out] = Examples(self.blocks.value, left_out, weights, self.k)
         return self._weighed[left_out].vote(self.vocabulary.count(texts))
 
@@ -179,17 +190,20 @@ def fit_toxicity(
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     The model holds a sample of at most ``max_examples`` labelled documents and ``max_bytes`` of
-    their text, which bounds what is collected and broadcast. It has all of their terms, whose
+    their text, which bounds what each task has to hold. It has all of their terms, whose
     document frequencies come from all ``docs``. Any other term counts as occurring in one document.
     The calibration is cross-fitted: each example is voted on by the other folds, with the terms
     that those folds alone find telling. Without labels, every score is 0.5.
+
+    The terms and the index lie in the shared folder, and last as long as materialized tables do.
     """
+    folder = scratch_path(docs.sparkSession)
     with scratch_scope(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels, "toxic", max_examples))
         sample = _with_folds(sample, max_bytes)
-        vocabulary, telling = _find_terms(sample)
-        idf = _inverse_document_frequencies(docs, vocabulary)
-        blocks = docs.sparkSession.sparkContext.broadcast(_packed_blocks(sample, vocabulary))
+        vocabulary, telling = _find_terms(sample, f"{folder}/terms")
+        idf = _inverse_document_frequencies(docs, vocabulary, f"{folder}/frequencies")
+        blocks = _packed_blocks(sample, vocabulary, f"{folder}/blocks")
         model = ToxicityModel(vocabulary, idf, telling, blocks, k)
         by_fold = sample.repartitionById(_N_FOLDS, F.col("fold").cast("int"))
         voted = map_texts(by_fold, model._vote_on_fold, "vote DOUBLE, label INT").toArrow()
@@ -231,7 +245,7 @@ def _with_folds(sample: DataFrame, max_bytes: int) -> DataFrame:
     return sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table(folds))), "doc_id")
 
 
-def _find_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+def _find_terms(sample: DataFrame, path: str) -> tuple[Vocabulary, ModelPart[np.ndarray]]:
     """All terms, and by axis a bit for each fold without which it is telling, and one for none."""
     names = [f"n_{fold}_{label}" for fold, label in _CELLS]
 
@@ -256,8 +270,11 @@ def _find_terms(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
 
     bits = sum(F.when(is_telling(fold), 1 << fold).otherwise(0) for fold in range(_N_FOLDS + 1))
     totals = counted.agg(*[F.sum(name).alias(name) for name in names])
-    terms = totals.select("term", bits.cast("byte").alias("bits")).toArrow().sort_by("term")
-    return Vocabulary(terms["term"].to_numpy()), np.append(terms["bits"].to_numpy(), np.int8(0))
+    terms = materialize(totals.select("term", bits.cast("byte").alias("bits")))
+    read = store_for_tasks(terms.orderBy("term"), path)
+    vocabulary = Vocabulary(ModelPart(read, lambda table: table["term"].to_numpy()))
+    telling = ModelPart(read, lambda table: np.append(table["bits"].to_numpy(), np.int8(0)))
+    return vocabulary, telling
 
 
 def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) -> Column:
@@ -275,7 +292,9 @@ def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) ->
     return (toxic * n_clean > _MIN_LIFT * clean * n_toxic) & (ratio > math.log(n_examples))
 
 
-def _packed_blocks(sample: DataFrame, vocabulary: Vocabulary) -> list[dict[str, bytes]]:
+def _packed_blocks(
+    sample: DataFrame, vocabulary: Vocabulary, path: str
+) -> ModelPart[list[dict[str, bytes]]]:
     """The entries' posting lists, as the arrays that ``_PACKED`` names, built block by block.
 
     Entries are in order of label and commonest term, which brings a language's texts together.
@@ -308,7 +327,8 @@ def _packed_blocks(sample: DataFrame, vocabulary: Vocabulary) -> list[dict[str,
     ordered = with_position(merged, ["label", commonest, F.size("axes"), "id"])
     blocks = ordered.withColumn("block", F.ceil(F.col("position") / BLOCK_SIZE)).groupBy("block")
     packed = blocks.applyInArrow(pack, ", ".join(f"{name} BINARY" for name in _PACKED))
-    return sorted((block.asDict() for block in packed.toLocalIterator()), key=itemgetter("ids"))
+    read = store_for_tasks(packed, path)
+    return ModelPart(read, lambda table: sorted(table.to_pylist(), key=itemgetter("ids")))
 
 
 def _unit_block(arrays: dict[str, np.ndarray], weights: np.ndarray, present: np.ndarray) -> Block:
@@ -321,18 +341,23 @@ def _unit_block(arrays: dict[str, np.ndarray], weights: np.ndarray, present: np.
     return Block(len(present), terms, SparseRows(offsets, places, values))
 
 
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def _inverse_document_frequencies(
+    docs: DataFrame, vocabulary: Vocabulary, path: str
+) -> ModelPart[np.ndarray]:
     """One for each axis of the vocabulary, and a last one for any other term."""
-    last = len(vocabulary.hashes)
 
     def count_documents(batch: pa.RecordBatch) -> Columns:
+        last = len(vocabulary.hashes)
         counts = np.bincount(vocabulary.count(batch["text"]).terms, minlength=last + 1)[: last + 1]
         counts[last] = len(batch)
         return {"axis": np.flatnonzero(counts), "n": counts[counts > 0]}
 
+    def inverted(totals: pa.Table) -> np.ndarray:
+        frequencies = np.ones(len(vocabulary.hashes) + 1)
+        frequencies[totals["axis"].to_numpy()] = totals["n"].to_numpy()
+        n_documents, frequencies[-1] = frequencies[-1], 1
+        return np.log1p(n_documents / frequencies).astype(np.float32)
+
     counted = map_texts(docs.select("text"), count_documents, "axis INT, n BIGINT", BATCH_BYTES)
-    axes, counts = counted.groupBy("axis").sum("n").toArrow().columns
-    frequencies = np.ones(last + 1)
-    frequencies[axes.to_numpy()] = counts.to_numpy()
-    n_documents, frequencies[last] = frequencies[last], 1
-    return np.log1p(n_documents / frequencies).astype(np.float32)
+    totals = counted.groupBy("axis").agg(F.sum("n").alias("n"))
+    return ModelPart(store_for_tasks(totals, path), inverted)
