@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -14,6 +15,8 @@ _QUERIES_AT_ONCE = 1024
 # Following one posting costs about as much as this many multiplications in a dense product.
 _DENSE_ADVANTAGE = 500
 _MAX_DENSE_TERMS = 2048
+# So many lists are spread out at a time; the positions of all would outweigh the matrix they fill.
+_LISTS_AT_ONCE = 64
 # So many postings are followed at a time, to stay in the processor's cache.
 _POSTINGS_AT_ONCE = 1 << 15
 
@@ -35,14 +38,15 @@ class BlockMaxIndex:
         Places that no row with a positive product fills have row -1.
         """
         groups = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
-        rows, scores = zip(*(self._search(queries.take(group), k) for group in groups), strict=True)
+        runs = pairwise(ragged.offsets_of([len(group) for group in groups]))
+        rows, scores = zip(*(self._search(queries.between(*run), k) for run in runs), strict=True)
         return np.concatenate(rows), np.concatenate(scores)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """A query opens its most promising block, and then those that could beat its k-th best."""
-        terms, codes = np.unique(queries.terms, return_inverse=True)
-        coded = SparseRows(queries.offsets, codes, queries.values.astype(np.float32))
-        lists = [ragged.find(block.terms, terms.astype(np.int32)) for block in self._blocks]
+        terms, codes = _renumbered(queries.terms)
+        coded = SparseRows(queries.offsets, codes, queries.values.astype(np.float32, copy=False))
+        lists = [ragged.find(block.terms, terms).astype(np.int32) for block in self._blocks]
         bounds = np.zeros((len(self._blocks) + 1, len(queries)))
         for number, block in enumerate(self._blocks):
             highest = coded.values * block.maxima[lists[number]][codes]
@@ -56,6 +60,7 @@ class BlockMaxIndex:
                 if len(opening := np.flatnonzero(due)):
                     products = block.products(coded.take(opening), lists[number])
                     _admit(best, best_rows, opening, products, self._firsts[number])
+                    del products
         return best_rows, best.astype(float)
 
 
@@ -76,25 +81,18 @@ class Block:
 
         The lists that many queries would follow are spread out and multiplied as one matrix.
         """
-        lengths, owners = np.diff(self._postings.offsets)[lists], queries.owners
+        lengths = np.diff(self._postings.offsets)[lists]
         work = np.bincount(queries.terms, minlength=len(lists)) * lengths
         busy = np.flatnonzero(work * _DENSE_ADVANTAGE > len(queries) * self.n_rows)
         busy = busy[np.argsort(-work[busy])[:_MAX_DENSE_TERMS]]
-        spread = np.zeros((len(busy), self.n_rows), np.float32)
-        postings = self._postings.take(lists[busy])
-        spread[postings.owners, postings.terms] = postings.values
-        # The queries' other terms all land in one more column, which is not used.
-        columns = np.full(len(lists), len(busy))
-        dense = np.zeros((len(queries), len(busy) + 1), np.float32)
-        columns[busy], lengths[busy] = np.arange(len(busy)), 0
-        dense.reshape(-1)[owners * (len(busy) + 1) + columns[queries.terms]] = queries.values
-        products = dense[:, :-1] @ spread
+        products = _dense_columns(queries, busy, len(lists)) @ self._spread(lists[busy])
 
+        lengths[busy] = 0
         cells = np.flatnonzero((lengths > 0)[queries.terms])
         counts = lengths.astype(np.int16)[queries.terms[cells]]
         cells, n_cells = cells[np.argsort(counts, kind="stable")], np.bincount(counts)
         starts, bounds = self._postings.offsets[lists[queries.terms[cells]]], np.cumsum(n_cells)
-        firsts, values = (owners[cells] * self.n_rows)[:, None], queries.values[cells, None]
+        firsts, values = (queries.owners[cells] * self.n_rows)[:, None], queries.values[cells, None]
         # Lists of one length are followed together, as the rows of a matrix.
         for length in np.flatnonzero(n_cells).tolist():
             places, step = _runs(self._postings.terms, length), 1 + _POSTINGS_AT_ONCE // length
@@ -107,6 +105,14 @@ class Block:
                 np.add.at(products.reshape(-1), slots.reshape(-1), addends.reshape(-1))
         return products
 
+    def _spread(self, lists: np.ndarray) -> np.ndarray:
+        """The given lists as the rows of a dense matrix."""
+        spread = np.zeros((len(lists), self.n_rows), np.float32)
+        for first in range(0, len(lists), _LISTS_AT_ONCE):
+            some = self._postings.take(lists[first : first + _LISTS_AT_ONCE])
+            spread[first:].reshape(-1)[some.owners * self.n_rows + some.terms] = some.values
+        return spread
+
 
 def invert(rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
     """The terms and the posting lists for a ``Block`` of these rows."""
@@ -117,6 +123,27 @@ def invert(rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
     return terms.astype(np.int32), SparseRows(offsets, places, rows.values[order])
 
 
+def _renumbered(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms in ascending order, and each term's place among them, without a sort."""
+    places = np.zeros(terms.max(initial=0) + 1, np.int64)
+    places[terms] = 1
+    distinct = np.flatnonzero(places)
+    places[distinct] = np.arange(len(distinct))
+    return distinct.astype(np.int32), places[terms]
+
+
+def _dense_columns(queries: SparseRows, terms: np.ndarray, n_terms: int) -> np.ndarray:
+    """The queries' weights for the given terms, as a dense matrix."""
+    # Their other terms all land in one more column, which is not used.
+    columns = np.full(n_terms, len(terms), np.int32)
+    columns[terms] = np.arange(len(terms))
+    dense = np.zeros((len(queries), len(terms) + 1), np.float32)
+    slots = np.repeat(np.arange(len(queries)) * (len(terms) + 1), np.diff(queries.offsets))
+    slots += columns[queries.terms]
+    dense.reshape(-1)[slots] = queries.values
+    return dense[:, :-1]
+
+
 def _runs(values: np.ndarray, length: int) -> np.ndarray:
     """A view whose row ``i`` is the run of values from ``i`` on."""
     shape = (len(values) - length + 1, length)

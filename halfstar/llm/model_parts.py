@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from halfstar.llm.batches import release_memory
 from halfstar.sources.files import Folder
 from halfstar.sources.storage import StorageError, open_seekable
 
@@ -56,4 +57,5 @@ def _read_files(locations: list[str]) -> pa.Table:
     for location in locations:
         with open_seekable(location) as file:
             parts.append(pq.ParquetFile(file, pre_buffer=False).read(use_threads=False))
+        release_memory()
     return pa.concat_tables(parts)

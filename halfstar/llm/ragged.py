@@ -83,3 +83,18 @@ class SparseRows:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         cells = ranges(self.offsets[rows], lengths)
         return SparseRows(offsets_of(lengths), self.terms[cells], self.values[cells])
+
+    def between(self, start: int, stop: int) -> "SparseRows":
+        """A run of rows, without copying their values."""
+        offsets = self.offsets[start : stop + 1]
+        cells = slice(offsets[0], offsets[-1])
+        return SparseRows(offsets - offsets[0], self.terms[cells], self.values[cells])
+
+
+def stack(parts: list[SparseRows]) -> SparseRows:
+    """The rows of one or more parts, one part after another."""
+    return SparseRows(
+        offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
+        np.concatenate([part.terms for part in parts]),
+        np.concatenate([part.values for part in parts]),
+    )

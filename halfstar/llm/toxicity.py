@@ -8,8 +8,8 @@ terms in a vector depend on their density and not on the length of the text.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import sql_array
 from halfstar.llm import ragged
-from halfstar.llm.batches import BATCH_BYTES, Columns, map_texts, with_text_columns
+from halfstar.llm.batches import (
+    BATCH_BYTES,
+    CHUNK_BYTES,
+    Columns,
+    chunks,
+    map_texts,
+    with_text_columns,
+)
 from halfstar.llm.block_max import BLOCK_SIZE, Block, BlockMaxIndex, invert
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.logistic import Logistic, fit_logistic
 from halfstar.llm.model_parts import ModelPart, store_for_tasks
 from halfstar.llm.ragged import SparseRows
-from halfstar.llm.words import Words, letters, mix, span_hashes
+from halfstar.llm.words import Words, letters, mix, span_hashes, utf8
 from halfstar.operators.ordering import with_position
 from halfstar.sources.workspace import (
     materialize,
@@ -63,6 +70,8 @@ _PACKED = {
     "counts": np.int32,
 }
 
+PackedBlocks = list[dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -76,21 +85,29 @@ class Vocabulary:
         return self.terms.value
 
     def count(self, texts: pa.Array) -> SparseRows:
-        """Term frequencies. Terms that no example has get further axes, valid for these texts."""
+        """Term frequencies. Terms that no example has get further axes, valid within a text."""
+        return ragged.stack(list(self.count_in_runs(texts)))
+
+    def count_in_runs(self, texts: pa.Array) -> Iterator[SparseRows]:
+        """``count`` for a few whole texts at a time, as it takes some 20 times their bytes."""
+        for rows in chunks(pc.binary_length(texts), CHUNK_BYTES):
+            yield self._count(texts[rows])
+
+    def _count(self, texts: pa.Array) -> SparseRows:
         owners, terms = _terms(texts)
         codes, distinct = pd.factorize(terms, sort=True)
         axes, n_axes = ragged.find(self.hashes, distinct), len(self.hashes) + len(distinct)
         axes = np.where(axes < 0, np.arange(len(self.hashes), n_axes), axes)
         cells, counts = np.unique(owners * n_axes + axes[codes], return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * n_axes)
-        return SparseRows(offsets, cells % max(n_axes, 1), counts)
+        return SparseRows(offsets, (cells % max(n_axes, 1)).astype(np.int32), counts)
 
 
 def tf_idf(counts: SparseRows, weights: np.ndarray) -> SparseRows:
     """Unit vectors from term frequencies. The last weight serves for all further axes."""
     values = np.sqrt(counts.values) * weights[np.minimum(counts.terms, len(weights) - 1)]
     norms = np.sqrt(ragged.sums(values**2, counts.offsets, float))
-    return SparseRows(counts.offsets, counts.terms, values / norms[counts.owners])
+    return replace(counts, values=(values / norms[counts.owners]).astype(np.float32))
 
 
 class Examples:
@@ -101,12 +118,11 @@ class Examples:
     divided. So no arbitrary few of many copies decide.
     """
 
-    def __init__(self, packed: list[dict[str, bytes]], left_out: int, weights: np.ndarray, k: int):
+    def __init__(self, packed: PackedBlocks, left_out: int, weights: np.ndarray, k: int):
         """Weigh the counts of ``_packed_blocks``, without the members of one fold."""
         self._weights, self._k = weights, k
         blocks, ids, tallies = [], [], []
-        for block in packed:
-            arrays = {name: np.frombuffer(block[name], kind) for name, kind in _PACKED.items()}
+        for arrays in packed:
             by_fold = arrays["tallies"].reshape(-1, _N_FOLDS, 2)
             ids.append(arrays["ids"])
             tallies.append(by_fold[:, np.arange(_N_FOLDS) != left_out].sum(axis=1))
@@ -116,9 +132,10 @@ class Examples:
         self._index, self._ids = BlockMaxIndex(blocks), np.concatenate([*ids, [0]])
         self._sizes, self._shares = clean + toxic, toxic / np.maximum(clean + toxic, 1)
 
-    def vote(self, counts: SparseRows) -> tuple[np.ndarray, pa.Array]:
+    def vote(self, counts: Iterable[SparseRows]) -> tuple[np.ndarray, pa.Array]:
         """For each text the toxic share of the weighted votes, and who cast them."""
-        entries, cosines = self._index.search(tf_idf(counts, self._weights), self._k)
+        vectors = ragged.stack([tf_idf(run, self._weights) for run in counts])
+        entries, cosines = self._index.search(vectors, self._k)
         places = np.diff(np.minimum(self._sizes[entries].cumsum(axis=1), self._k), prepend=0)
         weights, shares = places * cosines**_VOTE_POWER / self._k, self._shares[entries]
         toxic_share = (weights * shares).sum(axis=1) / (weights.sum(axis=1) + _CLEAN_PRIOR)
@@ -142,7 +159,7 @@ class ToxicityModel:
     vocabulary: Vocabulary
     idf: ModelPart[np.ndarray]
     telling: ModelPart[np.ndarray]
-    blocks: ModelPart[list[dict[str, bytes]]]
+    blocks: ModelPart[PackedBlocks]
     k: int
     calibration: Logistic | None = None
     _weighed: dict[int, Examples] = field(default_factory=dict, init=False, repr=False)
@@ -177,7 +194,7 @@ class ToxicityModel:
             idf, is_telling = self.idf.value, self.telling.value >> left_out & 1
             weights = np.where(is_telling, TELLING_WEIGHT * idf, idf)
             self._weighed[left_out] = Examples(self.blocks.value, left_out, weights, self.k)
-        return self._weighed[left_out].vote(self.vocabulary.count(texts))
+        return self._weighed[left_out].vote(self.vocabulary.count_in_runs(texts))
 
 
 def fit_toxicity(
@@ -292,9 +309,7 @@ def _is_telling(clean: Column, toxic: Column, n_clean: float, n_toxic: float) ->
     return (toxic * n_clean > _MIN_LIFT * clean * n_toxic) & (ratio > math.log(n_examples))
 
 
-def _packed_blocks(
-    sample: DataFrame, vocabulary: Vocabulary, path: str
-) -> ModelPart[list[dict[str, bytes]]]:
+def _packed_blocks(sample: DataFrame, vocabulary: Vocabulary, path: str) -> ModelPart[PackedBlocks]:
     """The entries' posting lists, as the arrays that ``_PACKED`` names, built block by block.
 
     Entries are in order of label and commonest term, which brings a language's texts together.
@@ -327,8 +342,17 @@ def _packed_blocks(
     ordered = with_position(merged, ["label", commonest, F.size("axes"), "id"])
     blocks = ordered.withColumn("block", F.ceil(F.col("position") / BLOCK_SIZE)).groupBy("block")
     packed = blocks.applyInArrow(pack, ", ".join(f"{name} BINARY" for name in _PACKED))
-    read = store_for_tasks(packed, path)
-    return ModelPart(read, lambda table: sorted(table.to_pylist(), key=itemgetter("ids")))
+    return ModelPart(store_for_tasks(packed, path), _unpacked)
+
+
+def _unpacked(table: pa.Table) -> PackedBlocks:
+    """The stored blocks in a fixed order, as views of the table's own memory."""
+    blocks = [
+        {name: utf8(batch[name].slice(row, 1))[0].view(kind) for name, kind in _PACKED.items()}
+        for batch in table.to_batches()
+        for row in range(len(batch))
+    ]
+    return sorted(blocks, key=lambda arrays: arrays["ids"].tobytes())
 
 
 def _unit_block(arrays: dict[str, np.ndarray], weights: np.ndarray, present: np.ndarray) -> Block:
@@ -348,7 +372,8 @@ def _inverse_document_frequencies(
 
     def count_documents(batch: pa.RecordBatch) -> Columns:
         last = len(vocabulary.hashes)
-        counts = np.bincount(vocabulary.count(batch["text"]).terms, minlength=last + 1)[: last + 1]
+        axes = np.concatenate([run.terms for run in vocabulary.count_in_runs(batch["text"])])
+        counts = np.bincount(axes, minlength=last + 1)[: last + 1]
         counts[last] = len(batch)
         return {"axis": np.flatnonzero(counts), "n": counts[counts > 0]}
 

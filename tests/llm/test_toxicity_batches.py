@@ -1,4 +1,16 @@
-from halfstar.llm.toxicity import ToxicityModel
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from halfstar.llm.batches import BATCH_BYTES
+from halfstar.llm.block_max import Block, BlockMaxIndex, invert
+from halfstar.llm.ragged import SparseRows
+from halfstar.llm.toxicity import ToxicityModel, fit_toxicity
+from tests.llm.support import ODD_TEXTS, documents, labels, sentence
+
+TEXTS = [sentence(seed, 500) for seed in range(40)] + ODD_TEXTS
 
 
 def test_a_whole_batch_of_texts_is_searched_at_once(spark):
@@ -9,3 +21,58 @@ def test_a_whole_batch_of_texts_is_searched_at_once(spark):
     docs = spark.range(0, 30, 1, 1).selectExpr("repeat('word ', 20000) AS text")
     scored = Counting(None, None, None, None, 5).score(docs)
     assert {row.score for row in scored.select("score").collect()} == {30.0}
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    docs = documents(spark, enumerate(TEXTS))
+    return fit_toxicity(docs, labels(spark, "toxic", [(i, i % 2) for i in range(20)]))
+
+
+@pytest.fixture(scope="module")
+def full_batch():
+    return pa.array(TEXTS * (BATCH_BYTES // len("".join(filter(None, TEXTS)))))
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_batch_is_counted_in_little_memory(model, full_batch):
+    alone = model.vocabulary.count(pa.array(TEXTS))
+    counts, peak = with_peak_bytes(lambda: model.vocabulary.count(full_batch))
+    expected = alone.take(np.arange(len(full_batch)) % len(TEXTS))
+    n_known = len(model.vocabulary.hashes)
+    np.testing.assert_array_equal(counts.offsets, expected.offsets)
+    np.testing.assert_array_equal(counts.values, expected.values)
+    np.testing.assert_array_equal(counts.terms.clip(max=n_known), expected.terms.clip(max=n_known))
+    assert peak < 8 * BATCH_BYTES
+
+
+def test_a_full_batch_is_scored_in_little_memory(model, full_batch):
+    alone = model._score(pa.array(TEXTS))["score"]
+    scored, peak = with_peak_bytes(lambda: model._score(full_batch))
+    np.testing.assert_allclose(scored["score"], np.resize(alone, len(full_batch)), rtol=1e-5)
+    assert peak < 8 * BATCH_BYTES
+
+
+def test_long_posting_lists_take_little_more_memory_than_their_matrix():
+    rows = np.random.default_rng(0).integers(1, 9, (2048, 1000)).astype(np.float32)
+    offsets, terms = np.arange(0, rows.size + 1, rows.shape[1]), np.nonzero(rows)[1]
+    vectors = SparseRows(offsets, terms, rows.ravel())
+    index = BlockMaxIndex([Block(len(rows), *invert(vectors))])
+    (_, scores), peak = with_peak_bytes(lambda: index.search(vectors.take(np.arange(3)), 5))
+    np.testing.assert_array_equal(scores, -np.sort(-rows[:3] @ rows.T)[:, :5])
+    assert peak < 2 * rows.nbytes
+
+
+def test_the_stored_index_is_used_without_a_copy(model):
+    table = model.blocks.read()
+    [block] = model.blocks.decode(table)
+    [column] = filter(len, table["places"].chunks)
+    stored = np.frombuffer(column.buffers()[-1], np.uint8)
+    assert np.shares_memory(np.frombuffer(block["places"], np.uint8), stored)
